@@ -1,0 +1,121 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows.
+
+Adaptive execution cannot split a skewed partition when the other side of the join comes straight
+from an aggregate or window on the same key, which is how most lookups here are built. So hot keys
+are salted explicitly: their rows are spread over slices, and their one table row is copied to each
+slice. Keys that are not hot are left alone, and the result is always that of the plain join.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnlake.schema import ID
+
+# A table that is known to have at most this many rows is broadcast.
+BROADCAST_ROWS = 100_000
+
+# A key with more rows than this is hot, and is spread over slices of about this size.
+ROWS_PER_SLICE = 100_000
+
+# Bounds on the broadcast list of hot keys and on the copies of a table row. A key beyond the list
+# holds under 1/50,000 of the rows and is joined unsalted.
+MAX_HOT_KEYS = 50_000
+MAX_SLICES = 50_000
+
+_PROBES_PER_SLICE = 100
+
+HotKeys = dict[int, int]
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """Estimate which keys are hot; return the number of slices for the hash of each.
+
+    Only the key columns are read and one row in a thousand is shuffled. The estimate decides how a
+    join is spread, never what it returns. Pass ``row_count`` if known, to skip a needless scan.
+    """
+    if row_count is not None and row_count <= ROWS_PER_SLICE:
+        return {}
+    fraction = min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE)
+    hot = (
+        rows.select(*on)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*on).alias("key_hash"))
+        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)).alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"))
+        .limit(MAX_HOT_KEYS)
+    )
+    return {key_hash: min(slices, MAX_SLICES) for key_hash, slices in hot.collect()}
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[Column | str] = (ID,),
+    table_rows: int | None = None,
+    hot_keys: HotKeys | None = None,
+    hint: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, whatever the size of either.
+
+    ``spread_by`` names values that differ between the rows of one key. ``table_rows`` is a proven
+    upper bound on the table's rows, if there is one. Pass ``hot_keys`` when they can be found more
+    cheaply than by computing ``rows``. ``hint`` asks for one of Spark's shuffle join strategies.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"A lookup is a left or inner join, not {how}")
+    on = list(on)
+    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, on)
+    if hot_keys:
+        _require_same_key_types(rows, table, on)
+        rows = spread_hot_rows(rows, on, hot_keys, spread_by)
+        table = copy_hot_rows(table, on, hot_keys)
+        on.append("_slice")
+    return rows.join(table.hint(hint) if hint else table, on, how).drop("_slice")
+
+
+def spread_hot_rows(
+    rows: DataFrame, on: Sequence[str], hot_keys: HotKeys, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``_slice``: 0 for an ordinary key, and one of its slices for a hot key."""
+    chosen = F.pmod(F.xxhash64(*spread_by), F.col("_slices")).cast("int")
+    return _with_slices(rows, on, hot_keys).withColumn("_slice", chosen).drop("_slices")
+
+
+def copy_hot_rows(table: DataFrame, on: Sequence[str], hot_keys: HotKeys) -> DataFrame:
+    """Add ``_slice``, repeating the row of a hot key once for each of its slices."""
+    every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return _with_slices(table, on, hot_keys).withColumn("_slice", every).drop("_slices")
+
+
+def _with_slices(rows: DataFrame, on: Sequence[str], hot_keys: HotKeys) -> DataFrame:
+    if not hot_keys:
+        return rows.withColumn("_slices", F.lit(1))
+    listed = pa.table(
+        {
+            "_key_hash": pa.array(hot_keys.keys(), pa.int64()),
+            "_slices": pa.array(hot_keys.values(), pa.int32()),
+        }
+    )
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    return (
+        rows.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
+        .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+        .drop("_key_hash")
+    )
+
+
+def _require_same_key_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    # Equal numbers of different widths hash differently, and a hot key would miss its match.
+    left, right = ([kind for _, kind in side.select(*on).dtypes] for side in (rows, table))
+    if left != right:
+        raise TypeError(f"The keys {list(on)} are {left} in the rows but {right} in the table")

@@ -1,0 +1,230 @@
+"""The network of transfers between accounts: who is connected, and where money ends up.
+
+Each algorithm repeats joins and aggregates over an edge table. Every iteration is stored in the
+shared folder, so plans stay short and a lost executor costs one iteration at most. Hubs are
+handled by partial aggregation and by salting their edges.
+"""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnlake.functions.measures import or_zero
+from txnlake.functions.predicates import has_destination, has_step, is_fraud, is_transfer
+from txnlake.operators.lookup import HotKeys, copy_hot_rows, find_hot_keys, lookup, spread_hot_rows
+from txnlake.sources.scratch import Scratch, materialize
+
+ACCOUNT = "account_id"
+
+DAMPING = 0.85
+RANK_ITERATIONS = 20
+
+
+def transfer_components(rows: DataFrame) -> DataFrame:
+    """Each account's network of transfers, named after its first account, with size and fraud."""
+    with Scratch(rows.sparkSession) as scratch:
+        links, link_count = scratch.store_counted(
+            rows.where(is_transfer() & has_destination())
+            .groupBy(F.least("nameorig", "namedest").alias("a"), F.greatest("nameorig", "namedest").alias("b"))
+            .agg(F.count_if(is_fraud()).alias("frauds"))
+        )
+        members = materialize(_component_roots(links, link_count, scratch))
+    components = members.groupBy("root").agg(
+        F.min(ACCOUNT).alias("component_id"),
+        F.count("*").alias("component_size"),
+        F.sum("frauds").alias("fraud_transfers"),
+    )
+    return lookup(members, components, ["root"], spread_by=[ACCOUNT]).select(
+        ACCOUNT, "component_id", "component_size", "fraud_transfers"
+    )
+
+
+def _component_roots(links: DataFrame, link_count: int, scratch: Scratch) -> DataFrame:
+    """Give connected accounts the same ``root``, by randomized contraction.
+
+    Every node merges into the neighbour with the lowest random priority. That shrinks any graph,
+    long chains included, by a constant factor per level (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The levels' choices are then composed from the last back.
+    """
+    levels = []
+    for level in itertools.count():
+        leaders, node_count = scratch.store_counted(_choose_leaders(links, level))
+        levels.append((leaders, node_count))
+        links, link_count = scratch.store_counted(_contract(links, link_count, leaders, node_count))
+        if not link_count:
+            break
+
+    roots, root_count = levels.pop()
+    for leaders, node_count in reversed(levels):
+        above = roots.select(F.col(ACCOUNT).alias("leader"), "root")
+        below = leaders.withColumnRenamed("root", "leader")
+        roots = lookup(below, above, ["leader"], spread_by=[ACCOUNT], table_rows=root_count).select(
+            ACCOUNT, F.coalesce("root", "leader").alias("root"), "frauds"
+        )
+        root_count = node_count
+    return roots
+
+
+def _choose_leaders(links: DataFrame, level: int) -> DataFrame:
+    """Each node's leader as ``root``. A link's ``frauds`` are booked to one of its ends."""
+
+    def candidate(end: str):
+        return F.struct(F.xxhash64(F.lit(level), end).alias("priority"), F.col(end).alias("node"))
+
+    return (
+        links.select(
+            F.posexplode(F.array("a", "b")).alias("end", ACCOUNT),
+            F.least(candidate("a"), candidate("b")).alias("candidate"),
+            "frauds",
+        )
+        .groupBy(ACCOUNT)
+        .agg(
+            F.min("candidate")["node"].alias("root"),
+            F.sum(F.col("frauds") * F.col("end")).alias("frauds"),
+        )
+    )
+
+
+def _contract(links: DataFrame, link_count: int, leaders: DataFrame, node_count: int) -> DataFrame:
+    """The distinct links that remain between different leaders."""
+    relabelled = links
+    for end in ("a", "b"):
+        relabelled = lookup(
+            relabelled,
+            leaders.select(F.col(ACCOUNT).alias(end), F.col("root").alias(f"root_{end}")),
+            [end],
+            "inner",
+            spread_by=["a", "b"],
+            table_rows=node_count,
+            hot_keys=find_hot_keys(links, [end], link_count),
+        )
+    return (
+        relabelled.where(F.col("root_a") != F.col("root_b"))
+        .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+        .distinct()
+        .withColumn("frauds", F.lit(0).cast("bigint"))
+    )
+
+
+def money_flow_rank(
+    rows: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """PageRank over transfers, weighted by amount. Accounts that send nothing share evenly.
+
+    An account's rank is ``floor + damping * inflow``, where ``floor`` is the same for all. The rank
+    that reached nobody is 1 less the sum of the inflows, so each iteration needs only that sum.
+    """
+    usable = (F.col("amount") > 0) & (F.col("amount") < float("inf"))
+    transfers = rows.where(is_transfer() & usable & (F.col("namedest") != F.col("nameorig")))
+    with Scratch(rows.sparkSession) as scratch:
+        edges, edge_count = scratch.store_counted(
+            transfers.groupBy(F.col("nameorig").alias(ACCOUNT), "namedest").agg(
+                F.sum("amount").alias("amount")
+            )
+        )
+        state, account_count = scratch.store_counted(
+            edges.select(F.posexplode(F.array("namedest", ACCOUNT)).alias("sends", ACCOUNT), "amount")
+            .groupBy(ACCOUNT)
+            .agg(F.sum(F.col("amount") * F.col("sends")).alias("sent"), F.lit(0.0).alias("inflow"))
+        )
+        hubs = find_hot_keys(edges, [ACCOUNT], edge_count)
+        # Partitioned, sorted and cached once, the edges are never shuffled again.
+        edges = (
+            spread_hot_rows(edges, [ACCOUNT], hubs, ["namedest"])
+            .repartition(ACCOUNT, "_slice")
+            .sortWithinPartitions(ACCOUNT, "_slice")
+            .persist()
+        )
+        try:
+            rank = F.lit(1 / max(account_count, 1))
+            for _ in range(iterations if account_count else 0):
+                state, measured = scratch.store_measured(
+                    _pass_rank(state.withColumn("rank", rank), edges, hubs),
+                    F.sum("inflow").alias("passed"),
+                )
+                floor = (1 - damping * measured["passed"]) / account_count
+                rank = floor + damping * F.col("inflow")
+        finally:
+            edges.unpersist()
+        return materialize(state.select(ACCOUNT, rank.alias("flow_rank")))
+
+
+def _pass_rank(state: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    senders = state.where(F.col("sent") > 0).select(ACCOUNT, "rank", "sent")
+    passed = edges.join(copy_hot_rows(senders, [ACCOUNT], hubs), [ACCOUNT, "_slice"]).select(
+        F.col("namedest").alias(ACCOUNT),
+        (F.col("rank") * (F.col("amount") / F.col("sent"))).alias("inflow"),
+    )
+    return (
+        state.select(ACCOUNT, "sent")
+        .unionByName(passed, allowMissingColumns=True)
+        .groupBy(ACCOUNT)
+        .agg(F.max("sent").alias("sent"), or_zero(F.sum("inflow")).alias("inflow"))
+    )
+
+
+def trace_fraud_funds(rows: DataFrame) -> DataFrame:
+    """The accounts that money from fraudulent transfers could have reached, forward in time.
+
+    A transfer is tainted if it is fraud, or if its sender received a tainted transfer at the same
+    or an earlier step. Only an account's earliest taint matters, so that is what spreads, and only
+    from the accounts whose earliest taint has just changed.
+    """
+    transfers = rows.where(is_transfer() & (F.col("amount") > 0) & has_destination() & has_step())
+    with Scratch(rows.sparkSession) as scratch:
+        edges, edge_count = scratch.store_counted(
+            transfers.groupBy(
+                F.col("nameorig").alias(ACCOUNT),
+                "namedest",
+                "step",
+                F.coalesce(is_fraud(), F.lit(False)).alias("fraud"),
+            ).agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+        )
+        hubs = find_hot_keys(edges, [ACCOUNT], edge_count)
+
+        def with_sender_taint(taints: DataFrame, count: int, how: str) -> DataFrame:
+            return lookup(
+                edges,
+                taints.select(ACCOUNT, "since"),
+                [ACCOUNT],
+                how,
+                spread_by=["namedest", "step"],
+                table_rows=count,
+                hot_keys=hubs,
+            )
+
+        after_taint = F.col("step") >= F.col("since")
+        taints = edges.select(ACCOUNT, F.col("step").alias("since")).limit(0)
+        carriers = edges.where("fraud")
+        while True:
+            taints, sizes = scratch.store_measured(
+                _spread_taint(taints, carriers),
+                F.count("*").alias("reached"),
+                F.count_if("changed").alias("changed"),
+            )
+            if not sizes["changed"]:
+                break
+            frontier = taints.where("changed")
+            carriers = with_sender_taint(frontier, sizes["changed"], "inner").where(after_taint)
+
+        tainted = with_sender_taint(taints, sizes["reached"], "left").where(F.col("fraud") | after_taint)
+        return materialize(
+            tainted.groupBy(F.col("namedest").alias(ACCOUNT)).agg(
+                F.min("step").alias("first_step"),
+                F.sum("count").alias("tainted_count"),
+                F.sum("amount").alias("tainted_amount"),
+                F.bool_or("fraud").alias("received_fraud"),
+            )
+        )
+
+
+def _spread_taint(taints: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Each account's earliest taint, given newly tainted transfers, and whether it ``changed``."""
+    earliest = F.least(F.min("since"), F.min("step"))
+    return (
+        taints.select(ACCOUNT, "since")
+        .unionByName(carriers.select(F.col("namedest").alias(ACCOUNT), "step"), allowMissingColumns=True)
+        .groupBy(ACCOUNT)
+        .agg(earliest.alias("since"), (~earliest.eqNullSafe(F.min("since"))).alias("changed"))
+    )

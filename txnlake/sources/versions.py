@@ -1,0 +1,45 @@
+"""Replacing an output without ever overwriting it.
+
+Overwriting a Parquet folder destroys the old content before the new content is complete. Instead,
+each write goes to a new subfolder of ``_data``, and a small numbered file in ``_versions`` then
+says what is current. A job that stops earlier leaves the previous version in force.
+"""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from txnlake.sources.files import Folder
+
+# Both names are hidden from Spark, so a plain scan of the root can never mix versions.
+DATA = "_data"
+VERSIONS = "_versions"
+
+WRITE_COLUMN = "write_id"
+
+
+class Versions:
+    """The numbered records under one path. One job at a time may write to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Folder(spark, path)
+        recorded = self.root.names(VERSIONS)
+        self.number = int(recorded[-1].removesuffix(".json")) if recorded else 0
+        self.current = self.read(self.number)
+
+    def read(self, number: int) -> dict:
+        """The record of one version. Version 0, before the first write, is empty."""
+        return self.root.read_json(_record_name(number)) if number else {}
+
+    def new_subfolder(self) -> str:
+        return f"{DATA}/{WRITE_COLUMN}=w{uuid.uuid4().hex}"
+
+    def publish(self, record: dict) -> None:
+        """Make ``record`` current. Fails if another job has published since this one looked."""
+        self.root.write_json(_record_name(self.number + 1), record)
+        self.number += 1
+        self.current = record
+
+
+def _record_name(number: int) -> str:
+    return f"{VERSIONS}/{number:010d}.json"
