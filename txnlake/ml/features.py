@@ -37,6 +37,11 @@ def labelled_examples(
     return with_rolling_count(rows, history)
 
 
+def training_examples(silver: DataFrame, through: int | None = None) -> DataFrame:
+    """Examples for fitting only. Their id is cut down to a hash, which halves what is shuffled."""
+    return labelled_examples(silver.withColumn(ID, F.xxhash64(ID)), through=through)
+
+
 def with_previous_day(rows: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame) -> DataFrame:
     """Add the mean amount and fraud rate that Gold holds for the row's type on the day before.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
-from txnlake.ml.features import labelled_examples
+from txnlake.ml.features import labelled_examples, training_examples
 from txnlake.ml.splits import CUTOFF_STEP
 
 _SMALLEST_PROBABILITY = 1e-6
@@ -19,9 +19,10 @@ def rank_features(
 
     ``importance`` is the feature's share of the impurity removed in training. That flatters
     features with many values, so ``log_loss_increase`` gives a second view from the later rows:
-    how much worse their scores get when the feature is replaced by its median.
+    how much worse their scores get when the feature is replaced by its median. Fraud and other
+    rows weigh half each in that loss, or the rare class would not show in it.
     """
-    model = models.fit(labelled_examples(silver, through=cutoff_step), spec)
+    model = models.fit(training_examples(silver, cutoff_step), spec)
     importances = models.split_importances(model)
     losses = _losses_without_each_feature(model, labelled_examples(silver, after=cutoff_step))
     intact, *ablated = losses.columns
@@ -53,6 +54,7 @@ def _losses_without_each_feature(model: PipelineModel, rows: DataFrame) -> DataF
     probability = F.col("fraud_probability")
     truth = F.when(is_fraud(), probability).otherwise(1 - probability)
     loss = -F.ln(F.greatest(truth, F.lit(_SMALLEST_PROBABILITY)))
-    return scored.select(held, loss.alias("loss")).agg(
+    per_class = scored.groupBy(held, "isfraud").agg(F.avg(loss).alias("loss"))
+    return per_class.agg(
         *(F.avg(F.when(held == name, F.col("loss"))).alias(name) for name in ["none", *inputs])
     )

@@ -20,14 +20,17 @@ from txnlake.sources.versions import Versions
 
 DECISION_THRESHOLD = 0.5
 
-# Stands in for a null or NaN feature. It is below any real value, so a tree can split it off.
-MISSING_VALUE = -1e18
-
 CLASSIFIERS = {
-    "forest": (RandomForestClassifier, {"numTrees": 40, "maxDepth": 6, "minInstancesPerNode": 5}),
-    "boosted": (GBTClassifier, {"maxIter": 10, "maxDepth": 4, "stepSize": 0.3}),
+    "forest": (RandomForestClassifier, {"numTrees": 30, "maxDepth": 5, "minInstancesPerNode": 20}),
+    "boosted": (
+        GBTClassifier,
+        {"maxIter": 10, "maxDepth": 3, "minInstancesPerNode": 50, "stepSize": 0.3},
+    ),
 }
 
+# Declared, so that MLlib need not scan for the classes and accepts a period without any fraud.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 _INPUT_PREFIX = "input_"
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -54,7 +57,7 @@ def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
     estimator, defaults = CLASSIFIERS[spec.kind]
     classifier = estimator(
-        labelCol="isfraud", weightCol="weight", seed=spec.seed, **{**defaults, **spec.settings}
+        labelCol="label", weightCol="weight", seed=spec.seed, **{**defaults, **spec.settings}
     )
     with Scratch(rows.sparkSession) as scratch:
         examples, sizes = scratch.store_measured(
@@ -68,6 +71,7 @@ def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
         laid_out = (
             examples.repartition(_task_count(rows.sparkSession, sizes["rows"]), ID)
             .sortWithinPartitions(ID)
+            .select("*", F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES))
             .withColumn("weight", F.when(is_fraud(), _fraud_weight(**sizes)).otherwise(1))
         )
         fitted = classifier.fit(assemble.transform(laid_out))
@@ -110,8 +114,9 @@ def load(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def _preparation_sql(features: Mapping[str, str]) -> str:
+    """Computes the features, with 0 for any that is null, NaN or infinite, so that no row is lost."""
     filled = (
-        f"coalesce(nanvl(CAST({sql} AS DOUBLE), NULL), {MISSING_VALUE}D) AS {_INPUT_PREFIX}{name}"
+        f"if(abs(double({sql})) < double('inf'), double({sql}), 0D) AS {_INPUT_PREFIX}{name}"
         for name, sql in features.items()
     )
     return f"SELECT *, {', '.join(filled)} FROM __THIS__"

@@ -26,39 +26,29 @@ def account_totals(rows: DataFrame, account: str = "nameorig") -> DataFrame:
 
 def top_accounts(rows: DataFrame, top_n: int = TOP_ACCOUNTS, account: str = "nameorig") -> DataFrame:
     """The ``top_n`` accounts by volume, ties by name. Each task keeps only its own best ``top_n``."""
-    return account_totals(rows, account).orderBy(F.desc("total_volume"), account).limit(top_n)
+    return largest(account_totals(rows, account), top_n, account)
 
 
-def ranked_top_accounts(
-    rows: DataFrame, top_n: int = TOP_ACCOUNTS, account: str = "nameorig"
-) -> DataFrame:
-    """:func:`top_accounts` with a ``volume_rank`` from 1."""
-    return with_volume_rank(top_accounts(rows, top_n, account), account)
+def largest(totals: DataFrame, top_n: int, account: str = "nameorig") -> DataFrame:
+    return totals.orderBy(F.desc("total_volume"), account).limit(top_n)
 
 
-def with_volume_rank(top: DataFrame, account: str = "nameorig") -> DataFrame:
-    """Number the rows of a top-accounts list from 1. The list is bounded by its ``top_n``."""
-    entry = F.struct((-F.col("total_volume")).alias("descending"), account, F.struct("*").alias("row"))
-    return (
-        top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
-        .select(F.posexplode("ranking"))
-        .select("col.row.*", (F.col("pos") + 1).alias("volume_rank"))
-    )
+def with_volume_rank(totals: DataFrame, account: str, *groups: str) -> DataFrame:
+    """Number accounts from 1 by volume within each group. Apply it to, or as, a top-n list only."""
+    ranking = Window.partitionBy(*groups).orderBy(F.desc("total_volume"), account)
+    rank = F.row_number().over(ranking).alias("volume_rank")
+    return totals.select(*groups, account, rank, "total_volume", "transaction_count")
 
 
 def top_accounts_by_side(rows: DataFrame, top_n: int = TOP_ACCOUNTS) -> DataFrame:
     """The largest senders and the largest receivers, each ranked from 1."""
     senders, receivers = (
-        ranked_top_accounts(rows, top_n, account).select(
-            F.lit(side).alias("side"),
-            F.col(account).alias("account_id"),
-            "volume_rank",
-            "total_volume",
-            "transaction_count",
-        )
+        top_accounts(rows, top_n, account)
+        .withColumnRenamed(account, "account_id")
+        .withColumn("side", F.lit(side))
         for side, account in SIDES.items()
     )
-    return senders.union(receivers)
+    return with_volume_rank(senders.union(receivers), "account_id", "side")
 
 
 def daily_top_senders(rows: DataFrame, top_n: int = 10) -> DataFrame:
@@ -70,15 +60,7 @@ def daily_top_senders(rows: DataFrame, top_n: int = 10) -> DataFrame:
     totals = rows.groupBy(day_bucket().alias(DAY), "type", "nameorig").agg(
         measures.total_volume(), measures.transaction_count()
     )
-    ranking = Window.partitionBy(DAY, "type").orderBy(F.desc("total_volume"), "nameorig")
-    return totals.select(
-        DAY,
-        "type",
-        "nameorig",
-        F.row_number().over(ranking).alias("volume_rank"),
-        "total_volume",
-        "transaction_count",
-    ).where(F.col("volume_rank") <= top_n)
+    return with_volume_rank(totals, "nameorig", DAY, "type").where(F.col("volume_rank") <= top_n)
 
 
 def account_volume(rows: DataFrame) -> DataFrame:

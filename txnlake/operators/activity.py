@@ -15,19 +15,23 @@ from txnlake.operators.lookup import HotKeys, find_hot_keys, lookup
 from txnlake.schema import ID
 
 
+def hourly_activity(rows: DataFrame, account: str) -> DataFrame:
+    """The ``count`` and ``volume`` of each account's rows in each step."""
+    return (
+        rows.where(has_step() & F.col(account).isNotNull())
+        .groupBy(account, "step")
+        .agg(F.count("*").alias("count"), F.sum("amount").alias("volume"))
+    )
+
+
 def trailing_activity(history: DataFrame, account: str, hours: int = HOURS_PER_DAY) -> DataFrame:
     """For each hour in which an account was active, its ``count`` and ``volume`` in the hours before.
 
     Hours with nothing before them are left out, which is most of them.
     """
-    hourly = (
-        history.where(has_step() & F.col(account).isNotNull())
-        .groupBy(account, "step")
-        .agg(F.count("*").alias("count"), F.sum("amount").alias("volume"))
-    )
     before = Window.partitionBy(account).orderBy(wide_step()).rangeBetween(-hours, -1)
     totals = {name: F.sum(name).over(before) for name in ("count", "volume")}
-    return hourly.withColumns(totals).where(F.col("count").isNotNull())
+    return hourly_activity(history, account).withColumns(totals).where(F.col("count").isNotNull())
 
 
 def with_trailing_activity(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
-from txnlake.functions.keys import transaction_id
+from txnlake.functions.keys import key_text, transaction_id
 from txnlake.functions.names import absent, columns
 from txnlake.functions.numbers import parse_double, parse_int
 from txnlake.functions.predicates import is_incomplete
@@ -62,14 +62,23 @@ def keep_latest(rows: DataFrame) -> DataFrame:
     the winner never depends on row order. As an aggregate, this collapses copies before the
     shuffle, however many of them one transaction has.
     """
-    payload = absent(rows.columns, [ID, LOAD_TIME])
-    winner = F.max(F.struct(LOAD_TIME, *columns(payload))).alias("_winner")
-    return rows.groupBy(ID).agg(winner).select(ID, "_winner.*").select(columns(rows.columns))
+    return _latest_per(rows, F.col(ID))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """Turn delivered rows into what a merge takes: clean, keyed and one row per transaction."""
-    return keep_latest(clean(rows))
+    """Turn delivered rows into what a merge takes: clean, keyed and one row per transaction.
+
+    This equals ``keep_latest(clean(rows))`` but shuffles the short key text instead of the id,
+    which is then computed for the survivors only, and not at all if nothing reads it.
+    """
+    complete = drop_incomplete(cast_types(rows.drop(ID)))
+    return with_transaction_id(_latest_per(complete, F.xxhash64(key_text()), key_text()))
+
+
+def _latest_per(rows: DataFrame, *key: Column) -> DataFrame:
+    payload = absent(rows.columns, [ID, LOAD_TIME])
+    winner = F.max(F.struct(LOAD_TIME, *columns(payload))).alias("_winner")
+    return rows.groupBy(*key).agg(winner).select("*", "_winner.*").select(columns(rows.columns))
 
 
 def _casts(rows: DataFrame) -> dict[str, Column]:

@@ -4,7 +4,9 @@ Every random choice hashes a row's ``identity`` column with the seed, so the res
 any cluster, under any partitioning and after any retry.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.draws import chance, integer_below, uniform
@@ -48,62 +50,49 @@ def resample(population: Numbered, draws: range, seed: int = SEED) -> DataFrame:
     ).drop(POSITION)
 
 
-def jitter_amounts(
-    rows: DataFrame, identity: str, seed: int = SEED, jitter: float = AMOUNT_JITTER
-) -> DataFrame:
-    """Multiply each amount by a factor between ``1 - jitter`` and ``1 + jitter``, unrounded."""
-    factor = 1 - jitter + 2 * jitter * uniform(identity, seed, "amount")
-    return rows.withColumn("amount", F.col("amount") * factor)
-
-
-def rekey_accounts(
-    rows: DataFrame, identity: str, seed: int = SEED, pool: int = ACCOUNT_POOL
-) -> DataFrame:
-    """Draw both account names anew. A small ``pool`` gives accounts a history."""
-    return rows.withColumns(
-        {
-            account: F.concat(F.lit("C"), integer_below(pool, identity, seed, account).cast("string"))
-            for account in ("nameorig", "namedest")
-        }
-    )
+def jittered_amount(identity: str, seed: int = SEED, jitter: float = AMOUNT_JITTER) -> Column:
+    """The amount times a factor between ``1 - jitter`` and ``1 + jitter``, unrounded."""
+    return F.col("amount") * (1 - jitter + 2 * jitter * uniform(identity, seed, "amount"))
 
 
-def shift_steps(
-    rows: DataFrame, identity: str, seed: int = SEED, shifts: int = STEP_SHIFTS
-) -> DataFrame:
-    """Move each row forward by 0 to ``shifts - 1`` hours."""
-    shift = integer_below(shifts, identity, seed, "step").cast("int")
-    return rows.withColumn("step", F.try_add("step", shift))
+def drawn_account(side: str, identity: str, seed: int = SEED, pool: int = ACCOUNT_POOL) -> Column:
+    """A new account name for one side of the row. A small ``pool`` gives accounts a history."""
+    return F.concat(F.lit("C"), integer_below(pool, identity, seed, side).cast("string"))
 
 
-def settle_balances(rows: DataFrame) -> DataFrame:
-    """Make the closing balances agree with the amount."""
-    return rows.withColumns(
-        {"newbalanceorig": closing_origin_balance(), "newbalancedest": closing_destination_balance()}
-    )
+def shifted_step(identity: str, seed: int = SEED, shifts: int = STEP_SHIFTS) -> Column:
+    """The step moved forward by 0 to ``shifts - 1`` hours."""
+    return F.try_add("step", integer_below(shifts, identity, seed, "step").cast("int"))
 
 
-def relabel(rows: DataFrame, identity: str, seed: int = SEED, ratio: float = FRAUD_RATIO) -> DataFrame:
-    """Label a random ``ratio`` of the rows as fraud. No model can learn such labels."""
-    return rows.withColumn("isfraud", chance(ratio, identity, seed, "label").cast("int"))
+def drawn_label(identity: str, seed: int = SEED, ratio: float = FRAUD_RATIO) -> Column:
+    """1 for a random ``ratio`` of the rows, else 0. No model can learn such labels."""
+    return chance(ratio, identity, seed, "label").cast("int")
 
 
-def expand(
-    sample: Numbered,
-    draws: range,
+def perturbation(
+    identity: str = DRAW_ID,
     seed: int = SEED,
     fraud_ratio: float | None = FRAUD_RATIO,
     account_pool: int = ACCOUNT_POOL,
-) -> DataFrame:
-    """Resample and perturb. A ``fraud_ratio`` of None keeps the sample's own labels."""
-    rows = (
-        resample(sample, draws, seed)
-        .transform(jitter_amounts, DRAW_ID, seed)
-        .transform(rekey_accounts, DRAW_ID, seed, account_pool)
-        .transform(shift_steps, DRAW_ID, seed)
-        .transform(settle_balances)
-    )
-    return rows if fraud_ratio is None else relabel(rows, DRAW_ID, seed, fraud_ratio)
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that turns resampled rows into new transactions whose balances add up.
+
+    A ``fraud_ratio`` of None keeps the rows' own labels.
+    """
+    drawn = {
+        "amount": jittered_amount(identity, seed),
+        "step": shifted_step(identity, seed),
+        "nameorig": drawn_account("origin", identity, seed, account_pool),
+        "namedest": drawn_account("dest", identity, seed, account_pool),
+    }
+    if fraud_ratio is not None:
+        drawn["isfraud"] = drawn_label(identity, seed, fraud_ratio)
+    settled = {
+        "newbalanceorig": closing_origin_balance(),
+        "newbalancedest": closing_destination_balance(),
+    }
+    return lambda rows: rows.withColumns(drawn).withColumns(settled)
 
 
 def inject_account_skew(

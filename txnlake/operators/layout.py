@@ -23,11 +23,14 @@ def with_day(rows: DataFrame) -> DataFrame:
 def cluster_by_day(rows: DataFrame) -> DataFrame:
     """Gather each day's rows, sorted by type, for a write partitioned by day.
 
-    Rebalancing gives a small day one file and splits a large day over many tasks, where a plain
-    ``repartition`` would send each day through one.
+    Transactions are rebalanced, which gives a small day one file and splits a large day over many
+    tasks. Daily aggregates are tiny but make many files, so their days are dealt to all tasks.
     """
-    within_day = ["type"] if "type" in rows.columns else []
-    return with_day(rows).hint("rebalance", DAY).sortWithinPartitions(DAY, *within_day)
+    if "step" in rows.columns:
+        gathered = with_day(rows).hint("rebalance", DAY)
+    else:
+        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY)
+    return gathered.sortWithinPartitions(DAY, *(["type"] if "type" in rows.columns else []))
 
 
 def z_order(

@@ -3,17 +3,19 @@
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import day_bucket
+from txnlake.functions.keys import key_text, transaction_id
 from txnlake.functions.measures import sum_if
 from txnlake.functions.names import absent
 from txnlake.functions.predicates import has_destination, has_step, is_fraud
+from txnlake.operators.cleaning import cast_types, drop_incomplete
 from txnlake.operators.lookup import lookup
 from txnlake.operators.running import accumulate, max_before
 from txnlake.schema import DAY, ID, LOAD_SOURCE, LOAD_TIME, RAW_COLUMNS
-from txnlake.sources.scratch import materialize
+from txnlake.sources.scratch import Scratch, materialize
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
@@ -36,17 +38,26 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def redeliveries(keyed: DataFrame) -> DataFrame:
-    """Transactions that came more than once, and how many different versions they came in."""
+def redeliveries(bronze: DataFrame) -> DataFrame:
+    """Transactions that came more than once, and how many different versions they came in.
 
-    def variants(*names: str):
+    Distinct counts multiply what is shuffled, so they are kept for the rows whose key hash repeats.
+    """
+
+    def variants(*names: str) -> Column:
         # Wrapped in a struct, null counts as a value.
         return F.count_distinct(F.struct(*names))
 
+    complete = drop_incomplete(cast_types(bronze))
+    key_hash = F.xxhash64(key_text()).alias("key_hash")
+    repeated = complete.groupBy(key_hash).count().where(F.col("count") > 1).select("key_hash")
+    # Exact copies are counted before the join, so a transaction with very many cannot skew it.
+    deliveries = complete.groupBy(key_hash, *RAW_COLUMNS, LOAD_TIME).count()
     return (
-        keyed.groupBy(ID)
+        deliveries.join(materialize(repeated), "key_hash", "left_semi")
+        .groupBy(transaction_id().alias(ID))
         .agg(
-            F.count("*").alias("deliveries"),
+            F.sum("count").alias("deliveries"),
             variants(LOAD_TIME).alias("load_count"),
             variants(*RAW_COLUMNS).alias("versions"),
             variants("type").alias("type_versions"),
@@ -59,17 +70,28 @@ def redeliveries(keyed: DataFrame) -> DataFrame:
 
 
 def superseded_amounts(silver: DataFrame) -> DataFrame:
-    """Rows that a later load resent with another amount, and that Silver therefore counts twice."""
+    """Rows that a later load resent with another amount, and that Silver therefore counts twice.
+
+    A first pass over hashes and load times finds the few movements that span several loads. Only
+    their rows are compared.
+    """
     movement = ["nameorig", "namedest", "step"]
-    placed = silver.where(has_destination() & has_step())
-    newest = F.col("newest")
-    resent = (
-        placed.groupBy(*movement)
-        .agg(F.max(F.struct(LOAD_TIME, ID, "amount")).alias("newest"), F.min(LOAD_TIME).alias("first"))
-        .where(F.col("first") < newest[LOAD_TIME])
+    placed = silver.where(has_destination() & has_step()).select(
+        ID, *movement, "amount", LOAD_TIME, F.xxhash64(*movement).alias("movement_hash")
     )
+    scratch = Scratch(silver.sparkSession)
+    resent, resent_count = scratch.store_counted(
+        placed.groupBy("movement_hash")
+        .agg((F.min(LOAD_TIME) < F.max(LOAD_TIME)).alias("resent"))
+        .where("resent")
+    )
+    versions, version_count = scratch.store_counted(
+        lookup(placed, resent, ["movement_hash"], "inner", table_rows=resent_count)
+    )
+    latest = versions.groupBy(*movement).agg(F.max(F.struct(LOAD_TIME, ID, "amount")).alias("newest"))
+    newest = F.col("newest")
     return (
-        lookup(placed, resent, movement, "inner")
+        lookup(versions, latest, movement, "inner", table_rows=version_count)
         .where((F.col(LOAD_TIME) < newest[LOAD_TIME]) & (F.col("amount") != newest["amount"]))
         .select(ID, "amount", newest[ID].alias("newer_id"), newest["amount"].alias("newer_amount"))
     )
@@ -85,7 +107,7 @@ def fraud_mentions(keyed_tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     mentions = functools.reduce(DataFrame.union, map(mentions_in, keyed_tables, keyed_tables.values()))
-    ever_fraud = mentions.where(is_fraud()).select(ID).distinct()
+    ever_fraud = materialize(mentions.where(is_fraud()).select(ID).distinct())
     # Copies are counted before the join, so a transaction with very many cannot skew it.
     counted = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies"))
     return counted.join(ever_fraud, ID, "left_semi")

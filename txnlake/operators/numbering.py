@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.names import columns
 from txnlake.operators.running import accumulate_ranges, range_count, sum_before
+from txnlake.sources.scratch import Scratch
 
 POSITION = "position"
 
@@ -28,14 +29,14 @@ def number_by_key(rows: DataFrame, key: str) -> Numbered:
     return Numbered(numbered.rows.drop("_copies"), numbered.count)
 
 
-def number_by_content(rows: DataFrame) -> Numbered:
+def number_by_content(rows: DataFrame, scratch: Scratch) -> Numbered:
     """Number rows that may repeat. The numbers do not depend on order or file layout.
 
     Copies of a row are counted and numbered as one stretch, which is then unfolded in chunks, so
     even a row with billions of copies is spread over the cluster.
     """
     distinct = rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_copies"))
-    stretches = _first_positions(distinct, rows.columns)
+    stretches = _first_positions(scratch.store(distinct), rows.columns)
     last = F.col(POSITION) + F.col("_copies") - 1
     chunk = F.col("_chunk")
     unfolded = (

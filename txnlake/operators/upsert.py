@@ -42,9 +42,9 @@ BY_ID = Key((ID,))
 
 def require_unique(source: DataFrame, key: Key = BY_ID) -> None:
     keyed = source if key.nulls_match else source.dropna(subset=list(key.names))
-    repeated = keyed.groupBy(*key.names).count().where(F.col("count") > 1).first()
-    if repeated:
-        *values, times = repeated
+    commonest = keyed.groupBy(*key.names).count().orderBy(F.desc("count")).first()
+    if commonest and commonest["count"] > 1:
+        *values, times = commonest
         raise DuplicateKey(f"The source has the key {values} {times} times; deduplicate it first")
 
 

@@ -67,20 +67,21 @@ def expand_sample(
     table as an unbroken one. Any change of parameter or sample starts afresh. ``provenance`` adds
     each row's ``batch_id`` and the ``sample_step`` and ``sample_amount`` that it was made from.
     """
-    sample = number_by_content(read_transactions_csv(spark, sample_path).rows)
+    sample = read_transactions_csv(spark, sample_path).rows
+    perturb = expansion.perturbation(seed=seed, fraud_ratio=fraud_ratio, account_pool=account_pool)
     origin = {"sample_step": F.col("step"), "sample_amount": F.col("amount")}
-    output_columns = ["batch_id", *RAW_COLUMNS, *origin] if provenance else RAW_COLUMNS
+    output_columns = columns(["batch_id", *RAW_COLUMNS, *origin] if provenance else RAW_COLUMNS)
     table = Table(spark, output_path)
     with Scratch(spark) as scratch:
+        numbered = number_by_content(sample, scratch)
         stored, fingerprint = scratch.store_measured(
-            sample.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("sample_hash")
+            numbered.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("sample_hash")
         )
-        population = Numbered(stored.withColumns(origin), sample.count)
+        population = Numbered(stored.withColumns(origin), numbered.count)
 
         def rows_of(batch: Batch) -> DataFrame:
-            draws = range(batch.start, batch.stop)
-            rows = expansion.expand(population, draws, seed, fraud_ratio, account_pool)
-            return rows.withColumn("batch_id", F.lit(batch.number)).select(*output_columns)
+            rows = perturb(expansion.resample(population, range(batch.start, batch.stop), seed))
+            return rows.withColumn("batch_id", F.lit(batch.number)).select(output_columns)
 
         settings = {
             "row_count": row_count,

@@ -1,13 +1,15 @@
 """Silver: one clean, typed row per transaction, partitioned by day and kept current by upserts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.predicates import is_incomplete
 from txnlake.operators import expansion
-from txnlake.operators.cleaning import cast_types, drop_incomplete, latest_versions
+from txnlake.operators.cleaning import cast_types, latest_versions
 from txnlake.operators.upsert import account_for_loads, require_unique
 from txnlake.plans.merging import merge_by_day
 from txnlake.schema import DAY, LOAD_TIME
@@ -41,32 +43,39 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_table(spark, silver_path, "Silver").drop(DAY)
 
 
-def upsert_rows(changes: DataFrame, silver_path: str) -> None:
-    """Upsert keyed rows, which may lack some of Silver's columns or bring new ones.
+def merge_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> MergeReport:
+    """Clean, key and deduplicate Bronze, then upsert it into Silver, or create Silver from it.
 
-    Raises ``DuplicateKey``, and changes nothing, if ``changes`` has a transaction twice.
+    Columns that only Bronze has are added to Silver. Silver changes in one step at the very end,
+    so a stop leaves it as it was and a rerun is harmless.
     """
-    require_unique(changes)
-    merge_by_day(Table(changes.sparkSession, silver_path), changes)
+    return _merge(read_table(spark, bronze_path, "Bronze"), Table(spark, silver_path), merge_by_day)
 
 
-def merge_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> MergeReport:
-    """Clean, key and deduplicate stamped rows, then upsert them into Silver or create it.
+def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
+    """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
+    return _merge(read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path), upsert_rows)
 
-    Besides Bronze, this takes loads with added columns and review verdicts with only some. Silver
-    changes in one step at the very end, so a stop leaves it as it was and a rerun is harmless.
-    """
-    bronze = read_table(spark, bronze_path, "Bronze")
-    with Scratch(spark) as scratch:
-        changes, rows_merged = scratch.store_counted(latest_versions(bronze))
-        upsert_rows(changes, silver_path)
-    rows_read, complete = bronze.count(), drop_incomplete(cast_types(bronze)).count()
+
+def upsert_rows(silver: Table, changes: DataFrame) -> None:
+    """Upsert any keyed rows. Raises ``DuplicateKey``, changing nothing, if an id occurs twice."""
+    require_unique(changes)
+    merge_by_day(silver, changes)
+
+
+def _merge(
+    delivered: DataFrame, silver: Table, upsert: Callable[[Table, DataFrame], None]
+) -> MergeReport:
+    with Scratch(silver.spark) as scratch:
+        changes, rows_merged = scratch.store_counted(latest_versions(delivered))
+        upsert(silver, changes)
+    rows_read, dropped = cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first()
     return MergeReport(
         rows_read=rows_read,
-        dropped_missing=rows_read - complete,
-        removed_duplicates=complete - rows_merged,
+        dropped_missing=dropped,
+        removed_duplicates=rows_read - dropped - rows_merged,
         rows_merged=rows_merged,
-        silver_rows=read_silver(spark, silver_path).count(),
+        silver_rows=silver.read().count(),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
 from txnlake.ml.evaluation import classification_metrics, model_metrics
-from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples
+from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples, training_examples
 from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, ModelSpec
 from txnlake.ml.splits import CUTOFF_STEP, period
 from txnlake.plans.silver import read_silver
@@ -103,7 +103,7 @@ def train_and_test(
     Its test metrics are saved beside it as JSON, and its test scores if a path is given.
     """
     silver = read_silver(spark, silver_path)
-    model = models.fit(labelled_examples(silver, through=cutoff_step), ModelSpec(kind))
+    model = models.fit(training_examples(silver, cutoff_step), ModelSpec(kind))
     scores = models.score(model, labelled_examples(silver, after=cutoff_step)).select(*PREDICTION_COLUMNS)
     if test_scores_path:
         scores = write_table(scores, test_scores_path)
@@ -124,7 +124,7 @@ def train_on_all(
     """
     silver = read_silver(spark, silver_path)
     if use_history:
-        model = models.fit(labelled_examples(silver), ModelSpec(kind))
+        model = models.fit(training_examples(silver), ModelSpec(kind))
     else:
         model = models.fit(silver, ModelSpec(kind, ROW_FEATURES))
     metrics = {"model_kind": kind, "importances": models.split_importances(model)}
@@ -143,7 +143,7 @@ def select_model(
     The test rows play no part in the choice. A tie, or no AUC at all, goes to the forest.
     """
     with Scratch(spark) as scratch:
-        examples = scratch.store(labelled_examples(read_silver(spark, silver_path)))
+        examples = scratch.store(training_examples(read_silver(spark, silver_path)))
         train = period(examples, through=train_through)
         validation = period(examples, train_through, validate_through)
         test = period(examples, after=validate_through)

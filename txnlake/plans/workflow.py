@@ -8,25 +8,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from txnlake.functions.measures import or_zero
 from txnlake.ml.splits import CUTOFF_STEP
-from txnlake.operators import expansion, quality
+from txnlake.operators import expansion
 from txnlake.operators.accounts import TOP_ACCOUNTS
-from txnlake.plans import bronze, gold, raw, scoring, silver, training
+from txnlake.plans import bronze, checks, gold, raw, scoring, silver, training
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 Stages = Mapping[str, Callable[[], object]]
 
 
-class CheckFailed(RuntimeError):
-    """A layer is not fit for the next stage to build on."""
-
-
 @dataclass(frozen=True)
 class RunReport:
     """The report of every finished stage, and the stages that an earlier attempt had finished."""
@@ -111,14 +104,12 @@ def _layer_stages(
 ) -> Stages:
     def load_bronze() -> bronze.IngestReport:
         report = bronze.ingest_once(spark, raw_path, lake.bronze, load_time, source_name)
-        checks = quality.check_bronze(read_table(spark, lake.bronze), read_table(spark, raw_path))
-        if failed := [check.rule_name for check in checks.collect() if not check.passed]:
-            raise CheckFailed(f"Bronze fails the checks {failed}")
+        checks.check_bronze(spark, lake.bronze, raw_path).require_passed()
         return report
 
     def publish_gold() -> gold.PublishReport:
         report = gold.publish_gold(spark, lake.silver, *lake.gold, top_n)
-        require_matching_totals(spark, lake.silver, lake.gold)
+        checks.require_matching_totals(spark, lake.silver, lake.gold)
         return report
 
     return {
@@ -128,20 +119,6 @@ def _layer_stages(
     }
 
 
-def require_matching_totals(spark: SparkSession, silver_path: str, paths: gold.GoldPaths) -> None:
-    """Raise ``CheckFailed`` unless Gold's row and fraud totals are those of Silver."""
-    tables = gold.read_gold(spark, paths)
-    expected = silver.read_silver(spark, silver_path).agg(F.count("*"), or_zero(F.sum("isfraud")))
-    published = expected.select(
-        "*",
-        tables.daily_metrics.agg(or_zero(F.sum("transaction_count"))).scalar(),
-        tables.fraud_summary.agg(or_zero(F.sum("fraud_count"))).scalar(),
-    )
-    totals = tuple(published.first())
-    if totals[:2] != totals[2:]:
-        raise CheckFailed(f"Silver has (rows, frauds) {totals[:2]} but Gold has {totals[2:]}")
-
-
 def _run_name(load_time: datetime, *parameters) -> str:
     digest = hashlib.sha256(repr((load_time.timestamp(), parameters)).encode()).hexdigest()
     return f"{int(load_time.timestamp())}-{digest[:16]}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import lineage, upsert
-from txnlake.operators.cleaning import clean, latest_versions
+from txnlake.operators.cleaning import clean, keep_latest
 from txnlake.queries import sql
 from txnlake.queries.workspace import BRONZE, CHANNEL_LOADS, SILVER, VERDICTS, read_input
 from txnlake.schema import RAW_COLUMNS
@@ -33,7 +33,7 @@ FROM keyed
 
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging Bronze would do to each transaction, without writing anything."""
-    changes = latest_versions(read_input(spark, data_dir, BRONZE))
+    changes = keep_latest(clean(read_input(spark, data_dir, BRONZE)))
     return upsert.preview_changes(read_input(spark, data_dir, SILVER), changes)
 
 
@@ -76,7 +76,7 @@ FROM dated JOIN loads USING (ingest_timestamp) GROUP BY ingest_timestamp, prior_
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions delivered more than once, and whether deduplication hides differing versions."""
-    return lineage.redeliveries(clean(read_input(spark, data_dir, BRONZE)))
+    return lineage.redeliveries(read_input(spark, data_dir, BRONZE))
 
 
 REDELIVERY_CONFLICTS_SQL = f"""

@@ -81,7 +81,9 @@ SILVER_SCHEMA_EVOLUTION_SQL = sql.merged_sql(
 def label_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after an upsert of review verdicts. The columns that verdicts lack stay as they were."""
     work = Workspace(spark, data_dir)
-    return _merged(work, VERDICTS, work.stored_silver())
+    silver_path = work.stored_silver()
+    silver.apply_verdicts(spark, work.input_path(VERDICTS), silver_path)
+    return silver.read_silver(spark, silver_path)
 
 
 LABEL_CORRECTION_MERGE_SQL = f"""

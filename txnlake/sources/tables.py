@@ -106,6 +106,10 @@ class Table:
         """Replace the whole table, leaving no old rows, days or columns."""
         self._publish(self.write(rows, by_day), None, notes)
 
+    def append(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
+        """Add ``rows``, creating the table if need be."""
+        self.publish(self.write(rows, by_day), append=self.exists(), notes=notes)
+
     def replace_days(self, rows: DataFrame, days: Iterable[Day], notes: dict | None = None) -> None:
         """Take ``days`` out of the table and add ``rows``. The files of other days stay as they are."""
         days = set(days)

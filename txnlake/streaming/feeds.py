@@ -4,17 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-# Without a watermark, state grows with the data, so it belongs on disk rather than on the heap.
-# These apply unless the session has made its own choice.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from txnlake.sources.files import Folder
+from txnlake.sources.scratch import Scratch
+from txnlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -31,6 +27,37 @@ class Feed:
         return reader.parquet(self.path)
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """The new or changed rows of one micro-batch. After a stop it may be handed over again."""
+
+    rows: DataFrame
+    number: int
+    checkpoint_path: str
+    scratch: Scratch
+
+    def table(self, path: str) -> Table:
+        return Table(self.rows.sparkSession, path)
+
+    def append_once(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
+        """Append to ``table``, unless an earlier attempt at this micro-batch already has."""
+        stream_id = Folder(table.spark, self.checkpoint_path).read_json("metadata")["id"]
+        progress = f"last_batch_of_{stream_id}"
+        if table.notes.get(progress, -1) < self.number:
+            table.append(rows, by_day=by_day, notes={**table.notes, progress: self.number})
+
+    def remember(self, rows: DataFrame, by_day: bool = False) -> DataFrame:
+        """Add ``rows`` to the stream's memory and return all of it, with ``is_new`` marking them.
+
+        With no watermark nothing may be forgotten. A memory that grows with the data is kept as a
+        Parquet table beside the checkpoint, where it is compressed and can be read selectively,
+        rather than in the state store, where one task would own each key.
+        """
+        memory = self.table(f"{self.checkpoint_path}/memory")
+        self.append_once(memory, rows.withColumn("batch", F.lit(self.number)), by_day)
+        return memory.read().withColumn("is_new", F.col("batch") == self.number).drop("batch")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how often it looks for files (``"1 minute"``).
@@ -41,37 +68,19 @@ class StreamRun:
     checkpoint_path: str
     interval: str | None = None
 
-    def append_to(self, rows: DataFrame, path: str, large_state: bool = False) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet folder exactly once: Spark's sink log hides any repeated write."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(rows.sparkSession, writer, large_state)
-
-    def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame], None], large_state: bool = False
-    ) -> StreamingQuery:
-        """Hand each micro-batch's new or changed rows to ``apply``, which must bear a replay."""
-
-        def apply_cached(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                # Every partition has to be computed for a stateful operator to commit its state.
-                batch.count()
-                apply(batch)
-            finally:
-                batch.unpersist()
-
-        writer = rows.writeStream.outputMode("update").foreachBatch(apply_cached)
-        return self._start(rows.sparkSession, writer, large_state)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool) -> StreamingQuery:
+        return self._start(rows.writeStream.format("parquet").option("path", path))
+
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[MicroBatch], None]) -> StreamingQuery:
+        """Hand each micro-batch to ``apply``. Of an aggregate, it holds the groups that changed."""
+
+        def apply_with_scratch(batch_rows: DataFrame, number: int) -> None:
+            with Scratch(batch_rows.sparkSession) as scratch:
+                apply(MicroBatch(batch_rows, number, self.checkpoint_path, scratch))
+
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_with_scratch))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
-        unset = [key for key in LARGE_STATE_SETTINGS if large_state and spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, LARGE_STATE_SETTINGS[key])
-        try:
-            # The query takes its own copy of the settings as it starts.
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()

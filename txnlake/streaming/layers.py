@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.operators.cleaning import clean, keep_latest, stamp_lineage
+from txnlake.operators.cleaning import keep_latest, latest_versions, stamp_lineage
 from txnlake.operators.metrics import DAILY_KEYS, daily_figures
 from txnlake.operators.upsert import Key, matched_rows, upsert
 from txnlake.plans.merging import merge_by_day
 from txnlake.plans.silver import read_silver
 from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, SILVER_SCHEMA
-from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Table
-from txnlake.streaming.feeds import Feed, StreamRun
+from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
 
 def ingest_bronze(
@@ -32,12 +30,11 @@ def upsert_silver(spark: SparkSession, bronze: Feed, silver_path: str, run: Stre
     depend on the order of the micro-batches, and replaying one changes nothing.
     """
 
-    def merge(batch: DataFrame) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            changes = scratch.store(keep_latest(batch))
-            merge_by_day(Table(batch.sparkSession, silver_path), changes, combine=_latest_wins)
+    def merge(batch: MicroBatch) -> None:
+        changes = batch.scratch.store(latest_versions(batch.rows))
+        merge_by_day(batch.table(silver_path), changes, combine=_latest_wins)
 
-    return run.for_each_batch(clean(bronze.read(spark, BRONZE_SCHEMA)), merge)
+    return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), merge)
 
 
 def _latest_wins(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -48,18 +45,30 @@ def _latest_wins(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
 def emit_new_transactions(
     spark: SparkSession, bronze: Feed, silver_path: str, output_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Append each transaction the first time it is seen, unless Silver had it when the stream began."""
-    first_seen = clean(bronze.read(spark, BRONZE_SCHEMA)).dropDuplicates([ID])
-    unknown = first_seen.join(read_silver(spark, silver_path).select(ID), ID, "left_anti")
-    return run.append_to(unknown, output_path, large_state=True)
+    """Append each transaction the first time it is seen, unless Silver has it already.
+
+    The output itself is the record of what has been emitted, so a replayed micro-batch adds nothing.
+    """
+
+    def emit(batch: MicroBatch) -> None:
+        arrived = batch.scratch.store(latest_versions(batch.rows))
+        emitted = batch.table(output_path)
+        known = read_silver(emitted.spark, silver_path).select(ID)
+        if emitted.exists():
+            known = known.union(emitted.read().select(ID))
+        # Matching this way round lets a small micro-batch be broadcast past all the known ids.
+        emitted.append(arrived.join(matched_rows(known, arrived), ID, "left_anti"))
+
+    return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), emit)
 
 
 def maintain_daily_gold(
     spark: SparkSession, silver: Feed, gold_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep volume and fraud per day and type current, rewriting only the days that a batch touches."""
-    key = Key(DAILY_KEYS, nulls_match=True)
-    return run.for_each_batch(
-        daily_figures(silver.read(spark, SILVER_SCHEMA)),
-        lambda changed: merge_by_day(Table(changed.sparkSession, gold_path), changed, key),
-    )
+
+    def update(batch: MicroBatch) -> None:
+        changed = batch.scratch.store(batch.rows)
+        merge_by_day(batch.table(gold_path), changed, Key(DAILY_KEYS, nulls_match=True))
+
+    return run.for_each_batch(daily_figures(silver.read(spark, SILVER_SCHEMA)), update)

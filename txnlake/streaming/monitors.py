@@ -1,21 +1,25 @@
 """Streams that watch transactions as they arrive: alerts, watch lists, verdicts and scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.clock import window_starts
-from txnlake.functions.predicates import has_step, is_fraud
+from txnlake.functions.clock import HOURS_PER_DAY, wide_step, window_starts
+from txnlake.functions.predicates import has_step, is_fraud, is_one_of
 from txnlake.ml import models
-from txnlake.operators.accounts import with_volume_rank
+from txnlake.operators.accounts import TOP_ACCOUNTS, largest, with_volume_rank
+from txnlake.operators.activity import hourly_activity
 from txnlake.operators.cleaning import clean, drop_incomplete
+from txnlake.operators.layout import cluster_by_day
 from txnlake.operators.lookup import lookup
 from txnlake.operators.quality import FRAUD_SHARE_BAND
 from txnlake.operators.upsert import Key, upsert
 from txnlake.plans.merging import merge_by_day
-from txnlake.schema import ID, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA, VERDICT_SCHEMA
-from txnlake.sources.tables import Table, read_table
-from txnlake.streaming.feeds import Feed, StreamRun
+from txnlake.schema import DAY, ID, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA, VERDICT_SCHEMA
+from txnlake.sources.tables import read_table
+from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def monitor_fraud_share(
@@ -38,9 +42,10 @@ def monitor_fraud_share(
         .withColumn("within_band", F.col("fraud_share").between(*band))
     )
 
-    def update(changed: DataFrame) -> None:
-        table = Table(changed.sparkSession, windows_path)
-        table.replace(upsert(table.read(), changed, Key(("window_start",))) if table.exists() else changed)
+    def update(batch: MicroBatch) -> None:
+        table, changed = batch.table(windows_path), batch.scratch.store(batch.rows)
+        key = Key(("window_start",))
+        table.replace(upsert(table.read(), changed, key) if table.exists() else changed)
 
     return run.for_each_batch(windows, update)
 
@@ -55,40 +60,48 @@ def raise_velocity_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each hour in which a sender reached ``min_count`` rows within the window.
 
-    A row is added to the windows that end in its own hour and in the next ones, so a late row
-    raises the same alerts as a punctual one. Counts only grow: an alert is never withdrawn.
+    The stream remembers totals per sender and hour. Each micro-batch recomputes the windows of its
+    own senders around its own days, so a late row raises the same alerts as a punctual one. Counts
+    only grow, so an alert may be raised further but is never withdrawn.
     """
-    hours_later = F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1)))
-    alerts = (
-        silver.read(spark, SILVER_SCHEMA)
-        .where(has_step())
-        .withColumn("hours_later", hours_later)
-        .groupBy("nameorig", F.try_add("step", "hours_later").alias("step"))
-        .agg(
-            F.count("*").alias("window_count"),
-            F.sum("amount").alias("window_amount"),
-            F.bool_or(F.col("hours_later") == 0).alias("sent_in_hour"),
+    if not 1 <= window_hours <= HOURS_PER_DAY:
+        raise ValueError(f"The window must span 1 to {HOURS_PER_DAY} hours, not {window_hours}")
+    recent = Window.partitionBy("nameorig").orderBy(wide_step()).rangeBetween(1 - window_hours, 0)
+
+    def update(batch: MicroBatch) -> None:
+        hourly = batch.remember(cluster_by_day(hourly_activity(batch.rows, "nameorig")), by_day=True)
+        arrived = hourly.where("is_new")
+        # A row counts in windows up to the next day, and a window looks back into the day before.
+        days = {day + ahead for [day] in arrived.select(DAY).distinct().collect() for ahead in (0, 1)}
+        alerts = (
+            hourly.where(is_one_of(DAY, days | {day - 1 for day in days}))
+            .join(arrived.select("nameorig"), "nameorig", "left_semi")
+            .groupBy(DAY, "nameorig", "step")
+            .agg(
+                F.sum(F.sum("count")).over(recent).alias("window_count"),
+                F.sum(F.sum("volume")).over(recent).alias("window_amount"),
+            )
+            .where(is_one_of(DAY, days) & (F.col("window_count") >= min_count))
+            .drop(DAY)
         )
-        .where(F.col("sent_in_hour") & (F.col("window_count") >= min_count))
-        .drop("sent_in_hour")
-    )
-    key = Key(("nameorig", "step"))
-    return run.for_each_batch(
-        alerts,
-        lambda changed: merge_by_day(Table(changed.sparkSession, alerts_path), changed, key),
-        large_state=True,
-    )
+        merge_by_day(batch.table(alerts_path), batch.scratch.store(alerts), Key(("nameorig", "step")))
+
+    return run.for_each_batch(silver.read(spark, SILVER_SCHEMA).select("nameorig", "step", "amount"), update)
 
 
 def watch_top_accounts(
-    spark: SparkSession, raw: Feed, top_accounts_path: str, output_path: str, run: StreamRun
+    spark: SparkSession,
+    raw: Feed,
+    top_accounts_path: str,
+    output_path: str,
+    run: StreamRun,
+    top_n: int = TOP_ACCOUNTS,
 ) -> StreamingQuery:
-    """Append the rows sent by the accounts that were the published top when the stream began."""
-    top = read_table(spark, top_accounts_path, "Gold top_accounts")
-    watch_list = with_volume_rank(top).select("nameorig", "volume_rank")
-    matches = lookup(
-        raw.read(spark, RAW_SCHEMA), watch_list, ["nameorig"], "inner", table_rows=top.count(), hot_keys={}
-    )
+    """Append the rows sent by the ``top_n`` accounts of the list as published when the stream began."""
+    top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
+    watch_list = with_volume_rank(top, "nameorig")
+    rows = raw.read(spark, RAW_SCHEMA)
+    matches = lookup(rows, watch_list, ["nameorig"], "inner", table_rows=top_n, hot_keys={})
     return run.append_to(matches.select(*RAW_COLUMNS, "volume_rank"), output_path)
 
 
@@ -102,17 +115,45 @@ def match_verdicts(
 ) -> StreamingQuery:
     """Append each verdict given within ``review_hours`` of its transaction's load, with both labels.
 
-    Either side may arrive first, so both are remembered, as three columns each.
+    Either side may arrive first, so both are remembered, and a pair is emitted by the micro-batch
+    that completes it. Only the memory within ``review_hours`` of that micro-batch's rows is read.
     """
-    loaded = silver.read(spark, SILVER_SCHEMA).select(
-        ID, F.col(LOAD_TIME).alias("loaded_at"), F.col("isfraud").alias("stored_label")
-    )
-    reviewed = clean(verdicts.read(spark, VERDICT_SCHEMA)).select(
-        ID, F.col(LOAD_TIME).alias("reviewed_at"), F.col("isfraud").alias("reviewed_label")
+    patience = review_hours * _MICROS_PER_HOUR
+
+    def events(rows: DataFrame, is_verdict: bool) -> DataFrame:
+        at = F.unix_micros(LOAD_TIME).alias("at")
+        return rows.select(ID, at, "isfraud", F.lit(is_verdict).alias("is_verdict"))
+
+    def emit(batch: MicroBatch) -> None:
+        seen = batch.remember(batch.rows)
+        first, last = seen.where("is_new").agg(F.min("at"), F.max("at")).first()
+        near = seen.where(F.col("at").between((first or 0) - patience, (last or 0) + patience))
+        loads, reviews = near.where("NOT is_verdict"), near.where("is_verdict")
+        pairs = _reviews_in_time(reviews.where("is_new"), loads, patience).union(
+            _reviews_in_time(reviews.where("NOT is_new"), loads.where("is_new"), patience)
+        )
+        batch.append_once(batch.table(output_path), pairs)
+
+    loaded = events(silver.read(spark, SILVER_SCHEMA), is_verdict=False)
+    reviewed = events(clean(verdicts.read(spark, VERDICT_SCHEMA)), is_verdict=True)
+    return run.for_each_batch(loaded.union(reviewed), emit)
+
+
+def _reviews_in_time(reviews: DataFrame, loads: DataFrame, patience: int) -> DataFrame:
+    stored = loads.select(ID, F.col("at").alias("loaded_at"), F.col("isfraud").alias("stored_label"))
+    # Copies of a verdict differ in nothing but where they are stored.
+    copies = reviews.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    return (
+        lookup(copies, stored, [ID], "inner", spread_by=["place"])
+        .where((F.col("at") - F.col("loaded_at")).between(0, patience))
+        .select(
+            ID,
+            F.timestamp_micros("loaded_at").alias("loaded_at"),
+            "stored_label",
+            F.timestamp_micros("at").alias("reviewed_at"),
+            F.col("isfraud").alias("reviewed_label"),
+        )
     )
-    delay = F.unix_micros("reviewed_at") - F.unix_micros("loaded_at")
-    matches = loaded.join(reviewed, ID).where(delay.between(0, review_hours * 3_600_000_000))
-    return run.append_to(matches, output_path, large_state=True)
 
 
 def score_transactions(
