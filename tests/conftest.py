@@ -5,10 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_data
-from txnlake.operators import lookup
+from tests.support import large_table_paths
 from txnlake.session import DEFAULT_SETTINGS
 from txnlake.sources.scratch import SHARED_FOLDER_SETTING
 
+# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=DEFAULT_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -38,9 +42,14 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory):
-    """The tiny tables plus rows full of ties, nulls and collisions, in a folder with an odd name."""
+    """The tiny tables plus rows full of ties, nulls and collisions, in an oddly named folder."""
     folder = tmp_path_factory.mktemp("odd") / "tables é 1"
     odd_data.write_with_odd_rows(Path(tiny_dir), folder)
     return str(folder)
@@ -60,10 +69,13 @@ def at(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Sends small tables down the paths that large ones take: no broadcast, and salted joins."""
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_SLICE", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
+
+
+@pytest.fixture(params=["small", "as_if_large"])
+def at_any_size(request):
+    """Runs a test twice: on the paths that small tables take and on those that large ones take."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")

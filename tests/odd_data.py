@@ -1,4 +1,4 @@
-"""Input tables with awkward rows. All of it is made up for the tests, and much is broken on purpose.
+"""Input tables with awkward rows. All is made up for the tests, and much is broken on purpose.
 
 Values come from small sets, so that keys collide, sums tie and versions contradict each other.
 """
@@ -88,7 +88,8 @@ def _odd_rows(rng):
     known = list(silver.values())
 
     def delivery(size):
-        rows = [_damaged(rng, rng.choice([_transaction(rng), rng.choice(known)])) for _ in range(size)]
+        sound = (rng.choice([_transaction(rng), rng.choice(known)]) for _ in range(size))
+        rows = [_damaged(rng, row) for row in sound]
         return rows + rows[:20] + rows[:1] * 100
 
     return {

@@ -1,9 +1,11 @@
-"""Building small tables and comparing results. All accounts and amounts are made up for the tests."""
+"""Building small tables and comparing results. Accounts and amounts are made up for the tests."""
 
-import hashlib
+import contextlib
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from txnlake.operators import numbering, running, skew
 from txnlake.schema import BRONZE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 
 NAN = float("nan")
@@ -65,6 +68,36 @@ def stored(rows: DataFrame, path):
     return path
 
 
+def data_files(path):
+    """Every Parquet file under a folder, with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+def run_queries(spark, data_dir, queries):
+    """A future Arrow table per query. On small data, running several at once hides job latency."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@contextlib.contextmanager
+def large_table_paths(spark):
+    """Treat small tables as large ones: nothing is broadcast, keys are hot and ranges are many."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "BROADCAST_ROWS", 0)
+        patch.setattr(skew, "ROWS_PER_SLICE", 3)
+        patch.setattr(running, "ROWS_PER_RANGE", 7)
+        patch.setattr(numbering, "COPIES_PER_CHUNK", 5)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def records(rows: DataFrame):
     return rows.toArrow().to_pylist()
 
@@ -104,8 +137,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
 
     for got, wanted in zip(*(sorted(table.to_pylist(), key=place) for table in (actual, expected))):
         assert [got[name] for name in exact] == [wanted[name] for name in exact]
-        near = pytest.approx([wanted[name] for name in doubles], rel=1e-9, abs=1e-9, nan_ok=True)
-        assert [got[name] for name in doubles] == near, got
+        assert all(_close(got[name], wanted[name]) for name in doubles), (got, wanted)
+
+
+def _close(got, wanted):
+    if got is None or wanted is None or math.isnan(wanted):
+        return _comparable(got) == _comparable(wanted)
+    return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
 
 
 def pairwise_auc(rows, score="fraud_probability"):

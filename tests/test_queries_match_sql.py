@@ -4,8 +4,9 @@ import duckdb
 import pytest
 
 from tests.odd_data import TABLES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, large_table_paths, run_queries
 from txnlake.queries import (
+    alerts,
     audits,
     estimates,
     fraud_model,
@@ -42,15 +43,18 @@ STATEMENTS = {
     quality.type_domain_audit: quality.TYPE_DOMAIN_AUDIT_SQL,
     quality.label_distribution: quality.LABEL_DISTRIBUTION_SQL,
     quality.delivery_drift_report: quality.DELIVERY_DRIFT_REPORT_SQL,
+    quality.bronze_column_profile: quality.BRONZE_COLUMN_PROFILE_SQL,
     audits.silver_row_accounting: audits.SILVER_ROW_ACCOUNTING_SQL,
     audits.merge_change_preview: audits.MERGE_CHANGE_PREVIEW_SQL,
     audits.late_arrival_report: audits.LATE_ARRIVAL_REPORT_SQL,
     audits.redelivery_conflicts: audits.REDELIVERY_CONFLICTS_SQL,
     audits.superseded_amounts: audits.SUPERSEDED_AMOUNTS_SQL,
     audits.fraud_lineage_trace: audits.FRAUD_LINEAGE_TRACE_SQL,
+    audits.review_outcomes: audits.REVIEW_OUTCOMES_SQL,
     reports.daily_metrics: reports.DAILY_METRICS_SQL,
     reports.fraud_summary_from_bronze: reports.FRAUD_SUMMARY_FROM_BRONZE_SQL,
     reports.fraud_by_hour: reports.FRAUD_BY_HOUR_SQL,
+    reports.fraud_by_channel: reports.FRAUD_BY_CHANNEL_SQL,
     reports.fraud_rate_trend: reports.FRAUD_RATE_TREND_SQL,
     reports.fraud_summary_restatement: reports.FRAUD_SUMMARY_RESTATEMENT_SQL,
     reports.fraud_by_place: reports.FRAUD_BY_PLACE_SQL,
@@ -60,9 +64,13 @@ STATEMENTS = {
     reports.account_volume: reports.ACCOUNT_VOLUME_SQL,
     reports.flag_top_account_activity: reports.FLAG_TOP_ACCOUNT_ACTIVITY_SQL,
     reports.rolling_account_activity: reports.ROLLING_ACCOUNT_ACTIVITY_SQL,
-    reports.transfer_then_cash_out: reports.TRANSFER_THEN_CASH_OUT_SQL,
     reports.recompute_balances: reports.RECOMPUTE_BALANCES_SQL,
     reports.large_transfer_flag: reports.LARGE_TRANSFER_FLAG_SQL,
+    alerts.transfer_then_cash_out: alerts.TRANSFER_THEN_CASH_OUT_SQL,
+    alerts.round_trip_transfers: alerts.ROUND_TRIP_TRANSFERS_SQL,
+    alerts.split_transfer_alerts: alerts.SPLIT_TRANSFER_ALERTS_SQL,
+    alerts.pass_through_accounts: alerts.PASS_THROUGH_ACCOUNTS_SQL,
+    alerts.fraud_by_payee_history: alerts.FRAUD_BY_PAYEE_HISTORY_SQL,
     estimates.approx_hot_accounts: estimates.HOT_ACCOUNTS_SQL,
     network.fraud_funds_trace: network.FRAUD_FUNDS_TRACE_SQL,
     fraud_model.fraud_feature_job: fraud_model.FRAUD_FEATURES_SQL,
@@ -77,16 +85,22 @@ STATEMENTS = {
     streams.stream_verdict_match: streams.STREAM_VERDICT_MATCH_SQL,
 }
 
-JOINING_ON_HOT_KEYS = [
+WITH_A_PATH_FOR_LARGE_TABLES = [
+    layers.silver_incremental_loads,
+    layers.label_correction_merge,
     layers.top_account_join_job,
     quality.load_quality_gate,
+    audits.late_arrival_report,
     audits.superseded_amounts,
     reports.fraud_by_region_pair,
     reports.flag_top_account_activity,
     reports.rolling_account_activity,
-    reports.transfer_then_cash_out,
+    alerts.transfer_then_cash_out,
+    alerts.round_trip_transfers,
     network.fraud_funds_trace,
     fraud_model.fraud_feature_job,
+    fraud_model.score_metrics,
+    fraud_model.flag_threshold_curve,
     streams.stream_verdict_match,
 ]
 
@@ -109,29 +123,53 @@ DIVIDING_OR_LOOPING = [
 ]
 
 
-def name_of(query):
-    return query.__name__
+def for_each(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+def selected_queries(request):
+    """The queries of the requesting class that this test run includes."""
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    return [test.callspec.params["query"] for test in tests]
 
 
-def assert_matches_sql(query, spark, data_dir):
+def expected_rows(query, data_dir):
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        expected = connection.sql(STATEMENTS[query]).to_arrow_table()
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+        return connection.sql(STATEMENTS[query]).to_arrow_table()
+
+
+@pytest.fixture(scope="class")
+def on_odd_rows(request, spark, odd_dir):
+    return run_queries(spark, odd_dir, selected_queries(request))
+
+
+@pytest.fixture(scope="class")
+def on_odd_rows_as_if_large(request, spark, odd_dir):
+    with large_table_paths(spark):
+        return run_queries(spark, odd_dir, selected_queries(request))
+
+
+@pytest.fixture(scope="class")
+def on_no_rows(request, spark, empty_dir):
+    return run_queries(spark, empty_dir, selected_queries(request))
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_with_odd_rows(query, spark, odd_dir):
-    assert_matches_sql(query, spark, odd_dir)
+class TestOddRows:
+    @for_each(STATEMENTS)
+    def test_matches_sql(self, query, on_odd_rows, odd_dir):
+        assert_same_rows(on_odd_rows[query].result(), expected_rows(query, odd_dir))
 
 
-@pytest.mark.parametrize("query", JOINING_ON_HOT_KEYS, ids=name_of)
-def test_with_salted_joins(query, spark, odd_dir, as_if_large):
-    assert_matches_sql(query, spark, odd_dir)
+class TestLargeTablePaths:
+    @for_each(WITH_A_PATH_FOR_LARGE_TABLES)
+    def test_matches_sql(self, query, on_odd_rows_as_if_large, odd_dir):
+        assert_same_rows(on_odd_rows_as_if_large[query].result(), expected_rows(query, odd_dir))
 
 
-@pytest.mark.parametrize("query", DIVIDING_OR_LOOPING, ids=name_of)
-def test_without_rows(query, spark, empty_dir):
-    assert_matches_sql(query, spark, empty_dir)
+class TestNoRows:
+    @for_each(DIVIDING_OR_LOOPING)
+    def test_matches_sql(self, query, on_no_rows, empty_dir):
+        assert_same_rows(on_no_rows[query].result(), expected_rows(query, empty_dir))

@@ -35,7 +35,9 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
+) -> None:
     """Run a query on a folder of input tables, and show it or write it to a new Parquet folder."""
     known = available_queries()
     if name not in known:
@@ -49,6 +51,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
 
 COMMANDS = {
     "load-csv": raw.load_csv,
+    "convert-csv": raw.convert_csv,
     "expand": raw.expand_sample,
     "copy-in-batches": raw.copy_in_batches,
     "ingest": bronze.ingest,
@@ -65,6 +68,7 @@ COMMANDS = {
     "join-top-accounts": gold.join_top_accounts,
     "partition-by-day": layout.partition_by_day,
     "compact": layout.compact,
+    "list-files": layout.list_files,
     "check-raw": checks.check_raw,
     "check-bronze": checks.check_bronze,
     "check-gold": checks.check_gold,
@@ -99,7 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         outcome = COMMANDS[command](build_session(f"txnlake {command}"), **_job_arguments(options))
-    except (FileNotFoundError, ValueError, checks.CheckFailed) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, checks.CheckFailed) as error:
         print(f"txnlake {command}: {error}", file=sys.stderr)
         return 1
     if isinstance(outcome, StreamingQuery):
@@ -114,7 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
@@ -122,9 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
-    if isinstance(kind, types.UnionType):
-        kind = typing.get_args(kind)[0]
+    optional = isinstance(parameter.annotation, types.UnionType)
+    kind = typing.get_args(parameter.annotation)[0] if optional else parameter.annotation
+    if typing.get_origin(kind) is Callable:
+        return
     if kind is StreamRun:
         command.add_argument("--checkpoint-path", required=True)
         command.add_argument("--interval", help='such as "1 minute"; default: drain, then stop')
@@ -140,7 +146,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif typing.get_origin(kind) is Sequence:
         settings.update(type=typing.get_args(kind)[0], nargs="+")
     else:
-        settings["type"] = _instant if kind is datetime else kind
+        parse = _instant if kind is datetime else kind
+        settings["type"] = _or_none(parse) if optional else parse
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
@@ -150,8 +157,17 @@ def _job_arguments(options: dict) -> dict:
         return options
     run = StreamRun(options.pop("checkpoint_path"), options.pop("interval"))
     limit = options.pop("files_per_batch")
-    feeds = {name: Feed(feed.path, limit) for name, feed in options.items() if isinstance(feed, Feed)}
-    return {**options, **feeds, "run": run}
+    feeds = (name for name, value in options.items() if isinstance(value, Feed))
+    return {**options, **{name: Feed(options[name].path, limit) for name in feeds}, "run": run}
+
+
+def _or_none(parse: Callable[[str], object]) -> Callable[[str], object]:
+    """Let the word ``none`` switch an optional value off."""
+
+    def value(text: str) -> object:
+        return None if text == "none" else parse(text)
+
+    return value
 
 
 def _instant(text: str) -> datetime:

@@ -1,9 +1,10 @@
-"""Days and hours derived from ``step``, the number of hours since the start. There is no calendar."""
+"""Days and hours derived from ``step``, the hours since the start. There is no calendar."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def day_bucket(step: Column | None = None) -> Column:

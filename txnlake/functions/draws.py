@@ -23,6 +23,8 @@ def uniform(identity: Column | str, seed: int, purpose: str) -> Column:
 
 def integer_below(bound: int, identity: Column | str, seed: int, purpose: str) -> Column:
     """A uniform 64-bit integer from 0 to ``bound - 1``."""
+    if bound < 1:
+        raise ValueError(f"The {purpose} draw needs at least one value to choose from, not {bound}")
     return F.pmod(_hash(identity, seed, purpose), F.lit(bound))
 
 

@@ -17,10 +17,10 @@ def key_text() -> Column:
     return F.concat_ws(KEY_SEPARATOR, *KEY_FIELDS)
 
 
-def transaction_id() -> Column:
-    """The SHA-256 of :func:`key_text`, as 64 hex digits.
+def transaction_id(text: Column | None = None) -> Column:
+    """The SHA-256 of :func:`key_text`, as 64 hex digits. Pass ``text`` if a column holds it.
 
     ``type`` is not in the key, so a redelivery can correct it. ``amount`` is, so a corrected
     amount makes a new transaction.
     """
-    return F.sha2(key_text(), 256)
+    return F.sha2(key_text() if text is None else text, 256)

@@ -39,3 +39,8 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; zero if there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return or_zero(F.sum(F.when(condition, value)))
+
+
+def rolled_up(*names: str) -> list[Column]:
+    """Counts or sums of finer groups, added up under their own names."""
+    return [F.sum(name).alias(name) for name in names]

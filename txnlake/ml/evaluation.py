@@ -7,11 +7,11 @@ and the counts are accumulated in parallel.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import sum_if
+from txnlake.functions.measures import fraud_count, fraud_rate, sum_if, transaction_count
 from txnlake.functions.predicates import is_cash_out, is_fraud, is_labelled, is_transfer
 from txnlake.ml.models import DECISION_THRESHOLD
 from txnlake.operators.running import accumulate, sum_before
-from txnlake.sources.scratch import Scratch, materialize
+from txnlake.sources.scratch import Scratch
 
 
 def amount_baseline() -> Column:
@@ -24,22 +24,42 @@ def classification_metrics(rows: DataFrame, score: Column, threshold: float) ->
 
     A score above ``threshold`` predicts fraud. A ratio whose divisor is 0 is null.
     """
-    return _metrics(materialize(_count_per_score(rows, score)), threshold)
+    return _metrics(rows, score, threshold, Scratch(rows.sparkSession))
 
 
 def model_metrics(scored: DataFrame) -> dict:
     """:func:`classification_metrics` of a model's ``fraud_probability``, as plain values."""
     with Scratch(scored.sparkSession) as scratch:
-        counts = scratch.store(_count_per_score(scored, F.col("fraud_probability")))
-        return _metrics(counts, DECISION_THRESHOLD).first().asDict()
+        metrics = _metrics(scored, F.col("fraud_probability"), DECISION_THRESHOLD, scratch)
+        return metrics.first().asDict()
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``fraud_probability``, how often its labelled rows really were fraud.
+
+    Training gives the rare class extra weight, so a score overstates the chance of fraud. This is
+    the table that says by how much, and how much fraud a review of each band would find.
+    """
+    band = F.least(F.floor(F.col("fraud_probability") * bands), F.lit(bands - 1))
+    return (
+        scored.where(is_labelled())
+        .groupBy((band / bands).alias("min_probability"))
+        .agg(
+            transaction_count(),
+            fraud_count(),
+            F.avg("fraud_probability").alias("avg_probability"),
+            fraud_rate(),
+        )
+    )
 
 
 def transfer_threshold_curve(rows: DataFrame) -> DataFrame:
     """Precision and recall of "alert on transfers of at least this amount", per fraud amount."""
-    counts = materialize(_count_per_score(rows.where(is_transfer()), F.col("amount")))
-    curve = accumulate(
-        counts, -F.col("score"), frauds_above=sum_before("frauds"), others_above=sum_before("others")
+    counts, amounts = Scratch(rows.sparkSession).store_counted(
+        _count_per_score(rows.where(is_transfer()), F.col("amount"))
     )
+    above = {"frauds_above": sum_before("frauds"), "others_above": sum_before("others")}
+    curve = accumulate(counts, amounts, -F.col("score"), **above)
     all_frauds = rows.where(is_fraud()).agg(F.count("*")).scalar()
     caught = F.col("frauds_above") + F.col("frauds")
     alerts = caught + F.col("others_above") + F.col("others")
@@ -61,8 +81,9 @@ def _count_per_score(rows: DataFrame, score: Column) -> DataFrame:
     )
 
 
-def _metrics(counts: DataFrame, threshold: float) -> DataFrame:
-    ranked = accumulate(counts, F.col("score"), others_below=sum_before("others"))
+def _metrics(rows: DataFrame, score: Column, threshold: float, scratch: Scratch) -> DataFrame:
+    counts, scores = scratch.store_counted(_count_per_score(rows, score))
+    ranked = accumulate(counts, scores, F.col("score"), others_below=sum_before("others"))
     alerted = F.col("score") > threshold
     tp, fp = sum_if(alerted, "frauds"), sum_if(alerted, "others")
     fn, tn = sum_if(~alerted, "frauds"), sum_if(~alerted, "others")

@@ -1,4 +1,4 @@
-"""Features of the fraud model. None of them reads a row's own label or anything later than the row."""
+"""Features of the fraud model. None reads a row's own label or anything later than the row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from txnlake.functions.clock import HOURS_PER_DAY, day_bucket
 from txnlake.ml.splits import between_steps, period
 from txnlake.operators.activity import with_trailing_activity
-from txnlake.operators.lookup import find_hot_keys, lookup
 from txnlake.operators.metrics import DAILY_KEYS
+from txnlake.operators.skew import lookup
 from txnlake.schema import DAY, ID, LINEAGE_COLUMNS, TRANSACTION_TYPES
 
 # Features of a row on its own. They are SQL so that a saved model can carry them inside it.
@@ -23,18 +23,26 @@ ROW_FEATURES = {
 ALL_FEATURES = {**ROW_FEATURES, "rolling_count": "rolling_count"}
 
 
-def with_rolling_count(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the sender's row count over the previous 24 hours of ``history``, which includes ``rows``."""
-    return with_trailing_activity(rows, history, "nameorig", "rolling").drop("rolling_amount")
+def with_rolling_count(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Add the sender's row count over the previous 24 hours of ``rows`` and of any ``history``."""
+    counted = with_trailing_activity(rows, {"rolling": "nameorig"}, history=history)
+    return counted.drop("rolling_amount")
+
+
+def rows_to_score(
+    silver: DataFrame, after: int | None = None, through: int | None = None
+) -> DataFrame:
+    """The rows of a period, ready for a model. Of earlier rows, only the last day's are read."""
+    with_lead_in = between_steps(silver, None if after is None else after - HOURS_PER_DAY, through)
+    return between_steps(with_rolling_count(with_lead_in), after, through)
 
 
 def labelled_examples(
     silver: DataFrame, after: int | None = None, through: int | None = None
 ) -> DataFrame:
-    """The usable rows of a period, ready for a model. Only the history that they need is read."""
-    history = between_steps(silver, None if after is None else after - HOURS_PER_DAY, through)
-    rows = period(silver, after, through).drop("namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
-    return with_rolling_count(rows, history)
+    """The usable rows of a period, ready for a model. Unlabelled rows count as activity only."""
+    unused = ("namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
+    return period(rows_to_score(silver.drop(*unused), after, through))
 
 
 def training_examples(silver: DataFrame, through: int | None = None) -> DataFrame:
@@ -42,7 +50,9 @@ def training_examples(silver: DataFrame, through: int | None = None) -> DataFram
     return labelled_examples(silver.withColumn(ID, F.xxhash64(ID)), through=through)
 
 
-def with_previous_day(rows: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame) -> DataFrame:
+def with_previous_day(
+    rows: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame
+) -> DataFrame:
     """Add the mean amount and fraud rate that Gold holds for the row's type on the day before.
 
     The row's own day is not used, because its fraud rate contains the row's label.
@@ -57,16 +67,11 @@ def with_previous_day(rows: DataFrame, daily_metrics: DataFrame, fraud_summary:
     return lookup(dated, previous, DAILY_KEYS, table_rows=daily_metrics.count()).drop(DAY)
 
 
-def feature_table(silver: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame) -> DataFrame:
+def feature_table(
+    silver: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame
+) -> DataFrame:
     """One row of features per transaction, with its label and the load that it came from."""
-    enriched = with_trailing_activity(
-        with_previous_day(silver, daily_metrics, fraud_summary),
-        silver,
-        "nameorig",
-        "rolling",
-        hot_keys=find_hot_keys(silver, ["nameorig", "step"]),
-    )
-    return enriched.select(
+    return with_previous_day(with_rolling_count(silver), daily_metrics, fraud_summary).select(
         ID,
         "step",
         *(F.expr(sql).alias(name) for name, sql in ALL_FEATURES.items()),

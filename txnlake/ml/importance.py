@@ -41,16 +41,18 @@ def rank_features(
 
 
 def _losses_without_each_feature(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """One row with the mean log loss of the intact rows, then with each input held at its median."""
+    """One row: the mean log loss of the intact rows, then with each input held at its median."""
     prepare, assemble, classifier = model.stages
     inputs = assemble.getInputCols()
     prepared = prepare.transform(rows).select("isfraud", *inputs)
     medians = prepared.agg(*(F.percentile_approx(name, 0.5) for name in inputs)).first()
     held = F.col("held_input")
-    variants = prepared.withColumn("held_input", F.explode(F.lit(["none", *inputs]))).withColumns(
-        {name: F.when(held == name, median).otherwise(F.col(name)) for name, median in zip(inputs, medians)}
-    )
-    scored = models.score(PipelineModel([assemble, classifier]), variants)
+    blanked = {
+        name: F.when(held == name, median).otherwise(F.col(name))
+        for name, median in zip(inputs, medians)
+    }
+    copies = prepared.withColumn("held_input", F.explode(F.lit(["none", *inputs])))
+    scored = models.score(PipelineModel([assemble, classifier]), copies.withColumns(blanked))
     probability = F.col("fraud_probability")
     truth = F.when(is_fraud(), probability).otherwise(1 - probability)
     loss = -F.ln(F.greatest(truth, F.lit(_SMALLEST_PROBABILITY)))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.names import columns
 from txnlake.functions.predicates import is_fraud, is_labelled
-from txnlake.ml.features import ALL_FEATURES
+from txnlake.ml.features import ALL_FEATURES, ROW_FEATURES
 from txnlake.schema import ID
-from txnlake.sources.scratch import Scratch
 from txnlake.sources.versions import Versions
 
 DECISION_THRESHOLD = 0.5
@@ -59,22 +58,26 @@ def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
     classifier = estimator(
         labelCol="label", weightCol="weight", seed=spec.seed, **{**defaults, **spec.settings}
     )
-    with Scratch(rows.sparkSession) as scratch:
-        examples, sizes = scratch.store_measured(
-            prepare.transform(rows.where(is_labelled())).select(ID, "isfraud", *inputs),
-            F.count("*").alias("rows"),
-            F.count_if(is_fraud()).alias("frauds"),
-        )
-        if not sizes["rows"]:
-            raise ValueError("There are no labelled rows to train on")
-        # MLlib samples per partition, so a fixed layout is what makes a seeded fit repeatable.
-        laid_out = (
-            examples.repartition(_task_count(rows.sparkSession, sizes["rows"]), ID)
-            .sortWithinPartitions(ID)
-            .select("*", F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES))
-            .withColumn("weight", F.when(is_fraud(), _fraud_weight(**sizes)).otherwise(1))
-        )
-        fitted = classifier.fit(assemble.transform(laid_out))
+
+    labelled = rows.where(is_labelled())
+    row_count, frauds = labelled.agg(F.count("*"), F.count_if(is_fraud())).first()
+    if not row_count:
+        raise ValueError("There are no labelled rows to train on")
+    # MLlib samples per partition, so a fixed layout is what makes a seeded fit repeatable, also
+    # when a lost partition is computed again. It is cached because MLlib reads it several times.
+    examples = (
+        prepare.transform(labelled)
+        .repartition(_task_count(rows.sparkSession, row_count), ID)
+        .sortWithinPartitions(ID)
+        .select("isfraud", *inputs)
+        .persist()
+    )
+    label = F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES)
+    weight = F.when(is_fraud(), _fraud_weight(row_count, frauds)).otherwise(1).alias("weight")
+    try:
+        fitted = classifier.fit(assemble.transform(examples).select("features", label, weight))
+    finally:
+        examples.unpersist()
     # A copy sheds the training summary, which holds the session and cannot be sent to executors.
     return PipelineModel([prepare, assemble, fitted.copy()])
 
@@ -89,6 +92,11 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def needs_history(model: PipelineModel) -> bool:
+    """Whether the model has a feature that a row cannot supply on its own."""
+    return not set(split_importances(model)) <= set(ROW_FEATURES)
+
+
 def split_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the impurity that the model's splits remove."""
     _, assemble, classifier = model.stages
@@ -107,6 +115,7 @@ def save(spark: SparkSession, model: PipelineModel, path: str, metrics: Mapping)
 
 
 def load(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was last saved at ``path``."""
     versions = Versions(spark, path)
     if "model" not in versions.current:
         raise FileNotFoundError(f"Fraud model not found at {path}; train one first")
@@ -114,7 +123,7 @@ def load(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def _preparation_sql(features: Mapping[str, str]) -> str:
-    """Computes the features, with 0 for any that is null, NaN or infinite, so that no row is lost."""
+    """The features, with 0 for any that is null, NaN or infinite, so that no row is lost."""
     filled = (
         f"if(abs(double({sql})) < double('inf'), double({sql}), 0D) AS {_INPUT_PREFIX}{name}"
         for name, sql in features.items()
@@ -123,7 +132,7 @@ def _preparation_sql(features: Mapping[str, str]) -> str:
 
 
 def _fraud_weight(rows: int, frauds: int) -> int:
-    """Lifts the rare class part of the way to balance. Whole weights add up exactly in any order."""
+    """Lift the rare class part of the way to balance. Whole weights sum exactly in any order."""
     return max(1, round(math.sqrt((rows - frauds) / max(frauds, 1))))
 
 

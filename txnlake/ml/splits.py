@@ -1,4 +1,4 @@
-"""Splitting by time, so that a model is always tested on transactions later than those it saw."""
+"""Splitting by time, so that a model is always tested on rows later than those it saw."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

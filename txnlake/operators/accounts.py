@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnlake.functions import measures
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import columns
-from txnlake.operators.lookup import lookup
+from txnlake.operators.skew import lookup
 from txnlake.schema import DAY, ID
 
 TOP_ACCOUNTS = 100
@@ -24,8 +24,10 @@ def account_totals(rows: DataFrame, account: str = "nameorig") -> DataFrame:
     )
 
 
-def top_accounts(rows: DataFrame, top_n: int = TOP_ACCOUNTS, account: str = "nameorig") -> DataFrame:
-    """The ``top_n`` accounts by volume, ties by name. Each task keeps only its own best ``top_n``."""
+def top_accounts(
+    rows: DataFrame, top_n: int = TOP_ACCOUNTS, account: str = "nameorig"
+) -> DataFrame:
+    """The ``top_n`` accounts by volume, ties by name. Each task keeps only its own best."""
     return largest(account_totals(rows, account), top_n, account)
 
 
@@ -34,7 +36,7 @@ def largest(totals: DataFrame, top_n: int, account: str = "nameorig") -> DataFra
 
 
 def with_volume_rank(totals: DataFrame, account: str, *groups: str) -> DataFrame:
-    """Number accounts from 1 by volume within each group. Apply it to, or as, a top-n list only."""
+    """Number accounts from 1 by volume within each group. Use it on, or for, a top-n list only."""
     ranking = Window.partitionBy(*groups).orderBy(F.desc("total_volume"), account)
     rank = F.row_number().over(ranking).alias("volume_rank")
     return totals.select(*groups, account, rank, "total_volume", "transaction_count")
@@ -75,7 +77,7 @@ def account_volume(rows: DataFrame) -> DataFrame:
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
     )
-    ends = pairs.select("*", F.posexplode(F.array("nameorig", "namedest")).alias("end", "account_id"))
+    ends = pairs.select("*", F.posexplode(F.array(*SIDES.values())).alias("end", "account_id"))
     sent = F.col("end") == 0
     return (
         ends.where(F.col("account_id").isNotNull())
@@ -96,10 +98,12 @@ def sent_by_top_accounts(rows: DataFrame, top: DataFrame, top_rows: int | None)
     """The rows whose sender is listed in ``top``, with that account as ``top_nameorig``.
 
     ``top_rows`` is the list's counted size. A short list is broadcast and ``rows`` is not shuffled.
-    A long list, or None, gives a sort-merge join with the busiest senders salted.
+    A long list is joined with the busiest senders salted, and None forces a sort-merge join.
     """
     listed = top.select("nameorig", F.col("nameorig").alias("top_nameorig"))
-    matches = lookup(rows, listed, ["nameorig"], "inner", table_rows=top_rows, hint="merge")
+    if top_rows is None:
+        listed = listed.hint("merge")
+    matches = lookup(rows, listed, ["nameorig"], "inner", table_rows=top_rows)
     return matches.select(*columns(rows.columns), "top_nameorig")
 
 

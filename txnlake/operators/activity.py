@@ -1,99 +1,74 @@
-"""What an account did in the hours around a transaction.
+"""What an account did in the hours around a transaction."""
 
-A window over an account's transactions would send all rows of the busiest account through one
-task. Instead, transactions are totalled per account and hour, the window slides over those totals
-(at most one row per hour of history, however busy the account), and the result is looked up.
-"""
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import HOURS_PER_DAY, wide_step
 from txnlake.functions.measures import or_zero
-from txnlake.functions.predicates import has_destination, has_step, is_cash_out, is_transfer
-from txnlake.operators.lookup import HotKeys, find_hot_keys, lookup
+from txnlake.functions.predicates import has_step
+from txnlake.operators.skew import IS_ROW, SLICE, HotKeys, over_timeline
 from txnlake.schema import ID
 
+HOUR_COUNT = "hour_count"
+HOUR_AMOUNT = "hour_amount"
 
-def hourly_activity(rows: DataFrame, account: str) -> DataFrame:
-    """The ``count`` and ``volume`` of each account's rows in each step."""
+
+def hourly_activity(rows: DataFrame, *accounts: str) -> DataFrame:
+    """Rows and amount per account and step: one row per hour, however busy the account is."""
     return (
-        rows.where(has_step() & F.col(account).isNotNull())
-        .groupBy(account, "step")
-        .agg(F.count("*").alias("count"), F.sum("amount").alias("volume"))
+        rows.dropna(subset=[*accounts, "step"])
+        .groupBy(*accounts, "step")
+        .agg(F.count("*").alias(HOUR_COUNT), F.sum("amount").alias(HOUR_AMOUNT))
     )
 
 
-def trailing_activity(history: DataFrame, account: str, hours: int = HOURS_PER_DAY) -> DataFrame:
-    """For each hour in which an account was active, its ``count`` and ``volume`` in the hours before.
-
-    Hours with nothing before them are left out, which is most of them.
-    """
-    before = Window.partitionBy(account).orderBy(wide_step()).rangeBetween(-hours, -1)
-    totals = {name: F.sum(name).over(before) for name in ("count", "volume")}
-    return hourly_activity(history, account).withColumns(totals).where(F.col("count").isNotNull())
-
-
 def with_trailing_activity(
     rows: DataFrame,
-    history: DataFrame,
-    account: str,
-    prefix: str,
+    accounts: Mapping[str, str],
     hours: int = HOURS_PER_DAY,
-    hot_keys: HotKeys | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<prefix>_count`` and ``<prefix>_amount``: the account's rows in the preceding hours.
+    """Add ``<prefix>_count`` and ``<prefix>_amount``: an account's rows in the preceding hours.
 
-    ``history`` must include ``rows``. A row's own hour is never counted, so nothing looks ahead.
-    Both columns are null for a row without a step or account.
+    ``accounts`` maps each prefix to the column that names the account. ``history`` holds further
+    transactions that count but are not returned. A row's own hour is left out, so nothing looks
+    ahead. Both columns are null for a row without a step or account.
+
+    An ordinary account's rows are counted directly by the window. A hot account's rows are spread
+    over many tasks, each of which counts a copy of the account's hourly totals instead.
     """
-    activity = trailing_activity(history, account, hours).select(
-        account,
-        "step",
-        F.col("count").alias(f"{prefix}_count"),
-        F.col("volume").alias(f"{prefix}_amount"),
-    )
+    enriched = rows
+    for prefix, account in accounts.items():
+        hot = HotKeys.find(rows, [account])
+        totals = hourly_activity(hot.filter(rows), account)
+        if history is not None:
+            totals = totals.union(hourly_activity(history, account))
+        enriched = _with_totals_before(enriched, totals, hot, prefix, hours)
+    return enriched
+
+
+def _with_totals_before(
+    rows: DataFrame, totals: DataFrame, hot: HotKeys, prefix: str, hours: int
+) -> DataFrame:
+    [account] = hot.on
     placed = has_step() & F.col(account).isNotNull()
-    return lookup(rows, activity, [account, "step"], hot_keys=hot_keys).withColumns(
-        {name: F.when(placed, or_zero(name)) for name in (f"{prefix}_count", f"{prefix}_amount")}
-    )
+    counts_itself = F.col(IS_ROW) & (F.col(SLICE) == 0)
+    weights = {
+        f"{prefix}_count": F.when(counts_itself, 1).otherwise(F.col(HOUR_COUNT)),
+        f"{prefix}_amount": F.when(counts_itself, F.col("amount")).otherwise(F.col(HOUR_AMOUNT)),
+    }
+
+    def sums(timeline: WindowSpec) -> dict[str, Column]:
+        before = timeline.orderBy(wide_step()).rangeBetween(-hours, -1)
+        return {name: F.sum(weight).over(before) for name, weight in weights.items()}
+
+    summed = over_timeline(rows, totals, hot, sums)
+    return summed.withColumns({name: F.when(placed, or_zero(name)) for name in weights})
 
 
 def rolling_account_activity(rows: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
     """Each transaction with its sender's and its receiver's activity in the preceding hours."""
-    enriched = rows.select(ID, "step", "nameorig", "namedest")
-    for account, prefix in (("nameorig", "orig"), ("namedest", "dest")):
-        hot_keys = find_hot_keys(rows, [account, "step"])
-        enriched = with_trailing_activity(enriched, rows, account, prefix, hours, hot_keys)
+    enriched = with_trailing_activity(rows, {"orig": "nameorig", "dest": "namedest"}, hours)
     return enriched.select(ID, "orig_count", "orig_amount", "dest_count", "dest_amount")
-
-
-def transfers_followed_by_cash_out(rows: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
-    """Transfers whose receiver cashes out in the same hour or within ``hours`` after it.
-
-    Transfers are never paired with cash-outs: both are placed on the receiver's hourly timeline.
-    """
-    incoming = is_transfer() & has_destination() & has_step()
-    account = F.when(is_transfer(), F.col("namedest")).otherwise(F.col("nameorig"))
-    timeline = (
-        rows.where(incoming | (is_cash_out() & has_step()))
-        .groupBy(account.alias("account"), "step")
-        .agg(
-            F.bool_or(is_transfer()).alias("received"),
-            F.count_if(is_cash_out()).alias("cash_outs"),
-            F.sum(F.when(is_cash_out(), F.col("amount"))).alias("cashed"),
-        )
-    )
-    ahead = Window.partitionBy("account").orderBy(wide_step()).rangeBetween(0, hours)
-    first_cash_out = F.min(F.when(F.col("cash_outs") > 0, F.col("step"))).over(ahead)
-    follow_ups = timeline.withColumns(
-        {
-            "cash_out_count": F.sum("cash_outs").over(ahead),
-            "cash_out_amount": F.sum("cashed").over(ahead),
-            "steps_to_first": first_cash_out - F.col("step"),
-        }
-    ).where(F.col("received") & (F.col("cash_out_count") > 0))
-    transfers = rows.where(incoming).withColumnRenamed("namedest", "account")
-    return lookup(transfers, follow_ups, ["account", "step"], "inner").select(
-        ID, "amount", "isfraud", "cash_out_count", "cash_out_amount", "steps_to_first"
-    )

@@ -2,6 +2,7 @@
 
 import functools
 import operator
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,10 @@ from txnlake.schema import ID, LOAD_SOURCE, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA
 _TEXT_PARSERS = {IntegerType(): parse_int, DoubleType(): parse_double}
 
 
-def stamp_lineage(rows: DataFrame, source_name: str, load_time: datetime | None = None) -> DataFrame:
-    """Add the load's time (by default, now) and its configured source name. Nothing else changes."""
+def stamp_lineage(
+    rows: DataFrame, source_name: str, load_time: datetime | None = None
+) -> DataFrame:
+    """Add the load's time (by default, now) and its configured source name."""
     loaded_at = F.current_timestamp() if load_time is None else F.lit(load_time)
     return rows.withColumns({LOAD_TIME: loaded_at, LOAD_SOURCE: F.lit(source_name)})
 
@@ -55,14 +58,21 @@ def clean(rows: DataFrame) -> DataFrame:
     return with_transaction_id(drop_incomplete(cast_types(rows)))
 
 
+def version_order(names: Iterable[str]) -> Column:
+    """A struct that is greater for the version of a transaction that should win.
+
+    The later load wins. Ties go to the greater row, comparing the named columns in order with null
+    lowest and NaN highest, so the winner never depends on the order of arrival.
+    """
+    return F.struct(LOAD_TIME, *columns(absent(names, [ID, LOAD_TIME])))
+
+
 def keep_latest(rows: DataFrame) -> DataFrame:
-    """Keep, per transaction, the whole row of the latest load.
+    """Keep, per transaction, the whole row that is greatest by :func:`version_order`.
 
-    Ties go to the greatest row, comparing columns in order with null lowest and NaN highest, so
-    the winner never depends on row order. As an aggregate, this collapses copies before the
-    shuffle, however many of them one transaction has.
+    As an aggregate, this collapses copies before the shuffle, however many one transaction has.
     """
-    return _latest_per(rows, F.col(ID))
+    return _latest_per(rows, rows.columns, F.col(ID)).select(columns(rows.columns))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -72,13 +82,15 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     which is then computed for the survivors only, and not at all if nothing reads it.
     """
     complete = drop_incomplete(cast_types(rows.drop(ID)))
-    return with_transaction_id(_latest_per(complete, F.xxhash64(key_text()), key_text()))
+    keyed = complete.withColumn("_key_text", key_text())
+    # Leading with the hash lets the sort behind the aggregate compare numbers instead of texts.
+    winners = _latest_per(keyed, complete.columns, F.xxhash64("_key_text"), F.col("_key_text"))
+    return winners.select(transaction_id(F.col("_key_text")).alias(ID), *columns(complete.columns))
 
 
-def _latest_per(rows: DataFrame, *key: Column) -> DataFrame:
-    payload = absent(rows.columns, [ID, LOAD_TIME])
-    winner = F.max(F.struct(LOAD_TIME, *columns(payload))).alias("_winner")
-    return rows.groupBy(*key).agg(winner).select("*", "_winner.*").select(columns(rows.columns))
+def _latest_per(rows: DataFrame, names: Iterable[str], *key: Column) -> DataFrame:
+    winner = F.max(version_order(names)).alias("_winner")
+    return rows.groupBy(*key).agg(winner).select("*", "_winner.*")
 
 
 def _casts(rows: DataFrame) -> dict[str, Column]:

@@ -1,18 +1,19 @@
 """Growing a sample into a large table of plausible transactions, and cutting a large table down.
 
-Every random choice hashes a row's ``identity`` column with the seed, so the result is the same on
-any cluster, under any partitioning and after any retry.
+Every random choice hashes a row's identity with the seed, so the result is the same on any cluster,
+under any partitioning and after any retry.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.draws import chance, integer_below, uniform
-from txnlake.operators.lookup import lookup
 from txnlake.operators.numbering import POSITION, Numbered
 from txnlake.operators.rules import closing_destination_balance, closing_origin_balance
+from txnlake.operators.skew import HotKeys, lookup
 from txnlake.schema import ID
 
 DRAW_ID = "draw_id"
@@ -45,54 +46,48 @@ def resample(population: Numbered, draws: range, seed: int = SEED) -> DataFrame:
         .toDF(DRAW_ID)
         .withColumn(POSITION, integer_below(max(population.count, 1), DRAW_ID, seed, "row"))
     )
+    none_hot = HotKeys([POSITION])
     return lookup(
-        picks, population.rows, [POSITION], "inner", table_rows=population.count, hot_keys={}
+        picks, population.rows, [POSITION], "inner", table_rows=population.count, hot=none_hot
     ).drop(POSITION)
 
 
-def jittered_amount(identity: str, seed: int = SEED, jitter: float = AMOUNT_JITTER) -> Column:
-    """The amount times a factor between ``1 - jitter`` and ``1 + jitter``, unrounded."""
-    return F.col("amount") * (1 - jitter + 2 * jitter * uniform(identity, seed, "amount"))
-
-
-def drawn_account(side: str, identity: str, seed: int = SEED, pool: int = ACCOUNT_POOL) -> Column:
-    """A new account name for one side of the row. A small ``pool`` gives accounts a history."""
-    return F.concat(F.lit("C"), integer_below(pool, identity, seed, side).cast("string"))
-
-
-def shifted_step(identity: str, seed: int = SEED, shifts: int = STEP_SHIFTS) -> Column:
-    """The step moved forward by 0 to ``shifts - 1`` hours."""
-    return F.try_add("step", integer_below(shifts, identity, seed, "step").cast("int"))
-
-
-def drawn_label(identity: str, seed: int = SEED, ratio: float = FRAUD_RATIO) -> Column:
-    """1 for a random ``ratio`` of the rows, else 0. No model can learn such labels."""
-    return chance(ratio, identity, seed, "label").cast("int")
+@dataclass(frozen=True)
+class Recipe:
+    """How a drawn row is turned into a new transaction.
 
+    A ``fraud_ratio`` of None keeps the row's own label; no model can learn drawn ones. A small
+    ``account_pool`` gives accounts a history, which most lack with the default.
+    """
 
-def perturbation(
-    identity: str = DRAW_ID,
-    seed: int = SEED,
-    fraud_ratio: float | None = FRAUD_RATIO,
-    account_pool: int = ACCOUNT_POOL,
-) -> Callable[[DataFrame], DataFrame]:
-    """A transform that turns resampled rows into new transactions whose balances add up.
+    seed: int = SEED
+    fraud_ratio: float | None = FRAUD_RATIO
+    account_pool: int = ACCOUNT_POOL
+    hot_share: float = 0.0
+    hot_accounts: int = 1
+
+    def perturbation(self) -> Callable[[DataFrame], DataFrame]:
+        """A transform of rows that have a ``draw_id``. Their balances add up afterwards."""
+        factor = 1 - AMOUNT_JITTER + 2 * AMOUNT_JITTER * uniform(DRAW_ID, self.seed, "amount")
+        shift = integer_below(STEP_SHIFTS, DRAW_ID, self.seed, "step").cast("int")
+        moved, hot_sender = _skew_draws(self.hot_share, self.hot_accounts, DRAW_ID, self.seed)
+        drawn = {
+            "amount": F.col("amount") * factor,
+            "step": F.try_add("step", shift),
+            "nameorig": F.when(moved, hot_sender).otherwise(self._account("origin")),
+            "namedest": self._account("dest"),
+        }
+        if self.fraud_ratio is not None:
+            drawn["isfraud"] = chance(self.fraud_ratio, DRAW_ID, self.seed, "label").cast("int")
+        settled = {
+            "newbalanceorig": closing_origin_balance(),
+            "newbalancedest": closing_destination_balance(),
+        }
+        return lambda rows: rows.withColumns(drawn).withColumns(settled)
 
-    A ``fraud_ratio`` of None keeps the rows' own labels.
-    """
-    drawn = {
-        "amount": jittered_amount(identity, seed),
-        "step": shifted_step(identity, seed),
-        "nameorig": drawn_account("origin", identity, seed, account_pool),
-        "namedest": drawn_account("dest", identity, seed, account_pool),
-    }
-    if fraud_ratio is not None:
-        drawn["isfraud"] = drawn_label(identity, seed, fraud_ratio)
-    settled = {
-        "newbalanceorig": closing_origin_balance(),
-        "newbalancedest": closing_destination_balance(),
-    }
-    return lambda rows: rows.withColumns(drawn).withColumns(settled)
+    def _account(self, side: str) -> Column:
+        number = integer_below(self.account_pool, DRAW_ID, self.seed, side)
+        return F.concat(F.lit("C"), number.cast("string"))
 
 
 def inject_account_skew(
@@ -102,19 +97,22 @@ def inject_account_skew(
 
     Adds ``original_nameorig`` and ``moved``. Meant for trying jobs under skew.
     """
-    if hot_accounts < 1:
-        raise ValueError("At least one hot account is needed")
-    moved = chance(share, identity, seed, "move")
-    hot = F.concat(F.lit("HOT"), integer_below(hot_accounts, identity, seed, "hot").cast("string"))
+    moved, hot_sender = _skew_draws(share, hot_accounts, identity, seed)
     return rows.withColumns(
         {
             "original_nameorig": F.col("nameorig"),
-            "nameorig": F.when(moved, hot).otherwise(F.col("nameorig")),
+            "nameorig": F.when(moved, hot_sender).otherwise(F.col("nameorig")),
             "moved": moved,
         }
     )
 
 
+def _skew_draws(share: float, accounts: int, identity: str, seed: int) -> tuple[Column, Column]:
+    """Whether a row moves to a hot sender, and to which one."""
+    number = integer_below(accounts, identity, seed, "hot")
+    return chance(share, identity, seed, "move"), F.concat(F.lit("HOT"), number.cast("string"))
+
+
 def sample_accounts(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
     """All rows of a random ``share`` of the senders, so that per-sender features stay right."""
     return rows.where(chance(share, "nameorig", seed, "account"))

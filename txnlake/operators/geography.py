@@ -1,16 +1,18 @@
 """Fraud by place, from the user's own account directory.
 
-``directory`` has ``account_id``, ``place_id`` and ``from_step``, with several entries for an account
-that moved. ``places`` has one row per ``place_id``, with ``place_name`` and ``region_name``.
+``directory`` has ``account_id``, ``place_id`` and ``from_step``, with several entries for an
+account that moved. ``places`` has one row per ``place_id``, with ``place_name`` and
+``region_name``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnlake.functions import measures
+from txnlake.functions.keys import KEY_FIELDS
 from txnlake.operators.accounts import SIDES
-from txnlake.operators.lookup import find_hot_keys, lookup
 from txnlake.operators.metrics import fraud_by
+from txnlake.operators.skew import IS_ROW, HotKeys, lookup, over_timeline
 
 _PLACE_COLUMNS = ("place_id", "place_name", "region_name")
 
@@ -27,7 +29,7 @@ def fraud_by_place(rows: DataFrame, directory: DataFrame, places: DataFrame) ->
     Rows are totalled per sender before they meet the directory, and per place before they meet
     ``places``, so each join has one row per key on both sides.
     """
-    totals = [F.sum(name).alias(name) for name in ("transaction_count", "fraud_count")]
+    totals = measures.rolled_up("transaction_count", "fraud_count")
     known = places.select(F.col("place_id").alias("listed_place"), *_PLACE_COLUMNS)
     return (
         fraud_by(rows, F.col("nameorig").alias("account_id"))
@@ -41,53 +43,36 @@ def fraud_by_place(rows: DataFrame, directory: DataFrame, places: DataFrame) ->
     )
 
 
-def regions_as_of(moments: DataFrame, directory: DataFrame, places: DataFrame) -> DataFrame:
-    """The region, where known, of each distinct ``account_id`` and ``step`` in ``moments``.
+def region_changes(directory: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``entry`` that takes effect for an account at a ``step``, ties to the greatest place.
 
-    Moments and directory entries share one timeline per account, with one row per hour, on which
-    the latest entry is carried forward. An entry with an unknown place hides older entries.
+    The region is wrapped in a struct, so that an entry for an unknown place still hides older ones.
     """
-    entries = directory.select(
-        "account_id", F.col("from_step").alias("step"), "place_id", F.lit(True).alias("is_entry")
+    entries = (
+        directory.dropna(subset=["account_id", "from_step"])
+        .groupBy("account_id", F.col("from_step").alias("step"))
+        .agg(F.max("place_id").alias("place_id"))
     )
-    timeline = (
-        moments.withColumn("is_entry", F.lit(False))
-        .unionByName(entries, allowMissingColumns=True)
-        .dropna(subset=["account_id", "step"])
-        .groupBy("account_id", "step")
-        .agg(
-            F.bool_or(~F.col("is_entry")).alias("asked"),
-            F.when(F.bool_or("is_entry"), F.struct(F.max("place_id").alias("place_id"))).alias("entry"),
-        )
+    located = lookup(
+        entries, places, ["place_id"], table_rows=places.count(), spread_by=["account_id", "step"]
     )
-    so_far = Window.partitionBy("account_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    placed = timeline.withColumn(
-        "place_id", F.last("entry", ignorenulls=True).over(so_far)["place_id"]
-    ).where("asked")
-    regions = places.where(F.col("region_name").isNotNull())
-    return lookup(
-        placed,
-        regions,
-        ["place_id"],
-        "inner",
-        spread_by=["account_id", "step"],
-        table_rows=places.count(),
-    ).select("account_id", "step", "region_name")
+    return located.select("account_id", "step", F.struct("region_name").alias("entry"))
 
 
 def fraud_by_region_pair(rows: DataFrame, directory: DataFrame, places: DataFrame) -> DataFrame:
     """Volume and fraud between regions, placing both accounts where they were at the time."""
-    placed = rows.select(*SIDES.values(), "step", "amount", "isfraud")
+
+    def region_then(timeline: WindowSpec) -> dict[str, Column]:
+        so_far = timeline.orderBy("step", IS_ROW).rowsBetween(Window.unboundedPreceding, 0)
+        return {"region": F.last("entry", ignorenulls=True).over(so_far)["region_name"]}
+
+    changes = region_changes(directory, places)
+    placed = rows.select(*KEY_FIELDS, "isfraud", F.hash(*KEY_FIELDS).alias("row_hash"))
     for side, account in SIDES.items():
-        moments = rows.select(F.col(account).alias("account_id"), "step")
-        regions = regions_as_of(moments, directory, places).toDF(account, "step", f"{side}_region")
-        placed = lookup(
-            placed,
-            regions,
-            [account, "step"],
-            spread_by=[*SIDES.values(), "amount"],
-            hot_keys=find_hot_keys(rows, [account, "step"]),
-        )
+        entries = changes.withColumnRenamed("account_id", account)
+        hot = HotKeys.find(rows, [account])
+        placed = over_timeline(placed, entries, hot, region_then, spread_by=["row_hash"])
+        placed = placed.withColumnRenamed("region", f"{side}_region")
     return placed.groupBy("origin_region", "dest_region").agg(
         measures.total_amount(),
         measures.transaction_count(),

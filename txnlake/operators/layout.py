@@ -8,18 +8,29 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import column, columns
-from txnlake.operators.running import with_quantile_ranks
-from txnlake.schema import DAY
+from txnlake.operators.ranks import with_quantile_ranks
+from txnlake.schema import DAY, Day
 
 _MAX_RANK_BITS = 10
 _TEXT_RANK_BYTES = 6
 
 
+def has_day(rows: DataFrame) -> bool:
+    """Whether the rows can be partitioned by day."""
+    return "step" in rows.columns or DAY in rows.columns
+
+
 def with_day(rows: DataFrame) -> DataFrame:
-    """Derive ``day_bucket`` from ``step``. Daily aggregates, which have no step, keep their own."""
+    """Derive ``day_bucket`` from ``step``. Daily aggregates have no step and keep their own."""
     return rows.withColumn(DAY, day_bucket()) if "step" in rows.columns else rows
 
 
+def distinct_days(rows: DataFrame) -> set[Day]:
+    """The days that occur, which are no more than the partitions of a table of these rows."""
+    dated = rows if DAY in rows.columns else with_day(rows)
+    return {day for [day] in dated.select(DAY).distinct().collect()}
+
+
 def cluster_by_day(rows: DataFrame) -> DataFrame:
     """Gather each day's rows, sorted by type, for a write partitioned by day.
 

@@ -1,28 +1,29 @@
 """Audits of how transactions arrived: late, twice, corrected or relabelled."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.clock import day_bucket
+from txnlake.functions.clock import MICROS_PER_HOUR, day_bucket
 from txnlake.functions.keys import key_text, transaction_id
-from txnlake.functions.measures import sum_if
-from txnlake.functions.names import absent
+from txnlake.functions.measures import sum_if, transaction_count
 from txnlake.functions.predicates import has_destination, has_step, is_fraud
 from txnlake.operators.cleaning import cast_types, drop_incomplete
-from txnlake.operators.lookup import lookup
 from txnlake.operators.running import accumulate, max_before
+from txnlake.operators.skew import lookup
+from txnlake.operators.unions import stack
 from txnlake.schema import DAY, ID, LOAD_SOURCE, LOAD_TIME, RAW_COLUMNS
 from txnlake.sources.scratch import Scratch, materialize
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Per load, the rows that belong to a day which an earlier load had already reached."""
-    load_days = materialize(bronze.groupBy(LOAD_TIME, day_bucket().alias(DAY)).count())
+    load_days, at_most_loads = Scratch(bronze.sparkSession).store_counted(
+        bronze.groupBy(LOAD_TIME, day_bucket().alias(DAY)).count()
+    )
     loads = load_days.groupBy(LOAD_TIME).agg(F.max(DAY).alias("last_day"))
-    reached = accumulate(loads, F.col(LOAD_TIME), prior_day=max_before("last_day"))
+    reached = accumulate(loads, at_most_loads, F.col(LOAD_TIME), prior_day=max_before("last_day"))
     late = F.col(DAY) <= F.col("prior_day")
     return (
         load_days.join(reached, LOAD_TIME)
@@ -30,7 +31,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("row_count"),
             sum_if(F.col(DAY).isNull(), "count").alias("undated_rows"),
-            F.max("prior_day").cast("int").alias("prior_day"),
+            F.max("prior_day").alias("prior_day"),
             sum_if(late, "count").alias("late_rows"),
             F.count_if(late).alias("reopened_days"),
             F.min(F.when(late, F.col(DAY))).alias("oldest_late_day"),
@@ -41,7 +42,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
 def redeliveries(bronze: DataFrame) -> DataFrame:
     """Transactions that came more than once, and how many different versions they came in.
 
-    Distinct counts multiply what is shuffled, so they are kept for the rows whose key hash repeats.
+    Distinct counts multiply what is shuffled, so only rows whose key hash repeats get that far.
     """
 
     def variants(*names: str) -> Column:
@@ -88,7 +89,8 @@ def superseded_amounts(silver: DataFrame) -> DataFrame:
     versions, version_count = scratch.store_counted(
         lookup(placed, resent, ["movement_hash"], "inner", table_rows=resent_count)
     )
-    latest = versions.groupBy(*movement).agg(F.max(F.struct(LOAD_TIME, ID, "amount")).alias("newest"))
+    version = F.struct(LOAD_TIME, ID, "amount")
+    latest = versions.groupBy(*movement).agg(F.max(version).alias("newest"))
     newest = F.col("newest")
     return (
         lookup(versions, latest, movement, "inner", table_rows=version_count)
@@ -99,15 +101,35 @@ def superseded_amounts(silver: DataFrame) -> DataFrame:
 
 def fraud_mentions(keyed_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every delivery and verdict of each transaction that any of the tables labels as fraud."""
-
-    def mentions_in(name: str, rows: DataFrame) -> DataFrame:
-        source = F.lit(None).cast("string") if absent([LOAD_SOURCE], rows.columns) else F.col(LOAD_SOURCE)
-        return rows.select(
-            ID, F.lit(name).alias("source_table"), LOAD_TIME, source.alias(LOAD_SOURCE), "isfraud"
-        )
-
-    mentions = functools.reduce(DataFrame.union, map(mentions_in, keyed_tables, keyed_tables.values()))
+    named = (rows.withColumn("source_table", F.lit(name)) for name, rows in keyed_tables.items())
+    mentions = stack(named).select(ID, "source_table", LOAD_TIME, LOAD_SOURCE, "isfraud")
     ever_fraud = materialize(mentions.where(is_fraud()).select(ID).distinct())
     # Copies are counted before the join, so a transaction with very many cannot skew it.
     counted = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies"))
     return counted.join(ever_fraud, ID, "left_semi")
+
+
+def review_outcomes(silver: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per type, how much of Silver has been reviewed, with what result and after how long.
+
+    ``verdicts`` has the latest verdict on each transaction, so the join is one to one.
+    """
+    reviews = verdicts.select(
+        ID, F.col("isfraud").alias("verdict"), F.col(LOAD_TIME).alias("reviewed_at")
+    )
+    verdict, reviewed = F.col("verdict"), F.col("reviewed_at").isNotNull()
+    was_fraud = is_fraud().eqNullSafe(True)
+    waited = (F.unix_micros("reviewed_at") - F.unix_micros(LOAD_TIME)) / MICROS_PER_HOUR
+    return (
+        silver.join(reviews, ID, "left")
+        .groupBy("type")
+        .agg(
+            transaction_count(),
+            F.count_if(reviewed).alias("reviewed"),
+            F.count_if(was_fraud & (verdict == 1)).alias("fraud_confirmed"),
+            F.count_if(~was_fraud & (verdict == 1)).alias("fraud_discovered"),
+            F.count_if(was_fraud & (verdict == 0)).alias("fraud_cleared"),
+            F.count_if(reviewed & verdict.isNull()).alias("verdicts_withdrawn"),
+            F.avg(waited).alias("avg_hours_to_review"),
+        )
+    )

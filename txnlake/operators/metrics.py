@@ -1,4 +1,4 @@
-"""Volume and fraud figures over time. Each is aggregated within the scan tasks before any shuffle."""
+"""Volume and fraud figures over time, aggregated within the scan tasks before any shuffle."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

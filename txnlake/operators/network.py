@@ -7,12 +7,12 @@ handled by partial aggregation and by salting their edges.
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.measures import or_zero
 from txnlake.functions.predicates import has_destination, has_step, is_fraud, is_transfer
-from txnlake.operators.lookup import HotKeys, copy_hot_rows, find_hot_keys, lookup, spread_hot_rows
+from txnlake.operators.skew import SLICE, HotKeys, lookup
 from txnlake.sources.scratch import Scratch, materialize
 
 ACCOUNT = "account_id"
@@ -23,10 +23,11 @@ RANK_ITERATIONS = 20
 
 def transfer_components(rows: DataFrame) -> DataFrame:
     """Each account's network of transfers, named after its first account, with size and fraud."""
+    ends = ("nameorig", "namedest")
     with Scratch(rows.sparkSession) as scratch:
         links, link_count = scratch.store_counted(
             rows.where(is_transfer() & has_destination())
-            .groupBy(F.least("nameorig", "namedest").alias("a"), F.greatest("nameorig", "namedest").alias("b"))
+            .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
             .agg(F.count_if(is_fraud()).alias("frauds"))
         )
         members = materialize(_component_roots(links, link_count, scratch))
@@ -59,7 +60,7 @@ def _component_roots(links: DataFrame, link_count: int, scratch: Scratch) -> Dat
     for leaders, node_count in reversed(levels):
         above = roots.select(F.col(ACCOUNT).alias("leader"), "root")
         below = leaders.withColumnRenamed("root", "leader")
-        roots = lookup(below, above, ["leader"], spread_by=[ACCOUNT], table_rows=root_count).select(
+        roots = lookup(below, above, ["leader"], table_rows=root_count, spread_by=[ACCOUNT]).select(
             ACCOUNT, F.coalesce("root", "leader").alias("root"), "frauds"
         )
         root_count = node_count
@@ -69,7 +70,7 @@ def _component_roots(links: DataFrame, link_count: int, scratch: Scratch) -> Dat
 def _choose_leaders(links: DataFrame, level: int) -> DataFrame:
     """Each node's leader as ``root``. A link's ``frauds`` are booked to one of its ends."""
 
-    def candidate(end: str):
+    def candidate(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(level), end).alias("priority"), F.col(end).alias("node"))
 
     return (
@@ -95,9 +96,9 @@ def _contract(links: DataFrame, link_count: int, leaders: DataFrame, node_count:
             leaders.select(F.col(ACCOUNT).alias(end), F.col("root").alias(f"root_{end}")),
             [end],
             "inner",
-            spread_by=["a", "b"],
             table_rows=node_count,
-            hot_keys=find_hot_keys(links, [end], link_count),
+            hot=HotKeys.find(links, [end], link_count),
+            spread_by=["a", "b"],
         )
     return (
         relabelled.where(F.col("root_a") != F.col("root_b"))
@@ -113,54 +114,49 @@ def money_flow_rank(
     """PageRank over transfers, weighted by amount. Accounts that send nothing share evenly.
 
     An account's rank is ``floor + damping * inflow``, where ``floor`` is the same for all. The rank
-    that reached nobody is 1 less the sum of the inflows, so each iteration needs only that sum.
+    that reached nobody is 1 less the sum of the inflows, so an iteration stores only the inflows of
+    the accounts that have any, and their sum gives the next floor.
     """
     usable = (F.col("amount") > 0) & (F.col("amount") < float("inf"))
     transfers = rows.where(is_transfer() & usable & (F.col("namedest") != F.col("nameorig")))
     with Scratch(rows.sparkSession) as scratch:
-        edges, edge_count = scratch.store_counted(
+        volumes, edge_count = scratch.store_counted(
             transfers.groupBy(F.col("nameorig").alias(ACCOUNT), "namedest").agg(
                 F.sum("amount").alias("amount")
             )
         )
-        state, account_count = scratch.store_counted(
-            edges.select(F.posexplode(F.array("namedest", ACCOUNT)).alias("sends", ACCOUNT), "amount")
-            .groupBy(ACCOUNT)
-            .agg(F.sum(F.col("amount") * F.col("sends")).alias("sent"), F.lit(0.0).alias("inflow"))
-        )
-        hubs = find_hot_keys(edges, [ACCOUNT], edge_count)
-        # Partitioned, sorted and cached once, the edges are never shuffled again.
-        edges = (
-            spread_hot_rows(edges, [ACCOUNT], hubs, ["namedest"])
-            .repartition(ACCOUNT, "_slice")
-            .sortWithinPartitions(ACCOUNT, "_slice")
-            .persist()
+        accounts, account_count = scratch.store_counted(
+            volumes.select(F.explode(F.array(ACCOUNT, "namedest")).alias(ACCOUNT)).distinct()
         )
+        hubs = HotKeys.find(volumes, [ACCOUNT], edge_count)
+        edges = _edge_shares(volumes, hubs).persist()
+        inflows = accounts.withColumn("inflow", F.lit(0.0)).limit(0)
+        rank = F.lit(1 / max(account_count, 1))
         try:
-            rank = F.lit(1 / max(account_count, 1))
             for _ in range(iterations if account_count else 0):
-                state, measured = scratch.store_measured(
-                    _pass_rank(state.withColumn("rank", rank), edges, hubs),
+                inflows, measured = scratch.store_measured(
+                    edges.join(hubs.copy(inflows), [ACCOUNT, SLICE], "left")
+                    .groupBy(F.col("namedest").alias(ACCOUNT))
+                    .agg(F.sum(rank * F.col("share")).alias("inflow")),
                     F.sum("inflow").alias("passed"),
                 )
                 floor = (1 - damping * measured["passed"]) / account_count
-                rank = floor + damping * F.col("inflow")
+                rank = floor + damping * or_zero("inflow")
         finally:
             edges.unpersist()
-        return materialize(state.select(ACCOUNT, rank.alias("flow_rank")))
+        ranked = accounts.join(inflows, ACCOUNT, "left")
+        return materialize(ranked.select(ACCOUNT, rank.alias("flow_rank")))
 
 
-def _pass_rank(state: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    senders = state.where(F.col("sent") > 0).select(ACCOUNT, "rank", "sent")
-    passed = edges.join(copy_hot_rows(senders, [ACCOUNT], hubs), [ACCOUNT, "_slice"]).select(
-        F.col("namedest").alias(ACCOUNT),
-        (F.col("rank") * (F.col("amount") / F.col("sent"))).alias("inflow"),
-    )
+def _edge_shares(volumes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each edge's ``share`` of what its sender sent, laid out so that no iteration shuffles it."""
+    sent = volumes.groupBy(ACCOUNT).agg(F.sum("amount").alias("sent"))
     return (
-        state.select(ACCOUNT, "sent")
-        .unionByName(passed, allowMissingColumns=True)
-        .groupBy(ACCOUNT)
-        .agg(F.max("sent").alias("sent"), or_zero(F.sum("inflow")).alias("inflow"))
+        hubs.spread(volumes, ["namedest"])
+        .join(hubs.copy(sent), [ACCOUNT, SLICE])
+        .select(ACCOUNT, SLICE, "namedest", (F.col("amount") / F.col("sent")).alias("share"))
+        .repartition(ACCOUNT, SLICE)
+        .sortWithinPartitions(ACCOUNT, SLICE)
     )
 
 
@@ -178,20 +174,16 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
                 F.col("nameorig").alias(ACCOUNT),
                 "namedest",
                 "step",
-                F.coalesce(is_fraud(), F.lit(False)).alias("fraud"),
+                is_fraud().eqNullSafe(True).alias("fraud"),
             ).agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
         )
-        hubs = find_hot_keys(edges, [ACCOUNT], edge_count)
+        hubs = HotKeys.find(edges, [ACCOUNT], edge_count)
 
         def with_sender_taint(taints: DataFrame, count: int, how: str) -> DataFrame:
+            since = taints.select(ACCOUNT, "since")
+            spread_by = ["namedest", "step"]
             return lookup(
-                edges,
-                taints.select(ACCOUNT, "since"),
-                [ACCOUNT],
-                how,
-                spread_by=["namedest", "step"],
-                table_rows=count,
-                hot_keys=hubs,
+                edges, since, [ACCOUNT], how, table_rows=count, hot=hubs, spread_by=spread_by
             )
 
         after_taint = F.col("step") >= F.col("since")
@@ -208,9 +200,11 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
             frontier = taints.where("changed")
             carriers = with_sender_taint(frontier, sizes["changed"], "inner").where(after_taint)
 
-        tainted = with_sender_taint(taints, sizes["reached"], "left").where(F.col("fraud") | after_taint)
         return materialize(
-            tainted.groupBy(F.col("namedest").alias(ACCOUNT)).agg(
+            with_sender_taint(taints, sizes["reached"], "left")
+            .where(F.col("fraud") | after_taint)
+            .groupBy(F.col("namedest").alias(ACCOUNT))
+            .agg(
                 F.min("step").alias("first_step"),
                 F.sum("count").alias("tainted_count"),
                 F.sum("amount").alias("tainted_amount"),
@@ -222,9 +216,10 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
 def _spread_taint(taints: DataFrame, carriers: DataFrame) -> DataFrame:
     """Each account's earliest taint, given newly tainted transfers, and whether it ``changed``."""
     earliest = F.least(F.min("since"), F.min("step"))
+    received = carriers.select(F.col("namedest").alias(ACCOUNT), "step")
     return (
         taints.select(ACCOUNT, "since")
-        .unionByName(carriers.select(F.col("namedest").alias(ACCOUNT), "step"), allowMissingColumns=True)
+        .unionByName(received, allowMissingColumns=True)
         .groupBy(ACCOUNT)
         .agg(earliest.alias("since"), (~earliest.eqNullSafe(F.min("since"))).alias("changed"))
     )

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.measures import or_zero
 from txnlake.functions.names import columns
-from txnlake.operators.running import accumulate_ranges, range_count, sum_before
+from txnlake.operators.running import RANGE, accumulate_ranges, range_count, sum_before
 from txnlake.sources.scratch import Scratch
 
 POSITION = "position"
 
-_COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,9 @@ class Numbered:
 
 def number_by_key(rows: DataFrame, key: str) -> Numbered:
     """Number rows that have a unique key. The numbers do not depend on order or file layout."""
-    numbered = _first_positions(rows.withColumn("_copies", F.lit(1)), [key])
-    return Numbered(numbered.rows.drop("_copies"), numbered.count)
+    count = rows.count()
+    numbered = _first_positions(rows.withColumn("_copies", F.lit(1)), [key], count)
+    return Numbered(numbered.drop("_copies"), count)
 
 
 def number_by_content(rows: DataFrame, scratch: Scratch) -> Numbered:
@@ -35,30 +37,28 @@ def number_by_content(rows: DataFrame, scratch: Scratch) -> Numbered:
     Copies of a row are counted and numbered as one stretch, which is then unfolded in chunks, so
     even a row with billions of copies is spread over the cluster.
     """
-    distinct = rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_copies"))
-    stretches = _first_positions(scratch.store(distinct), rows.columns)
+    distinct, sizes = scratch.store_measured(
+        rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_copies")),
+        F.count("*").alias("distinct"),
+        or_zero(F.sum("_copies")).alias("rows"),
+        or_zero(F.max("_copies")).alias("most_copies"),
+    )
     last = F.col(POSITION) + F.col("_copies") - 1
     chunk = F.col("_chunk")
-    unfolded = (
-        stretches.rows.withColumn(
-            "_chunk", F.explode(F.sequence(POSITION, last, F.lit(_COPIES_PER_CHUNK)))
-        )
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), chunk)
-        .select(
-            *columns(rows.columns),
-            F.explode(F.sequence(chunk, F.least(chunk + _COPIES_PER_CHUNK - 1, last))).alias(POSITION),
-        )
+    chunks = _first_positions(distinct, rows.columns, sizes["distinct"]).withColumn(
+        "_chunk", F.explode(F.sequence(POSITION, last, F.lit(COPIES_PER_CHUNK)))
     )
-    return Numbered(unfolded, stretches.count)
+    if sizes["most_copies"] > COPIES_PER_CHUNK:
+        chunks = chunks.repartition(range_count(sizes["rows"]), chunk)
+    positions = F.explode(F.sequence(chunk, F.least(chunk + COPIES_PER_CHUNK - 1, last)))
+    return Numbered(chunks.select(*columns(rows.columns), positions.alias(POSITION)), sizes["rows"])
 
 
-def _first_positions(rows: DataFrame, identity: Sequence[str]) -> Numbered:
+def _first_positions(rows: DataFrame, identity: Sequence[str], row_count: int) -> DataFrame:
     # Rows are ordered by their hash. A range is the hash's leading bits, so the order is the same
     # for any number of ranges and no pass is needed to find their bounds.
     row_hash = F.shiftrightunsigned(F.xxhash64(*columns(identity)), 1)
-    range_bits = range_count(rows.sparkSession).bit_length() - 1
-    ranged = rows.withColumn("_range", F.shiftright(row_hash, 63 - range_bits).cast("int"))
-    numbered, totals = accumulate_ranges(
-        ranged, "_range", [row_hash, *columns(identity)], **{POSITION: sum_before("_copies")}
-    )
-    return Numbered(numbered.drop("_range"), totals[POSITION])
+    range_bits = (range_count(row_count) - 1).bit_length()
+    ranged = rows.withColumn(RANGE, F.shiftright(row_hash, 63 - range_bits))
+    order = [row_hash, *columns(identity)]
+    return accumulate_ranges(ranged, order, **{POSITION: sum_before("_copies")})

@@ -1,6 +1,5 @@
 """How a table's rows divide over labels, types, hours and amounts."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,9 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import hour_of_day
 from txnlake.functions.measures import sum_if
+from txnlake.functions.names import column
 from txnlake.functions.predicates import has_valid_type, lacks_amount
+from txnlake.operators.unions import stack
 
 # The lower bounds of the amount bands that drift is measured on.
 AMOUNT_BANDS = (0, 100, 1_000, 10_000, 100_000, 1_000_000)
@@ -27,7 +28,7 @@ def type_domain(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct ``type`` in each named layer, with its row count and whether it is valid."""
     tagged = (rows.select(F.lit(layer).alias("layer"), "type") for layer, rows in layers.items())
     return (
-        functools.reduce(DataFrame.union, tagged)
+        stack(tagged)
         .groupBy("layer", "type")
         .agg(F.count("*").alias("row_count"))
         .withColumn("is_valid", has_valid_type())
@@ -65,6 +66,30 @@ def drift(silver: DataFrame, raw: DataFrame) -> DataFrame:
     ).withColumn("drift", (actual - expected) * F.ln(F.try_divide(actual, expected)))
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column, how many values are null, NaN, blank or padded, and the longest text's length.
+
+    It takes one scan and no shuffle of rows, and shows dirt that no rule has been written for yet.
+    """
+    profiles = []
+    for name, kind in rows.dtypes:
+        value = column(name)
+        is_nan = F.isnan(value) if kind in ("float", "double") else F.lit(False)
+        text = value if kind == "string" else F.lit(None).cast("string")
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(value.isNull()).alias("null_count"),
+                F.count_if(is_nan).alias("nan_count"),
+                F.count_if(F.trim(text) == "").alias("blank_count"),
+                F.count_if(F.trim(text) != text).alias("padded_count"),
+                F.max(F.length(text)).alias("max_length"),
+            )
+        )
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def _amount_band() -> Column:
     band = F.when(lacks_amount(), None)
     for bound in reversed(AMOUNT_BANDS):

@@ -1,4 +1,4 @@
-"""Acceptance rules for each layer, reported as rows rather than raised, so one failure hides no other."""
+"""Acceptance rules for each layer. Failures are reported as rows, so that one hides no other."""
 
 import functools
 from collections.abc import Callable, Sequence
@@ -19,7 +19,8 @@ from txnlake.functions.predicates import (
 )
 from txnlake.operators.accounts import TOP_ACCOUNTS, top_accounts
 from txnlake.operators.gold import Gold
-from txnlake.operators.lookup import lookup
+from txnlake.operators.skew import lookup
+from txnlake.operators.unions import stack
 from txnlake.schema import LINEAGE_COLUMNS, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA
 
 # Acceptance limits: the columns that a delivery must fill, the lowest and highest expected share
@@ -55,11 +56,12 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], observed_type: str = "bigin
 def check_raw(raw: DataFrame, fraud_band: tuple[float, float] = FRAUD_SHARE_BAND) -> DataFrame:
     """Check a delivery, whatever schema it has. An absent column counts as all null."""
     missing = absent(RAW_COLUMNS, raw.columns)
-    complete = raw.withColumns({name: F.lit(None).cast(RAW_SCHEMA[name].dataType) for name in missing})
+    complete = raw.withColumns({name: F.lit(None) for name in missing})
+    compared = (RAW_SCHEMA[name] for name in ("amount", "type", "isfraud"))
     # Nulls are counted as delivered; only the comparisons need the declared types.
     checked = complete.select(
         *(F.col(name).isNull().alias(f"lacks_{name}") for name in KEY_COLUMNS),
-        *(F.col(name).try_cast(RAW_SCHEMA[name].dataType) for name in ("amount", "type", "isfraud")),
+        *(F.col(field.name).try_cast(field.dataType) for field in compared),
     )
     rules = [
         Rule("has_rows", F.count("*"), lambda rows: rows > 0),
@@ -124,7 +126,7 @@ def reconcile(gold: Gold, silver: DataFrame, top_n: int = TOP_ACCOUNTS) -> DataF
         figure("top_accounts", expected_top, gold=F.count("listed"), expected=F.count("*")),
     ]
     return (
-        functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+        stack(figures)
         .groupBy("rule_name")
         .agg(*(or_zero(F.sum(side)).alias(f"{side}_value") for side in ("gold", "expected")))
         .withColumn("passed", F.col("gold_value") == F.col("expected_value"))
@@ -132,7 +134,7 @@ def reconcile(gold: Gold, silver: DataFrame, top_n: int = TOP_ACCOUNTS) -> DataF
 
 
 def rule_violations(rows: DataFrame) -> DataFrame:
-    """The rows that break a rule, with their ``reasons`` and whether cleaning has them ``dropped``."""
+    """The rows that break a rule, with their ``reasons`` and whether they will be ``dropped``."""
     broken = {
         "missing_nameorig": F.col("nameorig").isNull(),
         "missing_namedest": ~has_destination(),

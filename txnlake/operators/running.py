@@ -1,115 +1,71 @@
-"""Running totals and ranks over a whole table, without sending it through one task.
+"""Running totals over a whole table, without sending it through one task.
 
-A window with no partition sorts everything in a single task. Here the order is cut into ranges:
-each range accumulates on its own and adds the total of the ranges before it. Only those totals,
-one row per range, are collected.
+A window with no partition sorts everything in a single task. Here the order is cut into ranges.
+Each range accumulates on its own and adds the total of the ranges before it.
 """
 
-import bisect
 import math
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_RANGES = 16_384
+from txnlake.operators.ranks import with_quantile_ranks
+
+RANGE = "_range"
+ROWS_PER_RANGE = 100_000
+
+# Bounds the table of range totals, which is accumulated in one task and then broadcast.
+MAX_RANGES = 65_536
 
 
 @dataclass(frozen=True)
 class Fold:
-    """How an integer column accumulates: over rows, over two columns and over two numbers."""
+    """How a column accumulates: over rows, and when two partial results meet."""
 
     column: str
-    over_rows: Callable[[str], Column]
-    over_columns: Callable[[Column, Column], Column]
-    over_numbers: Callable[[int, int], int]
-    initial: int | None
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def sum_before(column: str) -> Fold:
     """The sum over all earlier rows; 0 for the first."""
-    return Fold(column, F.sum, lambda carried, own: carried + F.zeroifnull(own), operator.add, 0)
+    return Fold(column, F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own))
 
 
 def max_before(column: str) -> Fold:
     """The greatest value in any earlier row; null for the first."""
-    return Fold(column, F.max, F.greatest, max, None)
+    return Fold(column, F.max, F.greatest)
 
 
-def range_count(spark: SparkSession) -> int:
-    """A few ranges per shuffle partition, so that hashing them to tasks comes out even."""
-    return min(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+def range_count(row_count: int) -> int:
+    return min(max(math.ceil(row_count / ROWS_PER_RANGE), 1), MAX_RANGES)
 
 
-def accumulate(rows: DataFrame, order: Column, **folds: Fold) -> DataFrame:
+def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) -> DataFrame:
     """Add one column per fold, accumulated over the rows that come earlier in ``order``.
 
-    ``order`` is a number or timestamp that is unique and not null, typically the key that ``rows``
-    was just grouped by, so no range can be hot. ``rows`` is read three times: store it first.
+    ``order`` is a number or timestamp that is unique, typically the key that ``rows`` was just
+    grouped by, so no range can be hot. ``rows`` is read three times: store and count it first.
     """
-    ranged = with_quantile_ranks(rows, {"_range": order}, range_count(rows.sparkSession))
-    return accumulate_ranges(ranged, "_range", [order], **folds)[0].drop("_range")
-
+    ranged = with_quantile_ranks(rows, {RANGE: order}, range_count(row_count))
+    return accumulate_ranges(ranged, [order], **folds)
 
-def accumulate_ranges(
-    rows: DataFrame, range_column: str, order: Sequence[Column], **folds: Fold
-) -> tuple[DataFrame, dict[str, int | None]]:
-    """Accumulate over rows already cut into ranges numbered from 0 to below ``MAX_RANGES``.
 
-    Also returns each fold's value over the whole table.
-    """
-    totals = rows.groupBy(range_column).agg(
-        *(fold.over_rows(fold.column).alias(name) for name, fold in folds.items())
-    )
-    by_range = {total[range_column]: total for total in totals.collect()}
-    earlier = (
-        Window.partitionBy(range_column).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def accumulate_ranges(rows: DataFrame, order: Sequence[Column], **folds: Fold) -> DataFrame:
+    """Accumulate over rows that are already cut into at most ``MAX_RANGES`` ranges."""
+    before = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.orderBy(RANGE).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(*before)
+    totals = rows.groupBy(RANGE).agg(
+        *(fold.aggregate(fold.column).alias(name) for name, fold in folds.items())
     )
-    added, overall = {}, {}
-    for name, fold in folds.items():
-        *carried, overall[name] = _carry(fold, {n: total[name] for n, total in by_range.items()})
-        carried_in = F.get(_integer_array(carried), F.col(range_column))
-        added[name] = fold.over_columns(carried_in, fold.over_rows(fold.column).over(earlier))
-    return rows.withColumns(added), overall
-
-
-def with_quantile_ranks(rows: DataFrame, values: Mapping[str, Column], levels: int) -> DataFrame:
-    """Add a column per value that ranks it from 0 to ``levels - 1``, about equally often each.
-
-    A greater value never gets a lower rank. Null ranks lowest and NaN highest.
-    """
-    inputs = [f"{name}_value" for name in values]
-    measured = rows.withColumns(
-        {name: value.cast("double") for name, value in zip(inputs, values.values())}
+    carried = totals.withColumns(
+        {name: fold.aggregate(name).over(earlier_ranges) for name, fold in folds.items()}
     )
-    shares = [level / levels for level in range(1, levels)]
-    quantiles = measured.approxQuantile(inputs, shares, 0.25 / levels)
-    for name, source, cuts in zip(values, inputs, quantiles):
-        starts = sorted({0.0, *filter(math.isfinite, cuts)})
-        ranks = [0, *(min(bisect.bisect_left(cuts, start) + 1, levels - 1) for start in starts)]
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *starts, math.inf],
-            inputCol=source,
-            outputCol=name,
-            handleInvalid="keep",
-        )
-        rank = F.get(_integer_array([*ranks, levels - 1]), F.col(name).cast("int"))
-        measured = bucketizer.transform(measured).withColumn(name, F.zeroifnull(rank).cast("int"))
-    return measured.drop(*inputs)
-
-
-def _carry(fold: Fold, totals: Mapping[int, int | None]) -> list[int | None]:
-    """The fold's value before each range, and finally after the last."""
-    carried = [fold.initial]
-    for number in range(max(totals, default=0) + 1):
-        known = [value for value in (carried[-1], totals.get(number)) if value is not None]
-        carried.append(fold.over_numbers(*known) if len(known) == 2 else next(iter(known), None))
-    return carried
-
-
-def _integer_array(values: Sequence[int | None]) -> Column:
-    items = ", ".join("NULL" if value is None else f"{value}L" for value in values)
-    return F.expr(f"CAST(array({items}) AS ARRAY<BIGINT>)")
+    accumulated = {
+        name: fold.combine(F.col(name), fold.aggregate(fold.column).over(earlier_rows))
+        for name, fold in folds.items()
+    }
+    return rows.join(F.broadcast(carried), RANGE).withColumns(accumulated).drop(RANGE)

@@ -1,4 +1,4 @@
-"""Keyed update-or-insert, and reports on what it would do."""
+"""Keyed update-or-insert. Keys are unique on each side, which also means that none is hot."""
 
 import functools
 import operator
@@ -7,14 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.keys import transaction_id
-from txnlake.functions.measures import or_zero, sum_if
-from txnlake.functions.names import absent, column, columns
-from txnlake.functions.predicates import is_incomplete
-from txnlake.operators.cleaning import cast_types
-from txnlake.operators.running import accumulate, sum_before
-from txnlake.schema import ID, LOAD_TIME, RAW_COLUMNS, widen
-from txnlake.sources.scratch import materialize
+from txnlake.functions.names import absent, columns
+from txnlake.operators.cleaning import version_order
+from txnlake.schema import ID
 
 
 class DuplicateKey(ValueError):
@@ -28,12 +23,13 @@ class Key:
     names: tuple[str, ...]
     nulls_match: bool = False
 
-    def of_source(self) -> list[Column]:
-        return [F.col(name).alias(f"_source_{name}") for name in self.names]
+    def renamed(self) -> list[Column]:
+        """The key's columns under the names that they take on the right side of a join."""
+        return [F.col(name).alias(f"_other_{name}") for name in self.names]
 
     def matches(self) -> Column:
         equal = Column.eqNullSafe if self.nulls_match else operator.eq
-        pairs = (equal(F.col(name), F.col(f"_source_{name}")) for name in self.names)
+        pairs = (equal(F.col(name), F.col(f"_other_{name}")) for name in self.names)
         return functools.reduce(operator.and_, pairs)
 
 
@@ -41,6 +37,7 @@ BY_ID = Key((ID,))
 
 
 def require_unique(source: DataFrame, key: Key = BY_ID) -> None:
+    """Raise ``DuplicateKey`` if two source rows would match the same target row."""
     keyed = source if key.nulls_match else source.dropna(subset=list(key.names))
     commonest = keyed.groupBy(*key.names).count().orderBy(F.desc("count")).first()
     if commonest and commonest["count"] > 1:
@@ -52,105 +49,36 @@ def upsert(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
     """Replace the target rows that the source matches, insert the rest and keep all others.
 
     A matched row takes every source value, nulls included. Columns that only the target has keep
-    their values, and columns that only the source has are added. Keys must be unique on each side
-    (see :func:`require_unique`), which also means that no key is hot.
+    their values, and columns that only the source has are added.
     """
-    merged_columns = widen(target.schema, source.schema).names
-    target_only = absent(target.columns, source.columns)
-    if not target_only:
-        untouched = target.join(source.select(key.of_source()), key.matches(), "left_anti")
-        return untouched.unionByName(source, allowMissingColumns=True)
+    arriving = completed_rows(target, source, key)
+    return untouched_rows(target, source, key).unionByName(arriving, allowMissingColumns=True)
 
-    packed = source.select(*key.of_source(), F.struct(columns(source.columns)).alias("_source"))
-    source_only = absent(source.columns, target.columns)
-    arrived = F.col("_source")
 
-    def merged(name: str) -> Column:
-        if name in target_only:
-            return column(name)
-        if name in source_only:
-            return arrived[name].alias(name)
-        return F.when(arrived.isNotNull(), arrived[name]).otherwise(column(name)).alias(name)
+def matched_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
+    """The target rows that an upsert of ``source`` replaces."""
+    return target.join(source.select(key.renamed()), key.matches(), "left_semi")
 
-    return target.join(packed, key.matches(), "full").select(*map(merged, merged_columns))
 
+def untouched_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
+    """The target rows that an upsert of ``source`` leaves alone."""
+    return target.join(source.select(key.renamed()), key.matches(), "left_anti")
 
-def matched_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
-    """The target rows that an upsert of ``source`` would replace."""
-    return target.join(source.select(key.of_source()), key.matches(), "left_semi")
-
-
-def preview_changes(silver: DataFrame, source: DataFrame) -> DataFrame:
-    """Say for each source row whether a merge would insert it, update a row or change nothing."""
-    stored = F.col("stored")
-    joined = source.join(
-        silver.select(ID, F.struct(*RAW_COLUMNS, LOAD_TIME).alias("stored")), ID, "left"
-    )
-    differing = (F.when(~F.col(name).eqNullSafe(stored[name]), name) for name in RAW_COLUMNS)
-    changed = F.col("changed_columns")
-    action = F.when(changed.isNull(), "insert").when(changed == "", "unchanged").otherwise("update")
-    return joined.withColumn(
-        "changed_columns", F.when(stored.isNotNull(), F.concat_ws(",", *differing))
-    ).select(
-        ID,
-        action.alias("merge_action"),
-        changed,
-        F.coalesce(F.col(LOAD_TIME) < stored[LOAD_TIME], F.lit(False)).alias("source_is_older"),
-    )
-
-
-def account_for_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    """One row that splits Bronze into dropped, duplicate, updating and inserted rows."""
-    delivered = cast_types(bronze).select(_id_if_complete(), F.lit(1).alias("copies"))
-    stored = silver.select(ID, F.lit(1).alias("stored"))
-    per_id = (
-        delivered.unionByName(stored, allowMissingColumns=True)
-        .groupBy(ID)
-        .agg(F.count("copies").alias("copies"), F.count("stored").alias("stored"))
-    )
-    merged = F.col(ID).isNotNull() & (F.col("copies") > 0)
-    inserted = F.count_if(merged & (F.col("stored") == 0))
-    return per_id.agg(
-        or_zero(F.sum("copies")).alias("rows_read"),
-        sum_if(F.col(ID).isNull(), "copies").alias("dropped_missing"),
-        sum_if(merged, F.col("copies") - 1).alias("removed_duplicates"),
-        F.count_if(merged & (F.col("stored") > 0)).alias("rows_updated"),
-        inserted.alias("rows_inserted"),
-        (or_zero(F.sum("stored")) + inserted).alias("silver_rows"),
-    )
-
-
-def account_for_loads(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    """One row per load, counted as if the loads were merged one by one, oldest first.
-
-    No loop is needed: a transaction is inserted by the first load that brings it, unless Silver
-    has it already, and every other load that brings it updates it.
+
+def completed_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
+    """The source rows with the columns that only the target has; null where nothing matches.
+
+    The target is cut down to its matches first, so a small source never makes it shuffle.
     """
-    deliveries = cast_types(bronze).groupBy(LOAD_TIME, _id_if_complete()).count()
-    per_load = deliveries.groupBy(LOAD_TIME).agg(
-        F.sum("count").alias("rows_read"),
-        sum_if(F.col(ID).isNull(), "count").alias("dropped_missing"),
-        F.count(ID).alias("transactions"),
-    )
-    inserts = (
-        cast_types(bronze)
-        .where(~is_incomplete())
-        .groupBy(transaction_id().alias(ID))
-        .agg(F.min(LOAD_TIME).alias(LOAD_TIME))
-        .join(silver.select(ID), ID, "left_anti")
-        .groupBy(LOAD_TIME)
-        .agg(F.count("*").alias("rows_inserted"))
-    )
-    loads = materialize(per_load.join(inserts, LOAD_TIME, "left").fillna(0, "rows_inserted"))
-    return accumulate(loads, F.col(LOAD_TIME), earlier_inserts=sum_before("rows_inserted")).select(
-        LOAD_TIME,
-        "rows_read",
-        "dropped_missing",
-        "rows_inserted",
-        (F.col("transactions") - F.col("rows_inserted")).alias("rows_updated"),
-        (F.col("earlier_inserts") + F.col("rows_inserted") + silver.count()).alias("silver_rows"),
-    )
-
-
-def _id_if_complete() -> Column:
-    return F.when(~is_incomplete(), transaction_id()).alias(ID)
+    lacking = columns(absent(target.columns, source.columns))
+    if not lacking:
+        return source
+    stored = matched_rows(target, source, key).select(*key.renamed(), *lacking)
+    return source.join(stored, key.matches(), "left").select(*columns(source.columns), *lacking)
+
+
+def newer_rows(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows that are new to the target, or a later version than the one that it holds."""
+    version = version_order(name for name in source.columns if not absent([name], target.columns))
+    stored = matched_rows(target, source).select(*BY_ID.renamed(), version.alias("_stored"))
+    return source.join(stored, BY_ID.matches() & (version <= F.col("_stored")), "left_anti")

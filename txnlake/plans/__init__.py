@@ -1 +1 @@
-"""Batch jobs. Each takes a session and paths, reads stored tables, stores its result and reports."""
+"""Batch jobs. Each takes a session and paths, reads tables, stores its result and reports."""

@@ -1,4 +1,4 @@
-"""Bronze: every delivered row as it came, stamped with its load, in an append-only Parquet folder."""
+"""Bronze: every delivered row as it came, stamped with its load, in an append-only folder."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from txnlake.functions.names import absent, columns
 from txnlake.operators import quality
 from txnlake.operators.cleaning import stamp_lineage
+from txnlake.parallel import side_by_side
 from txnlake.schema import LINEAGE_COLUMNS, LOAD_SOURCE, LOAD_TIME
-from txnlake.sources.tables import Table, append_to_folder, read_table, write_table
+from txnlake.sources.tables import Table, append_rows, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def ingest(
     Nothing is cleaned or deduplicated: loading a delivery again adds its rows again.
     """
     raw = read_table(spark, raw_path, "Raw delivery")
-    append_to_folder(stamp_lineage(raw, source_name or raw_path, load_time), bronze_path)
+    append_rows(stamp_lineage(raw, source_name or raw_path, load_time), bronze_path)
     return IngestReport(raw.count(), _row_count(spark, bronze_path))
 
 
@@ -68,7 +69,7 @@ def ingest_once(
     stamped = stamp_lineage(read_table(spark, raw_path, "Raw delivery"), source_name, load_time)
     rows_read = stamped.count()
     if present_rows < rows_read:
-        append_to_folder(stamped.exceptAll(present.select(columns(stamped.columns))), bronze_path)
+        append_rows(stamped.exceptAll(present.select(columns(stamped.columns))), bronze_path)
     return IngestReport(rows_read, _row_count(spark, bronze_path))
 
 
@@ -77,7 +78,7 @@ def append_loads(spark: SparkSession, loads_path: str, bronze_path: str) -> Inge
     loads = read_table(spark, loads_path, "Stamped loads")
     if missing := absent(LINEAGE_COLUMNS, loads.columns):
         raise ValueError(f"The loads at {loads_path} lack {missing}; ingest them as a raw delivery")
-    append_to_folder(loads, bronze_path)
+    append_rows(loads, bronze_path)
     return IngestReport(loads.count(), _row_count(spark, bronze_path))
 
 
@@ -92,16 +93,17 @@ def quarantine_violations(
 def gate_loads(
     spark: SparkSession, bronze_path: str, accepted_path: str, held_path: str, verdicts_path: str
 ) -> GateReport:
-    """Judge each load, then store the rows of clean loads in one table and the rest in another."""
+    """Judge each load, then store the rows of clean loads in one table and the rest elsewhere."""
     bronze = read_table(spark, bronze_path, "Bronze")
     verdicts = write_table(quality.judge_loads(bronze), verdicts_path)
     loads = verdicts.count()
-    accepted, held = (
-        write_table(quality.rows_of_loads(bronze, verdicts.where(chosen), loads), path)
-        for chosen, path in (("accepted", accepted_path), ("NOT accepted", held_path))
-    )
-    return GateReport(loads, accepted.count(), held.count())
+
+    def store(accepted: bool, path: str) -> int:
+        chosen = verdicts.where(F.col("accepted") == accepted)
+        return write_table(quality.rows_of_loads(bronze, chosen, loads), path).count()
+
+    return GateReport(loads, *side_by_side(spark, store, (True, False), (accepted_path, held_path)))
 
 
 def _row_count(spark: SparkSession, bronze_path: str) -> int:
-    return spark.read.schema(f"{LOAD_TIME} TIMESTAMP").parquet(bronze_path).count()
+    return read_table(spark, bronze_path, "Bronze").count()

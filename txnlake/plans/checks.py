@@ -26,7 +26,8 @@ class CheckReport:
 
     def require_passed(self) -> None:
         if self.failed:
-            raise CheckFailed(f"Failed rules: {[rule for rule in self.rules if not rule['passed']]}")
+            failures = [rule for rule in self.rules if not rule["passed"]]
+            raise CheckFailed(f"Failed rules: {failures}")
 
 
 def check_raw(

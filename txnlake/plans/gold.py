@@ -10,10 +10,11 @@ from txnlake.operators import metrics
 from txnlake.operators.accounts import TOP_ACCOUNTS, sent_by_top_accounts, top_accounts
 from txnlake.operators.gold import Gold, build_gold
 from txnlake.operators.layout import cluster_by_day
+from txnlake.parallel import side_by_side
 from txnlake.plans.silver import read_silver
-from txnlake.schema import DAY
+from txnlake.schema import DAY, Day
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Day, Table, read_table, write_table
+from txnlake.sources.tables import Table, read_table, write_table
 
 DAILY_TABLES = {"daily_metrics": metrics.daily_metrics, "fraud_summary": metrics.fraud_summary}
 
@@ -48,7 +49,8 @@ class JoinReport:
 
 
 def read_gold(spark: SparkSession, paths: GoldPaths) -> Gold:
-    return Gold(*(read_table(spark, path, f"Gold {name}") for name, path in paths._asdict().items()))
+    named_paths = paths._asdict().items()
+    return Gold(*(read_table(spark, path, f"Gold {name}") for name, path in named_paths))
 
 
 def publish_gold(
@@ -65,20 +67,23 @@ def publish_gold(
     """
     silver = Table(spark, silver_path, "Silver")
     paths = GoldPaths(daily_metrics_path, fraud_summary_path, top_accounts_path)
-    store_gold(silver.read(), paths, top_n, notes=_built_from(silver))
-    return PublishReport(*(table.count() for table in read_gold(spark, paths)))
+    gold = store_gold(silver.read(), paths, top_n, notes=_built_from(silver))
+    return PublishReport(*side_by_side(spark, DataFrame.count, gold))
 
 
 def store_gold(
     silver: DataFrame, paths: GoldPaths, top_n: int = TOP_ACCOUNTS, notes: dict | None = None
-) -> None:
-    """Replace the Gold tables with those of the given Silver rows."""
+) -> Gold:
+    """Replace the Gold tables with those of the given Silver rows, and return them as stored."""
     spark = silver.sparkSession
+
+    def store(rows: DataFrame, path: str) -> DataFrame:
+        table, by_day = Table(spark, path), DAY in rows.columns
+        table.replace(cluster_by_day(rows) if by_day else rows, by_day=by_day, notes=notes or {})
+        return table.read()
+
     with Scratch(spark) as scratch:
-        for rows, path in zip(build_gold(silver, scratch, top_n), paths):
-            by_day = DAY in rows.columns
-            laid_out = cluster_by_day(rows) if by_day else rows
-            Table(spark, path).replace(laid_out, by_day=by_day, notes=notes or {})
+        return Gold(*side_by_side(spark, store, build_gold(silver, scratch, top_n), paths))
 
 
 def refresh_daily_table(
@@ -89,6 +94,8 @@ def refresh_daily_table(
     Gold remembers which version of Silver it shows, so the refresh covers any number of merges,
     late rows included, and is safe to repeat. Without such a memory the table is rebuilt whole.
     """
+    if kind not in DAILY_TABLES:
+        raise ValueError(f"The daily tables are {list(DAILY_TABLES)}, not {kind}")
     build = DAILY_TABLES[kind]
     silver, gold = Table(spark, silver_path, "Silver"), Table(spark, gold_path)
     follows_silver = gold.notes.get("silver_path") == silver.path
@@ -98,14 +105,15 @@ def refresh_daily_table(
         return RefreshReport(None)
     if days:
         touched = silver.read().where(is_one_of(DAY, days))
-        gold.replace_days(cluster_by_day(build(touched)), days, notes=_built_from(silver))
+        rebuilt = gold.write(cluster_by_day(build(touched)), by_day=True)
+        gold.amend(rebuilt, dropping_days=days, notes=_built_from(silver))
     return RefreshReport(sorted(days, key=lambda day: (day is not None, day)))
 
 
 def publish_top_accounts(
     spark: SparkSession, silver_path: str, top_accounts_path: str, top_n: int = TOP_ACCOUNTS
 ) -> None:
-    """Replace the top accounts alone. They depend on all days, so they have no partial refresh."""
+    """Replace the top accounts alone. They depend on all days, so there is no partial refresh."""
     Table(spark, top_accounts_path).replace(top_accounts(read_silver(spark, silver_path), top_n))
 
 

@@ -21,6 +21,21 @@ class LayoutReport:
     files_after: int
 
 
+@dataclass(frozen=True)
+class FilesReport:
+    version: int
+    current: list[str]
+    superseded: list[str]
+
+
+def list_files(spark: SparkSession, table_path: str) -> FilesReport:
+    """List a table's current Parquet folders, for other tools, and those that may be cleared."""
+    table = Table(spark, table_path)
+    if not table.exists():
+        raise FileNotFoundError(f"Table not found at {table_path}")
+    return FilesReport(table.version, table.current_folders(), table.superseded_folders())
+
+
 def partition_by_day(spark: SparkSession, input_path: str, output_path: str) -> LayoutReport:
     """Publish transactions with one partition per day, sorted by type, replacing all earlier days.
 
@@ -40,7 +55,7 @@ def compact(
     rows_per_file: int = ROWS_PER_FILE,
     min_files: int = 1,
 ) -> LayoutReport:
-    """Rewrite a table into evenly sized files, Z-ordered so that a filter on any column skips most.
+    """Rewrite a table into even files, Z-ordered so that a filter on any of the columns skips most.
 
     Readers keep seeing the old files until the new ones are complete. Day partitions are kept.
     """

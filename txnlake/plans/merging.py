@@ -1,40 +1,48 @@
-"""Upserting into a stored table that is partitioned by day, rewriting as few days as possible."""
-
-from collections.abc import Callable
+"""Upserting into a stored table, writing each new row once and as few old rows as possible."""
 
 from pyspark.sql import DataFrame
 
 from txnlake.functions.predicates import is_one_of
-from txnlake.operators.layout import cluster_by_day, with_day
-from txnlake.operators.upsert import BY_ID, Key, matched_rows, upsert
-from txnlake.schema import DAY
-from txnlake.sources.tables import Table
-
-Combine = Callable[[DataFrame, DataFrame, Key], DataFrame]
+from txnlake.operators.layout import cluster_by_day, distinct_days, has_day
+from txnlake.operators.upsert import BY_ID, Key, completed_rows, matched_rows, untouched_rows
+from txnlake.schema import DAY, widen
+from txnlake.sources.tables import Table, Written
 
 
-def merge_by_day(
-    table: Table,
-    changes: DataFrame,
-    key: Key = BY_ID,
-    combine: Combine = upsert,
-    notes: dict | None = None,
-) -> None:
-    """Merge ``changes``, one row per key, into ``table``, creating it if need be.
+def merge_into(
+    table: Table, changes: DataFrame, key: Key = BY_ID, notes: dict | None = None
+) -> int:
+    """Upsert ``changes``, one row per key, into ``table`` and return how many there were.
 
-    A scan of the keys alone finds the days that hold a matching row, and only those are rewritten;
-    rows for any other day are simply added to it. The cost thus follows the changes rather than
-    the table. A table that is not yet partitioned by day is rewritten whole, once.
+    The changes are written first. The stored rows that they do not replace are written next, and
+    both are published together, so a stop at any point leaves the table as it was.
 
-    ``changes`` is read several times, so store or cache it first.
+    A new table is partitioned by day. In such a table a scan of the keys finds the days that hold a
+    replaced row, and only those are rewritten. Any other table keeps its layout and is rewritten
+    whole. Changes that lack some of the table's columns are computed twice unless they are stored.
     """
-    changes = with_day(changes)
-    if not table.by_day:
-        merged = combine(with_day(table.read()), changes, key) if table.exists() else changes
-        table.replace(cluster_by_day(merged), by_day=True, notes=notes)
-        return
+    if not table.exists():
+        created = _write(table, changes, has_day(changes))
+        table.publish(created, notes=notes)
+        return created.read().count()
+
     stored = table.read()
-    # At most one value per partition of the table.
-    days = [day for [day] in matched_rows(stored, changes, key).select(DAY).distinct().collect()]
-    merged = combine(stored.where(is_one_of(DAY, days)), changes, key)
-    table.replace_days(cluster_by_day(merged), days, notes)
+    widen(stored.schema, changes.schema)
+    by_day = DAY in stored.columns
+    # Unless the changes bring it, the day is derived from the step rather than looked up.
+    lookup_source = stored if DAY in changes.columns else stored.drop(DAY)
+    arrived = _write(table, completed_rows(lookup_source, changes, key), by_day)
+    keys = arrived.read().select(*key.names)
+    if not table.by_day:
+        kept = _write(table, untouched_rows(stored, keys, key), by_day)
+        table.publish(kept, arrived, notes=notes)
+    elif days := distinct_days(matched_rows(stored, keys, key)):
+        kept = _write(table, untouched_rows(stored.where(is_one_of(DAY, days)), keys, key), by_day)
+        table.amend(kept, arrived, dropping_days=days, notes=notes)
+    else:
+        table.amend(arrived, notes=notes)
+    return keys.count()
+
+
+def _write(table: Table, rows: DataFrame, by_day: bool) -> Written:
+    return table.write(cluster_by_day(rows) if by_day else rows, by_day)

@@ -1,19 +1,21 @@
 """Jobs that produce raw tables: loading the CSV sample, expanding it and copying in batches."""
 
+import contextlib
 import hashlib
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.names import columns
-from txnlake.operators import expansion
+from txnlake.operators import expansion, skew
 from txnlake.operators.numbering import POSITION, Numbered, number_by_content
+from txnlake.parallel import side_by_side
 from txnlake.schema import RAW_COLUMNS
 from txnlake.sources.batches import Batch, plan_batches, write_in_batches
-from txnlake.sources.csv import read_transactions_csv
+from txnlake.sources.csv import read_csv_with_header, read_transactions_csv
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
 
@@ -28,6 +30,12 @@ class CsvReport:
     malformed_lines: int
 
 
+@dataclass(frozen=True)
+class ConversionReport:
+    rows: int
+    column_types: dict[str, str]
+
+
 @dataclass(frozen=True)
 class BatchReport:
     rows: int
@@ -40,13 +48,24 @@ class ExpansionReport(BatchReport):
     rows_per_label: dict[str, int]
 
 
-def load_csv(spark: SparkSession, csv_path: str, output_path: str, quarantine_path: str) -> CsvReport:
+def load_csv(
+    spark: SparkSession, csv_path: str, output_path: str, quarantine_path: str
+) -> CsvReport:
     """Store the valid lines of CSV files as typed rows, and the malformed ones in quarantine."""
     load = read_transactions_csv(spark, csv_path)
-    return CsvReport(
-        valid_rows=write_table(load.rows, output_path).count(),
-        malformed_lines=write_table(load.malformed, quarantine_path).count(),
+    stored = side_by_side(
+        spark, write_table, (load.rows, load.malformed), (output_path, quarantine_path)
     )
+    return CsvReport(*(table.count() for table in stored))
+
+
+def convert_csv(spark: SparkSession, csv_path: str, output_path: str) -> ConversionReport:
+    """Store CSV files of any columns as a raw delivery, named by their header, types inferred.
+
+    Use it for a delivery that has other or more columns than the usual eleven.
+    """
+    stored = write_table(read_csv_with_header(spark, csv_path), output_path)
+    return ConversionReport(stored.count(), dict(stored.dtypes))
 
 
 def expand_sample(
@@ -58,47 +77,61 @@ def expand_sample(
     fraud_ratio: float | None = expansion.FRAUD_RATIO,
     seed: int = expansion.SEED,
     account_pool: int = expansion.ACCOUNT_POOL,
+    hot_share: float = 0.0,
+    hot_accounts: int = 1,
     provenance: bool = False,
     after_write: Callable[[Batch], None] | None = None,
 ) -> ExpansionReport:
     """Grow a CSV sample into exactly ``row_count`` raw transactions, batch by batch.
 
     A row depends only on the sample, the seed and its own number, so a resumed run gives the same
-    table as an unbroken one. Any change of parameter or sample starts afresh. ``provenance`` adds
-    each row's ``batch_id`` and the ``sample_step`` and ``sample_amount`` that it was made from.
+    table as an unbroken one. Any change of parameter or sample starts afresh.
+
+    A ``fraud_ratio`` of None keeps the sample's labels. ``hot_share`` of the rows are sent by only
+    ``hot_accounts`` senders, to try jobs under skew. ``provenance`` adds each row's ``batch_id``
+    and the ``sample_step`` and ``sample_amount`` that it was made from.
     """
-    sample = read_transactions_csv(spark, sample_path).rows
-    perturb = expansion.perturbation(seed=seed, fraud_ratio=fraud_ratio, account_pool=account_pool)
+    batches = plan_batches(row_count, batch_size)
+    recipe = expansion.Recipe(seed, fraud_ratio, account_pool, hot_share, hot_accounts)
     origin = {"sample_step": F.col("step"), "sample_amount": F.col("amount")}
     output_columns = columns(["batch_id", *RAW_COLUMNS, *origin] if provenance else RAW_COLUMNS)
+    perturb = recipe.perturbation()
     table = Table(spark, output_path)
-    with Scratch(spark) as scratch:
-        numbered = number_by_content(sample, scratch)
-        stored, fingerprint = scratch.store_measured(
-            numbered.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("sample_hash")
-        )
-        population = Numbered(stored.withColumns(origin), numbered.count)
+
+    with _numbered_sample(spark, sample_path) as (population, sample_hash):
 
         def rows_of(batch: Batch) -> DataFrame:
-            rows = perturb(expansion.resample(population, range(batch.start, batch.stop), seed))
-            return rows.withColumn("batch_id", F.lit(batch.number)).select(output_columns)
-
-        settings = {
-            "row_count": row_count,
-            "batch_size": batch_size,
-            "fraud_ratio": fraud_ratio,
-            "seed": seed,
-            "account_pool": account_pool,
-            "provenance": provenance,
-            **fingerprint,
-        }
-        batches = plan_batches(row_count, batch_size)
+            drawn = expansion.resample(population, range(batch.start, batch.stop), seed)
+            rows = perturb(drawn.withColumns({**origin, "batch_id": F.lit(batch.number)}))
+            return rows.select(output_columns)
+
+        sizes = {"row_count": row_count, "batch_size": batch_size}
+        settings = {**sizes, **vars(recipe), "provenance": provenance, "sample_hash": sample_hash}
         progress = write_in_batches(table, batches, rows_of, settings, after_write)
-    labels = F.when(F.col("isfraud").isin(0, 1), F.col("isfraud").cast("string")).otherwise("other")
-    per_label = dict(sorted(table.read().groupBy(labels).count().collect()))
+
+    label = F.when(F.col("isfraud").isin(0, 1), F.col("isfraud").cast("string")).otherwise("other")
+    per_label = dict(sorted(table.read().groupBy(label).count().collect()))
     return ExpansionReport(sum(per_label.values()), progress.written, progress.skipped, per_label)
 
 
+@contextlib.contextmanager
+def _numbered_sample(spark: SparkSession, path: str) -> Iterator[tuple[Numbered, int | None]]:
+    """The sample's valid rows, ready to be drawn from many times, and a hash of all of them."""
+    sample = read_transactions_csv(spark, path).rows
+    with Scratch(spark) as scratch:
+        numbered = number_by_content(sample, scratch)
+        rows, measured = scratch.store_measured(
+            numbered.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("hash")
+        )
+        if numbered.count > skew.BROADCAST_ROWS:
+            # Partitioned and sorted once, the sample is not shuffled again for each batch.
+            rows = rows.repartition(POSITION).sortWithinPartitions(POSITION).persist()
+        try:
+            yield Numbered(rows, numbered.count), measured["hash"]
+        finally:
+            rows.unpersist()
+
+
 def copy_in_batches(
     spark: SparkSession,
     input_path: str,
@@ -116,17 +149,19 @@ def copy_in_batches(
     # One entry per input file, which is no more than Spark's own listing of the table holds.
     sizes = dict(sorted(source.groupBy(file_path).count().collect()))
     starts = dict(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
+    row_count = sum(sizes.values())
 
     def rows_of(batch: Batch) -> DataFrame:
-        files = [f for f, start in starts.items() if start < batch.stop and batch.start < start + sizes[f]]
+        files = [f for f in sizes if starts[f] < batch.stop and batch.start < starts[f] + sizes[f]]
         wanted = file_path.isin(files)
         if files:
             wanted &= (file_path != files[0]) | (row_index >= batch.start - starts[files[0]])
             wanted &= (file_path != files[-1]) | (row_index < batch.stop - starts[files[-1]])
-        return source.where(wanted).select(F.lit(batch.number).alias("batch_id"), *columns(source.columns))
+        batch_id = F.lit(batch.number).alias("batch_id")
+        return source.where(wanted).select(batch_id, *columns(source.columns))
 
-    table = Table(spark, output_path)
-    settings = {"batch_size": batch_size, "input_hash": hashlib.sha256(repr(sizes).encode()).hexdigest()}
-    row_count = sum(sizes.values())
-    progress = write_in_batches(table, plan_batches(row_count, batch_size), rows_of, settings, after_write)
+    input_hash = hashlib.sha256(repr(sizes).encode()).hexdigest()
+    settings = {"batch_size": batch_size, "input_hash": input_hash}
+    batches = plan_batches(row_count, batch_size)
+    progress = write_in_batches(Table(spark, output_path), batches, rows_of, settings, after_write)
     return BatchReport(row_count, progress.written, progress.skipped)

@@ -5,16 +5,16 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.functions.clock import HOURS_PER_DAY, day_bucket
-from txnlake.functions.predicates import has_step, is_one_of
+from txnlake.functions.predicates import is_one_of
 from txnlake.ml import models
-from txnlake.ml.features import with_rolling_count
-from txnlake.ml.splits import between_steps
-from txnlake.operators.cleaning import latest_versions
-from txnlake.plans.merging import merge_by_day
+from txnlake.ml.features import rows_to_score, with_rolling_count
+from txnlake.operators.cleaning import clean, keep_latest
+from txnlake.operators.layout import distinct_days
+from txnlake.operators.upsert import untouched_rows
+from txnlake.plans.merging import merge_into
 from txnlake.plans.silver import read_silver
 from txnlake.plans.training import PREDICTION_COLUMNS
-from txnlake.schema import DAY, ID, LINEAGE_COLUMNS
+from txnlake.schema import DAY, LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table
 
@@ -33,15 +33,14 @@ def score_new_transactions(
     so a rerun leaves one per transaction and those of earlier runs stay.
     """
     model = models.load(spark, model_path)
-    silver = Table(spark, silver_path, "Silver")
-    known = silver.read()
-    arrived = latest_versions(read_table(spark, input_path, "Input table"))
+    known = read_table(spark, silver_path, "Silver")
+    arrived = keep_latest(clean(read_table(spark, input_path, "Input table")))
     with Scratch(spark) as scratch:
-        new = scratch.store(arrived.join(known.select(ID), ID, "left_anti"))
-        if silver.by_day:
-            known = known.where(is_one_of(DAY, _days_looked_back_on(new)))
-        history = new.unionByName(known, allowMissingColumns=True)
-        return _store_predictions(model, with_rolling_count(new, history), predictions_path, scratch)
+        new = scratch.store(untouched_rows(arrived, known))
+        if DAY in known.columns:
+            days = distinct_days(new) - {None}
+            known = known.where(is_one_of(DAY, days | {day - 1 for day in days}))
+        return _store_predictions(model, with_rolling_count(new, known), predictions_path)
 
 
 def score_silver(
@@ -53,23 +52,10 @@ def score_silver(
 ) -> ScoringReport:
     """Score the Silver rows after a step, such as the model's training cutoff, or all of them."""
     model = models.load(spark, model_path)
-    silver = read_silver(spark, silver_path)
-    history = between_steps(silver, None if after_step is None else after_step - HOURS_PER_DAY, None)
-    rows = with_rolling_count(between_steps(silver, after_step, None), history)
-    with Scratch(spark) as scratch:
-        return _store_predictions(model, rows, predictions_path, scratch)
-
+    rows = rows_to_score(read_silver(spark, silver_path), after_step)
+    return _store_predictions(model, rows, predictions_path)
 
-def _days_looked_back_on(rows: DataFrame) -> set[int]:
-    """The days of ``rows`` and the days before them; at most two per partition of the predictions."""
-    days = rows.where(has_step()).select(day_bucket()).distinct().collect()
-    return {day - back for [day] in days for back in (0, 1)}
 
-
-def _store_predictions(
-    model: PipelineModel, rows: DataFrame, predictions_path: str, scratch: Scratch
-) -> ScoringReport:
+def _store_predictions(model: PipelineModel, rows: DataFrame, path: str) -> ScoringReport:
     scored = models.score(model, rows).select(*PREDICTION_COLUMNS, *LINEAGE_COLUMNS, "step")
-    predictions, count = scratch.store_counted(scored)
-    merge_by_day(Table(rows.sparkSession, predictions_path), predictions)
-    return ScoringReport(count)
+    return ScoringReport(merge_into(Table(rows.sparkSession, path), scored))

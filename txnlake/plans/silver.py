@@ -1,6 +1,5 @@
 """Silver: one clean, typed row per transaction, partitioned by day and kept current by upserts."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_incomplete
 from txnlake.operators import expansion
+from txnlake.operators.accounting import account_for_loads
 from txnlake.operators.cleaning import cast_types, latest_versions
-from txnlake.operators.upsert import account_for_loads, require_unique
-from txnlake.plans.merging import merge_by_day
+from txnlake.operators.upsert import require_unique
+from txnlake.plans.merging import merge_into
 from txnlake.schema import DAY, LOAD_TIME
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
@@ -49,27 +49,27 @@ def merge_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> Mer
     Columns that only Bronze has are added to Silver. Silver changes in one step at the very end,
     so a stop leaves it as it was and a rerun is harmless.
     """
-    return _merge(read_table(spark, bronze_path, "Bronze"), Table(spark, silver_path), merge_by_day)
+    bronze, silver = read_table(spark, bronze_path, "Bronze"), Table(spark, silver_path)
+    return _report(bronze, merge_into(silver, latest_versions(bronze)), silver)
 
 
 def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
     """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
-    return _merge(read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path), upsert_rows)
+    verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
+    return _report(verdicts, upsert_rows(silver, latest_versions(verdicts)), silver)
 
 
-def upsert_rows(silver: Table, changes: DataFrame) -> None:
-    """Upsert any keyed rows. Raises ``DuplicateKey``, changing nothing, if an id occurs twice."""
-    require_unique(changes)
-    merge_by_day(silver, changes)
+def upsert_rows(silver: Table, changes: DataFrame) -> int:
+    """Upsert any keyed rows and count them. An id that occurs twice raises ``DuplicateKey``."""
+    with Scratch(silver.spark) as scratch:
+        stored_changes = scratch.store(changes)
+        require_unique(stored_changes)
+        return merge_into(silver, stored_changes)
 
 
-def _merge(
-    delivered: DataFrame, silver: Table, upsert: Callable[[Table, DataFrame], None]
-) -> MergeReport:
-    with Scratch(silver.spark) as scratch:
-        changes, rows_merged = scratch.store_counted(latest_versions(delivered))
-        upsert(silver, changes)
-    rows_read, dropped = cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first()
+def _report(delivered: DataFrame, rows_merged: int, silver: Table) -> MergeReport:
+    sizes = cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete()))
+    rows_read, dropped = sizes.first()
     return MergeReport(
         rows_read=rows_read,
         dropped_missing=dropped,
@@ -102,16 +102,18 @@ def merge_new_loads(
     pending = read_table(spark, bronze_path, "Bronze").where(is_new)
     if before is not None:
         pending = pending.where(F.col(LOAD_TIME) < F.lit(before))
-    loads, newest = pending.agg(F.count_distinct(LOAD_TIME), F.unix_micros(F.max(LOAD_TIME))).first()
+    load_times = pending.select(F.unix_micros(LOAD_TIME).alias("micros")).distinct()
+    loads, newest = load_times.agg(F.count("*"), F.max("micros")).first()
     if not loads and log.exists():
         return IncrementalReport(0)
 
+    changes = latest_versions(pending)
     with Scratch(spark) as scratch:
-        changes = scratch.store(latest_versions(pending))
-        entries = account_for_loads(silver.read() if silver.exists() else changes.limit(0), pending)
+        known = silver.read() if silver.exists() else changes.limit(0)
+        entries = account_for_loads(known, pending, scratch)
         log.replace(log.read().where(~is_new).unionByName(entries) if log.exists() else entries)
-        if loads:
-            merge_by_day(silver, changes, notes={**silver.notes, _MERGED_THROUGH: newest})
+    if loads:
+        merge_into(silver, changes, notes={**silver.notes, _MERGED_THROUGH: newest})
     return IncrementalReport(loads)
 
 
@@ -122,6 +124,6 @@ def cut_dev_sample(
     share: float = 0.1,
     seed: int = expansion.SEED,
 ) -> SampleReport:
-    """Store the whole history of a random share of the senders, as a small Silver to develop on."""
+    """Store the whole history of a random share of the senders: a small Silver to develop on."""
     sample = expansion.sample_accounts(read_silver(spark, silver_path), share, seed)
     return SampleReport(write_table(sample, sample_path).count())

@@ -1,10 +1,9 @@
 """Jobs that build features, and train, choose and backtest the fraud model."""
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_fraud
@@ -13,6 +12,8 @@ from txnlake.ml.evaluation import classification_metrics, model_metrics
 from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples, training_examples
 from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, ModelSpec
 from txnlake.ml.splits import CUTOFF_STEP, period
+from txnlake.operators.unions import stack
+from txnlake.parallel import side_by_side
 from txnlake.plans.silver import read_silver
 from txnlake.schema import ID
 from txnlake.sources.scratch import Scratch
@@ -82,12 +83,15 @@ def split_by_time(
     test_path: str,
     cutoff_step: int = CUTOFF_STEP,
 ) -> SplitReport:
-    """Store the usable rows up to the cutoff as the training set and the later ones as the test set."""
+    """Store the usable rows up to the cutoff for training, and the later ones for testing."""
     silver = read_silver(spark, silver_path)
-    train = write_table(period(silver, through=cutoff_step), train_path)
-    test = write_table(period(silver, after=cutoff_step), test_path)
-    sizes = (F.count("*"), F.count_if(is_fraud()))
-    return SplitReport(*train.agg(*sizes).first(), *test.agg(*sizes).first())
+
+    def store(rows: DataFrame, path: str) -> Row:
+        return write_table(rows, path).agg(F.count("*"), F.count_if(is_fraud())).first()
+
+    sets = (period(silver, through=cutoff_step), period(silver, after=cutoff_step))
+    train, test = side_by_side(spark, store, sets, (train_path, test_path))
+    return SplitReport(*train, *test)
 
 
 def train_and_test(
@@ -104,7 +108,8 @@ def train_and_test(
     """
     silver = read_silver(spark, silver_path)
     model = models.fit(training_examples(silver, cutoff_step), ModelSpec(kind))
-    scores = models.score(model, labelled_examples(silver, after=cutoff_step)).select(*PREDICTION_COLUMNS)
+    test_rows = labelled_examples(silver, after=cutoff_step)
+    scores = models.score(model, test_rows).select(*PREDICTION_COLUMNS)
     if test_scores_path:
         scores = write_table(scores, test_scores_path)
     metrics = {"model_kind": kind, "cutoff_step": cutoff_step, **model_metrics(scores)}
@@ -152,7 +157,7 @@ def select_model(
             candidate = models.fit(train, ModelSpec(kind))
             return model_metrics(models.score(candidate, validation))["auc_roc"]
 
-        validation_auc = {kind: validate(kind) for kind in CLASSIFIERS}
+        validation_auc = dict(zip(CLASSIFIERS, side_by_side(spark, validate, CLASSIFIERS)))
         chosen = max(validation_auc, key=lambda kind: validation_auc[kind] or 0.0)
         model = models.fit(period(examples, through=validate_through), ModelSpec(chosen))
         metrics = {"model_kind": chosen, **model_metrics(models.score(model, test))}
@@ -180,15 +185,16 @@ def backtest(
         def score_period(cutoff: int, next_cutoff: int | None) -> DataFrame:
             model = models.fit(period(examples, through=cutoff), ModelSpec(kind))
             scored = models.score(model, period(examples, cutoff, next_cutoff))
-            return scored.select(ID, F.lit(cutoff).alias("cutoff_step"), "isfraud", "fraud_probability")
+            cutoff_step = F.lit(cutoff).alias("cutoff_step")
+            return scored.select(ID, cutoff_step, "isfraud", "fraud_probability")
 
-        periods = map(score_period, cutoffs, [*cutoffs[1:], None])
-        scores = write_table(functools.reduce(DataFrame.union, periods), scores_path)
+        periods = side_by_side(spark, score_period, cutoffs, [*cutoffs[1:], None])
+        scores = write_table(stack(periods), scores_path)
 
     def measure(cutoff: int) -> DataFrame:
         rows = scores.where(F.col("cutoff_step") == cutoff)
         metrics = classification_metrics(rows, F.col("fraud_probability"), DECISION_THRESHOLD)
         return metrics.select(F.lit(cutoff).alias("cutoff_step"), "*")
 
-    Table(spark, metrics_path).replace(functools.reduce(DataFrame.union, map(measure, cutoffs)))
+    Table(spark, metrics_path).replace(stack(side_by_side(spark, measure, cutoffs)))
     return BacktestReport(scores.count())

@@ -51,7 +51,7 @@ def raw_to_gold(
     top_n: int = TOP_ACCOUNTS,
     stop_after: str | None = None,
 ) -> RunReport:
-    """Take one delivery through the stages ``bronze``, ``silver`` and ``gold``, checking as it goes.
+    """Take a delivery through the stages ``bronze``, ``silver`` and ``gold``, checking on the way.
 
     Calling this again with the same delivery and load time resumes the run instead of repeating it.
     """
@@ -80,9 +80,10 @@ def sample_to_predictions(
     own labels are kept unless a ``fraud_ratio`` is given, since random labels cannot be learned.
     """
     lake = Lake(lake_path)
+    sizes = (row_count, batch_size)
     stages = {
         "expand": lambda: raw.expand_sample(
-            spark, sample_path, lake.raw, row_count, batch_size, fraud_ratio, account_pool=account_pool
+            spark, sample_path, lake.raw, *sizes, fraud_ratio, account_pool=account_pool
         ),
         **_layer_stages(spark, lake, lake.raw, load_time, lake.raw, top_n),
         "join": lambda: gold.join_top_accounts(
@@ -93,17 +94,15 @@ def sample_to_predictions(
             spark, lake.model, lake.silver, lake.predictions, cutoff_step
         ),
     }
-    run = _run_name(
-        load_time, sample_path, row_count, batch_size, fraud_ratio, account_pool, cutoff_step, top_n
-    )
+    run = _run_name(load_time, sample_path, sizes, fraud_ratio, account_pool, cutoff_step, top_n)
     return _run_stages(Folder(spark, f"{lake.runs}/{run}"), stages, stop_after)
 
 
 def _layer_stages(
-    spark: SparkSession, lake: Lake, raw_path: str, load_time: datetime, source_name: str, top_n: int
+    spark: SparkSession, lake: Lake, raw_path: str, load_time: datetime, source: str, top_n: int
 ) -> Stages:
     def load_bronze() -> bronze.IngestReport:
-        report = bronze.ingest_once(spark, raw_path, lake.bronze, load_time, source_name)
+        report = bronze.ingest_once(spark, raw_path, lake.bronze, load_time, source)
         checks.check_bronze(spark, lake.bronze, raw_path).require_passed()
         return report
 

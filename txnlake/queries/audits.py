@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators import lineage, upsert
-from txnlake.operators.cleaning import clean, keep_latest
+from txnlake.operators import accounting, lineage
+from txnlake.operators.cleaning import clean, keep_latest, latest_versions
 from txnlake.queries import sql
 from txnlake.queries.workspace import BRONZE, CHANNEL_LOADS, SILVER, VERDICTS, read_input
 from txnlake.schema import RAW_COLUMNS
@@ -11,7 +11,7 @@ from txnlake.schema import RAW_COLUMNS
 
 def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze row accounted for as dropped, duplicate, update or insert, in one row."""
-    return upsert.account_for_rows(
+    return accounting.account_for_rows(
         read_input(spark, data_dir, SILVER), read_input(spark, data_dir, BRONZE)
     )
 
@@ -34,7 +34,7 @@ FROM keyed
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging Bronze would do to each transaction, without writing anything."""
     changes = keep_latest(clean(read_input(spark, data_dir, BRONZE)))
-    return upsert.preview_changes(read_input(spark, data_dir, SILVER), changes)
+    return accounting.preview_changes(read_input(spark, data_dir, SILVER), changes)
 
 
 _DIFFERING_COLUMNS_SQL = ", ".join(
@@ -105,7 +105,7 @@ QUALIFY ingest_timestamp < first_value(ingest_timestamp) OVER newest_first
 
 
 def fraud_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction that was ever labelled fraud, with every load and verdict that mentions it."""
+    """Each transaction ever labelled fraud, with every load and verdict that mentions it."""
     delivered = {
         name: clean(read_input(spark, data_dir, name)) for name in (BRONZE, CHANNEL_LOADS, VERDICTS)
     }
@@ -125,3 +125,24 @@ SELECT transaction_id, source_table, ingest_timestamp, source_file, isfraud, cou
 FROM mentions WHERE transaction_id IN (SELECT transaction_id FROM mentions WHERE isfraud = 1)
 GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, what the fraud reviews confirmed, discovered and cleared, and how long they took.
+
+    Many discoveries mean that Silver's own labels, which the model learns from, miss fraud.
+    """
+    verdicts = latest_versions(read_input(spark, data_dir, VERDICTS))
+    return lineage.review_outcomes(read_input(spark, data_dir, SILVER), verdicts)
+
+
+REVIEW_OUTCOMES_SQL = f"""
+SELECT s.type, count(*) AS transaction_count, count(v.transaction_id) AS reviewed,
+       count(*) FILTER (s.isfraud = 1 AND v.isfraud = 1) AS fraud_confirmed,
+       count(*) FILTER (s.isfraud IS DISTINCT FROM 1 AND v.isfraud = 1) AS fraud_discovered,
+       count(*) FILTER (s.isfraud = 1 AND v.isfraud = 0) AS fraud_cleared,
+       count(v.transaction_id) - count(v.isfraud) AS verdicts_withdrawn,
+       avg(epoch(v.ingest_timestamp) - epoch(s.ingest_timestamp)) / 3600 AS avg_hours_to_review
+FROM silver_transactions s LEFT JOIN ({sql.LATEST_VERDICTS_SQL}) v USING (transaction_id)
+GROUP BY s.type
+"""

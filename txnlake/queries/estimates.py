@@ -8,7 +8,8 @@ from txnlake.queries.workspace import BRONZE, SILVER, read_input
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct senders per day and per trailing week, combined from daily sketches."""
-    return sketches.active_senders(sketches.daily_sender_sketches(read_input(spark, data_dir, SILVER)))
+    daily = sketches.daily_sender_sketches(read_input(spark, data_dir, SILVER))
+    return sketches.active_senders(daily)
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,11 @@ from txnlake.schema import ID, LINEAGE_COLUMNS
 
 
 def fraud_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table: one row per transaction, traceable to the load that it came from."""
+    """The stored feature table: one row per transaction, traceable to the load it came from."""
     work = Workspace(spark, data_dir)
-    gold = work.stored_gold()
-    training.build_features(
-        spark, work.input_path(SILVER), gold.daily_metrics, gold.fraud_summary, work.path("features")
-    )
+    work.stored_gold()
+    daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
+    training.build_features(spark, work.input_path(SILVER), *daily_tables, work.path("features"))
     return work.read("features")
 
 
@@ -155,10 +154,15 @@ def fraud_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fraud_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's features, ranked by their share of its splits, with what each is worth on test rows."""
+    """The forest's features, ranked by their share of its splits, and their worth on test rows."""
     return rank_features(read_input(spark, data_dir, SILVER))
 
 
+def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the test rows in each tenth of the forest's score range really were fraud."""
+    return evaluation.calibration(fraud_forest_train_job(spark, data_dir))
+
+
 def fraud_batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table: Bronze's new transactions, scored by a model saved from Silver."""
     work = Workspace(spark, data_dir)
@@ -171,10 +175,11 @@ def fraud_batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_to_predictions_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of the whole workflow on the CSV sample, stopped after Silver and restarted."""
+    """The predictions of the whole workflow on the sample, stopped after Silver and restarted."""
     work = Workspace(spark, data_dir)
     sample_path = work.csv_sample()
-    run = (spark, sample_path, work.root, DELIVERY_TIME, *expansion_size(spark, sample_path, batches=2))
+    sizes = expansion_size(spark, sample_path, batches=2)
+    run = (spark, sample_path, work.root, DELIVERY_TIME, *sizes)
     workflow.sample_to_predictions(*run, stop_after="silver")
     workflow.sample_to_predictions(*run)
     return _predictions(work.read("gold/fraud_predictions"))

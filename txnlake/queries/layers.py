@@ -1,6 +1,5 @@
 """Loading Bronze, merging Silver and publishing Gold, each returning the table that it stored."""
 
-import functools
 import math
 from datetime import UTC, datetime
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_one_of
 from txnlake.operators.metrics import DAILY_KEYS
+from txnlake.operators.unions import stack
 from txnlake.plans import bronze, gold, layout, silver, workflow
 from txnlake.queries import sql
 from txnlake.queries.workspace import (
@@ -21,7 +21,7 @@ from txnlake.queries.workspace import (
     VERDICTS,
     Workspace,
 )
-from txnlake.schema import BRONZE_SCHEMA, DAY, ID
+from txnlake.schema import DAY
 
 FIRST_RUN_TIME = datetime(2024, 4, 9, tzinfo=UTC)
 CLUSTERED_FILES = 16
@@ -38,7 +38,7 @@ BRONZE_INGEST_SQL = f"SELECT * FROM bronze_transactions UNION ALL {sql.STAMPED_D
 
 
 def bronze_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after loads with a ``channel`` column have been appended; it is null in older rows."""
+    """Bronze after loads with a ``channel`` column were appended. It is null in older rows."""
     work = Workspace(spark, data_dir)
     bronze.append_loads(spark, work.input_path(CHANNEL_LOADS), work.stored_bronze())
     return work.read("bronze")
@@ -73,13 +73,11 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(work, CHANNEL_LOADS, work.stored_silver())
 
 
-SILVER_SCHEMA_EVOLUTION_SQL = sql.merged_sql(
-    sql.winners_sql(sql.keyed_sql("channel_transactions"), [*BRONZE_SCHEMA.names, "channel"])
-)
+SILVER_SCHEMA_EVOLUTION_SQL = sql.merged_sql(sql.LATEST_CHANNEL_LOADS_SQL)
 
 
 def label_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after an upsert of review verdicts. The columns that verdicts lack stay as they were."""
+    """Silver after an upsert of review verdicts. Columns that verdicts lack stay as they were."""
     work = Workspace(spark, data_dir)
     silver_path = work.stored_silver()
     silver.apply_verdicts(spark, work.input_path(VERDICTS), silver_path)
@@ -97,7 +95,7 @@ FROM verdicts v LEFT JOIN silver_transactions s USING (transaction_id)
 
 
 def silver_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of two merge runs, the second of which picks up only the loads that the first left."""
+    """The log of two merge runs, the second of which picks up only what the first one left."""
     work = Workspace(spark, data_dir)
     paths = (work.input_path(BRONZE), work.stored_silver(), work.path("load_log"))
     silver.merge_new_loads(spark, *paths, before=FIRST_RUN_TIME)
@@ -139,20 +137,22 @@ SILVER_BY_DAY_SQL = f"SELECT *, {sql.DAY_SQL} AS day_bucket FROM silver_transact
 
 
 def compact_and_zorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver compacted from many small files, clustered on step and amount, with each row's file."""
+    """Silver compacted from small files and clustered on step and amount, with each row's file."""
     work = Workspace(spark, data_dir)
     rows = work.input(SILVER)
-    small_files = 3 * max(CLUSTERED_FILES, math.ceil(rows.count() / layout.ROWS_PER_FILE))
-    rows.repartition(small_files, ID).write.parquet(work.path("silver"))
+    rows_per_file = min(math.ceil(rows.count() / CLUSTERED_FILES), layout.ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", max(rows_per_file // 3, 1)).parquet(work.path("silver"))
     layout.compact(spark, work.path("silver"), ("step", "amount"), min_files=CLUSTERED_FILES)
     return work.read("silver").withColumn("data_file", F.col("_metadata.file_name"))
 
 
 def gold_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three published Gold tables, each named in ``gold_table``."""
-    tables = gold.read_gold(spark, Workspace(spark, data_dir).stored_gold())
-    named = (rows.withColumn("gold_table", F.lit(name)) for name, rows in tables._asdict().items())
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(
+    work = Workspace(spark, data_dir)
+    gold.publish_gold(spark, work.input_path(SILVER), *work.gold_paths)
+    tables = gold.read_gold(spark, work.gold_paths)._asdict()
+    named = (rows.withColumn("gold_table", F.lit(name)) for name, rows in tables.items())
+    return stack(named).select(
         "gold_table",
         *DAILY_KEYS,
         "nameorig",
@@ -180,7 +180,7 @@ FROM (
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily metrics after a merge, with ``refreshed`` marking the only days that were rewritten."""
+    """The daily metrics after a merge, with ``refreshed`` marking the days that were rewritten."""
     work = Workspace(spark, data_dir)
     silver_path, gold_path = work.path("silver"), work.path("daily_metrics")
     layout.partition_by_day(spark, work.input_path(SILVER), silver_path)
@@ -219,7 +219,7 @@ FROM silver_transactions s JOIN ({sql.TOP_SENDERS_SQL}) top ON s.nameorig = top.
 
 
 def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both daily Gold tables after a delivery's run, which is stopped after Bronze and restarted."""
+    """Both daily Gold tables after a delivery's run, stopped after Bronze and then restarted."""
     work = Workspace(spark, data_dir)
     work.stored_bronze()
     work.stored_silver()
@@ -232,9 +232,8 @@ def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LATEST_WITH_DELIVERY_SQL = sql.winners_sql(sql.keyed_sql(f"({BRONZE_INGEST_SQL})"))
-RAW_TO_GOLD_SQL = sql.daily_sql(
-    f"({sql.merged_sql(_LATEST_WITH_DELIVERY_SQL)})", sql.AMOUNT_MEASURES_SQL, sql.FRAUD_MEASURES_SQL
-)
+_MERGED_SILVER_SQL = f"({sql.merged_sql(_LATEST_WITH_DELIVERY_SQL)})"
+RAW_TO_GOLD_SQL = sql.daily_sql(_MERGED_SILVER_SQL, sql.AMOUNT_MEASURES_SQL, sql.FRAUD_MEASURES_SQL)
 
 
 def _merged(work: Workspace, source: str, silver_path: str) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators import profiles, quality
+from txnlake.operators.unions import stack
+from txnlake.parallel import side_by_side
 from txnlake.plans import bronze, gold
 from txnlake.queries import sql
 from txnlake.queries.layers import bronze_ingest_job
 from txnlake.queries.workspace import BRONZE, RAW, SILVER, Workspace, read_input
-from txnlake.schema import LOAD_TIME
+from txnlake.schema import BRONZE_SCHEMA, LOAD_TIME
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ UNPIVOT INCLUDE NULLS (observed FOR rule_name IN (COLUMNS(*)))
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, as stored after the delivery's load, against its rules on size and lineage."""
-    return quality.check_bronze(bronze_ingest_job(spark, data_dir), read_input(spark, data_dir, RAW))
+    stored = bronze_ingest_job(spark, data_dir)
+    return quality.check_bronze(stored, read_input(spark, data_dir, RAW))
 
 
 BRONZE_QUALITY_REPORT_SQL = f"""
@@ -54,7 +57,7 @@ FROM bronze WHERE ingest_timestamp IS NULL
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold tables, as stored, against their rules on size, sign, means and rates."""
-    return quality.check_gold(gold.read_gold(spark, Workspace(spark, data_dir).stored_gold()))
+    return quality.check_gold(Workspace(spark, data_dir).stored_gold())
 
 
 GOLD_QUALITY_REPORT_SQL = f"""
@@ -78,12 +81,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     before_latest_load = silver.where(F.col(LOAD_TIME) < silver.agg(F.max(LOAD_TIME)).scalar())
 
     def reconciled(version: str, rows: DataFrame) -> DataFrame:
-        paths = gold.GoldPaths.under(work.path(version))
-        gold.store_gold(rows, paths)
-        checks = quality.reconcile(gold.read_gold(spark, paths), silver)
-        return checks.select(F.lit(version).alias("gold_version"), "*")
+        stored = gold.store_gold(rows, gold.GoldPaths.under(work.path(version)))
+        return quality.reconcile(stored, silver).select(F.lit(version).alias("gold_version"), "*")
 
-    return reconciled("fresh", silver).union(reconciled("stale", before_latest_load))
+    return stack(side_by_side(spark, reconciled, ("fresh", "stale"), (silver, before_latest_load)))
 
 
 LAYER_RECONCILIATION_SQL = f"""
@@ -116,7 +117,7 @@ SELECT *, gold_value = expected_value AS passed FROM compared
 
 
 def bronze_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: Bronze rows that break a rule, why, and whether cleaning drops them."""
+    """The quarantined Bronze rows: which rules they break, and whether cleaning drops them."""
     work = Workspace(spark, data_dir)
     bronze.quarantine_violations(spark, work.input_path(BRONZE), work.path("quarantine"))
     return work.read("quarantine")
@@ -186,7 +187,7 @@ FROM raw_transactions GROUP BY isfraud
 
 
 def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the delivery's types, hours and amounts have moved from what the model learned on."""
+    """How far the delivery's types, hours and amounts have moved from what the model learned."""
     return profiles.drift(read_input(spark, data_dir, SILVER), read_input(spark, data_dir, RAW))
 
 
@@ -212,3 +213,25 @@ WITH both_tables AS (
 SELECT *, (raw_share - silver_share) * ln(nullif(raw_share, 0) / nullif(silver_share, 0)) AS drift
 FROM shares
 """
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Bronze column's nulls, NaNs and blank or padded texts, to see what rules are needed."""
+    return profiles.column_profile(read_input(spark, data_dir, BRONZE))
+
+
+BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+           count(*) FILTER (typeof(value) = 'DOUBLE' AND CAST(value AS VARCHAR) LIKE '%nan')
+               AS nan_count,
+           count(*) FILTER (trim(text, ' ') = '') AS blank_count,
+           count(*) FILTER (trim(text, ' ') != text) AS padded_count,
+           CAST(max(length(text)) AS INTEGER) AS max_length
+    FROM (
+        SELECT {name} AS value,
+               CASE WHEN typeof({name}) = 'VARCHAR' THEN CAST({name} AS VARCHAR) END AS text
+        FROM bronze_transactions
+    )"""
+    for name in BRONZE_SCHEMA.names
+)

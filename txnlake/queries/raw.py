@@ -62,14 +62,16 @@ def sample_expand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read("raw")
 
 
-def expansion_size(spark: SparkSession, sample_path: str, batches: int = BATCHES) -> tuple[int, int]:
+def expansion_size(
+    spark: SparkSession, sample_path: str, batches: int = BATCHES
+) -> tuple[int, int]:
     """The row count and batch size that grow a sample fivefold."""
     row_count = GROWTH_FACTOR * read_transactions_csv(spark, sample_path).rows.count()
     return row_count, _batch_size(row_count, batches)
 
 
 def resumable_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw delivery copied in ten batches, stopped between a write and its record, and resumed."""
+    """The raw delivery copied in ten batches, stopped between a write and its record, resumed."""
     work = Workspace(spark, data_dir)
     copy = (spark, work.input_path(RAW), work.path("copy"), _batch_size(work.input(RAW).count()))
 

@@ -1,11 +1,19 @@
-"""Business reports on volume, fraud and accounts, computed on demand without storing anything."""
+"""Business reports on volume, fraud and accounts, computed on demand."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import accounts, activity, geography, metrics, rules
 from txnlake.operators.cleaning import latest_versions
 from txnlake.queries import sql
-from txnlake.queries.workspace import BRONZE, DIRECTORY, PLACES, SILVER, VERDICTS, read_input
+from txnlake.queries.workspace import (
+    BRONZE,
+    CHANNEL_LOADS,
+    DIRECTORY,
+    PLACES,
+    SILVER,
+    VERDICTS,
+    read_input,
+)
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +27,7 @@ DAILY_METRICS_SQL = f"""
 
 
 def fraud_summary_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud rate per day and type straight from Bronze, cleaned and deduplicated on the way."""
+    """The fraud rate per day and type straight from Bronze, cleaned and deduplicated in flight."""
     transactions = latest_versions(read_input(spark, data_dir, BRONZE))
     return metrics.fraud_summary(transactions).orderBy(*metrics.DAILY_KEYS)
 
@@ -40,14 +48,27 @@ FROM silver_transactions GROUP BY 1, 2
 """
 
 
+def fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate per channel and type, from the loads that carry a ``channel`` column."""
+    transactions = latest_versions(read_input(spark, data_dir, CHANNEL_LOADS))
+    return metrics.fraud_by(transactions, "channel", "type")
+
+
+FRAUD_BY_CHANNEL_SQL = f"""
+SELECT channel, type, count(*) AS transaction_count, {sql.FRAUD_MEASURES_SQL}
+FROM ({sql.LATEST_CHANNEL_LOADS_SQL}) GROUP BY 1, 2
+"""
+
+
 def fraud_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fraud rate against that of the week before it, per type, to show waves of fraud."""
+    """Each day's fraud rate against that of the week before, per type, to show waves of fraud."""
     return metrics.fraud_rate_trend(read_input(spark, data_dir, SILVER))
 
 
 FRAUD_RATE_TREND_SQL = f"""
 WITH daily AS (
-    SELECT {sql.DAY_SQL} AS day_bucket, type, count(*) AS n, count(*) FILTER (isfraud = 1) AS frauds
+    SELECT {sql.DAY_SQL} AS day_bucket, type, count(*) AS n,
+           count(*) FILTER (isfraud = 1) AS frauds
     FROM silver_transactions WHERE step IS NOT NULL GROUP BY 1, 2
 ), compared AS (
     SELECT d.day_bucket, d.type, d.n AS transaction_count, d.frauds / d.n AS fraud_rate,
@@ -216,21 +237,6 @@ WINDOW sender AS (PARTITION BY nameorig ORDER BY step RANGE BETWEEN 24 PRECEDING
 """
 
 
-def transfer_then_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers whose receiver cashes out within a day, which is how stolen money usually leaves."""
-    return activity.transfers_followed_by_cash_out(read_input(spark, data_dir, SILVER))
-
-
-TRANSFER_THEN_CASH_OUT_SQL = """
-SELECT t.transaction_id, t.amount, t.isfraud, count(*) AS cash_out_count,
-       sum(c.amount) AS cash_out_amount, min(c.step - t.step) AS steps_to_first
-FROM silver_transactions t JOIN silver_transactions c
-  ON c.nameorig = t.namedest AND c.step BETWEEN t.step AND t.step + 24
-WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT'
-GROUP BY 1, 2, 3
-"""
-
-
 def recompute_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing balances that each amount implies, and whether the stored ones disagree."""
     return rules.check_balances(read_input(spark, data_dir, SILVER))

@@ -1,9 +1,8 @@
 """Pieces of DuckDB SQL that several queries' statements share."""
 
-from txnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_SCHEMA, TRANSACTION_TYPES, VERDICT_SCHEMA
+from txnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS, TRANSACTION_TYPES, VERDICT_SCHEMA
 
 RAW_COLUMNS_SQL = ", ".join(RAW_COLUMNS)
-SILVER_COLUMNS_SQL = ", ".join(SILVER_SCHEMA.names)
 
 DAY_SQL = "step // 24"
 HOUR_SQL = "(step % 24 + 24) % 24"
@@ -61,5 +60,8 @@ def daily_sql(rows: str, *measures: str) -> str:
 
 
 LATEST_BRONZE_SQL = winners_sql(keyed_sql("bronze_transactions"))
+LATEST_CHANNEL_LOADS_SQL = winners_sql(
+    keyed_sql("channel_transactions"), [*BRONZE_SCHEMA.names, "channel"]
+)
 LATEST_VERDICTS_SQL = winners_sql(keyed_sql("label_corrections"), VERDICT_SCHEMA.names)
 SILVER_DAILY_SQL = daily_sql("silver_transactions", AMOUNT_MEASURES_SQL, FRAUD_MEASURES_SQL)

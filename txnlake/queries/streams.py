@@ -1,4 +1,4 @@
-"""Each stream run over a whole table, in several micro-batches with a stop and a restart between."""
+"""Each stream run over a whole table, in several micro-batches with a stop and a restart."""
 
 from collections.abc import Callable
 
@@ -22,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver kept current from streamed Bronze rows. An older version never replaces a newer one."""
+    """Silver kept current from streamed Bronze rows. An older version never replaces a newer."""
     work = Workspace(spark, data_dir)
     silver_path = work.stored_silver()
     _replay(work, layers.upsert_silver, [BRONZE], silver_path)
@@ -88,8 +88,9 @@ QUALIFY window_count >= 5
 def stream_top_account_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed raw rows that one of Silver's top accounts sent, with that account's rank."""
     work = Workspace(spark, data_dir)
-    gold.publish_top_accounts(spark, work.input_path(SILVER), work.path("top_accounts"))
-    _replay(work, monitors.watch_top_accounts, [RAW], work.path("top_accounts"), work.path("matches"))
+    top_accounts_path = work.gold_paths.top_accounts
+    gold.publish_top_accounts(spark, work.input_path(SILVER), top_accounts_path)
+    _replay(work, monitors.watch_top_accounts, [RAW], top_accounts_path, work.path("matches"))
     return work.read("matches")
 
 
@@ -127,7 +128,11 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(
-    work: Workspace, stream: Callable[..., StreamingQuery], tables: list[str], *paths: str, **options
+    work: Workspace,
+    stream: Callable[..., StreamingQuery],
+    tables: list[str],
+    *paths: str,
+    **options,
 ) -> None:
     """Drain ``stream(spark, *feeds, *paths, run, **options)`` with one feed per input table."""
     replays = [Replay(work.input(name), work.path(f"feeds/{name}")) for name in tables]

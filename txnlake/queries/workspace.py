@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.plans.gold import GoldPaths, publish_gold
+from txnlake.operators.gold import Gold
+from txnlake.plans.gold import GoldPaths, store_gold
 from txnlake.sources.scratch import new_folder
 from txnlake.sources.tables import Table, read_table
 
@@ -33,11 +34,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Workspace:
-    """A new folder for one job's stored tables, with the ways to lay inputs out as the job expects."""
+    """A new folder for one job's stored tables, and ways to lay inputs out as the job expects."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.root = new_folder(spark, "workspace")
+        self.gold_paths = GoldPaths.under(self.path("gold"))
         self._data_dir = data_dir
 
     def input_path(self, name: str) -> str:
@@ -61,14 +63,13 @@ class Workspace:
         self.input(BRONZE).write.parquet(self.path("bronze"))
         return self.path("bronze")
 
-    def stored_gold(self) -> GoldPaths:
-        """The Gold tables, published from the Silver input."""
-        paths = GoldPaths.under(self.path("gold"))
-        publish_gold(self.spark, self.input_path(SILVER), *paths)
-        return paths
+    def stored_gold(self) -> Gold:
+        """The Gold tables of the Silver input, as stored at ``gold_paths``."""
+        return store_gold(self.input(SILVER), self.gold_paths)
 
     def csv_sample(self) -> str:
-        """The sample's lines as CSV files: a folder per file, in as many parts as its size needs."""
+        """The sample's lines as CSV files: a folder per file, with as many parts as it needs."""
         lines = self.input(SAMPLE_LINES).sortWithinPartitions("file_name", "line_id")
-        lines.select("file_name", "line_text").write.partitionBy("file_name").text(self.path("sample"))
+        writer = lines.select("file_name", "line_text").write.partitionBy("file_name")
+        writer.text(self.path("sample"))
         return self.path("sample")

@@ -15,6 +15,9 @@ LOAD_TIME = "ingest_timestamp"
 LOAD_SOURCE = "source_file"
 LINEAGE_COLUMNS = (LOAD_TIME, LOAD_SOURCE)
 
+# A value of ``day_bucket``. Rows without a step share the day None.
+Day = int | None
+
 # The valid values of the ``type`` column.
 TRANSACTION_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")
 

@@ -1,8 +1,5 @@
-"""A Spark session for the command line. Library functions use whichever session they are given."""
+"""A Spark session for the command line. Library functions use the session they are given."""
 
-from collections.abc import Mapping
-
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -15,7 +12,6 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS).getOrCreate()

@@ -58,6 +58,7 @@ def write_in_batches(
         if after_write:
             after_write(batch)
         progress = {"settings": settings, "finished_batches": batch.number + 1}
-        table.publish(written, append=batch.number > 0, notes=progress)
+        record = table.amend if batch.number > 0 else table.publish
+        record(written, notes=progress)
         log.info("Finished batch %d of %d in %s", batch.number + 1, len(batches), table.path)
     return BatchProgress(written=len(batches) - finished, skipped=finished)

@@ -1,4 +1,4 @@
-"""CSV files of transactions, read against the declared schema."""
+"""CSV files of transactions."""
 
 from dataclasses import dataclass
 
@@ -52,6 +52,16 @@ def read_transactions_csv(spark: SparkSession, path: str) -> CsvLoad:
     )
 
 
+def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any columns, taking names from the header and types from a first pass.
+
+    A column with a single unreadable value stays text, which Silver's casts then deal with.
+    """
+    require_path(spark, path, "CSV delivery")
+    reader = spark.read.option("recursiveFileLookup", True)
+    return reader.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
+
+
 def _record_pattern() -> str:
     return r"\A" + ",".join(_field_pattern(field) for field in RAW_SCHEMA) + r"\z"
 

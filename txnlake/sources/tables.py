@@ -1,54 +1,55 @@
 """Parquet tables addressed by path.
 
-A table that only grows, such as Bronze, is a plain Parquet folder (:func:`append_to_folder`). A
-table that gets replaced, whole or day by day, is a :class:`Table`: ordinary Parquet writes plus a
-list of those that are current. :func:`read_table` reads either kind.
+A table that only grows, such as Bronze, is a plain Parquet folder (:func:`append_rows`). A table
+that gets replaced, whole or day by day, is a :class:`Table`: ordinary Parquet writes plus a list of
+those that are current. :func:`read_table` reads either kind.
 """
 
-from collections.abc import Iterable
+import functools
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txnlake.functions.names import columns
-from txnlake.schema import DAY, widen
+from txnlake.schema import DAY, Day, widen
 from txnlake.sources.files import require_path
 from txnlake.sources.versions import DATA, Versions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Day = int | None
-
 
 @dataclass(frozen=True)
 class Written:
-    """Files that are complete but that no reader sees until they are published."""
+    """Files that are complete but that no reader of the table sees until they are published."""
 
+    table: "Table"
     folders: list[str]
     schema: StructType
     by_day: bool
 
+    def read(self) -> DataFrame:
+        return self.table.scan(self.folders, self.schema)
+
 
 class Table:
     """A table whose changes take effect at once or not at all. It never deletes a file.
 
     ``notes`` are a few values, such as a job's progress, that are published together with the
     rows they describe. A plain Parquet folder at ``path`` counts as the table's first content.
+    ``what`` names the table in the error that a missing one raises.
     """
 
     def __init__(self, spark: SparkSession, path: str, what: str = "Table"):
         self.spark = spark
         self.what = what
         self._versions = Versions(spark, path)
-        self._root = self._versions.root
-
-    @property
-    def path(self) -> str:
-        return self._root.path
+        self.path = self._versions.root.path
 
     @property
     def version(self) -> int:
+        """How often the table has been published; 0 for a plain folder or a missing table."""
         return self._versions.number
 
     @property
@@ -69,25 +70,30 @@ class Table:
         return StructType.fromJson(self._versions.current["schema"])
 
     def exists(self) -> bool:
-        return self.version > 0 or bool(self._root.names())
+        return self.version > 0 or bool(self._versions.root.names())
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them even if the table changes later."""
         if not self.exists():
             raise FileNotFoundError(f"{self.what} not found at {self.path}")
         if not self.version:
-            return self.spark.read.option("mergeSchema", True).parquet(self.path)
-        reader = self.spark.read.schema(self._schema)
+            return _read_plain(self.spark, self.path)
         if adopted := self._versions.current.get("adopted"):
-            return reader.parquet(adopted)
-        if self._folders:
+            return self.spark.read.schema(self._schema).parquet(adopted)
+        return self.scan(self._folders, self._schema)
+
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Read some of the table's folders. A column that a file lacks is null."""
+        reader = self.spark.read.schema(schema)
+        if folders:
             reader = reader.option("basePath", f"{self.path}/{DATA}")
-        return reader.parquet(*self.current_folders()).select(columns(self._schema.names))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return reader.parquet(*paths).select(columns(schema.names))
 
     def adopt(self, parquet_path: str) -> "Table":
         """Start from Parquet data that lies elsewhere, without copying or ever changing it."""
         require_path(self.spark, parquet_path, self.what)
-        schema = self.spark.read.option("mergeSchema", True).parquet(parquet_path).schema
+        schema = _read_plain(self.spark, parquet_path).schema
         self._versions.publish({"adopted": parquet_path, "schema": schema.jsonValue()})
         return self
 
@@ -95,26 +101,40 @@ class Table:
         """Write ``rows`` beside the table's files, leaving the table as it is."""
         folder = self._versions.new_subfolder()
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=DAY if by_day else None)
-        folders = [f"{folder}/{day}" for day in self._root.names(folder)] if by_day else [folder]
-        return Written(folders, rows.schema, by_day)
+        folders = [folder]
+        if by_day:
+            folders = [f"{folder}/{day}" for day in self._versions.root.names(folder)]
+        return Written(self, folders, rows.schema, by_day)
 
-    def publish(self, written: Written, *, append: bool = False, notes: dict | None = None) -> None:
-        """Make written files the table's whole content, or with ``append`` add them to it."""
-        self._publish(written, self._folders if append else None, notes)
+    def publish(self, *written: Written, notes: dict | None = None) -> None:
+        """Make the written files the table's whole content, leaving no old rows or columns."""
+        self._versions.publish(
+            {
+                "folders": [folder for part in written for folder in part.folders],
+                "by_day": written[0].by_day,
+                "schema": functools.reduce(widen, (part.schema for part in written)).jsonValue(),
+                "notes": self.notes if notes is None else notes,
+            }
+        )
+
+    def amend(
+        self, *written: Written, dropping_days: Collection[Day] = (), notes: dict | None = None
+    ) -> None:
+        """Take some days out and add the written files. All other files stay as they are."""
+        if not self.exists():
+            return self.publish(*written, notes=notes)
+        if "folders" not in self._versions.current or self.by_day != written[0].by_day:
+            raise ValueError(f"{self.path} has another layout; it can only be replaced whole")
+        kept = self._folders
+        if dropping_days:
+            kept = [folder for folder in kept if _day_of(folder) not in dropping_days]
+        self.publish(Written(self, kept, self._schema, self.by_day), *written, notes=notes)
 
     def replace(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
-        """Replace the whole table, leaving no old rows, days or columns."""
-        self._publish(self.write(rows, by_day), None, notes)
+        self.publish(self.write(rows, by_day), notes=notes)
 
     def append(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
-        """Add ``rows``, creating the table if need be."""
-        self.publish(self.write(rows, by_day), append=self.exists(), notes=notes)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[Day], notes: dict | None = None) -> None:
-        """Take ``days`` out of the table and add ``rows``. The files of other days stay as they are."""
-        days = set(days)
-        kept = [folder for folder in self._folders if _day_of(folder) not in days]
-        self._publish(self.write(rows, by_day=True), kept, notes)
+        self.amend(self.write(rows, by_day), notes=notes)
 
     def days_changed_since(self, version: int) -> set[Day] | None:
         """The days whose files differ from those of an earlier version; None if that is unknown."""
@@ -125,27 +145,23 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that hold the table, for readers outside this library."""
+        if "folders" not in self._versions.current:
+            return [self._versions.current.get("adopted", self.path)]
         return [f"{self.path}/{folder}" for folder in self._folders]
 
     def superseded_folders(self) -> list[str]:
-        """Writes of which nothing is current, for a retention policy to clear while no job runs."""
-        live = {folder.split("/")[1] for folder in self._folders}
-        return [f"{self.path}/{DATA}/{name}" for name in self._root.names(DATA) if name not in live]
-
-    def _publish(self, written: Written, kept: list[str] | None, notes: dict | None) -> None:
-        schema = written.schema
-        if kept is not None:
-            if "folders" not in self._versions.current or self.by_day != written.by_day:
-                raise ValueError(f"{self.path} has another layout; it can only be replaced whole")
-            schema = widen(self._schema, schema)
-        self._versions.publish(
-            {
-                "folders": [*(kept or []), *written.folders],
-                "by_day": written.by_day,
-                "schema": schema.jsonValue(),
-                "notes": self.notes if notes is None else notes,
-            }
-        )
+        """The folders that are not current, for a retention policy to clear while no job runs."""
+        root, live = self._versions.root, set(self._folders)
+        partly_live = {folder.rpartition(f"/{DAY}=")[0] for folder in live}
+        stored = []
+        for write in (f"{DATA}/{name}" for name in root.names(DATA)):
+            days = root.names(write) if write in partly_live else []
+            stored += [f"{write}/{day}" for day in days] or [write]
+        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
+
+
+def _read_plain(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def _day_of(folder: str) -> Day:
@@ -154,26 +170,27 @@ def _day_of(folder: str) -> Day:
 
 
 def read_table(spark: SparkSession, path: str, what: str = "Table") -> DataFrame:
-    """Read a table or plain Parquet folder; raise ``FileNotFoundError`` naming ``what`` if absent."""
+    """Read a table or plain Parquet folder. If absent, raise ``FileNotFoundError`` on ``what``."""
     return Table(spark, path, what).read()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""
     table = Table(rows.sparkSession, path)
-    table.replace(rows)
+    table.replace(rows, notes={})
     return table.read()
 
 
-def append_to_folder(rows: DataFrame, path: str) -> None:
-    """Append to a plain Parquet folder, leaving its old files alone.
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Append to a plain Parquet folder, or to the table that a compaction has made of it.
 
     Parquet accepts any schema and would only fail the next reader, so an append that changes a
     column's type is refused here. New columns are welcome and read as null in the old files.
     """
     target = Table(rows.sparkSession, path)
-    if target.version:
-        raise ValueError(f"{path} is a replaceable table, not a plain Parquet folder")
     if target.exists():
         widen(target.read().schema, rows.schema)
-    rows.write.mode("append").parquet(path)
+    if target.version:
+        target.append(rows)
+    else:
+        rows.write.mode("append").parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from txnlake.sources.files import Folder
+from txnlake.sources.files import Folder, require_path
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table
 
@@ -21,7 +21,11 @@ class Feed:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        require_path(spark, self.path, "Landing folder")
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.schema(schema).options(
+            recursiveFileLookup=True, maxFileAge="36500d"
+        )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -31,17 +35,18 @@ class Feed:
 class MicroBatch:
     """The new or changed rows of one micro-batch. After a stop it may be handed over again."""
 
+    spark: SparkSession
     rows: DataFrame
     number: int
     checkpoint_path: str
     scratch: Scratch
 
     def table(self, path: str) -> Table:
-        return Table(self.rows.sparkSession, path)
+        return Table(self.spark, path)
 
     def append_once(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
         """Append to ``table``, unless an earlier attempt at this micro-batch already has."""
-        stream_id = Folder(table.spark, self.checkpoint_path).read_json("metadata")["id"]
+        stream_id = Folder(self.spark, self.checkpoint_path).read_json("metadata")["id"]
         progress = f"last_batch_of_{stream_id}"
         if table.notes.get(progress, -1) < self.number:
             table.append(rows, by_day=by_day, notes={**table.notes, progress: self.number})
@@ -72,12 +77,16 @@ class StreamRun:
         """Append to a Parquet folder exactly once: Spark's sink log hides any repeated write."""
         return self._start(rows.writeStream.format("parquet").option("path", path))
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[MicroBatch], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, apply: Callable[[MicroBatch], None]
+    ) -> StreamingQuery:
         """Hand each micro-batch to ``apply``. Of an aggregate, it holds the groups that changed."""
+        # Tables are read with the caller's session: the stream's may have adaptive execution off.
+        spark = rows.sparkSession
 
         def apply_with_scratch(batch_rows: DataFrame, number: int) -> None:
-            with Scratch(batch_rows.sparkSession) as scratch:
-                apply(MicroBatch(batch_rows, number, self.checkpoint_path, scratch))
+            with Scratch(spark) as scratch:
+                apply(MicroBatch(spark, batch_rows, number, self.checkpoint_path, scratch))
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_with_scratch))
 

@@ -1,12 +1,12 @@
 """Streams that keep Bronze, Silver and Gold current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.operators.cleaning import keep_latest, latest_versions, stamp_lineage
+from txnlake.operators.cleaning import latest_versions, stamp_lineage
 from txnlake.operators.metrics import DAILY_KEYS, daily_figures
-from txnlake.operators.upsert import Key, matched_rows, upsert
-from txnlake.plans.merging import merge_by_day
+from txnlake.operators.upsert import Key, matched_rows, newer_rows, untouched_rows
+from txnlake.plans.merging import merge_into
 from txnlake.plans.silver import read_silver
 from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, SILVER_SCHEMA
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
@@ -23,7 +23,9 @@ def ingest_bronze(
     return run.append_to(stamped, bronze_path)
 
 
-def upsert_silver(spark: SparkSession, bronze: Feed, silver_path: str, run: StreamRun) -> StreamingQuery:
+def upsert_silver(
+    spark: SparkSession, bronze: Feed, silver_path: str, run: StreamRun
+) -> StreamingQuery:
     """Merge Bronze rows into Silver so that the latest version of a transaction always wins.
 
     Unlike the batch merge, a stored row survives an older arrival. The outcome therefore does not
@@ -31,33 +33,29 @@ def upsert_silver(spark: SparkSession, bronze: Feed, silver_path: str, run: Stre
     """
 
     def merge(batch: MicroBatch) -> None:
+        silver = batch.table(silver_path)
         changes = batch.scratch.store(latest_versions(batch.rows))
-        merge_by_day(batch.table(silver_path), changes, combine=_latest_wins)
+        merge_into(silver, newer_rows(silver.read(), changes) if silver.exists() else changes)
 
     return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), merge)
 
 
-def _latest_wins(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
-    rivals = matched_rows(stored, changes, key).unionByName(changes, allowMissingColumns=True)
-    return upsert(stored, keep_latest(rivals), key)
-
-
 def emit_new_transactions(
     spark: SparkSession, bronze: Feed, silver_path: str, output_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Append each transaction the first time it is seen, unless Silver has it already.
 
-    The output itself is the record of what has been emitted, so a replayed micro-batch adds nothing.
+    The output is itself the record of what has been emitted, so a replay adds nothing.
     """
 
     def emit(batch: MicroBatch) -> None:
         arrived = batch.scratch.store(latest_versions(batch.rows))
         emitted = batch.table(output_path)
-        known = read_silver(emitted.spark, silver_path).select(ID)
+        known = read_silver(spark, silver_path).select(ID)
         if emitted.exists():
             known = known.union(emitted.read().select(ID))
         # Matching this way round lets a small micro-batch be broadcast past all the known ids.
-        emitted.append(arrived.join(matched_rows(known, arrived), ID, "left_anti"))
+        emitted.append(untouched_rows(arrived, matched_rows(known, arrived)))
 
     return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), emit)
 
@@ -65,10 +63,12 @@ def emit_new_transactions(
 def maintain_daily_gold(
     spark: SparkSession, silver: Feed, gold_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep volume and fraud per day and type current, rewriting only the days that a batch touches."""
+    """Keep volume and fraud per day and type current, rewriting only the days a batch touches.
+
+    Every streamed row counts, so the feed must bring each transaction once.
+    """
 
     def update(batch: MicroBatch) -> None:
-        changed = batch.scratch.store(batch.rows)
-        merge_by_day(batch.table(gold_path), changed, Key(DAILY_KEYS, nulls_match=True))
+        merge_into(batch.table(gold_path), batch.rows, Key(DAILY_KEYS, nulls_match=True))
 
     return run.for_each_batch(daily_figures(silver.read(spark, SILVER_SCHEMA)), update)

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.clock import HOURS_PER_DAY, wide_step, window_starts
+from txnlake.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, wide_step, window_starts
 from txnlake.functions.predicates import has_step, is_fraud, is_one_of
 from txnlake.ml import models
 from txnlake.operators.accounts import TOP_ACCOUNTS, largest, with_volume_rank
-from txnlake.operators.activity import hourly_activity
+from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
 from txnlake.operators.cleaning import clean, drop_incomplete
-from txnlake.operators.layout import cluster_by_day
-from txnlake.operators.lookup import lookup
+from txnlake.operators.layout import cluster_by_day, distinct_days
 from txnlake.operators.quality import FRAUD_SHARE_BAND
-from txnlake.operators.upsert import Key, upsert
-from txnlake.plans.merging import merge_by_day
-from txnlake.schema import DAY, ID, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA, VERDICT_SCHEMA
+from txnlake.operators.skew import HotKeys, lookup
+from txnlake.operators.upsert import Key
+from txnlake.plans.merging import merge_into
+from txnlake.schema import (
+    DAY,
+    ID,
+    LOAD_TIME,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    SILVER_SCHEMA,
+    VERDICT_SCHEMA,
+)
 from txnlake.sources.tables import read_table
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def monitor_fraud_share(
     spark: SparkSession,
@@ -29,7 +35,8 @@ def monitor_fraud_share(
     run: StreamRun,
     window_hours: int = 24,
     slide_hours: int = 6,
-    band: tuple[float, float] = FRAUD_SHARE_BAND,
+    min_fraud_share: float = FRAUD_SHARE_BAND[0],
+    max_fraud_share: float = FRAUD_SHARE_BAND[1],
 ) -> StreamingQuery:
     """Keep the fraud share of every sliding window, and whether it lies in the expected band."""
     windows = (
@@ -39,13 +46,11 @@ def monitor_fraud_share(
         .groupBy("window_start")
         .agg(F.count("*").alias("row_count"), F.count_if(is_fraud()).alias("fraud_count"))
         .withColumn("fraud_share", F.col("fraud_count") / F.col("row_count"))
-        .withColumn("within_band", F.col("fraud_share").between(*band))
+        .withColumn("within_band", F.col("fraud_share").between(min_fraud_share, max_fraud_share))
     )
 
     def update(batch: MicroBatch) -> None:
-        table, changed = batch.table(windows_path), batch.scratch.store(batch.rows)
-        key = Key(("window_start",))
-        table.replace(upsert(table.read(), changed, key) if table.exists() else changed)
+        merge_into(batch.table(windows_path), batch.rows, Key(("window_start",)))
 
     return run.for_each_batch(windows, update)
 
@@ -69,24 +74,26 @@ def raise_velocity_alerts(
     recent = Window.partitionBy("nameorig").orderBy(wide_step()).rangeBetween(1 - window_hours, 0)
 
     def update(batch: MicroBatch) -> None:
-        hourly = batch.remember(cluster_by_day(hourly_activity(batch.rows, "nameorig")), by_day=True)
+        totals = cluster_by_day(hourly_activity(batch.rows, "nameorig"))
+        hourly = batch.remember(totals, by_day=True)
         arrived = hourly.where("is_new")
         # A row counts in windows up to the next day, and a window looks back into the day before.
-        days = {day + ahead for [day] in arrived.select(DAY).distinct().collect() for ahead in (0, 1)}
+        days = {day + ahead for day in distinct_days(arrived) for ahead in (0, 1)}
         alerts = (
             hourly.where(is_one_of(DAY, days | {day - 1 for day in days}))
             .join(arrived.select("nameorig"), "nameorig", "left_semi")
             .groupBy(DAY, "nameorig", "step")
             .agg(
-                F.sum(F.sum("count")).over(recent).alias("window_count"),
-                F.sum(F.sum("volume")).over(recent).alias("window_amount"),
+                F.sum(F.sum(HOUR_COUNT)).over(recent).alias("window_count"),
+                F.sum(F.sum(HOUR_AMOUNT)).over(recent).alias("window_amount"),
             )
             .where(is_one_of(DAY, days) & (F.col("window_count") >= min_count))
             .drop(DAY)
         )
-        merge_by_day(batch.table(alerts_path), batch.scratch.store(alerts), Key(("nameorig", "step")))
+        merge_into(batch.table(alerts_path), alerts, Key(("nameorig", "step")))
 
-    return run.for_each_batch(silver.read(spark, SILVER_SCHEMA).select("nameorig", "step", "amount"), update)
+    sent = silver.read(spark, SILVER_SCHEMA).select("nameorig", "step", "amount")
+    return run.for_each_batch(sent, update)
 
 
 def watch_top_accounts(
@@ -97,11 +104,12 @@ def watch_top_accounts(
     run: StreamRun,
     top_n: int = TOP_ACCOUNTS,
 ) -> StreamingQuery:
-    """Append the rows sent by the ``top_n`` accounts of the list as published when the stream began."""
+    """Append the rows sent by the ``top_n`` accounts, as published when the stream was started."""
     top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
     watch_list = with_volume_rank(top, "nameorig")
     rows = raw.read(spark, RAW_SCHEMA)
-    matches = lookup(rows, watch_list, ["nameorig"], "inner", table_rows=top_n, hot_keys={})
+    on = ["nameorig"]
+    matches = lookup(rows, watch_list, on, "inner", table_rows=top_n, hot=HotKeys(on))
     return run.append_to(matches.select(*RAW_COLUMNS, "volume_rank"), output_path)
 
 
@@ -113,12 +121,12 @@ def match_verdicts(
     run: StreamRun,
     review_hours: int = 720,
 ) -> StreamingQuery:
-    """Append each verdict given within ``review_hours`` of its transaction's load, with both labels.
+    """Append each verdict given within ``review_hours`` of its row's load, with both labels.
 
     Either side may arrive first, so both are remembered, and a pair is emitted by the micro-batch
     that completes it. Only the memory within ``review_hours`` of that micro-batch's rows is read.
     """
-    patience = review_hours * _MICROS_PER_HOUR
+    patience = review_hours * MICROS_PER_HOUR
 
     def events(rows: DataFrame, is_verdict: bool) -> DataFrame:
         at = F.unix_micros(LOAD_TIME).alias("at")
@@ -140,7 +148,7 @@ def match_verdicts(
 
 
 def _reviews_in_time(reviews: DataFrame, loads: DataFrame, patience: int) -> DataFrame:
-    stored = loads.select(ID, F.col("at").alias("loaded_at"), F.col("isfraud").alias("stored_label"))
+    stored = loads.select(ID, "at", "isfraud").toDF(ID, "loaded_at", "stored_label")
     # Copies of a verdict differ in nothing but where they are stored.
     copies = reviews.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
     return (
@@ -161,5 +169,7 @@ def score_transactions(
 ) -> StreamingQuery:
     """Append every complete row with its fraud score. The model must use no history."""
     model = models.load(spark, model_path)
+    if models.needs_history(model):
+        raise ValueError(f"The model at {model_path} needs a sender's history; train one without")
     complete = drop_incomplete(raw.read(spark, RAW_SCHEMA))
     return run.append_to(models.score(model, complete), predictions_path)

@@ -1,4 +1,4 @@
-"""Feeding stored tables to a stream in several deliveries, to backfill it or to rehearse a restart."""
+"""Feeding stored tables to a stream in several deliveries, to backfill or rehearse a restart."""
 
 from collections.abc import Callable, Sequence
 
