@@ -106,6 +106,13 @@ def input_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def complete_records(data_dir, name):
+    """The input rows that have a sender, a type and an amount."""
+    rows = input_records(data_dir, name)
+    filled = (row for row in rows if None not in (row["nameorig"], row["type"], row["amount"]))
+    return [row for row in filled if not math.isnan(row["amount"])]
+
+
 def values(rows: DataFrame, *names):
     """The given columns as sorted tuples, or one column as a sorted list. Nulls come first."""
     found = sorted(

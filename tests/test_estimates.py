@@ -1,11 +1,10 @@
 """The sketches against exact counts."""
 
-import math
 from collections import defaultdict
 
 import pytest
 
-from tests.support import input_records, records
+from tests.support import complete_records, input_records, records
 from txnlake.queries import estimates
 from txnlake.queries.workspace import BRONZE, SILVER
 
@@ -28,7 +27,8 @@ def collected(rows, key, value):
 
 def test_active_senders_are_within_five_percent(spark, data_dir):
     senders = collected(input_records(data_dir, SILVER), day_of, lambda row: row["nameorig"])
-    found = {row["day_bucket"]: row for row in records(estimates.approx_active_accounts(spark, data_dir))}
+    estimated = records(estimates.approx_active_accounts(spark, data_dir))
+    found = {row["day_bucket"]: row for row in estimated}
     assert found.keys() == senders.keys() - {None}
     for day, row in found.items():
         week = {name for earlier in range(day - 6, day + 1) for name in senders.get(earlier, ())}
@@ -42,12 +42,7 @@ def test_distinct_transactions_are_within_three_percent(spark, data_dir):
         fields = (row[name] for name in ("nameorig", "namedest", "step", "amount"))
         return "||".join(str(field) for field in fields if field is not None)
 
-    complete = [
-        row
-        for row in input_records(data_dir, BRONZE)
-        if None not in (row["nameorig"], row["type"], row["amount"]) and not math.isnan(row["amount"])
-    ]
-    keys = collected(complete, lambda row: row["source_file"], key_text)
+    keys = collected(complete_records(data_dir, BRONZE), lambda row: row["source_file"], key_text)
     found = records(estimates.approx_duplicate_rate(spark, data_dir))
     assert sorted(row["source_file"] for row in found) == sorted(keys)
     for row in found:

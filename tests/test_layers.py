@@ -133,7 +133,7 @@ def test_an_upsert_refuses_an_id_that_occurs_twice(spark, at):
 
 
 def test_incremental_merges_resume_after_a_stop_and_then_add_nothing(spark, at, monkeypatch):
-    loads = ({"step": step, "ingest_timestamp": april(day)} for day, step in enumerate((1, 1, 2), 1))
+    loads = ({"step": step, "ingest_timestamp": april(n)} for n, step in enumerate((1, 1, 2), 1))
     paths = (stored(bronze_rows(spark, *loads), at("bronze")), at("silver"), at("log"))
     assert silver.merge_new_loads(spark, *paths, before=april(2)).loads_merged == 1
     with monkeypatch.context() as patch, pytest.raises(Stop):

@@ -85,7 +85,8 @@ def test_boosted_trees_find_fraud_in_later_rows(results, medium_dir):
 
 
 def test_the_better_kind_on_validation_is_the_only_one_tested(results, medium_dir):
-    loser, winner = sorted(results(fraud_model.fraud_model_selection), key=lambda row: row["chosen"])
+    candidates = results(fraud_model.fraud_model_selection)
+    loser, winner = sorted(candidates, key=lambda row: row["chosen"])
     assert (loser["chosen"], loser["test_auc"], winner["chosen"]) == (False, None, True)
     assert winner["validation_auc"] >= loser["validation_auc"] and winner["test_auc"] >= 0.9
     assert winner["test_rows"] == len(usable(medium_dir, after=576))
@@ -157,7 +158,7 @@ def test_neither_test_labels_nor_file_layout_change_a_probability(spark, small_d
     assert values(first, ID, "fraud_probability") == values(second, ID, "fraud_probability")
 
 
-def test_the_loaded_model_gives_the_scores_that_it_gave_before_saving(spark, small_dir, trained, at):
+def test_a_loaded_model_scores_as_it_did_before_saving(spark, small_dir, trained, at):
     folder, _ = trained
     scoring.score_silver(spark, f"{folder}/model", input_path(small_dir, SILVER), at("out"), 576)
     before, after = (
@@ -200,5 +201,7 @@ def test_the_area_under_the_curve_agrees_with_mllib(spark, at_any_size):
         spark, isfraud=[int(n % 7 == 0) for n in numbers], score=[n * 37 % 53 / 53 for n in numbers]
     )
     [metrics] = records(evaluation.classification_metrics(rows, F.col("score"), 0.5))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="isfraud", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="isfraud", numBins=0
+    )
     assert metrics["auc_roc"] == pytest.approx(evaluator.evaluate(rows))

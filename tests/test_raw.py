@@ -1,6 +1,7 @@
 """Loading, expanding, copying and sampling raw tables. The CSV lines are made up for the tests."""
 
 import math
+import re
 import statistics
 from collections import Counter
 from pathlib import Path
@@ -78,8 +79,8 @@ def test_every_csv_line_is_skipped_typed_or_quarantined(spark, at):
 
 def test_a_csv_with_other_columns_gets_inferred_types(spark, at):
     path = csv_folder(at("csv"), "step,amount,channel", "1,2.5,web", "2,3,")
-    report = raw.convert_csv(spark, path, at("raw"))
-    assert report == raw.ConversionReport(2, {"step": "int", "amount": "double", "channel": "string"})
+    inferred = {"step": "int", "amount": "double", "channel": "string"}
+    assert raw.convert_csv(spark, path, at("raw")) == raw.ConversionReport(2, inferred)
 
 
 def test_a_missing_or_useless_sample_is_reported(spark, at):
@@ -108,10 +109,10 @@ def test_expanded_rows_are_perturbed_copies_of_the_sample(results):
     assert within_chance(sum(row["isfraud"] for row in rows), len(rows), 0.005)
 
     for row in rows:
-        assert all(0 <= int(row[side].removeprefix("C")) < 10**9 for side in ("nameorig", "namedest"))
-        amount, origin, destination = row["amount"], row["oldbalanceorg"], row["oldbalancedest"]
+        assert all(re.fullmatch(r"C[0-9]{1,9}", row[side]) for side in ("nameorig", "namedest"))
+        amount, origin, dest = row["amount"], row["oldbalanceorg"], row["oldbalancedest"]
         assert row["newbalanceorig"] == (0 if None in (amount, origin) else max(origin - amount, 0))
-        assert row["newbalancedest"] == (None if None in (amount, destination) else destination + amount)
+        assert row["newbalancedest"] == (None if None in (amount, dest) else dest + amount)
 
 
 def test_a_resumed_expansion_equals_an_unbroken_one_at_any_size(spark, at, request):

@@ -1,6 +1,5 @@
 """Streams whose results SQL cannot state, and what all of them do when a batch is run again."""
 
-import math
 import os
 from pathlib import Path
 
@@ -10,6 +9,7 @@ from tests.support import (
     april,
     bag,
     bronze_rows,
+    complete_records,
     input_records,
     pairwise_auc,
     raw_rows,
@@ -78,12 +78,7 @@ def test_each_new_transaction_is_emitted_once_as_one_of_its_deliveries(results,
 
 def test_every_complete_row_is_scored(results, odd_dir):
     rows = results(streams.stream_fraud_scoring)
-    complete = [
-        row
-        for row in input_records(odd_dir, RAW)
-        if None not in (row["nameorig"], row["type"], row["amount"]) and not math.isnan(row["amount"])
-    ]
-    assert bag(rows, RAW_COLUMNS) == bag(complete, RAW_COLUMNS)
+    assert bag(rows, RAW_COLUMNS) == bag(complete_records(odd_dir, RAW), RAW_COLUMNS)
     assert all(0 <= row["fraud_probability"] <= 1 for row in rows)
 
 

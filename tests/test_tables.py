@@ -51,7 +51,8 @@ def test_days_are_replaced_one_by_one_and_the_null_day_is_one_of_them(spark, at)
     rebuilt = table.write(days(spark, None, 2, value="new"), by_day=True)
     table.amend(rebuilt, dropping_days={None, 1})
 
-    assert values(table.read(), DAY, "value") == [(None, "new"), (-1, "old"), (0, "old"), (2, "new")]
+    assert dict(values(table.read(), DAY, "value")) == {None: "new", -1: "old", 0: "old", 2: "new"}
+    assert table.read().count() == 4
     assert table.days_changed_since(1) == {None, 1, 2}
     superseded, current = table.superseded_folders(), table.current_folders()
     assert (len(superseded), len(current)) == (2, 4)

@@ -68,7 +68,8 @@ def test_a_failed_check_or_a_missing_input_gives_exit_code_1(spark, at, delivery
 def test_an_optional_value_can_be_switched_off():
     paths = ["--sample-path", "in", "--output-path", "out"]
     options = cli.build_parser().parse_args(["expand", *paths, "--fraud-ratio", "none"])
-    assert (options.fraud_ratio, options.row_count, options.batch_size) == (None, 5_000_000, 500_000)
+    assert options.fraud_ratio is None
+    assert (options.row_count, options.batch_size) == (5_000_000, 500_000)
 
 
 def test_a_query_can_be_run_by_name(spark, tiny_dir, at):
