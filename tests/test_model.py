@@ -185,7 +185,7 @@ def test_scoring_without_a_model_and_training_without_labels_fail_clearly(spark,
     with pytest.raises(FileNotFoundError, match="Fraud model not found"):
         scoring.score_silver(spark, at("model"), at("silver"), at("predictions"))
     with pytest.raises(ValueError, match="no labelled rows"):
-        models.fit(features.training_examples(silver_rows(spark, {"isfraud": None})))
+        models.fit(features.labelled_examples(silver_rows(spark, {"isfraud": None})))
 
 
 def test_features_ignore_the_same_and_later_hours_but_count_unlabelled_rows(spark):

@@ -1,0 +1,57 @@
+"""Counting transactions per combination of model inputs, so that fitting never handles the rows.
+
+A decision tree only asks on which side of a few thresholds a value lies, so it loses next to
+nothing when amounts and counts are rounded to bands on a logarithmic scale. Rows with the same
+label and the same bands are then interchangeable, and one *cell* with their number stands for all
+of them. Every row is counted, but the number of cells soon stops growing with the table.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnlake.functions.predicates import is_labelled
+from txnlake.ml.features import ALL_FEATURES, FEW_VALUED_FEATURES
+
+INPUT_PREFIX = "input_"
+ROW_COUNT = "row_count"
+
+# A band is about 41% wider than the one below it, and the last takes everything above 10^12.
+BANDS_PER_DOUBLING = 2
+LARGEST_BANDED_VALUE = 1e12
+
+
+def preparation(features: Mapping[str, str]) -> SQLTransformer:
+    """The model's first stage: an input per feature, 0 where it is unknown, so no row is lost."""
+    inputs = (
+        f"{_known(sql if name in FEW_VALUED_FEATURES else _band(sql))} AS {INPUT_PREFIX}{name}"
+        for name, sql in features.items()
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__")
+
+
+def input_names(features: Mapping[str, str]) -> list[str]:
+    return [INPUT_PREFIX + name for name in features]
+
+
+def count_cells(
+    rows: DataFrame, *groups: Column, features: Mapping[str, str] = ALL_FEATURES
+) -> DataFrame:
+    """The ``row_count`` of the labelled rows per label, inputs and any further ``groups``."""
+    return (
+        preparation(features)
+        .transform(rows.where(is_labelled()))
+        .groupBy(*groups, "isfraud", *input_names(features))
+        .agg(F.count("*").alias(ROW_COUNT))
+    )
+
+
+def _band(sql: str) -> str:
+    magnitude = f"least(abs(double({sql})), {LARGEST_BANDED_VALUE}D)"
+    return f"signum({sql}) * rint({BANDS_PER_DOUBLING} * log2(1 + {magnitude}))"
+
+
+def _known(sql: str) -> str:
+    return f"int(coalesce(nanvl(double({sql}), 0D), 0D))"

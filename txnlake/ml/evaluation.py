@@ -1,7 +1,8 @@
 """Exact measures of how well a score separates fraud from the rest.
 
 Scores are neither binned nor sampled. Rows are counted per distinct score, which removes any skew,
-and the counts are accumulated in parallel.
+and the counts are accumulated in parallel. Where the input has a ``row_count``, as scored cells do,
+each of its rows stands for that many transactions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.measures import fraud_count, fraud_rate, sum_if, transaction_count
 from txnlake.functions.predicates import is_cash_out, is_fraud, is_labelled, is_transfer
+from txnlake.ml.cells import ROW_COUNT
 from txnlake.ml.models import DECISION_THRESHOLD
 from txnlake.operators.running import accumulate, sum_before
 from txnlake.sources.scratch import Scratch
@@ -74,10 +76,11 @@ def transfer_threshold_curve(rows: DataFrame) -> DataFrame:
 
 
 def _count_per_score(rows: DataFrame, score: Column) -> DataFrame:
+    count = F.col(ROW_COUNT) if ROW_COUNT in rows.columns else F.lit(1)
     return (
         rows.where(is_labelled())
         .groupBy(F.coalesce(score.cast("double"), F.lit(float("-inf"))).alias("score"))
-        .agg(F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("others"))
+        .agg(sum_if(is_fraud(), count).alias("frauds"), sum_if(~is_fraud(), count).alias("others"))
     )
 
 

@@ -10,10 +10,14 @@ from txnlake.operators.metrics import DAILY_KEYS
 from txnlake.operators.skew import lookup
 from txnlake.schema import DAY, ID, LINEAGE_COLUMNS, TRANSACTION_TYPES
 
+_TYPE_FEATURES = {
+    f"is_{name.lower()}": f"CAST(type <=> '{name}' AS INT)" for name in TRANSACTION_TYPES
+}
+
 # Features of a row on its own. They are SQL so that a saved model can carry them inside it.
 ROW_FEATURES = {
     "amount": "amount",
-    **{f"is_{name.lower()}": f"CAST(type <=> '{name}' AS INT)" for name in TRANSACTION_TYPES},
+    **_TYPE_FEATURES,
     "orig_balance_delta": "newbalanceorig - oldbalanceorg",
     "dest_balance_delta": "newbalancedest - oldbalancedest",
     "hour_of_day": f"pmod(step, {HOURS_PER_DAY})",
@@ -22,6 +26,9 @@ ROW_FEATURES = {
 # The row features and the one that needs history, which :func:`with_rolling_count` supplies.
 ALL_FEATURES = {**ROW_FEATURES, "rolling_count": "rolling_count"}
 
+# The features that are small whole numbers, which a model takes as they are.
+FEW_VALUED_FEATURES = {*_TYPE_FEATURES, "hour_of_day"}
+
 
 def with_rolling_count(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the sender's row count over the previous 24 hours of ``rows`` and of any ``history``."""
@@ -41,13 +48,7 @@ def labelled_examples(
     silver: DataFrame, after: int | None = None, through: int | None = None
 ) -> DataFrame:
     """The usable rows of a period, ready for a model. Unlabelled rows count as activity only."""
-    unused = ("namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
-    return period(rows_to_score(silver.drop(*unused), after, through))
-
-
-def training_examples(silver: DataFrame, through: int | None = None) -> DataFrame:
-    """Examples for fitting only. Their id is cut down to a hash, which halves what is shuffled."""
-    return labelled_examples(silver.withColumn(ID, F.xxhash64(ID)), through=through)
+    return period(rows_to_score(silver, after, through))
 
 
 def with_previous_day(

@@ -6,15 +6,17 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.measures import rolled_up, sum_if
 from txnlake.functions.names import columns
-from txnlake.functions.predicates import is_fraud, is_labelled
+from txnlake.functions.predicates import is_fraud
+from txnlake.ml.cells import INPUT_PREFIX, ROW_COUNT, count_cells, input_names, preparation
 from txnlake.ml.features import ALL_FEATURES, ROW_FEATURES
-from txnlake.schema import ID
+from txnlake.sources.scratch import Scratch
 from txnlake.sources.versions import Versions
 
 DECISION_THRESHOLD = 0.5
@@ -30,9 +32,7 @@ CLASSIFIERS = {
 # Declared, so that MLlib need not scan for the classes and accepts a period without any fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_INPUT_PREFIX = "input_"
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_CELLS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -50,36 +50,30 @@ class ModelSpec:
 
 
 def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
-    """Learn ``isfraud`` from all labelled ``rows``. The model includes its feature preparation."""
-    inputs = [_INPUT_PREFIX + name for name in spec.features]
-    prepare = SQLTransformer(statement=_preparation_sql(spec.features))
+    """Learn ``isfraud`` from all labelled ``rows``, reading them once.
+
+    The model includes its feature preparation.
+    """
+    return fit_cells(count_cells(rows, features=spec.features), spec)
+
+
+def fit_cells(cells: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
+    """Like :func:`fit`, from rows that are counted already. A cell weighs as much as its rows."""
+    inputs = input_names(spec.features)
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
     estimator, defaults = CLASSIFIERS[spec.kind]
     classifier = estimator(
         labelCol="label", weightCol="weight", seed=spec.seed, **{**defaults, **spec.settings}
     )
-
-    labelled = rows.where(is_labelled())
-    row_count, frauds = labelled.agg(F.count("*"), F.count_if(is_fraud())).first()
-    if not row_count:
-        raise ValueError("There are no labelled rows to train on")
-    # MLlib samples per partition, so a fixed layout is what makes a seeded fit repeatable, also
-    # when a lost partition is computed again. It is cached because MLlib reads it several times.
-    examples = (
-        prepare.transform(labelled)
-        .repartition(_task_count(rows.sparkSession, row_count), ID)
-        .sortWithinPartitions(ID)
-        .select("isfraud", *inputs)
-        .persist()
-    )
-    label = F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES)
-    weight = F.when(is_fraud(), _fraud_weight(row_count, frauds)).otherwise(1).alias("weight")
-    try:
-        fitted = classifier.fit(assemble.transform(examples).select("features", label, weight))
-    finally:
-        examples.unpersist()
+    with Scratch(cells.sparkSession) as scratch:
+        # MLlib reads its input several times.
+        examples = _weighted_examples(cells, inputs, scratch).persist()
+        try:
+            fitted = classifier.fit(assemble.transform(examples))
+        finally:
+            examples.unpersist()
     # A copy sheds the training summary, which holds the session and cannot be sent to executors.
-    return PipelineModel([prepare, assemble, fitted.copy()])
+    return PipelineModel([preparation(spec.features), assemble, fitted.copy()])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -92,6 +86,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def score_cells(model: PipelineModel, cells: DataFrame) -> DataFrame:
+    """Give each cell the score that every one of its rows would get."""
+    _, *after_preparation = model.stages
+    return score(PipelineModel(after_preparation), cells)
+
+
 def needs_history(model: PipelineModel) -> bool:
     """Whether the model has a feature that a row cannot supply on its own."""
     return not set(split_importances(model)) <= set(ROW_FEATURES)
@@ -100,7 +100,7 @@ def needs_history(model: PipelineModel) -> bool:
 def split_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the impurity that the model's splits remove."""
     _, assemble, classifier = model.stages
-    names = (name.removeprefix(_INPUT_PREFIX) for name in assemble.getInputCols())
+    names = (name.removeprefix(INPUT_PREFIX) for name in assemble.getInputCols())
     return dict(zip(names, classifier.featureImportances.toArray().tolist()))
 
 
@@ -122,20 +122,32 @@ def load(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(f"{versions.root.path}/{versions.current['model']}")
 
 
-def _preparation_sql(features: Mapping[str, str]) -> str:
-    """The features, with 0 for any that is null, NaN or infinite, so that no row is lost."""
-    filled = (
-        f"if(abs(double({sql})) < double('inf'), double({sql}), 0D) AS {_INPUT_PREFIX}{name}"
-        for name, sql in features.items()
+def _weighted_examples(cells: DataFrame, inputs: list[str], scratch: Scratch) -> DataFrame:
+    """Each distinct cell with its ``label`` and ``weight``, in a layout that only they decide.
+
+    MLlib draws its random numbers per partition. A fixed layout is what makes a seeded fit the
+    same on any cluster, also when a lost partition is computed again.
+    """
+    distinct, sizes = scratch.store_measured(
+        cells.groupBy("isfraud", *inputs).agg(*rolled_up(ROW_COUNT)),
+        F.count("*").alias("cells"),
+        sum_if(is_fraud(), ROW_COUNT).alias("frauds"),
+        sum_if(~is_fraud(), ROW_COUNT).alias("others"),
+    )
+    if not sizes["cells"]:
+        raise ValueError("There are no labelled rows to train on")
+    class_weight = F.when(is_fraud(), _fraud_weight(sizes["frauds"], sizes["others"])).otherwise(1)
+    return (
+        distinct.repartition(math.ceil(sizes["cells"] / _CELLS_PER_TASK), *inputs)
+        .sortWithinPartitions("isfraud", *inputs)
+        .select(
+            *inputs,
+            F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES),
+            (F.col(ROW_COUNT) * class_weight).alias("weight"),
+        )
     )
-    return f"SELECT *, {', '.join(filled)} FROM __THIS__"
 
 
-def _fraud_weight(rows: int, frauds: int) -> int:
+def _fraud_weight(frauds: int, others: int) -> int:
     """Lift the rare class part of the way to balance. Whole weights sum exactly in any order."""
-    return max(1, round(math.sqrt((rows - frauds) / max(frauds, 1))))
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _MIN_ROWS_PER_TASK)
-    return max(1, busy, rows // _MAX_ROWS_PER_TASK)
+    return max(1, round(math.sqrt(others / max(frauds, 1))))

@@ -8,6 +8,8 @@ from txnlake.functions.predicates import has_step, is_labelled
 # By default a model learns from the first 24 days.
 CUTOFF_STEP = 576
 
+PERIOD = "period"
+
 
 def is_usable() -> Column:
     """A row can be trained or tested on when it has a step and a label of 0 or 1."""
@@ -19,6 +21,12 @@ def period(rows: DataFrame, after: int | None = None, through: int | None = None
     return between_steps(rows.where(is_usable()), after, through)
 
 
+def period_number(*cutoffs: int) -> Column:
+    """A row's ``period``: 0 up to the first cutoff, 1 up to the second, and so on."""
+    passed = ((F.col("step") > cutoff).cast("int") for cutoff in cutoffs)
+    return sum(passed, F.lit(0)).alias(PERIOD)
+
+
 def between_steps(rows: DataFrame, after: int | None, through: int | None) -> DataFrame:
     if after is not None:
         rows = rows.where(F.col("step") > after)

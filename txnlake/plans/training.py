@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
+from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.ml.evaluation import classification_metrics, model_metrics
-from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples, training_examples
+from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples
 from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, ModelSpec
-from txnlake.ml.splits import CUTOFF_STEP, period
+from txnlake.ml.splits import CUTOFF_STEP, PERIOD, period, period_number
 from txnlake.operators.unions import stack
 from txnlake.parallel import side_by_side
 from txnlake.plans.silver import read_silver
-from txnlake.schema import ID
+from txnlake.schema import ID, LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
 
@@ -25,6 +26,8 @@ PREDICTION_COLUMNS = (ID, "isfraud", "fraud_probability", "prediction")
 VALIDATION_START_STEP = 432
 BACKTEST_CUTOFFS = (288, 432, 576)
 
+_UNUSED_BY_MODELS = ("nameorig", "namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class FeatureReport:
@@ -107,7 +110,7 @@ def train_and_test(
     Its test metrics are saved beside it as JSON, and its test scores if a path is given.
     """
     silver = read_silver(spark, silver_path)
-    model = models.fit(training_examples(silver, cutoff_step), ModelSpec(kind))
+    model = models.fit(labelled_examples(silver, through=cutoff_step), ModelSpec(kind))
     test_rows = labelled_examples(silver, after=cutoff_step)
     scores = models.score(model, test_rows).select(*PREDICTION_COLUMNS)
     if test_scores_path:
@@ -129,7 +132,7 @@ def train_on_all(
     """
     silver = read_silver(spark, silver_path)
     if use_history:
-        model = models.fit(training_examples(silver), ModelSpec(kind))
+        model = models.fit(labelled_examples(silver), ModelSpec(kind))
     else:
         model = models.fit(silver, ModelSpec(kind, ROW_FEATURES))
     metrics = {"model_kind": kind, "importances": models.split_importances(model)}
@@ -145,25 +148,28 @@ def select_model(
 ) -> SelectionReport:
     """Choose the kind of model on a validation period, refit it, test it once and save it.
 
-    The test rows play no part in the choice. A tie, or no AUC at all, goes to the forest.
+    The test rows play no part in the choice. A tie, or no AUC at all, goes to the forest. Silver
+    is counted into cells once, and all three fits and evaluations work on those.
     """
+    if train_through >= validate_through:
+        raise ValueError(f"Validation must end after step {train_through}, not {validate_through}")
+    examples = labelled_examples(read_silver(spark, silver_path))
     with Scratch(spark) as scratch:
-        examples = scratch.store(training_examples(read_silver(spark, silver_path)))
-        train = period(examples, through=train_through)
-        validation = period(examples, train_through, validate_through)
-        test = period(examples, after=validate_through)
+        cells = scratch.store(count_cells(examples, period_number(train_through, validate_through)))
+        train, validation, test = (cells.where(F.col(PERIOD) == number) for number in range(3))
 
         def validate(kind: str) -> float | None:
-            candidate = models.fit(train, ModelSpec(kind))
-            return model_metrics(models.score(candidate, validation))["auc_roc"]
+            candidate = models.fit_cells(train, ModelSpec(kind))
+            return model_metrics(models.score_cells(candidate, validation))["auc_roc"]
 
         validation_auc = dict(zip(CLASSIFIERS, side_by_side(spark, validate, CLASSIFIERS)))
         chosen = max(validation_auc, key=lambda kind: validation_auc[kind] or 0.0)
-        model = models.fit(period(examples, through=validate_through), ModelSpec(chosen))
-        metrics = {"model_kind": chosen, **model_metrics(models.score(model, test))}
+        model = models.fit_cells(train.union(validation), ModelSpec(chosen))
+        metrics = {"model_kind": chosen, **model_metrics(models.score_cells(model, test))}
         models.save(spark, model, model_path, metrics)
-        sizes = (rows.count() for rows in (train, validation, test))
-        return SelectionReport(*sizes, validation_auc, chosen, metrics["auc_roc"])
+        rows_per_period = dict(cells.groupBy(PERIOD).sum(ROW_COUNT).collect())
+    sizes = (rows_per_period.get(number, 0) for number in range(3))
+    return SelectionReport(*sizes, validation_auc, chosen, metrics["auc_roc"])
 
 
 def backtest(
@@ -179,8 +185,9 @@ def backtest(
     Stores every score, and a table with one row of metrics per cutoff.
     """
     cutoffs = sorted(set(cutoffs))
+    silver = read_silver(spark, silver_path)
     with Scratch(spark) as scratch:
-        examples = scratch.store(labelled_examples(read_silver(spark, silver_path)))
+        examples = scratch.store(labelled_examples(silver).drop(*_UNUSED_BY_MODELS))
 
         def score_period(cutoff: int, next_cutoff: int | None) -> DataFrame:
             model = models.fit(period(examples, through=cutoff), ModelSpec(kind))
