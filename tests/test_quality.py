@@ -7,7 +7,6 @@ from tests.support import NAN, bronze_rows, raw_rows, silver_rows, stored, value
 from txnlake.operators import quality
 from txnlake.operators.gold import build_gold
 from txnlake.plans import checks, gold
-from txnlake.sources.scratch import Scratch
 
 SOUND_DELIVERY = [{"isfraud": 1}, *[{}] * 199]
 
@@ -22,8 +21,8 @@ def silver(spark):
 
 
 @pytest.fixture(scope="module")
-def sound_gold(spark, silver):
-    return build_gold(silver, Scratch(spark))
+def sound_gold(silver):
+    return build_gold(silver)
 
 
 @pytest.mark.parametrize(

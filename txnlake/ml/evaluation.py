@@ -1,8 +1,7 @@
 """Exact measures of how well a score separates fraud from the rest.
 
 Scores are neither binned nor sampled. Rows are counted per distinct score, which removes any skew,
-and the counts are accumulated in parallel. Where the input has a ``row_count``, as scored cells do,
-each of its rows stands for that many transactions.
+and the counts are accumulated in parallel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.measures import fraud_count, fraud_rate, sum_if, transaction_count
 from txnlake.functions.predicates import is_cash_out, is_fraud, is_labelled, is_transfer
-from txnlake.ml.cells import ROW_COUNT
 from txnlake.ml.models import DECISION_THRESHOLD
 from txnlake.operators.running import accumulate, sum_before
 from txnlake.sources.scratch import Scratch
@@ -21,18 +19,43 @@ def amount_baseline() -> Column:
     return F.when(is_transfer() | is_cash_out(), F.col("amount")).otherwise(0.0)
 
 
-def classification_metrics(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+def classification_metrics(
+    rows: DataFrame,
+    score: Column,
+    threshold: float,
+    scratch: Scratch | None = None,
+    copies: str | None = None,
+) -> DataFrame:
     """One row with confusion counts, precision, recall, F1 and AUC-ROC of the labelled rows.
 
-    A score above ``threshold`` predicts fraud. A ratio whose divisor is 0 is null.
+    A score above ``threshold`` predicts fraud. A ratio whose divisor is 0 is null. ``copies`` names
+    a column that says how many transactions a row stands for.
     """
-    return _metrics(rows, score, threshold, Scratch(rows.sparkSession))
+    scratch = scratch or Scratch(rows.sparkSession)
+    counts, scores = scratch.store_counted(_count_per_score(rows, score, copies))
+    ranked = accumulate(counts, scores, F.col("score"), others_below=sum_before("others"))
+    alerted = F.col("score") > threshold
+    tp, fp = sum_if(alerted, "frauds"), sum_if(alerted, "others")
+    fn, tn = sum_if(~alerted, "frauds"), sum_if(~alerted, "others")
+    # The AUC is the share of (fraud, other) pairs that the fraud wins, ties counting half.
+    wins = F.sum(F.col("frauds") * (F.col("others_below") + F.col("others") / 2))
+    return ranked.agg(
+        tp.alias("true_positives"),
+        fp.alias("false_positives"),
+        fn.alias("false_negatives"),
+        tn.alias("true_negatives"),
+        F.try_divide(tp, tp + fp).alias("fraud_precision"),
+        F.try_divide(tp, tp + fn).alias("fraud_recall"),
+        F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"),
+        F.try_divide(wins, (tp + fn).cast("double") * (fp + tn)).alias("auc_roc"),
+    )
 
 
-def model_metrics(scored: DataFrame) -> dict:
+def model_metrics(scored: DataFrame, copies: str | None = None) -> dict:
     """:func:`classification_metrics` of a model's ``fraud_probability``, as plain values."""
+    probability = F.col("fraud_probability")
     with Scratch(scored.sparkSession) as scratch:
-        metrics = _metrics(scored, F.col("fraud_probability"), DECISION_THRESHOLD, scratch)
+        metrics = classification_metrics(scored, probability, DECISION_THRESHOLD, scratch, copies)
         return metrics.first().asDict()
 
 
@@ -75,30 +98,10 @@ def transfer_threshold_curve(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_per_score(rows: DataFrame, score: Column) -> DataFrame:
-    count = F.col(ROW_COUNT) if ROW_COUNT in rows.columns else F.lit(1)
+def _count_per_score(rows: DataFrame, score: Column, copies: str | None = None) -> DataFrame:
+    count = F.col(copies) if copies else F.lit(1)
     return (
         rows.where(is_labelled())
         .groupBy(F.coalesce(score.cast("double"), F.lit(float("-inf"))).alias("score"))
         .agg(sum_if(is_fraud(), count).alias("frauds"), sum_if(~is_fraud(), count).alias("others"))
     )
-
-
-def _metrics(rows: DataFrame, score: Column, threshold: float, scratch: Scratch) -> DataFrame:
-    counts, scores = scratch.store_counted(_count_per_score(rows, score))
-    ranked = accumulate(counts, scores, F.col("score"), others_below=sum_before("others"))
-    alerted = F.col("score") > threshold
-    tp, fp = sum_if(alerted, "frauds"), sum_if(alerted, "others")
-    fn, tn = sum_if(~alerted, "frauds"), sum_if(~alerted, "others")
-    # The AUC is the share of (fraud, other) pairs that the fraud wins, ties counting half.
-    wins = F.sum(F.col("frauds") * (F.col("others_below") + F.col("others") / 2))
-    return ranked.agg(
-        tp.alias("true_positives"),
-        fp.alias("false_positives"),
-        fn.alias("false_negatives"),
-        tn.alias("true_negatives"),
-        F.try_divide(tp, tp + fp).alias("fraud_precision"),
-        F.try_divide(tp, tp + fn).alias("fraud_recall"),
-        F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"),
-        F.try_divide(wins, (tp + fn).cast("double") * (fp + tn)).alias("auc_roc"),
-    )

@@ -55,7 +55,8 @@ def _losses_without_each_feature(model: PipelineModel, cells: DataFrame) -> Data
         name: F.when(held == name, median).otherwise(F.col(name))
         for name, median in zip(inputs, medians)
     }
-    copies = cells.withColumn("held_input", F.explode(F.lit(["none", *inputs])))
+    variants = ["none", *inputs]
+    copies = cells.withColumn("held_input", F.explode(F.lit(variants)))
     probability = F.col("fraud_probability")
     truth = F.when(is_fraud(), probability).otherwise(1 - probability)
     loss = -F.ln(F.greatest(truth, F.lit(_SMALLEST_PROBABILITY)))
@@ -63,5 +64,5 @@ def _losses_without_each_feature(model: PipelineModel, cells: DataFrame) -> Data
         models.score_cells(model, copies.withColumns(blanked))
         .groupBy(held, "isfraud")
         .agg((F.sum(loss * F.col(ROW_COUNT)) / F.sum(ROW_COUNT)).alias("loss"))
-        .agg(*(F.avg(F.when(held == name, F.col("loss"))).alias(name) for name in ["none", *inputs]))
+        .agg(*(F.avg(F.when(held == name, F.col("loss"))).alias(name) for name in variants))
     )

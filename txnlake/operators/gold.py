@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from txnlake.operators.accounts import TOP_ACCOUNTS, top_accounts
-from txnlake.operators.metrics import DAILY_METRICS_COLUMNS, FRAUD_SUMMARY_COLUMNS, daily_figures
-from txnlake.sources.scratch import Scratch
+from txnlake.operators.metrics import daily_metrics, fraud_summary
 
 
 class Gold(NamedTuple):
@@ -15,11 +14,6 @@ class Gold(NamedTuple):
     top_accounts: DataFrame
 
 
-def build_gold(silver: DataFrame, scratch: Scratch, top_n: int = TOP_ACCOUNTS) -> Gold:
-    """Derive Gold from two narrow scans of Silver: one per day and type, one per sender."""
-    daily = scratch.store(daily_figures(silver))
-    return Gold(
-        daily_metrics=daily.select(*DAILY_METRICS_COLUMNS),
-        fraud_summary=daily.select(*FRAUD_SUMMARY_COLUMNS),
-        top_accounts=top_accounts(silver, top_n),
-    )
+def build_gold(silver: DataFrame, top_n: int = TOP_ACCOUNTS) -> Gold:
+    """What Gold would hold for these Silver rows, without storing anything."""
+    return Gold(daily_metrics(silver), fraud_summary(silver), top_accounts(silver, top_n))

@@ -1,18 +1,18 @@
 """Arranging rows before a write, so that later reads can skip most files."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import column, columns
+from txnlake.functions.predicates import is_one_of
 from txnlake.operators.ranks import with_quantile_ranks
 from txnlake.schema import DAY, Day
 
 _MAX_RANK_BITS = 10
-_TEXT_RANK_BYTES = 6
 
 
 def has_day(rows: DataFrame) -> bool:
@@ -27,8 +27,12 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 def distinct_days(rows: DataFrame) -> set[Day]:
     """The days that occur, which are no more than the partitions of a table of these rows."""
-    dated = rows if DAY in rows.columns else with_day(rows)
-    return {day for [day] in dated.select(DAY).distinct().collect()}
+    return {day for [day] in _dated(rows).select(DAY).distinct().collect()}
+
+
+def on_days(rows: DataFrame, days: Iterable[Day]) -> DataFrame:
+    """The rows of the given days. Of a table partitioned by day, no other day is read."""
+    return _dated(rows).where(is_one_of(DAY, days)).select(columns(rows.columns))
 
 
 def cluster_by_day(rows: DataFrame) -> DataFrame:
@@ -41,7 +45,12 @@ def cluster_by_day(rows: DataFrame) -> DataFrame:
         gathered = with_day(rows).hint("rebalance", DAY)
     else:
         gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY)
-    return gathered.sortWithinPartitions(DAY, *(["type"] if "type" in rows.columns else []))
+    return sort_by_day_and_type(gathered)
+
+
+def sort_by_day_and_type(rows: DataFrame) -> DataFrame:
+    """The order within the files of a table partitioned by day. It takes no shuffle."""
+    return rows.sortWithinPartitions(DAY, *(["type"] if "type" in rows.columns else []))
 
 
 def z_order(
@@ -56,7 +65,7 @@ def z_order(
     if not by:
         raise ValueError("Name at least one column to cluster on")
     bits = min(_MAX_RANK_BITS, 62 // len(by))
-    values = {f"_rank_{axis}": _as_number(rows, name) for axis, name in enumerate(by)}
+    values = {f"_rank_{axis}": column(name) for axis, name in enumerate(by)}
     return (
         with_quantile_ranks(rows, values, 2**bits)
         .withColumn("_cell", _interleave([F.col(rank) for rank in values], bits))
@@ -67,12 +76,8 @@ def z_order(
     )
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does. Text is placed by its leading bytes."""
-    [(_, kind)] = rows.select(column(name)).dtypes
-    if kind != "string":
-        return column(name)
-    return F.conv(F.rpad(F.hex(column(name)), 2 * _TEXT_RANK_BYTES, "0"), 16, 10)
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows if DAY in rows.columns else with_day(rows)
 
 
 def _interleave(ranks: Sequence[Column], bits: int) -> Column:

@@ -1,38 +1,58 @@
-"""Coarse ranks from approximate quantiles, which cost one narrow scan and no sort."""
+"""Coarse ranks from approximate quantiles, which cost a narrow scan and no sort of the table."""
 
-import bisect
-import math
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TEXTS_DRAWN_PER_LEVEL = 20
+
 
 def with_quantile_ranks(rows: DataFrame, values: Mapping[str, Column], levels: int) -> DataFrame:
     """Add a column per value that ranks it from 0 to ``levels - 1``, about equally often each.
 
-    A greater value never gets a lower rank. Null ranks lowest and NaN highest.
+    Values are numbers, timestamps or texts. A greater value never gets a lower rank. Null ranks
+    lowest and NaN highest.
     """
     if levels == 1:
         return rows.withColumns({name: F.lit(0) for name in values})
-    inputs = {f"{name}_value": value.cast("double") for name, value in values.items()}
-    ranked = rows.withColumns(inputs)
+    named = rows.select(*(value.alias(name) for name, value in values.items()))
+    texts = [name for name, kind in named.dtypes if kind == "string"]
+    ranked = rows
+    for name in texts:
+        cuts = _text_cuts(named.select(name), levels)
+        ranked = _with_rank(ranked, name, values[name], cuts, "string")
+    for name, cuts in _number_cuts(named.drop(*texts), levels).items():
+        ranked = _with_rank(ranked, name, values[name].cast("double"), cuts, "double")
+    return ranked
+
+
+def _number_cuts(numbers: DataFrame, levels: int) -> dict[str, list[float]]:
+    """Per column, the values at which each rank above 0 starts."""
+    names = numbers.columns
+    if not names:
+        return {}
+    doubles = numbers.select(*(F.col(name).cast("double") for name in names))
     shares = [level / levels for level in range(1, levels)]
-    quantiles = ranked.approxQuantile(list(inputs), shares, 0.25 / levels)
-    for name, source, cuts in zip(values, inputs, quantiles):
-        ranked = _with_rank(ranked, source, name, cuts)
-    return ranked.drop(*inputs)
-
-
-def _with_rank(rows: DataFrame, source: str, name: str, cuts: Sequence[float]) -> DataFrame:
-    """Rank ``source`` by how many ``cuts`` it has reached. A repeated cut counts once."""
-    # Bucketizer wants at least one finite split, and gives NaN a bucket after the last.
-    starts = sorted({0.0, *filter(math.isfinite, cuts)})
-    top = len(cuts)
-    ranks = [0, *(min(bisect.bisect_left(cuts, start) + 1, top) for start in starts), top]
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *starts, math.inf], inputCol=source, outputCol=name, handleInvalid="keep"
-    )
-    rank = F.get(F.expr(f"array({', '.join(map(str, ranks))})"), F.col(name).cast("int"))
-    return bucketizer.transform(rows).withColumn(name, F.coalesce(rank, F.lit(0)))
+    return dict(zip(names, doubles.approxQuantile(names, shares, 0.25 / levels)))
+
+
+def _text_cuts(texts: DataFrame, levels: int) -> list[str]:
+    """Spark has no quantile sketch for text, so its cuts come from a draw of a fixed size."""
+    draw = texts.dropna().orderBy(F.rand(0)).limit(levels * _TEXTS_DRAWN_PER_LEVEL)
+    drawn = sorted(text for [text] in draw.collect())
+    return [drawn[len(drawn) * level // levels] for level in range(1, levels)] if drawn else []
+
+
+def _with_rank(rows: DataFrame, name: str, value: Column, cuts: Sequence, kind: str) -> DataFrame:
+    """Count the sorted ``cuts`` that ``value`` has reached, by binary search."""
+    # As JSON the cuts reach the JVM in one call, and the optimizer folds them into a constant.
+    starts = F.from_json(F.lit(json.dumps(cuts)), f"array<{kind}>")
+    rank = F.col(name)
+    ranked = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = rank + 2**bit
+        reached = F.get(starts, further - 1) <= value
+        ranked = ranked.withColumn(name, F.when(reached, further).otherwise(rank))
+    return ranked

@@ -96,6 +96,11 @@ class HotKeys:
         )
 
 
+def fits_broadcast(row_bound: int | None) -> bool:
+    """Whether a table that has at most ``row_bound`` rows may be broadcast. None is no bound."""
+    return row_bound is not None and row_bound <= BROADCAST_ROWS
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -113,7 +118,7 @@ def lookup(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how}")
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    if fits_broadcast(table_rows):
         return rows.join(F.broadcast(table), list(on), how)
     hot = hot or HotKeys.find(rows, on)
     if not hot.slices:
@@ -141,7 +146,8 @@ def over_timeline(
         .withColumn(IS_ROW, F.lit(True))
         .unionByName(hot.copy(entries).withColumn(IS_ROW, F.lit(False)), allowMissingColumns=True)
     )
-    added = dict(compute(Window.partitionBy(*hot.on, SLICE)))
+    # Leading with the hash lets the window's sort compare numbers instead of texts.
+    added = dict(compute(Window.partitionBy(F.xxhash64(*hot.on, SLICE), *hot.on, SLICE)))
     kept = columns(absent(rows.columns, added))
     return timeline.withColumns(added).where(IS_ROW).select(*kept, *added)
 

@@ -1,5 +1,6 @@
 """Running independent Spark jobs at the same time, so that one's small stages idle no cluster."""
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,3 +17,8 @@ def side_by_side[T](spark: SparkSession, job: Callable[..., T], *arguments: Iter
             pool.submit(inheritable_thread_target(spark)(job), *own) for own in zip(*arguments)
         ]
         return [call.result() for call in calls]
+
+
+def all_at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Call different jobs side by side and return their results in order."""
+    return side_by_side(spark, operator.call, jobs)

@@ -5,14 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.functions.predicates import is_one_of
 from txnlake.operators import metrics
 from txnlake.operators.accounts import TOP_ACCOUNTS, sent_by_top_accounts, top_accounts
-from txnlake.operators.gold import Gold, build_gold
-from txnlake.operators.layout import cluster_by_day
-from txnlake.parallel import side_by_side
+from txnlake.operators.gold import Gold
+from txnlake.operators.layout import cluster_by_day, on_days
+from txnlake.parallel import all_at_once, side_by_side
 from txnlake.plans.silver import read_silver
-from txnlake.schema import DAY, Day
+from txnlake.schema import Day
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
 
@@ -75,15 +74,32 @@ def store_gold(
     silver: DataFrame, paths: GoldPaths, top_n: int = TOP_ACCOUNTS, notes: dict | None = None
 ) -> Gold:
     """Replace the Gold tables with those of the given Silver rows, and return them as stored."""
+    daily_tables, top = all_at_once(
+        silver.sparkSession,
+        lambda: store_daily_tables(silver, paths.daily_metrics, paths.fraud_summary, notes),
+        lambda: write_table(top_accounts(silver, top_n), paths.top_accounts),
+    )
+    return Gold(*daily_tables, top)
+
+
+def store_daily_tables(
+    silver: DataFrame, daily_metrics_path: str, fraud_summary_path: str, notes: dict | None = None
+) -> list[DataFrame]:
+    """Replace both daily tables from a single scan of Silver, and return them as stored."""
     spark = silver.sparkSession
 
     def store(rows: DataFrame, path: str) -> DataFrame:
-        table, by_day = Table(spark, path), DAY in rows.columns
-        table.replace(cluster_by_day(rows) if by_day else rows, by_day=by_day, notes=notes or {})
+        table = Table(spark, path)
+        table.replace(cluster_by_day(rows), by_day=True, notes=notes or {})
         return table.read()
 
     with Scratch(spark) as scratch:
-        return Gold(*side_by_side(spark, store, build_gold(silver, scratch, top_n), paths))
+        figures = scratch.store(metrics.daily_figures(silver))
+        tables = (
+            figures.select(*metrics.DAILY_METRICS_COLUMNS),
+            figures.select(*metrics.FRAUD_SUMMARY_COLUMNS),
+        )
+        return side_by_side(spark, store, tables, (daily_metrics_path, fraud_summary_path))
 
 
 def refresh_daily_table(
@@ -104,7 +120,7 @@ def refresh_daily_table(
         gold.replace(cluster_by_day(build(silver.read())), by_day=True, notes=_built_from(silver))
         return RefreshReport(None)
     if days:
-        touched = silver.read().where(is_one_of(DAY, days))
+        touched = on_days(silver.read(), days)
         rebuilt = gold.write(cluster_by_day(build(touched)), by_day=True)
         gold.amend(rebuilt, dropping_days=days, notes=_built_from(silver))
     return RefreshReport(sorted(days, key=lambda day: (day is not None, day)))

@@ -1,30 +1,38 @@
 """Upserting into a stored table, writing each new row once and as few old rows as possible."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnlake.functions.predicates import is_one_of
-from txnlake.operators.layout import cluster_by_day, distinct_days, has_day
+from txnlake.operators.layout import (
+    cluster_by_day,
+    distinct_days,
+    has_day,
+    on_days,
+    sort_by_day_and_type,
+)
+from txnlake.operators.skew import fits_broadcast
 from txnlake.operators.upsert import BY_ID, Key, completed_rows, matched_rows, untouched_rows
 from txnlake.schema import DAY, widen
+from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, Written
 
 
 def merge_into(
     table: Table, changes: DataFrame, key: Key = BY_ID, notes: dict | None = None
-) -> int:
-    """Upsert ``changes``, one row per key, into ``table`` and return how many there were.
+) -> Written:
+    """Upsert ``changes``, one row per key, into ``table`` and return the files that hold them.
 
     The changes are written first. The stored rows that they do not replace are written next, and
     both are published together, so a stop at any point leaves the table as it was.
 
-    A new table is partitioned by day. In such a table a scan of the keys finds the days that hold a
-    replaced row, and only those are rewritten. Any other table keeps its layout and is rewritten
-    whole. Changes that lack some of the table's columns are computed twice unless they are stored.
+    A new table is partitioned by day, and later merges rewrite only the days that hold a replaced
+    row. Any other table keeps its layout and is rewritten whole. Changes that lack some of the
+    table's columns are computed twice unless they are stored.
     """
     if not table.exists():
         created = _write(table, changes, has_day(changes))
         table.publish(created, notes=notes)
-        return created.read().count()
+        return created
 
     stored = table.read()
     widen(stored.schema, changes.schema)
@@ -32,16 +40,36 @@ def merge_into(
     # Unless the changes bring it, the day is derived from the step rather than looked up.
     lookup_source = stored if DAY in changes.columns else stored.drop(DAY)
     arrived = _write(table, completed_rows(lookup_source, changes, key), by_day)
-    keys = arrived.read().select(*key.names)
-    if not table.by_day:
-        kept = _write(table, untouched_rows(stored, keys, key), by_day)
-        table.publish(kept, arrived, notes=notes)
-    elif days := distinct_days(matched_rows(stored, keys, key)):
-        kept = _write(table, untouched_rows(stored.where(is_one_of(DAY, days)), keys, key), by_day)
-        table.amend(kept, arrived, dropping_days=days, notes=notes)
+    if table.by_day:
+        _amend_touched_days(table, stored, arrived, key, notes)
     else:
-        table.amend(arrived, notes=notes)
-    return keys.count()
+        kept = _write(table, untouched_rows(stored, arrived.read(), key), by_day)
+        table.publish(kept, arrived, notes=notes)
+    return arrived
+
+
+def _amend_touched_days(
+    table: Table, stored: DataFrame, arrived: Written, key: Key, notes: dict | None
+) -> None:
+    """Add ``arrived`` to the table, and rewrite the days in which it replaces a row.
+
+    A scan of the keys alone finds the replaced rows. Most changes are inserts, so these tend to be
+    few enough to broadcast, and the rest of their days is then copied without any shuffle.
+    """
+    with Scratch(table.spark) as scratch:
+        replaced, replaced_count = scratch.store_counted(
+            matched_rows(stored, arrived.read(), key).select(*sorted({DAY, *key.names}))
+        )
+        if not replaced_count:
+            table.amend(arrived, notes=notes)
+            return
+        days = distinct_days(replaced)
+        touched = on_days(stored, days)
+        if fits_broadcast(replaced_count):
+            kept = sort_by_day_and_type(untouched_rows(touched, F.broadcast(replaced), key))
+        else:
+            kept = cluster_by_day(untouched_rows(touched, replaced, key))
+        table.amend(table.write(kept, by_day=True), arrived, dropping_days=days, notes=notes)
 
 
 def _write(table: Table, rows: DataFrame, by_day: bool) -> Written:

@@ -5,16 +5,15 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.functions.predicates import is_one_of
 from txnlake.ml import models
 from txnlake.ml.features import rows_to_score, with_rolling_count
 from txnlake.operators.cleaning import clean, keep_latest
-from txnlake.operators.layout import distinct_days
+from txnlake.operators.layout import distinct_days, on_days
 from txnlake.operators.upsert import untouched_rows
 from txnlake.plans.merging import merge_into
 from txnlake.plans.silver import read_silver
 from txnlake.plans.training import PREDICTION_COLUMNS
-from txnlake.schema import DAY, LINEAGE_COLUMNS
+from txnlake.schema import LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table
 
@@ -37,10 +36,9 @@ def score_new_transactions(
     arrived = keep_latest(clean(read_table(spark, input_path, "Input table")))
     with Scratch(spark) as scratch:
         new = scratch.store(untouched_rows(arrived, known))
-        if DAY in known.columns:
-            days = distinct_days(new) - {None}
-            known = known.where(is_one_of(DAY, days | {day - 1 for day in days}))
-        return _store_predictions(model, with_rolling_count(new, known), predictions_path)
+        days = distinct_days(new) - {None}
+        recent = on_days(known, days | {day - 1 for day in days})
+        return _store_predictions(model, with_rolling_count(new, recent), predictions_path)
 
 
 def score_silver(
@@ -58,4 +56,4 @@ def score_silver(
 
 def _store_predictions(model: PipelineModel, rows: DataFrame, path: str) -> ScoringReport:
     scored = models.score(model, rows).select(*PREDICTION_COLUMNS, *LINEAGE_COLUMNS, "step")
-    return ScoringReport(merge_into(Table(rows.sparkSession, path), scored))
+    return ScoringReport(merge_into(Table(rows.sparkSession, path), scored).read().count())

@@ -11,10 +11,11 @@ from txnlake.operators import expansion
 from txnlake.operators.accounting import account_for_loads
 from txnlake.operators.cleaning import cast_types, latest_versions
 from txnlake.operators.upsert import require_unique
+from txnlake.parallel import all_at_once
 from txnlake.plans.merging import merge_into
 from txnlake.schema import DAY, LOAD_TIME
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Table, read_table, write_table
+from txnlake.sources.tables import Table, Written, read_table, write_table
 
 _MERGED_THROUGH = "merged_through_micros"
 
@@ -50,32 +51,36 @@ def merge_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> Mer
     so a stop leaves it as it was and a rerun is harmless.
     """
     bronze, silver = read_table(spark, bronze_path, "Bronze"), Table(spark, silver_path)
-    return _report(bronze, merge_into(silver, latest_versions(bronze)), silver)
+    return _report(bronze, merge_into(silver, latest_versions(bronze)))
 
 
 def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
     """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
     verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
-    return _report(verdicts, upsert_rows(silver, latest_versions(verdicts)), silver)
+    return _report(verdicts, upsert_rows(silver, latest_versions(verdicts)))
 
 
-def upsert_rows(silver: Table, changes: DataFrame) -> int:
-    """Upsert any keyed rows and count them. An id that occurs twice raises ``DuplicateKey``."""
+def upsert_rows(silver: Table, changes: DataFrame) -> Written:
+    """Upsert any keyed rows. An id that occurs twice raises ``DuplicateKey``."""
     with Scratch(silver.spark) as scratch:
         stored_changes = scratch.store(changes)
         require_unique(stored_changes)
         return merge_into(silver, stored_changes)
 
 
-def _report(delivered: DataFrame, rows_merged: int, silver: Table) -> MergeReport:
-    sizes = cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete()))
-    rows_read, dropped = sizes.first()
+def _report(delivered: DataFrame, merged: Written) -> MergeReport:
+    (rows_read, dropped), rows_merged, silver_rows = all_at_once(
+        delivered.sparkSession,
+        cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first,
+        lambda: merged.read().count(),
+        lambda: merged.table.read().count(),
+    )
     return MergeReport(
         rows_read=rows_read,
         dropped_missing=dropped,
         removed_duplicates=rows_read - dropped - rows_merged,
         rows_merged=rows_merged,
-        silver_rows=silver.read().count(),
+        silver_rows=silver_rows,
     )
 
 

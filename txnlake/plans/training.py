@@ -160,14 +160,14 @@ def select_model(
 
         def validate(kind: str) -> float | None:
             candidate = models.fit_cells(train, ModelSpec(kind))
-            return model_metrics(models.score_cells(candidate, validation))["auc_roc"]
+            return model_metrics(models.score_cells(candidate, validation), ROW_COUNT)["auc_roc"]
 
         validation_auc = dict(zip(CLASSIFIERS, side_by_side(spark, validate, CLASSIFIERS)))
         chosen = max(validation_auc, key=lambda kind: validation_auc[kind] or 0.0)
         model = models.fit_cells(train.union(validation), ModelSpec(chosen))
-        metrics = {"model_kind": chosen, **model_metrics(models.score_cells(model, test))}
-        models.save(spark, model, model_path, metrics)
+        metrics = model_metrics(models.score_cells(model, test), ROW_COUNT)
         rows_per_period = dict(cells.groupBy(PERIOD).sum(ROW_COUNT).collect())
+    models.save(spark, model, model_path, {"model_kind": chosen, **metrics})
     sizes = (rows_per_period.get(number, 0) for number in range(3))
     return SelectionReport(*sizes, validation_auc, chosen, metrics["auc_roc"])
 
@@ -198,10 +198,11 @@ def backtest(
         periods = side_by_side(spark, score_period, cutoffs, [*cutoffs[1:], None])
         scores = write_table(stack(periods), scores_path)
 
-    def measure(cutoff: int) -> DataFrame:
-        rows = scores.where(F.col("cutoff_step") == cutoff)
-        metrics = classification_metrics(rows, F.col("fraud_probability"), DECISION_THRESHOLD)
-        return metrics.select(F.lit(cutoff).alias("cutoff_step"), "*")
+        def measure(cutoff: int) -> DataFrame:
+            rows = scores.where(F.col("cutoff_step") == cutoff)
+            probability = F.col("fraud_probability")
+            metrics = classification_metrics(rows, probability, DECISION_THRESHOLD, scratch)
+            return metrics.select(F.lit(cutoff).alias("cutoff_step"), "*")
 
-    Table(spark, metrics_path).replace(stack(side_by_side(spark, measure, cutoffs)))
+        Table(spark, metrics_path).replace(stack(side_by_side(spark, measure, cutoffs)))
     return BacktestReport(scores.count())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.predicates import LARGE_TRANSFER_AMOUNT
 from txnlake.ml import evaluation, splits
 from txnlake.ml.importance import rank_features
-from txnlake.plans import scoring, training, workflow
+from txnlake.plans import gold, scoring, training, workflow
 from txnlake.queries import sql
 from txnlake.queries.raw import expansion_size
 from txnlake.queries.workspace import BRONZE, DELIVERY_TIME, SILVER, Workspace, read_input
@@ -17,8 +17,8 @@ from txnlake.schema import ID, LINEAGE_COLUMNS
 def fraud_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: one row per transaction, traceable to the load it came from."""
     work = Workspace(spark, data_dir)
-    work.stored_gold()
     daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
+    gold.store_daily_tables(work.input(SILVER), *daily_tables)
     training.build_features(spark, work.input_path(SILVER), *daily_tables, work.path("features"))
     return work.read("features")
 

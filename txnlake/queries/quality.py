@@ -57,7 +57,8 @@ FROM bronze WHERE ingest_timestamp IS NULL
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold tables, as stored, against their rules on size, sign, means and rates."""
-    return quality.check_gold(Workspace(spark, data_dir).stored_gold())
+    work = Workspace(spark, data_dir)
+    return quality.check_gold(gold.store_gold(work.input(SILVER), work.gold_paths))
 
 
 GOLD_QUALITY_REPORT_SQL = f"""

@@ -17,7 +17,8 @@ from txnlake.streaming.replay import Replay, drain_with_restart
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Bronze table filled from raw files as they land, with each row exactly once."""
     work = Workspace(spark, data_dir)
-    _replay(work, layers.ingest_bronze, [RAW], work.path("bronze"), source_name=DELIVERY_NAME)
+    raw = work.input(RAW)
+    _replay(work, layers.ingest_bronze, [raw], work.path("bronze"), source_name=DELIVERY_NAME)
     return work.read("bronze")
 
 
@@ -25,7 +26,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current from streamed Bronze rows. An older version never replaces a newer."""
     work = Workspace(spark, data_dir)
     silver_path = work.stored_silver()
-    _replay(work, layers.upsert_silver, [BRONZE], silver_path)
+    _replay(work, layers.upsert_silver, [work.input(BRONZE)], silver_path)
     return silver.read_silver(spark, silver_path)
 
 
@@ -37,14 +38,16 @@ STREAM_SILVER_UPSERT_SQL = sql.winners_sql(
 def stream_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed transaction that Silver lacks, once, as it first arrived."""
     work = Workspace(spark, data_dir)
-    _replay(work, layers.emit_new_transactions, [BRONZE], work.input_path(SILVER), work.path("new"))
+    bronze, silver_path = work.input(BRONZE), work.input_path(SILVER)
+    _replay(work, layers.emit_new_transactions, [bronze], silver_path, work.path("new"))
     return work.read("new")
 
 
 def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud per day and type, kept current as Silver rows stream in, however late."""
     work = Workspace(spark, data_dir)
-    _replay(work, layers.maintain_daily_gold, [SILVER], work.path("daily"))
+    rows = work.input(SILVER).select(layers.DAILY_GOLD_INPUT.names)
+    _replay(work, layers.maintain_daily_gold, [rows], work.path("daily"))
     return work.read("daily")
 
 
@@ -54,7 +57,8 @@ STREAM_DAILY_GOLD_SQL = sql.SILVER_DAILY_SQL
 def stream_fraud_share_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud share of raw rows in 24-hour windows every 6 hours, against the expected band."""
     work = Workspace(spark, data_dir)
-    _replay(work, monitors.monitor_fraud_share, [RAW], work.path("windows"))
+    rows = work.input(RAW).select(monitors.FRAUD_SHARE_INPUT.names)
+    _replay(work, monitors.monitor_fraud_share, [rows], work.path("windows"))
     return work.read("windows")
 
 
@@ -72,7 +76,8 @@ GROUP BY window_start
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final alerts for senders with five or more transactions within three hours."""
     work = Workspace(spark, data_dir)
-    _replay(work, monitors.raise_velocity_alerts, [SILVER], work.path("alerts"))
+    rows = work.input(SILVER).select(monitors.VELOCITY_INPUT.names)
+    _replay(work, monitors.raise_velocity_alerts, [rows], work.path("alerts"))
     return work.read("alerts").drop(DAY)
 
 
@@ -88,9 +93,9 @@ QUALIFY window_count >= 5
 def stream_top_account_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed raw rows that one of Silver's top accounts sent, with that account's rank."""
     work = Workspace(spark, data_dir)
-    top_accounts_path = work.gold_paths.top_accounts
+    raw, top_accounts_path = work.input(RAW), work.gold_paths.top_accounts
     gold.publish_top_accounts(spark, work.input_path(SILVER), top_accounts_path)
-    _replay(work, monitors.watch_top_accounts, [RAW], top_accounts_path, work.path("matches"))
+    _replay(work, monitors.watch_top_accounts, [raw], top_accounts_path, work.path("matches"))
     return work.read("matches")
 
 
@@ -107,7 +112,8 @@ FROM raw_transactions r JOIN (
 def stream_verdict_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed verdicts paired with the streamed transaction that they follow within 30 days."""
     work = Workspace(spark, data_dir)
-    _replay(work, monitors.match_verdicts, [SILVER, VERDICTS], work.path("matches"))
+    rows = work.input(SILVER).select(monitors.VERDICT_MATCH_INPUT.names)
+    _replay(work, monitors.match_verdicts, [rows, work.input(VERDICTS)], work.path("matches"))
     return work.read("matches")
 
 
@@ -122,20 +128,21 @@ WHERE epoch_us(v.ingest_timestamp) - epoch_us(s.ingest_timestamp) BETWEEN 0 AND
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete raw row, scored as it arrives by a model that was saved from Silver."""
     work = Workspace(spark, data_dir)
-    training.train_on_all(spark, work.input_path(SILVER), work.path("model"), use_history=False)
-    _replay(work, monitors.score_transactions, [RAW], work.path("model"), work.path("predictions"))
+    raw, model_path = work.input(RAW), work.path("model")
+    training.train_on_all(spark, work.input_path(SILVER), model_path, use_history=False)
+    _replay(work, monitors.score_transactions, [raw], model_path, work.path("predictions"))
     return work.read("predictions")
 
 
 def _replay(
     work: Workspace,
     stream: Callable[..., StreamingQuery],
-    tables: list[str],
+    tables: list[DataFrame],
     *paths: str,
     **options,
 ) -> None:
     """Drain ``stream(spark, *feeds, *paths, run, **options)`` with one feed per input table."""
-    replays = [Replay(work.input(name), work.path(f"feeds/{name}")) for name in tables]
+    replays = [Replay(rows, work.path(f"feed-{number}")) for number, rows in enumerate(tables)]
     feeds = [replay.feed for replay in replays]
     run = StreamRun(work.path("checkpoint"))
     drain_with_restart(lambda: stream(work.spark, *feeds, *paths, run, **options), replays)

@@ -4,8 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators.gold import Gold
-from txnlake.plans.gold import GoldPaths, store_gold
+from txnlake.plans.gold import GoldPaths
 from txnlake.sources.scratch import new_folder
 from txnlake.sources.tables import Table, read_table
 
@@ -63,10 +62,6 @@ class Workspace:
         self.input(BRONZE).write.parquet(self.path("bronze"))
         return self.path("bronze")
 
-    def stored_gold(self) -> Gold:
-        """The Gold tables of the Silver input, as stored at ``gold_paths``."""
-        return store_gold(self.input(SILVER), self.gold_paths)
-
     def csv_sample(self) -> str:
         """The sample's lines as CSV files: a folder per file, with as many parts as it needs."""
         lines = self.input(SAMPLE_LINES).sortWithinPartitions("file_name", "line_id")

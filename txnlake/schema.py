@@ -10,6 +10,7 @@ from pyspark.sql.types import (
 )
 
 ID = "transaction_id"
+ACCOUNT = "account_id"
 DAY = "day_bucket"
 LOAD_TIME = "ingest_timestamp"
 LOAD_SOURCE = "source_file"
@@ -45,13 +46,14 @@ BRONZE_SCHEMA = StructType(
 
 SILVER_SCHEMA = StructType([StructField(ID, StringType()), *BRONZE_SCHEMA])
 
+
+def schema_of(*names: str) -> StructType:
+    """The schema of a table that has only some of Silver's columns."""
+    return StructType([SILVER_SCHEMA[name] for name in names])
+
+
 # The outcome of a fraud review: enough columns to identify the transaction, and its new label.
-VERDICT_SCHEMA = StructType(
-    [
-        BRONZE_SCHEMA[name]
-        for name in ("nameorig", "namedest", "step", "amount", "type", "isfraud", LOAD_TIME)
-    ]
-)
+VERDICT_SCHEMA = schema_of("nameorig", "namedest", "step", "amount", "type", "isfraud", LOAD_TIME)
 
 
 class SchemaConflict(ValueError):

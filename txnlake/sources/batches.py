@@ -1,12 +1,14 @@
 """Writing a large table in numbered batches that survive a stop."""
 
+import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txnlake.sources.tables import Table
+from txnlake.parallel import MAX_CONCURRENT_JOBS, side_by_side
+from txnlake.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +52,12 @@ def write_in_batches(
     neither loses nor doubles rows. Under other settings the run starts afresh, and its first batch
     replaces the earlier output. ``after_write`` is called between a batch's write and its record;
     if it raises, the batch does not count.
+
+    A few batches are written at a time, since one rarely fills a cluster, and recorded in order.
     """
     resumed = table.notes.get("settings") == settings
     finished = table.notes["finished_batches"] if resumed else 0
-    for batch in batches[finished:]:
-        written = table.write(rows_of(batch))
+    for batch, written in _write_ahead(table, batches[finished:], rows_of):
         if after_write:
             after_write(batch)
         progress = {"settings": settings, "finished_batches": batch.number + 1}
@@ -62,3 +65,11 @@ def write_in_batches(
         record(written, notes=progress)
         log.info("Finished batch %d of %d in %s", batch.number + 1, len(batches), table.path)
     return BatchProgress(written=len(batches) - finished, skipped=finished)
+
+
+def _write_ahead(
+    table: Table, batches: list[Batch], rows_of: Callable[[Batch], DataFrame]
+) -> Iterator[tuple[Batch, Written]]:
+    for wave in itertools.batched(batches, MAX_CONCURRENT_JOBS):
+        written = side_by_side(table.spark, lambda batch: table.write(rows_of(batch)), wave)
+        yield from zip(wave, written)

@@ -33,7 +33,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The new or changed rows of one micro-batch. After a stop it may be handed over again."""
+    """The rows of one micro-batch. After a stop they may be handed over again."""
 
     spark: SparkSession
     rows: DataFrame
@@ -77,10 +77,21 @@ class StreamRun:
         """Append to a Parquet folder exactly once: Spark's sink log hides any repeated write."""
         return self._start(rows.writeStream.format("parquet").option("path", path))
 
+    def keep_current(self, totals: DataFrame, path: str) -> StreamingQuery:
+        """Replace a table with all of an aggregate after each micro-batch, which is safe to repeat.
+
+        Meant for totals per day or window, whose number does not grow with the rows behind them.
+        """
+
+        def replace(all_totals: DataFrame, _number: int) -> None:
+            Table(all_totals.sparkSession, path).replace(all_totals)
+
+        return self._start(totals.writeStream.outputMode("complete").foreachBatch(replace))
+
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[MicroBatch], None]
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``apply``. Of an aggregate, it holds the groups that changed."""
+        """Hand each micro-batch to ``apply``, which must be safe to repeat."""
         # Tables are read with the caller's session: the stream's may have adaptive execution off.
         spark = rows.sparkSession
 
@@ -88,7 +99,7 @@ class StreamRun:
             with Scratch(spark) as scratch:
                 apply(MicroBatch(spark, batch_rows, number, self.checkpoint_path, scratch))
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_with_scratch))
+        return self._start(rows.writeStream.foreachBatch(apply_with_scratch))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

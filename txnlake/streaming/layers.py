@@ -4,13 +4,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.operators.cleaning import latest_versions, stamp_lineage
-from txnlake.operators.metrics import DAILY_KEYS, daily_figures
-from txnlake.operators.upsert import Key, matched_rows, newer_rows, untouched_rows
+from txnlake.operators.metrics import daily_figures
+from txnlake.operators.upsert import matched_rows, newer_rows, untouched_rows
 from txnlake.plans.merging import merge_into
 from txnlake.plans.silver import read_silver
-from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, SILVER_SCHEMA
+from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, schema_of
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
+DAILY_GOLD_INPUT = schema_of("step", "type", "amount", "isfraud")
+
 
 def ingest_bronze(
     spark: SparkSession, raw: Feed, bronze_path: str, run: StreamRun, source_name: str | None = None
@@ -63,12 +65,8 @@ def emit_new_transactions(
 def maintain_daily_gold(
     spark: SparkSession, silver: Feed, gold_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep volume and fraud per day and type current, rewriting only the days a batch touches.
+    """Keep volume and fraud per day and type current. The state is one entry per day and type.
 
     Every streamed row counts, so the feed must bring each transaction once.
     """
-
-    def update(batch: MicroBatch) -> None:
-        merge_into(batch.table(gold_path), batch.rows, Key(DAILY_KEYS, nulls_match=True))
-
-    return run.for_each_batch(daily_figures(silver.read(spark, SILVER_SCHEMA)), update)
+    return run.keep_current(daily_figures(silver.read(spark, DAILY_GOLD_INPUT)), gold_path)

@@ -10,23 +10,20 @@ from txnlake.ml import models
 from txnlake.operators.accounts import TOP_ACCOUNTS, largest, with_volume_rank
 from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
 from txnlake.operators.cleaning import clean, drop_incomplete
-from txnlake.operators.layout import cluster_by_day, distinct_days
+from txnlake.operators.layout import cluster_by_day, distinct_days, on_days
 from txnlake.operators.quality import FRAUD_SHARE_BAND
 from txnlake.operators.skew import HotKeys, lookup
 from txnlake.operators.upsert import Key
 from txnlake.plans.merging import merge_into
-from txnlake.schema import (
-    DAY,
-    ID,
-    LOAD_TIME,
-    RAW_COLUMNS,
-    RAW_SCHEMA,
-    SILVER_SCHEMA,
-    VERDICT_SCHEMA,
-)
+from txnlake.schema import DAY, ID, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA, VERDICT_SCHEMA, schema_of
 from txnlake.sources.tables import read_table
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
+# The columns that these streams read of the files in their feed.
+FRAUD_SHARE_INPUT = schema_of("step", "isfraud")
+VELOCITY_INPUT = schema_of("nameorig", "step", "amount")
+VERDICT_MATCH_INPUT = schema_of(ID, "isfraud", LOAD_TIME)
+
 
 def monitor_fraud_share(
     spark: SparkSession,
@@ -40,7 +37,7 @@ def monitor_fraud_share(
 ) -> StreamingQuery:
     """Keep the fraud share of every sliding window, and whether it lies in the expected band."""
     windows = (
-        raw.read(spark, RAW_SCHEMA)
+        raw.read(spark, FRAUD_SHARE_INPUT)
         .where(has_step())
         .withColumn("window_start", F.explode(window_starts(window_hours, slide_hours)))
         .groupBy("window_start")
@@ -48,11 +45,7 @@ def monitor_fraud_share(
         .withColumn("fraud_share", F.col("fraud_count") / F.col("row_count"))
         .withColumn("within_band", F.col("fraud_share").between(min_fraud_share, max_fraud_share))
     )
-
-    def update(batch: MicroBatch) -> None:
-        merge_into(batch.table(windows_path), batch.rows, Key(("window_start",)))
-
-    return run.for_each_batch(windows, update)
+    return run.keep_current(windows, windows_path)
 
 
 def raise_velocity_alerts(
@@ -80,7 +73,7 @@ def raise_velocity_alerts(
         # A row counts in windows up to the next day, and a window looks back into the day before.
         days = {day + ahead for day in distinct_days(arrived) for ahead in (0, 1)}
         alerts = (
-            hourly.where(is_one_of(DAY, days | {day - 1 for day in days}))
+            on_days(hourly, days | {day - 1 for day in days})
             .join(arrived.select("nameorig"), "nameorig", "left_semi")
             .groupBy(DAY, "nameorig", "step")
             .agg(
@@ -92,8 +85,7 @@ def raise_velocity_alerts(
         )
         merge_into(batch.table(alerts_path), alerts, Key(("nameorig", "step")))
 
-    sent = silver.read(spark, SILVER_SCHEMA).select("nameorig", "step", "amount")
-    return run.for_each_batch(sent, update)
+    return run.for_each_batch(silver.read(spark, VELOCITY_INPUT), update)
 
 
 def watch_top_accounts(
@@ -142,7 +134,7 @@ def match_verdicts(
         )
         batch.append_once(batch.table(output_path), pairs)
 
-    loaded = events(silver.read(spark, SILVER_SCHEMA), is_verdict=False)
+    loaded = events(silver.read(spark, VERDICT_MATCH_INPUT), is_verdict=False)
     reviewed = events(clean(verdicts.read(spark, VERDICT_SCHEMA)), is_verdict=True)
     return run.for_each_batch(loaded.union(reviewed), emit)
 
