@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import april, bronze_rows, data_files, raw_rows, silver_rows, stored, values
-from txnlake.operators.upsert import DuplicateKey
+from txnlake.operators.cleaning import latest_versions
+from txnlake.operators.upsert import BY_CONTENT, BY_ID, DuplicateKey
 from txnlake.plans import bronze, gold, layout, silver
 from txnlake.schema import DAY, SchemaConflict
 from txnlake.sources.tables import Table, read_table
@@ -61,6 +62,14 @@ def test_a_retry_completes_a_load_that_was_half_appended(spark, at):
     assert values(read_table(spark, at("bronze")), "step") == [1, 1, 2]
 
 
+def test_deliveries_may_spell_their_columns_in_any_case(spark, at):
+    mixed_case = raw_rows(spark, {}, {"step": 2}).withColumnRenamed("nameorig", "nameOrig")
+    for name, rows in (("mixed", mixed_case), ("lower", raw_rows(spark, {}))):
+        bronze.ingest(spark, stored(rows, at(name)), at("bronze"))
+    silver.merge_bronze(spark, at("bronze"), at("silver"))
+    assert values(read_table(spark, at("silver")), "nameorig", "step") == [("C1", 1), ("C1", 2)]
+
+
 def test_loads_without_lineage_are_not_appended(spark, at):
     with pytest.raises(ValueError, match="ingest them as a raw delivery"):
         bronze.append_loads(spark, stored(raw_rows(spark, {}), at("raw")), at("bronze"))
@@ -86,7 +95,7 @@ def test_merges_insert_update_and_report(spark, at, merge):
     ]
 
 
-def test_a_merge_rewrites_only_the_days_that_hold_a_replaced_row(spark, at, merge):
+def test_a_merge_rewrites_only_the_days_that_hold_a_replaced_row(spark, at, merge, at_any_size):
     merge({"step": 1}, {"step": 25}, {"step": 49}, {"step": 50})
     before = set(Table(spark, at("silver")).current_folders())
     merge({"step": 26}, {"step": 49, "isfraud": 1})
@@ -95,6 +104,46 @@ def test_a_merge_rewrites_only_the_days_that_hold_a_replaced_row(spark, at, merg
     assert values(table.read(), "step", "isfraud") == [(1, 0), (25, 0), (26, 0), (49, 1), (50, 0)]
 
 
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ({"step": None, "namedest": "48"}, {"step": 48, "namedest": None}),
+        ({"step": -48, "namedest": "M|"}, {"step": None, "namedest": "M|||-48"}),
+    ],
+)
+def test_rows_with_one_key_text_are_one_transaction_on_any_day(spark, at, merge, first, second):
+    merge(first)
+    merge(second)
+    assert values(read_table(spark, at("silver")), "step") == [second["step"]]
+
+
+def test_a_merge_does_not_open_the_days_that_cannot_hold_its_rows(spark, at, merge):
+    merge({"step": 1}, {"step": 25})
+    [other_day] = (file for file in data_files(at("silver")) if f"{DAY}=0" in str(file))
+    content = other_day.read_bytes()
+    # Deliberately corrupted for the test, so that any attempt to read the file fails.
+    other_day.write_bytes(bytes(len(content)))
+    relabelled = latest_versions(bronze_rows(spark, {"step": 25, "isfraud": 1}))
+    silver.merge_transactions(Table(spark, at("silver")), relabelled)
+    silver.upsert_rows(Table(spark, at("silver")), relabelled.drop("oldbalanceorg"))
+    other_day.write_bytes(content)
+    rows = read_table(spark, at("silver"))
+    assert values(rows, "step", "isfraud", "oldbalanceorg") == [(1, 0, 500.0), (25, 1, 500.0)]
+
+
+def test_a_row_stored_under_the_id_of_another_day_is_still_found(spark, at, merge):
+    merge({"step": 1})
+    moved = read_table(spark, at("silver")).selectExpr("transaction_id", "99 AS step")
+    silver.upsert_rows(Table(spark, at("silver")), moved)
+    assert silver.merge_key(Table(spark, at("silver"))) is BY_ID
+    assert silver.verify_ids(spark, at("silver")).foreign_ids == 1
+
+    merge({"step": 1, "isfraud": 1})
+    assert values(read_table(spark, at("silver")), "step", "isfraud") == [(1, 1)]
+    assert silver.verify_ids(spark, at("silver")).foreign_ids == 0
+    assert silver.merge_key(Table(spark, at("silver"))) is BY_CONTENT
+
+
 def test_a_row_is_replaced_even_if_its_new_version_falls_on_another_day(spark, at, merge):
     # Both rows have the key text C1||48||100.0.
     merge({"step": 48, "namedest": None})

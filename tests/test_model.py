@@ -20,6 +20,7 @@ from tests.support import (
     values,
 )
 from txnlake.ml import evaluation, features, models
+from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.operators.cleaning import clean
 from txnlake.plans import scoring, training
 from txnlake.queries import fraud_model
@@ -195,6 +196,23 @@ def test_features_ignore_the_same_and_later_hours_but_count_unlabelled_rows(spar
         assert values(examples.where(f"{ID} = 't2'"), "rolling_count") == [1]
 
 
+def test_cells_count_every_labelled_row_and_do_not_grow_with_copies(spark):
+    odd = [{"amount": float("inf")}, {"oldbalanceorg": NAN}, {"step": None, "type": "?"}]
+    rows = [{}, {"amount": 101.0}, {"amount": -100.0}, {"isfraud": 1}, *odd, {"isfraud": None}]
+    for copies in (1, 50):
+        counted = count_cells(silver_rows(spark, *rows * copies), features=features.ROW_FEATURES)
+        assert values(counted, ROW_COUNT) == [copies] * 5 + [2 * copies]
+        assert counted.dropna().count() == 6
+
+
+def test_scored_cells_give_the_metrics_of_their_rows(spark, small_dir, trained):
+    folder, report = trained
+    cells = count_cells(features.labelled_examples(read_input(spark, small_dir, SILVER), after=576))
+    scored = models.score_cells(models.load(spark, f"{folder}/model"), cells)
+    for name, value in evaluation.model_metrics(scored, ROW_COUNT).items():
+        assert value == pytest.approx(report.metrics[name])
+
+
 def test_the_area_under_the_curve_agrees_with_mllib(spark, at_any_size):
     numbers = range(200)
     rows = columns_frame(

@@ -52,6 +52,7 @@ STATEMENTS = {
     audits.fraud_lineage_trace: audits.FRAUD_LINEAGE_TRACE_SQL,
     audits.review_outcomes: audits.REVIEW_OUTCOMES_SQL,
     reports.daily_metrics: reports.DAILY_METRICS_SQL,
+    reports.fraud_summary: reports.FRAUD_SUMMARY_SQL,
     reports.fraud_summary_from_bronze: reports.FRAUD_SUMMARY_FROM_BRONZE_SQL,
     reports.fraud_by_hour: reports.FRAUD_BY_HOUR_SQL,
     reports.fraud_by_channel: reports.FRAUD_BY_CHANNEL_SQL,

@@ -88,6 +88,14 @@ def test_quantile_ranks_never_fall_and_use_the_whole_scale(spark):
     assert len(set(ranks)) >= 6
 
 
+def test_texts_are_ranked_whole_however_much_of_them_is_the_same(spark):
+    texts = [None, "", *(f"{'landing/' * 40}{n:02d}" for n in range(96)), 'Ｍ"\\', "😀"]
+    rows = columns_frame(spark, n=list(range(100)), text=texts)
+    ranked = with_quantile_ranks(rows, {"rank": F.col("text")}, 8)
+    ranks = [rank for _, rank in values(ranked, "n", "rank")]
+    assert ranks == sorted(ranks) and all(11 <= ranks.count(rank) <= 14 for rank in range(8))
+
+
 def test_copies_of_a_row_get_positions_of_their_own(spark, at_any_size):
     texts = ["hot"] * 23 + [None] * 3 + [str(n) for n in range(30)]
     with Scratch(spark) as scratch:

@@ -86,6 +86,12 @@ def test_an_append_may_add_a_column_but_not_change_a_type(spark, at, create):
     assert files.items() <= data_files(at("table")).items()
 
 
+def test_a_folder_with_a_delta_log_is_never_read_as_plain_parquet(spark, at):
+    Path(stored(columns_frame(spark, n=[1]), at("table")), "_delta_log").mkdir()
+    with pytest.raises(Exception, match="(?i)delta"):
+        read_table(spark, at("table"))
+
+
 def test_a_json_file_is_never_overwritten(spark, at):
     folder = Folder(spark, at("records"))
     folder.write_json("a.json", {"n": 1})

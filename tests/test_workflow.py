@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import april, raw_rows, stored, values
+from tests.support import april, bronze_rows, raw_rows, stored, values
 from txnlake import cli
 from txnlake.plans import silver, workflow
+from txnlake.schema import VERDICT_SCHEMA
 from txnlake.sources.tables import read_table
 
 
@@ -33,6 +34,26 @@ def test_a_failed_run_restarts_at_its_stage_and_loads_nothing_twice(spark, at, d
     assert values(fraud, "day_bucket", "transaction_count", "fraud_count") == [(0, 1, 0), (1, 1, 1)]
 
 
+def test_a_run_merges_its_own_load_and_so_leaves_earlier_verdicts_alone(spark, at):
+    lake = workflow.Lake(at("lake"))
+    workflow.raw_to_gold(spark, stored(raw_rows(spark, {}), at("first")), at("lake"), april(1))
+    verdict = bronze_rows(spark, {"isfraud": 1}).select(VERDICT_SCHEMA.names)
+    silver.apply_verdicts(spark, stored(verdict, at("verdicts")), lake.silver)
+
+    second = stored(raw_rows(spark, {"step": 2}), at("second"))
+    report = workflow.raw_to_gold(spark, second, at("lake"), april(2))
+    assert report.stages["silver"]["rows_read"] == 1
+    assert values(read_table(spark, lake.silver), "step", "isfraud") == [(1, 1), (2, 0)]
+
+
+def test_a_backdated_load_is_merged_but_does_not_beat_a_later_one(spark, at):
+    for day, rows in ((5, [{"isfraud": 1}]), (3, [{}, {"step": 2}])):
+        path = stored(raw_rows(spark, *rows), at(f"raw-{day}"))
+        workflow.raw_to_gold(spark, path, at("lake"), april(day), stop_after="silver")
+    merged = read_table(spark, workflow.Lake(at("lake")).silver)
+    assert values(merged, "step", "isfraud") == [(1, 1), (2, 0)]
+
+
 def test_an_unknown_stage_is_refused(spark, at, delivery):
     with pytest.raises(ValueError, match="the stages are"):
         workflow.raw_to_gold(spark, delivery, at("lake"), april(1), stop_after="platinum")

@@ -61,6 +61,7 @@ COMMANDS = {
     "merge": silver.merge_bronze,
     "merge-new-loads": silver.merge_new_loads,
     "apply-verdicts": silver.apply_verdicts,
+    "verify-ids": silver.verify_ids,
     "dev-sample": silver.cut_dev_sample,
     "publish-gold": gold.publish_gold,
     "refresh-gold": gold.refresh_daily_table,
@@ -117,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnlake", description="Jobs on tables of transactions.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()

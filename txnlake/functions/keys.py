@@ -1,5 +1,7 @@
 """The content key that identifies a transaction across deliveries."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,14 @@ def transaction_id(text: Column | None = None) -> Column:
     amount makes a new transaction.
     """
     return F.sha2(key_text() if text is None else text, 256)
+
+
+def step_in_key() -> Column:
+    """The step that any row with this row's id has, unless it has none.
+
+    That is the row's own step if it has one. Otherwise another field may stand where the step
+    would: ``C17||48||100.0`` is both a payment to "48" and one to nobody at step 48.
+    """
+    separator = re.escape(KEY_SEPARATOR)
+    before_amount = F.regexp_extract(key_text(), rf"{separator}(-?[0-9]+){separator}[^|]+\z", 1)
+    return F.coalesce("step", before_amount.try_cast("int"))

@@ -8,6 +8,7 @@ from txnlake.functions.measures import or_zero, sum_if
 from txnlake.functions.predicates import is_incomplete
 from txnlake.operators.cleaning import cast_types
 from txnlake.operators.running import accumulate, sum_before
+from txnlake.operators.upsert import BY_ID, Key, candidate_rows
 from txnlake.schema import ID, LOAD_TIME, RAW_COLUMNS
 from txnlake.sources.scratch import Scratch
 
@@ -47,13 +48,16 @@ def account_for_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def account_for_loads(silver: DataFrame, bronze: DataFrame, scratch: Scratch) -> DataFrame:
+def account_for_loads(
+    silver: DataFrame, bronze: DataFrame, scratch: Scratch, key: Key = BY_ID
+) -> DataFrame:
     """One row per load, counted as if the loads were merged one by one, oldest first.
 
     No loop is needed: a transaction is inserted by the first load that brings it, unless Silver
     has it already, and every other load that brings it updates it.
     """
-    deliveries = scratch.store(cast_types(bronze).groupBy(LOAD_TIME, _id_if_complete()).count())
+    typed = cast_types(bronze)
+    deliveries = scratch.store(typed.groupBy(LOAD_TIME, _id_if_complete()).count())
     per_load = deliveries.groupBy(LOAD_TIME).agg(
         F.sum("count").alias("rows_read"),
         sum_if(F.col(ID).isNull(), "count").alias("dropped_missing"),
@@ -63,7 +67,7 @@ def account_for_loads(silver: DataFrame, bronze: DataFrame, scratch: Scratch) ->
         deliveries.where(F.col(ID).isNotNull())
         .groupBy(ID)
         .agg(F.min(LOAD_TIME).alias(LOAD_TIME))
-        .join(silver.select(ID), ID, "left_anti")
+        .join(candidate_rows(silver, typed, key).select(ID), ID, "left_anti")
         .groupBy(LOAD_TIME)
         .agg(F.count("*").alias("rows_inserted"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
-from txnlake.functions.keys import key_text, transaction_id
+from txnlake.functions.keys import KEY_FIELDS, key_text, transaction_id
 from txnlake.functions.names import absent, columns
 from txnlake.functions.numbers import parse_double, parse_int
 from txnlake.functions.predicates import is_incomplete
@@ -53,6 +53,13 @@ def with_transaction_id(rows: DataFrame) -> DataFrame:
     return rows.select(transaction_id().alias(ID), *columns(absent(rows.columns, [ID])))
 
 
+def rows_with_foreign_ids(rows: DataFrame) -> DataFrame:
+    """The rows whose id does not follow from their content; all of them if a field is absent."""
+    if absent(KEY_FIELDS, rows.columns):
+        return rows
+    return rows.where(~F.col(ID).eqNullSafe(transaction_id()))
+
+
 def clean(rows: DataFrame) -> DataFrame:
     """Cast, drop and key. Casting comes first, so that an unreadable amount is dropped too."""
     return with_transaction_id(drop_incomplete(cast_types(rows)))

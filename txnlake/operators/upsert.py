@@ -2,13 +2,16 @@
 
 import functools
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.keys import step_in_key
 from txnlake.functions.names import absent, columns
 from txnlake.operators.cleaning import version_order
+from txnlake.operators.layout import distinct_days, on_days
 from txnlake.schema import ID
 
 
@@ -18,10 +21,14 @@ class DuplicateKey(ValueError):
 
 @dataclass(frozen=True)
 class Key:
-    """The columns that identify a row. As in SQL, null matches nothing unless ``nulls_match``."""
+    """The columns that identify a row. As in SQL, null matches nothing unless ``nulls_match``.
+
+    If all rows with one key have the same step or none, ``step`` gives that step for a source row.
+    """
 
     names: tuple[str, ...]
     nulls_match: bool = False
+    step: Callable[[], Column] | None = None
 
     def renamed(self) -> list[Column]:
         """The key's columns under the names that they take on the right side of a join."""
@@ -33,7 +40,9 @@ class Key:
         return functools.reduce(operator.and_, pairs)
 
 
+# Matching on the id, whatever it is, and on an id that is known to hash the row's own fields.
 BY_ID = Key((ID,))
+BY_CONTENT = Key((ID,), step=step_in_key)
 
 
 def require_unique(source: DataFrame, key: Key = BY_ID) -> None:
@@ -55,6 +64,13 @@ def upsert(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
     return untouched_rows(target, source, key).unionByName(arriving, allowMissingColumns=True)
 
 
+def candidate_rows(target: DataFrame, source: DataFrame, key: Key) -> DataFrame:
+    """The days of the target on which ``source`` can match a row; all, unless the key tells."""
+    if key.step is None:
+        return target
+    return on_days(target, distinct_days(source.select(key.step().alias("step"))) | {None})
+
+
 def matched_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
     """The target rows that an upsert of ``source`` replaces."""
     return target.join(source.select(key.renamed()), key.matches(), "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.names import absent
 from txnlake.operators.layout import (
     cluster_by_day,
     distinct_days,
@@ -11,7 +12,14 @@ from txnlake.operators.layout import (
     sort_by_day_and_type,
 )
 from txnlake.operators.skew import fits_broadcast
-from txnlake.operators.upsert import BY_ID, Key, completed_rows, matched_rows, untouched_rows
+from txnlake.operators.upsert import (
+    BY_ID,
+    Key,
+    candidate_rows,
+    completed_rows,
+    matched_rows,
+    untouched_rows,
+)
 from txnlake.schema import DAY, widen
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, Written
@@ -37,9 +45,7 @@ def merge_into(
     stored = table.read()
     widen(stored.schema, changes.schema)
     by_day = DAY in stored.columns
-    # Unless the changes bring it, the day is derived from the step rather than looked up.
-    lookup_source = stored if DAY in changes.columns else stored.drop(DAY)
-    arrived = _write(table, completed_rows(lookup_source, changes, key), by_day)
+    arrived = _write(table, _with_stored_columns(stored, changes, key), by_day)
     if table.by_day:
         _amend_touched_days(table, stored, arrived, key, notes)
     else:
@@ -48,6 +54,13 @@ def merge_into(
     return arrived
 
 
+def _with_stored_columns(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
+    """Give the changes the columns that they lack, but for the day, which follows from the step."""
+    if not absent(stored.columns, [*changes.columns, DAY]):
+        return changes
+    return completed_rows(candidate_rows(stored, changes, key).drop(DAY), changes, key)
+
+
 def _amend_touched_days(
     table: Table, stored: DataFrame, arrived: Written, key: Key, notes: dict | None
 ) -> None:
@@ -56,10 +69,10 @@ def _amend_touched_days(
     A scan of the keys alone finds the replaced rows. Most changes are inserts, so these tend to be
     few enough to broadcast, and the rest of their days is then copied without any shuffle.
     """
+    changes = arrived.read()
+    matched = matched_rows(candidate_rows(stored, changes, key), changes, key)
     with Scratch(table.spark) as scratch:
-        replaced, replaced_count = scratch.store_counted(
-            matched_rows(stored, arrived.read(), key).select(*sorted({DAY, *key.names}))
-        )
+        replaced, replaced_count = scratch.store_counted(matched.select(sorted({DAY, *key.names})))
         if not replaced_count:
             table.amend(arrived, notes=notes)
             return

@@ -1,23 +1,28 @@
-"""Silver: one clean, typed row per transaction, partitioned by day and kept current by upserts."""
+"""Silver: one clean, typed row per transaction, partitioned by day and kept current by upserts.
+
+Two notes, published together with Silver's rows, keep the cost of a merge in proportion to the
+delivery rather than to the table: up to which load each Bronze table has been merged, and whether
+every stored id is known to be that of its row's content.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_incomplete
 from txnlake.operators import expansion
 from txnlake.operators.accounting import account_for_loads
-from txnlake.operators.cleaning import cast_types, latest_versions
-from txnlake.operators.upsert import require_unique
-from txnlake.parallel import all_at_once
+from txnlake.operators.cleaning import cast_types, latest_versions, rows_with_foreign_ids
+from txnlake.operators.upsert import BY_CONTENT, BY_ID, Key, require_unique
+from txnlake.parallel import side_by_side
 from txnlake.plans.merging import merge_into
 from txnlake.schema import DAY, LOAD_TIME
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, Written, read_table, write_table
 
-_MERGED_THROUGH = "merged_through_micros"
+_IDS_FROM_CONTENT = "ids_from_content"
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,11 @@ class IncrementalReport:
     loads_merged: int
 
 
+@dataclass(frozen=True)
+class IdReport:
+    foreign_ids: int
+
+
 @dataclass(frozen=True)
 class SampleReport:
     sample_rows: int
@@ -44,44 +54,22 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_table(spark, silver_path, "Silver").drop(DAY)
 
 
-def merge_bronze(spark: SparkSession, bronze_path: str, silver_path: str) -> MergeReport:
+def merge_bronze(
+    spark: SparkSession, bronze_path: str, silver_path: str, since: datetime | None = None
+) -> MergeReport:
     """Clean, key and deduplicate Bronze, then upsert it into Silver, or create Silver from it.
 
     Columns that only Bronze has are added to Silver. Silver changes in one step at the very end,
-    so a stop leaves it as it was and a rerun is harmless.
+    so a stop leaves it as it was and a rerun is harmless. With ``since``, the loads before that
+    time which Silver has already taken are not merged again.
     """
-    bronze, silver = read_table(spark, bronze_path, "Bronze"), Table(spark, silver_path)
-    return _report(bronze, merge_into(silver, latest_versions(bronze)))
-
-
-def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
-    """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
-    verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
-    return _report(verdicts, upsert_rows(silver, latest_versions(verdicts)))
-
-
-def upsert_rows(silver: Table, changes: DataFrame) -> Written:
-    """Upsert any keyed rows. An id that occurs twice raises ``DuplicateKey``."""
-    with Scratch(silver.spark) as scratch:
-        stored_changes = scratch.store(changes)
-        require_unique(stored_changes)
-        return merge_into(silver, stored_changes)
-
-
-def _report(delivered: DataFrame, merged: Written) -> MergeReport:
-    (rows_read, dropped), rows_merged, silver_rows = all_at_once(
-        delivered.sparkSession,
-        cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first,
-        lambda: merged.read().count(),
-        lambda: merged.table.read().count(),
-    )
-    return MergeReport(
-        rows_read=rows_read,
-        dropped_missing=dropped,
-        removed_duplicates=rows_read - dropped - rows_merged,
-        rows_merged=rows_merged,
-        silver_rows=silver_rows,
-    )
+    bronze, silver = Table(spark, bronze_path, "Bronze"), Table(spark, silver_path)
+    delivered = bronze.read()
+    if since is not None:
+        delivered = delivered.where(_is_new(bronze, silver) | (F.col(LOAD_TIME) >= F.lit(since)))
+    sizes = _measure(delivered)
+    progress = _progress(bronze, sizes["newest_load"])
+    return _report(sizes, merge_transactions(silver, latest_versions(delivered), progress))
 
 
 def merge_new_loads(
@@ -93,18 +81,13 @@ def merge_new_loads(
 ) -> IncrementalReport:
     """Merge only the loads that are newer than the last one merged, and log each of them.
 
-    The time of the last load is published together with Silver's rows, so the two cannot disagree.
     The log is written first; if the run then stops, the next one replaces the premature entries.
-    A load that is backdated to before that time is left to :func:`merge_bronze`.
+    A load that is backdated to before the last one merged is left to ``merge_bronze``.
     """
+    bronze = Table(spark, bronze_path, "Bronze")
     silver, log = Table(spark, silver_path), Table(spark, log_path)
-    merged_through = silver.notes.get(_MERGED_THROUGH)
-    is_new = (
-        F.lit(True)
-        if merged_through is None
-        else F.col(LOAD_TIME) > F.timestamp_micros(F.lit(merged_through))
-    )
-    pending = read_table(spark, bronze_path, "Bronze").where(is_new)
+    is_new = _is_new(bronze, silver)
+    pending = bronze.read().where(is_new)
     if before is not None:
         pending = pending.where(F.col(LOAD_TIME) < F.lit(before))
     load_times = pending.select(F.unix_micros(LOAD_TIME).alias("micros")).distinct()
@@ -115,13 +98,34 @@ def merge_new_loads(
     changes = latest_versions(pending)
     with Scratch(spark) as scratch:
         known = silver.read() if silver.exists() else changes.limit(0)
-        entries = account_for_loads(known, pending, scratch)
+        entries = account_for_loads(known, pending, scratch, merge_key(silver))
         log.replace(log.read().where(~is_new).unionByName(entries) if log.exists() else entries)
     if loads:
-        merge_into(silver, changes, notes={**silver.notes, _MERGED_THROUGH: newest})
+        merge_transactions(silver, changes, _progress(bronze, newest))
     return IncrementalReport(loads)
 
 
+def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
+    """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
+    verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
+    return _report(_measure(verdicts), upsert_rows(silver, latest_versions(verdicts)))
+
+
+def verify_ids(spark: SparkSession, silver_path: str) -> IdReport:
+    """Check the ids of a Silver table that was made elsewhere, so that merges can skip most days.
+
+    If each id is that of its row's content, a transaction can only be stored on the day that its
+    own fields name. Until that is known, a merge has to look at the ids of all days.
+    """
+    silver = Table(spark, silver_path, "Silver")
+    rows = silver.read()
+    if not silver.by_day:
+        raise ValueError(f"Partition {silver_path} by day first")
+    foreign_ids = rows_with_foreign_ids(rows).count()
+    silver.annotate({_IDS_FROM_CONTENT: foreign_ids == 0})
+    return IdReport(foreign_ids)
+
+
 def cut_dev_sample(
     spark: SparkSession,
     silver_path: str,
@@ -132,3 +136,63 @@ def cut_dev_sample(
     """Store the whole history of a random share of the senders: a small Silver to develop on."""
     sample = expansion.sample_accounts(read_silver(spark, silver_path), share, seed)
     return SampleReport(write_table(sample, sample_path).count())
+
+
+def merge_key(silver: Table) -> Key:
+    """How cleaned transactions are looked up in this table."""
+    return BY_CONTENT if silver.notes.get(_IDS_FROM_CONTENT) or not silver.exists() else BY_ID
+
+
+def merge_transactions(silver: Table, changes: DataFrame, notes: dict | None = None) -> Written:
+    """Upsert cleaned transactions, one row each, and add ``notes`` to those of the table."""
+    key = merge_key(silver)
+    all_notes = {**silver.notes, **(notes or {}), _IDS_FROM_CONTENT: key is BY_CONTENT}
+    return merge_into(silver, changes, key, all_notes)
+
+
+def upsert_rows(silver: Table, changes: DataFrame) -> Written:
+    """Upsert rows with any ids and any columns. An id that occurs twice raises ``DuplicateKey``."""
+    with Scratch(silver.spark) as scratch:
+        changes = scratch.store(changes)
+        require_unique(changes)
+        if merge_key(silver) is BY_CONTENT and rows_with_foreign_ids(changes).isEmpty():
+            return merge_transactions(silver, changes)
+        return merge_into(silver, changes, BY_ID, {**silver.notes, _IDS_FROM_CONTENT: False})
+
+
+def _progress_note(bronze: Table) -> str:
+    return f"merged_through_micros:{bronze.path}"
+
+
+def _progress(bronze: Table, newest_load: int | None) -> dict:
+    return {} if newest_load is None else {_progress_note(bronze): newest_load}
+
+
+def _is_new(bronze: Table, silver: Table) -> Column:
+    merged_through = silver.notes.get(_progress_note(bronze))
+    if merged_through is None:
+        return F.lit(True)
+    return F.col(LOAD_TIME) > F.timestamp_micros(F.lit(merged_through))
+
+
+def _measure(delivered: DataFrame) -> Row:
+    sizes = cast_types(delivered).agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_incomplete()).alias("incomplete"),
+        F.max(F.unix_micros(LOAD_TIME)).alias("newest_load"),
+    )
+    return sizes.first()
+
+
+def _report(sizes: Row, merged: Written) -> MergeReport:
+    silver = merged.table
+    rows_merged, silver_rows = side_by_side(
+        silver.spark, lambda stored: stored.read().count(), (merged, silver)
+    )
+    return MergeReport(
+        rows_read=sizes["rows"],
+        dropped_missing=sizes["incomplete"],
+        removed_duplicates=sizes["rows"] - sizes["incomplete"] - rows_merged,
+        rows_merged=rows_merged,
+        silver_rows=silver_rows,
+    )

@@ -54,6 +54,7 @@ def raw_to_gold(
     """Take a delivery through the stages ``bronze``, ``silver`` and ``gold``, checking on the way.
 
     Calling this again with the same delivery and load time resumes the run instead of repeating it.
+    Earlier loads that Silver has already taken are not merged again.
     """
     lake = Lake(lake_path)
     stages = _layer_stages(spark, lake, raw_path, load_time, source_name or raw_path, top_n)
@@ -113,7 +114,7 @@ def _layer_stages(
 
     return {
         "bronze": load_bronze,
-        "silver": lambda: silver.merge_bronze(spark, lake.bronze, lake.silver),
+        "silver": lambda: silver.merge_bronze(spark, lake.bronze, lake.silver, load_time),
         "gold": publish_gold,
     }
 

@@ -26,6 +26,16 @@ DAILY_METRICS_SQL = f"""
 """
 
 
+def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, fraud count and fraud rate of Silver per day and type, in that order."""
+    return metrics.fraud_summary(read_input(spark, data_dir, SILVER)).orderBy(*metrics.DAILY_KEYS)
+
+
+FRAUD_SUMMARY_SQL = f"""
+{sql.daily_sql("silver_transactions", sql.FRAUD_MEASURES_SQL)} ORDER BY 1 NULLS FIRST, 2
+"""
+
+
 def fraud_summary_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate per day and type straight from Bronze, cleaned and deduplicated in flight."""
     transactions = latest_versions(read_input(spark, data_dir, BRONZE))

@@ -2,16 +2,25 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
+_STARTUP_SETTINGS = {"spark.ui.enabled": "false"}
+_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no Parquet statistics, so filters on the load time skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of day folders directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
+DEFAULT_SETTINGS = _STARTUP_SETTINGS | _SQL_SETTINGS
 
 
 def build_session(name: str) -> SparkSession:
-    """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS).getOrCreate()
+    """Start or join a session. Master, memory and parallelism are left to ``spark-submit``.
+
+    An SQL setting that is given there, or in the cluster's defaults, wins over the one here.
+    """
+    spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in _SQL_SETTINGS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from txnlake.functions.names import columns
 from txnlake.schema import DAY, Day, widen
-from txnlake.sources.files import require_path
+from txnlake.sources.files import Folder, require_path
 from txnlake.sources.versions import DATA, Versions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DELTA_LOG = "_delta_log"
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,10 @@ class Table:
             kept = [folder for folder in kept if _day_of(folder) not in dropping_days]
         self.publish(Written(self, kept, self._schema, self.by_day), *written, notes=notes)
 
+    def annotate(self, notes: dict) -> None:
+        """Add to the notes of a table that has been published, leaving its rows as they are."""
+        self._versions.publish({**self._versions.current, "notes": {**self.notes, **notes}})
+
     def replace(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
         self.publish(self.write(rows, by_day), notes=notes)
 
@@ -161,6 +166,9 @@ class Table:
 
 
 def _read_plain(spark: SparkSession, path: str) -> DataFrame:
+    if Folder(spark, path).exists(_DELTA_LOG):
+        # Read as Parquet, such a table would silently show the rows of all its versions at once.
+        return spark.read.format("delta").load(path)
     return spark.read.option("mergeSchema", True).parquet(path)
 
 

@@ -5,12 +5,15 @@ each write goes to a new subfolder of ``_data``, and a small numbered file in ``
 says what is current. A job that stops earlier leaves the previous version in force.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 from txnlake.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # Both names are hidden from Spark, so a plain scan of the root can never mix versions.
 DATA = "_data"
 VERSIONS = "_versions"
@@ -39,6 +42,7 @@ class Versions:
         self.root.write_json(_record_name(self.number + 1), record)
         self.number += 1
         self.current = record
+        log.info("Published version %d of %s", self.number, self.root.path)
 
 
 def _record_name(number: int) -> str:

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.operators.cleaning import latest_versions, stamp_lineage
 from txnlake.operators.metrics import daily_figures
-from txnlake.operators.upsert import matched_rows, newer_rows, untouched_rows
-from txnlake.plans.merging import merge_into
-from txnlake.plans.silver import read_silver
+from txnlake.operators.upsert import candidate_rows, matched_rows, newer_rows, untouched_rows
+from txnlake.plans.silver import merge_key, merge_transactions
 from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, schema_of
+from txnlake.sources.tables import Table
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
 DAILY_GOLD_INPUT = schema_of("step", "type", "amount", "isfraud")
@@ -37,7 +37,9 @@ def upsert_silver(
     def merge(batch: MicroBatch) -> None:
         silver = batch.table(silver_path)
         changes = batch.scratch.store(latest_versions(batch.rows))
-        merge_into(silver, newer_rows(silver.read(), changes) if silver.exists() else changes)
+        if silver.exists():
+            changes = newer_rows(candidate_rows(silver.read(), changes, merge_key(silver)), changes)
+        merge_transactions(silver, changes)
 
     return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), merge)
 
@@ -52,8 +54,8 @@ def emit_new_transactions(
 
     def emit(batch: MicroBatch) -> None:
         arrived = batch.scratch.store(latest_versions(batch.rows))
-        emitted = batch.table(output_path)
-        known = read_silver(spark, silver_path).select(ID)
+        silver, emitted = Table(spark, silver_path, "Silver"), batch.table(output_path)
+        known = candidate_rows(silver.read(), arrived, merge_key(silver)).select(ID)
         if emitted.exists():
             known = known.union(emitted.read().select(ID))
         # Matching this way round lets a small micro-batch be broadcast past all the known ids.

@@ -24,6 +24,8 @@ FRAUD_SHARE_INPUT = schema_of("step", "isfraud")
 VELOCITY_INPUT = schema_of("nameorig", "step", "amount")
 VERDICT_MATCH_INPUT = schema_of(ID, "isfraud", LOAD_TIME)
 
+_BY_SENDER_AND_HOUR = Key(("nameorig", "step"), step=lambda: F.col("step"))
+
 
 def monitor_fraud_share(
     spark: SparkSession,
@@ -75,6 +77,7 @@ def raise_velocity_alerts(
         alerts = (
             on_days(hourly, days | {day - 1 for day in days})
             .join(arrived.select("nameorig"), "nameorig", "left_semi")
+            .repartition("nameorig")
             .groupBy(DAY, "nameorig", "step")
             .agg(
                 F.sum(F.sum(HOUR_COUNT)).over(recent).alias("window_count"),
@@ -83,7 +86,7 @@ def raise_velocity_alerts(
             .where(is_one_of(DAY, days) & (F.col("window_count") >= min_count))
             .drop(DAY)
         )
-        merge_into(batch.table(alerts_path), alerts, Key(("nameorig", "step")))
+        merge_into(batch.table(alerts_path), alerts, _BY_SENDER_AND_HOUR)
 
     return run.for_each_batch(silver.read(spark, VELOCITY_INPUT), update)
 
