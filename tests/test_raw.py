@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import (
     bag,
+    columns_frame,
     data_files,
     input_records,
     raw_rows,
@@ -83,6 +84,15 @@ def test_a_csv_with_other_columns_gets_inferred_types(spark, at):
     assert raw.convert_csv(spark, path, at("raw")) == raw.ConversionReport(2, inferred)
 
 
+def test_an_untyped_delivery_is_stored_typed_and_its_losses_are_counted(spark, at):
+    # Deliberately broken numbers, made up for the test.
+    texts = columns_frame(spark, step=["1", "1e3", None], amount=["2.5", "n/a", "3"])
+    report = raw.cast_delivery(spark, stored(texts, at("text")), at("raw"))
+    assert report == raw.CastReport(rows=3, damaged_rows=1, unreadable_fields=2)
+    typed = read_table(spark, at("raw"))
+    assert values(typed, *typed.columns) == [(None, None), (None, 3.0), (1, 2.5)]
+
+
 def test_a_missing_or_useless_sample_is_reported(spark, at):
     with pytest.raises(FileNotFoundError, match="CSV sample not found"):
         raw.expand_sample(spark, at("nowhere"), at("raw"))

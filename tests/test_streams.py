@@ -26,7 +26,7 @@ from txnlake.queries import streams
 from txnlake.queries.workspace import BRONZE, DELIVERY_NAME, RAW, SILVER, input_path, read_input
 from txnlake.schema import ID, RAW_COLUMNS, SILVER_SCHEMA, VERDICT_SCHEMA
 from txnlake.sources.tables import read_table
-from txnlake.streaming import layers, monitors
+from txnlake.streaming import layers, monitors, reviews, velocity
 from txnlake.streaming.feeds import Feed, StreamRun
 
 
@@ -136,9 +136,9 @@ def test_a_late_row_raises_alerts_across_midnight_and_a_replay_adds_nothing(spar
     feed = Feed(at("landing"))
     for steps in ([24, 24, 25, 25, 26], [23]):
         land(silver_rows(spark, *({"step": step} for step in steps)), feed)
-        drain(monitors.raise_velocity_alerts(spark, feed, at("alerts"), run))
+        drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
     forget_commit(run, 1)
-    drain(monitors.raise_velocity_alerts(spark, feed, at("alerts"), run))
+    drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
     assert values(read_table(spark, at("alerts")), "step", "window_count") == [(25, 5), (26, 5)]
 
 
@@ -149,8 +149,8 @@ def test_a_verdict_may_arrive_first_and_a_replay_emits_no_second_match(spark, at
     land(bronze_rows(spark, review, review).select(VERDICT_SCHEMA.names), verdicts)
     for step in (99, 1):
         land(clean(bronze_rows(spark, {"step": step})), silver)
-        drain(monitors.match_verdicts(*start))
+        drain(reviews.match_verdicts(*start))
     forget_commit(run, 1)
-    drain(monitors.match_verdicts(*start))
+    drain(reviews.match_verdicts(*start))
     matches = read_table(spark, at("matches"))
     assert values(matches, "stored_label", "reviewed_label") == [(0, 1)] * 2

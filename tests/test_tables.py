@@ -92,6 +92,22 @@ def test_a_folder_with_a_delta_log_is_never_read_as_plain_parquet(spark, at):
         read_table(spark, at("table"))
 
 
+@pytest.mark.parametrize("other_log", ["_delta_log", "_spark_metadata"])
+def test_a_folder_that_another_writer_keeps_a_log_of_is_not_written_to(spark, at, other_log):
+    rows = columns_frame(spark, n=[1])
+    Path(stored(rows, at("table")), other_log).mkdir()
+    for write in (write_table, append_rows):
+        with pytest.raises(ValueError, match=other_log):
+            write(rows, at("table"))
+
+
+def test_the_files_of_a_replaced_plain_folder_are_listed_as_superseded(spark, at):
+    files = data_files(stored(columns_frame(spark, n=[1]), at("table")))
+    assert Table(spark, at("table")).superseded_folders() == []
+    write_table(columns_frame(spark, n=[2]), at("table"))
+    assert Table(spark, at("table")).superseded_folders() == sorted(map(str, files))
+
+
 def test_a_json_file_is_never_overwritten(spark, at):
     folder = Folder(spark, at("records"))
     folder.write_json("a.json", {"n": 1})

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.support import april, bronze_rows, raw_rows, stored, values
+from tests.support import april, bronze_rows, data_files, raw_rows, stored, values
 from txnlake import cli
 from txnlake.plans import silver, workflow
-from txnlake.schema import VERDICT_SCHEMA
+from txnlake.queries import layers, reports, streams
+from txnlake.schema import SILVER_SCHEMA, VERDICT_SCHEMA
 from txnlake.sources.tables import read_table
 
 
@@ -54,6 +55,16 @@ def test_a_backdated_load_is_merged_but_does_not_beat_a_later_one(spark, at):
     assert values(merged, "step", "isfraud") == [(1, 1), (2, 0)]
 
 
+def test_queries_run_on_the_lake_that_a_workflow_built_and_leave_it_alone(spark, at, delivery):
+    workflow.raw_to_gold(spark, delivery, at("lake"), april(1), stop_after="silver")
+    files = data_files(at("lake"))
+    merged = layers.silver_merge_job(spark, at("lake"))
+    assert merged.columns == SILVER_SCHEMA.names and values(merged, "step") == [1, 30]
+    for query in (reports.fraud_summary, streams.stream_daily_gold):
+        assert values(query(spark, at("lake")), "day_bucket", "fraud_count") == [(0, 0), (1, 1)]
+    assert data_files(at("lake")) == files
+
+
 def test_an_unknown_stage_is_refused(spark, at, delivery):
     with pytest.raises(ValueError, match="the stages are"):
         workflow.raw_to_gold(spark, delivery, at("lake"), april(1), stop_after="platinum")

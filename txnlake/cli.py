@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake import queries
 from txnlake.plans import bronze, checks, gold, layout, raw, scoring, silver, training, workflow
 from txnlake.session import build_session
-from txnlake.streaming import layers, monitors
+from txnlake.streaming import layers, monitors, reviews, velocity
 from txnlake.streaming.feeds import Feed, StreamRun
 
 
@@ -38,7 +38,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
 ) -> None:
-    """Run a query on a folder of input tables, and show it or write it to a new Parquet folder."""
+    """Run a query on a lake or a folder of input tables, and show it or write it as Parquet."""
     known = available_queries()
     if name not in known:
         raise ValueError(f"There is no query {name}. The queries are: {', '.join(sorted(known))}")
@@ -52,6 +52,7 @@ def run_query(
 COMMANDS = {
     "load-csv": raw.load_csv,
     "convert-csv": raw.convert_csv,
+    "cast-delivery": raw.cast_delivery,
     "expand": raw.expand_sample,
     "copy-in-batches": raw.copy_in_batches,
     "ingest": bronze.ingest,
@@ -88,9 +89,9 @@ COMMANDS = {
     "stream-new-transactions": layers.emit_new_transactions,
     "stream-gold": layers.maintain_daily_gold,
     "stream-fraud-share": monitors.monitor_fraud_share,
-    "stream-velocity-alerts": monitors.raise_velocity_alerts,
+    "stream-velocity-alerts": velocity.raise_velocity_alerts,
     "stream-top-accounts": monitors.watch_top_accounts,
-    "stream-verdicts": monitors.match_verdicts,
+    "stream-verdicts": reviews.match_verdicts,
     "stream-scores": monitors.score_transactions,
     "query": run_query,
 }

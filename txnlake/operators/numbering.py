@@ -61,4 +61,4 @@ def _first_positions(rows: DataFrame, identity: Sequence[str], row_count: int) -
     range_bits = (range_count(row_count) - 1).bit_length()
     ranged = rows.withColumn(RANGE, F.shiftright(row_hash, 63 - range_bits))
     order = [row_hash, *columns(identity)]
-    return accumulate_ranges(ranged, order, **{POSITION: sum_before("_copies")})
+    return accumulate_ranges(ranged, 2**range_bits, order, **{POSITION: sum_before("_copies")})

@@ -5,7 +5,7 @@ Each range accumulates on its own and adds the total of the ranges before it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,8 @@ ROWS_PER_RANGE = 100_000
 # Bounds the table of range totals, which is accumulated in one task and then broadcast.
 MAX_RANGES = 65_536
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -49,23 +51,33 @@ def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) ->
     ``order`` is a number or timestamp that is unique, typically the key that ``rows`` was just
     grouped by, so no range can be hot. ``rows`` is read three times: store and count it first.
     """
-    ranged = with_quantile_ranks(rows, {RANGE: order}, range_count(row_count))
-    return accumulate_ranges(ranged, [order], **folds)
+    ranges = range_count(row_count)
+    ranged = with_quantile_ranks(rows, {RANGE: order}, ranges)
+    return accumulate_ranges(ranged, ranges, [order], **folds)
+
+
+def accumulate_ranges(
+    rows: DataFrame, ranges: int, order: Sequence[Column], **folds: Fold
+) -> DataFrame:
+    """Accumulate over rows that are already cut into ``ranges``, at most ``MAX_RANGES``."""
+    if ranges == 1:
+        carrying = rows.withColumns(dict.fromkeys(folds, F.lit(None)))
+    else:
+        carrying = rows.join(F.broadcast(_carried_into_ranges(rows, folds)), RANGE)
+    earlier_rows = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(*_ALL_BEFORE)
+    accumulated = {
+        name: fold.combine(F.col(name), fold.aggregate(fold.column).over(earlier_rows))
+        for name, fold in folds.items()
+    }
+    return carrying.withColumns(accumulated).drop(RANGE)
 
 
-def accumulate_ranges(rows: DataFrame, order: Sequence[Column], **folds: Fold) -> DataFrame:
-    """Accumulate over rows that are already cut into at most ``MAX_RANGES`` ranges."""
-    before = (Window.unboundedPreceding, -1)
-    earlier_ranges = Window.orderBy(RANGE).rowsBetween(*before)
-    earlier_rows = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(*before)
+def _carried_into_ranges(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Per range, each fold's result over all earlier ranges."""
+    earlier_ranges = Window.orderBy(RANGE).rowsBetween(*_ALL_BEFORE)
     totals = rows.groupBy(RANGE).agg(
         *(fold.aggregate(fold.column).alias(name) for name, fold in folds.items())
     )
-    carried = totals.withColumns(
+    return totals.withColumns(
         {name: fold.aggregate(name).over(earlier_ranges) for name, fold in folds.items()}
     )
-    accumulated = {
-        name: fold.combine(F.col(name), fold.aggregate(fold.column).over(earlier_rows))
-        for name, fold in folds.items()
-    }
-    return rows.join(F.broadcast(carried), RANGE).withColumns(accumulated).drop(RANGE)

@@ -101,6 +101,10 @@ def fits_broadcast(row_bound: int | None) -> bool:
     return row_bound is not None and row_bound <= BROADCAST_ROWS
 
 
+def broadcast_if_small(table: DataFrame, row_bound: int | None) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(row_bound) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -1,4 +1,4 @@
-"""Jobs that produce raw tables: loading the CSV sample, expanding it and copying in batches."""
+"""Jobs that produce raw tables: from CSV, from untyped text, by expansion or by copying."""
 
 import contextlib
 import hashlib
@@ -6,11 +6,13 @@ import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.measures import or_zero
 from txnlake.functions.names import columns
 from txnlake.operators import expansion, skew
+from txnlake.operators.cleaning import cast_and_count_unreadable
 from txnlake.operators.numbering import POSITION, Numbered, number_by_content
 from txnlake.parallel import side_by_side
 from txnlake.schema import RAW_COLUMNS
@@ -36,6 +38,13 @@ class ConversionReport:
     column_types: dict[str, str]
 
 
+@dataclass(frozen=True)
+class CastReport:
+    rows: int
+    damaged_rows: int
+    unreadable_fields: int
+
+
 @dataclass(frozen=True)
 class BatchReport:
     rows: int
@@ -68,6 +77,23 @@ def convert_csv(spark: SparkSession, csv_path: str, output_path: str) -> Convers
     return ConversionReport(stored.count(), dict(stored.dtypes))
 
 
+def cast_delivery(spark: SparkSession, input_path: str, output_path: str) -> CastReport:
+    """Give a delivery that lost its types the declared ones, so that Bronze accepts it.
+
+    No row is dropped. A value that cannot be read becomes null and is counted.
+    """
+    typed = cast_and_count_unreadable(read_table(spark, input_path, "Delivery"))
+    losses = Observation()
+    observed = typed.observe(
+        losses,
+        F.count("*").alias("rows"),
+        F.count_if(F.col("unreadable_fields") > 0).alias("damaged_rows"),
+        or_zero(F.sum("unreadable_fields")).alias("unreadable_fields"),
+    )
+    write_table(observed.drop("unreadable_fields"), output_path)
+    return CastReport(**losses.get)
+
+
 def expand_sample(
     spark: SparkSession,
     sample_path: str,
@@ -123,7 +149,7 @@ def _numbered_sample(spark: SparkSession, path: str) -> Iterator[tuple[Numbered,
         rows, measured = scratch.store_measured(
             numbered.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("hash")
         )
-        if numbered.count > skew.BROADCAST_ROWS:
+        if not skew.fits_broadcast(numbered.count):
             # Partitioned and sorted once, the sample is not shuffled again for each batch.
             rows = rows.repartition(POSITION).sortWithinPartitions(POSITION).persist()
         try:

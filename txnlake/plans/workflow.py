@@ -79,6 +79,7 @@ def sample_to_predictions(
 
     Calling this again with the same parameters restarts at the first unfinished stage. The sample's
     own labels are kept unless a ``fraud_ratio`` is given, since random labels cannot be learned.
+    Copies of one sample row fall on both sides of the cutoff, so the test metrics are optimistic.
     """
     lake = Lake(lake_path)
     sizes = (row_count, batch_size)

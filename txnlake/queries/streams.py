@@ -9,7 +9,7 @@ from txnlake.plans import gold, silver, training
 from txnlake.queries import sql
 from txnlake.queries.workspace import BRONZE, DELIVERY_NAME, RAW, SILVER, VERDICTS, Workspace
 from txnlake.schema import DAY
-from txnlake.streaming import layers, monitors
+from txnlake.streaming import layers, monitors, reviews, velocity
 from txnlake.streaming.feeds import StreamRun
 from txnlake.streaming.replay import Replay, drain_with_restart
 
@@ -76,8 +76,8 @@ GROUP BY window_start
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final alerts for senders with five or more transactions within three hours."""
     work = Workspace(spark, data_dir)
-    rows = work.input(SILVER).select(monitors.VELOCITY_INPUT.names)
-    _replay(work, monitors.raise_velocity_alerts, [rows], work.path("alerts"))
+    rows = work.input(SILVER).select(velocity.VELOCITY_INPUT.names)
+    _replay(work, velocity.raise_velocity_alerts, [rows], work.path("alerts"))
     return work.read("alerts").drop(DAY)
 
 
@@ -112,8 +112,8 @@ FROM raw_transactions r JOIN (
 def stream_verdict_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed verdicts paired with the streamed transaction that they follow within 30 days."""
     work = Workspace(spark, data_dir)
-    rows = work.input(SILVER).select(monitors.VERDICT_MATCH_INPUT.names)
-    _replay(work, monitors.match_verdicts, [rows, work.input(VERDICTS)], work.path("matches"))
+    rows = work.input(SILVER).select(reviews.VERDICT_MATCH_INPUT.names)
+    _replay(work, reviews.match_verdicts, [rows, work.input(VERDICTS)], work.path("matches"))
     return work.read("matches")
 
 

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.plans.gold import GoldPaths
+from txnlake.schema import DAY
+from txnlake.sources.files import Folder
 from txnlake.sources.scratch import new_folder
 from txnlake.sources.tables import Table, read_table
 
@@ -19,6 +21,8 @@ SAMPLE_LINES = "sample_csv_lines"
 DIRECTORY = "account_places"
 PLACES = "places"
 
+_LAKE_LAYERS = {RAW: "raw", BRONZE: "bronze", SILVER: "silver"}
+
 # The stamp that the raw delivery gets in Bronze.
 DELIVERY_TIME = datetime(2024, 5, 1, tzinfo=UTC)
 DELIVERY_NAME = "data/raw/transactions"
@@ -28,8 +32,17 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def find_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: under its own name or, in a workflow's lake, under its layer's."""
+    folder, layer = Folder(spark, data_dir), _LAKE_LAYERS.get(name)
+    if layer and not folder.exists(f"{name}.parquet") and folder.exists(layer):
+        return f"{folder.path}/{layer}"
+    return input_path(data_dir, name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, input_path(data_dir, name), name)
+    """An input table, without the column that it may be partitioned by."""
+    return read_table(spark, find_input(spark, data_dir, name), name).drop(DAY)
 
 
 class Workspace:
@@ -42,7 +55,7 @@ class Workspace:
         self._data_dir = data_dir
 
     def input_path(self, name: str) -> str:
-        return input_path(self._data_dir, name)
+        return find_input(self.spark, self._data_dir, name)
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self._data_dir, name)

@@ -6,6 +6,7 @@ those that are current. :func:`read_table` reads either kind.
 """
 
 import functools
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +18,11 @@ from txnlake.schema import DAY, Day, widen
 from txnlake.sources.files import Folder, require_path
 from txnlake.sources.versions import DATA, Versions
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DELTA_LOG = "_delta_log"
+_STREAM_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,10 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._versions.current["schema"])
 
+    @property
+    def _adopted(self) -> str | None:
+        return self._versions.current.get("adopted")
+
     def exists(self) -> bool:
         return self.version > 0 or bool(self._versions.root.names())
 
@@ -79,8 +87,8 @@ class Table:
             raise FileNotFoundError(f"{self.what} not found at {self.path}")
         if not self.version:
             return _read_plain(self.spark, self.path)
-        if adopted := self._versions.current.get("adopted"):
-            return self.spark.read.schema(self._schema).parquet(adopted)
+        if self._adopted:
+            return read_table(self.spark, self._adopted, self.what)
         return self.scan(self._folders, self._schema)
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -91,15 +99,17 @@ class Table:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(columns(schema.names))
 
-    def adopt(self, parquet_path: str) -> "Table":
-        """Start from Parquet data that lies elsewhere, without copying or ever changing it."""
-        require_path(self.spark, parquet_path, self.what)
-        schema = _read_plain(self.spark, parquet_path).schema
-        self._versions.publish({"adopted": parquet_path, "schema": schema.jsonValue()})
+    def adopt(self, source_path: str) -> "Table":
+        """Start from a table that lies elsewhere, without copying or ever changing it."""
+        require_path(self.spark, source_path, self.what)
+        self._versions.publish({"adopted": source_path})
         return self
 
     def write(self, rows: DataFrame, by_day: bool = False) -> Written:
         """Write ``rows`` beside the table's files, leaving the table as it is."""
+        if not self.version and self.exists():
+            _require_no_other_log(self._versions.root)
+            log.warning("The plain files in %s will go stale; read it with read_table", self.path)
         folder = self._versions.new_subfolder()
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=DAY if by_day else None)
         folders = [folder]
@@ -123,8 +133,9 @@ class Table:
     ) -> None:
         """Take some days out and add the written files. All other files stay as they are."""
         if not self.exists():
-            return self.publish(*written, notes=notes)
-        if "folders" not in self._versions.current or self.by_day != written[0].by_day:
+            self.publish(*written, notes=notes)
+            return
+        if not self.version or self._adopted or self.by_day != written[0].by_day:
             raise ValueError(f"{self.path} has another layout; it can only be replaced whole")
         kept = self._folders
         if dropping_days:
@@ -136,9 +147,11 @@ class Table:
         self._versions.publish({**self._versions.current, "notes": {**self.notes, **notes}})
 
     def replace(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
+        """Make ``rows`` the whole table. They may be read from the table itself."""
         self.publish(self.write(rows, by_day), notes=notes)
 
     def append(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
+        """Add ``rows``, which may bring new columns."""
         self.amend(self.write(rows, by_day), notes=notes)
 
     def days_changed_since(self, version: int) -> set[Day] | None:
@@ -150,15 +163,21 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that hold the table, for readers outside this library."""
-        if "folders" not in self._versions.current:
-            return [self._versions.current.get("adopted", self.path)]
+        if not self.version:
+            return [self.path]
+        if self._adopted:
+            return Table(self.spark, self._adopted).current_folders()
         return [f"{self.path}/{folder}" for folder in self._folders]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that are not current, for a retention policy to clear while no job runs."""
+        """What is no longer current, for a retention policy to clear while no job runs.
+
+        That includes the files of a plain folder that the table started as.
+        """
         root, live = self._versions.root, set(self._folders)
         partly_live = {folder.rpartition(f"/{DAY}=")[0] for folder in live}
-        stored = []
+        plain = root.names() if self.version else []
+        stored = [name for name in plain if name.endswith(".parquet") or "=" in name]
         for write in (f"{DATA}/{name}" for name in root.names(DATA)):
             days = root.names(write) if write in partly_live else []
             stored += [f"{write}/{day}" for day in days] or [write]
@@ -172,6 +191,13 @@ def _read_plain(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
+def _require_no_other_log(folder: Folder) -> None:
+    """Refuse a folder whose readers follow another list of files and would miss what is written."""
+    for other_log in (_DELTA_LOG, _STREAM_SINK_LOG):
+        if folder.exists(other_log):
+            raise ValueError(f"{folder.path} has a {other_log} of another writer; use a new path")
+
+
 def _day_of(folder: str) -> Day:
     value = folder.rpartition(f"/{DAY}=")[2]
     return None if value == _NULL_PARTITION else int(value)
@@ -195,6 +221,7 @@ def append_rows(rows: DataFrame, path: str) -> None:
     Parquet accepts any schema and would only fail the next reader, so an append that changes a
     column's type is refused here. New columns are welcome and read as null in the old files.
     """
+    _require_no_other_log(Folder(rows.sparkSession, path))
     target = Table(rows.sparkSession, path)
     if target.exists():
         widen(target.read().schema, rows.schema)

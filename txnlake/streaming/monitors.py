@@ -1,30 +1,21 @@
-"""Streams that watch transactions as they arrive: alerts, watch lists, verdicts and scores."""
+"""Streams that watch raw transactions as they arrive: fraud share, watch list and scores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, wide_step, window_starts
-from txnlake.functions.predicates import has_step, is_fraud, is_one_of
+from txnlake.functions.clock import window_starts
+from txnlake.functions.predicates import has_step, is_fraud
 from txnlake.ml import models
 from txnlake.operators.accounts import TOP_ACCOUNTS, largest, with_volume_rank
-from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
-from txnlake.operators.cleaning import clean, drop_incomplete
-from txnlake.operators.layout import cluster_by_day, distinct_days, on_days
+from txnlake.operators.cleaning import drop_incomplete
 from txnlake.operators.quality import FRAUD_SHARE_BAND
-from txnlake.operators.skew import HotKeys, lookup
-from txnlake.operators.upsert import Key
-from txnlake.plans.merging import merge_into
-from txnlake.schema import DAY, ID, LOAD_TIME, RAW_COLUMNS, RAW_SCHEMA, VERDICT_SCHEMA, schema_of
+from txnlake.operators.skew import broadcast_if_small
+from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA, schema_of
 from txnlake.sources.tables import read_table
-from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
+from txnlake.streaming.feeds import Feed, StreamRun
 
-# The columns that these streams read of the files in their feed.
 FRAUD_SHARE_INPUT = schema_of("step", "isfraud")
-VELOCITY_INPUT = schema_of("nameorig", "step", "amount")
-VERDICT_MATCH_INPUT = schema_of(ID, "isfraud", LOAD_TIME)
-
-_BY_SENDER_AND_HOUR = Key(("nameorig", "step"), step=lambda: F.col("step"))
 
 
 def monitor_fraud_share(
@@ -50,47 +41,6 @@ def monitor_fraud_share(
     return run.keep_current(windows, windows_path)
 
 
-def raise_velocity_alerts(
-    spark: SparkSession,
-    silver: Feed,
-    alerts_path: str,
-    run: StreamRun,
-    window_hours: int = 3,
-    min_count: int = 5,
-) -> StreamingQuery:
-    """Keep an alert for each hour in which a sender reached ``min_count`` rows within the window.
-
-    The stream remembers totals per sender and hour. Each micro-batch recomputes the windows of its
-    own senders around its own days, so a late row raises the same alerts as a punctual one. Counts
-    only grow, so an alert may be raised further but is never withdrawn.
-    """
-    if not 1 <= window_hours <= HOURS_PER_DAY:
-        raise ValueError(f"The window must span 1 to {HOURS_PER_DAY} hours, not {window_hours}")
-    recent = Window.partitionBy("nameorig").orderBy(wide_step()).rangeBetween(1 - window_hours, 0)
-
-    def update(batch: MicroBatch) -> None:
-        totals = cluster_by_day(hourly_activity(batch.rows, "nameorig"))
-        hourly = batch.remember(totals, by_day=True)
-        arrived = hourly.where("is_new")
-        # A row counts in windows up to the next day, and a window looks back into the day before.
-        days = {day + ahead for day in distinct_days(arrived) for ahead in (0, 1)}
-        alerts = (
-            on_days(hourly, days | {day - 1 for day in days})
-            .join(arrived.select("nameorig"), "nameorig", "left_semi")
-            .repartition("nameorig")
-            .groupBy(DAY, "nameorig", "step")
-            .agg(
-                F.sum(F.sum(HOUR_COUNT)).over(recent).alias("window_count"),
-                F.sum(F.sum(HOUR_AMOUNT)).over(recent).alias("window_amount"),
-            )
-            .where(is_one_of(DAY, days) & (F.col("window_count") >= min_count))
-            .drop(DAY)
-        )
-        merge_into(batch.table(alerts_path), alerts, _BY_SENDER_AND_HOUR)
-
-    return run.for_each_batch(silver.read(spark, VELOCITY_INPUT), update)
-
-
 def watch_top_accounts(
     spark: SparkSession,
     raw: Feed,
@@ -101,64 +51,11 @@ def watch_top_accounts(
 ) -> StreamingQuery:
     """Append the rows sent by the ``top_n`` accounts, as published when the stream was started."""
     top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
-    watch_list = with_volume_rank(top, "nameorig")
-    rows = raw.read(spark, RAW_SCHEMA)
-    on = ["nameorig"]
-    matches = lookup(rows, watch_list, on, "inner", table_rows=top_n, hot=HotKeys(on))
+    watch_list = broadcast_if_small(with_volume_rank(top, "nameorig"), top_n)
+    matches = raw.read(spark, RAW_SCHEMA).join(watch_list, "nameorig")
     return run.append_to(matches.select(*RAW_COLUMNS, "volume_rank"), output_path)
 
 
-def match_verdicts(
-    spark: SparkSession,
-    silver: Feed,
-    verdicts: Feed,
-    output_path: str,
-    run: StreamRun,
-    review_hours: int = 720,
-) -> StreamingQuery:
-    """Append each verdict given within ``review_hours`` of its row's load, with both labels.
-
-    Either side may arrive first, so both are remembered, and a pair is emitted by the micro-batch
-    that completes it. Only the memory within ``review_hours`` of that micro-batch's rows is read.
-    """
-    patience = review_hours * MICROS_PER_HOUR
-
-    def events(rows: DataFrame, is_verdict: bool) -> DataFrame:
-        at = F.unix_micros(LOAD_TIME).alias("at")
-        return rows.select(ID, at, "isfraud", F.lit(is_verdict).alias("is_verdict"))
-
-    def emit(batch: MicroBatch) -> None:
-        seen = batch.remember(batch.rows)
-        first, last = seen.where("is_new").agg(F.min("at"), F.max("at")).first()
-        near = seen.where(F.col("at").between((first or 0) - patience, (last or 0) + patience))
-        loads, reviews = near.where("NOT is_verdict"), near.where("is_verdict")
-        pairs = _reviews_in_time(reviews.where("is_new"), loads, patience).union(
-            _reviews_in_time(reviews.where("NOT is_new"), loads.where("is_new"), patience)
-        )
-        batch.append_once(batch.table(output_path), pairs)
-
-    loaded = events(silver.read(spark, VERDICT_MATCH_INPUT), is_verdict=False)
-    reviewed = events(clean(verdicts.read(spark, VERDICT_SCHEMA)), is_verdict=True)
-    return run.for_each_batch(loaded.union(reviewed), emit)
-
-
-def _reviews_in_time(reviews: DataFrame, loads: DataFrame, patience: int) -> DataFrame:
-    stored = loads.select(ID, "at", "isfraud").toDF(ID, "loaded_at", "stored_label")
-    # Copies of a verdict differ in nothing but where they are stored.
-    copies = reviews.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
-    return (
-        lookup(copies, stored, [ID], "inner", spread_by=["place"])
-        .where((F.col("at") - F.col("loaded_at")).between(0, patience))
-        .select(
-            ID,
-            F.timestamp_micros("loaded_at").alias("loaded_at"),
-            "stored_label",
-            F.timestamp_micros("at").alias("reviewed_at"),
-            F.col("isfraud").alias("reviewed_label"),
-        )
-    )
-
-
 def score_transactions(
     spark: SparkSession, raw: Feed, model_path: str, predictions_path: str, run: StreamRun
 ) -> StreamingQuery:
