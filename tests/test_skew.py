@@ -79,6 +79,14 @@ def test_running_totals_equal_those_of_one_sorted_pass(spark, at_any_size):
     assert values(accumulated, "n", "total", "peak") == list(zip(range(100), totals, peaks))
 
 
+def test_running_totals_hold_with_as_many_ranges_as_the_largest_table_gets(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_RANGE", 1)
+    size = 2 * running.MAX_RANGES
+    rows = spark.range(size).withColumn("one", F.lit(1))
+    numbered = running.accumulate(rows, size, F.col("id"), before=running.sum_before("one"))
+    assert numbered.where("before = id").count() == size
+
+
 def test_quantile_ranks_never_fall_and_use_the_whole_scale(spark):
     numbers = [None, *[0.0] * 30, *(2.0**n for n in range(68)), NAN]
     rows = columns_frame(spark, n=list(range(100)), number=numbers)

@@ -54,7 +54,9 @@ def is_incomplete() -> Column:
 
 
 def is_one_of(name: str, values: Iterable[int | None]) -> Column:
-    """``isin`` that also matches null when ``None`` is among the values."""
+    """``isin`` for whole numbers that also matches null when ``None`` is among the values."""
     values = set(values)
-    listed = F.col(name).isin(*sorted(values - {None}))
+    # As SQL, years of days reach the JVM in one call instead of one call each.
+    numbers = ", ".join(f"{number:d}" for number in sorted(values - {None}))
+    listed = F.expr(f"{name} IN ({numbers})") if numbers else F.lit(False)
     return listed | F.col(name).isNull() if None in values else listed

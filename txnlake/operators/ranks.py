@@ -1,58 +1,59 @@
-"""Coarse ranks from approximate quantiles, which cost a narrow scan and no sort of the table."""
+"""Coarse ranks that divide a table evenly, at the cost of a narrow scan and without sorting it."""
 
 import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TEXTS_DRAWN_PER_LEVEL = 20
+_PROBES_PER_LEVEL = 30
 
 
-def with_quantile_ranks(rows: DataFrame, values: Mapping[str, Column], levels: int) -> DataFrame:
+def with_quantile_ranks(
+    rows: DataFrame, values: Mapping[str, Column], levels: int, row_count: int | None = None
+) -> DataFrame:
     """Add a column per value that ranks it from 0 to ``levels - 1``, about equally often each.
 
     Values are numbers, timestamps or texts. A greater value never gets a lower rank. Null ranks
-    lowest and NaN highest.
+    lowest and NaN highest. Pass ``row_count``, or an upper bound on it, to save counting the rows.
+
+    As in Spark's range partitioning, the bounds between ranks come from a few probes per level.
+    They decide only how evenly the rows are divided.
     """
     if levels == 1:
         return rows.withColumns({name: F.lit(0) for name in values})
     named = rows.select(*(value.alias(name) for name, value in values.items()))
-    texts = [name for name, kind in named.dtypes if kind == "string"]
-    ranked = rows
-    for name in texts:
-        cuts = _text_cuts(named.select(name), levels)
-        ranked = _with_rank(ranked, name, values[name], cuts, "string")
-    for name, cuts in _number_cuts(named.drop(*texts), levels).items():
-        ranked = _with_rank(ranked, name, values[name].cast("double"), cuts, "double")
-    return ranked
-
-
-def _number_cuts(numbers: DataFrame, levels: int) -> dict[str, list[float]]:
-    """Per column, the values at which each rank above 0 starts."""
-    names = numbers.columns
-    if not names:
-        return {}
-    doubles = numbers.select(*(F.col(name).cast("double") for name in names))
-    shares = [level / levels for level in range(1, levels)]
-    return dict(zip(names, doubles.approxQuantile(names, shares, 0.25 / levels)))
-
-
-def _text_cuts(texts: DataFrame, levels: int) -> list[str]:
-    """Spark has no quantile sketch for text, so its cuts come from a draw of a fixed size."""
-    draw = texts.dropna().orderBy(F.rand(0)).limit(levels * _TEXTS_DRAWN_PER_LEVEL)
-    drawn = sorted(text for [text] in draw.collect())
-    return [drawn[len(drawn) * level // levels] for level in range(1, levels)] if drawn else []
-
-
-def _with_rank(rows: DataFrame, name: str, value: Column, cuts: Sequence, kind: str) -> DataFrame:
-    """Count the sorted ``cuts`` that ``value`` has reached, by binary search."""
+    kinds = {name: "string" if kind == "string" else "double" for name, kind in named.dtypes}
+    wanted = levels * _PROBES_PER_LEVEL
+    probes = (
+        named.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
+        .sample(wanted / max(wanted, row_count or rows.count()), seed=0)
+        .toArrow()
+    )
+    ranks = {
+        name: _cuts_reached(values[name], _cuts(probes[name], levels), kind)
+        for name, kind in kinds.items()
+    }
+    return rows.withColumns(ranks)
+
+
+def _cuts(probes: pa.ChunkedArray, levels: int) -> list:
+    """The values at which the ranks above 0 start, in order."""
+    ordered = probes.drop_null().sort().to_pylist()
+    if not ordered:
+        return []
+    return [ordered[len(ordered) * level // levels] for level in range(1, levels)]
+
+
+def _cuts_reached(value: Column, cuts: Sequence, kind: str) -> Column:
+    """How many of the ``cuts`` are at most ``value``, by binary search."""
     # As JSON the cuts reach the JVM in one call, and the optimizer folds them into a constant.
     starts = F.from_json(F.lit(json.dumps(cuts)), f"array<{kind}>")
-    rank = F.col(name)
-    ranked = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = rank + 2**bit
-        reached = F.get(starts, further - 1) <= value
-        ranked = ranked.withColumn(name, F.when(reached, further).otherwise(rank))
-    return ranked
+    strides = [2**bit for bit in reversed(range(len(cuts).bit_length() or 1))]
+
+    def advance(rank: Column, stride: Column) -> Column:
+        reached = F.get(starts, rank + stride - 1) <= value.cast(kind)
+        return F.when(reached, rank + stride).otherwise(rank)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -52,7 +52,7 @@ def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) ->
     grouped by, so no range can be hot. ``rows`` is read three times: store and count it first.
     """
     ranges = range_count(row_count)
-    ranged = with_quantile_ranks(rows, {RANGE: order}, ranges)
+    ranged = with_quantile_ranks(rows, {RANGE: order}, ranges, row_count)
     return accumulate_ranges(ranged, ranges, [order], **folds)
 
 

@@ -14,17 +14,21 @@ from txnlake.schema import DAY, LOAD_SOURCE
 # 2^15 registers give a standard error of about 0.6% in 32 KB.
 HLL_PRECISION = 15
 
-# A quantile is off by at most one ten-thousandth of the group's rows.
-QUANTILE_ACCURACY = 10_000
+# A quantile is off by at most one two-thousandth of the group's rows.
+QUANTILE_ACCURACY = 2_000
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HOT_ACCOUNT_SHARE = 0.005
 
+# A group's summaries, one from each scan task, meet in a single task. This bounds their number.
+MAX_SCAN_TASKS = 10_000
+
 
 def daily_sender_sketches(rows: DataFrame) -> DataFrame:
     """One row per day with a sketch of its ``senders``. Store these to combine days later."""
     return (
         rows.where(has_step())
+        .coalesce(MAX_SCAN_TASKS)
         .groupBy(day_bucket().alias(DAY))
         .agg(measures.transaction_count(), _distinct_sketch(F.col("nameorig")).alias("senders"))
     )
@@ -53,6 +57,7 @@ def duplicate_rates(bronze: DataFrame) -> DataFrame:
     distinct = F.least(F.hll_sketch_estimate(_distinct_sketch(key_text())), F.count("*"))
     return (
         drop_incomplete(cast_types(bronze))
+        .coalesce(MAX_SCAN_TASKS)
         .groupBy(LOAD_SOURCE)
         .agg(F.count("*").alias("row_count"), distinct.alias("distinct_transactions"))
         .withColumn("duplicate_share", 1 - F.col("distinct_transactions") / F.col("row_count"))
@@ -62,7 +67,8 @@ def duplicate_rates(bronze: DataFrame) -> DataFrame:
 def amount_quantiles(rows: DataFrame) -> DataFrame:
     """The median and the tail of ``amount`` per day and type. Each is an amount that occurs."""
     estimates = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), QUANTILE_ACCURACY)
-    return rows.groupBy(day_bucket().alias(DAY), "type").agg(
+    groups = rows.coalesce(MAX_SCAN_TASKS).groupBy(day_bucket().alias(DAY), "type")
+    return groups.agg(
         measures.transaction_count(),
         *(estimates[index].alias(name) for index, name in enumerate(AMOUNT_QUANTILES)),
     )
@@ -75,7 +81,7 @@ def hot_accounts(rows: DataFrame, share: float = HOT_ACCOUNT_SHARE) -> DataFrame
     account. A second scan counts only those, which removes the false candidates.
     """
     total = rows.count()
-    candidates = rows.freqItems(list(SIDES.values()), share / 2).first()
+    candidates = rows.coalesce(MAX_SCAN_TASKS).freqItems(list(SIDES.values()), share / 2).first()
     senders, receivers = (
         rows.where(F.col(account).isin(names)).select(
             F.lit(side).alias("side"), F.col(account).alias("account_id")

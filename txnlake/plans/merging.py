@@ -19,6 +19,7 @@ from txnlake.operators.upsert import (
     completed_rows,
     matched_rows,
     untouched_rows,
+    upsert,
 )
 from txnlake.schema import DAY, widen
 from txnlake.sources.scratch import Scratch
@@ -54,6 +55,17 @@ def merge_into(
     return arrived
 
 
+def merge_into_days(table: Table, changes: DataFrame, key: Key) -> None:
+    """Upsert stored ``changes`` whose key includes the step, rewriting each of their days whole.
+
+    This suits a table with small days that changes often: its days never fall into many files.
+    """
+    days, merged = distinct_days(changes), changes
+    if table.exists():
+        merged = upsert(on_days(table.read(), days).drop(DAY), changes, key)
+    table.amend(_write(table, merged, by_day=True), dropping_days=days)
+
+
 def _with_stored_columns(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
     """Give the changes the columns that they lack, but for the day, which follows from the step."""
     if not absent(stored.columns, [*changes.columns, DAY]):

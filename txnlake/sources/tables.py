@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DELTA_LOG = "_delta_log"
 _STREAM_SINK_LOG = "_spark_metadata"
+_REMEMBERED_SCANS = 8
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,7 @@ class Table:
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read some of the table's folders. A column that a file lacks is null."""
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/{DATA}")
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return reader.parquet(*paths).select(columns(schema.names))
+        return _scan(self.spark, self.path, tuple(folders), schema)
 
     def adopt(self, source_path: str) -> "Table":
         """Start from a table that lies elsewhere, without copying or ever changing it."""
@@ -184,6 +181,18 @@ class Table:
         return [f"{self.path}/{folder}" for folder in stored if folder not in live]
 
 
+@functools.lru_cache(maxsize=_REMEMBERED_SCANS)
+def _scan(
+    spark: SparkSession, path: str, folders: tuple[str, ...], schema: StructType
+) -> DataFrame:
+    """A written folder never changes, so the jobs of one run can share a listing of its files."""
+    reader = spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", f"{path}/{DATA}")
+    paths = (f"{path}/{folder}" for folder in folders)
+    return reader.parquet(*paths).select(columns(schema.names))
+
+
 def _read_plain(spark: SparkSession, path: str) -> DataFrame:
     if Folder(spark, path).exists(_DELTA_LOG):
         # Read as Parquet, such a table would silently show the rows of all its versions at once.

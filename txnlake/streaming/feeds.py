@@ -44,14 +44,14 @@ class MicroBatch:
     def table(self, path: str) -> Table:
         return Table(self.spark, path)
 
-    def append_once(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
+    def append_once(self, table: Table, rows: DataFrame) -> None:
         """Append to ``table``, unless an earlier attempt at this micro-batch already has."""
         stream_id = Folder(self.spark, self.checkpoint_path).read_json("metadata")["id"]
         progress = f"last_batch_of_{stream_id}"
         if table.notes.get(progress, -1) < self.number:
-            table.append(rows, by_day=by_day, notes={**table.notes, progress: self.number})
+            table.append(rows, notes={**table.notes, progress: self.number})
 
-    def remember(self, rows: DataFrame, by_day: bool = False) -> DataFrame:
+    def remember(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the stream's memory and return all of it, with ``is_new`` marking them.
 
         With no watermark nothing may be forgotten. A memory that grows with the data is kept as a
@@ -59,7 +59,7 @@ class MicroBatch:
         rather than in the state store, where one task would own each key.
         """
         memory = self.table(f"{self.checkpoint_path}/memory")
-        self.append_once(memory, rows.withColumn("batch", F.lit(self.number)), by_day)
+        self.append_once(memory, rows.withColumn("batch", F.lit(self.number)))
         return memory.read().withColumn("is_new", F.col("batch") == self.number).drop("batch")
 
 

@@ -6,17 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.clock import HOURS_PER_DAY, wide_step
 from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
-from txnlake.operators.layout import cluster_by_day, on_days
+from txnlake.operators.layout import on_days, with_day
 from txnlake.operators.skew import broadcast_if_small
 from txnlake.operators.upsert import Key
-from txnlake.plans.merging import merge_into
+from txnlake.plans.merging import merge_into_days
 from txnlake.schema import DAY, schema_of
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
 VELOCITY_INPUT = schema_of("nameorig", "step", "amount")
 
-_BY_SENDER_AND_HOUR = Key(("nameorig", "step"), step=lambda: F.col("step"))
-
 
 def raise_velocity_alerts(
     spark: SparkSession,
@@ -36,10 +34,11 @@ def raise_velocity_alerts(
         raise ValueError(f"The window must span 1 to {HOURS_PER_DAY} hours, not {window_hours}")
 
     def update(batch: MicroBatch) -> None:
-        totals = cluster_by_day(hourly_activity(batch.rows, "nameorig"))
-        windows = _affected_windows(batch.remember(totals, by_day=True), window_hours)
-        alerts = windows.where(F.col("window_count") >= min_count)
-        merge_into(batch.table(alerts_path), alerts, _BY_SENDER_AND_HOUR)
+        # Sorted by day, the memory's files can be skipped by their statistics.
+        totals = with_day(hourly_activity(batch.rows, "nameorig")).sortWithinPartitions(DAY)
+        windows = _affected_windows(batch.remember(totals), window_hours)
+        alerts = batch.scratch.store(windows.where(F.col("window_count") >= min_count))
+        merge_into_days(batch.table(alerts_path), alerts, Key(("nameorig", "step")))
 
     return run.for_each_batch(silver.read(spark, VELOCITY_INPUT), update)
 
