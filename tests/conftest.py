@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=DEFAULT_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")

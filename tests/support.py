@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnlake.operators import numbering, running, skew
-from txnlake.operators.network import components
+from txnlake.operators.network import components, tracing
 from txnlake.schema import BRONZE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 
 NAN = float("nan")
@@ -93,6 +93,7 @@ def large_table_paths(spark):
         patch.setattr(running, "ROWS_PER_RANGE", 7)
         patch.setattr(numbering, "COPIES_PER_CHUNK", 5)
         patch.setattr(components, "MAX_LEFTOVER_LINKS", 2)
+        patch.setattr(tracing, "SINGLE_HOPS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

@@ -8,7 +8,7 @@ import pytest
 from tests.support import april, bronze_rows, data_files, raw_rows, silver_rows, stored, values
 from txnlake.operators.cleaning import latest_versions
 from txnlake.operators.upsert import BY_CONTENT, BY_ID, DuplicateKey
-from txnlake.plans import bronze, gold, layout, silver
+from txnlake.plans import bronze, features, gold, layout, silver
 from txnlake.schema import DAY, SchemaConflict
 from txnlake.sources.tables import Table, read_table
 
@@ -236,6 +236,28 @@ def test_a_refresh_covers_all_merges_since_the_last_and_no_other_day(spark, at,
     ]
 
 
+def test_a_refresh_of_the_wrong_kind_is_refused(spark, at, merge):
+    merge({})
+    gold.refresh_daily_table(spark, at("silver"), at("daily"), "fraud_summary")
+    merge({"step": 30})
+    with pytest.raises(ValueError, match="not a table of"):
+        gold.refresh_daily_table(spark, at("silver"), at("daily"), "daily_metrics")
+
+
+def test_a_late_row_refreshes_the_features_of_its_day_and_the_next_only(spark, at, merge):
+    inputs = (spark, at("silver"), at("daily_metrics"), at("fraud_summary"))
+    merge(*({"step": step} for step in (None, 20, 30, 50, 73)))
+    assert features.refresh_features(*inputs, at("refreshed")).days is None
+    merge({"step": 40, "isfraud": 1})
+    assert features.refresh_features(*inputs, at("refreshed")).days == [1, 2]
+
+    features.build_features(*inputs, at("rebuilt"))
+    refreshed, rebuilt = (read_table(spark, at(name)) for name in ("refreshed", "rebuilt"))
+    assert values(refreshed, *rebuilt.columns) == values(rebuilt, *rebuilt.columns)
+    next_day = refreshed.where("step = 50")
+    assert values(next_day, "rolling_count", "prev_day_fraud_rate") == [(2, 0.5)]
+
+
 def test_partitioning_by_day_leaves_no_old_day(spark, at):
     for name, steps in (("first", (1, 99)), ("second", (None, -30, 1))):
         rows = stored(silver_rows(spark, *({"step": step} for step in steps)), at(name))

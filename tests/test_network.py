@@ -1,11 +1,13 @@
 """The graph algorithms against brute-force versions."""
 
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
 from tests.support import input_records, records, run_queries, silver_rows, values
 from txnlake.operators import network
+from txnlake.operators.network import tracing
 from txnlake.queries.network import money_flow_rank, transfer_components
 from txnlake.queries.workspace import SILVER
 
@@ -99,6 +101,21 @@ def test_taint_moves_forward_in_time_only_and_cycles_start_none(spark):
     }
 
 
+def test_a_long_row_of_mules_is_crossed_quickly_but_never_back_in_time(spark, monkeypatch):
+    steps = [*range(300), *range(100)]
+    hops = (
+        transfer(f"mule{n}", f"mule{n + 1}", step=step, isfraud=int(n == 5))
+        for n, step in enumerate(steps)
+    )
+    spread = mock.Mock(wraps=tracing._spread_taint)
+    monkeypatch.setattr(tracing, "_spread_taint", spread)
+    reached = network.trace_fraud_funds(silver_rows(spark, *hops))
+    assert dict(values(reached, "account_id", "first_step")) == {
+        f"mule{n + 1}": n for n in range(5, 300)
+    }
+    assert spread.call_count <= tracing.SINGLE_HOPS + 12
+
+
 @pytest.mark.parametrize("algorithm", [network.transfer_components, network.money_flow_rank])
 def test_no_transfers_give_no_rows(spark, algorithm):
     assert algorithm(silver_rows(spark, {"type": "PAYMENT"})).count() == 0

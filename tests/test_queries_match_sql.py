@@ -75,6 +75,7 @@ STATEMENTS = {
     estimates.approx_hot_accounts: estimates.HOT_ACCOUNTS_SQL,
     network.fraud_funds_trace: network.FRAUD_FUNDS_TRACE_SQL,
     fraud_model.fraud_feature_job: fraud_model.FRAUD_FEATURES_SQL,
+    fraud_model.fraud_feature_refresh: fraud_model.FEATURES_AFTER_MERGE_SQL,
     fraud_model.time_split: fraud_model.TIME_SPLIT_SQL,
     fraud_model.score_metrics: fraud_model.SCORE_METRICS_SQL,
     fraud_model.flag_threshold_curve: fraud_model.FLAG_THRESHOLD_CURVE_SQL,

@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import queries
-from txnlake.plans import bronze, checks, gold, layout, raw, scoring, silver, training, workflow
+from txnlake.plans import (
+    bronze,
+    checks,
+    features,
+    gold,
+    layout,
+    raw,
+    scoring,
+    silver,
+    training,
+    workflow,
+)
 from txnlake.session import build_session
 from txnlake.streaming import layers, monitors, reviews, velocity
 from txnlake.streaming.feeds import Feed, StreamRun
@@ -74,7 +85,8 @@ COMMANDS = {
     "check-raw": checks.check_raw,
     "check-bronze": checks.check_bronze,
     "check-gold": checks.check_gold,
-    "features": training.build_features,
+    "features": features.build_features,
+    "refresh-features": features.refresh_features,
     "split": training.split_by_time,
     "train": training.train_and_test,
     "train-on-all": training.train_on_all,

@@ -1,8 +1,12 @@
 """Days and hours derived from ``step``, the hours since the start. There is no calendar."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnlake.schema import Day
+
 HOURS_PER_DAY = 24
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -13,6 +17,12 @@ def day_bucket(step: Column | None = None) -> Column:
     return F.call_function("div", step, F.lit(HOURS_PER_DAY)).cast("int")
 
 
+def days_around(days: Iterable[Day], before: int = 0, after: int = 0) -> set[Day]:
+    """The given days and their neighbours. The day of the rows without a step has none."""
+    offsets = range(-before, after + 1)
+    return {None if day is None else day + offset for day in days for offset in offsets}
+
+
 def hour_of_day() -> Column:
     """The hour from 0 to 23, also for negative steps: step -1 is hour 23."""
     return F.pmod("step", F.lit(HOURS_PER_DAY))

@@ -1,6 +1,9 @@
 """Following the money of fraudulent transfers from account to account."""
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import has_destination, has_step, is_fraud, is_transfer
@@ -8,13 +11,15 @@ from txnlake.operators.skew import HotKeys, lookup
 from txnlake.schema import ACCOUNT
 from txnlake.sources.scratch import Scratch, materialize
 
+# Most money comes to rest within this many hops. Only a longer trail is worth building routes for.
+SINGLE_HOPS = 10
+
 
 def trace_fraud_funds(rows: DataFrame) -> DataFrame:
     """The accounts that money from fraudulent transfers could have reached, forward in time.
 
     A transfer is tainted if it is fraud, or if its sender received a tainted transfer at the same
-    or an earlier step. Only an account's earliest taint matters, so that is what spreads, and only
-    from the accounts whose earliest taint has just changed.
+    or an earlier step.
     """
     transfers = rows.where(is_transfer() & (F.col("amount") > 0) & has_destination() & has_step())
     with Scratch(rows.sparkSession) as scratch:
@@ -27,31 +32,10 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
             ).agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
         )
         hubs = HotKeys.find(edges, [ACCOUNT], edge_count)
-
-        def with_sender_taint(taints: DataFrame, count: int, how: str) -> DataFrame:
-            since = taints.select(ACCOUNT, "since")
-            spread_by = ["namedest", "step"]
-            return lookup(
-                edges, since, [ACCOUNT], how, table_rows=count, hot=hubs, spread_by=spread_by
-            )
-
-        after_taint = F.col("step") >= F.col("since")
-        taints = edges.select(ACCOUNT, F.col("step").alias("since")).limit(0)
-        carriers = edges.where("fraud")
-        while True:
-            taints, sizes = scratch.store_measured(
-                _spread_taint(taints, carriers),
-                F.count("*").alias("reached"),
-                F.count_if("changed").alias("changed"),
-            )
-            if not sizes["changed"]:
-                break
-            frontier = taints.where("changed")
-            carriers = with_sender_taint(frontier, sizes["changed"], "inner").where(after_taint)
-
+        taints, reached = _earliest_taints(edges, hubs, scratch)
         return materialize(
-            with_sender_taint(taints, sizes["reached"], "left")
-            .where(F.col("fraud") | after_taint)
+            _with_sender_taint(edges, taints, reached, hubs, "left")
+            .where(F.col("fraud") | _sent_after_taint())
             .groupBy(F.col("namedest").alias(ACCOUNT))
             .agg(
                 F.min("step").alias("first_step"),
@@ -62,13 +46,72 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
         )
 
 
-def _spread_taint(taints: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Each account's earliest taint, given newly tainted transfers, and whether it ``changed``."""
+def _earliest_taints(edges: DataFrame, hubs: HotKeys, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Each account that is reached, with the step ``since`` which it is tainted, and their number.
+
+    Taint spreads along the edges of the accounts whose step has just changed, until none does.
+    """
+    taints = edges.select(ACCOUNT, F.col("step").alias("since")).limit(0)
+    arrivals = edges.where("fraud").select("namedest", "step")
+    routes = _ever_longer_routes(edges, scratch)
+    for hop in itertools.count():
+        taints, sizes = scratch.store_measured(
+            _spread_taint(taints, arrivals),
+            F.count("*").alias("reached"),
+            F.count_if("changed").alias("changed"),
+        )
+        if not sizes["changed"]:
+            break
+        sent = _with_sender_taint(edges, taints.where("changed"), sizes["changed"], hubs)
+        arrivals = sent.where(_sent_after_taint()).select("namedest", "step")
+        if hop >= SINGLE_HOPS:
+            sent = _with_sender_taint(next(routes), taints, sizes["reached"])
+            arrivals = arrivals.union(sent.where(_sent_after_taint()).select("namedest", "arrival"))
+    return taints, sizes["reached"]
+
+
+def _ever_longer_routes(edges: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """One chain of transfers into each account, with up to twice the hops each time.
+
+    A route leaves ``account_id`` at ``step`` and reaches ``namedest`` at ``arrival``. Routes taint
+    nothing that single hops would not, but they cross a row of n mule accounts in log n iterations.
+    """
+    routes, route_count = scratch.store_counted(
+        edges.where(F.col(ACCOUNT) != F.col("namedest"))
+        .groupBy("namedest")
+        .agg(F.min(F.struct("step", ACCOUNT)).alias("first"))
+        .select("namedest", F.col("first.step").alias("arrival"), "first.*")
+    )
+    in_time = F.col("lead_in.arrival") <= F.col("step")
+    earlier_start = {
+        name: F.when(in_time, F.col("lead_in")[name]).otherwise(F.col(name))
+        for name in (ACCOUNT, "step")
+    }
+    while True:
+        lead_ins = routes.select(F.col("namedest").alias(ACCOUNT), F.struct("*").alias("lead_in"))
+        joined = lookup(routes, lead_ins, [ACCOUNT], table_rows=route_count, spread_by=["namedest"])
+        routes = scratch.store(joined.withColumns(earlier_start).drop("lead_in"))
+        yield routes
+
+
+def _with_sender_taint(
+    edges: DataFrame, taints: DataFrame, count: int, hubs: HotKeys | None = None, how: str = "inner"
+) -> DataFrame:
+    since = taints.select(ACCOUNT, "since")
+    spread_by = ["namedest", "step"]
+    return lookup(edges, since, [ACCOUNT], how, table_rows=count, hot=hubs, spread_by=spread_by)
+
+
+def _sent_after_taint() -> Column:
+    return F.col("step") >= F.col("since")
+
+
+def _spread_taint(taints: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each account's earliest taint, given new arrivals of tainted money, and if it ``changed``."""
     earliest = F.least(F.min("since"), F.min("step"))
-    received = carriers.select(F.col("namedest").alias(ACCOUNT), "step")
     return (
         taints.select(ACCOUNT, "since")
-        .unionByName(received, allowMissingColumns=True)
+        .unionByName(arrivals.withColumnRenamed("namedest", ACCOUNT), allowMissingColumns=True)
         .groupBy(ACCOUNT)
         .agg(earliest.alias("since"), (~earliest.eqNullSafe(F.min("since"))).alias("changed"))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.operators import metrics
 from txnlake.operators.accounts import TOP_ACCOUNTS, sent_by_top_accounts, top_accounts
 from txnlake.operators.gold import Gold
-from txnlake.operators.layout import cluster_by_day, on_days
+from txnlake.operators.layout import cluster_by_day
 from txnlake.parallel import all_at_once, side_by_side
+from txnlake.plans.refreshing import RefreshReport, built_from, refresh_days
 from txnlake.plans.silver import read_silver
-from txnlake.schema import Day
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
 
@@ -35,13 +35,6 @@ class PublishReport:
     top_accounts_rows: int
 
 
-@dataclass(frozen=True)
-class RefreshReport:
-    """``days`` lists the days that were rewritten, or is None if the whole table was."""
-
-    days: list[Day] | None
-
-
 @dataclass(frozen=True)
 class JoinReport:
     matching_rows: int
@@ -66,7 +59,7 @@ def publish_gold(
     """
     silver = Table(spark, silver_path, "Silver")
     paths = GoldPaths(daily_metrics_path, fraud_summary_path, top_accounts_path)
-    gold = store_gold(silver.read(), paths, top_n, notes=_built_from(silver))
+    gold = store_gold(silver.read(), paths, top_n, notes=built_from(silver))
     return PublishReport(*side_by_side(spark, DataFrame.count, gold))
 
 
@@ -107,23 +100,12 @@ def refresh_daily_table(
 ) -> RefreshReport:
     """Bring a daily Gold table up to date, rewriting only the days on which Silver has changed.
 
-    Gold remembers which version of Silver it shows, so the refresh covers any number of merges,
-    late rows included, and is safe to repeat. Without such a memory the table is rebuilt whole.
+    ``kind`` says which table it is: ``daily_metrics`` or ``fraud_summary``.
     """
     if kind not in DAILY_TABLES:
         raise ValueError(f"The daily tables are {list(DAILY_TABLES)}, not {kind}")
-    build = DAILY_TABLES[kind]
-    silver, gold = Table(spark, silver_path, "Silver"), Table(spark, gold_path)
-    follows_silver = gold.notes.get("silver_path") == silver.path
-    days = silver.days_changed_since(gold.notes["silver_version"]) if follows_silver else None
-    if days is None:
-        gold.replace(cluster_by_day(build(silver.read())), by_day=True, notes=_built_from(silver))
-        return RefreshReport(None)
-    if days:
-        touched = on_days(silver.read(), days)
-        rebuilt = gold.write(cluster_by_day(build(touched)), by_day=True)
-        gold.amend(rebuilt, dropping_days=days, notes=_built_from(silver))
-    return RefreshReport(sorted(days, key=lambda day: (day is not None, day)))
+    silver = Table(spark, silver_path, "Silver")
+    return refresh_days(Table(spark, gold_path), silver, DAILY_TABLES[kind])
 
 
 def publish_top_accounts(
@@ -148,7 +130,3 @@ def join_top_accounts(
     top = read_table(spark, top_accounts_path, "Gold top_accounts")
     matches = sent_by_top_accounts(silver, top, top.count() if broadcast else None)
     return JoinReport(write_table(matches, output_path).count())
-
-
-def _built_from(silver: Table) -> dict:
-    return {"silver_path": silver.path, "silver_version": silver.version}

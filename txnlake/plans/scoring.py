@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlake.functions.clock import days_around
 from txnlake.ml import models
 from txnlake.ml.features import rows_to_score, with_rolling_count
 from txnlake.operators.cleaning import clean, keep_latest
 from txnlake.operators.layout import distinct_days, on_days
-from txnlake.operators.upsert import untouched_rows
+from txnlake.operators.upsert import candidate_rows, untouched_rows
 from txnlake.plans.merging import merge_into
-from txnlake.plans.silver import read_silver
+from txnlake.plans.silver import merge_key, read_silver
 from txnlake.plans.training import PREDICTION_COLUMNS
 from txnlake.schema import LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
@@ -32,12 +33,12 @@ def score_new_transactions(
     so a rerun leaves one per transaction and those of earlier runs stay.
     """
     model = models.load(spark, model_path)
-    known = read_table(spark, silver_path, "Silver")
-    arrived = keep_latest(clean(read_table(spark, input_path, "Input table")))
+    silver = Table(spark, silver_path, "Silver")
+    known, arrived = silver.read(), clean(read_table(spark, input_path, "Input table"))
     with Scratch(spark) as scratch:
-        new = scratch.store(untouched_rows(arrived, known))
-        days = distinct_days(new) - {None}
-        recent = on_days(known, days | {day - 1 for day in days})
+        candidates = candidate_rows(known, arrived, merge_key(silver))
+        new = scratch.store(untouched_rows(keep_latest(arrived), candidates))
+        recent = on_days(known, days_around(distinct_days(new), before=1))
         return _store_predictions(model, with_rolling_count(new, recent), predictions_path)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that build features, and train, choose and backtest the fraud model."""
+"""Jobs that split the data by time, and train, choose and backtest the fraud model."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
 from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.ml.evaluation import classification_metrics, model_metrics
-from txnlake.ml.features import ROW_FEATURES, feature_table, labelled_examples
+from txnlake.ml.features import ROW_FEATURES, labelled_examples
 from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, ModelSpec
 from txnlake.ml.splits import CUTOFF_STEP, PERIOD, period, period_number
 from txnlake.operators.unions import stack
@@ -18,7 +18,7 @@ from txnlake.parallel import side_by_side
 from txnlake.plans.silver import read_silver
 from txnlake.schema import ID, LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Table, read_table, write_table
+from txnlake.sources.tables import Table, write_table
 
 PREDICTION_COLUMNS = (ID, "isfraud", "fraud_probability", "prediction")
 
@@ -29,11 +29,6 @@ BACKTEST_CUTOFFS = (288, 432, 576)
 _UNUSED_BY_MODELS = ("nameorig", "namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
 
 
-@dataclass(frozen=True)
-class FeatureReport:
-    feature_rows: int
-
-
 @dataclass(frozen=True)
 class SplitReport:
     train_rows: int
@@ -63,22 +58,6 @@ class BacktestReport:
     scored_rows: int
 
 
-def build_features(
-    spark: SparkSession,
-    silver_path: str,
-    daily_metrics_path: str,
-    fraud_summary_path: str,
-    features_path: str,
-) -> FeatureReport:
-    """Store the feature table, built from Silver and the published daily Gold tables."""
-    features = feature_table(
-        read_silver(spark, silver_path),
-        read_table(spark, daily_metrics_path, "Gold daily_metrics"),
-        read_table(spark, fraud_summary_path, "Gold fraud_summary"),
-    )
-    return FeatureReport(write_table(features, features_path).count())
-
-
 def split_by_time(
     spark: SparkSession,
     silver_path: str,

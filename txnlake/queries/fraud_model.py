@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from txnlake.functions.predicates import LARGE_TRANSFER_AMOUNT
 from txnlake.ml import evaluation, splits
 from txnlake.ml.importance import rank_features
-from txnlake.plans import gold, scoring, training, workflow
+from txnlake.plans import features, gold, layout, scoring, silver, training, workflow
 from txnlake.queries import sql
 from txnlake.queries.raw import expansion_size
 from txnlake.queries.workspace import BRONZE, DELIVERY_TIME, SILVER, Workspace, read_input
-from txnlake.schema import ID, LINEAGE_COLUMNS
+from txnlake.schema import DAY, ID, LINEAGE_COLUMNS
 
 
 def fraud_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def fraud_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
     gold.store_daily_tables(work.input(SILVER), *daily_tables)
-    training.build_features(spark, work.input_path(SILVER), *daily_tables, work.path("features"))
+    features.build_features(spark, work.input_path(SILVER), *daily_tables, work.path("features"))
     return work.read("features")
 
 
@@ -43,6 +43,24 @@ FROM silver_transactions s LEFT JOIN ({sql.SILVER_DAILY_SQL}) previous
 """
 
 
+def fraud_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after Bronze has been merged and only the stale days rewritten."""
+    work = Workspace(spark, data_dir)
+    silver_path = work.path("silver")
+    daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
+    layout.partition_by_day(spark, work.input_path(SILVER), silver_path)
+    features.refresh_features(spark, silver_path, *daily_tables, work.path("features"))
+    silver.merge_bronze(spark, work.input_path(BRONZE), silver_path)
+    features.refresh_features(spark, silver_path, *daily_tables, work.path("features"))
+    return work.read("features").drop(DAY)
+
+
+FEATURES_AFTER_MERGE_SQL = f"""
+WITH merged AS ({sql.merged_sql(sql.LATEST_BRONZE_SQL)})
+SELECT * FROM (WITH silver_transactions AS (SELECT * FROM merged) {FRAUD_FEATURES_SQL})
+"""
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its set: the stored ``train`` or ``test`` set, or ``unusable``."""
     work = Workspace(spark, data_dir)

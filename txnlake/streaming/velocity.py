@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.clock import HOURS_PER_DAY, wide_step
+from txnlake.functions.clock import HOURS_PER_DAY, days_around, wide_step
 from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
 from txnlake.operators.layout import on_days, with_day
 from txnlake.operators.skew import broadcast_if_small
@@ -49,10 +49,10 @@ def _affected_windows(hourly: DataFrame, window_hours: int) -> DataFrame:
     rows_per_day = dict(arrived.groupBy(DAY).count().collect())
     senders = broadcast_if_small(arrived.select("nameorig"), sum(rows_per_day.values()))
     # A row counts in windows up to the next day, and a window looks back into the day before.
-    days = {day + ahead for day in rows_per_day for ahead in (0, 1)}
+    days = days_around(rows_per_day, after=1)
     recent = Window.partitionBy("nameorig").orderBy(wide_step()).rangeBetween(1 - window_hours, 0)
     windows = (
-        on_days(hourly, days | {day - 1 for day in days})
+        on_days(hourly, days_around(days, before=1))
         .join(senders, "nameorig", "left_semi")
         .groupBy("nameorig", "step")
         .agg(
