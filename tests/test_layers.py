@@ -5,8 +5,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import april, bronze_rows, data_files, raw_rows, silver_rows, stored, values
-from txnlake.operators.cleaning import latest_versions
+from tests.support import (
+    april,
+    bronze_rows,
+    columns_frame,
+    data_files,
+    raw_rows,
+    silver_rows,
+    stored,
+    values,
+)
+from txnlake.operators.cleaning import latest_versions, with_transaction_id
 from txnlake.operators.upsert import BY_CONTENT, BY_ID, DuplicateKey
 from txnlake.plans import bronze, features, gold, layout, silver
 from txnlake.schema import DAY, SchemaConflict
@@ -174,6 +183,24 @@ def test_a_new_column_survives_later_merges_that_lack_it(spark, at, merge):
         silver.merge_bronze(spark, retyped, at("silver"))
 
 
+def test_rows_with_only_a_few_columns_can_be_inserted_updated_and_widened(spark, at):
+    def upsert(amount, **details):
+        key = {"nameOrig": ["A"], "nameDest": ["B"], "step": [7], "amount": [amount]}
+        rows = with_transaction_id(columns_frame(spark, **key, **details))
+        silver.upsert_rows(Table(spark, at("silver")), rows)
+
+    upsert(10.0, isFraud=[0])
+    upsert(10.0, isFraud=[1])
+    upsert(12.0, isFraud=[0], channel=["ussd"])
+    rows = read_table(spark, at("silver"))
+    assert values(rows, "amount", "isFraud", "channel") == [(10.0, 1, None), (12.0, 0, "ussd")]
+
+
+def test_a_delivery_that_was_never_stamped_cannot_be_merged(spark, at):
+    with pytest.raises(ValueError, match="ingest_timestamp"):
+        silver.merge_bronze(spark, stored(raw_rows(spark, {}), at("raw")), at("silver"))
+
+
 def test_an_upsert_refuses_an_id_that_occurs_twice(spark, at):
     twice = silver_rows(spark, {"transaction_id": "x"}, {"transaction_id": "x"})
     with pytest.raises(DuplicateKey):

@@ -21,11 +21,11 @@ from tests.support import (
 )
 from txnlake.ml import models
 from txnlake.operators.cleaning import clean
-from txnlake.plans import training
+from txnlake.plans import layout, training
 from txnlake.queries import streams
 from txnlake.queries.workspace import BRONZE, DELIVERY_NAME, RAW, SILVER, input_path, read_input
 from txnlake.schema import ID, RAW_COLUMNS, SILVER_SCHEMA, VERDICT_SCHEMA
-from txnlake.sources.tables import read_table
+from txnlake.sources.tables import read_table, write_table
 from txnlake.streaming import layers, monitors, reviews, velocity
 from txnlake.streaming.feeds import Feed, StreamRun
 
@@ -107,6 +107,43 @@ def test_a_missing_landing_folder_is_reported(spark, at, run):
         layers.ingest_bronze(spark, Feed(at("nowhere")), at("bronze"), run)
 
 
+def test_a_replaceable_table_is_refused_as_a_feed_instead_of_looking_empty(spark, at, run):
+    write_table(raw_rows(spark, {}), at("raw"))
+    with pytest.raises(ValueError, match="not a landing folder"):
+        layers.ingest_bronze(spark, Feed(at("raw")), at("bronze"), run)
+
+
+def test_a_restarted_stream_can_bring_a_new_column_to_silver(spark, at, run):
+    feed = Feed(at("landing"))
+    land(bronze_rows(spark, {"step": 1}), feed)
+    drain(layers.upsert_silver(spark, feed, at("silver"), run))
+
+    wider = Feed(feed.path, extra_columns="channel STRING")
+    land(bronze_rows(spark, {"step": 2}).selectExpr("*", "'web' AS channel"), wider)
+    drain(layers.upsert_silver(spark, wider, at("silver"), run))
+    assert values(read_table(spark, at("silver")), "step", "channel") == [(1, None), (2, "web")]
+
+
+def test_streamed_bronze_feeds_the_silver_stream(spark, at):
+    feed = Feed(at("landing"))
+    for label in (0, 1):
+        land(raw_rows(spark, {"isfraud": label}, {"step": 30 + label}), feed)
+        drain(layers.ingest_bronze(spark, feed, at("bronze"), StreamRun(at("first"))))
+        drain(layers.upsert_silver(spark, Feed(at("bronze")), at("silver"), StreamRun(at("next"))))
+    assert values(read_table(spark, at("silver")), "step", "isfraud") == [(1, 1), (30, 0), (31, 0)]
+
+
+def test_a_replayed_batch_does_not_double_the_daily_figures(spark, at, run):
+    feed = Feed(at("landing"))
+    for steps in ([1, None], [30, 2]):
+        land(silver_rows(spark, *({"step": step} for step in steps)), feed)
+        drain(layers.maintain_daily_gold(spark, feed, at("daily"), run))
+    forget_commit(run, 1)
+    drain(layers.maintain_daily_gold(spark, feed, at("daily"), run))
+    daily = read_table(spark, at("daily"))
+    assert values(daily, "day_bucket", "transaction_count") == [(None, 1), (0, 2), (1, 1)]
+
+
 def test_bronze_takes_old_files_but_nothing_twice(spark, at, run):
     feed = Feed(at("landing"))
     land(raw_rows(spark, {"step": 1}), feed)
@@ -142,6 +179,17 @@ def test_a_late_row_raises_alerts_across_midnight_and_a_replay_adds_nothing(spar
     assert values(read_table(spark, at("alerts")), "step", "window_count") == [(25, 5), (26, 5)]
 
 
+def test_a_stream_goes_on_after_its_memory_has_been_compacted(spark, at, run):
+    feed = Feed(at("landing"))
+    for steps in ([1, 2], [2, 3], [3]):
+        land(silver_rows(spark, *({"step": step} for step in steps)), feed)
+        drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
+        assert layout.compact(spark, f"{run.checkpoint_path}/memory", ["step"]).files_after == 1
+    forget_commit(run, 2)
+    drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
+    assert values(read_table(spark, at("alerts")), "step", "window_count") == [(3, 5)]
+
+
 def test_a_verdict_may_arrive_first_and_a_replay_emits_no_second_match(spark, at, run):
     silver, verdicts = Feed(at("silver")), Feed(at("verdicts"))
     start = (spark, silver, verdicts, at("matches"), run)

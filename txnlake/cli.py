@@ -141,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Turn ``bronze_path: str`` into ``--bronze-path``, and so on. Callbacks get no option."""
     optional = isinstance(parameter.annotation, types.UnionType)
     kind = typing.get_args(parameter.annotation)[0] if optional else parameter.annotation
     if typing.get_origin(kind) is Callable:
@@ -148,7 +149,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is StreamRun:
         command.add_argument("--checkpoint-path", required=True)
         command.add_argument("--interval", help='such as "1 minute"; default: drain, then stop')
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+        command.add_argument("--extra-columns", help='such as "channel STRING"')
         return
 
     if parameter.default is parameter.empty:
@@ -170,9 +172,13 @@ def _job_arguments(options: dict) -> dict:
     if "checkpoint_path" not in options:
         return options
     run = StreamRun(options.pop("checkpoint_path"), options.pop("interval"))
-    limit = options.pop("files_per_batch")
-    feeds = (name for name, value in options.items() if isinstance(value, Feed))
-    return {**options, **{name: Feed(options[name].path, limit) for name in feeds}, "run": run}
+    reading = {name: options.pop(name) for name in ("files_per_batch", "extra_columns")}
+    feeds = {
+        name: dataclasses.replace(value, **reading)
+        for name, value in options.items()
+        if isinstance(value, Feed)
+    }
+    return {**options, **feeds, "run": run}
 
 
 def _or_none(parse: Callable[[str], object]) -> Callable[[str], object]:

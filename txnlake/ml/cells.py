@@ -3,7 +3,7 @@
 A decision tree only asks on which side of a few thresholds a value lies, so it loses next to
 nothing when amounts and counts are rounded to bands on a logarithmic scale. Rows with the same
 label and the same bands are then interchangeable, and one *cell* with their number stands for all
-of them. Every row is counted, but the number of cells soon stops growing with the table.
+of them. Every row is counted, but the number of cells grows far more slowly than the table.
 """
 
 from collections.abc import Mapping

@@ -88,6 +88,8 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     This equals ``keep_latest(clean(rows))`` but shuffles the short key text instead of the id,
     which is then computed for the survivors only, and not at all if nothing reads it.
     """
+    if missing := absent([*KEY_FIELDS, "type", LOAD_TIME], rows.columns):
+        raise ValueError(f"Rows without the columns {missing} cannot be keyed and deduplicated")
     complete = drop_incomplete(cast_types(rows.drop(ID)))
     keyed = complete.withColumn("_key_text", key_text())
     # Leading with the hash lets the sort behind the aggregate compare numbers instead of texts.

@@ -1,5 +1,7 @@
 """Upserting into a stored table, writing each new row once and as few old rows as possible."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from txnlake.schema import DAY, widen
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, Written
 
+log = logging.getLogger(__name__)
+
 
 def merge_into(
     table: Table, changes: DataFrame, key: Key = BY_ID, notes: dict | None = None
@@ -50,6 +54,7 @@ def merge_into(
     if table.by_day:
         _amend_touched_days(table, stored, arrived, key, notes)
     else:
+        log.info("Rewriting all of %s; partition it by day to avoid that", table.path)
         kept = _write(table, untouched_rows(stored, arrived.read(), key), by_day)
         table.publish(kept, arrived, notes=notes)
     return arrived

@@ -67,9 +67,9 @@ def merge_bronze(
     delivered = bronze.read()
     if since is not None:
         delivered = delivered.where(_is_new(bronze, silver) | (F.col(LOAD_TIME) >= F.lit(since)))
-    sizes = _measure(delivered)
+    changes, sizes = latest_versions(delivered), _measure(delivered)
     progress = _progress(bronze, sizes["newest_load"])
-    return _report(sizes, merge_transactions(silver, latest_versions(delivered), progress))
+    return _report(sizes, merge_transactions(silver, changes, progress))
 
 
 def merge_new_loads(
@@ -108,7 +108,8 @@ def merge_new_loads(
 def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
     """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
     verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
-    return _report(_measure(verdicts), upsert_rows(silver, latest_versions(verdicts)))
+    merged = upsert_rows(silver, latest_versions(verdicts))
+    return _report(_measure(verdicts), merged)
 
 
 def verify_ids(spark: SparkSession, silver_path: str) -> IdReport:

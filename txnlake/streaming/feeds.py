@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnlake.schema import widen
 from txnlake.sources.files import Folder, require_path
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table
@@ -15,13 +16,22 @@ from txnlake.sources.tables import Table
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files land, and how many of them one micro-batch may take."""
+    """A folder in which Parquet files land, and how many of them one micro-batch may take.
+
+    A stream reads only the columns that it declares. ``extra_columns``, such as
+    ``"channel STRING"``, declares more; they are null in the files that lack them.
+    """
 
     path: str
     files_per_batch: int | None = None
+    extra_columns: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         require_path(spark, self.path, "Landing folder")
+        if Table(spark, self.path).version:
+            raise ValueError(f"{self.path} is a replaceable table, not a landing folder")
+        if self.extra_columns:
+            schema = widen(schema, StructType.fromDDL(self.extra_columns))
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = spark.readStream.schema(schema).options(
             recursiveFileLookup=True, maxFileAge="36500d"

@@ -58,7 +58,7 @@ def emit_new_transactions(
         known = candidate_rows(silver.read(), arrived, merge_key(silver)).select(ID)
         if emitted.exists():
             known = known.union(emitted.read().select(ID))
-        # Matching this way round lets a small micro-batch be broadcast past all the known ids.
+        # Finding the matches first lets a small micro-batch be broadcast past all the known ids.
         emitted.append(untouched_rows(arrived, matched_rows(known, arrived)))
 
     return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), emit)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.clock import window_starts
+from txnlake.functions.names import columns
 from txnlake.functions.predicates import has_step, is_fraud
 from txnlake.ml import models
 from txnlake.operators.accounts import TOP_ACCOUNTS, largest, with_volume_rank
 from txnlake.operators.cleaning import drop_incomplete
 from txnlake.operators.quality import FRAUD_SHARE_BAND
 from txnlake.operators.skew import broadcast_if_small
-from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA, schema_of
+from txnlake.schema import RAW_SCHEMA, schema_of
 from txnlake.sources.tables import read_table
 from txnlake.streaming.feeds import Feed, StreamRun
 
@@ -52,8 +53,9 @@ def watch_top_accounts(
     """Append the rows sent by the ``top_n`` accounts, as published when the stream was started."""
     top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
     watch_list = broadcast_if_small(with_volume_rank(top, "nameorig"), top_n)
-    matches = raw.read(spark, RAW_SCHEMA).join(watch_list, "nameorig")
-    return run.append_to(matches.select(*RAW_COLUMNS, "volume_rank"), output_path)
+    rows = raw.read(spark, RAW_SCHEMA)
+    matches = rows.join(watch_list, "nameorig").select(*columns(rows.columns), "volume_rank")
+    return run.append_to(matches, output_path)
 
 
 def score_transactions(
