@@ -24,6 +24,13 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread_evenly(spark):
     assert max(per_slice) <= 1.2 * skew.ROWS_PER_SLICE
 
 
+def test_the_slices_of_a_barely_hot_key_do_not_pile_up_in_one_task(spark):
+    rows = spark.range(300_000).selectExpr("id", "'hot' AS key")
+    hot = skew.HotKeys.find(rows, ["key"])
+    shuffled = hot.spread(rows, ["id"]).repartition(8, "key", skew.SLICE)
+    assert max(values(shuffled.groupBy(F.spark_partition_id()).count(), "count")) < 300_000 / 4
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_equals_the_plain_join(spark, at_any_size, how):
     keys = [1] * 20 + [None] * 10 + [2, 3] + [4] * 9

@@ -19,9 +19,12 @@ from txnlake.schema import ID
 # A table that is known to have at most this many rows is broadcast.
 BROADCAST_ROWS = 100_000
 
-# A key with more rows than this is hot, and is spread over slices of about this size.
+# A key with more rows than this is hot, and is spread over slices of about this size or less.
 ROWS_PER_SLICE = 100_000
 
+# A handful of slices may well hash to the same task, so they are cut finer, up to about this many.
+_SLICES_FOR_BALANCE = 64
+
 # Bounds on the broadcast list of hot keys and on the slices of one key. A key beyond the list holds
 # under 1/50,000 of the rows and is processed unsalted.
 MAX_HOT_KEYS = 50_000
@@ -62,7 +65,9 @@ class HotKeys:
             .orderBy(F.desc("slices"))
             .limit(MAX_HOT_KEYS)
         )
-        return cls(on, {key_hash: min(slices, MAX_SLICES) for key_hash, slices in hot.collect()})
+        needed = dict(hot.collect())
+        finer = max(1, _SLICES_FOR_BALANCE // max(1, sum(needed.values())))
+        return cls(on, {key: min(slices * finer, MAX_SLICES) for key, slices in needed.items()})
 
     def spread(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Put each row in one slice of its key, chosen by values that differ between the rows."""
