@@ -1,129 +1,109 @@
-"""Grouping accounts into the networks that chains of transfers connect."""
+"""Connected components, and the networks of accounts that chains of transfers connect."""
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import has_destination, is_fraud, is_transfer
 from txnlake.operators.skew import HotKeys, lookup
 from txnlake.schema import ACCOUNT
-from txnlake.sources.scratch import Scratch, materialize
-
-# Contraction ends when no more links than this are left: further levels would be all job latency.
-MAX_LEFTOVER_LINKS = 10_000
+from txnlake.sources.scratch import Counted, Scratch, materialize
 
 
 def transfer_components(rows: DataFrame) -> DataFrame:
     """Each account's network of transfers, named after its first account, with size and fraud."""
     ends = ("nameorig", "namedest")
     with Scratch(rows.sparkSession) as scratch:
-        links, link_count = scratch.store_counted(
+        links = scratch.store_counted(
             rows.where(is_transfer() & has_destination())
             .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
             .agg(F.count_if(is_fraud()).alias("frauds"))
         )
-        members = materialize(_component_roots(links, link_count, scratch))
-    components = members.groupBy("root").agg(
-        F.min(ACCOUNT).alias("component_id"),
-        F.count("*").alias("component_size"),
-        F.sum("frauds").alias("fraud_transfers"),
+        # A link's frauds are booked to its second end, so that they count once.
+        frauds = (
+            links.rows.select(F.posexplode(F.array("a", "b")).alias("end", "node"), "frauds")
+            .groupBy("node")
+            .agg(F.sum(F.col("frauds") * F.col("end")).alias("frauds"))
+        )
+        nodes, node_count = connected_components(links, scratch)
+        members = materialize(nodes.join(frauds, "node"))
+    totals = members.groupBy("component").agg(
+        F.count("*").alias("component_size"), F.sum("frauds").alias("fraud_transfers")
     )
-    return lookup(members, components, ["root"], spread_by=[ACCOUNT]).select(
-        ACCOUNT, "component_id", "component_size", "fraud_transfers"
+    return lookup(members, totals, ["component"], table_rows=node_count, spread_by=["node"]).select(
+        F.col("node").alias(ACCOUNT),
+        F.col("component").alias("component_id"),
+        "component_size",
+        "fraud_transfers",
     )
 
 
-def _component_roots(links: DataFrame, link_count: int, scratch: Scratch) -> DataFrame:
-    """Give connected accounts the same ``root``, by randomized contraction.
+def connected_components(links: Counted, scratch: Scratch) -> Counted:
+    """Give each ``node`` of the stored links ``(a, b)`` the smallest connected one as ``component``.
 
     Every node merges into the neighbour with the lowest random priority. That shrinks any graph,
-    long chains included, by a constant factor per level (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The levels' choices are then composed from the last back.
+    long chains included, by a constant factor per draw (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Levels follow until no link is left, and their choices are
+    then composed from the last back.
     """
     levels = []
-    for level in itertools.count():
-        leaders, node_count = scratch.store_counted(_choose_leaders(links, level))
-        levels.append((leaders, node_count))
-        links, link_count = scratch.store_counted(_contract(links, link_count, leaders, node_count))
-        if link_count <= MAX_LEFTOVER_LINKS:
-            break
+    while links.count or not levels:
+        levels.append(scratch.store_counted(_choose_leaders(links.rows, len(levels))))
+        links = scratch.store_counted(_contract(links, levels[-1]))
 
-    roots, root_count = _leftover_roots(links), 2 * link_count
-    for leaders, node_count in reversed(levels):
-        roots, root_count = _follow(leaders, roots, root_count), node_count
-    return roots
-
-
-def _follow(nodes: DataFrame, above: DataFrame, above_count: int) -> DataFrame:
-    """Replace each node's ``root`` by the root that ``above`` gives that one, if it has any."""
-    pointers = above.select(F.col(ACCOUNT).alias("leader"), "root")
-    followers = nodes.withColumnRenamed("root", "leader")
-    followed = lookup(followers, pointers, ["leader"], table_rows=above_count, spread_by=[ACCOUNT])
-    return followed.select(ACCOUNT, F.coalesce("root", "leader").alias("root"), "frauds")
+    roots = levels.pop()
+    for leaders in reversed(levels):
+        roots = Counted(_follow(leaders, roots), leaders.count)
+    rooted = scratch.store(roots.rows) if levels else roots.rows
+    smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
+    named = lookup(rooted, smallest, ["root"], table_rows=roots.count, spread_by=["node"])
+    return Counted(scratch.store(named.select("node", "component")), roots.count)
 
 
 def _choose_leaders(links: DataFrame, level: int) -> DataFrame:
-    """Each node's leader as ``root``. A link's ``frauds`` are booked to one of its ends."""
+    """Each node's leader as ``root``.
+
+    A draw serves two levels, which is what a star of any size needs to collapse. The first "draw"
+    is the nodes' own order, since callers tend to link a group to its smallest member.
+    """
+    draw = level // 2
 
     def candidate(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(level), end).alias("priority"), F.col(end).alias("node"))
+        priority = F.xxhash64(F.lit(draw), end) if draw else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("node"))
 
     return (
         links.select(
-            F.posexplode(F.array("a", "b")).alias("end", ACCOUNT),
+            F.explode(F.array("a", "b")).alias("node"),
             F.least(candidate("a"), candidate("b")).alias("candidate"),
-            "frauds",
-        )
-        .groupBy(ACCOUNT)
-        .agg(
-            F.min("candidate")["node"].alias("root"),
-            F.sum(F.col("frauds") * F.col("end")).alias("frauds"),
         )
+        .groupBy("node")
+        .agg(F.min("candidate")["node"].alias("root"))
     )
 
 
-def _contract(links: DataFrame, link_count: int, leaders: DataFrame, node_count: int) -> DataFrame:
+def _contract(links: Counted, leaders: Counted) -> DataFrame:
     """The distinct links that remain between different leaders."""
-    relabelled = links
+    relabelled = links.rows
     for end in ("a", "b"):
         relabelled = lookup(
             relabelled,
-            leaders.select(F.col(ACCOUNT).alias(end), F.col("root").alias(f"root_{end}")),
+            leaders.rows.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")),
             [end],
             "inner",
-            table_rows=node_count,
-            hot=HotKeys.find(links, [end], link_count),
+            table_rows=leaders.count,
+            hot=HotKeys.find(links.rows, [end], links.count),
             spread_by=["a", "b"],
         )
     return (
         relabelled.where(F.col("root_a") != F.col("root_b"))
         .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
         .distinct()
-        .withColumn("frauds", F.lit(0).cast("bigint"))
     )
 
 
-def _leftover_roots(links: DataFrame) -> DataFrame:
-    """Each node's smallest connected node as ``root``, for at most ``MAX_LEFTOVER_LINKS`` links."""
-
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                first, second = sorted(map(root, ends))
-                parent[second] = first
-        if nodes := list(parent):
-            yield pa.record_batch({ACCOUNT: nodes, "root": [root(node) for node in nodes]})
-
-    return links.coalesce(1).mapInArrow(union_find, f"{ACCOUNT} string, root string")
+def _follow(nodes: Counted, above: Counted) -> DataFrame:
+    """Replace each node's ``root`` by the root that ``above`` gives that one, if it has any."""
+    pointers = above.rows.select(F.col("node").alias("leader"), "root")
+    followers = nodes.rows.withColumnRenamed("root", "leader")
+    followed = lookup(followers, pointers, ["leader"], table_rows=above.count, spread_by=["node"])
+    return followed.select("node", F.coalesce("root", "leader").alias("root"))

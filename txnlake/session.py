@@ -1,5 +1,8 @@
 """A Spark session for the command line. Library functions use the session they are given."""
 
+import contextlib
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {"spark.ui.enabled": "false"}
@@ -24,3 +27,21 @@ def build_session(name: str) -> SparkSession:
         if not given.contains(setting):
             spark.conf.set(setting, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session was sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextlib.contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the SQL settings that the user has left unset."""
+    unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, settings[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -35,18 +35,26 @@ class Folder:
             raise FileExistsError(f"Cannot create {self.path}/{new_name}; is another job writing?")
 
     def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str) -> bytes:
+        if not self.exists(name):
+            raise FileNotFoundError(f"{name} not found in {self.path}")
         stream = self._fs.open(self._at(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a JSON file that appears whole or not at all. It must not exist yet."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all. It must not exist yet."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -7,12 +7,26 @@ tells the optimizer its true size.
 import functools
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.session import temporary_settings
+from txnlake.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files of a stored result again, so they need not wait for a collection.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Counted(NamedTuple):
+    """Rows whose number is known, so that a plan can be chosen by it."""
+
+    rows: DataFrame
+    count: int
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -45,10 +59,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a scan of the result."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        path = self.new_path()
+        _write(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
@@ -56,10 +73,10 @@ class Scratch:
         observation = Observation()
         return self.store(rows.observe(observation, *measures)), observation.get
 
-    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+    def store_counted(self, rows: DataFrame) -> Counted:
         """Like :meth:`store`, also returning the number of rows."""
         stored, measured = self.store_measured(rows, F.count("*").alias("rows"))
-        return stored, measured["rows"]
+        return Counted(stored, measured["rows"])
 
     def __enter__(self) -> "Scratch":
         return self
@@ -73,3 +90,18 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Store ``rows`` for as long as the shared folder keeps them, and return a scan of them."""
     return Scratch(rows.sparkSession).store(rows)
+
+
+def write_once(rows: DataFrame, folder: Folder, name: str) -> bool:
+    """Create the Parquet table ``name`` whole or not at all. Returns False if it is there already."""
+    if folder.exists(name):
+        return False
+    draft = f"_draft-{uuid.uuid4().hex}"
+    _write(rows, f"{folder.path}/{draft}")
+    folder.move(draft, name)
+    return True
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
