@@ -70,7 +70,7 @@ class Forest:
         depth = math.ceil(math.log(_HEADROOM * vector_count / self.leaf_size, self.shrinkage))
         normal, distance = NormalDist(), math.sqrt(2 - 2 * self.threshold)
         strip = 2 * self.spill / distance
-        parted = normal.pdf(0) * distance * (normal.pdf(strip) - strip * normal.cdf(-strip))
+        parted = 2 * normal.pdf(0) * distance * (normal.pdf(strip) - strip * normal.cdf(-strip))
         needed = math.log(self.miss_rate) / math.log(max(1 - (1 - parted) ** depth, 1e-9))
         return max(self.min_trees, math.ceil(needed))
 

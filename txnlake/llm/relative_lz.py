@@ -88,7 +88,9 @@ def long_factors(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
         # Words at which no long factor starts are literals.
         starts = repeats[np.searchsorted(repeats, cursors)]
         starts, ends = starts[starts < ends], ends[starts < ends]
-        lengths = _match_lengths(words, starts, sources[starts], ends - starts, window)
+        origins = sources[starts]
+        room = np.minimum(ends - starts, offsets[arrays.owners_at(offsets, origins) + 1] - origins)
+        lengths = _match_lengths(words, starts, origins, room, window)
         factor_starts.append(starts)
         factor_lengths.append(lengths)
         cursors = starts + lengths - window + 1
@@ -112,7 +114,7 @@ def _earliest_occurrences(words: np.ndarray, offsets: np.ndarray, window: int) -
 def _match_lengths(
     words: np.ndarray, starts: np.ndarray, sources: np.ndarray, room: np.ndarray, known: int
 ) -> np.ndarray:
-    """Extend matches of a ``known`` length as far as they go, within the ``room`` of their text."""
+    """Extend matches of a ``known`` length as far as they go, within the ``room`` of both texts."""
     lengths, growing = np.full(len(starts), known), np.arange(len(starts))
     while len(growing := growing[lengths[growing] < room[growing]]):
         reached = lengths[growing]

@@ -11,7 +11,6 @@ stretches, such as one from a footer line, has these cut again around longer anc
 around whole windows, so that no anchor brings an unbounded amount of text to one task.
 """
 
-import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +28,8 @@ from txnlake.operators.skew import HotKeys, lookup
 from txnlake.operators.unions import stack
 from txnlake.sources.scratch import Scratch
 
-STRETCH_SCHEMA = "anchor long, doc_id long, start long, stop long, text binary"
+_STRETCH_SCHEMA = "anchor long, periodic boolean, doc_id long, start long, stop long, text binary"
+_LOCATION_SCHEMA = "doc_id long, start long, first int, windows int, anchor long, periodic boolean"
 
 # Each cut of crowded stretches leaves a window this many times fewer places for its anchor.
 _REFINEMENT = 20
@@ -68,8 +68,9 @@ class Gathered(NamedTuple):
     """The stretches that may hold repeats. All tables have ``doc_id``, ``start`` and ``stop``.
 
     ``variants`` are to be indexed: the earliest of each set of identical stretches, where their
-    ``anchor`` also stands in another ``text``. They hold ``window_count`` windows. ``copies`` are the
-    stretches that have an identical one; ``is_first`` marks the earliest of each set.
+    ``anchor`` stands in another ``text`` too, or twice in their own. They hold ``window_count``
+    windows. ``copies`` are the stretches that have an identical one; ``is_first`` marks the
+    earliest of each set.
     """
 
     variants: DataFrame
@@ -90,9 +91,9 @@ def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered
     for anchor_length in windows.anchor_lengths():
         stretches = _shared_stretches(texts, windows, anchor_length, scratch)
         distinct = scratch.store(
-            stretches.groupBy("anchor", "text")
+            stretches.groupBy("anchor", "periodic", "text")
             .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"))
-            .select("anchor", "first.*", "text", "n")
+            .select("anchor", "periodic", "first.*", "text", "n")
         )
         copies.append(
             stretches.select("doc_id", "start", "stop")
@@ -106,9 +107,8 @@ def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered
         held = F.col("stop") - F.col("start") - windows.length + 1
         contested, sizes = scratch.store_measured(
             distinct.groupBy("anchor")
-            .agg(F.count("*").alias("variants"), F.sum(held).alias("windows"))
-            .where("variants > 1")
-            .select("anchor", "windows", (F.col("variants") > limit).alias("crowded")),
+            .agg(_recurs(), F.sum(held).alias("windows"), (F.count("*") > limit).alias("crowded"))
+            .where("recurs"),
             F.count("*").alias("anchors"),
             F.count_if("crowded").alias("crowded"),
             F.zeroifnull(F.sum(F.when(~F.col("crowded"), F.col("windows")))).alias("windows"),
@@ -135,7 +135,7 @@ def all_stretches(documents: DataFrame, windows: Windows) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> Columns:
         return _cut_out(batch, _locate(batch["text"], windows, windows.anchor_length), windows)
 
-    return map_slices(_whole_texts(documents), compute, STRETCH_SCHEMA)
+    return map_slices(_whole_texts(documents), compute, _STRETCH_SCHEMA)
 
 
 def spans_under(
@@ -148,20 +148,30 @@ def spans_under(
     starts, stops = arrays.merge_intervals(starts, starts + lengths)
     rows = arrays.owners_at(apart, starts)
     shift = stretches["start"].to_numpy()[rows] - apart[rows]
-    return {"doc_id": stretches["doc_id"].take(rows), "start": starts + shift, "stop": stops + shift}
+    doc_ids = stretches["doc_id"].take(rows)
+    return {"doc_id": doc_ids, "start": starts + shift, "stop": stops + shift}
 
 
 class _Located(NamedTuple):
-    """Stretches by the row of their text, their first unit in it, their windows and their anchor."""
+    """Stretches by the row of their text, their first unit in it and their number of windows.
 
-    rows: np.ndarray
-    firsts: np.ndarray
+    A stretch is ``periodic`` if its anchor recurs within it. Only then can it repeat a window.
+    """
+
+    row: np.ndarray
+    first: np.ndarray
     windows: np.ndarray
-    anchors: np.ndarray
+    anchor: np.ndarray
+    periodic: np.ndarray
+
+
+def _recurs() -> Column:
+    """Over the stretches of one anchor: whether it occurs more than once."""
+    return ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs")
 
 
 def _whole_texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), "text")
+    return documents.selectExpr("bigint(doc_id) AS doc_id", "0L AS start", "text")
 
 
 def _shared_stretches(
@@ -171,20 +181,18 @@ def _shared_stretches(
 
     def locate(batch: pa.RecordBatch) -> Columns:
         found = _locate(batch["text"], windows, anchor_length)
-        origin = {name: batch[name].take(found.rows) for name in ("doc_id", "start")}
-        return {**origin, "first": found.firsts, "windows": found.windows, "anchor": found.anchors}
+        origin = {name: batch[name].take(found.row) for name in ("doc_id", "start")}
+        return origin | found._asdict()
 
     def cut_out(batch: pa.RecordBatch) -> Columns:
         wanted, offsets = arrays.flat_list(batch["wanted"])
-        fields = (field.to_numpy() for field in wanted.flatten())
+        fields = (field.to_numpy(zero_copy_only=False) for field in wanted.flatten())
         return _cut_out(batch, _Located(arrays.owners(offsets), *fields), windows)
 
     with Scratch(texts.sparkSession) as own:
-        located, located_count = own.store_counted(
-            map_slices(texts, locate, "doc_id long, start long, first int, windows int, anchor long")
-        )
+        located, located_count = own.store_counted(map_slices(texts, locate, _LOCATION_SCHEMA))
         shared, shared_count = own.store_counted(
-            located.groupBy("anchor").count().where("count > 1").select("anchor")
+            located.groupBy("anchor").agg(_recurs()).where("recurs").select("anchor")
         )
         wanted = own.store(
             lookup(
@@ -197,16 +205,16 @@ def _shared_stretches(
                 spread_by=["doc_id", "first"],
             )
             .groupBy("doc_id", "start")
-            .agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("wanted"))
+            .agg(F.collect_list(F.struct("first", "windows", "anchor", "periodic")).alias("wanted"))
         )
         chosen = texts.join(wanted, ["doc_id", "start"])
-        return scratch.store(map_slices(chosen, cut_out, STRETCH_SCHEMA))
+        return scratch.store(map_slices(chosen, cut_out, _STRETCH_SCHEMA))
 
 
 def _locate(texts: pa.Array, windows: Windows, anchor_length: int) -> _Located:
     units = windows.unit(texts)
-    hashes = arrays.window_hashes(units.values, anchor_length)
-    anchors = arrays.window_minima(hashes.view(np.int64), windows.length - anchor_length + 1)
+    hashes = arrays.window_hashes(units.values, anchor_length).view(np.int64)
+    anchors = arrays.window_minima(hashes, windows.length - anchor_length + 1)
 
     text_starts = units.offsets[:-1]
     window_stops = text_starts + windows.counts(units.offsets)
@@ -220,17 +228,22 @@ def _locate(texts: pa.Array, windows: Windows, anchor_length: int) -> _Located:
     rows = np.repeat(rows, parts)
     starts = np.repeat(starts, parts) + arrays.ranges(0, parts) * windows.length
     counts = np.minimum(np.repeat(stops, parts) - starts, windows.length)
-    return _Located(rows, starts - text_starts[rows], counts, anchors[starts])
+
+    # If a window starts with its anchor and the next has the same one, the anchor has recurred.
+    leading = np.flatnonzero(hashes[: len(anchors)] == anchors)
+    periodic = np.searchsorted(leading, starts) < np.searchsorted(leading, starts + counts - 1)
+    return _Located(rows, starts - text_starts[rows], counts, anchors[starts], periodic)
 
 
 def _cut_out(batch: pa.RecordBatch, found: _Located, windows: Windows) -> Columns:
     units = windows.unit(batch["text"])
     lengths = found.windows + windows.length - 1
-    positions = arrays.ranges(units.offsets[found.rows] + found.firsts, lengths)
-    starts = batch["start"].to_numpy()[found.rows] + found.firsts
+    positions = arrays.ranges(units.offsets[found.row] + found.first, lengths)
+    starts = batch["start"].to_numpy()[found.row] + found.first
     return {
-        "anchor": found.anchors,
-        "doc_id": batch["doc_id"].take(found.rows),
+        "anchor": found.anchor,
+        "periodic": found.periodic,
+        "doc_id": batch["doc_id"].take(found.row),
         "start": starts,
         "stop": starts + lengths,
         "text": units.join(positions, arrays.offsets_of(lengths)),

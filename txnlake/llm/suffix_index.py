@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     with Scratch(documents.sparkSession) as scratch:
         with Scratch(documents.sparkSession) as gathering:
             gathered = stretches.gather(documents, windows, gathering)
-            variants = scratch.store(gathered.variants)
+            variants = scratch.store(gathered.variants.select("anchor", *_STRETCH_FIELDS))
             copies = scratch.store(gathered.copies.drop("is_first"))
         shards = gathered.shard_count(suffixes_per_shard)
         index = SuffixIndex(documents.sparkSession, scratch.new_path(), shards, windows)
