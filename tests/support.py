@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnlake.operators import numbering, running, skew
-from txnlake.operators.network import tracing
-from txnlake.schema import BRONZE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from txnlake.schema import BRONZE_SCHEMA, DAY, RAW_SCHEMA, SILVER_SCHEMA
 
 NAN = float("nan")
 
@@ -74,6 +73,27 @@ def data_files(path):
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
 
 
+def day_files(path):
+    """The files that a reader of a table partitioned by day sees."""
+    return set(Path(path).glob(f"{DAY}=*/*.parquet"))
+
+
+def days_of(files):
+    return sorted({file.parent.name.removeprefix(f"{DAY}=") for file in files})
+
+
+@contextlib.contextmanager
+def unreadable_day(path, day):
+    """Deliberately corrupt a day's files for the test, so that any attempt to read them fails."""
+    contents = {file: file.read_bytes() for file in data_files(f"{path}/{DAY}={day}")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def run_queries(spark, data_dir, queries):
     """A future Arrow table per query. On small data, running several at once hides job latency."""
 
@@ -92,7 +112,6 @@ def large_table_paths(spark):
         patch.setattr(skew, "ROWS_PER_SLICE", 3)
         patch.setattr(running, "ROWS_PER_RANGE", 7)
         patch.setattr(numbering, "COPIES_PER_CHUNK", 5)
-        patch.setattr(tracing, "SINGLE_HOPS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

@@ -1,7 +1,5 @@
 """The jobs that load Bronze, merge Silver and publish Gold, on stored tables."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,15 +8,19 @@ from tests.support import (
     bronze_rows,
     columns_frame,
     data_files,
+    day_files,
+    days_of,
     raw_rows,
     silver_rows,
     stored,
+    unreadable_day,
     values,
 )
-from txnlake.operators.cleaning import latest_versions, with_transaction_id
+from txnlake.operators.cleaning import clean, latest_versions, with_transaction_id
 from txnlake.operators.upsert import BY_CONTENT, BY_ID, DuplicateKey
-from txnlake.plans import bronze, features, gold, layout, silver
+from txnlake.plans import bronze, change_feed, checks, features, gold, layout, migration, silver
 from txnlake.schema import DAY, SchemaConflict
+from txnlake.sources import staging
 from txnlake.sources.tables import Table, read_table
 
 
@@ -106,11 +108,11 @@ def test_merges_insert_update_and_report(spark, at, merge):
 
 def test_a_merge_rewrites_only_the_days_that_hold_a_replaced_row(spark, at, merge, at_any_size):
     merge({"step": 1}, {"step": 25}, {"step": 49}, {"step": 50})
-    before = set(Table(spark, at("silver")).current_folders())
+    before = day_files(at("silver"))
     merge({"step": 26}, {"step": 49, "isfraud": 1})
-    table = Table(spark, at("silver"))
-    assert {Path(folder).name for folder in before - set(table.current_folders())} == {f"{DAY}=2"}
-    assert values(table.read(), "step", "isfraud") == [(1, 0), (25, 0), (26, 0), (49, 1), (50, 0)]
+    assert days_of(before - day_files(at("silver"))) == ["2"]
+    rows = spark.read.parquet(at("silver"))
+    assert values(rows, "step", "isfraud") == [(1, 0), (25, 0), (26, 0), (49, 1), (50, 0)]
 
 
 @pytest.mark.parametrize(
@@ -128,14 +130,10 @@ def test_rows_with_one_key_text_are_one_transaction_on_any_day(spark, at, merge,
 
 def test_a_merge_does_not_open_the_days_that_cannot_hold_its_rows(spark, at, merge):
     merge({"step": 1}, {"step": 25})
-    [other_day] = (file for file in data_files(at("silver")) if f"{DAY}=0" in str(file))
-    content = other_day.read_bytes()
-    # Deliberately corrupted for the test, so that any attempt to read the file fails.
-    other_day.write_bytes(bytes(len(content)))
     relabelled = latest_versions(bronze_rows(spark, {"step": 25, "isfraud": 1}))
-    silver.merge_transactions(Table(spark, at("silver")), relabelled)
-    silver.upsert_rows(Table(spark, at("silver")), relabelled.drop("oldbalanceorg"))
-    other_day.write_bytes(content)
+    with unreadable_day(at("silver"), 0):
+        silver.merge_transactions(Table(spark, at("silver")), relabelled)
+        silver.upsert_rows(Table(spark, at("silver")), relabelled.drop("oldbalanceorg"))
     rows = read_table(spark, at("silver"))
     assert values(rows, "step", "isfraud", "oldbalanceorg") == [(1, 0, 500.0), (25, 1, 500.0)]
 
@@ -163,9 +161,9 @@ def test_a_row_is_replaced_even_if_its_new_version_falls_on_another_day(spark, a
 def test_a_stopped_merge_leaves_silver_as_it_was(spark, at, merge, monkeypatch):
     merge({})
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "publish", stop)
+        patch.setattr(staging, "switch", stop)
         merge({"isfraud": 1}, {"step": 2})
-    assert values(read_table(spark, at("silver")), "step", "isfraud") == [(1, 0)]
+    assert values(spark.read.parquet(at("silver")), "step", "isfraud") == [(1, 0)]
     merge({"isfraud": 1}, {"step": 2})
     assert values(read_table(spark, at("silver")), "step", "isfraud") == [(1, 1), (2, 0)]
 
@@ -235,11 +233,10 @@ def test_gold_is_replaced_whole_with_one_sorted_file_per_day(spark, at):
     new = stored(silver_rows(spark, *rows).repartition(3), at("new"))
 
     assert gold.publish_gold(spark, new, *paths, top_n=2) == gold.PublishReport(3, 3, 2)
-    [folder] = Table(spark, paths.daily_metrics).current_folders()
-    [file] = data_files(folder)
-    assert folder.endswith(f"{DAY}=0")
+    [file] = day_files(paths.daily_metrics)
+    assert days_of([file]) == ["0"]
     assert pq.ParquetFile(file).read()["type"].to_pylist() == ["DEBIT", "PAYMENT", "TRANSFER"]
-    assert values(read_table(spark, paths.top_accounts), "nameorig") == ["DEBIT", "PAYMENT"]
+    assert values(spark.read.parquet(paths.top_accounts), "nameorig") == ["DEBIT", "PAYMENT"]
 
 
 def test_a_refresh_covers_all_merges_since_the_last_and_no_other_day(spark, at, merge):
@@ -248,15 +245,14 @@ def test_a_refresh_covers_all_merges_since_the_last_and_no_other_day(spark, at,
 
     merge({"step": 1}, {"step": 25}, {"step": None})
     assert refresh() is None
-    before = set(Table(spark, at("daily")).current_folders())
+    before = day_files(at("daily"))
     merge({"step": None, "type": "DEBIT"})
     merge({"step": 26, "isfraud": 1})
     assert refresh() == [None, 1]
     assert refresh() == []
 
-    daily = Table(spark, at("daily"))
-    assert [Path(folder).name for folder in before & set(daily.current_folders())] == [f"{DAY}=0"]
-    assert values(daily.read(), DAY, "type", "fraud_rate") == [
+    assert days_of(before & day_files(at("daily"))) == ["0"]
+    assert values(spark.read.parquet(at("daily")), DAY, "type", "fraud_rate") == [
         (None, "DEBIT", 0.0),
         (0, "PAYMENT", 0.0),
         (1, "PAYMENT", 0.5),
@@ -289,6 +285,96 @@ def test_partitioning_by_day_leaves_no_old_day(spark, at):
     for name, steps in (("first", (1, 99)), ("second", (None, -30, 1))):
         rows = stored(silver_rows(spark, *({"step": step} for step in steps)), at(name))
         layout.partition_by_day(spark, rows, at("by_day"))
-    assert values(read_table(spark, at("by_day")), DAY) == [None, -1, 0]
-    files = layout.list_files(spark, at("by_day"))
-    assert (files.version, len(files.current), len(files.superseded)) == (2, 3, 1)
+    assert values(spark.read.parquet(at("by_day")), DAY) == [None, -1, 0]
+
+
+def test_only_the_first_merge_rewrites_a_silver_that_came_unpartitioned(spark, at, merge):
+    stored(clean(bronze_rows(spark, {"step": 1}, {"step": 25}, {"step": 49})), at("silver"))
+    merge({"step": 2})
+    before = day_files(at("silver"))
+    merge({"step": 25, "isfraud": 1})
+    assert days_of(before) == ["0", "1", "2"] and days_of(before ^ day_files(at("silver"))) == ["1"]
+    assert silver.merge_key(Table(spark, at("silver"))) is BY_CONTENT
+
+
+def test_the_first_merge_notices_ids_that_do_not_follow_from_their_rows(spark, at, merge):
+    stored(silver_rows(spark, {"step": 30}), at("silver"))
+    merge({})
+    assert silver.merge_key(Table(spark, at("silver"))) is BY_ID
+
+
+def test_a_refresh_notices_a_silver_that_was_rebuilt_at_the_same_path(spark, at):
+    for amount in (1.0, 2.0):
+        rows = silver_rows(spark, {"amount": amount}).selectExpr("*", f"0 AS {DAY}")
+        rows.write.parquet(at("silver"), "overwrite", DAY)
+        gold.refresh_daily_table(spark, at("silver"), at("daily"))
+    assert values(spark.read.parquet(at("daily")), "total_amount") == [2.0]
+
+
+def test_a_backdated_load_is_merged_and_logged_but_does_not_beat_a_later_one(spark, at):
+    paths = (at("bronze"), at("silver"), at("log"))
+    for day, rows in ((5, [{"isfraud": 1}]), (3, [{}, {"step": 2}])):
+        load = ({**row, "ingest_timestamp": april(day)} for row in rows)
+        Table(spark, at("bronze")).append(bronze_rows(spark, *load))
+        assert silver.merge_new_loads(spark, *paths).loads_merged == 1
+    log = spark.read.parquet(at("log"))
+    assert values(log, "ingest_timestamp", "rows_inserted") == [(april(3), 1), (april(5), 1)]
+    assert values(read_table(spark, at("silver")), "step", "isfraud") == [(1, 1), (2, 0)]
+
+
+def test_a_feed_neither_loses_nor_doubles_a_change_across_a_stop(spark, at, monkeypatch):
+    paths, loads = (at("bronze"), at("silver"), at("feed")), Table(spark, at("bronze"))
+    loads.append(bronze_rows(spark, {}, {}, {"isfraud": 1, "ingest_timestamp": april(2)}))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(staging, "switch", stop)
+        change_feed.merge_with_feed(spark, *paths)
+    loads.append(bronze_rows(spark, {"isfraud": None, "ingest_timestamp": april(3)}))
+
+    assert change_feed.merge_with_feed(spark, *paths) == change_feed.FeedReport(3, changes=5)
+    assert change_feed.merge_with_feed(spark, *paths) == change_feed.FeedReport(0, changes=0)
+    assert values(spark.read.parquet(at("feed")), "load_timestamp", "change_type", "isfraud") == [
+        (april(1), "insert", 0),
+        (april(2), "update_after", 1),
+        (april(2), "update_before", 0),
+        (april(3), "update_after", None),
+        (april(3), "update_before", 1),
+    ]
+    assert values(spark.read.parquet(at("silver")), "isfraud") == [None]
+
+
+def test_a_withdrawn_load_gives_way_to_earlier_versions_and_stays_out(spark, at):
+    bad = {"ingest_timestamp": april(2), "isfraud": 1}
+    rows = bronze_rows(spark, {}, {"step": 60}, bad, {**bad, "step": 30})
+    paths = (stored(rows, at("bronze")), at("silver"))
+    silver.merge_bronze(spark, *paths)
+    before = day_files(at("silver"))
+    assert silver.withdraw_loads(spark, *paths, [april(2)]) == silver.RollbackReport(1, 1)
+    after = day_files(at("silver"))
+    assert silver.withdraw_loads(spark, *paths, [april(2), april(9)]) == silver.RollbackReport(0, 0)
+    assert days_of(before & after) == ["2"] and day_files(at("silver")) == after
+
+    silver.merge_bronze(spark, *paths)
+    assert values(spark.read.parquet(at("silver")), "step", "isfraud") == [(1, 0), (60, 0)]
+
+
+def test_the_layers_go_on_in_the_format_that_they_were_moved_to(spark, at, merge):
+    merge({"step": 1}, {"step": None})
+    sources, targets = (at("bronze-0"), at("silver")), (at("b"), at("s"), at("g"))
+    for _ in range(2):
+        report = migration.migrate_layers(spark, *sources, *targets, "orc")
+    assert report == migration.MigrationReport(2, 2, gold.PublishReport(2, 2, 1))
+
+    raw = stored(raw_rows(spark, {"isfraud": 1}), at("raw"))
+    bronze.ingest(spark, raw, at("b"), april(2), table_format="orc")
+    assert silver.merge_bronze(spark, at("b"), at("s"), april(2), "orc").rows_read == 1
+    assert values(spark.read.orc(at("s")), "step", "isfraud") == [(None, 0), (1, 1)]
+    assert [spark.read.orc(path).count() for path in gold.GoldPaths.under(at("g"))] == [2, 2, 1]
+    with pytest.raises(ValueError, match="stored as orc"):
+        silver.merge_bronze(spark, at("b"), at("s"), table_format="parquet")
+
+
+@pytest.mark.parametrize(("name", "error"), [("papyrus", ValueError), ("json", checks.CheckFailed)])
+def test_an_unknown_or_lossy_format_is_refused(spark, at, merge, name, error):
+    merge({})
+    with pytest.raises(error):
+        migration.migrate_layers(spark, at("bronze-0"), at("silver"), *map(at, "bsg"), name)

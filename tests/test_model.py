@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -17,12 +18,13 @@ from tests.support import (
     run_queries,
     silver_rows,
     stored,
+    unreadable_day,
     values,
 )
 from txnlake.ml import evaluation, features, models
-from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.operators.cleaning import clean
 from txnlake.plans import scoring, training
+from txnlake.plans.silver import merge_bronze
 from txnlake.queries import fraud_model
 from txnlake.queries.workspace import BRONZE, SILVER, input_path, read_input
 from txnlake.schema import ID
@@ -53,6 +55,7 @@ def results(spark, small_dir, medium_dir):
             fraud_model.fraud_walk_forward_backtest,
             fraud_model.fraud_batch_scoring_job,
             fraud_model.fraud_forest_train_job,
+            fraud_model.fraud_feature_table_model_job,
             fraud_model.fraud_feature_importance,
             fraud_model.fraud_score_calibration,
         ],
@@ -185,6 +188,8 @@ def test_odd_rows_are_scored_and_a_rerun_leaves_one_prediction_each(spark, train
 def test_scoring_without_a_model_and_training_without_labels_fail_clearly(spark, at):
     with pytest.raises(FileNotFoundError, match="Fraud model not found"):
         scoring.score_silver(spark, at("model"), at("silver"), at("predictions"))
+    with pytest.raises(FileNotFoundError, match="Feature table not found"):
+        training.train_from_features(spark, *map(at, ("features", "model", "metrics", "out")))
     with pytest.raises(ValueError, match="no labelled rows"):
         models.fit(features.labelled_examples(silver_rows(spark, {"isfraud": None})))
 
@@ -196,21 +201,38 @@ def test_features_ignore_the_same_and_later_hours_but_count_unlabelled_rows(spar
         assert values(examples.where(f"{ID} = 't2'"), "rolling_count") == [1]
 
 
-def test_cells_count_every_labelled_row_and_do_not_grow_with_copies(spark):
-    odd = [{"amount": float("inf")}, {"oldbalanceorg": NAN}, {"step": None, "type": "?"}]
-    rows = [{}, {"amount": 101.0}, {"amount": -100.0}, {"isfraud": 1}, *odd, {"isfraud": None}]
-    for copies in (1, 50):
-        counted = count_cells(silver_rows(spark, *rows * copies), features=features.ROW_FEATURES)
-        assert values(counted, ROW_COUNT) == [copies] * 5 + [2 * copies]
-        assert counted.dropna().count() == 6
+@pytest.mark.parametrize("max_rows", [models.MAX_TRAINING_ROWS, 2000])
+@pytest.mark.parametrize("kind", models.CLASSIFIERS)
+def test_rare_fraud_among_few_distinct_values_is_caught(spark, kind, max_rows):
+    rows = spark.range(40_000).selectExpr(
+        f"string(id) AS {ID}",
+        "int(id % 200 = 0) AS isfraud",
+        "if(id % 200 = 0, 101.0D, id % 3 * 50.0D) AS amount",
+    )
+    spec = models.ModelSpec(kind, {"amount": "amount"}, max_training_rows=max_rows)
+    assert models.score(models.fit(rows, spec), rows).where("prediction != isfraud").count() == 0
 
 
-def test_scored_cells_give_the_metrics_of_their_rows(spark, small_dir, trained):
-    folder, report = trained
-    cells = count_cells(features.labelled_examples(read_input(spark, small_dir, SILVER), after=576))
-    scored = models.score_cells(models.load(spark, f"{folder}/model"), cells)
-    for name, value in evaluation.model_metrics(scored, ROW_COUNT).items():
-        assert value == pytest.approx(report.metrics[name])
+def test_a_model_of_the_stored_features_predicts_every_later_row(results, small_dir):
+    scores = results(fraud_model.fraud_feature_table_model_job)
+    later = [row for row in input_records(small_dir, SILVER) if (row["step"] or 0) > 576]
+    assert ids(scores) == ids(later)
+    assert_sound_scores(scores)
+    [auc] = {row["auc_roc"] for row in scores}
+    assert auc == pytest.approx(pairwise_auc(scores)) and auc >= 0.8
+
+
+def test_a_saved_model_opens_with_mllib_alone(trained):
+    assert len(PipelineModel.load(f"{trained[0]}/model").stages) == 3
+
+
+def test_scoring_opens_neither_old_silver_days_nor_their_predictions(spark, trained, at):
+    merge_bronze(spark, stored(bronze_rows(spark, {}, {"step": 99}), at("bronze")), at("silver"))
+    job = (spark, f"{trained[0]}/model", at("silver"), at("predictions"))
+    scoring.score_silver(*job)
+    with unreadable_day(at("silver"), 0), unreadable_day(at("predictions"), 0):
+        assert scoring.score_silver(*job, after_step=72).scored_rows == 1
+    assert values(spark.read.parquet(at("predictions")), "step") == [1, 99]
 
 
 def test_the_area_under_the_curve_agrees_with_mllib(spark, at_any_size):

@@ -107,13 +107,14 @@ def test_a_long_row_of_mules_is_crossed_quickly_but_never_back_in_time(spark, mo
         transfer(f"mule{n}", f"mule{n + 1}", step=step, isfraud=int(n == 5))
         for n, step in enumerate(steps)
     )
-    spread = mock.Mock(wraps=tracing._spread_taint)
-    monkeypatch.setattr(tracing, "_spread_taint", spread)
-    reached = network.trace_fraud_funds(silver_rows(spark, *hops))
+    wages = (transfer("employer", f"mule{n}", step=-1) for n in range(len(steps)))
+    rounds = mock.Mock(wraps=tracing._improved)
+    monkeypatch.setattr(tracing, "_improved", rounds)
+    reached = network.trace_fraud_funds(silver_rows(spark, *hops, *wages))
     assert dict(values(reached, "account_id", "first_step")) == {
         f"mule{n + 1}": n for n in range(5, 300)
     }
-    assert spread.call_count <= tracing.SINGLE_HOPS + 12
+    assert rounds.call_count <= 12
 
 
 @pytest.mark.parametrize("algorithm", [network.transfer_components, network.money_flow_rank])

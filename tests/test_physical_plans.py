@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, silver_rows
+from txnlake.ml.features import rows_to_score
 from txnlake.operators import accounts
 from txnlake.operators.layout import cluster_by_day
 from txnlake.queries import alerts, audits, estimates, raw, reports
@@ -17,8 +18,8 @@ SHUFFLES = {
     raw.cast_text_delivery: 0,
     raw.inject_account_skew: 0,
     reports.fraud_by_hour: 1,
-    estimates.approx_duplicate_rate: 1,
-    estimates.approx_amount_quantiles: 1,
+    estimates.approx_duplicate_rate: 2,
+    estimates.approx_amount_quantiles: 2,
     reports.account_volume: 2,
     reports.rolling_account_activity: 2,
     alerts.transfer_then_cash_out: 2,
@@ -72,3 +73,10 @@ def test_reading_one_day_prunes_the_others(spark, at):
     table.replace(cluster_by_day(silver_rows(spark, {"step": 1}, {"step": 30})), by_day=True)
     one_day = table.read().where("day_bucket = 1")
     assert re.search(r"PartitionFilters: \[[^\]]*day_bucket#\d+ = 1", plan_of(one_day))
+
+
+def test_scoring_a_range_of_steps_reads_its_days_and_the_one_before(spark, at):
+    table = Table(spark, at("by_day"))
+    table.replace(cluster_by_day(silver_rows(spark, {"step": 1}, {"step": 100})), by_day=True)
+    plan = plan_of(rows_to_score(table.read(), after=95, through=130))
+    assert re.search(r"PartitionFilters: \[[^\]]*day_bucket#\d+ >= 3\)[^\]]*#\d+ <= 5\)", plan)

@@ -28,6 +28,9 @@ STATEMENTS = {
     layers.silver_schema_evolution: layers.SILVER_SCHEMA_EVOLUTION_SQL,
     layers.label_correction_merge: layers.LABEL_CORRECTION_MERGE_SQL,
     layers.silver_incremental_loads: layers.SILVER_INCREMENTAL_LOADS_SQL,
+    layers.silver_change_feed_job: layers.SILVER_CHANGE_FEED_SQL,
+    layers.silver_load_rollback_job: layers.SILVER_LOAD_ROLLBACK_SQL,
+    layers.layer_format_migration_job: layers.BOTH_LAYERS_SQL,
     layers.silver_day_partitioned_write: layers.SILVER_BY_DAY_SQL,
     layers.gold_publish_job: layers.GOLD_PUBLISH_SQL,
     layers.gold_incremental_refresh: layers.GOLD_INCREMENTAL_REFRESH_SQL,
@@ -71,6 +74,7 @@ STATEMENTS = {
     alerts.round_trip_transfers: alerts.ROUND_TRIP_TRANSFERS_SQL,
     alerts.split_transfer_alerts: alerts.SPLIT_TRANSFER_ALERTS_SQL,
     alerts.pass_through_accounts: alerts.PASS_THROUGH_ACCOUNTS_SQL,
+    alerts.alert_rule_scorecard: alerts.ALERT_RULE_SCORECARD_SQL,
     alerts.fraud_by_payee_history: alerts.FRAUD_BY_PAYEE_HISTORY_SQL,
     estimates.approx_hot_accounts: estimates.HOT_ACCOUNTS_SQL,
     network.fraud_funds_trace: network.FRAUD_FUNDS_TRACE_SQL,
@@ -112,6 +116,10 @@ DIVIDING_OR_LOOPING = [
     layers.silver_incremental_loads,
     layers.gold_incremental_refresh,
     layers.raw_to_gold_run,
+    layers.silver_change_feed_job,
+    layers.silver_load_rollback_job,
+    layers.layer_format_migration_job,
+    alerts.alert_rule_scorecard,
     quality.raw_quality_report,
     quality.gold_quality_report,
     quality.layer_reconciliation,

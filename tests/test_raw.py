@@ -26,8 +26,8 @@ from txnlake.plans import raw, silver
 from txnlake.queries import raw as queries
 from txnlake.queries.workspace import RAW, SILVER
 from txnlake.schema import ID, RAW_COLUMNS, SILVER_SCHEMA
-from txnlake.sources.batches import plan_batches
-from txnlake.sources.tables import Table, read_table
+from txnlake.sources.batches import plan_batches, read_delivery
+from txnlake.sources.tables import read_table
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,a,b,isFraud,isFlagged"
 LINES = [f"{n},PAYMENT,{n}.5,C{n},100,0,M{n},0,0,{n % 2},0" for n in range(6)]
@@ -147,14 +147,22 @@ def test_other_parameters_start_the_expansion_afresh(spark, at):
     assert raw.expand_sample(spark, path, at("raw"), 20, fraud_ratio=0).rows_per_label == {"0": 20}
     report = raw.expand_sample(spark, path, at("raw"), 900, fraud_ratio=None, hot_share=1 / 3)
     assert report.rows_per_label == {"1": 900}
-    rows = read_table(spark, at("raw"))
-    assert rows.columns == list(RAW_COLUMNS)
+    rows = read_delivery(spark, at("raw"))
+    assert rows.columns == list(RAW_COLUMNS) and spark.read.parquet(at("raw")).count() == 900
     assert within_chance(rows.where("nameorig = 'HOT0'").count(), 900, 1 / 3)
 
 
+def test_copies_of_a_sample_row_stay_on_its_side_of_a_cutoff(spark, at):
+    path = csv_folder(at("csv"), HEADER, *LINES)
+    raw.expand_sample(spark, path, at("raw"), 400, 10, cutoff_step=3, provenance=True)
+    steps = values(read_table(spark, at("raw")), "sample_step", "step")
+    assert len(steps) == 400 and all((before <= 3) == (after <= 3) for before, after in steps)
+    assert {after for before, after in steps if before == 1} == {1, 2, 3}
+
+
 def test_batches_cover_all_rows_and_only_the_last_is_short():
     assert [(batch.start, batch.stop) for batch in plan_batches(7, 3)] == [(0, 3), (3, 6), (6, 7)]
-    assert [(batch.start, batch.stop) for batch in plan_batches(0, 3)] == [(0, 0)]
+    assert plan_batches(0, 3) == []
     with pytest.raises(ValueError):
         plan_batches(7, 0)
 
@@ -171,9 +179,9 @@ def test_finished_batches_are_not_rewritten_until_the_batch_size_changes(spark,
     copy = (spark, stored(rows, at("input")), at("copy"))
     with pytest.raises(queries.PlannedStop):
         raw.copy_in_batches(*copy, 4, stop_in_batch(1))
-    finished = Table(spark, at("copy")).current_folders()
+    finished = data_files(at("copy/batch_id=0"))
     assert raw.copy_in_batches(*copy, 4) == raw.BatchReport(11, 2, batches_skipped=1)
-    assert Table(spark, at("copy")).current_folders()[:1] == finished
+    assert finished and data_files(at("copy/batch_id=0")) == finished
 
     files = data_files(at("copy"))
     assert raw.copy_in_batches(*copy, 4).batches_written == 0 and data_files(at("copy")) == files

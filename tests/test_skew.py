@@ -42,8 +42,8 @@ def test_a_lookup_equals_the_plain_join(spark, at_any_size, how):
 
 
 def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    monkeypatch.setattr(skew, "MAX_SLICES", 2)
+    monkeypatch.setattr(skew, "PARTS_PER_TASK", 1)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 1)
     rows = columns_frame(spark, key=[1] * 20 + [2] * 10, transaction_id=list(range(30)))
     found = skew.lookup(rows, columns_frame(spark, key=[1, 2], value=[1, 2]), ["key"])
     assert values(found, "value") == [1] * 20 + [2] * 10
@@ -88,7 +88,8 @@ def test_running_totals_equal_those_of_one_sorted_pass(spark, at_any_size):
 
 def test_running_totals_hold_with_as_many_ranges_as_the_largest_table_gets(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 1)
-    size = 2 * running.MAX_RANGES
+    monkeypatch.setattr(running, "shuffle_partitions", lambda _: 20_000)
+    size = 2 * 20_000 * running.RANGES_PER_TASK
     rows = spark.range(size).withColumn("one", F.lit(1))
     numbered = running.accumulate(rows, size, F.col("id"), before=running.sum_before("one"))
     assert numbered.where("before = id").count() == size

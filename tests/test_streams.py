@@ -17,11 +17,16 @@ from tests.support import (
     run_queries,
     silver_rows,
     stored,
+    unreadable_day,
     values,
 )
+from tests.test_raw import HEADER, LINES, csv_folder
 from txnlake.ml import models
+from txnlake.operators.accounts import top_accounts
 from txnlake.operators.cleaning import clean
 from txnlake.plans import layout, training
+from txnlake.plans.change_feed import merge_with_feed
+from txnlake.plans.raw import expand_sample
 from txnlake.queries import streams
 from txnlake.queries.workspace import BRONZE, DELIVERY_NAME, RAW, SILVER, input_path, read_input
 from txnlake.schema import ID, RAW_COLUMNS, SILVER_SCHEMA, VERDICT_SCHEMA
@@ -107,10 +112,52 @@ def test_a_missing_landing_folder_is_reported(spark, at, run):
         layers.ingest_bronze(spark, Feed(at("nowhere")), at("bronze"), run)
 
 
-def test_a_replaceable_table_is_refused_as_a_feed_instead_of_looking_empty(spark, at, run):
-    write_table(raw_rows(spark, {}), at("raw"))
+def test_a_table_whose_days_get_rewritten_is_refused_as_a_feed(spark, at, run):
+    layout.partition_by_day(spark, stored(silver_rows(spark, {}), at("given")), at("silver"))
     with pytest.raises(ValueError, match="not a landing folder"):
-        layers.ingest_bronze(spark, Feed(at("raw")), at("bronze"), run)
+        layers.maintain_daily_gold(spark, Feed(at("silver")), at("gold"), run)
+
+
+def test_an_expanded_sample_feeds_the_bronze_stream(spark, at, run):
+    expand_sample(spark, csv_folder(at("csv"), HEADER, *LINES), at("raw"), 25, 10)
+    drain(layers.ingest_bronze(spark, Feed(at("raw")), at("bronze"), run))
+    assert read_table(spark, at("bronze")).count() == 25
+
+
+def test_the_daily_figures_follow_the_change_feed_of_silver(spark, at, run):
+    corrected = {"type": "DEBIT", "isfraud": 1, "ingest_timestamp": april(2)}
+    for load in ([{}, {"step": 30}], [corrected, {**corrected, "step": 30, "isfraud": None}]):
+        land(bronze_rows(spark, *load), Feed(at("bronze")))
+        merge_with_feed(spark, at("bronze"), at("silver"), at("feed"))
+        drain(layers.maintain_daily_gold(spark, Feed(at("feed")), at("daily"), run))
+    daily = spark.read.parquet(at("daily"))
+    assert values(daily, *daily.columns) == [
+        (0, "DEBIT", 1, 100.0, 100.0, 1, 1.0),
+        (1, "DEBIT", 1, 100.0, 100.0, None, None),
+    ]
+
+
+def test_the_second_micro_batch_opens_no_other_day_of_a_silver_that_came_plain(spark, at, run):
+    feed = Feed(at("landing"))
+    silver = stored(clean(bronze_rows(spark, {}, {"step": 30})), at("silver"))
+    land(bronze_rows(spark, {"step": 31}), feed)
+    drain(layers.upsert_silver(spark, feed, silver, run))
+    land(bronze_rows(spark, {"step": 30, "isfraud": 1}, {"step": 32}), feed)
+    with unreadable_day(silver, 0):
+        drain(layers.emit_new_transactions(spark, feed, silver, at("new"), StreamRun(at("other"))))
+        drain(layers.upsert_silver(spark, feed, silver, run))
+    merged = spark.read.parquet(silver)
+    assert values(merged, "step", "isfraud") == [(1, 0), (30, 1), (31, 0), (32, 0)]
+    assert values(spark.read.parquet(at("new")), "step") == [32]
+
+
+def test_the_watch_list_outlives_a_restart_after_gold_has_changed(spark, at, run):
+    feed = Feed(at("landing"))
+    for largest in "AB":
+        write_table(top_accounts(silver_rows(spark, {"nameorig": largest})), at("top"))
+        land(raw_rows(spark, {"nameorig": "A"}, {"nameorig": "B"}), feed)
+        drain(monitors.watch_top_accounts(spark, feed, at("top"), at("matches"), run))
+    assert values(read_table(spark, at("matches")), "nameorig") == ["A", "A"]
 
 
 def test_a_restarted_stream_can_bring_a_new_column_to_silver(spark, at, run):
@@ -179,15 +226,16 @@ def test_a_late_row_raises_alerts_across_midnight_and_a_replay_adds_nothing(spar
     assert values(read_table(spark, at("alerts")), "step", "window_count") == [(25, 5), (26, 5)]
 
 
-def test_a_stream_goes_on_after_its_memory_has_been_compacted(spark, at, run):
-    feed = Feed(at("landing"))
-    for steps in ([1, 2], [2, 3], [3]):
-        land(silver_rows(spark, *({"step": step} for step in steps)), feed)
-        drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
-        assert layout.compact(spark, f"{run.checkpoint_path}/memory", ["step"]).files_after == 1
-    forget_commit(run, 2)
-    drain(velocity.raise_velocity_alerts(spark, feed, at("alerts"), run))
-    assert values(read_table(spark, at("alerts")), "step", "window_count") == [(3, 5)]
+def test_a_burst_is_summed_over_batches_that_open_no_other_day_of_alerts(spark, at, run):
+    def deliver(*steps):
+        land(silver_rows(spark, *({"step": step} for step in steps)), Feed(at("landing")))
+        drain(velocity.raise_velocity_alerts(spark, Feed(at("landing")), at("alerts"), run))
+
+    deliver(*[100] * 5, 1, 2)
+    with unreadable_day(at("alerts"), 4):
+        deliver(2, 3)
+        deliver(3)
+    assert values(read_table(spark, at("alerts")), "step", "window_count") == [(3, 5), (100, 5)]
 
 
 def test_a_verdict_may_arrive_first_and_a_replay_emits_no_second_match(spark, at, run):

@@ -4,10 +4,11 @@ import pytest
 
 from tests.support import columns_frame, data_files, stored, values
 from txnlake.parallel import side_by_side
+from txnlake.plans.layout import list_leftovers
 from txnlake.schema import DAY, SchemaConflict
-from txnlake.sources import scratch
+from txnlake.sources import scratch, tables
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import Table, append_rows, read_table, write_table
+from txnlake.sources.tables import Table, read_table, write_table
 
 
 def days(spark, *day_numbers, value="old"):
@@ -22,97 +23,123 @@ def test_a_missing_table_is_named_in_the_error(spark, at):
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, at):
     before = write_table(columns_frame(spark, n=[1, 2]), at("table"))
-    after = write_table(before.selectExpr("n + 10 AS m"), at("table"))
+    write_table(before.selectExpr("n + 10 AS m"), at("table"))
+    after = spark.read.parquet(at("table"))
     assert after.columns == ["m"] and values(after, "m") == [11, 12]
-    assert values(before, "n") == [1, 2]
 
 
 def test_files_are_invisible_until_they_are_published(spark, at):
     write_table(columns_frame(spark, n=[1]), at("table"))
     table = Table(spark, at("table"))
-    written = table.write(columns_frame(spark, n=[2]))
-    assert values(read_table(spark, at("table")), "n") == [1]
-    table.publish(written, notes={"seen": 2})
-    assert values(read_table(spark, at("table")), "n") == [2]
+    staged = table.stage(columns_frame(spark, n=[2]))
+    assert values(spark.read.parquet(at("table")), "n") == [1]
+    table.publish(staged, notes={"seen": 2})
+    assert values(spark.read.parquet(at("table")), "n") == [2]
     assert Table(spark, at("table")).notes == {"seen": 2}
 
 
-def test_of_two_writers_the_second_fails_instead_of_hiding_the_first(spark, at):
-    first, second = Table(spark, at("table")), Table(spark, at("table"))
-    first.replace(columns_frame(spark, n=[1]))
+@pytest.mark.parametrize("renames", [1, 2, 6, 9])
+def test_a_switch_that_stops_halfway_is_finished_by_the_next_job(spark, at, renames):
+    table = Table(spark, at("table"))
+    table.replace(days(spark, 0, 1, 2).coalesce(1), by_day=True)
+    staged = table.stage(days(spark, 0, 1, 2, value="new").coalesce(1), by_day=True)
+    allowed = iter([Folder.move] * renames)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *names: next(allowed)(*names))
+        table.amend(staged, dropping_days={0, 1}, notes={"run": 2})
     with pytest.raises(FileExistsError, match="another job"):
-        second.replace(columns_frame(spark, n=[2]))
-    assert values(read_table(spark, at("table")), "n") == [1]
+        table.annotate({"run": 3})
+
+    assert Table(spark, at("table")).notes == {"run": 2}
+    rows = spark.read.parquet(at("table"))
+    assert values(rows, DAY, "value") == [(0, "new"), (1, "new"), (2, "new"), (2, "old")]
 
 
 def test_days_are_replaced_one_by_one_and_the_null_day_is_one_of_them(spark, at):
     table = Table(spark, at("table"))
     table.replace(days(spark, None, -1, 0, 1), by_day=True)
-    rebuilt = table.write(days(spark, None, 2, value="new"), by_day=True)
+    before = table.day_fingerprints()
+    rebuilt = table.stage(days(spark, None, 2, value="new"), by_day=True)
     table.amend(rebuilt, dropping_days={None, 1})
 
-    assert dict(values(table.read(), DAY, "value")) == {None: "new", -1: "old", 0: "old", 2: "new"}
-    assert table.read().count() == 4
-    assert table.days_changed_since(1) == {None, 1, 2}
-    superseded, current = table.superseded_folders(), table.current_folders()
-    assert (len(superseded), len(current)) == (2, 4)
-    assert sorted(superseded + current) == sorted({str(f.parent) for f in data_files(at("table"))})
+    rows = spark.read.parquet(at("table"))
+    assert values(rows, DAY, "value") == [(None, "new"), (-1, "old"), (0, "old"), (2, "new")]
+    assert {day for day, _ in before.items() ^ table.day_fingerprints().items()} == {None, 1, 2}
 
 
-def test_a_table_without_rows_keeps_its_columns(spark, at):
-    table = Table(spark, at("table"))
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_table_without_rows_keeps_its_columns(spark, at, table_format):
+    table = Table(spark, at("table"), table_format=table_format)
     table.replace(days(spark, 1).limit(0), by_day=True)
-    assert table.read().dtypes == [("value", "string"), (DAY, "int")]
-    assert table.read().count() == 0
+    for rows in (table.read(), spark.read.load(at("table"), table_format)):
+        assert rows.dtypes == [("value", "string"), (DAY, "int")] and rows.count() == 0
+    table.append(days(spark, None), by_day=True)
+    assert table.read().dtypes[-1] == (DAY, "int") and values(table.read(), DAY) == [None]
 
 
-def test_adopted_files_are_neither_copied_nor_changed(spark, at):
-    source = stored(columns_frame(spark, n=[1]), at("source"))
-    files = data_files(source)
-    table = Table(spark, at("table")).adopt(source)
-    assert values(table.read(), "n") == [1] and not data_files(at("table"))
-    table.replace(columns_frame(spark, n=[2]))
-    assert data_files(source) == files
+def test_two_reads_of_a_table_can_be_joined(spark, at):
+    write_table(columns_frame(spark, a=[1, 2], b=[2, 3]), at("table"))
+    first, second = (read_table(spark, at("table")) for _ in range(2))
+    assert first.join(second, first.b == second.a).count() == 1
 
 
-@pytest.mark.parametrize("create", [stored, write_table], ids=["plain", "replaceable"])
+@pytest.mark.parametrize("create", [stored, write_table], ids=["foreign", "own"])
 def test_an_append_may_add_a_column_but_not_change_a_type(spark, at, create):
     create(columns_frame(spark, n=[1]), at("table"))
-    files = data_files(at("table"))
-    append_rows(columns_frame(spark, n=[2], channel=["web"]), at("table"))
+    files, table = data_files(at("table")), Table(spark, at("table"))
+    table.append(columns_frame(spark, n=[2], channel=["web"]))
+    table.append(columns_frame(spark, n=[3], device=["phone"]))
     with pytest.raises(SchemaConflict, match="n is stored as bigint but arrived as string"):
-        append_rows(columns_frame(spark, n=["3"]), at("table"))
-    assert values(read_table(spark, at("table")), "n", "channel") == [(1, None), (2, "web")]
+        table.append(columns_frame(spark, n=["3"]))
+    rows = spark.read.parquet(at("table"))
+    assert values(rows, *rows.columns) == [(1, None, None), (2, "web", None), (3, None, "phone")]
     assert files.items() <= data_files(at("table")).items()
 
 
+def test_a_format_with_a_writer_of_its_own_is_handed_to_it(spark, at, monkeypatch):
+    monkeypatch.setattr(tables, "_FILE_FORMATS", ("parquet",))
+    table = Table(spark, at("table"), table_format="orc")
+    table.replace(days(spark, None, 0), by_day=True)
+    table.amend(table.stage(days(spark, 0, value="new"), by_day=True), dropping_days={0})
+    table.append(days(spark, 1, value="more"), by_day=True)
+    rows = read_table(spark, at("table"))
+    assert values(rows, DAY, "value") == [(None, "old"), (0, "new"), (1, "more")]
+    assert all(file.endswith(".orc") for file in rows.inputFiles())
+
+
 def test_a_folder_with_a_delta_log_is_never_read_as_plain_parquet(spark, at):
     Path(stored(columns_frame(spark, n=[1]), at("table")), "_delta_log").mkdir()
     with pytest.raises(Exception, match="(?i)delta"):
         read_table(spark, at("table"))
 
 
-@pytest.mark.parametrize("other_log", ["_delta_log", "_spark_metadata"])
-def test_a_folder_that_another_writer_keeps_a_log_of_is_not_written_to(spark, at, other_log):
+@pytest.mark.parametrize(
+    ("other_log", "complaint"), [("_delta_log", "(?i)delta"), ("_spark_metadata", "of a stream")]
+)
+def test_no_plain_file_is_put_where_another_writer_keeps_a_log(spark, at, other_log, complaint):
     rows = columns_frame(spark, n=[1])
     Path(stored(rows, at("table")), other_log).mkdir()
-    for write in (write_table, append_rows):
-        with pytest.raises(ValueError, match=other_log):
-            write(rows, at("table"))
+    table = Table(spark, at("table"))
+    files = table.folder.names()
+    for write in (table.replace, table.append):
+        with pytest.raises(Exception, match=complaint):
+            write(rows)
+    assert table.folder.names() == files
 
 
-def test_the_files_of_a_replaced_plain_folder_are_listed_as_superseded(spark, at):
+def test_replaced_files_are_kept_aside_and_listed(spark, at):
     files = data_files(stored(columns_frame(spark, n=[1]), at("table")))
-    assert Table(spark, at("table")).superseded_folders() == []
+    assert list_leftovers(spark, at("table")).folders == []
     write_table(columns_frame(spark, n=[2]), at("table"))
-    assert Table(spark, at("table")).superseded_folders() == sorted(map(str, files))
+    folders = list_leftovers(spark, at("table")).folders
+    assert {file.name for own in folders for file in data_files(own)} == {f.name for f in files}
 
 
 def test_a_json_file_is_never_overwritten(spark, at):
     folder = Folder(spark, at("records"))
-    folder.write_json("a.json", {"n": 1})
+    folder.create_json("a.json", {"n": 1})
     with pytest.raises(FileExistsError):
-        folder.write_json("a.json", {"n": 2})
+        folder.create_json("a.json", {"n": 2})
     assert folder.names() == ["a.json"] and folder.read_json("a.json") == {"n": 1}
 
 

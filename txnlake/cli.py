@@ -19,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake import queries
 from txnlake.plans import (
     bronze,
+    change_feed,
     checks,
     features,
     gold,
     layout,
+    migration,
     raw,
     scoring,
     silver,
@@ -72,6 +74,8 @@ COMMANDS = {
     "gate-loads": bronze.gate_loads,
     "merge": silver.merge_bronze,
     "merge-new-loads": silver.merge_new_loads,
+    "merge-with-feed": change_feed.merge_with_feed,
+    "withdraw-loads": silver.withdraw_loads,
     "apply-verdicts": silver.apply_verdicts,
     "verify-ids": silver.verify_ids,
     "dev-sample": silver.cut_dev_sample,
@@ -81,7 +85,8 @@ COMMANDS = {
     "join-top-accounts": gold.join_top_accounts,
     "partition-by-day": layout.partition_by_day,
     "compact": layout.compact,
-    "list-files": layout.list_files,
+    "list-leftovers": layout.list_leftovers,
+    "migrate": migration.migrate_layers,
     "check-raw": checks.check_raw,
     "check-bronze": checks.check_bronze,
     "check-gold": checks.check_gold,
@@ -89,6 +94,7 @@ COMMANDS = {
     "refresh-features": features.refresh_features,
     "split": training.split_by_time,
     "train": training.train_and_test,
+    "train-from-features": training.train_from_features,
     "train-on-all": training.train_on_all,
     "select-model": training.select_model,
     "backtest": training.backtest,

@@ -20,19 +20,14 @@ def amount_baseline() -> Column:
 
 
 def classification_metrics(
-    rows: DataFrame,
-    score: Column,
-    threshold: float,
-    scratch: Scratch | None = None,
-    copies: str | None = None,
+    rows: DataFrame, score: Column, threshold: float, scratch: Scratch | None = None
 ) -> DataFrame:
     """One row with confusion counts, precision, recall, F1 and AUC-ROC of the labelled rows.
 
-    A score above ``threshold`` predicts fraud. A ratio whose divisor is 0 is null. ``copies`` names
-    a column that says how many transactions a row stands for.
+    A score above ``threshold`` predicts fraud. A ratio whose divisor is 0 is null.
     """
     scratch = scratch or Scratch(rows.sparkSession)
-    counts, scores = scratch.store_counted(_count_per_score(rows, score, copies))
+    counts, scores = scratch.store_counted(_count_per_score(rows, score))
     ranked = accumulate(counts, scores, F.col("score"), others_below=sum_before("others"))
     alerted = F.col("score") > threshold
     tp, fp = sum_if(alerted, "frauds"), sum_if(alerted, "others")
@@ -51,11 +46,11 @@ def classification_metrics(
     )
 
 
-def model_metrics(scored: DataFrame, copies: str | None = None) -> dict:
+def model_metrics(scored: DataFrame) -> dict:
     """:func:`classification_metrics` of a model's ``fraud_probability``, as plain values."""
     probability = F.col("fraud_probability")
     with Scratch(scored.sparkSession) as scratch:
-        metrics = classification_metrics(scored, probability, DECISION_THRESHOLD, scratch, copies)
+        metrics = classification_metrics(scored, probability, DECISION_THRESHOLD, scratch)
         return metrics.first().asDict()
 
 
@@ -98,10 +93,9 @@ def transfer_threshold_curve(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_per_score(rows: DataFrame, score: Column, copies: str | None = None) -> DataFrame:
-    count = F.col(copies) if copies else F.lit(1)
+def _count_per_score(rows: DataFrame, score: Column) -> DataFrame:
     return (
         rows.where(is_labelled())
         .groupBy(F.coalesce(score.cast("double"), F.lit(float("-inf"))).alias("score"))
-        .agg(sum_if(is_fraud(), count).alias("frauds"), sum_if(~is_fraud(), count).alias("others"))
+        .agg(F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("others"))
     )

@@ -26,8 +26,9 @@ ROW_FEATURES = {
 # The row features and the one that needs history, which :func:`with_rolling_count` supplies.
 ALL_FEATURES = {**ROW_FEATURES, "rolling_count": "rolling_count"}
 
-# The features that are small whole numbers, which a model takes as they are.
-FEW_VALUED_FEATURES = {*_TYPE_FEATURES, "hour_of_day"}
+# The feature table holds all those as columns, and the figures of the day before.
+PREVIOUS_DAY_FEATURES = ("prev_day_avg_amount", "prev_day_fraud_rate")
+STORED_FEATURES = {name: name for name in (*ALL_FEATURES, *PREVIOUS_DAY_FEATURES)}
 
 
 def with_rolling_count(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def rows_to_score(
 ) -> DataFrame:
     """The rows of a period, ready for a model. Of earlier rows, only the last day's are read."""
     with_lead_in = between_steps(silver, None if after is None else after - HOURS_PER_DAY, through)
-    return between_steps(with_rolling_count(with_lead_in), after, through)
+    return between_steps(with_rolling_count(with_lead_in.drop(DAY)), after, through)
 
 
 def labelled_examples(
@@ -76,8 +77,7 @@ def feature_table(
         ID,
         "step",
         *(F.expr(sql).alias(name) for name, sql in ALL_FEATURES.items()),
-        "prev_day_avg_amount",
-        "prev_day_fraud_rate",
+        *PREVIOUS_DAY_FEATURES,
         "isfraud",
         *LINEAGE_COLUMNS,
     )

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
-from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.ml.features import labelled_examples
-from txnlake.ml.splits import CUTOFF_STEP, PERIOD, period_number
+from txnlake.ml.splits import CUTOFF_STEP
 from txnlake.sources.scratch import materialize
 
 _SMALLEST_PROBABILITY = 1e-6
@@ -24,11 +23,9 @@ def rank_features(
     how much worse their scores get when the feature is replaced by its median. Fraud and other
     rows weigh half each in that loss, or the rare class would not show in it.
     """
-    examples = labelled_examples(silver)
-    cells = materialize(count_cells(examples, period_number(cutoff_step), features=spec.features))
-    model = models.fit_cells(cells.where(F.col(PERIOD) == 0), spec)
+    model = models.fit(labelled_examples(silver, through=cutoff_step), spec)
     importances = models.split_importances(model)
-    losses = _losses_without_each_feature(model, cells.where(F.col(PERIOD) == 1))
+    losses = _losses_without_each_feature(model, labelled_examples(silver, after=cutoff_step))
     intact, *ablated = losses.columns
     loss_without = dict(zip(importances, ablated))
     ranking = sorted(importances, key=lambda feature: (-importances[feature], feature))
@@ -44,25 +41,25 @@ def rank_features(
     return losses.select(F.inline(F.array(*entries)))
 
 
-def _losses_without_each_feature(model: PipelineModel, cells: DataFrame) -> DataFrame:
+def _losses_without_each_feature(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """One row: the mean log loss of the intact cells, then with each input held at its median."""
-    _, assemble, _ = model.stages
+    prepare, assemble, classifier = model.stages
     inputs = assemble.getInputCols()
-    # An input takes few values, so its exact median is a small aggregate.
-    medians = cells.agg(*(F.percentile(name, 0.5, F.col(ROW_COUNT)) for name in inputs)).first()
+    prepared = materialize(prepare.transform(rows).select("isfraud", *inputs))
+    medians = prepared.agg(*(F.percentile_approx(name, 0.5) for name in inputs)).first()
     held = F.col("held_input")
     blanked = {
         name: F.when(held == name, median).otherwise(F.col(name))
         for name, median in zip(inputs, medians)
     }
     variants = ["none", *inputs]
-    copies = cells.withColumn("held_input", F.explode(F.lit(variants)))
+    copies = prepared.withColumn("held_input", F.explode(F.lit(variants)))
     probability = F.col("fraud_probability")
     truth = F.when(is_fraud(), probability).otherwise(1 - probability)
     loss = -F.ln(F.greatest(truth, F.lit(_SMALLEST_PROBABILITY)))
     return (
-        models.score_cells(model, copies.withColumns(blanked))
+        models.score(PipelineModel([assemble, classifier]), copies.withColumns(blanked))
         .groupBy(held, "isfraud")
-        .agg((F.sum(loss * F.col(ROW_COUNT)) / F.sum(ROW_COUNT)).alias("loss"))
+        .agg(F.avg(loss).alias("loss"))
         .agg(*(F.avg(F.when(held == name, F.col("loss"))).alias(name) for name in variants))
     )

@@ -6,20 +6,22 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.measures import rolled_up, sum_if
+from txnlake.functions.draws import uniform
 from txnlake.functions.names import columns
-from txnlake.functions.predicates import is_fraud
-from txnlake.ml.cells import INPUT_PREFIX, ROW_COUNT, count_cells, input_names, preparation
+from txnlake.functions.predicates import is_fraud, is_labelled
 from txnlake.ml.features import ALL_FEATURES, ROW_FEATURES
+from txnlake.schema import ID
+from txnlake.sources import staging
+from txnlake.sources.files import Folder, parent_and_name
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.versions import Versions
 
 DECISION_THRESHOLD = 0.5
+MAX_TRAINING_ROWS = 20_000_000
 
 CLASSIFIERS = {
     "forest": (RandomForestClassifier, {"numTrees": 30, "maxDepth": 5, "minInstancesPerNode": 20}),
@@ -32,17 +34,24 @@ CLASSIFIERS = {
 # Declared, so that MLlib need not scan for the classes and accepts a period without any fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_CELLS_PER_TASK = 10_000
+_INPUT_PREFIX = "input_"
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """Which classifier to fit, on which features. ``settings`` override its MLlib parameters."""
+    """Which classifier to fit, on which features. ``settings`` override its MLlib parameters.
+
+    A model is fitted on all labelled rows, up to about ``max_training_rows``. Beyond that it takes
+    a seeded sample of that size, in which the rare class is thinned last and weights make up for
+    the rows left out.
+    """
 
     kind: str = "forest"
     features: Mapping[str, str] = field(default_factory=lambda: ALL_FEATURES)
     settings: Mapping[str, object] = field(default_factory=dict)
     seed: int = 42
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def __post_init__(self):
         if self.kind not in CLASSIFIERS:
@@ -50,30 +59,27 @@ class ModelSpec:
 
 
 def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
-    """Learn ``isfraud`` from all labelled ``rows``, reading them once.
+    """Learn ``isfraud`` from the labelled ``rows``, reading them once.
 
     The model includes its feature preparation.
     """
-    return fit_cells(count_cells(rows, features=spec.features), spec)
-
-
-def fit_cells(cells: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
-    """Like :func:`fit`, from rows that are counted already. A cell weighs as much as its rows."""
-    inputs = input_names(spec.features)
+    prepare, inputs = _preparation(spec.features), [_INPUT_PREFIX + name for name in spec.features]
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
     estimator, defaults = CLASSIFIERS[spec.kind]
     classifier = estimator(
         labelCol="label", weightCol="weight", seed=spec.seed, **{**defaults, **spec.settings}
     )
-    with Scratch(cells.sparkSession) as scratch:
+    draw = uniform(ID, spec.seed, "training").alias("draw")
+    labelled = prepare.transform(rows.where(is_labelled())).select(draw, "isfraud", *inputs)
+    with Scratch(rows.sparkSession) as scratch:
         # MLlib reads its input several times.
-        examples = _weighted_examples(cells, inputs, scratch).persist()
+        examples = _weighted_examples(labelled, spec.max_training_rows, scratch).persist()
         try:
             fitted = classifier.fit(assemble.transform(examples))
         finally:
             examples.unpersist()
     # A copy sheds the training summary, which holds the session and cannot be sent to executors.
-    return PipelineModel([preparation(spec.features), assemble, fitted.copy()])
+    return PipelineModel([prepare, assemble, fitted.copy()])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -86,12 +92,6 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def score_cells(model: PipelineModel, cells: DataFrame) -> DataFrame:
-    """Give each cell the score that every one of its rows would get."""
-    _, *after_preparation = model.stages
-    return score(PipelineModel(after_preparation), cells)
-
-
 def needs_history(model: PipelineModel) -> bool:
     """Whether the model has a feature that a row cannot supply on its own."""
     return not set(split_importances(model)) <= set(ROW_FEATURES)
@@ -100,50 +100,74 @@ def needs_history(model: PipelineModel) -> bool:
 def split_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the impurity that the model's splits remove."""
     _, assemble, classifier = model.stages
-    names = (name.removeprefix(INPUT_PREFIX) for name in assemble.getInputCols())
+    names = (name.removeprefix(_INPUT_PREFIX) for name in assemble.getInputCols())
     return dict(zip(names, classifier.featureImportances.toArray().tolist()))
 
 
-def save(spark: SparkSession, model: PipelineModel, path: str, metrics: Mapping) -> str:
-    """Make ``model`` the current one at ``path``; return where its ``metrics.json`` is."""
-    versions = Versions(spark, path)
-    folder = versions.new_subfolder()
-    model.write().save(f"{versions.root.path}/{folder}/model")
-    versions.root.write_json(f"{folder}/metrics.json", dict(metrics))
-    versions.publish({"model": f"{folder}/model"})
-    return f"{versions.root.path}/{folder}/metrics.json"
+def save(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Put ``model`` at ``path``, for ``PipelineModel.load``. An earlier one stays until then."""
+    folder, staged = Folder(spark, path), staging.new_staging_name()
+    staging.finish_switch(folder)
+    model.write().save(f"{folder.path}/{staged}")
+    parts = folder.names(staged)
+    staging.switch(folder, parts, [(f"{staged}/{part}", part) for part in parts])
+
+
+def save_metrics(spark: SparkSession, metrics: Mapping, path: str) -> None:
+    """Write ``metrics`` as a JSON file at exactly ``path``."""
+    folder, name = parent_and_name(spark, path)
+    folder.write_json(name, dict(metrics))
 
 
 def load(spark: SparkSession, path: str) -> PipelineModel:
     """The model that was last saved at ``path``."""
-    versions = Versions(spark, path)
-    if "model" not in versions.current:
+    folder = Folder(spark, path)
+    staging.finish_switch(folder)
+    if not folder.exists("metadata"):
         raise FileNotFoundError(f"Fraud model not found at {path}; train one first")
-    return PipelineModel.load(f"{versions.root.path}/{versions.current['model']}")
+    return PipelineModel.load(path)
 
 
-def _weighted_examples(cells: DataFrame, inputs: list[str], scratch: Scratch) -> DataFrame:
-    """Each distinct cell with its ``label`` and ``weight``, in a layout that only they decide.
+def load_metrics(spark: SparkSession, path: str) -> dict:
+    folder, name = parent_and_name(spark, path)
+    return folder.read_json(name)
+
+
+def _preparation(features: Mapping[str, str]) -> SQLTransformer:
+    """The model's first stage: an input per feature, 0 where it is unknown, so no row is lost."""
+    inputs = (
+        f"coalesce(nanvl(double({sql}), 0D), 0D) AS {_INPUT_PREFIX}{name}"
+        for name, sql in features.items()
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__")
+
+
+def _weighted_examples(labelled: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
+    """The rows to fit on, with ``label`` and ``weight``, in a layout that only they decide.
 
     MLlib draws its random numbers per partition. A fixed layout is what makes a seeded fit the
     same on any cluster, also when a lost partition is computed again.
     """
-    distinct, sizes = scratch.store_measured(
-        cells.groupBy("isfraud", *inputs).agg(*rolled_up(ROW_COUNT)),
-        F.count("*").alias("cells"),
-        sum_if(is_fraud(), ROW_COUNT).alias("frauds"),
-        sum_if(~is_fraud(), ROW_COUNT).alias("others"),
+    stored, sizes = scratch.store_measured(
+        labelled, F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("others")
     )
-    if not sizes["cells"]:
+    frauds, others = sizes["frauds"], sizes["others"]
+    if not frauds + others:
         raise ValueError("There are no labelled rows to train on")
-    class_weight = F.when(is_fraud(), _fraud_weight(sizes["frauds"], sizes["others"])).otherwise(1)
+
+    def one_in(own: int, other: int) -> int:
+        return max(1, math.ceil(own / max(max_rows / 2, max_rows - other)))
+
+    thinning = F.when(is_fraud(), one_in(frauds, others)).otherwise(one_in(others, frauds))
+    class_weight = F.when(is_fraud(), _fraud_weight(frauds, others)).otherwise(1)
     return (
-        distinct.repartition(math.ceil(sizes["cells"] / _CELLS_PER_TASK), *inputs)
-        .sortWithinPartitions("isfraud", *inputs)
+        stored.where(F.col("draw") * thinning < 1)
+        .repartition(math.ceil(min(frauds + others, max_rows) / _ROWS_PER_TASK), "draw")
+        .sortWithinPartitions(stored.columns)
         .select(
-            *inputs,
+            *stored.drop("draw", "isfraud").columns,
             F.col("isfraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-            (F.col(ROW_COUNT) * class_weight).alias("weight"),
+            (thinning.cast("double") * class_weight).alias("weight"),
         )
     )
 

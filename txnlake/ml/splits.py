@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.clock import day_bucket
 from txnlake.functions.predicates import has_step, is_labelled
+from txnlake.schema import DAY
 
 # By default a model learns from the first 24 days.
 CUTOFF_STEP = 576
 
-PERIOD = "period"
-
 
 def is_usable() -> Column:
     """A row can be trained or tested on when it has a step and a label of 0 or 1."""
@@ -21,17 +21,13 @@ def period(rows: DataFrame, after: int | None = None, through: int | None = None
     return between_steps(rows.where(is_usable()), after, through)
 
 
-def period_number(*cutoffs: int) -> Column:
-    """A row's ``period``: 0 up to the first cutoff, 1 up to the second, and so on."""
-    passed = ((F.col("step") > cutoff).cast("int") for cutoff in cutoffs)
-    return sum(passed, F.lit(0)).alias(PERIOD)
-
-
 def between_steps(rows: DataFrame, after: int | None, through: int | None) -> DataFrame:
+    """The rows with ``after < step <= through``. Day partitions outside that are not read."""
+    day = F.col(DAY) if DAY in rows.columns else day_bucket()
     if after is not None:
-        rows = rows.where(F.col("step") > after)
+        rows = rows.where((F.col("step") > after) & (day >= day_bucket(F.lit(after + 1))))
     if through is not None:
-        rows = rows.where(F.col("step") <= through)
+        rows = rows.where((F.col("step") <= through) & (day <= day_bucket(F.lit(through))))
     return rows
 
 

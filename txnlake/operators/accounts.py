@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from txnlake.functions import measures
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import columns
-from txnlake.operators.skew import HotKeys, lookup
+from txnlake.operators.skew import HotKeys, fits_broadcast, lookup
 from txnlake.schema import DAY, ID
+from txnlake.sources.scratch import Scratch
 
 TOP_ACCOUNTS = 100
 
@@ -110,12 +111,13 @@ def sent_by_top_accounts(rows: DataFrame, top: DataFrame, top_rows: int | None)
 def flag_top_account_activity(rows: DataFrame, top_n: int = TOP_ACCOUNTS) -> DataFrame:
     """Mark each row's sender and receiver as a top sender or not, and add the sender's totals."""
     flagged = rows.select(ID, *SIDES.values())
-    top = top_accounts(rows, top_n)
+    totals, account_count = Scratch(rows.sparkSession).store_counted(account_totals(rows))
+    top = largest(totals, top_n)
     for side, account in SIDES.items():
         marks = top.select(F.col("nameorig").alias(account), F.lit(True).alias(f"{side}_listed"))
         flagged = lookup(flagged, marks, [account], table_rows=top_n)
-    hot = HotKeys.find(rows, ["nameorig"])
-    return lookup(flagged, account_totals(rows), ["nameorig"], hot=hot).select(
+    hot = None if fits_broadcast(account_count) else HotKeys.find(rows, ["nameorig"])
+    return lookup(flagged, totals, ["nameorig"], table_rows=account_count, hot=hot).select(
         ID,
         *(F.col(f"{side}_listed").isNotNull().alias(f"{side}_is_top") for side in SIDES),
         F.col("total_volume").alias("origin_volume"),

@@ -74,12 +74,12 @@ def version_order(names: Iterable[str]) -> Column:
     return F.struct(LOAD_TIME, *columns(absent(names, [ID, LOAD_TIME])))
 
 
-def keep_latest(rows: DataFrame) -> DataFrame:
-    """Keep, per transaction, the whole row that is greatest by :func:`version_order`.
+def keep_latest(rows: DataFrame, *groups: Column) -> DataFrame:
+    """Keep, per transaction and any ``groups``, the row that is greatest by :func:`version_order`.
 
     As an aggregate, this collapses copies before the shuffle, however many one transaction has.
     """
-    return _latest_per(rows, rows.columns, F.col(ID)).select(columns(rows.columns))
+    return _latest_per(rows, rows.columns, F.col(ID), *groups).select(columns(rows.columns))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.clock import wide_step
 from txnlake.functions.draws import chance, integer_below, uniform
 from txnlake.operators.numbering import POSITION, Numbered
 from txnlake.operators.rules import closing_destination_balance, closing_origin_balance
@@ -57,7 +58,8 @@ class Recipe:
     """How a drawn row is turned into a new transaction.
 
     A ``fraud_ratio`` of None keeps the row's own label; no model can learn drawn ones. A small
-    ``account_pool`` gives accounts a history, which most lack with the default.
+    ``account_pool`` gives accounts a history, which most lack with the default. No copy is shifted
+    past a ``cutoff_step``, so that a split there keeps all copies of a row on one side.
     """
 
     seed: int = SEED
@@ -65,15 +67,19 @@ class Recipe:
     account_pool: int = ACCOUNT_POOL
     hot_share: float = 0.0
     hot_accounts: int = 1
+    cutoff_step: int | None = None
 
     def perturbation(self) -> Callable[[DataFrame], DataFrame]:
         """A transform of rows that have a ``draw_id``. Their balances add up afterwards."""
         factor = 1 - AMOUNT_JITTER + 2 * AMOUNT_JITTER * uniform(DRAW_ID, self.seed, "amount")
-        shift = integer_below(STEP_SHIFTS, DRAW_ID, self.seed, "step").cast("int")
+        shift = integer_below(STEP_SHIFTS, DRAW_ID, self.seed, "step")
+        if self.cutoff_step is not None:
+            room = self.cutoff_step - wide_step() + 1
+            shift = F.when(room > 0, shift % room).otherwise(shift)
         moved, hot_sender = _skew_draws(self.hot_share, self.hot_accounts, DRAW_ID, self.seed)
         drawn = {
             "amount": F.col("amount") * factor,
-            "step": F.try_add("step", shift),
+            "step": F.try_add("step", shift.cast("int")),
             "nameorig": F.when(moved, hot_sender).otherwise(self._account("origin")),
             "namedest": self._account("dest"),
         }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import MICROS_PER_HOUR, day_bucket
 from txnlake.functions.keys import key_text, transaction_id
-from txnlake.functions.measures import sum_if, transaction_count
+from txnlake.functions.measures import sum_if
 from txnlake.functions.predicates import has_destination, has_step, is_fraud
 from txnlake.operators.cleaning import cast_types, drop_incomplete
 from txnlake.operators.running import accumulate, max_before
@@ -112,24 +112,31 @@ def fraud_mentions(keyed_tables: Mapping[str, DataFrame]) -> DataFrame:
 def review_outcomes(silver: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per type, how much of Silver has been reviewed, with what result and after how long.
 
-    ``verdicts`` has the latest verdict on each transaction, so the join is one to one.
+    ``verdicts`` has the latest verdict on each transaction, so the join is one to one. Verdicts
+    that name no Silver row count only as ``unmatched_verdicts``, under their own type.
     """
-    reviews = verdicts.select(
-        ID, F.col("isfraud").alias("verdict"), F.col(LOAD_TIME).alias("reviewed_at")
+    reviews = verdicts.selectExpr(
+        f"{ID} AS reviewed_id",
+        "type AS reviewed_type",
+        "isfraud AS verdict",
+        f"{LOAD_TIME} AS reviewed_at",
     )
-    verdict, reviewed = F.col("verdict"), F.col("reviewed_at").isNotNull()
+    is_stored = F.col(ID).isNotNull()
+    verdict = F.when(is_stored, F.col("verdict"))
+    reviewed = is_stored & F.col("reviewed_id").isNotNull()
     was_fraud = is_fraud().eqNullSafe(True)
     waited = (F.unix_micros("reviewed_at") - F.unix_micros(LOAD_TIME)) / MICROS_PER_HOUR
     return (
-        silver.join(reviews, ID, "left")
-        .groupBy("type")
+        silver.join(reviews, F.col(ID) == F.col("reviewed_id"), "full")
+        .groupBy(F.coalesce("type", "reviewed_type").alias("type"))
         .agg(
-            transaction_count(),
+            F.count(ID).alias("transaction_count"),
             F.count_if(reviewed).alias("reviewed"),
             F.count_if(was_fraud & (verdict == 1)).alias("fraud_confirmed"),
             F.count_if(~was_fraud & (verdict == 1)).alias("fraud_discovered"),
             F.count_if(was_fraud & (verdict == 0)).alias("fraud_cleared"),
             F.count_if(reviewed & verdict.isNull()).alias("verdicts_withdrawn"),
             F.avg(waited).alias("avg_hours_to_review"),
+            F.count_if(~is_stored).alias("unmatched_verdicts"),
         )
     )

@@ -38,7 +38,7 @@ def transfer_components(rows: DataFrame) -> DataFrame:
 
 
 def connected_components(links: Counted, scratch: Scratch) -> Counted:
-    """Give each ``node`` of the stored links ``(a, b)`` the smallest connected one as ``component``.
+    """Give each ``node`` of the stored links ``(a, b)`` the least connected one as ``component``.
 
     Every node merges into the neighbour with the lowest random priority. That shrinks any graph,
     long chains included, by a constant factor per draw (Bögeholz, Brand and Todor, "In-database

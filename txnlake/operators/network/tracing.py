@@ -1,18 +1,15 @@
 """Following the money of fraudulent transfers from account to account."""
 
-import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import has_destination, has_step, is_fraud, is_transfer
 from txnlake.operators.skew import HotKeys, lookup
+from txnlake.operators.unions import stack
 from txnlake.schema import ACCOUNT
-from txnlake.sources.scratch import Scratch, materialize
-
-# Most money comes to rest within this many hops. Only a longer trail is worth building routes for.
-SINGLE_HOPS = 10
+from txnlake.sources.scratch import Counted, Scratch, materialize
 
 
 def trace_fraud_funds(rows: DataFrame) -> DataFrame:
@@ -32,9 +29,8 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
             ).agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
         )
         hubs = HotKeys.find(edges, [ACCOUNT], edge_count)
-        taints, reached = _earliest_taints(edges, hubs, scratch)
         return materialize(
-            _with_sender_taint(edges, taints, reached, hubs, "left")
+            _with_sender_taint(edges, _earliest_taints(edges, hubs, scratch), hubs, "left")
             .where(F.col("fraud") | _sent_after_taint())
             .groupBy(F.col("namedest").alias(ACCOUNT))
             .agg(
@@ -46,58 +42,75 @@ def trace_fraud_funds(rows: DataFrame) -> DataFrame:
         )
 
 
-def _earliest_taints(edges: DataFrame, hubs: HotKeys, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Each account that is reached, with the step ``since`` which it is tainted, and their number.
+def _earliest_taints(edges: DataFrame, hubs: HotKeys, scratch: Scratch) -> Counted:
+    """Each account that is reached, with the step ``since`` which it is tainted.
 
-    Taint spreads along the edges of the accounts whose step has just changed, until none does.
+    In every round, taint moves one hop from the frontier, the accounts whose step has just changed,
+    and along routes that double in length. The hops make the result exact, and the routes cross a
+    row of n mule accounts in about log n rounds. A round stores only its frontier.
     """
-    taints = edges.select(ACCOUNT, F.col("step").alias("since")).limit(0)
-    arrivals = edges.where("fraud").select("namedest", "step")
+    taints = Counted(edges.select(ACCOUNT, F.col("step").alias("since")).limit(0), 0)
+    arrivals, frontiers = edges.where("fraud").select("namedest", "step"), []
     routes = _ever_longer_routes(edges, scratch)
-    for hop in itertools.count():
-        taints, sizes = scratch.store_measured(
-            _spread_taint(taints, arrivals),
-            F.count("*").alias("reached"),
-            F.count_if("changed").alias("changed"),
-        )
-        if not sizes["changed"]:
-            break
-        sent = _with_sender_taint(edges, taints.where("changed"), sizes["changed"], hubs)
-        arrivals = sent.where(_sent_after_taint()).select("namedest", "step")
-        if hop >= SINGLE_HOPS:
-            sent = _with_sender_taint(next(routes), taints, sizes["reached"])
-            arrivals = arrivals.union(sent.where(_sent_after_taint()).select("namedest", "arrival"))
-    return taints, sizes["reached"]
+    while (frontier := scratch.store_counted(_improved(taints.rows, arrivals))).count:
+        frontiers.append(frontier.rows)
+        earliest = stack(frontiers).groupBy(ACCOUNT).agg(F.min("since").alias("since"))
+        taints = Counted(earliest, taints.count + frontier.count)
+        hops = _with_sender_taint(edges, frontier, hubs).where(_sent_after_taint())
+        jumps = _with_sender_taint(next(routes), taints).where(_sent_after_taint())
+        arrivals = hops.select("namedest", "step").union(jumps.select("namedest", "arrival"))
+    return taints
 
 
 def _ever_longer_routes(edges: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """One chain of transfers into each account, with up to twice the hops each time.
+    """Chains of 1, 2, 4 and so on transfers: at most one into each account and step.
 
-    A route leaves ``account_id`` at ``step`` and reaches ``namedest`` at ``arrival``. Routes taint
-    nothing that single hops would not, but they cross a row of n mule accounts in log n iterations.
+    A route carries what ``account_id`` received at ``step`` to ``namedest`` at ``arrival``. Each
+    transfer in it continues its sender's latest receipt. Routes that cannot be doubled drop out, so
+    the table soon shrinks.
     """
-    routes, route_count = scratch.store_counted(
-        edges.where(F.col(ACCOUNT) != F.col("namedest"))
-        .groupBy("namedest")
-        .agg(F.min(F.struct("step", ACCOUNT)).alias("first"))
-        .select("namedest", F.col("first.step").alias("arrival"), "first.*")
-    )
-    in_time = F.col("lead_in.arrival") <= F.col("step")
-    earlier_start = {
-        name: F.when(in_time, F.col("lead_in")[name]).otherwise(F.col(name))
-        for name in (ACCOUNT, "step")
-    }
+    routes = scratch.store_counted(_single_hop_routes(edges))
     while True:
-        lead_ins = routes.select(F.col("namedest").alias(ACCOUNT), F.struct("*").alias("lead_in"))
-        joined = lookup(routes, lead_ins, [ACCOUNT], table_rows=route_count, spread_by=["namedest"])
-        routes = scratch.store(joined.withColumns(earlier_start).drop("lead_in"))
-        yield routes
+        yield routes.rows
+        lead_ins = routes.rows.select(
+            F.struct(ACCOUNT, "step").alias("start"),
+            F.col("namedest").alias(ACCOUNT),
+            F.col("arrival").alias("step"),
+        )
+        doubled = lookup(
+            routes.rows,
+            lead_ins,
+            [ACCOUNT, "step"],
+            "inner",
+            table_rows=routes.count,
+            spread_by=["namedest", "arrival"],
+        )
+        routes = scratch.store_counted(
+            doubled.select("start.*", "namedest", "arrival").where(f"{ACCOUNT} != namedest")
+        )
+
+
+def _single_hop_routes(edges: DataFrame) -> DataFrame:
+    """Per account and step, the incoming transfer whose sender had most recently received one."""
+    moves = edges.where(f"{ACCOUNT} != namedest")
+    ends = moves.select(F.posexplode(F.array(ACCOUNT, "namedest")).alias("end", ACCOUNT), "step")
+    # The window sees one row per account and hour, so no account is hot in it.
+    receipt = F.max(F.when(F.col("end") == 1, F.col("step")))
+    latest_receipts = ends.groupBy(ACCOUNT, "step").agg(
+        F.max(receipt).over(Window.partitionBy(ACCOUNT).orderBy("step")).alias("receipt")
+    )
+    return (
+        lookup(moves, latest_receipts.dropna(), [ACCOUNT, "step"], "inner", spread_by=["namedest"])
+        .groupBy("namedest", F.col("step").alias("arrival"))
+        .agg(F.max(F.struct(F.col("receipt").alias("step"), ACCOUNT)).alias("start"))
+        .select("start.*", "namedest", "arrival")
+    )
 
 
 def _with_sender_taint(
-    edges: DataFrame, taints: DataFrame, count: int, hubs: HotKeys | None = None, how: str = "inner"
+    edges: DataFrame, taints: Counted, hubs: HotKeys | None = None, how: str = "inner"
 ) -> DataFrame:
-    since = taints.select(ACCOUNT, "since")
+    since, count = taints
     spread_by = ["namedest", "step"]
     return lookup(edges, since, [ACCOUNT], how, table_rows=count, hot=hubs, spread_by=spread_by)
 
@@ -106,12 +119,12 @@ def _sent_after_taint() -> Column:
     return F.col("step") >= F.col("since")
 
 
-def _spread_taint(taints: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each account's earliest taint, given new arrivals of tainted money, and if it ``changed``."""
-    earliest = F.least(F.min("since"), F.min("step"))
+def _improved(taints: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The accounts that ``arrivals`` of tainted money reach for the first time, or earlier."""
     return (
-        taints.select(ACCOUNT, "since")
-        .unionByName(arrivals.withColumnRenamed("namedest", ACCOUNT), allowMissingColumns=True)
+        stack([taints, arrivals.withColumnRenamed("namedest", ACCOUNT)])
         .groupBy(ACCOUNT)
-        .agg(earliest.alias("since"), (~earliest.eqNullSafe(F.min("since"))).alias("changed"))
+        .agg(F.min("since").alias("known"), F.min("step").alias("since"))
+        .where("known IS NULL OR since < known")
+        .drop("known")
     )

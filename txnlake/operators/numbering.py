@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from txnlake.functions.measures import or_zero
 from txnlake.functions.names import columns
 from txnlake.operators.running import RANGE, accumulate_ranges, range_count, sum_before
+from txnlake.session import shuffle_partitions
 from txnlake.sources.scratch import Scratch
 
 POSITION = "position"
+COPIES = "_copies"
 
 COPIES_PER_CHUNK = 100_000
 
@@ -27,8 +29,8 @@ class Numbered:
 def number_by_key(rows: DataFrame, key: str) -> Numbered:
     """Number rows that have a unique key. The numbers do not depend on order or file layout."""
     count = rows.count()
-    numbered = _first_positions(rows.withColumn("_copies", F.lit(1)), [key], count)
-    return Numbered(numbered.drop("_copies"), count)
+    numbered = first_positions(rows.withColumn(COPIES, F.lit(1)), [key], count)
+    return Numbered(numbered.drop(COPIES), count)
 
 
 def number_by_content(rows: DataFrame, scratch: Scratch) -> Numbered:
@@ -38,27 +40,42 @@ def number_by_content(rows: DataFrame, scratch: Scratch) -> Numbered:
     even a row with billions of copies is spread over the cluster.
     """
     distinct, sizes = scratch.store_measured(
-        rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_copies")),
+        rows.groupBy(columns(rows.columns)).agg(F.count("*").alias(COPIES)),
         F.count("*").alias("distinct"),
-        or_zero(F.sum("_copies")).alias("rows"),
-        or_zero(F.max("_copies")).alias("most_copies"),
+        or_zero(F.sum(COPIES)).alias("rows"),
+        or_zero(F.max(COPIES)).alias("most_copies"),
     )
-    last = F.col(POSITION) + F.col("_copies") - 1
-    chunk = F.col("_chunk")
-    chunks = _first_positions(distinct, rows.columns, sizes["distinct"]).withColumn(
-        "_chunk", F.explode(F.sequence(POSITION, last, F.lit(COPIES_PER_CHUNK)))
-    )
-    if sizes["most_copies"] > COPIES_PER_CHUNK:
-        chunks = chunks.repartition(range_count(sizes["rows"]), chunk)
+    stretches = first_positions(distinct, rows.columns, sizes["distinct"])
+    spread = sizes["most_copies"] > COPIES_PER_CHUNK
+    return Numbered(unfold_copies(stretches, spread), sizes["rows"])
+
+
+def unfold_copies(counted: DataFrame, spread: bool = True) -> DataFrame:
+    """Repeat each row ``_copies`` times, with ``position`` counting on from the row's own."""
+    last, chunk = F.col(POSITION) + F.col(COPIES) - 1, F.col("_chunk")
+    starts = F.explode(F.sequence(POSITION, last, F.lit(COPIES_PER_CHUNK)))
+    chunks = counted.withColumn("_chunk", starts)
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(counted.sparkSession))
     positions = F.explode(F.sequence(chunk, F.least(chunk + COPIES_PER_CHUNK - 1, last)))
-    return Numbered(chunks.select(*columns(rows.columns), positions.alias(POSITION)), sizes["rows"])
+    others = columns(counted.drop(COPIES, POSITION).columns)
+    return chunks.select(*others, positions.alias(POSITION))
+
+
+def rows_missing_from(present: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted.exceptAll(present)``, without making all copies of a row in a single task."""
+    names = columns(wanted.columns)
+    signed = wanted.withColumn(COPIES, F.lit(1)).union(present.select(*names, F.lit(-1)))
+    lacking = signed.groupBy(names).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    return unfold_copies(lacking.withColumn(POSITION, F.lit(0))).drop(POSITION)
 
 
-def _first_positions(rows: DataFrame, identity: Sequence[str], row_count: int) -> DataFrame:
+def first_positions(rows: DataFrame, identity: Sequence[str], row_count: int) -> DataFrame:
+    """Give distinct rows, each standing for ``_copies``, the ``position`` of their first copy."""
     # Rows are ordered by their hash. A range is the hash's leading bits, so the order is the same
     # for any number of ranges and no pass is needed to find their bounds.
     row_hash = F.shiftrightunsigned(F.xxhash64(*columns(identity)), 1)
-    range_bits = (range_count(row_count) - 1).bit_length()
+    range_bits = (range_count(rows.sparkSession, row_count) - 1).bit_length()
     ranged = rows.withColumn(RANGE, F.shiftright(row_hash, 63 - range_bits))
     order = [row_hash, *columns(identity)]
-    return accumulate_ranges(ranged, 2**range_bits, order, **{POSITION: sum_before("_copies")})
+    return accumulate_ranges(ranged, 2**range_bits, order, **{POSITION: sum_before(COPIES)})

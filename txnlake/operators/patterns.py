@@ -17,7 +17,11 @@ from txnlake.functions.predicates import (
 )
 from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
 from txnlake.operators.skew import IS_ROW, HotKeys, over_timeline
-from txnlake.schema import DAY, ID
+from txnlake.schema import ACCOUNT, DAY, ID
+
+# By default a burst is five transactions within three hours.
+BURST_HOURS = 3
+BURST_COUNT = 5
 
 
 def transfers_followed_by_cash_out(rows: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
@@ -81,31 +85,85 @@ def split_transfers(
     )
 
 
-def pass_through_days(rows: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """The days on which an account moved on at least ``min_share`` of the transfers it received.
+def bursts(rows: DataFrame, hours: int = BURST_HOURS, min_count: int = BURST_COUNT) -> DataFrame:
+    """The steps at which a sender sent a row and had sent ``min_count`` within the last ``hours``.
+
+    Each row is counted in all windows that it falls in, so this also works on a stream.
+    """
+    if hours < 1:
+        raise ValueError(f"A window must span at least one hour, not {hours}")
+    return (
+        rows.dropna(subset=["nameorig", "step"])
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+        .groupBy("nameorig", F.try_add("step", "age").alias("step"))
+        .agg(
+            F.count("*").alias("window_count"),
+            F.sum("amount").alias("window_amount"),
+            F.min("age").alias("least_age"),
+        )
+        .where((F.col("least_age") == 0) & (F.col("window_count") >= min_count))
+        .drop("least_age")
+    )
+
+
+def pass_through_days(
+    rows: DataFrame, min_share: float = 0.8, hours: int = HOURS_PER_DAY
+) -> DataFrame:
+    """The days of whose incoming transfers an account moved on at least ``min_share``.
 
-    Money leaves by transfer or cash-out. An account that keeps next to nothing is likely a mule.
+    Money moves on if it leaves by transfer or cash-out in the hour of its receipt or within
+    ``hours`` after it. Amounts may be split, but within a day none is matched twice. Rows sent to
+    oneself are ignored. An account that keeps next to nothing is likely a mule.
     """
     moving = rows.where((is_transfer() | is_cash_out()) & (F.col("amount") > 0) & has_step())
-    to_another = is_transfer() & (F.col("namedest") != F.col("nameorig"))
-    to_itself = is_transfer() & F.col("namedest").eqNullSafe(F.col("nameorig"))
-    ends = F.array(F.when(~to_itself, F.col("nameorig")), F.when(to_another, F.col("namedest")))
-    incoming = F.col("end") == 1
+    ends = F.array("nameorig", F.when(is_transfer(), F.col("namedest")))
+    hourly = (
+        moving.where(~F.col("namedest").eqNullSafe(F.col("nameorig")))
+        .select("step", "amount", "isfraud", F.posexplode(ends).alias("end", ACCOUNT))
+        .where(F.col(ACCOUNT).isNotNull())
+        .groupBy(ACCOUNT, wide_step().alias("step"), (F.col("end") == 1).alias("incoming"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("amount").alias("amount"),
+            F.count_if(is_fraud()).alias("frauds"),
+        )
+    )
+    incoming, hour = F.col("incoming"), F.struct("step", "amount")
+    # What leaves may carry the money of an earlier day. A day's lists hold hours, so they are
+    # short.
+    first_day = day_bucket(F.col("step") - F.when(incoming, 0).otherwise(hours))
+    receipts = F.sort_array(F.collect_list(F.when(incoming, hour)))
+    outflows = F.sort_array(F.collect_list(F.when(~incoming, hour)))
     return (
-        moving.select("step", "amount", "isfraud", F.posexplode(ends).alias("end", "account_id"))
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id", day_bucket().alias(DAY))
+        hourly.withColumn(DAY, F.explode(F.sequence(first_day, day_bucket())))
+        .groupBy(ACCOUNT, DAY)
         .agg(
-            F.count_if(incoming).alias("received_count"),
+            measures.sum_if(incoming, "count").alias("received_count"),
             measures.sum_if(incoming, "amount").alias("received_amount"),
-            measures.sum_if(~incoming, "amount").alias("moved_on_amount"),
-            F.count_if(incoming & is_fraud()).alias("received_frauds"),
+            _matched_amount(receipts, outflows, hours).alias("moved_on_amount"),
+            measures.sum_if(incoming, "frauds").alias("received_frauds"),
         )
         .where(F.col("received_count") > 0)
         .where(F.col("moved_on_amount") >= min_share * F.col("received_amount"))
     )
 
 
+def _matched_amount(receipts: Column, outflows: Column, hours: int) -> Column:
+    """The most that can be matched. Oldest first, each receipt takes the earliest free outflow."""
+
+    def sent_through(step: Column) -> Column:
+        earlier = F.filter(outflows, lambda outflow: outflow["step"] <= step)
+        return F.aggregate(earlier["amount"], F.lit(0.0), lambda total, amount: total + amount)
+
+    def match(state: Column, receipt: Column) -> Column:
+        spent = F.greatest(state["spent"], sent_through(receipt["step"] - 1))
+        taken = F.least(receipt["amount"], sent_through(receipt["step"] + hours) - spent)
+        return F.struct((spent + taken).alias("spent"), (state["matched"] + taken).alias("matched"))
+
+    nothing = F.struct(F.lit(0.0).alias("spent"), F.lit(0.0).alias("matched"))
+    return F.aggregate(receipts, nothing, match)["matched"]
+
+
 def fraud_by_payee_history(rows: DataFrame) -> DataFrame:
     """Fraud per type, apart for the hour in which a sender first paid a receiver and later hours.
 

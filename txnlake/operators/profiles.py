@@ -70,6 +70,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, how many values are null, NaN, blank or padded, and the longest text's length.
 
     It takes one scan and no shuffle of rows, and shows dirt that no rule has been written for yet.
+    Any Unicode white space counts, such as a tab or a no-break space.
     """
     profiles = []
     for name, kind in rows.dtypes:
@@ -82,8 +83,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
                 F.count("*").alias("row_count"),
                 F.count_if(value.isNull()).alias("null_count"),
                 F.count_if(is_nan).alias("nan_count"),
-                F.count_if(F.trim(text) == "").alias("blank_count"),
-                F.count_if(F.trim(text) != text).alias("padded_count"),
+                F.count_if(~text.rlike(r"(?U)\S")).alias("blank_count"),
+                F.count_if(text.rlike(r"(?U)\A\s|\s\z")).alias("padded_count"),
                 F.max(F.length(text)).alias("max_length"),
             )
         )

@@ -8,16 +8,18 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.operators.ranks import with_quantile_ranks
+from txnlake.session import shuffle_partitions
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
 
-# Bounds the table of range totals, which is accumulated in one task and then broadcast.
-MAX_RANGES = 65_536
+# More ranges per shuffle partition would spread the rows no better. This also bounds the table of
+# range totals, which is accumulated in one task and then broadcast.
+RANGES_PER_TASK = 4
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
@@ -41,8 +43,9 @@ def max_before(column: str) -> Fold:
     return Fold(column, F.max, F.greatest)
 
 
-def range_count(row_count: int) -> int:
-    return min(max(math.ceil(row_count / ROWS_PER_RANGE), 1), MAX_RANGES)
+def range_count(spark: SparkSession, row_count: int) -> int:
+    wanted = max(math.ceil(row_count / ROWS_PER_RANGE), 1)
+    return min(wanted, RANGES_PER_TASK * shuffle_partitions(spark))
 
 
 def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) -> DataFrame:
@@ -51,7 +54,7 @@ def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) ->
     ``order`` is a number or timestamp that is unique, typically the key that ``rows`` was just
     grouped by, so no range can be hot. ``rows`` is read three times: store and count it first.
     """
-    ranges = range_count(row_count)
+    ranges = range_count(rows.sparkSession, row_count)
     ranged = with_quantile_ranks(rows, {RANGE: order}, ranges, row_count)
     return accumulate_ranges(ranged, ranges, [order], **folds)
 
@@ -59,7 +62,7 @@ def accumulate(rows: DataFrame, row_count: int, order: Column, **folds: Fold) ->
 def accumulate_ranges(
     rows: DataFrame, ranges: int, order: Sequence[Column], **folds: Fold
 ) -> DataFrame:
-    """Accumulate over rows that are already cut into ``ranges``, at most ``MAX_RANGES``."""
+    """Accumulate over rows that are already cut into about :func:`range_count` ``ranges``."""
     if ranges == 1:
         carrying = rows.withColumns(dict.fromkeys(folds, F.lit(None)))
     else:

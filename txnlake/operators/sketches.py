@@ -1,9 +1,11 @@
 """Estimates from fixed-size summaries, so that only the summaries are shuffled, never the rows."""
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions import measures
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.keys import key_text
 from txnlake.functions.predicates import has_step
@@ -14,24 +16,21 @@ from txnlake.schema import DAY, LOAD_SOURCE
 # 2^15 registers give a standard error of about 0.6% in 32 KB.
 HLL_PRECISION = 15
 
-# A quantile is off by at most one two-thousandth of the group's rows.
-QUANTILE_ACCURACY = 2_000
+# The size of a KLL sketch whose ranks are off by about one ten-thousandth of the rows.
+QUANTILE_SKETCH_SIZE = 32_768
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HOT_ACCOUNT_SHARE = 0.005
 
-# A group's summaries, one from each scan task, meet in a single task. This bounds their number.
-MAX_SCAN_TASKS = 10_000
+# Summaries are merged in two levels: those of this many scan tasks first, and then the results.
+SCAN_TASKS_PER_MERGE = 1_000
 
 
 def daily_sender_sketches(rows: DataFrame) -> DataFrame:
     """One row per day with a sketch of its ``senders``. Store these to combine days later."""
-    return (
-        rows.where(has_step())
-        .coalesce(MAX_SCAN_TASKS)
-        .groupBy(day_bucket().alias(DAY))
-        .agg(measures.transaction_count(), _distinct_sketch(F.col("nameorig")).alias("senders"))
-    )
+    dated = rows.where(has_step()).withColumn(DAY, day_bucket())
+    sketches = _summarise(dated, [DAY], _distinct_sketch(F.col("nameorig")), F.hll_union_agg)
+    return sketches.toDF(DAY, "transaction_count", "senders")
 
 
 def active_senders(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -54,22 +53,24 @@ def duplicate_rates(bronze: DataFrame) -> DataFrame:
 
     Equal key texts give equal ids, so the texts are counted and SHA-256 is never computed.
     """
-    distinct = F.least(F.hll_sketch_estimate(_distinct_sketch(key_text())), F.count("*"))
+    complete = drop_incomplete(cast_types(bronze))
+    distinct = F.least(F.hll_sketch_estimate("sketch"), "row_count")
     return (
-        drop_incomplete(cast_types(bronze))
-        .coalesce(MAX_SCAN_TASKS)
-        .groupBy(LOAD_SOURCE)
-        .agg(F.count("*").alias("row_count"), distinct.alias("distinct_transactions"))
+        _summarise(complete, [LOAD_SOURCE], _distinct_sketch(key_text()), F.hll_union_agg)
+        .select(LOAD_SOURCE, "row_count", distinct.alias("distinct_transactions"))
         .withColumn("duplicate_share", 1 - F.col("distinct_transactions") / F.col("row_count"))
     )
 
 
 def amount_quantiles(rows: DataFrame) -> DataFrame:
     """The median and the tail of ``amount`` per day and type. Each is an amount that occurs."""
-    estimates = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = rows.coalesce(MAX_SCAN_TASKS).groupBy(day_bucket().alias(DAY), "type")
-    return groups.agg(
-        measures.transaction_count(),
+    sketch = F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE)
+    merge = functools.partial(F.kll_merge_agg_double, k=QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(AMOUNT_QUANTILES.values())))
+    return _summarise(rows.withColumn(DAY, day_bucket()), [DAY, "type"], sketch, merge).select(
+        DAY,
+        "type",
+        F.col("row_count").alias("transaction_count"),
         *(estimates[index].alias(name) for index, name in enumerate(AMOUNT_QUANTILES)),
     )
 
@@ -77,11 +78,12 @@ def amount_quantiles(rows: DataFrame) -> DataFrame:
 def hot_accounts(rows: DataFrame, share: float = HOT_ACCOUNT_SHARE) -> DataFrame:
     """The accounts that hold more than ``share`` of the rows on one side.
 
-    A frequent-items summary names at most ``2 / share`` candidates per side and misses no such
-    account. A second scan counts only those, which removes the false candidates.
+    A frequent-items summary, a few kilobytes per scan task, names at most ``2 / share`` candidates
+    per side and misses no such account. A second scan counts only those, which removes the false
+    candidates.
     """
     total = rows.count()
-    candidates = rows.coalesce(MAX_SCAN_TASKS).freqItems(list(SIDES.values()), share / 2).first()
+    candidates = rows.freqItems(list(SIDES.values()), share / 2).first()
     senders, receivers = (
         rows.where(F.col(account).isin(names)).select(
             F.lit(side).alias("side"), F.col(account).alias("account_id")
@@ -97,6 +99,20 @@ def hot_accounts(rows: DataFrame, share: float = HOT_ACCOUNT_SHARE) -> DataFrame
     )
 
 
+def _summarise(
+    rows: DataFrame, keys: list[str], sketch: Column, merge: Callable[[str], Column]
+) -> DataFrame:
+    """The ``row_count`` and ``sketch`` of each group."""
+    neighbours = F.floor(F.spark_partition_id() / SCAN_TASKS_PER_MERGE)
+    return (
+        rows.withColumn("_neighbours", neighbours)
+        .groupBy(*keys, "_neighbours")
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("row_count").alias("row_count"), merge("sketch").alias("sketch"))
+    )
+
+
 def _distinct_sketch(text: Column) -> Column:
     # The sketch skips empty strings, so it is fed hashes.
     return F.hll_sketch_agg(F.xxhash64(text), HLL_PRECISION)

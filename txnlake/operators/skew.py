@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.names import absent, columns
 from txnlake.schema import ID
+from txnlake.session import shuffle_partitions
 
 # A table that is known to have at most this many rows is broadcast.
 BROADCAST_ROWS = 100_000
@@ -25,10 +26,9 @@ ROWS_PER_SLICE = 100_000
 # A handful of slices may well hash to the same task, so they are cut finer, up to about this many.
 _SLICES_FOR_BALANCE = 64
 
-# Bounds on the broadcast list of hot keys and on the slices of one key. A key beyond the list holds
-# under 1/50,000 of the rows and is processed unsalted.
-MAX_HOT_KEYS = 50_000
-MAX_SLICES = 50_000
+# The list of hot keys and the slices of one key are bounded by this many per shuffle partition. A
+# key beyond the list, or a slice, then holds no more than this fraction of an average task's rows.
+PARTS_PER_TASK = 16
 
 # The slice of a row: 0 for an ordinary key, and from 1 upward for a hot one.
 SLICE = "_slice"
@@ -55,6 +55,7 @@ class HotKeys:
         """
         if row_count is not None and row_count <= ROWS_PER_SLICE:
             return cls(on)
+        most = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE)
         hot = (
             rows.select(*on)
@@ -63,11 +64,11 @@ class HotKeys:
             .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)).alias("slices"))
             .where(F.col("slices") > 1)
             .orderBy(F.desc("slices"))
-            .limit(MAX_HOT_KEYS)
+            .limit(most)
         )
         needed = dict(hot.collect())
         finer = max(1, _SLICES_FOR_BALANCE // max(1, sum(needed.values())))
-        return cls(on, {key: min(slices * finer, MAX_SLICES) for key, slices in needed.items()})
+        return cls(on, {key: min(slices * finer, most) for key, slices in needed.items()})
 
     def spread(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Put each row in one slice of its key, chosen by values that differ between the rows."""

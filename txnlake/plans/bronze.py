@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.names import absent, columns
+from txnlake.functions.names import absent
 from txnlake.operators import quality
 from txnlake.operators.cleaning import stamp_lineage
+from txnlake.operators.numbering import rows_missing_from
 from txnlake.parallel import side_by_side
 from txnlake.schema import LINEAGE_COLUMNS, LOAD_SOURCE, LOAD_TIME
-from txnlake.sources.tables import Table, append_rows, read_table, write_table
+from txnlake.sources.batches import read_delivery
+from txnlake.sources.tables import Table, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,15 @@ def ingest(
     bronze_path: str,
     load_time: datetime | None = None,
     source_name: str | None = None,
+    table_format: str | None = None,
 ) -> IngestReport:
     """Append a raw delivery to Bronze, stamped with the load time (now) and its source (its path).
 
     Nothing is cleaned or deduplicated: loading a delivery again adds its rows again.
     """
-    raw = read_table(spark, raw_path, "Raw delivery")
-    append_rows(stamp_lineage(raw, source_name or raw_path, load_time), bronze_path)
-    return IngestReport(raw.count(), _row_count(spark, bronze_path))
+    raw, bronze = read_delivery(spark, raw_path), Table(spark, bronze_path, "Bronze", table_format)
+    bronze.append(stamp_lineage(raw, source_name or raw_path, load_time))
+    return IngestReport(*side_by_side(spark, DataFrame.count, (raw, bronze.read())))
 
 
 def ingest_once(
@@ -55,10 +58,7 @@ def ingest_once(
     load_time: datetime,
     source_name: str | None = None,
 ) -> IngestReport:
-    """Like :func:`ingest`, but append only what Bronze lacks of this load, so it is safe to retry.
-
-    That also completes an append that was stopped while its files were being moved into place.
-    """
+    """Like :func:`ingest`, but append only what Bronze lacks of this load, so a retry is safe."""
     source_name = source_name or raw_path
     bronze = Table(spark, bronze_path)
     this_load = (F.col(LOAD_TIME) == F.lit(load_time)) & (F.col(LOAD_SOURCE) == source_name)
@@ -66,11 +66,11 @@ def ingest_once(
     present_rows = 0 if present is None else present.count()
     if not present_rows:
         return ingest(spark, raw_path, bronze_path, load_time, source_name)
-    stamped = stamp_lineage(read_table(spark, raw_path, "Raw delivery"), source_name, load_time)
+    stamped = stamp_lineage(read_delivery(spark, raw_path), source_name, load_time)
     rows_read = stamped.count()
     if present_rows < rows_read:
-        append_rows(stamped.exceptAll(present.select(columns(stamped.columns))), bronze_path)
-    return IngestReport(rows_read, _row_count(spark, bronze_path))
+        bronze.append(rows_missing_from(present, stamped))
+    return IngestReport(rows_read, bronze.read().count())
 
 
 def append_loads(spark: SparkSession, loads_path: str, bronze_path: str) -> IngestReport:
@@ -78,8 +78,9 @@ def append_loads(spark: SparkSession, loads_path: str, bronze_path: str) -> Inge
     loads = read_table(spark, loads_path, "Stamped loads")
     if missing := absent(LINEAGE_COLUMNS, loads.columns):
         raise ValueError(f"The loads at {loads_path} lack {missing}; ingest them as a raw delivery")
-    append_rows(loads, bronze_path)
-    return IngestReport(loads.count(), _row_count(spark, bronze_path))
+    bronze = Table(spark, bronze_path, "Bronze")
+    bronze.append(loads)
+    return IngestReport(loads.count(), bronze.read().count())
 
 
 def quarantine_violations(
@@ -103,7 +104,3 @@ def gate_loads(
         return write_table(quality.rows_of_loads(bronze, chosen, loads), path).count()
 
     return GateReport(loads, *side_by_side(spark, store, (True, False), (accepted_path, held_path)))
-
-
-def _row_count(spark: SparkSession, bronze_path: str) -> int:
-    return read_table(spark, bronze_path, "Bronze").count()

@@ -52,6 +52,7 @@ def publish_gold(
     fraud_summary_path: str,
     top_accounts_path: str,
     top_n: int = TOP_ACCOUNTS,
+    table_format: str | None = None,
 ) -> PublishReport:
     """Rebuild the three Gold tables from Silver and replace each of them whole.
 
@@ -59,30 +60,39 @@ def publish_gold(
     """
     silver = Table(spark, silver_path, "Silver")
     paths = GoldPaths(daily_metrics_path, fraud_summary_path, top_accounts_path)
-    gold = store_gold(silver.read(), paths, top_n, notes=built_from(silver))
+    gold = store_gold(silver.read(), paths, top_n, built_from(silver), table_format)
     return PublishReport(*side_by_side(spark, DataFrame.count, gold))
 
 
 def store_gold(
-    silver: DataFrame, paths: GoldPaths, top_n: int = TOP_ACCOUNTS, notes: dict | None = None
+    silver: DataFrame,
+    paths: GoldPaths,
+    top_n: int = TOP_ACCOUNTS,
+    notes: dict | None = None,
+    table_format: str | None = None,
 ) -> Gold:
     """Replace the Gold tables with those of the given Silver rows, and return them as stored."""
+    *daily_paths, top_path = paths
     daily_tables, top = all_at_once(
         silver.sparkSession,
-        lambda: store_daily_tables(silver, paths.daily_metrics, paths.fraud_summary, notes),
-        lambda: write_table(top_accounts(silver, top_n), paths.top_accounts),
+        lambda: store_daily_tables(silver, *daily_paths, notes, table_format),
+        lambda: write_table(top_accounts(silver, top_n), top_path, table_format),
     )
     return Gold(*daily_tables, top)
 
 
 def store_daily_tables(
-    silver: DataFrame, daily_metrics_path: str, fraud_summary_path: str, notes: dict | None = None
+    silver: DataFrame,
+    daily_metrics_path: str,
+    fraud_summary_path: str,
+    notes: dict | None = None,
+    table_format: str | None = None,
 ) -> list[DataFrame]:
     """Replace both daily tables from a single scan of Silver, and return them as stored."""
     spark = silver.sparkSession
 
     def store(rows: DataFrame, path: str) -> DataFrame:
-        table = Table(spark, path)
+        table = Table(spark, path, table_format=table_format)
         table.replace(cluster_by_day(rows), by_day=True, notes=notes or {})
         return table.read()
 

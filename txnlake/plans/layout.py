@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from txnlake.operators.layout import cluster_by_day, z_order
 from txnlake.schema import DAY
+from txnlake.sources import staging
+from txnlake.sources.files import require_path
 from txnlake.sources.tables import Table, read_table
 
 # About 256 MB of Parquet for a transaction table.
@@ -22,18 +24,14 @@ class LayoutReport:
 
 
 @dataclass(frozen=True)
-class FilesReport:
-    version: int
-    current: list[str]
-    superseded: list[str]
+class LeftoverReport:
+    folders: list[str]
 
 
-def list_files(spark: SparkSession, table_path: str) -> FilesReport:
-    """List a table's current Parquet folders, for other tools, and those that may be cleared."""
-    table = Table(spark, table_path)
-    if not table.exists():
-        raise FileNotFoundError(f"Table not found at {table_path}")
-    return FilesReport(table.version, table.current_folders(), table.superseded_folders())
+def list_leftovers(spark: SparkSession, table_path: str) -> LeftoverReport:
+    """List the hidden folders of replaced or unfinished files, to be cleared between jobs."""
+    require_path(spark, table_path, "Table")
+    return LeftoverReport(staging.leftovers(Table(spark, table_path).folder))
 
 
 def partition_by_day(spark: SparkSession, input_path: str, output_path: str) -> LayoutReport:
@@ -45,7 +43,8 @@ def partition_by_day(spark: SparkSession, input_path: str, output_path: str) ->
     table = Table(spark, output_path)
     same_table = table.path == input_path.rstrip("/")
     table.replace(cluster_by_day(rows), by_day=True, notes=table.notes if same_table else {})
-    return LayoutReport(rows.count(), len(rows.inputFiles()), len(table.read().inputFiles()))
+    stored = table.read()
+    return LayoutReport(stored.count(), len(rows.inputFiles()), len(stored.inputFiles()))
 
 
 def compact(

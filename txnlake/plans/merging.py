@@ -1,6 +1,7 @@
 """Upserting into a stored table, writing each new row once and as few old rows as possible."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from txnlake.operators.layout import (
     on_days,
     sort_by_day_and_type,
 )
-from txnlake.operators.skew import fits_broadcast
+from txnlake.operators.skew import broadcast_if_small, fits_broadcast
 from txnlake.operators.upsert import (
     BY_ID,
     Key,
@@ -25,39 +26,72 @@ from txnlake.operators.upsert import (
 )
 from txnlake.schema import DAY, widen
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Table, Written
+from txnlake.sources.tables import Staged, Table
 
 log = logging.getLogger(__name__)
 
 
 def merge_into(
-    table: Table, changes: DataFrame, key: Key = BY_ID, notes: dict | None = None
-) -> Written:
-    """Upsert ``changes``, one row per key, into ``table`` and return the files that hold them.
-
-    The changes are written first. The stored rows that they do not replace are written next, and
-    both are published together, so a stop at any point leaves the table as it was.
-
-    A new table is partitioned by day, and later merges rewrite only the days that hold a replaced
-    row. Any other table keeps its layout and is rewritten whole. Changes that lack some of the
-    table's columns are computed twice unless they are stored.
+    table: Table,
+    changes: DataFrame,
+    key: Key = BY_ID,
+    notes: dict | None = None,
+    inspect: Callable[[DataFrame], dict] | None = None,
+) -> int:
+    """Upsert ``changes``, one row per key, into ``table`` and return how many they were.
+
+    The changes are staged first and the stored rows that they do not replace next. Both are
+    switched in together, so a stop before that leaves the table as it was.
+
+    Only the days that hold a replaced row are rewritten. A table that is not partitioned by day yet
+    is rewritten whole this once, and comes out partitioned; ``inspect`` then sees all its remaining
+    rows and may add to the ``notes``. Changes that lack some of the table's columns are computed
+    twice unless they are stored.
     """
-    if not table.exists():
-        created = _write(table, changes, has_day(changes))
-        table.publish(created, notes=notes)
-        return created
-
-    stored = table.read()
-    widen(stored.schema, changes.schema)
-    by_day = DAY in stored.columns
-    arrived = _write(table, _with_stored_columns(stored, changes, key), by_day)
-    if table.by_day:
-        _amend_touched_days(table, stored, arrived, key, notes)
+    stored = table.read() if table.exists() else None
+    if stored is not None:
+        widen(stored.schema, changes.schema)
+        changes = _with_stored_columns(stored, changes, key)
+    by_day = has_day(changes if stored is None else stored)
+    arrived = _stage(table, changes, by_day)
+    arrived_rows = arrived.read()
+    count = arrived_rows.count()
+    if stored is None:
+        table.publish(arrived, notes=notes)
+    elif table.by_day:
+        candidates = candidate_rows(stored, arrived_rows, key)
+        replaced = matched_rows(candidates, broadcast_if_small(arrived_rows, count), key)
+        replace_rows(table, replaced, arrived, key, notes)
     else:
-        log.info("Rewriting all of %s; partition it by day to avoid that", table.path)
-        kept = _write(table, untouched_rows(stored, arrived.read(), key), by_day)
+        log.info("Rewriting all of %s", table.path)
+        untouched = untouched_rows(stored, broadcast_if_small(arrived_rows, count), key)
+        kept = _stage(table, untouched, by_day)
+        if inspect:
+            notes = (table.notes if notes is None else notes) | inspect(kept.read())
         table.publish(kept, arrived, notes=notes)
-    return arrived
+    return count
+
+
+def replace_rows(
+    table: Table, replaced: DataFrame, arrived: Staged, key: Key = BY_ID, notes: dict | None = None
+) -> None:
+    """Add ``arrived`` to a table that is partitioned by day, in place of its ``replaced`` rows.
+
+    Only the keys of those are read. Most changes are inserts, so they tend to be few enough to
+    broadcast, and the rest of their days is then copied without any shuffle.
+    """
+    with Scratch(table.spark) as scratch:
+        keys, key_count = scratch.store_counted(replaced.select(sorted({DAY, *key.names})))
+        if not key_count:
+            table.amend(arrived, notes=notes)
+            return
+        days = distinct_days(keys)
+        touched = on_days(table.read(), days)
+        if fits_broadcast(key_count):
+            kept = sort_by_day_and_type(untouched_rows(touched, F.broadcast(keys), key))
+        else:
+            kept = cluster_by_day(untouched_rows(touched, keys, key))
+        table.amend(table.stage(kept, by_day=True), arrived, dropping_days=days, notes=notes)
 
 
 def merge_into_days(table: Table, changes: DataFrame, key: Key) -> None:
@@ -68,7 +102,7 @@ def merge_into_days(table: Table, changes: DataFrame, key: Key) -> None:
     days, merged = distinct_days(changes), changes
     if table.exists():
         merged = upsert(on_days(table.read(), days).drop(DAY), changes, key)
-    table.amend(_write(table, merged, by_day=True), dropping_days=days)
+    table.amend(_stage(table, merged, by_day=True), dropping_days=days)
 
 
 def _with_stored_columns(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -78,29 +112,5 @@ def _with_stored_columns(stored: DataFrame, changes: DataFrame, key: Key) -> Dat
     return completed_rows(candidate_rows(stored, changes, key).drop(DAY), changes, key)
 
 
-def _amend_touched_days(
-    table: Table, stored: DataFrame, arrived: Written, key: Key, notes: dict | None
-) -> None:
-    """Add ``arrived`` to the table, and rewrite the days in which it replaces a row.
-
-    A scan of the keys alone finds the replaced rows. Most changes are inserts, so these tend to be
-    few enough to broadcast, and the rest of their days is then copied without any shuffle.
-    """
-    changes = arrived.read()
-    matched = matched_rows(candidate_rows(stored, changes, key), changes, key)
-    with Scratch(table.spark) as scratch:
-        replaced, replaced_count = scratch.store_counted(matched.select(sorted({DAY, *key.names})))
-        if not replaced_count:
-            table.amend(arrived, notes=notes)
-            return
-        days = distinct_days(replaced)
-        touched = on_days(stored, days)
-        if fits_broadcast(replaced_count):
-            kept = sort_by_day_and_type(untouched_rows(touched, F.broadcast(replaced), key))
-        else:
-            kept = cluster_by_day(untouched_rows(touched, replaced, key))
-        table.amend(table.write(kept, by_day=True), arrived, dropping_days=days, notes=notes)
-
-
-def _write(table: Table, rows: DataFrame, by_day: bool) -> Written:
-    return table.write(cluster_by_day(rows) if by_day else rows, by_day)
+def _stage(table: Table, rows: DataFrame, by_day: bool) -> Staged:
+    return table.stage(cluster_by_day(rows) if by_day else rows, by_day)

@@ -1,8 +1,6 @@
 """Jobs that produce raw tables: from CSV, from untyped text, by expansion or by copying."""
 
 import contextlib
-import hashlib
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -13,10 +11,16 @@ from txnlake.functions.measures import or_zero
 from txnlake.functions.names import columns
 from txnlake.operators import expansion, skew
 from txnlake.operators.cleaning import cast_and_count_unreadable
-from txnlake.operators.numbering import POSITION, Numbered, number_by_content
+from txnlake.operators.numbering import (
+    COPIES,
+    POSITION,
+    Numbered,
+    first_positions,
+    number_by_content,
+)
 from txnlake.parallel import side_by_side
 from txnlake.schema import RAW_COLUMNS
-from txnlake.sources.batches import Batch, plan_batches, write_in_batches
+from txnlake.sources.batches import BATCH_ID, Batch, batch_of, plan_batches, write_in_batches
 from txnlake.sources.csv import read_csv_with_header, read_transactions_csv
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
@@ -105,6 +109,7 @@ def expand_sample(
     account_pool: int = expansion.ACCOUNT_POOL,
     hot_share: float = 0.0,
     hot_accounts: int = 1,
+    cutoff_step: int | None = None,
     provenance: bool = False,
     after_write: Callable[[Batch], None] | None = None,
 ) -> ExpansionReport:
@@ -114,22 +119,21 @@ def expand_sample(
     table as an unbroken one. Any change of parameter or sample starts afresh.
 
     A ``fraud_ratio`` of None keeps the sample's labels. ``hot_share`` of the rows are sent by only
-    ``hot_accounts`` senders, to try jobs under skew. ``provenance`` adds each row's ``batch_id``
-    and the ``sample_step`` and ``sample_amount`` that it was made from.
+    ``hot_accounts`` senders, to try jobs under skew. All copies of a sample row stay on its side of
+    a ``cutoff_step``. ``provenance`` adds the ``sample_step`` and ``sample_amount`` of each row.
     """
     batches = plan_batches(row_count, batch_size)
-    recipe = expansion.Recipe(seed, fraud_ratio, account_pool, hot_share, hot_accounts)
+    recipe = expansion.Recipe(seed, fraud_ratio, account_pool, hot_share, hot_accounts, cutoff_step)
     origin = {"sample_step": F.col("step"), "sample_amount": F.col("amount")}
-    output_columns = columns(["batch_id", *RAW_COLUMNS, *origin] if provenance else RAW_COLUMNS)
+    output_columns = columns([*RAW_COLUMNS, *origin] if provenance else RAW_COLUMNS)
     perturb = recipe.perturbation()
     table = Table(spark, output_path)
 
     with _numbered_sample(spark, sample_path) as (population, sample_hash):
 
-        def rows_of(batch: Batch) -> DataFrame:
-            drawn = expansion.resample(population, range(batch.start, batch.stop), seed)
-            rows = perturb(drawn.withColumns({**origin, "batch_id": F.lit(batch.number)}))
-            return rows.select(output_columns)
+        def rows_of(draws: range) -> DataFrame:
+            rows = perturb(expansion.resample(population, draws, seed).withColumns(origin))
+            return rows.select(*output_columns, batch_of(F.col(expansion.DRAW_ID), batch_size))
 
         sizes = {"row_count": row_count, "batch_size": batch_size}
         settings = {**sizes, **vars(recipe), "provenance": provenance, "sample_hash": sample_hash}
@@ -150,7 +154,7 @@ def _numbered_sample(spark: SparkSession, path: str) -> Iterator[tuple[Numbered,
             numbered.rows, F.bit_xor(F.xxhash64(POSITION, *RAW_COLUMNS)).alias("hash")
         )
         if not skew.fits_broadcast(numbered.count):
-            # Partitioned and sorted once, the sample is not shuffled again for each batch.
+            # Partitioned and sorted once, the sample is not shuffled again for each job.
             rows = rows.repartition(POSITION).sortWithinPartitions(POSITION).persist()
         try:
             yield Numbered(rows, numbered.count), measured["hash"]
@@ -168,26 +172,37 @@ def copy_in_batches(
     """Copy a Parquet table in batches of exactly ``batch_size`` rows, adding ``batch_id``.
 
     Rows are counted off file by file, in the order in which they are stored. That is the same on
-    every attempt, needs no shuffle and lets each batch read only the files that it overlaps.
+    every attempt, shuffles no row and lets each job read only the files that its batches overlap.
     """
-    source = read_table(spark, input_path, "Input table")
-    file_path, row_index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    # One entry per input file, which is no more than Spark's own listing of the table holds.
-    sizes = dict(sorted(source.groupBy(file_path).count().collect()))
-    starts = dict(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
-    row_count = sum(sizes.values())
-
-    def rows_of(batch: Batch) -> DataFrame:
-        files = [f for f in sizes if starts[f] < batch.stop and batch.start < starts[f] + sizes[f]]
-        wanted = file_path.isin(files)
-        if files:
-            wanted &= (file_path != files[0]) | (row_index >= batch.start - starts[files[0]])
-            wanted &= (file_path != files[-1]) | (row_index < batch.stop - starts[files[-1]])
-        batch_id = F.lit(batch.number).alias("batch_id")
-        return source.where(wanted).select(batch_id, *columns(source.columns))
-
-    input_hash = hashlib.sha256(repr(sizes).encode()).hexdigest()
-    settings = {"batch_size": batch_size, "input_hash": input_hash}
-    batches = plan_batches(row_count, batch_size)
-    progress = write_in_batches(Table(spark, output_path), batches, rows_of, settings, after_write)
-    return BatchReport(row_count, progress.written, progress.skipped)
+    source = read_table(spark, input_path, "Input table").drop(BATCH_ID)
+    file_path = F.col("_metadata.file_path")
+    placed = source.withColumns({"_file": file_path, "_row": F.col("_metadata.row_index")})
+    with Scratch(spark) as scratch:
+        sizes, totals = scratch.store_measured(
+            placed.groupBy("_file").agg(F.count("*").alias(COPIES)),
+            F.count("*").alias("files"),
+            or_zero(F.sum(COPIES)).alias("rows"),
+            F.bit_xor(F.xxhash64("_file", COPIES)).alias("hash"),
+        )
+        starts = first_positions(sizes, ["_file"], totals["files"])
+        files = scratch.store(starts.withColumnRenamed(POSITION, "_first_row"))
+
+        def rows_of(wanted: range) -> DataFrame:
+            first = F.col("_first_row")
+            stop = first + F.col(COPIES)
+            overlapping = files.where((first < wanted.stop) & (stop > wanted.start))
+            # The files of one job's batches only, which hold at least a row each.
+            names = [name for [name] in overlapping.select("_file").collect()]
+            number = first + F.col("_row")
+            return (
+                placed.where(F.col("_file").isin(names))
+                .join(skew.broadcast_if_small(overlapping, len(names)), "_file")
+                .where(number.between(wanted.start, wanted.stop - 1))
+                .select(*columns(source.columns), batch_of(number, batch_size))
+            )
+
+        settings = {"batch_size": batch_size, "input_hash": totals["hash"]}
+        batches = plan_batches(totals["rows"], batch_size)
+        table = Table(spark, output_path)
+        progress = write_in_batches(table, batches, rows_of, settings, after_write)
+    return BatchReport(totals["rows"], progress.written, progress.skipped)

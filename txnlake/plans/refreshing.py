@@ -10,6 +10,8 @@ from txnlake.operators.layout import cluster_by_day, on_days
 from txnlake.schema import Day
 from txnlake.sources.tables import Table
 
+_SILVER_DAYS = "silver_days"
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -19,8 +21,8 @@ class RefreshReport:
 
 
 def built_from(silver: Table) -> dict:
-    """The notes by which a derived table remembers which version of Silver it shows."""
-    return {"silver_path": silver.path, "silver_version": silver.version}
+    """The notes by which a derived table remembers which files of each Silver day it shows."""
+    return {_SILVER_DAYS: list(silver.day_fingerprints().items())}
 
 
 def refresh_days(
@@ -29,19 +31,19 @@ def refresh_days(
     """Make ``derived`` equal to ``build(silver)``, partitioned by day.
 
     A day of the result may depend on that day of Silver and on the ``looks_back`` days before it.
-    The refresh covers any number of merges, late rows included, and is safe to repeat. If it is not
-    known which days have changed, the table is rebuilt whole.
+    A day has changed if its files have, whoever wrote them, so the refresh covers any number of
+    merges and is safe to repeat. If Silver has, or had, no day partitions, all is rebuilt.
     """
-    follows_silver = derived.notes.get("silver_path") == silver.path
-    changed = silver.days_changed_since(derived.notes["silver_version"]) if follows_silver else None
     notes = built_from(silver)
-    if changed is None:
+    shown, current = dict(derived.notes.get(_SILVER_DAYS, ())), dict(notes[_SILVER_DAYS])
+    if not shown or not current:
         derived.replace(cluster_by_day(build(silver.read())), by_day=True, notes=notes)
         return RefreshReport(None)
+    changed = {day for day, _ in shown.items() ^ current.items()}
     if days := days_around(changed, after=looks_back):
         needed = on_days(silver.read(), days_around(days, before=looks_back))
         rebuilt = cluster_by_day(on_days(build(needed), days))
         if set(rebuilt.columns) != set(derived.read().columns):
             raise ValueError(f"{derived.path} is not a table of {', '.join(rebuilt.columns)}")
-        derived.amend(derived.write(rebuilt, by_day=True), dropping_days=days, notes=notes)
+        derived.amend(derived.stage(rebuilt, by_day=True), dropping_days=days, notes=notes)
     return RefreshReport(sorted(days, key=lambda day: (day is not None, day)))

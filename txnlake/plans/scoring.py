@@ -6,13 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.functions.clock import days_around
+from txnlake.functions.keys import KEY_FIELDS
 from txnlake.ml import models
 from txnlake.ml.features import rows_to_score, with_rolling_count
 from txnlake.operators.cleaning import clean, keep_latest
 from txnlake.operators.layout import distinct_days, on_days
-from txnlake.operators.upsert import candidate_rows, untouched_rows
-from txnlake.plans.merging import merge_into
-from txnlake.plans.silver import merge_key, read_silver
+from txnlake.operators.upsert import BY_CONTENT, candidate_rows, untouched_rows
+from txnlake.plans.silver import merge_key, merge_transactions
 from txnlake.plans.training import PREDICTION_COLUMNS
 from txnlake.schema import LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
@@ -51,10 +51,15 @@ def score_silver(
 ) -> ScoringReport:
     """Score the Silver rows after a step, such as the model's training cutoff, or all of them."""
     model = models.load(spark, model_path)
-    rows = rows_to_score(read_silver(spark, silver_path), after_step)
-    return _store_predictions(model, rows, predictions_path)
+    silver = Table(spark, silver_path, "Silver")
+    rows = rows_to_score(silver.read(), after_step)
+    return _store_predictions(model, rows, predictions_path, merge_key(silver) is BY_CONTENT)
 
 
-def _store_predictions(model: PipelineModel, rows: DataFrame, path: str) -> ScoringReport:
-    scored = models.score(model, rows).select(*PREDICTION_COLUMNS, *LINEAGE_COLUMNS, "step")
-    return ScoringReport(merge_into(Table(rows.sparkSession, path), scored).read().count())
+def _store_predictions(
+    model: PipelineModel, rows: DataFrame, path: str, own_ids: bool = True
+) -> ScoringReport:
+    """Predictions carry the fields of their key, so that a merge opens only their own days."""
+    scored = models.score(model, rows).select(*PREDICTION_COLUMNS, *LINEAGE_COLUMNS, *KEY_FIELDS)
+    predictions = Table(rows.sparkSession, path)
+    return ScoringReport(merge_transactions(predictions, scored, own_ids=own_ids))

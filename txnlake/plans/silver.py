@@ -1,26 +1,36 @@
 """Silver: one clean, typed row per transaction, partitioned by day and kept current by upserts.
 
-Two notes, published together with Silver's rows, keep the cost of a merge in proportion to the
-delivery rather than to the table: up to which load each Bronze table has been merged, and whether
-every stored id is known to be that of its row's content.
+Notes that change together with Silver's rows keep the cost of a merge in proportion to the delivery
+rather than to the table: which loads of each Bronze table have been merged or withdrawn, and
+whether every stored id is known to be that of its row's content.
 """
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.loads import distinct_loads, in_loads, load_of
 from txnlake.functions.predicates import is_incomplete
 from txnlake.operators import expansion
 from txnlake.operators.accounting import account_for_loads
-from txnlake.operators.cleaning import cast_types, latest_versions, rows_with_foreign_ids
-from txnlake.operators.upsert import BY_CONTENT, BY_ID, Key, require_unique
-from txnlake.parallel import side_by_side
-from txnlake.plans.merging import merge_into
-from txnlake.schema import DAY, LOAD_TIME
+from txnlake.operators.cleaning import (
+    cast_types,
+    clean,
+    keep_latest,
+    latest_versions,
+    rows_with_foreign_ids,
+)
+from txnlake.operators.layout import cluster_by_day
+from txnlake.operators.skew import broadcast_if_small
+from txnlake.operators.upsert import BY_CONTENT, BY_ID, Key, matched_rows, require_unique
+from txnlake.parallel import all_at_once
+from txnlake.plans.merging import merge_into, replace_rows
+from txnlake.schema import DAY, ID
 from txnlake.sources.scratch import Scratch
-from txnlake.sources.tables import Table, Written, read_table, write_table
+from txnlake.sources.tables import Table, read_table, write_table
 
 _IDS_FROM_CONTENT = "ids_from_content"
 
@@ -39,6 +49,12 @@ class IncrementalReport:
     loads_merged: int
 
 
+@dataclass(frozen=True)
+class RollbackReport:
+    rows_restored: int
+    rows_removed: int
+
+
 @dataclass(frozen=True)
 class IdReport:
     foreign_ids: int
@@ -49,27 +65,72 @@ class SampleReport:
     sample_rows: int
 
 
+class Loads:
+    """What a Silver table has done with the loads of one Bronze table, by their time.
+
+    Loads are remembered as a set, so one that is stamped earlier than its predecessors is not
+    missed.
+    """
+
+    def __init__(self, bronze: Table, silver: Table):
+        self._bronze = bronze
+        self._note = f"loads:{bronze.path}"
+        record = silver.notes.get(self._note, {})
+        self.merged = set(record.get("merged", ()))
+        self.withdrawn = set(record.get("withdrawn", ()))
+
+    def valid_rows(self) -> DataFrame:
+        """Bronze without the loads that have been withdrawn."""
+        return self._bronze.read().where(~in_loads(self.withdrawn).eqNullSafe(True))
+
+    def pending(self) -> set[int]:
+        return distinct_loads(self.valid_rows()) - self.merged
+
+    def rows_of(self, loads: Collection[int]) -> DataFrame:
+        return self._bronze.read().where(in_loads(loads))
+
+    def latest_versions_in(self, loads: set[int]) -> DataFrame:
+        """What merging ``loads`` brings, without versions that a later, merged load replaced."""
+        later = {load for load in self.merged if loads and load > min(loads)}
+        return latest_versions(self.rows_of(loads | later)).where(in_loads(loads))
+
+    def notes(self) -> dict:
+        return {self._note: {"merged": sorted(self.merged), "withdrawn": sorted(self.withdrawn)}}
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver's rows, without the column that it is partitioned by."""
     return read_table(spark, silver_path, "Silver").drop(DAY)
 
 
 def merge_bronze(
-    spark: SparkSession, bronze_path: str, silver_path: str, since: datetime | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    since: datetime | None = None,
+    table_format: str | None = None,
 ) -> MergeReport:
     """Clean, key and deduplicate Bronze, then upsert it into Silver, or create Silver from it.
 
-    Columns that only Bronze has are added to Silver. Silver changes in one step at the very end,
-    so a stop leaves it as it was and a rerun is harmless. With ``since``, the loads before that
-    time which Silver has already taken are not merged again.
+    Columns that only Bronze has are added to Silver. Silver changes only at the very end, so a stop
+    leaves it as it was and a rerun is harmless. With ``since``, the loads before that time which
+    Silver has already taken are not merged again. Withdrawn loads never are.
     """
-    bronze, silver = Table(spark, bronze_path, "Bronze"), Table(spark, silver_path)
-    delivered = bronze.read()
+    bronze = Table(spark, bronze_path, "Bronze", table_format)
+    silver = Table(spark, silver_path, "Silver", table_format)
+    loads = Loads(bronze, silver)
+    delivered = loads.valid_rows()
+    changes, taken = latest_versions(delivered), distinct_loads(delivered)
     if since is not None:
-        delivered = delivered.where(_is_new(bronze, silver) | (F.col(LOAD_TIME) >= F.lit(since)))
-    changes, sizes = latest_versions(delivered), _measure(delivered)
-    progress = _progress(bronze, sizes["newest_load"])
-    return _report(sizes, merge_transactions(silver, changes, progress))
+        taken -= {load for load in loads.merged if load < load_of(since)}
+        delivered, changes = loads.rows_of(taken), loads.latest_versions_in(taken)
+    loads.merged |= taken
+    sizes, rows_merged = all_at_once(
+        spark,
+        lambda: _measure(delivered),
+        lambda: merge_transactions(silver, changes, loads.notes()),
+    )
+    return _report(*sizes, rows_merged, silver)
 
 
 def merge_new_loads(
@@ -79,48 +140,72 @@ def merge_new_loads(
     log_path: str,
     before: datetime | None = None,
 ) -> IncrementalReport:
-    """Merge only the loads that are newer than the last one merged, and log each of them.
+    """Merge only the loads that Silver has not taken yet, backdated ones included, and log each.
 
     The log is written first; if the run then stops, the next one replaces the premature entries.
-    A load that is backdated to before the last one merged is left to ``merge_bronze``.
     """
-    bronze = Table(spark, bronze_path, "Bronze")
     silver, log = Table(spark, silver_path), Table(spark, log_path)
-    is_new = _is_new(bronze, silver)
-    pending = bronze.read().where(is_new)
-    if before is not None:
-        pending = pending.where(F.col(LOAD_TIME) < F.lit(before))
-    load_times = pending.select(F.unix_micros(LOAD_TIME).alias("micros")).distinct()
-    loads, newest = load_times.agg(F.count("*"), F.max("micros")).first()
-    if not loads and log.exists():
+    loads = Loads(Table(spark, bronze_path, "Bronze"), silver)
+    pending = {load for load in loads.pending() if before is None or load < load_of(before)}
+    if not pending and log.exists():
         return IncrementalReport(0)
 
-    changes = latest_versions(pending)
+    changes = loads.latest_versions_in(pending)
     with Scratch(spark) as scratch:
         known = silver.read() if silver.exists() else changes.limit(0)
-        entries = account_for_loads(known, pending, scratch, merge_key(silver))
-        log.replace(log.read().where(~is_new).unionByName(entries) if log.exists() else entries)
-    if loads:
-        merge_transactions(silver, changes, _progress(bronze, newest))
-    return IncrementalReport(loads)
+        entries = account_for_loads(known, loads.rows_of(pending), scratch, merge_key(silver))
+        if log.exists():
+            entries = log.read().where(in_loads(loads.merged)).unionByName(entries)
+        log.replace(entries)
+    if pending:
+        loads.merged |= pending
+        merge_transactions(silver, changes, loads.notes())
+    return IncrementalReport(len(pending))
+
+
+def withdraw_loads(
+    spark: SparkSession, bronze_path: str, silver_path: str, load_times: Sequence[datetime]
+) -> RollbackReport:
+    """Take bad loads out of Silver, restoring each transaction's best other version from Bronze.
+
+    A transaction that no other load has brought is removed. Bronze stays as it is, and later merges
+    pass over the withdrawn loads. Only the days that hold a withdrawn row are rewritten.
+    """
+    silver = Table(spark, silver_path, "Silver")
+    loads = Loads(Table(spark, bronze_path, "Bronze"), silver)
+    named = set(map(load_of, load_times))
+    loads.withdrawn |= named & distinct_loads(loads.valid_rows())
+    with Scratch(spark) as scratch:
+        ids, id_count = scratch.store_counted(silver.read().where(in_loads(named)).select(ID))
+        if not id_count:
+            silver.annotate(loads.notes())
+            return RollbackReport(0, 0)
+        if not silver.by_day:
+            silver.replace(cluster_by_day(silver.read()), by_day=True)
+        versions = matched_rows(clean(loads.valid_rows()), broadcast_if_small(ids, id_count))
+        restored = silver.stage(cluster_by_day(keep_latest(versions)), by_day=True)
+    restored_count = restored.read().count()
+    withdrawn = silver.read().where(in_loads(named))
+    replace_rows(silver, withdrawn, restored, notes=silver.notes | loads.notes())
+    return RollbackReport(restored_count, id_count - restored_count)
 
 
 def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
     """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
     verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
-    merged = upsert_rows(silver, latest_versions(verdicts))
-    return _report(_measure(verdicts), merged)
+    rows_merged = upsert_rows(silver, latest_versions(verdicts))
+    return _report(*_measure(verdicts), rows_merged, silver)
 
 
 def verify_ids(spark: SparkSession, silver_path: str) -> IdReport:
-    """Check the ids of a Silver table that was made elsewhere, so that merges can skip most days.
+    """Check the ids of a Silver that was partitioned elsewhere, so that merges skip most days.
 
     If each id is that of its row's content, a transaction can only be stored on the day that its
-    own fields name. Until that is known, a merge has to look at the ids of all days.
+    own fields name. The merge that first partitions a table checks this by itself.
     """
     silver = Table(spark, silver_path, "Silver")
     rows = silver.read()
-    if not silver.by_day:
+    if not silver.by_day and not rows.isEmpty():
         raise ValueError(f"Partition {silver_path} by day first")
     foreign_ids = rows_with_foreign_ids(rows).count()
     silver.annotate({_IDS_FROM_CONTENT: foreign_ids == 0})
@@ -144,56 +229,39 @@ def merge_key(silver: Table) -> Key:
     return BY_CONTENT if silver.notes.get(_IDS_FROM_CONTENT) or not silver.exists() else BY_ID
 
 
-def merge_transactions(silver: Table, changes: DataFrame, notes: dict | None = None) -> Written:
-    """Upsert cleaned transactions, one row each, and add ``notes`` to those of the table."""
-    key = merge_key(silver)
-    all_notes = {**silver.notes, **(notes or {}), _IDS_FROM_CONTENT: key is BY_CONTENT}
-    return merge_into(silver, changes, key, all_notes)
+def merge_transactions(
+    table: Table, changes: DataFrame, notes: dict | None = None, own_ids: bool = True
+) -> int:
+    """Upsert one row per transaction, add ``notes`` to the table's and return the rows' number.
+
+    ``own_ids`` says that each id in ``changes`` is that of its row's content, as after cleaning.
+    """
+
+    def check_ids(rows: DataFrame) -> dict:
+        return {_IDS_FROM_CONTENT: own_ids and rows_with_foreign_ids(rows).count() == 0}
+
+    key = merge_key(table) if own_ids else BY_ID
+    all_notes = {**table.notes, **(notes or {}), _IDS_FROM_CONTENT: key is BY_CONTENT}
+    return merge_into(table, changes, key, all_notes, check_ids)
 
 
-def upsert_rows(silver: Table, changes: DataFrame) -> Written:
+def upsert_rows(silver: Table, changes: DataFrame) -> int:
     """Upsert rows with any ids and any columns. An id that occurs twice raises ``DuplicateKey``."""
     with Scratch(silver.spark) as scratch:
         changes = scratch.store(changes)
         require_unique(changes)
-        if merge_key(silver) is BY_CONTENT and rows_with_foreign_ids(changes).isEmpty():
-            return merge_transactions(silver, changes)
-        return merge_into(silver, changes, BY_ID, {**silver.notes, _IDS_FROM_CONTENT: False})
+        return merge_transactions(silver, changes, own_ids=rows_with_foreign_ids(changes).isEmpty())
 
 
-def _progress_note(bronze: Table) -> str:
-    return f"merged_through_micros:{bronze.path}"
+def _measure(delivered: DataFrame) -> tuple[int, int]:
+    return cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first()
 
 
-def _progress(bronze: Table, newest_load: int | None) -> dict:
-    return {} if newest_load is None else {_progress_note(bronze): newest_load}
-
-
-def _is_new(bronze: Table, silver: Table) -> Column:
-    merged_through = silver.notes.get(_progress_note(bronze))
-    if merged_through is None:
-        return F.lit(True)
-    return F.col(LOAD_TIME) > F.timestamp_micros(F.lit(merged_through))
-
-
-def _measure(delivered: DataFrame) -> Row:
-    sizes = cast_types(delivered).agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_incomplete()).alias("incomplete"),
-        F.max(F.unix_micros(LOAD_TIME)).alias("newest_load"),
-    )
-    return sizes.first()
-
-
-def _report(sizes: Row, merged: Written) -> MergeReport:
-    silver = merged.table
-    rows_merged, silver_rows = side_by_side(
-        silver.spark, lambda stored: stored.read().count(), (merged, silver)
-    )
+def _report(rows_read: int, incomplete: int, rows_merged: int, silver: Table) -> MergeReport:
     return MergeReport(
-        rows_read=sizes["rows"],
-        dropped_missing=sizes["incomplete"],
-        removed_duplicates=sizes["rows"] - sizes["incomplete"] - rows_merged,
+        rows_read=rows_read,
+        dropped_missing=incomplete,
+        removed_duplicates=rows_read - incomplete - rows_merged,
         rows_merged=rows_merged,
-        silver_rows=silver_rows,
+        silver_rows=silver.read().count(),
     )

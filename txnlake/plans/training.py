@@ -1,20 +1,27 @@
 """Jobs that split the data by time, and train, choose and backtest the fraud model."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import is_fraud
 from txnlake.ml import models
-from txnlake.ml.cells import ROW_COUNT, count_cells
 from txnlake.ml.evaluation import classification_metrics, model_metrics
-from txnlake.ml.features import ROW_FEATURES, labelled_examples
-from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, ModelSpec
-from txnlake.ml.splits import CUTOFF_STEP, PERIOD, period, period_number
+from txnlake.ml.features import (
+    ALL_FEATURES,
+    PREVIOUS_DAY_FEATURES,
+    ROW_FEATURES,
+    STORED_FEATURES,
+    labelled_examples,
+)
+from txnlake.ml.models import CLASSIFIERS, DECISION_THRESHOLD, MAX_TRAINING_ROWS, ModelSpec
+from txnlake.ml.splits import CUTOFF_STEP, between_steps, period
 from txnlake.operators.unions import stack
-from txnlake.parallel import side_by_side
+from txnlake.parallel import all_at_once, side_by_side
 from txnlake.plans.silver import read_silver
 from txnlake.schema import ID, LINEAGE_COLUMNS
 from txnlake.sources.scratch import Scratch
@@ -26,6 +33,7 @@ PREDICTION_COLUMNS = (ID, "isfraud", "fraud_probability", "prediction")
 VALIDATION_START_STEP = 432
 BACKTEST_CUTOFFS = (288, 432, 576)
 
+_METRICS_FILE = "metrics.json"
 _UNUSED_BY_MODELS = ("nameorig", "namedest", "isflaggedfraud", *LINEAGE_COLUMNS)
 
 
@@ -83,19 +91,55 @@ def train_and_test(
     cutoff_step: int = CUTOFF_STEP,
     kind: str = "forest",
     test_scores_path: str | None = None,
+    metrics_path: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainingReport:
     """Fit a model on the rows up to the cutoff, test it on the later ones and save it.
 
-    Its test metrics are saved beside it as JSON, and its test scores if a path is given.
+    Its test metrics go to ``metrics_path``, by default ``metrics.json`` in the model's folder, and
+    its test scores are stored if a path is given. Of more than ``max_training_rows`` labelled rows,
+    a seeded sample of that size is fitted on.
     """
-    silver = read_silver(spark, silver_path)
-    model = models.fit(labelled_examples(silver, through=cutoff_step), ModelSpec(kind))
-    test_rows = labelled_examples(silver, after=cutoff_step)
-    scores = models.score(model, test_rows).select(*PREDICTION_COLUMNS)
-    if test_scores_path:
-        scores = write_table(scores, test_scores_path)
-    metrics = {"model_kind": kind, "cutoff_step": cutoff_step, **model_metrics(scores)}
-    return TrainingReport(metrics, models.save(spark, model, model_path, metrics))
+    with Scratch(spark) as scratch:
+        examples = _stored_examples(spark, silver_path, scratch)
+        spec = ModelSpec(kind, max_training_rows=max_training_rows)
+        model = models.fit(period(examples, through=cutoff_step), spec)
+
+        def test() -> dict:
+            scores = models.score(model, period(examples, cutoff_step)).select(*PREDICTION_COLUMNS)
+            stored = write_table(scores, test_scores_path) if test_scores_path else scores
+            return {"model_kind": kind, "cutoff_step": cutoff_step, **model_metrics(stored)}
+
+        metrics, _ = all_at_once(spark, test, lambda: models.save(spark, model, model_path))
+    return _report(spark, metrics, metrics_path or f"{model_path}/{_METRICS_FILE}")
+
+
+def train_from_features(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    metrics_path: str,
+    predictions_path: str,
+    cutoff_step: int = CUTOFF_STEP,
+    kind: str = "forest",
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> TrainingReport:
+    """Fit a model on the stored feature table up to the cutoff, and predict all later rows with it.
+
+    Unlike the other models, this one also sees Gold's figures of the day before. It scores as it
+    was saved, and the metrics of the labelled predictions are written to ``metrics_path``.
+    """
+    features = read_table(spark, features_path, "Feature table")
+    spec = ModelSpec(kind, STORED_FEATURES, max_training_rows=max_training_rows)
+    models.save(spark, models.fit(period(features, through=cutoff_step), spec), model_path)
+    later = between_steps(features, cutoff_step, None)
+    scored = models.score(models.load(spark, model_path), later)
+    predictions = write_table(
+        scored.select(ID, *PREVIOUS_DAY_FEATURES, *PREDICTION_COLUMNS[1:], *LINEAGE_COLUMNS),
+        predictions_path,
+    )
+    metrics = {"model_kind": kind, "cutoff_step": cutoff_step, **model_metrics(predictions)}
+    return _report(spark, metrics, metrics_path)
 
 
 def train_on_all(
@@ -104,18 +148,19 @@ def train_on_all(
     model_path: str,
     kind: str = "forest",
     use_history: bool = True,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainingReport:
-    """Fit a model for production on every labelled row, holding nothing out, and save it.
+    """Fit a model for production on the labelled rows of all days, holding none out, and save it.
 
     Without ``use_history`` it sees only a row's own features, and so can score a stream.
     """
     silver = read_silver(spark, silver_path)
-    if use_history:
-        model = models.fit(labelled_examples(silver), ModelSpec(kind))
-    else:
-        model = models.fit(silver, ModelSpec(kind, ROW_FEATURES))
+    features = ALL_FEATURES if use_history else ROW_FEATURES
+    spec = ModelSpec(kind, features, max_training_rows=max_training_rows)
+    model = models.fit(labelled_examples(silver) if use_history else silver, spec)
+    models.save(spark, model, model_path)
     metrics = {"model_kind": kind, "importances": models.split_importances(model)}
-    return TrainingReport(metrics, models.save(spark, model, model_path, metrics))
+    return _report(spark, metrics, f"{model_path}/{_METRICS_FILE}")
 
 
 def select_model(
@@ -124,30 +169,32 @@ def select_model(
     model_path: str,
     train_through: int = VALIDATION_START_STEP,
     validate_through: int = CUTOFF_STEP,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> SelectionReport:
     """Choose the kind of model on a validation period, refit it, test it once and save it.
 
-    The test rows play no part in the choice. A tie, or no AUC at all, goes to the forest. Silver
-    is counted into cells once, and all three fits and evaluations work on those.
+    The test rows play no part in the choice. A tie, or no AUC at all, goes to the forest.
     """
     if train_through >= validate_through:
         raise ValueError(f"Validation must end after step {train_through}, not {validate_through}")
-    examples = labelled_examples(read_silver(spark, silver_path))
     with Scratch(spark) as scratch:
-        cells = scratch.store(count_cells(examples, period_number(train_through, validate_through)))
-        train, validation, test = (cells.where(F.col(PERIOD) == number) for number in range(3))
+        examples = _stored_examples(spark, silver_path, scratch)
+        bounds = itertools.pairwise([None, train_through, validate_through, None])
+        train, validation, test = periods = [period(examples, *steps) for steps in bounds]
+
+        def fit(rows: DataFrame, kind: str) -> PipelineModel:
+            return models.fit(rows, ModelSpec(kind, max_training_rows=max_training_rows))
 
         def validate(kind: str) -> float | None:
-            candidate = models.fit_cells(train, ModelSpec(kind))
-            return model_metrics(models.score_cells(candidate, validation), ROW_COUNT)["auc_roc"]
+            return model_metrics(models.score(fit(train, kind), validation))["auc_roc"]
 
         validation_auc = dict(zip(CLASSIFIERS, side_by_side(spark, validate, CLASSIFIERS)))
         chosen = max(validation_auc, key=lambda kind: validation_auc[kind] or 0.0)
-        model = models.fit_cells(train.union(validation), ModelSpec(chosen))
-        metrics = model_metrics(models.score_cells(model, test), ROW_COUNT)
-        rows_per_period = dict(cells.groupBy(PERIOD).sum(ROW_COUNT).collect())
-    models.save(spark, model, model_path, {"model_kind": chosen, **metrics})
-    sizes = (rows_per_period.get(number, 0) for number in range(3))
+        model = fit(period(examples, through=validate_through), chosen)
+        metrics = {"model_kind": chosen, **model_metrics(models.score(model, test))}
+        sizes = side_by_side(spark, DataFrame.count, periods)
+    models.save(spark, model, model_path)
+    models.save_metrics(spark, metrics, f"{model_path}/{_METRICS_FILE}")
     return SelectionReport(*sizes, validation_auc, chosen, metrics["auc_roc"])
 
 
@@ -158,18 +205,18 @@ def backtest(
     metrics_path: str,
     cutoffs: Sequence[int] = BACKTEST_CUTOFFS,
     kind: str = "forest",
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> BacktestReport:
     """Replay retraining: fit at each cutoff and score the rows up to the next one.
 
     Stores every score, and a table with one row of metrics per cutoff.
     """
-    cutoffs = sorted(set(cutoffs))
-    silver = read_silver(spark, silver_path)
+    cutoffs, spec = sorted(set(cutoffs)), ModelSpec(kind, max_training_rows=max_training_rows)
     with Scratch(spark) as scratch:
-        examples = scratch.store(labelled_examples(silver).drop(*_UNUSED_BY_MODELS))
+        examples = _stored_examples(spark, silver_path, scratch)
 
         def score_period(cutoff: int, next_cutoff: int | None) -> DataFrame:
-            model = models.fit(period(examples, through=cutoff), ModelSpec(kind))
+            model = models.fit(period(examples, through=cutoff), spec)
             scored = models.score(model, period(examples, cutoff, next_cutoff))
             cutoff_step = F.lit(cutoff).alias("cutoff_step")
             return scored.select(ID, cutoff_step, "isfraud", "fraud_probability")
@@ -185,3 +232,14 @@ def backtest(
 
         Table(spark, metrics_path).replace(stack(side_by_side(spark, measure, cutoffs)))
     return BacktestReport(scores.count())
+
+
+def _stored_examples(spark: SparkSession, silver_path: str, scratch: Scratch) -> DataFrame:
+    """The usable rows of all days with their features, computed once for all fits and tests."""
+    examples = labelled_examples(read_silver(spark, silver_path))
+    return scratch.store(examples.drop(*_UNUSED_BY_MODELS))
+
+
+def _report(spark: SparkSession, metrics: dict, metrics_path: str) -> TrainingReport:
+    models.save_metrics(spark, metrics, metrics_path)
+    return TrainingReport(metrics, metrics_path)

@@ -79,13 +79,15 @@ def sample_to_predictions(
 
     Calling this again with the same parameters restarts at the first unfinished stage. The sample's
     own labels are kept unless a ``fraud_ratio`` is given, since random labels cannot be learned.
-    Copies of one sample row fall on both sides of the cutoff, so the test metrics are optimistic.
+    All copies of a sample row stay on its side of the cutoff, so no test row is known from
+    training.
     """
     lake = Lake(lake_path)
     sizes = (row_count, batch_size)
+    recipe = {"account_pool": account_pool, "cutoff_step": cutoff_step}
     stages = {
         "expand": lambda: raw.expand_sample(
-            spark, sample_path, lake.raw, *sizes, fraud_ratio, account_pool=account_pool
+            spark, sample_path, lake.raw, *sizes, fraud_ratio, **recipe
         ),
         **_layer_stages(spark, lake, lake.raw, load_time, lake.raw, top_n),
         "join": lambda: gold.join_top_accounts(
@@ -135,7 +137,7 @@ def _run_stages(records: Folder, stages: Stages, stop_after: str | None) -> RunR
         if records.exists(record):
             skipped.append(name)
         else:
-            records.write_json(record, dataclasses.asdict(stage()))
+            records.create_json(record, dataclasses.asdict(stage()))
         reports[name] = records.read_json(record)
         log.info("Stage %s is finished: %s", name, reports[name])
         if name == stop_after:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.operators import patterns
+from txnlake.operators import patterns, scorecard
 from txnlake.queries import sql
 from txnlake.queries.workspace import SILVER, read_input
 
@@ -54,26 +54,62 @@ GROUP BY 1, 2 HAVING window_amount > 200000
 
 
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an account moved on most of what was transferred to it, as mules do."""
+    """The days of whose incoming transfers an account moved on most within 24 hours."""
     return patterns.pass_through_days(read_input(spark, data_dir, SILVER))
 
 
 PASS_THROUGH_ACCOUNTS_SQL = f"""
-WITH moving AS (
-    SELECT *, {sql.DAY_SQL} AS day_bucket FROM silver_transactions
-    WHERE amount > 0 AND step IS NOT NULL
-      AND (type = 'CASH_OUT' OR type = 'TRANSFER' AND nameorig IS DISTINCT FROM namedest)
-), received AS (
-    SELECT namedest AS account_id, day_bucket, count(*) AS received_count,
-           sum(amount) AS received_amount, count(*) FILTER (isfraud = 1) AS received_frauds
-    FROM moving WHERE type = 'TRANSFER' GROUP BY 1, 2
-), sent AS (
-    SELECT nameorig AS account_id, day_bucket, sum(amount) AS moved_on_amount
-    FROM moving GROUP BY 1, 2
+WITH RECURSIVE moving AS (
+    SELECT * FROM silver_transactions
+    WHERE amount > 0 AND step IS NOT NULL AND type IN ('TRANSFER', 'CASH_OUT')
+      AND nameorig IS DISTINCT FROM namedest
+), receipts AS MATERIALIZED (
+    SELECT namedest AS account_id, {sql.DAY_SQL} AS day_bucket, amount, isfraud,
+           row_number() OVER (PARTITION BY namedest, {sql.DAY_SQL} ORDER BY step) AS place,
+           (SELECT coalesce(sum(amount), 0) FROM moving
+            WHERE nameorig = r.namedest AND step < r.step) AS sent_before,
+           (SELECT coalesce(sum(amount), 0) FROM moving
+            WHERE nameorig = r.namedest AND step <= r.step + 24) AS sent_in_time
+    FROM moving r WHERE type = 'TRANSFER' AND namedest IS NOT NULL
+), matching AS (
+    SELECT account_id, day_bucket, 0::BIGINT AS done, 0::DOUBLE AS spent, 0::DOUBLE AS taken
+    FROM receipts WHERE place = 1
+    UNION ALL
+    SELECT account_id, day_bucket, place, greatest(spent + taken, sent_before),
+           least(amount, sent_in_time - greatest(spent + taken, sent_before))
+    FROM matching JOIN receipts USING (account_id, day_bucket) WHERE place = done + 1
 )
-SELECT account_id, day_bucket, received_count, received_amount, moved_on_amount, received_frauds
-FROM received JOIN sent USING (account_id, day_bucket)
-WHERE moved_on_amount >= 0.8 * received_amount
+SELECT account_id, day_bucket, count(*) AS received_count, sum(amount) AS received_amount,
+       sum(taken) AS moved_on_amount, count(*) FILTER (isfraud = 1) AS received_frauds
+FROM matching JOIN receipts USING (account_id, day_bucket) WHERE place = done
+GROUP BY 1, 2 HAVING moved_on_amount >= 0.8 * received_amount
+"""
+
+
+def alert_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each alert list against the accounts that sent labelled fraud."""
+    rows = read_input(spark, data_dir, SILVER)
+    return scorecard.score_lists(rows, scorecard.alert_lists(rows))
+
+
+ALERT_RULE_SCORECARD_SQL = f"""
+WITH listed(rule_name, account) AS (
+    SELECT 'large_transfer', nameorig FROM silver_transactions
+    WHERE type = 'TRANSFER' AND amount > 200000
+    UNION SELECT 'velocity', nameorig FROM ({sql.BURSTS_SQL})
+    UNION SELECT 'split_transfer', nameorig FROM ({SPLIT_TRANSFER_ALERTS_SQL})
+    UNION SELECT 'pass_through', account_id FROM ({PASS_THROUGH_ACCOUNTS_SQL})
+), senders AS (SELECT DISTINCT nameorig FROM silver_transactions WHERE isfraud = 1),
+counted AS (
+    SELECT rule_name, count(account) AS listed_accounts,
+           (SELECT count(*) FROM senders) AS fraud_accounts, count(nameorig) AS caught_accounts
+    FROM unnest(['large_transfer', 'velocity', 'split_transfer', 'pass_through']) rules(rule_name)
+    LEFT JOIN listed USING (rule_name) LEFT JOIN senders ON account = nameorig
+    GROUP BY rule_name
+)
+SELECT *, caught_accounts / nullif(listed_accounts, 0) AS account_precision,
+       caught_accounts / nullif(fraud_accounts, 0) AS account_recall
+FROM counted
 """
 
 

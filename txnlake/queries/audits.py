@@ -137,12 +137,17 @@ def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_OUTCOMES_SQL = f"""
-SELECT s.type, count(*) AS transaction_count, count(v.transaction_id) AS reviewed,
+SELECT coalesce(s.type, v.type) AS type, count(s.transaction_id) AS transaction_count,
+       count(*) FILTER (s.transaction_id = v.transaction_id) AS reviewed,
        count(*) FILTER (s.isfraud = 1 AND v.isfraud = 1) AS fraud_confirmed,
-       count(*) FILTER (s.isfraud IS DISTINCT FROM 1 AND v.isfraud = 1) AS fraud_discovered,
+       count(s.transaction_id) FILTER (s.isfraud IS DISTINCT FROM 1 AND v.isfraud = 1)
+           AS fraud_discovered,
        count(*) FILTER (s.isfraud = 1 AND v.isfraud = 0) AS fraud_cleared,
-       count(v.transaction_id) - count(v.isfraud) AS verdicts_withdrawn,
-       avg(epoch(v.ingest_timestamp) - epoch(s.ingest_timestamp)) / 3600 AS avg_hours_to_review
-FROM silver_transactions s LEFT JOIN ({sql.LATEST_VERDICTS_SQL}) v USING (transaction_id)
-GROUP BY s.type
+       count(*) FILTER (s.transaction_id = v.transaction_id AND v.isfraud IS NULL)
+           AS verdicts_withdrawn,
+       avg(epoch(v.ingest_timestamp) - epoch(s.ingest_timestamp)) / 3600 AS avg_hours_to_review,
+       count(*) - count(s.transaction_id) AS unmatched_verdicts
+FROM silver_transactions s FULL JOIN ({sql.LATEST_VERDICTS_SQL}) v
+  ON s.transaction_id = v.transaction_id
+GROUP BY 1
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.predicates import LARGE_TRANSFER_AMOUNT
-from txnlake.ml import evaluation, splits
+from txnlake.ml import evaluation, models, splits
 from txnlake.ml.importance import rank_features
 from txnlake.plans import features, gold, layout, scoring, silver, training, workflow
 from txnlake.queries import sql
@@ -17,9 +17,7 @@ from txnlake.schema import DAY, ID, LINEAGE_COLUMNS
 def fraud_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: one row per transaction, traceable to the load it came from."""
     work = Workspace(spark, data_dir)
-    daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
-    gold.store_daily_tables(work.input(SILVER), *daily_tables)
-    features.build_features(spark, work.input_path(SILVER), *daily_tables, work.path("features"))
+    _store_features(work)
     return work.read("features")
 
 
@@ -144,6 +142,16 @@ def fraud_boosted_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(Workspace(spark, data_dir), "boosted")
 
 
+def fraud_feature_table_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later rows' predictions by a forest trained on the stored features, with its test AUC."""
+    work = Workspace(spark, data_dir)
+    _store_features(work)
+    paths = map(work.path, ("features", "model", "reports/metrics.json", "predictions"))
+    report = training.train_from_features(spark, *paths)
+    auc = models.load_metrics(spark, report.metrics_file)["auc_roc"]
+    return work.read("predictions").withColumn("auc_roc", F.lit(auc).cast("double"))
+
+
 def fraud_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of model with their validation AUC, and the test AUC of the one chosen."""
     work = Workspace(spark, data_dir)
@@ -203,6 +211,13 @@ def sample_to_predictions_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(work.read("gold/fraud_predictions"))
 
 
+def _store_features(work: Workspace) -> None:
+    daily_tables = (work.gold_paths.daily_metrics, work.gold_paths.fraud_summary)
+    gold.store_daily_tables(work.input(SILVER), *daily_tables)
+    inputs = (work.input_path(SILVER), *daily_tables)
+    features.build_features(work.spark, *inputs, work.path("features"))
+
+
 def _test_scores(work: Workspace, kind: str) -> DataFrame:
     paths = (work.input_path(SILVER), work.path("model"))
     training.train_and_test(work.spark, *paths, kind=kind, test_scores_path=work.path("scores"))

@@ -1,15 +1,16 @@
 """Loading Bronze, merging Silver and publishing Gold, each returning the table that it stored."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.loads import distinct_loads, in_loads, time_of
 from txnlake.functions.predicates import is_one_of
-from txnlake.operators.metrics import DAILY_KEYS
+from txnlake.operators.metrics import DAILY_KEYS, DAILY_METRICS_COLUMNS
 from txnlake.operators.unions import stack
-from txnlake.plans import bronze, gold, layout, silver, workflow
+from txnlake.plans import bronze, change_feed, gold, layout, migration, silver, workflow
 from txnlake.queries import sql
 from txnlake.queries.workspace import (
     BRONZE,
@@ -21,10 +22,13 @@ from txnlake.queries.workspace import (
     VERDICTS,
     Workspace,
 )
-from txnlake.schema import DAY
+from txnlake.schema import DAY, ID, SILVER_SCHEMA
+from txnlake.sources.scratch import materialize
 
 FIRST_RUN_TIME = datetime(2024, 4, 9, tzinfo=UTC)
+WITHDRAWN_DAY = date(2024, 4, 9)
 CLUSTERED_FILES = 16
+NEW_FORMAT = "orc"
 
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +130,74 @@ FROM counted
 """
 
 
+def silver_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of inserts and updates that merging Bronze into Silver, load by load, publishes."""
+    work = Workspace(spark, data_dir)
+    paths = (work.input_path(BRONZE), work.stored_silver(), work.path("feed"))
+    change_feed.merge_with_feed(spark, *paths)
+    return change_feed.read_feed(spark, work.path("feed"))
+
+
+_VERSIONS_SQL = sql.winners_sql(
+    sql.keyed_sql("bronze_transactions"), per="transaction_id, ingest_timestamp"
+)
+SILVER_CHANGE_FEED_SQL = f"""
+WITH versions AS (
+    SELECT row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_timestamp) AS place, *
+    FROM ({_VERSIONS_SQL})
+), history AS (SELECT 0 AS place, * FROM silver_transactions UNION ALL SELECT * FROM versions)
+SELECT v.ingest_timestamp AS load_timestamp,
+       CASE WHEN h.place IS NULL THEN 'insert' ELSE 'update_after' END AS change_type,
+       v.* EXCLUDE (place)
+FROM versions v LEFT JOIN history h ON h.transaction_id = v.transaction_id AND h.place = v.place - 1
+UNION ALL
+SELECT v.ingest_timestamp, 'update_before', h.* EXCLUDE (place)
+FROM versions v JOIN history h ON h.transaction_id = v.transaction_id AND h.place = v.place - 1
+"""
+
+
+def silver_load_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after one day's loads were withdrawn, with ``restored`` marking the rows put back."""
+    work = Workspace(spark, data_dir)
+    before = _merged(work, BRONZE, work.path("silver"))
+    loads = distinct_loads(work.input(BRONZE))
+    bad = [load for load in loads if time_of(load).date() == WITHDRAWN_DAY]
+    affected = materialize(before.where(in_loads(bad)).select(ID, F.lit(True).alias("restored")))
+    paths = (work.input_path(BRONZE), work.path("silver"))
+    silver.withdraw_loads(spark, *paths, [time_of(load) for load in bad])
+    after = silver.read_silver(spark, work.path("silver"))
+    return after.join(affected, ID, "left").fillna(False, "restored")
+
+
+_WITHDRAWN_SQL = f"CAST(make_timestamp(epoch_us(ingest_timestamp)) AS DATE) = '{WITHDRAWN_DAY}'"
+_REMAINING_LOADS_SQL = f"(SELECT * FROM bronze_transactions WHERE NOT ({_WITHDRAWN_SQL}))"
+SILVER_LOAD_ROLLBACK_SQL = f"""
+SELECT *, transaction_id IN (
+    SELECT transaction_id FROM ({sql.LATEST_BRONZE_SQL}) WHERE {_WITHDRAWN_SQL}
+) AS restored
+FROM ({sql.winners_sql(sql.keyed_sql(_REMAINING_LOADS_SQL))})
+"""
+
+
+def layer_format_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze and Silver after their move to ORC, as Spark's own reader sees them by path."""
+    work = Workspace(spark, data_dir)
+    sources = (work.input_path(BRONZE), work.input_path(SILVER))
+    targets = map(work.path, ("bronze", "silver", "gold"))
+    migration.migrate_layers(spark, *sources, *targets, NEW_FORMAT)
+    copies = (
+        spark.read.load(work.path(layer), NEW_FORMAT).withColumn("layer", F.lit(layer))
+        for layer in ("bronze", "silver")
+    )
+    return stack(copies).select("layer", *SILVER_SCHEMA.names)
+
+
+BOTH_LAYERS_SQL = """
+SELECT 'silver' AS layer, * FROM silver_transactions
+UNION ALL BY NAME SELECT 'bronze' AS layer, * FROM bronze_transactions
+"""
+
+
 def silver_day_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver stored with one partition per day, so that reading a day touches only its files."""
     work = Workspace(spark, data_dir)
@@ -187,8 +259,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.refresh_daily_table(spark, silver_path, gold_path)
     silver.merge_bronze(spark, work.input_path(BRONZE), silver_path)
     refresh = gold.refresh_daily_table(spark, silver_path, gold_path)
-    refreshed = is_one_of(DAY, refresh.days).eqNullSafe(True)
-    return work.read("daily_metrics").withColumn("refreshed", refreshed)
+    refreshed = F.lit(True) if refresh.days is None else is_one_of(DAY, refresh.days)
+    return work.read("daily_metrics").select(
+        *DAILY_METRICS_COLUMNS, refreshed.eqNullSafe(True).alias("refreshed")
+    )
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = f"""
@@ -228,7 +302,8 @@ def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     workflow.raw_to_gold(*run)
     metrics, fraud, _ = gold.read_gold(spark, workflow.Lake(work.root).gold)
     same_group = [metrics[key].eqNullSafe(fraud[key]) for key in DAILY_KEYS]
-    return metrics.join(fraud, same_group).select(metrics["*"], "fraud_count", "fraud_rate")
+    volumes = (metrics[name] for name in DAILY_METRICS_COLUMNS)
+    return metrics.join(fraud, same_group).select(*volumes, "fraud_count", "fraud_rate")
 
 
 _LATEST_WITH_DELIVERY_SQL = sql.winners_sql(sql.keyed_sql(f"({BRONZE_INGEST_SQL})"))

@@ -221,13 +221,14 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.column_profile(read_input(spark, data_dir, BRONZE))
 
 
+_SPACE = r"[\pZ\x09-\x0D\x85]"
 BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
            count(*) FILTER (typeof(value) = 'DOUBLE' AND CAST(value AS VARCHAR) LIKE '%nan')
                AS nan_count,
-           count(*) FILTER (trim(text, ' ') = '') AS blank_count,
-           count(*) FILTER (trim(text, ' ') != text) AS padded_count,
+           count(*) FILTER (regexp_full_match(text, '{_SPACE}*')) AS blank_count,
+           count(*) FILTER (regexp_matches(text, '^{_SPACE}|{_SPACE}$')) AS padded_count,
            CAST(max(length(text)) AS INTEGER) AS max_length
     FROM (
         SELECT {name} AS value,

@@ -10,7 +10,7 @@ from txnlake.operators.numbering import number_by_key
 from txnlake.plans import raw, silver
 from txnlake.queries.workspace import RAW, SILVER, TEXT_DELIVERY, Workspace, read_input
 from txnlake.schema import ID
-from txnlake.sources.batches import Batch
+from txnlake.sources.batches import BATCH_ID, Batch
 from txnlake.sources.csv import read_transactions_csv
 
 GROWTH_FACTOR = 5
@@ -59,7 +59,7 @@ def sample_expand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sample_path = work.csv_sample()
     row_count, batch_size = expansion_size(spark, sample_path)
     raw.expand_sample(spark, sample_path, work.path("raw"), row_count, batch_size, provenance=True)
-    return work.read("raw")
+    return _batch_id_first(work.read("raw"))
 
 
 def expansion_size(
@@ -82,7 +82,7 @@ def resumable_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     with contextlib.suppress(PlannedStop):
         raw.copy_in_batches(*copy, after_write=stop_in_fourth_batch)
     raw.copy_in_batches(*copy)
-    return work.read("copy")
+    return _batch_id_first(work.read("copy"))
 
 
 def cast_text_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +134,9 @@ def account_dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read("sample")
 
 
+def _batch_id_first(rows: DataFrame) -> DataFrame:
+    return rows.select(BATCH_ID, *rows.drop(BATCH_ID).columns)
+
+
 def _batch_size(row_count: int, batches: int = BATCHES) -> int:
     return max(1, math.ceil(row_count / batches))

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that several queries' statements share."""
 
-from txnlake.schema import BRONZE_SCHEMA, RAW_COLUMNS, TRANSACTION_TYPES, VERDICT_SCHEMA
+from txnlake.schema import BRONZE_SCHEMA, ID, RAW_COLUMNS, TRANSACTION_TYPES, VERDICT_SCHEMA
 
 RAW_COLUMNS_SQL = ", ".join(RAW_COLUMNS)
 
@@ -33,17 +33,24 @@ TOP_SENDERS_SQL = """
 SELECT nameorig, sum(amount) AS total_volume, count(*) AS transaction_count
 FROM silver_transactions GROUP BY nameorig ORDER BY total_volume DESC, nameorig LIMIT 100"""
 
+BURSTS_SQL = """
+SELECT nameorig, step, CAST(sum(count(*)) OVER recent AS BIGINT) AS window_count,
+       sum(sum(amount)) OVER recent AS window_amount
+FROM silver_transactions WHERE step IS NOT NULL GROUP BY nameorig, step
+WINDOW recent AS (PARTITION BY nameorig ORDER BY step RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+QUALIFY window_count >= 5"""
+
 
 def keyed_sql(table: str) -> str:
     """The complete rows of a table, with their id."""
     return f"SELECT {TRANSACTION_ID_SQL} AS transaction_id, * FROM {table} WHERE {COMPLETE_SQL}"
 
 
-def winners_sql(keyed: str, names: list[str] = BRONZE_SCHEMA.names) -> str:
+def winners_sql(keyed: str, names: list[str] = BRONZE_SCHEMA.names, per: str = ID) -> str:
     """Per id, the row of the latest load, ties to the greatest row."""
     order = ", ".join(f"{name} DESC NULLS LAST" for name in ["ingest_timestamp", *names])
     return f"""SELECT * FROM ({keyed})
-        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {order}) = 1"""
 
 
 def merged_sql(changes: str) -> str:

@@ -10,7 +10,7 @@ from txnlake.queries import sql
 from txnlake.queries.workspace import BRONZE, DELIVERY_NAME, RAW, SILVER, VERDICTS, Workspace
 from txnlake.schema import DAY
 from txnlake.streaming import layers, monitors, reviews, velocity
-from txnlake.streaming.feeds import StreamRun
+from txnlake.streaming.feeds import MICRO_BATCH, StreamRun
 from txnlake.streaming.replay import Replay, drain_with_restart
 
 
@@ -38,9 +38,9 @@ STREAM_SILVER_UPSERT_SQL = sql.winners_sql(
 def stream_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed transaction that Silver lacks, once, as it first arrived."""
     work = Workspace(spark, data_dir)
-    bronze, silver_path = work.input(BRONZE), work.input_path(SILVER)
+    bronze, silver_path = work.input(BRONZE), work.silver_by_day()
     _replay(work, layers.emit_new_transactions, [bronze], silver_path, work.path("new"))
-    return work.read("new")
+    return work.read("new").drop(MICRO_BATCH)
 
 
 def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read("alerts").drop(DAY)
 
 
-STREAM_VELOCITY_ALERTS_SQL = """
-SELECT nameorig, step, CAST(sum(count(*)) OVER recent AS BIGINT) AS window_count,
-       sum(sum(amount)) OVER recent AS window_amount
-FROM silver_transactions WHERE step IS NOT NULL GROUP BY nameorig, step
-WINDOW recent AS (PARTITION BY nameorig ORDER BY step RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
-QUALIFY window_count >= 5
-"""
+STREAM_VELOCITY_ALERTS_SQL = sql.BURSTS_SQL
 
 
 def stream_top_account_watch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.plans.gold import GoldPaths
+from txnlake.plans.layout import partition_by_day
+from txnlake.plans.silver import verify_ids
 from txnlake.schema import DAY
 from txnlake.sources.files import Folder
 from txnlake.sources.scratch import new_folder
-from txnlake.sources.tables import Table, read_table
+from txnlake.sources.tables import read_table
 
 # The input tables. Each is ``<name>.parquet`` in the data folder, as a file or a folder of files.
 SILVER = "silver_transactions"
@@ -67,8 +69,15 @@ class Workspace:
         return read_table(self.spark, self.path(name), name)
 
     def stored_silver(self) -> str:
-        """A Silver table that may be merged into. It starts as the input, which is not copied."""
-        return Table(self.spark, self.path("silver"), "Silver").adopt(self.input_path(SILVER)).path
+        """A plain copy of the given Silver, which a job may change."""
+        self.input(SILVER).write.parquet(self.path("silver"))
+        return self.path("silver")
+
+    def silver_by_day(self) -> str:
+        """The given Silver as merges leave it: partitioned by day, and with its ids checked."""
+        partition_by_day(self.spark, self.input_path(SILVER), self.path("silver"))
+        verify_ids(self.spark, self.path("silver"))
+        return self.path("silver")
 
     def stored_bronze(self) -> str:
         """A Bronze folder that may be appended to, holding the input's rows."""

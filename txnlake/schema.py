@@ -14,6 +14,7 @@ ACCOUNT = "account_id"
 DAY = "day_bucket"
 LOAD_TIME = "ingest_timestamp"
 LOAD_SOURCE = "source_file"
+CHANGE_TYPE = "change_type"
 LINEAGE_COLUMNS = (LOAD_TIME, LOAD_SOURCE)
 
 # A value of ``day_bucket``. Rows without a step share the day None.

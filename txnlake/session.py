@@ -12,6 +12,11 @@ _SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of day folders directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Streams forget nothing, so their state belongs on disk, with only its changes checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 DEFAULT_SETTINGS = _STARTUP_SETTINGS | _SQL_SETTINGS
 

@@ -1,17 +1,29 @@
-"""Writing a large table in numbered batches that survive a stop."""
+"""Writing a large Parquet table in numbered batches that survive a stop.
+
+Each batch is a folder ``batch_id=N``. It is renamed into the table once it is complete, so its
+presence is the record that it is finished.
+"""
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnlake.parallel import MAX_CONCURRENT_JOBS, side_by_side
-from txnlake.sources.tables import Table, Written
+from txnlake.sources.staging import new_staging_name
+from txnlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+BATCH_ID = "batch_id"
+
+# One job writes a batch per core, but no fewer than this. A stop loses that job's work at most.
+MIN_BATCHES_PER_JOB = 16
+
+_SETTINGS = "batch_settings"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -21,6 +33,10 @@ class Batch:
     start: int
     stop: int
 
+    @property
+    def folder_name(self) -> str:
+        return f"{BATCH_ID}={self.number}"
+
 
 @dataclass(frozen=True)
 class BatchProgress:
@@ -29,47 +45,47 @@ class BatchProgress:
 
 
 def plan_batches(row_count: int, batch_size: int) -> list[Batch]:
-    """Cut ``row_count`` rows into batches; only the last may be smaller.
-
-    No rows still make one empty batch, so that the run replaces any earlier output.
-    """
+    """Cut ``row_count`` rows into batches; only the last may be smaller."""
     if row_count < 0 or batch_size < 1:
         raise ValueError(f"Cannot cut {row_count} rows into batches of {batch_size}")
-    starts = range(0, max(row_count, 1), batch_size)
+    starts = range(0, row_count, batch_size)
     return [Batch(n, start, min(start + batch_size, row_count)) for n, start in enumerate(starts)]
 
 
+def batch_of(row_number: Column, batch_size: int) -> Column:
+    return F.call_function("div", row_number, F.lit(batch_size)).cast("int").alias(BATCH_ID)
+
+
 def write_in_batches(
     table: Table,
     batches: list[Batch],
-    rows_of: Callable[[Batch], DataFrame],
+    rows_of: Callable[[range], DataFrame],
     settings: dict,
     after_write: Callable[[Batch], None] | None = None,
 ) -> BatchProgress:
     """Write the batches that an earlier attempt with the same ``settings`` has not finished.
 
-    One record both shows a batch's rows to readers and marks it finished, so a stop at any moment
-    neither loses nor doubles rows. Under other settings the run starts afresh, and its first batch
-    replaces the earlier output. ``after_write`` is called between a batch's write and its record;
-    if it raises, the batch does not count.
-
-    A few batches are written at a time, since one rarely fills a cluster, and recorded in order.
+    ``rows_of`` gives the rows with a range of numbers, each with its ``batch_id``. Under other
+    settings the run starts afresh and replaces the earlier output. ``after_write`` is called
+    between a batch's write and its record; if it raises, the batch does not count.
     """
-    resumed = table.notes.get("settings") == settings
-    finished = table.notes["finished_batches"] if resumed else 0
-    for batch, written in _write_ahead(table, batches[finished:], rows_of):
-        if after_write:
-            after_write(batch)
-        progress = {"settings": settings, "finished_batches": batch.number + 1}
-        record = table.amend if batch.number > 0 else table.publish
-        record(written, notes=progress)
-        log.info("Finished batch %d of %d in %s", batch.number + 1, len(batches), table.path)
+    if table.notes.get(_SETTINGS) != settings:
+        table.clear(rows_of(range(0)).schema, {_SETTINGS: settings})
+    finished = len(table.folder.names())
+    per_job = max(MIN_BATCHES_PER_JOB, table.spark.sparkContext.defaultParallelism)
+    for wave in itertools.batched(batches[finished:], per_job):
+        staged = new_staging_name()
+        rows = rows_of(range(wave[0].start, wave[-1].stop))
+        rows.write.parquet(f"{table.path}/{staged}", partitionBy=BATCH_ID)
+        for batch in wave:
+            if after_write:
+                after_write(batch)
+            table.folder.move(f"{staged}/{batch.folder_name}", batch.folder_name)
+        log.info("Finished batch %d of %d in %s", wave[-1].number + 1, len(batches), table.path)
     return BatchProgress(written=len(batches) - finished, skipped=finished)
 
 
-def _write_ahead(
-    table: Table, batches: list[Batch], rows_of: Callable[[Batch], DataFrame]
-) -> Iterator[tuple[Batch, Written]]:
-    for wave in itertools.batched(batches, MAX_CONCURRENT_JOBS):
-        written = side_by_side(table.spark, lambda batch: table.write(rows_of(batch)), wave)
-        yield from zip(wave, written)
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """A raw table's rows, without the numbers of the batches in which it may have been written."""
+    table = Table(spark, path, "Raw delivery")
+    return table.read().drop(BATCH_ID) if _SETTINGS in table.notes else table.read()

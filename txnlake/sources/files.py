@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str = ""):
@@ -28,9 +28,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._at(name))
+
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder, refusing to replace anything."""
-        self._fs.mkdirs(self._at(new_name).getParent())
+        """Rename a file or subfolder into an existing folder, refusing to replace anything."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"Cannot create {self.path}/{new_name}; is another job writing?")
 
@@ -50,16 +52,29 @@ class Folder:
         self.write_bytes(name, json.dumps(content, indent=1).encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. It must not exist yet."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._at(draft), False)
+        stream = self._fs.create(self._at(name), True)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Create a JSON file that appears whole or not at all. It must not exist yet."""
+        draft = draft_name()
+        self.write_json(draft, content)
         self.move(draft, name)
 
 
+def draft_name() -> str:
+    """A name for unfinished output, which no reader of the folder will pick up."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
+def parent_and_name(spark: SparkSession, file_path: str) -> tuple[Folder, str]:
+    parent, slash, name = str(file_path).rpartition("/")
+    return Folder(spark, parent if slash else "."), name
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Fail early, in the user's terms, when an input is not there."""
     if not Folder(spark, path).exists():

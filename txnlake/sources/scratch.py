@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.session import temporary_settings
-from txnlake.sources.files import Folder
+from txnlake.sources.files import Folder, draft_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,7 @@ _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 class Counted(NamedTuple):
-    """Rows whose number is known, so that a plan can be chosen by it."""
+    """Rows whose number, or a bound on it, is known, so that a plan can be chosen by it."""
 
     rows: DataFrame
     count: int
@@ -93,10 +93,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_once(rows: DataFrame, folder: Folder, name: str) -> bool:
-    """Create the Parquet table ``name`` whole or not at all. Returns False if it is there already."""
+    """Create the Parquet table ``name`` whole or not at all. Returns False if it exists."""
     if folder.exists(name):
         return False
-    draft = f"_draft-{uuid.uuid4().hex}"
+    draft = draft_name()
     _write(rows, f"{folder.path}/{draft}")
     folder.move(draft, name)
     return True

@@ -1,240 +1,269 @@
-"""Parquet tables addressed by path.
+"""Tables addressed by path: plain folders of files, which any standard reader can open.
 
-A table that only grows, such as Bronze, is a plain Parquet folder (:func:`append_rows`). A table
-that gets replaced, whole or day by day, is a :class:`Table`: ordinary Parquet writes plus a list of
-those that are current. :func:`read_table` reads either kind.
+Changes go through :mod:`txnlake.sources.staging`, so a stopped job leaves the previous rows in
+place. Two hidden files may lie beside the data: Parquet's own ``_common_metadata``, which tells
+every reader of columns that only newer files have, and the notes that a job keeps on its progress.
 """
 
 import functools
-import logging
-from collections.abc import Collection, Sequence
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from txnlake.functions.names import columns
+from txnlake.functions.predicates import is_one_of
 from txnlake.schema import DAY, Day, widen
-from txnlake.sources.files import Folder, require_path
-from txnlake.sources.versions import DATA, Versions
+from txnlake.sources import staging
+from txnlake.sources.files import Folder
+from txnlake.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
+PARQUET = "parquet"
 
+# Formats whose tables are nothing but their files. Any other is left to its own Spark writer.
+_FILE_FORMATS = (PARQUET, "orc", "avro", "json", "csv")
+
+_NOTES = "_notes.json"
+_SUMMARY = "_common_metadata"
+_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DELTA_LOG = "_delta_log"
 _STREAM_SINK_LOG = "_spark_metadata"
-_REMEMBERED_SCANS = 8
 
 
 @dataclass(frozen=True)
-class Written:
-    """Files that are complete but that no reader of the table sees until they are published."""
+class Staged:
+    """Files that are complete, but that no reader of the table sees until they are switched in."""
 
     table: "Table"
-    folders: list[str]
+    name: str
     schema: StructType
     by_day: bool
 
     def read(self) -> DataFrame:
-        return self.table.scan(self.folders, self.schema)
+        reader = self.table.spark.read.format(self.table.file_format).schema(self.schema)
+        return reader.load(f"{self.table.path}/{self.name}")
 
 
 class Table:
-    """A table whose changes take effect at once or not at all. It never deletes a file.
+    """A table that one job at a time replaces, amends day by day or appends to.
 
-    ``notes`` are a few values, such as a job's progress, that are published together with the
-    rows they describe. A plain Parquet folder at ``path`` counts as the table's first content.
-    ``what`` names the table in the error that a missing one raises.
+    ``what`` names it in the error that a missing one raises. ``table_format`` is needed only to
+    create a table in another format than Parquet, or to open such a one that was made elsewhere.
+    As with Spark's overwrite, a DataFrame must be read anew once files under it were replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, what: str = "Table"):
+    def __init__(
+        self, spark: SparkSession, path: str, what: str = "Table", table_format: str | None = None
+    ):
         self.spark = spark
         self.what = what
-        self._versions = Versions(spark, path)
-        self.path = self._versions.root.path
-
-    @property
-    def version(self) -> int:
-        """How often the table has been published; 0 for a plain folder or a missing table."""
-        return self._versions.number
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        staging.finish_switch(self.folder)
+        self.notes = self.folder.read_json(_NOTES) if self.folder.exists(_NOTES) else {}
+        # Read as Parquet, a Delta table would silently show the rows of all its versions at once.
+        evident_format = "delta" if self.folder.exists(_DELTA_LOG) else None
+        stored_format = self.notes.pop("format", evident_format)
+        self.format = (table_format or stored_format or PARQUET).lower()
+        if stored_format not in (None, self.format):
+            raise ValueError(f"{self.path} is stored as {stored_format}; migrate it to a new path")
 
     @property
-    def notes(self) -> dict:
-        return self._versions.current.get("notes", {})
+    def file_format(self) -> str:
+        return self.format if self.format in _FILE_FORMATS else PARQUET
 
     @property
     def by_day(self) -> bool:
         """Whether the table is partitioned by ``day_bucket``."""
-        return self._versions.current.get("by_day", False)
-
-    @property
-    def _folders(self) -> list[str]:
-        return self._versions.current.get("folders", [])
-
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._versions.current["schema"])
-
-    @property
-    def _adopted(self) -> str | None:
-        return self._versions.current.get("adopted")
+        return any(name.startswith(f"{DAY}=") for name in self.folder.names())
 
     def exists(self) -> bool:
-        return self.version > 0 or bool(self._versions.root.names())
+        return self.folder.exists(_SUMMARY) or bool(self.folder.names())
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them even if the table changes later."""
         if not self.exists():
             raise FileNotFoundError(f"{self.what} not found at {self.path}")
-        if not self.version:
-            return _read_plain(self.spark, self.path)
-        if self._adopted:
-            return read_table(self.spark, self._adopted, self.what)
-        return self.scan(self._folders, self._schema)
-
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Read some of the table's folders. A column that a file lacks is null."""
-        return _scan(self.spark, self.path, tuple(folders), schema)
-
-    def adopt(self, source_path: str) -> "Table":
-        """Start from a table that lies elsewhere, without copying or ever changing it."""
-        require_path(self.spark, source_path, self.what)
-        self._versions.publish({"adopted": source_path})
-        return self
-
-    def write(self, rows: DataFrame, by_day: bool = False) -> Written:
+        reader = self.spark.read.format(self.format)
+        if self.folder.exists(_SUMMARY):
+            return reader.schema(self._summarised_schema()).load(self.path)
+        rows = reader.option("mergeSchema", True).load(self.path)
+        # The type of a partition column cannot be inferred if all its values are null.
+        if (DAY, "void") in rows.dtypes:
+            return reader.schema(_ending_with_day(rows.schema)).load(self.path)
+        return rows
+
+    def day_fingerprints(self) -> dict[Day, str]:
+        """A digest of each day's file names. Spark never reuses one, so any change shows in it."""
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.read().inputFiles()) if self.by_day else ():
+            *_, folder, name = file.split("/")
+            if name != _SUMMARY:
+                digests[_day_of(folder)].update(name.encode())
+        return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
+
+    def stage(self, rows: DataFrame, by_day: bool = False) -> Staged:
         """Write ``rows`` beside the table's files, leaving the table as it is."""
-        if not self.version and self.exists():
-            _require_no_other_log(self._versions.root)
-            log.warning("The plain files in %s will go stale; read it with read_table", self.path)
-        folder = self._versions.new_subfolder()
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=DAY if by_day else None)
-        folders = [folder]
-        if by_day:
-            folders = [f"{folder}/{day}" for day in self._versions.root.names(folder)]
-        return Written(self, folders, rows.schema, by_day)
-
-    def publish(self, *written: Written, notes: dict | None = None) -> None:
-        """Make the written files the table's whole content, leaving no old rows or columns."""
-        self._versions.publish(
-            {
-                "folders": [folder for part in written for folder in part.folders],
-                "by_day": written[0].by_day,
-                "schema": functools.reduce(widen, (part.schema for part in written)).jsonValue(),
-                "notes": self.notes if notes is None else notes,
-            }
-        )
+        self._require_no_stream_log()
+        name = staging.new_staging_name()
+        partition = DAY if by_day else None
+        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
+        return Staged(self, name, _ending_with_day(rows.schema) if by_day else rows.schema, by_day)
+
+    def publish(self, *staged: Staged, notes: dict | None = None) -> None:
+        """Make the staged files the table's whole content, leaving no old rows or columns."""
+        self._take_in(staged, None, notes)
 
     def amend(
-        self, *written: Written, dropping_days: Collection[Day] = (), notes: dict | None = None
+        self, *staged: Staged, dropping_days: Collection[Day] = (), notes: dict | None = None
     ) -> None:
-        """Take some days out and add the written files. All other files stay as they are."""
-        if not self.exists():
-            self.publish(*written, notes=notes)
-            return
-        if not self.version or self._adopted or self.by_day != written[0].by_day:
+        """Take some days out and add the staged files. All other files stay as they are."""
+        if self.exists() and self.by_day == staged[0].by_day:
+            self._take_in(staged, dropping_days, notes)
+        elif not self.exists() or self.read().isEmpty():
+            self.publish(*staged, notes=notes)
+        else:
             raise ValueError(f"{self.path} has another layout; it can only be replaced whole")
-        kept = self._folders
-        if dropping_days:
-            kept = [folder for folder in kept if _day_of(folder) not in dropping_days]
-        self.publish(Written(self, kept, self._schema, self.by_day), *written, notes=notes)
-
-    def annotate(self, notes: dict) -> None:
-        """Add to the notes of a table that has been published, leaving its rows as they are."""
-        self._versions.publish({**self._versions.current, "notes": {**self.notes, **notes}})
 
     def replace(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be read from the table itself."""
-        self.publish(self.write(rows, by_day), notes=notes)
+        self.publish(self.stage(rows, by_day), notes=notes)
 
     def append(self, rows: DataFrame, *, by_day: bool = False, notes: dict | None = None) -> None:
-        """Add ``rows``, which may bring new columns."""
-        self.amend(self.write(rows, by_day), notes=notes)
-
-    def days_changed_since(self, version: int) -> set[Day] | None:
-        """The days whose files differ from those of an earlier version; None if that is unknown."""
-        earlier = self._versions.read(version) if version <= self.version else {}
-        if not (self.by_day and earlier.get("by_day")):
-            return None
-        return {_day_of(folder) for folder in set(earlier["folders"]) ^ set(self._folders)}
-
-    def current_folders(self) -> list[str]:
-        """The plain Parquet folders that hold the table, for readers outside this library."""
-        if not self.version:
-            return [self.path]
-        if self._adopted:
-            return Table(self.spark, self._adopted).current_folders()
-        return [f"{self.path}/{folder}" for folder in self._folders]
-
-    def superseded_folders(self) -> list[str]:
-        """What is no longer current, for a retention policy to clear while no job runs.
-
-        That includes the files of a plain folder that the table started as.
+        """Add ``rows``. They may bring new columns, which are null in the old files.
+
+        A folder accepts any schema and would only fail the next reader, so an append that changes
+        a column's type is refused here.
         """
-        root, live = self._versions.root, set(self._folders)
-        partly_live = {folder.rpartition(f"/{DAY}=")[0] for folder in live}
-        plain = root.names() if self.version else []
-        stored = [name for name in plain if name.endswith(".parquet") or "=" in name]
-        for write in (f"{DATA}/{name}" for name in root.names(DATA)):
-            days = root.names(write) if write in partly_live else []
-            stored += [f"{write}/{day}" for day in days] or [write]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
-
-
-@functools.lru_cache(maxsize=_REMEMBERED_SCANS)
-def _scan(
-    spark: SparkSession, path: str, folders: tuple[str, ...], schema: StructType
-) -> DataFrame:
-    """A written folder never changes, so the jobs of one run can share a listing of its files."""
-    reader = spark.read.schema(schema)
-    if folders:
-        reader = reader.option("basePath", f"{path}/{DATA}")
-    paths = (f"{path}/{folder}" for folder in folders)
-    return reader.parquet(*paths).select(columns(schema.names))
-
-
-def _read_plain(spark: SparkSession, path: str) -> DataFrame:
-    if Folder(spark, path).exists(_DELTA_LOG):
-        # Read as Parquet, such a table would silently show the rows of all its versions at once.
-        return spark.read.format("delta").load(path)
-    return spark.read.option("mergeSchema", True).parquet(path)
-
-
-def _require_no_other_log(folder: Folder) -> None:
-    """Refuse a folder whose readers follow another list of files and would miss what is written."""
-    for other_log in (_DELTA_LOG, _STREAM_SINK_LOG):
-        if folder.exists(other_log):
-            raise ValueError(f"{folder.path} has a {other_log} of another writer; use a new path")
+        self._require_no_stream_log()
+        if self.exists():
+            widen(self.read().schema, rows.schema)
+        self.amend(self.stage(rows, by_day), notes=notes)
 
+    def clear(self, schema: StructType, notes: dict) -> None:
+        """Start a Parquet table afresh, with these columns and no rows."""
+        self._switch(self.folder.names(), [], schema, notes)
 
-def _day_of(folder: str) -> Day:
-    value = folder.rpartition(f"/{DAY}=")[2]
-    return None if value == _NULL_PARTITION else int(value)
+    def annotate(self, notes: dict) -> None:
+        """Add to the table's notes, leaving its rows as they are."""
+        self._switch([], [], None, self.notes | notes)
+
+    def _require_no_stream_log(self) -> None:
+        """Readers of a stream's output follow its list of files and would miss any others."""
+        if self.folder.exists(_STREAM_SINK_LOG):
+            raise ValueError(f"{self.path} has the {_STREAM_SINK_LOG} of a stream; use a new path")
+
+    def _take_in(
+        self, staged: Collection[Staged], dropped_days: Collection[Day] | None, notes: dict | None
+    ) -> None:
+        """Add ``staged`` in place of the ``dropped_days``, or of everything if those are None."""
+        if self.format not in _FILE_FORMATS:
+            self._hand_to_own_writer(staged, dropped_days)
+            self._switch([], [], None, notes)
+            return
+        present, schemas = self.folder.names(), [part.schema for part in staged]
+        if dropped_days is None:
+            retired = present
+        else:
+            retired = [name for name in present if dropped_days and _day_of(name) in dropped_days]
+            schemas.insert(0, self.read().schema)
+        schema = functools.reduce(widen, schemas)
+        arrivals = list(self._arrivals(staged, set(present) - set(retired)))
+        if not arrivals and retired == present:
+            # Without any file, a standard reader could not tell the columns.
+            no_rows = self.spark.read.schema(schema).parquet()
+            arrivals = list(self._arrivals([self.stage(no_rows)], set()))
+        self._switch(retired, arrivals, schema, notes)
+
+    def _arrivals(self, staged: Collection[Staged], taken: set[str]) -> Iterator[tuple[str, str]]:
+        """Each staged entry with its new name. Into a day that exists, files move one by one."""
+        for part in staged:
+            for name in self.folder.names(part.name):
+                source = f"{part.name}/{name}"
+                if name in taken:
+                    files = self.folder.names(source)
+                    yield from ((f"{source}/{file}", f"{name}/{file}") for file in files)
+                else:
+                    taken.add(name)
+                    yield source, name
+
+    def _hand_to_own_writer(
+        self, staged: Collection[Staged], dropped_days: Collection[Day] | None
+    ) -> None:
+        parts = [part.read() for part in staged]
+        if dropped_days:
+            parts.append(self.read().where(~is_one_of(DAY, dropped_days).eqNullSafe(True)))
+        rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        mode = "overwrite" if dropped_days is None or dropped_days else "append"
+        partition = DAY if all(part.by_day for part in staged) else None
+        with Scratch(self.spark) as scratch:
+            writer = scratch.store(rows).write
+            writer.save(self.path, self.format, mode, partition, mergeSchema=True)
+
+    def _switch(
+        self,
+        retired: list[str],
+        arrivals: list[tuple[str, str]],
+        schema: StructType | None,
+        notes: dict | None,
+    ) -> None:
+        notes = self.notes if notes is None else notes
+        beside = {_NOTES: json.dumps({"format": self.format, **notes}).encode()}
+        if schema is not None and self.format == PARQUET:
+            beside[_SUMMARY] = _summary_of(schema)
+        drafts = staging.new_staging_name()
+        for name, content in beside.items():
+            self.folder.write_bytes(f"{drafts}/{name}", content)
+        arrivals = [*arrivals, *((f"{drafts}/{name}", name) for name in beside)]
+        staging.switch(self.folder, [*retired, *beside], arrivals)
+        self.notes = notes
+
+    def _summarised_schema(self) -> StructType:
+        summary = pq.read_schema(pa.BufferReader(self.folder.read_bytes(_SUMMARY)))
+        return StructType.fromJson(json.loads(summary.metadata[_SPARK_SCHEMA_KEY]))
 
 
 def read_table(spark: SparkSession, path: str, what: str = "Table") -> DataFrame:
-    """Read a table or plain Parquet folder. If absent, raise ``FileNotFoundError`` on ``what``."""
+    """Read the table at ``path``. If it is absent, raise ``FileNotFoundError`` on ``what``."""
     return Table(spark, path, what).read()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, table_format: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""
-    table = Table(rows.sparkSession, path)
+    table = Table(rows.sparkSession, path, table_format=table_format)
     table.replace(rows, notes={})
     return table.read()
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Append to a plain Parquet folder, or to the table that a compaction has made of it.
+def require_writable_format(spark: SparkSession, table_format: str) -> None:
+    """Raise ``ValueError`` unless the session has a writer of this name."""
+    try:
+        with Scratch(spark) as scratch:
+            spark.range(0).write.save(scratch.new_path(), table_format)
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"This Spark session cannot write the format {table_format!r}") from error
 
-    Parquet accepts any schema and would only fail the next reader, so an append that changes a
-    column's type is refused here. New columns are welcome and read as null in the old files.
-    """
-    _require_no_other_log(Folder(rows.sparkSession, path))
-    target = Table(rows.sparkSession, path)
-    if target.exists():
-        widen(target.read().schema, rows.schema)
-    if target.version:
-        target.append(rows)
-    else:
-        rows.write.mode("append").parquet(path)
+
+def _summary_of(schema: StructType) -> bytes:
+    nullable, sink = schema.toNullable(), pa.BufferOutputStream()
+    described = to_arrow_schema(nullable).with_metadata({_SPARK_SCHEMA_KEY: nullable.json()})
+    pq.ParquetWriter(sink, described).close()
+    return sink.getvalue().to_pybytes()
+
+
+def _ending_with_day(schema: StructType) -> StructType:
+    others = (field for field in schema if field.name != DAY)
+    return StructType([*others, StructField(DAY, IntegerType())])
+
+
+def _day_of(folder: str) -> Day:
+    value = folder.removeprefix(f"{DAY}=")
+    return None if value == _NULL_PARTITION else int(value)

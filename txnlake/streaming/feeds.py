@@ -4,15 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from txnlake.schema import widen
+from txnlake.schema import CHANGE_TYPE, widen
 from txnlake.sources.files import Folder, require_path
-from txnlake.sources.scratch import Scratch
+from txnlake.sources.scratch import Scratch, write_once
 from txnlake.sources.tables import Table
 
+MICRO_BATCH = "micro_batch"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,8 +29,10 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         require_path(spark, self.path, "Landing folder")
-        if Table(spark, self.path).version:
-            raise ValueError(f"{self.path} is a replaceable table, not a landing folder")
+        if Table(spark, self.path).by_day:
+            raise ValueError(
+                f"{self.path} is not a landing folder: its days get rewritten. Follow a change feed"
+            )
         if self.extra_columns:
             schema = widen(schema, StructType.fromDDL(self.extra_columns))
         # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -40,6 +43,10 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
+    def read_changes(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Silver's change feed, or a folder of new transactions, whose ``change_type`` is null."""
+        return self.read(spark, StructType([*schema, StructField(CHANGE_TYPE, StringType())]))
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -48,29 +55,14 @@ class MicroBatch:
     spark: SparkSession
     rows: DataFrame
     number: int
-    checkpoint_path: str
     scratch: Scratch
 
     def table(self, path: str) -> Table:
         return Table(self.spark, path)
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append to ``table``, unless an earlier attempt at this micro-batch already has."""
-        stream_id = Folder(self.spark, self.checkpoint_path).read_json("metadata")["id"]
-        progress = f"last_batch_of_{stream_id}"
-        if table.notes.get(progress, -1) < self.number:
-            table.append(rows, notes={**table.notes, progress: self.number})
-
-    def remember(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the stream's memory and return all of it, with ``is_new`` marking them.
-
-        With no watermark nothing may be forgotten. A memory that grows with the data is kept as a
-        Parquet table beside the checkpoint, where it is compressed and can be read selectively,
-        rather than in the state store, where one task would own each key.
-        """
-        memory = self.table(f"{self.checkpoint_path}/memory")
-        self.append_once(memory, rows.withColumn("batch", F.lit(self.number)))
-        return memory.read().withColumn("is_new", F.col("batch") == self.number).drop("batch")
+    def append_once(self, rows: DataFrame, path: str) -> None:
+        """Add this micro-batch's folder to the table at ``path``, unless an earlier attempt has."""
+        write_once(rows, Folder(self.spark, path), f"{MICRO_BATCH}={self.number}")
 
 
 @dataclass(frozen=True)
@@ -99,7 +91,7 @@ class StreamRun:
         return self._start(totals.writeStream.outputMode("complete").foreachBatch(replace))
 
     def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[MicroBatch], None]
+        self, rows: DataFrame, apply: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to ``apply``, which must be safe to repeat."""
         # Tables are read with the caller's session: the stream's may have adaptive execution off.
@@ -107,9 +99,9 @@ class StreamRun:
 
         def apply_with_scratch(batch_rows: DataFrame, number: int) -> None:
             with Scratch(spark) as scratch:
-                apply(MicroBatch(spark, batch_rows, number, self.checkpoint_path, scratch))
+                apply(MicroBatch(spark, batch_rows, number, scratch))
 
-        return self._start(rows.writeStream.foreachBatch(apply_with_scratch))
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(apply_with_scratch))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

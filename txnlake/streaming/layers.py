@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.operators.cleaning import latest_versions, stamp_lineage
-from txnlake.operators.metrics import daily_figures
+from txnlake.operators.changes import daily_figures_after
+from txnlake.operators.cleaning import clean, latest_versions, stamp_lineage
+from txnlake.operators.skew import broadcast_if_small
 from txnlake.operators.upsert import candidate_rows, matched_rows, newer_rows, untouched_rows
 from txnlake.plans.silver import merge_key, merge_transactions
 from txnlake.schema import BRONZE_SCHEMA, ID, RAW_SCHEMA, schema_of
@@ -49,19 +50,19 @@ def emit_new_transactions(
 ) -> StreamingQuery:
     """Append each transaction the first time it is seen, unless Silver has it already.
 
-    The output is itself the record of what has been emitted, so a replay adds nothing.
+    The ids seen so far are Spark's state. Of a Silver that merges maintain, a micro-batch opens
+    only the days that its own rows name.
     """
 
     def emit(batch: MicroBatch) -> None:
-        arrived = batch.scratch.store(latest_versions(batch.rows))
-        silver, emitted = Table(spark, silver_path, "Silver"), batch.table(output_path)
-        known = candidate_rows(silver.read(), arrived, merge_key(silver)).select(ID)
-        if emitted.exists():
-            known = known.union(emitted.read().select(ID))
+        arrived, count = batch.scratch.store_counted(batch.rows)
+        silver = Table(spark, silver_path, "Silver")
+        known = candidate_rows(silver.read(), arrived, merge_key(silver))
         # Finding the matches first lets a small micro-batch be broadcast past all the known ids.
-        emitted.append(untouched_rows(arrived, matched_rows(known, arrived)))
+        matches = matched_rows(known, broadcast_if_small(arrived, count))
+        batch.append_once(untouched_rows(arrived, matches), output_path)
 
-    return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), emit)
+    return run.for_each_batch(clean(bronze.read(spark, BRONZE_SCHEMA)).dropDuplicates([ID]), emit)
 
 
 def maintain_daily_gold(
@@ -69,6 +70,8 @@ def maintain_daily_gold(
 ) -> StreamingQuery:
     """Keep volume and fraud per day and type current. The state is one entry per day and type.
 
-    Every streamed row counts, so the feed must bring each transaction once.
+    From a change feed, a replaced row is taken out of the figures again. In any other folder every
+    row counts, so it must bring each transaction once.
     """
-    return run.keep_current(daily_figures(silver.read(spark, DAILY_GOLD_INPUT)), gold_path)
+    changes = silver.read_changes(spark, DAILY_GOLD_INPUT)
+    return run.keep_current(daily_figures_after(changes), gold_path)

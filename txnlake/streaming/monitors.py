@@ -13,11 +13,15 @@ from txnlake.operators.cleaning import drop_incomplete
 from txnlake.operators.quality import FRAUD_SHARE_BAND
 from txnlake.operators.skew import broadcast_if_small
 from txnlake.schema import RAW_SCHEMA, schema_of
+from txnlake.sources.files import Folder
+from txnlake.sources.scratch import write_once
 from txnlake.sources.tables import read_table
 from txnlake.streaming.feeds import Feed, StreamRun
 
 FRAUD_SHARE_INPUT = schema_of("step", "isfraud")
 
+_WATCH_LIST = "watch_list"
+
 
 def monitor_fraud_share(
     spark: SparkSession,
@@ -50,9 +54,16 @@ def watch_top_accounts(
     run: StreamRun,
     top_n: int = TOP_ACCOUNTS,
 ) -> StreamingQuery:
-    """Append the rows sent by the ``top_n`` accounts, as published when the stream was started."""
-    top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
-    watch_list = broadcast_if_small(with_volume_rank(top, "nameorig"), top_n)
+    """Append the rows sent by the ``top_n`` accounts, as published at the stream's first start.
+
+    The list is stored beside the checkpoint, so a restart keeps it even if Gold has changed.
+    """
+    checkpoint = Folder(spark, run.checkpoint_path)
+    if not checkpoint.exists(_WATCH_LIST):
+        top = largest(read_table(spark, top_accounts_path, "Gold top_accounts"), top_n)
+        write_once(with_volume_rank(top, "nameorig"), checkpoint, _WATCH_LIST)
+    stored = spark.read.parquet(f"{checkpoint.path}/{_WATCH_LIST}")
+    watch_list = broadcast_if_small(stored, stored.count())
     rows = raw.read(spark, RAW_SCHEMA)
     matches = rows.join(watch_list, "nameorig").select(*columns(rows.columns), "volume_rank")
     return run.append_to(matches, output_path)

@@ -27,6 +27,7 @@ class Replay:
         dealt = rows.withColumn("delivery", integer_below(deliveries, place, 0, "delivery"))
         dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
         largest = max(len(self._folder.names(self._waiting(n))) for n in range(deliveries))
+        self._folder.make("landing")
         self._no_rows = rows.limit(0)
         self.feed = Feed(f"{folder}/landing", files_per_batch=max(largest, 1))
 

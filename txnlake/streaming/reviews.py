@@ -1,16 +1,14 @@
 """Pairing streamed transactions with the verdicts of the fraud reviews that follow them."""
 
-import functools
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.clock import MICROS_PER_HOUR
+from txnlake.operators.changes import is_insert
 from txnlake.operators.cleaning import clean
-from txnlake.operators.skew import fits_broadcast, lookup
 from txnlake.schema import ID, LOAD_TIME, VERDICT_SCHEMA, schema_of
-from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
+from txnlake.streaming.feeds import Feed, StreamRun
 
 VERDICT_MATCH_INPUT = schema_of(ID, "isfraud", LOAD_TIME)
 
@@ -23,60 +21,16 @@ def match_verdicts(
     run: StreamRun,
     review_hours: int = 720,
 ) -> StreamingQuery:
-    """Append each verdict given within ``review_hours`` of its row's load, with both labels.
-
-    Either side may arrive first, so both are remembered, and a pair is emitted by the micro-batch
-    that completes it. Only the memory within ``review_hours`` of that micro-batch's rows is read.
-    """
-
-    def events(rows: DataFrame, is_verdict: bool) -> DataFrame:
-        at = F.unix_micros(LOAD_TIME).alias("at")
-        return rows.select(ID, at, "isfraud", F.lit(is_verdict).alias("is_verdict"))
-
-    def emit(batch: MicroBatch) -> None:
-        pairs = _completed_pairs(batch.remember(batch.rows), review_hours * MICROS_PER_HOUR)
-        batch.append_once(batch.table(output_path), pairs)
+    """Append each verdict given within ``review_hours`` of its row's first load, with both labels.
 
-    loaded = events(silver.read(spark, VERDICT_MATCH_INPUT), is_verdict=False)
-    reviewed = events(clean(verdicts.read(spark, VERDICT_SCHEMA)), is_verdict=True)
-    return run.for_each_batch(loaded.union(reviewed), emit)
-
-
-def _completed_pairs(seen: DataFrame, patience: int) -> DataFrame:
-    """The loads and verdicts at most ``patience`` microseconds apart, of which one is new.
-
-    A small micro-batch is broadcast, so that the stream's memory is scanned but not shuffled.
+    This is a join of two streams: either side may arrive first, and a new row looks up its partners
+    in the state store by id, so a micro-batch costs as much as it is large.
     """
-    is_new, is_verdict = F.col("is_new"), F.col("is_verdict")
-    first, last, new_verdicts, new_loads = (
-        seen.where(is_new)
-        .agg(F.min("at"), F.max("at"), F.count_if(is_verdict), F.count_if(~is_verdict))
-        .first()
-    )
-    near = seen.where(F.col("at").between((first or 0) - patience, (last or 0) + patience))
-    loads = near.where(~is_verdict).select(
-        ID,
-        F.col("at").alias("loaded_at"),
-        F.col("isfraud").alias("stored_label"),
-        is_new.alias("is_new_load"),
-    )
-    # Copies of a verdict differ in nothing but where they are stored, so that is what spreads them.
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
-    verdicts = near.where(is_verdict).withColumn("place", place)
-    find_loads = functools.partial(lookup, on=[ID], how="inner", spread_by=["place"])
-    if fits_broadcast(new_verdicts):
-        by_verdict = F.broadcast(verdicts.where(is_new)).join(loads, ID)
-    else:
-        by_verdict = find_loads(verdicts.where(is_new), loads)
-    by_load = find_loads(verdicts.where(~is_new), loads.where("is_new_load"), table_rows=new_loads)
-    return (
-        by_verdict.unionByName(by_load)
-        .where((F.col("at") - F.col("loaded_at")).between(0, patience))
-        .select(
-            ID,
-            F.timestamp_micros("loaded_at").alias("loaded_at"),
-            "stored_label",
-            F.timestamp_micros("at").alias("reviewed_at"),
-            F.col("isfraud").alias("reviewed_label"),
-        )
+    loads = silver.read_changes(spark, VERDICT_MATCH_INPUT).where(is_insert())
+    reviews = clean(verdicts.read(spark, VERDICT_SCHEMA))
+    pairs = loads.selectExpr(ID, f"{LOAD_TIME} AS loaded_at", "isfraud AS stored_label").join(
+        reviews.selectExpr(ID, f"{LOAD_TIME} AS reviewed_at", "isfraud AS reviewed_label"), ID
     )
+    waited = F.unix_micros("reviewed_at") - F.unix_micros("loaded_at")
+    in_time = waited.between(0, review_hours * MICROS_PER_HOUR)
+    return run.append_to(pairs.where(in_time), output_path)

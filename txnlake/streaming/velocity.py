@@ -1,16 +1,13 @@
 """Alerts for senders whose transactions come in bursts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.functions.clock import HOURS_PER_DAY, days_around, wide_step
-from txnlake.operators.activity import HOUR_AMOUNT, HOUR_COUNT, hourly_activity
-from txnlake.operators.layout import on_days, with_day
-from txnlake.operators.skew import broadcast_if_small
+from txnlake.operators.changes import is_insert
+from txnlake.operators.patterns import BURST_COUNT, BURST_HOURS, bursts
 from txnlake.operators.upsert import Key
 from txnlake.plans.merging import merge_into_days
-from txnlake.schema import DAY, schema_of
+from txnlake.schema import schema_of
 from txnlake.streaming.feeds import Feed, MicroBatch, StreamRun
 
 VELOCITY_INPUT = schema_of("nameorig", "step", "amount")
@@ -21,43 +18,19 @@ def raise_velocity_alerts(
     silver: Feed,
     alerts_path: str,
     run: StreamRun,
-    window_hours: int = 3,
-    min_count: int = 5,
+    window_hours: int = BURST_HOURS,
+    min_count: int = BURST_COUNT,
 ) -> StreamingQuery:
     """Keep an alert for each hour in which a sender reached ``min_count`` rows within the window.
 
-    The stream remembers totals per sender and hour. Each micro-batch recomputes the windows of its
-    own senders around its own days, so a late row raises the same alerts as a punctual one. Counts
-    only grow, so an alert may be raised further but is never withdrawn.
+    The windows' totals are Spark's state, and a micro-batch updates only those that its rows fall
+    in, however late they are. Only the days with a new or raised alert are rewritten. Counts only
+    grow, so an alert is never withdrawn.
     """
-    if not 1 <= window_hours <= HOURS_PER_DAY:
-        raise ValueError(f"The window must span 1 to {HOURS_PER_DAY} hours, not {window_hours}")
 
     def update(batch: MicroBatch) -> None:
-        # Sorted by day, the memory's files can be skipped by their statistics.
-        totals = with_day(hourly_activity(batch.rows, "nameorig")).sortWithinPartitions(DAY)
-        windows = _affected_windows(batch.remember(totals), window_hours)
-        alerts = batch.scratch.store(windows.where(F.col("window_count") >= min_count))
+        alerts = batch.scratch.store(batch.rows)
         merge_into_days(batch.table(alerts_path), alerts, Key(("nameorig", "step")))
 
-    return run.for_each_batch(silver.read(spark, VELOCITY_INPUT), update)
-
-
-def _affected_windows(hourly: DataFrame, window_hours: int) -> DataFrame:
-    """The totals of every window that the new rows of ``hourly`` may have changed."""
-    arrived = hourly.where("is_new")
-    rows_per_day = dict(arrived.groupBy(DAY).count().collect())
-    senders = broadcast_if_small(arrived.select("nameorig"), sum(rows_per_day.values()))
-    # A row counts in windows up to the next day, and a window looks back into the day before.
-    days = days_around(rows_per_day, after=1)
-    recent = Window.partitionBy("nameorig").orderBy(wide_step()).rangeBetween(1 - window_hours, 0)
-    windows = (
-        on_days(hourly, days_around(days, before=1))
-        .join(senders, "nameorig", "left_semi")
-        .groupBy("nameorig", "step")
-        .agg(
-            F.sum(F.sum(HOUR_COUNT)).over(recent).alias("window_count"),
-            F.sum(F.sum(HOUR_AMOUNT)).over(recent).alias("window_amount"),
-        )
-    )
-    return on_days(windows, days)
+    rows = silver.read_changes(spark, VELOCITY_INPUT).where(is_insert())
+    return run.for_each_batch(bursts(rows, window_hours, min_count), update, "update")
