@@ -53,7 +53,8 @@ def test_slices_are_bounded_but_keep_a_long_row_whole(spark):
 
 def test_a_repeated_id_counts_once_and_a_missing_one_not_at_all(spark):
     rows = documents(spark, ["a", "b", None, "c", "d", "d"], ids=[1, 1, 1, None, 2, 2])
-    assert values(one_row_per_id(rows, "doc_id", ["text"]), "doc_id", "text") == [(1, "b"), (2, "d")]
+    unique = one_row_per_id(rows, "doc_id", ["text"])
+    assert values(unique, "doc_id", "text") == [(1, "b"), (2, "d")]
 
 
 def test_a_hot_group_is_ranked_across_partitions(spark):
@@ -76,7 +77,8 @@ def test_tiles_hold_each_pair_with_an_active_member_once(spark):
         return {"low": ends[0], "high": ends[1], "size": [len(tile)] * ends.shape[1]}
 
     tiles = deal_into_tiles(members, "n", 8, Scratch(spark))
-    found = values(map_groups(tiles, TILE, all_pairs, "low long, high long, size long"), "low", "high", "size")
+    pairs = map_groups(tiles, TILE, all_pairs, "low long, high long, size long")
+    found = values(pairs, "low", "high", "size")
     assert [pair[:2] for pair in found] == [
         (low, high)
         for low in range(64)

@@ -91,7 +91,8 @@ def test_odd_texts_round_trip_with_offsets(spark, ranks_path, expected):
 
 def test_a_character_that_is_split_between_slices_is_held_back(spark, ranks_path, expected):
     ids = [expected.encode_single_token(bytes([byte])) for byte in "a漢b".encode()]
-    slices = columns_frame(spark, doc_id=[0, 1, 2], token_ids=[packed(ids[:3]), packed(ids[3:]), None])
+    parts = [packed(ids[:3]), packed(ids[3:]), None]
+    slices = columns_frame(spark, doc_id=[0, 1, 2], token_ids=parts)
     first, second, nothing = in_order(byte_bpe.decode(slices, ranks_path))
     assert (first["decoded_text"], second["decoded_text"]) == ("a", "\ufffdb")
     assert (first["pending_bytes"] + second["decoded_bytes"]).decode() == "漢b"

@@ -70,7 +70,8 @@ def test_the_fitted_model_sorts_documents_that_it_has_not_seen(spark, medium_dir
         queries.read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels")
     )
     model = line_quality.fit_line_model(corpus, labels.where("doc_id % 2 = 0"))
-    judged = line_quality.judge_documents(corpus, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    held_out = labels.where("doc_id % 2 = 1")
+    judged = line_quality.judge_documents(corpus, model).join(held_out, "doc_id")
     outcomes = Counter(values(judged.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, True] >= 0.99 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.9 * (outcomes[0, True] + outcomes[0, False]) > 0
@@ -99,7 +100,8 @@ def test_viterbi_finds_the_best_of_all_labellings(switch_cost):
 
     scores, offsets = np.random.default_rng(0).normal(size=45), np.cumsum([0, *range(10)])
     found = ChainModel((1.0,), switch_cost).viterbi(scores[:, None], offsets)
-    assert found.tolist() == [label for own in np.split(scores, offsets[1:-1]) for label in best(own)]
+    chains = np.split(scores, offsets[1:-1])
+    assert found.tolist() == [label for chain in chains for label in best(chain)]
 
 
 def test_fitting_recovers_the_field_that_drew_the_labels():

@@ -46,10 +46,12 @@ def test_the_query_matches_a_comparison_of_all_pairs(spark, small_dir):
 
 def test_crowded_buckets_around_the_threshold_lose_no_link(spark, at_any_size):
     base, passage, long = prose(1, 200), prose(2, 80), prose(3, 30_000)
-    chain = itertools.accumulate(range(12), lambda text, n: with_changes(text, n, 3), initial=prose(4, 200))
+    chain = itertools.accumulate(
+        range(12), lambda text, seed: with_changes(text, seed, 3), initial=prose(4, 200)
+    )
     texts = [
         *(with_changes(base, seed, 5 - seed % 5) for seed in range(100, 220)),
-        *(with_changes(passage, seed, 1 + seed % 2) + " " + prose(seed, 3) for seed in range(300, 380)),
+        *(f"{with_changes(passage, n, 1 + n % 2)} {prose(n, 3)}" for n in range(300, 380)),
         *chain,
         *[prose(5, 50)] * 40,
         long,

@@ -60,14 +60,17 @@ def test_odd_texts_can_be_read_back_from_their_sequences(spark, tokenizer_path):
     sequences = [row["token_ids"] for row in in_order(packing.assemble(packed), "sequence_id")]
     assert len(sequences) == sequence_count(packed, 32)
     assert pieces_of(texts, tokenizer_path, 32) == {
-        (row["doc_id"], row["start"]): sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]
+        (row["doc_id"], row["start"]): sequences[row["sequence_id"]][
+            4 * row["offset"] : 4 * (row["offset"] + row["length"])
+        ]
         for row in in_order(packed)
     }
 
 
 def test_other_columns_pass_through_unless_they_are_replaced(spark):
     others = {name: ["x", "y"] for name in ("rank", "row", "offset", "sequences")}
-    packed = packing.pack(columns_frame(spark, doc_id=[1, 2], piece=[0, 0], length=[3, 5], **others), 8)
+    pieces = columns_frame(spark, doc_id=[1, 2], piece=[0, 0], length=[3, 5], **others)
+    packed = packing.pack(pieces, 8)
     assert [(row["rank"], row["row"], row["offset"]) for row in in_order(packed)] == [
         ("x", "x", 5),
         ("y", "y", 0),

@@ -50,7 +50,8 @@ def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(spark):
     above, below = draw.normal(size=(1500, 48)), draw.normal(size=(500, 48))
     vectors = np.vstack([above, turned(above, 0.931, draw), below, turned(below, 0.929, draw)])
     rows = embeddings(spark, vectors.tolist(), [1] * len(vectors))
-    links = [row["n_links"] for row in in_order(near_duplicate_vectors(rows, Forest(leaf_size=64)), "vec_id")]
+    found = near_duplicate_vectors(rows, Forest(leaf_size=64))
+    links = [row["n_links"] for row in in_order(found, "vec_id")]
     assert set(links[:3000]) <= {0, 1} and sum(links[:3000]) >= 0.99 * 3000
     assert not any(links[3000:])
 
@@ -59,7 +60,8 @@ def test_each_link_of_a_tight_cluster_counts_once_across_trees_and_tiles(spark,
     draw = np.random.default_rng(1)
     centre = draw.normal(size=(1, 16))
     cluster = turned(np.repeat(centre, 150, axis=0), 0.99, draw)
-    vectors = np.vstack([draw.normal(size=(60, 16)), cluster, np.repeat(centre, 40, axis=0)]).tolist()
+    copies = np.repeat(centre, 40, axis=0)
+    vectors = np.vstack([draw.normal(size=(60, 16)), cluster, copies]).tolist()
     labels = [int(n % 10 == 0) for n in range(len(vectors))]
     forest = Forest(leaf_size=48, block_vectors=40)
     found = near_duplicate_vectors(embeddings(spark, vectors, labels), forest)

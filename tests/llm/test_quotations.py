@@ -9,7 +9,7 @@ from txnlake.llm.quotations import as_chats, link_quotations, split_quotes
 
 
 def link(spark, *rows):
-    messages = spark.createDataFrame(list(rows), "conv_id long, turn long, role string, text string")
+    messages = spark.createDataFrame([*rows], "conv_id long, turn long, role string, text string")
     return link_quotations(messages.withColumns(dict.fromkeys(["depth", "key"], F.lit("clash"))))
 
 
@@ -22,7 +22,7 @@ def quote(text):
 
 
 def test_levels_are_parsed_and_attributions_dropped():
-    text = "On Monday, Ann wrote:\n\n> Bo schrieb:\n> > old\n>>> older\n>new\na > b, as Cy wrote:\nend"
+    text = "Today, Ann wrote:\n\n> Bo schrieb:\n> > old\n>>> older\n>new\na > b, as Cy wrote:\nend"
     assert split_quotes(text) == [
         (0, ""),
         (2, " old"),
@@ -39,7 +39,7 @@ def test_replies_follow_what_they_quote(spark):
         (1, 0, "user", "Hello all.\n\nWhich pump fits a deep well?"),
         (1, 1, "user", "Is the market open?"),
         (1, 2, "assistant", "> Is the market open?\nUntil noon."),
-        (1, 3, "assistant", "Ann wrote:\n> WHICH pump   fits\n> a deep well?\n\nA submersible one."),
+        (1, 3, "assistant", "Ann wrote:\n> WHICH pump  fits\n> a deep well?\n\nA submersible one."),
         (1, 4, "user", "> > Hello all.\n> A submersible one.\nThanks."),
         (2, 0, "user", "> Until noon.\n> Not from here."),
     )
@@ -57,7 +57,7 @@ def test_replies_follow_what_they_quote(spark):
 
 
 def test_a_nested_quote_gives_a_parent_to_a_message_without_quotes(spark):
-    texts = ["Question?", "Aside.", "Answer.", ">> Question?\n> Answer.\nAgreed.", "> Later.", "Later."]
+    texts = ["Why?", "Aside.", "Because.", ">> Why?\n> Because.\nAgreed.", "> Later.", "Later."]
     linked = link(spark, *((1, turn, "user", text) for turn, text in enumerate(texts)))
     assert columns(linked, "turn", "reply_to") == [
         *((0, None), (2, 0), (3, 1)),

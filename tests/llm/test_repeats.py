@@ -1,9 +1,9 @@
 """The two operators that remove repeated text, against window-by-window versions."""
 
-import hashlib
 import itertools
 import random
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -55,7 +55,8 @@ def without_later_passages(texts, length=20):
     first_place = {}
     for doc_id, words in enumerate(tuple(words_of(text)) for text in texts):
         windows = enumerate(windows_of(words, length))
-        later = [at for at, seen in windows if first_place.setdefault(seen, (doc_id, at)) != (doc_id, at)]
+        places = (((doc_id, at), window) for at, window in windows)
+        later = [here[1] for here, window in places if first_place.setdefault(window, here) != here]
         removed, spans, kept = cut(words, later, length)
         counts = {"doc_id": doc_id, "n_words": len(words), "n_removed": removed}
         yield {**counts, "spans": spans, "text": " ".join(kept)}
@@ -72,7 +73,7 @@ def without_repeated_bytes(texts, length=400):
 
 
 def tangled_texts():
-    """Copies, near copies, a passage and a line in many settings, and texts that overlap themselves."""
+    """Copies, near copies, a passage and a line in many settings, and periodic texts."""
     passage, line, long = prose(1, 90), prose(2, 16), prose(3, 20_000)
     return [
         *(f"{prose(n, 80)} {passage}\n{prose(-n - 1000, 80, 4000)}" for n in range(10, 40)),
@@ -119,7 +120,7 @@ def test_the_passage_query_matches_its_sql(spark, small_dir):
 
 def test_the_byte_query_reports_digests(spark, tiny_dir):
     expected = [
-        (row["n_bytes"], row["n_removed"], len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest())
+        (row["n_bytes"], row["n_removed"], len(row["spans"]), sha256(row["kept"]).hexdigest())
         for row in without_repeated_bytes(stored_texts(tiny_dir))
     ]
     found = in_order(queries.repeated_bytes(spark, tiny_dir))
@@ -127,7 +128,10 @@ def test_the_byte_query_reports_digests(spark, tiny_dir):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 1), max_size=20), min_size=1, max_size=5), st.integers(1, 5))
+@given(
+    texts=st.lists(st.lists(st.integers(0, 1), max_size=20), min_size=1, max_size=5),
+    window=st.integers(1, 5),
+)
 def test_factors_cover_exactly_the_windows_that_start_earlier(texts, window):
     offsets = arrays.offsets_of(np.array([len(text) for text in texts]))
     words = np.array(list(itertools.chain(*texts)), np.int32)

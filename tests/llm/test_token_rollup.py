@@ -47,9 +47,10 @@ def test_totals_follow_the_changes_in_any_order_and_despite_replays(spark, at, o
 
 
 def test_a_failed_commit_leaves_no_trace_and_can_be_repeated(spark, at):
-    rollup, deltas = TokenRollup(spark, at("totals")), inserted(counts(spark, ("web", "en", "v1", 3)))
+    rollup = TokenRollup(spark, at("totals"))
+    deltas = inserted(counts(spark, ("web", "en", "v1", 3)))
     with pytest.raises(Exception, match="stopped"):
-        rollup.commit(deltas.withColumn("n_tokens", F.raise_error(F.lit("stopped")).cast("long")), "a")
+        rollup.commit(deltas.withColumn("n_tokens", F.expr("bigint(raise_error('stopped'))")), "a")
     assert totals(rollup) == [] and rollup.batch_ids() == []
     assert rollup.commit(deltas, "a") and rollup.commit(inserted(counts(spark)), "empty")
     assert totals(rollup) == [("web", "en", "v1", 1, 3)]

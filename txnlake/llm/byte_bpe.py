@@ -1,8 +1,8 @@
 """Byte-level BPE (Radford et al., 2019): encoding with offsets, and decoding.
 
-A vocabulary is a file of ranks: one token per line, as base64 and its id. The ``tokenizers`` library
-works on characters, so each byte is spelled as a printable character, and decoding reverses that
-table. A token may hold only part of a character; offsets and decoding both allow for that.
+A vocabulary is a file of ranks: one token per line, as base64 and its id. The ``tokenizers``
+library works on characters, so each byte is spelled as a printable character, and decoding reverses
+that table. A token may hold only part of a character; offsets and decoding both allow for that.
 """
 
 import base64
@@ -116,7 +116,8 @@ def decode(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",
         return {"decoded_bytes": decoded, "decoded_text": texts, "pending_bytes": pending}
 
     schema = "decoded_bytes binary, decoded_text string, pending_bytes binary"
-    return map_slices(encoded.select(columns(dict.fromkeys([*keep, "token_ids"]))), compute, schema, keep)
+    needed = encoded.select(columns(dict.fromkeys([*keep, "token_ids"])))
+    return map_slices(needed, compute, schema, keep)
 
 
 def _spelled_ranks(content: bytes) -> dict[str, int]:
@@ -127,7 +128,8 @@ def _spelled_ranks(content: bytes) -> dict[str, int]:
 @functools.lru_cache(maxsize=1)
 def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
     """Each id's bytes; null for unused ids, of which the last entry is one."""
-    tokens = {rank: unspell(token) for token, rank in _spelled_ranks(vocabulary.content.value).items()}
+    ranks = _spelled_ranks(vocabulary.content.value)
+    tokens = {rank: unspell(token) for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.large_binary())
 
 

@@ -7,12 +7,15 @@ for every change of label between neighbours.
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
 _MAX_STEPS = 100
 _SMALLEST_GAIN = 1e-7
 
+type ValueAndSlope = tuple[float, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -34,7 +37,7 @@ class ChainModel:
                 needed = -cost if labels[at] else cost
         return np.array(labels, bool)
 
-    def refit(self, features: np.ndarray, labels: np.ndarray, prior_strength: float) -> "ChainModel":
+    def refit(self, features: np.ndarray, labels: np.ndarray, prior_strength: float) -> Self:
         """The most probable model for equally long labelled chains, with this one as prior mean.
 
         ``features`` is indexed by chain, position and feature, and ``labels`` by the first two.
@@ -52,7 +55,7 @@ class ChainModel:
         return ChainModel(tuple(weights), switch_cost)
 
 
-def _expectations(features: np.ndarray, weights: np.ndarray, cost: float) -> tuple[float, np.ndarray]:
+def _expectations(features: np.ndarray, weights: np.ndarray, cost: float) -> ValueAndSlope:
     """The chains' log partition function and its gradient, by the forward-backward algorithm."""
     leads = features @ weights
     log_partition = 0.0
@@ -75,7 +78,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimise(loss: Callable[[np.ndarray], ValueAndSlope], point: np.ndarray) -> np.ndarray:
     """The minimum of a strictly convex function, by BFGS with a backtracking line search."""
     (value, slope), inverse = loss(point), np.eye(len(point))
     for _ in range(_MAX_STEPS):

@@ -1,4 +1,4 @@
-"""Making any table of documents fit for an operator: ids that repeat, and columns that may clash."""
+"""Fitting any table of documents for an operator: ids that repeat, and columns that may clash."""
 
 from collections.abc import Sequence
 

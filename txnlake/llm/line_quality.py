@@ -81,7 +81,9 @@ def judge_documents(
 
 
 def keep_good_documents(
-    documents: DataFrame, model: ChainModel = UNTRAINED, min_content_share: float = MIN_CONTENT_SHARE
+    documents: DataFrame,
+    model: ChainModel = UNTRAINED,
+    min_content_share: float = MIN_CONTENT_SHARE,
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, unchanged."""
     folded = fold_other_columns(documents)
@@ -92,7 +94,7 @@ def keep_good_documents(
 def fit_line_model(
     documents: DataFrame, labels: DataFrame, max_documents: int = 3000, max_lines: int = 50_000
 ) -> ChainModel:
-    """Fit the field on ``documents`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality``).
+    """Fit the field on the ``documents`` that have ``labels`` (``doc_id``, ``quality``).
 
     A line counts as content if its document's quality is 1, and as boilerplate if it is 0. The
     documents are strung together in a random order and cut into chains, so that the field also sees
@@ -192,7 +194,8 @@ class _Lines:
 def _repeated_words(words: Words) -> np.ndarray:
     """Per text, the words under windows that it holds more than once."""
     counts = np.maximum(np.diff(words.offsets) - REPEAT_WINDOW + 1, 0)
-    starts, rows = arrays.ranges(words.offsets[:-1], counts), arrays.owners(arrays.offsets_of(counts))
+    starts = arrays.ranges(words.offsets[:-1], counts)
+    rows = arrays.owners(arrays.offsets_of(counts))
     hashes = arrays.window_hashes(words.ids, REPEAT_WINDOW)[starts] + rows.astype(np.uint64)
     kinds, _ = arrays.encode_distinct(pa.array(hashes))
     repeated = starts[np.bincount(kinds)[kinds] > 1]

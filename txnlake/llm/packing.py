@@ -73,20 +73,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         slots = _slots(plan_packing(_histogram(stored, capacity)), capacity)
         ranked = rank_within(stored, F.col("length"), ["doc_id", "piece"], "rank", scratch)
         # There are at most a few dozen slots per possible length, whatever the size of the corpus.
-        placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length").where(
-            "rank >= first_rank AND rank < first_rank + sequences * per_sequence"
-        )
+        slot_table = F.broadcast(pieces.sparkSession.createDataFrame(slots))
+        placed = ranked.join(slot_table, "length").withColumn("nth", F.expr("rank - first_rank"))
         return materialize(
-            placed.select(
+            placed.where("nth >= 0 AND nth < sequences * per_sequence").select(
                 *(column("row")[name].alias(name) for name in passing),
-                F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
-                F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
+                F.expr("first_sequence + nth DIV per_sequence").alias("sequence_id"),
+                F.expr("first_offset + nth % per_sequence * length").alias("offset"),
             )
         )
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``token_ids``, and the ``doc_ids`` and ``offsets`` of their pieces."""
+    """The sequences: their ``token_ids``, and the ``doc_ids`` and ``offsets`` of their pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
@@ -98,7 +97,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
-    """The number of pieces of each length. All unfit lengths count as 0, so the result is bounded."""
+    """The number of pieces of each length. Unfit lengths count as 0, so the result is bounded."""
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counted = pieces.groupBy(length.alias("length")).count().toArrow()
     histogram = np.zeros(capacity + 1, np.int64)

@@ -20,7 +20,7 @@ _FIT_STEPS = 300
 
 
 class Pattern(NamedTuple):
-    """So many ``sequences`` alike. Each holds the ``runs`` in order: a length, and how many of it."""
+    """So many ``sequences`` alike, each holding the ``runs``: a length, and how many of it."""
 
     runs: tuple[tuple[int, int], ...]
     sequences: int

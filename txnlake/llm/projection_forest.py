@@ -34,17 +34,15 @@ _HEADROOM = 4
 # A node that keeps more than this share of its vectors through several splits is one tight cluster.
 _TIGHT_SHARE = 0.8
 
-# How many leaves are looked at together when a tile finds out which pairs have met before.
-_LEAVES_AT_ONCE = 2048
-
 
 @dataclass(frozen=True)
 class Forest:
     """Which vectors are linked, and how they are searched for.
 
     ``spill`` is the half-width of the strip around a hyperplane whose vectors go both ways, in
-    standard deviations of the projection. There are at least ``min_trees`` trees, and more when they
-    are deep, so that a pair right at the threshold is missed with about probability ``miss_rate``.
+    standard deviations of the projection. There are at least ``min_trees`` trees, and more when
+    they are deep, so that a pair right at the threshold is missed with about probability
+    ``miss_rate``.
     """
 
     threshold: float = 0.93
@@ -81,8 +79,8 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
     Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept`` (whether that is the vector's own). A vector links with nothing
     if it or its label is null, or if it is empty, zero or has a null or non-finite component.
-    Vectors of different lengths are not compared. Rows without an id are left out, and a repeated id
-    counts once, with its greatest vector.
+    Vectors of different lengths are not compared. Rows without an id are left out, and a repeated
+    id counts once, with its greatest vector.
 
     Equal vectors are searched for once. A tight cluster of distinct vectors stays one leaf, whose
     links are counted tile by tile: spread over the cluster, but quadratic in arithmetic.
@@ -99,8 +97,9 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
         found = _compare_within_leaves(_grow(points, forest, scratch), points, forest, scratch)
         links = found.rows.select(F.col("root").alias("a"), F.col("point").alias("b"))
         components = connected_components(Counted(links, found.count), scratch).rows
+        link_counts = found.rows.groupBy("point").agg(F.sum("links").alias("links"))
         verdicts = (
-            points.join(found.rows.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
+            points.join(link_counts, "point", "left")
             .join(components.withColumnRenamed("node", "point"), "point", "left")
             .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
         )
@@ -135,7 +134,9 @@ def _grow(points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
         )
         if not oversized_count:
             return stack([*leaves, members]).select("point", "node")
-        sized = lookup(members, oversized, ["node"], table_rows=oversized_count, spread_by=["point"])
+        sized = lookup(
+            members, oversized, ["node"], table_rows=oversized_count, spread_by=["point"]
+        )
         leaves.append(sized.where(size.isNull()))
         members = scratch.store(
             map_slices(
@@ -185,13 +186,13 @@ def _directions(column: pa.Array) -> np.ndarray:
 def _compare_within_leaves(
     leaves: DataFrame, points: DataFrame, forest: Forest, scratch: Scratch
 ) -> Counted:
-    """Per tile and linked ``point``: its ``links`` there, and a ``root`` that it is connected to."""
+    """Per tile and linked ``point``: its ``links`` there, and a ``root`` that it reaches."""
     placed = scratch.store(
         leaves.groupBy("point")
-        .agg(F.collect_list("node").alias("leaves"))
+        .agg(F.collect_list("node").alias("groups"))
         .join(points.drop("label"), "point")
     )
-    members = placed.withColumn("group", F.explode("leaves")).withColumns(
+    members = placed.withColumn("group", F.explode("groups")).withColumns(
         {"active": F.lit(True), "weight": F.lit(1)}
     )
     return scratch.store_counted(
@@ -209,7 +210,7 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     pairs, directions = Pairs.of(tile), _directions(tile["embedding"])
     linked = pairs.wanted & (directions[pairs.left] @ directions[pairs.right].T >= threshold)
     if linked.any():
-        linked &= ~_met_in_earlier_leaf(tile, pairs)
+        linked &= pairs.first_met_here(tile)
     left, right = pairs.where(linked)
     copies, size = tile["copies"].to_numpy(), len(tile)
     links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
@@ -219,17 +220,3 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
         "links": links[rows].astype(np.int64),
         "root": tile["point"].take(arrays.smallest_connected(size, left, right)[rows]),
     }
-
-
-def _met_in_earlier_leaf(tile: pa.RecordBatch, pairs: Pairs) -> np.ndarray:
-    """Which pairs also share a leaf with a smaller number. Their link is counted there, so once."""
-    leaves, offsets = arrays.flat_list(tile["leaves"])
-    earlier = leaves.to_numpy() < tile["group"][0].as_py()
-    rows, (numbers, distinct) = arrays.owners(offsets)[earlier], arrays.encode_distinct(leaves.filter(earlier))
-    met = np.zeros_like(pairs.wanted)
-    for first in range(0, len(distinct), _LEAVES_AT_ONCE):
-        chosen = (numbers >= first) & (numbers < first + _LEAVES_AT_ONCE)
-        inside = np.zeros((len(tile), min(_LEAVES_AT_ONCE, len(distinct) - first)), np.float32)
-        inside[rows[chosen], numbers[chosen] - first] = 1
-        met |= inside[pairs.left] @ inside[pairs.right].T > 0
-    return met

@@ -30,19 +30,19 @@ _PARSED_SCHEMA = "text string, passages array<struct<level: int, hash: long, len
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) by what they quote.
 
-    A passage is a line or a paragraph, without regard to case, spacing and wrapping. Its original is
-    the first message of the same conversation that has it outside quotes. A message replies to the
-    earlier one that it quotes most of at its shallowest level that has an original; ties go to the
-    later one. Deeper levels give a parent to messages that quote nothing themselves.
+    A passage is a line or a paragraph, without regard to case, spacing and wrapping. Its original
+    is the first message of the same conversation that has it outside quotes. A message replies to
+    the earlier one that it quotes most of at its shallowest level that has an original; ties go to
+    the later one. Deeper levels give a parent to messages that quote nothing themselves.
 
     Returns a row per message: ``conv_id``, ``position`` (from 0), ``turn``, ``role``, the ``text``
-    without quotes and the lines that introduce them, ``reply_to`` (the parent's position), ``depth``
-    and ``quote_levels``. A message without a parent starts a thread. Threads follow each other by
-    their first turn, and within one, messages go by depth and then by turn.
+    without quotes and the lines that introduce them, ``reply_to`` (the parent's position),
+    ``depth`` and ``quote_levels``. A message without a parent starts a thread. Threads follow each
+    other by their first turn, and within one, messages go by depth and then by turn.
 
     Repeated rows count once. Null turns come last, and equal turns go by role and a hash of the
-    text. Rows with a null ``conv_id`` form one conversation. A null text stays null, and a text that
-    is all quotes becomes empty. Quotes without an original are removed and link nothing.
+    text. Rows with a null ``conv_id`` form one conversation. A null text stays null, and a text
+    that is all quotes becomes empty. Quotes without an original are removed and link nothing.
     """
     distinct = messages.select("conv_id", "turn", "role", "text").distinct()
     with Scratch(messages.sparkSession) as scratch:
@@ -60,16 +60,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         )
         linked = numbered.select("message").join(_parents(numbered), "message", "left")
         threaded = _with_threads(linked, message_count, scratch)
+        identities = numbered.select("message", "key", "conv_id")
         placed = scratch.store(
             rank_within(
-                scratch.store(threaded.join(numbered.select("message", "key", "conv_id"), "message")),
+                scratch.store(threaded.join(identities, "message")),
                 F.col("conv_id"),
                 ["thread", "depth", "message"],
                 "position",
                 scratch,
             )
         )
-        positions = placed.select(F.col("message").alias("parent"), F.col("position").alias("reply_to"))
+        positions = placed.selectExpr("message AS parent", "position AS reply_to")
         replies = lookup(
             placed,
             positions,
@@ -121,7 +122,8 @@ def split_quotes(text: str) -> list[tuple[int, str]]:
 def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:
     """The level and normalised text of every line, and of every paragraph of several lines."""
     normalised = ((level, " ".join(content.casefold().split())) for level, content in lines)
-    for (level, filled), run in itertools.groupby(normalised, lambda line: (line[0], bool(line[1]))):
+    runs = itertools.groupby(normalised, lambda line: (line[0], bool(line[1])))
+    for (level, filled), run in runs:
         if filled:
             paragraph = [content for _, content in run]
             yield from ((level, content) for content in (*paragraph, " ".join(paragraph)))
@@ -147,7 +149,8 @@ def _parents(numbered: DataFrame) -> DataFrame:
     passages = numbered.select("message", "conv_id", F.inline("passages")).select(
         "message", "level", "length", F.struct("conv_id", "hash").alias("passage")
     )
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("original"))
+    written = passages.where("level = 0")
+    originals = written.groupBy("passage").agg(F.min("message").alias("original"))
     quoted = (
         lookup(passages.where("level > 0"), originals, ["passage"], "inner", spread_by=["message"])
         .where("original < message")
@@ -160,7 +163,9 @@ def _parents(numbered: DataFrame) -> DataFrame:
     # A message's own word comes first, then that of the earliest message that quotes it.
     return (
         quoted.select(
-            F.coalesce(quoter, "message").alias("child"), F.col("message").alias("witness"), "parent"
+            F.coalesce(quoter, "message").alias("child"),
+            F.col("message").alias("witness"),
+            "parent",
         )
         .where("parent < child")
         .groupBy(F.col("child").alias("message"))

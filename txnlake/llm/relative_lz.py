@@ -43,7 +43,8 @@ def remove_repeated_passages(
     text.
     """
     documents = one_row_per_id(documents, "doc_id", ["text"])
-    return cut_spans(documents, _duplicate_spans(documents, windows, windows_per_block), Words).select(
+    spans = _duplicate_spans(documents, windows, windows_per_block)
+    return cut_spans(documents, spans, Words).select(
         "doc_id",
         F.col("n_units").alias("n_words"),
         "n_removed",
@@ -74,7 +75,9 @@ def _parse_block(block: pa.RecordBatch, window: int) -> Columns:
     return stretches.spans_under(starts, lengths, block, words.offsets)
 
 
-def long_factors(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def long_factors(
+    words: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the factors of at least ``window`` words, in texts of word numbers.
 
     The reference of a position is all that starts before it. The texts are parsed side by side, one
@@ -98,7 +101,7 @@ def long_factors(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
 
 
 def _earliest_occurrences(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """A block's index: where each position's window first occurs. Words are compared, not hashed."""
+    """A block's index: where each position's window first occurs, by comparing the words."""
     sources = np.arange(len(words))
     positions = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
     spelled_out = words[positions[:, None] + np.arange(window)].ravel()

@@ -60,7 +60,9 @@ def _cut(batch: pa.RecordBatch, unit: Unit, whole_characters: bool) -> Columns:
     return {
         "n_units": lengths,
         "n_removed": removed,
-        "spans": arrays.list_column(pa.StructArray.from_arrays(bounds, ["start", "stop"]), span_offsets),
+        "spans": arrays.list_column(
+            pa.StructArray.from_arrays(bounds, ["start", "stop"]), span_offsets
+        ),
         "kept": units.join(kept, arrays.offsets_of(lengths - removed)),
     }
 

@@ -102,7 +102,8 @@ def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered
             .select("doc_id", "start", "stop", F.col("n").isNotNull().alias("is_first"))
         )
 
-        # Stretches around a whole window repeat one unit, so they differ in length only and are few.
+        # Stretches around a whole window repeat one unit, so they differ in length only and are
+        # few.
         limit = windows.max_variants if anchor_length < windows.length else math.inf
         held = F.col("stop") - F.col("start") - windows.length + 1
         contested, sizes = scratch.store_measured(
@@ -223,7 +224,8 @@ def _locate(texts: pa.Array, windows: Windows, anchor_length: int) -> _Located:
     starts, stops = cuts[:-1][np.diff(cuts) > 0], cuts[1:][np.diff(cuts) > 0]
     rows = arrays.owners_at(units.offsets, starts)
 
-    # Periodic text keeps one anchor for ever, so long runs are cut. Runs past a text's end get none.
+    # Periodic text keeps one anchor for ever, so long runs are cut. Runs past a text's end get
+    # none.
     parts = -((starts - stops) // windows.length) * (starts < window_stops[rows])
     rows = np.repeat(rows, parts)
     starts = np.repeat(starts, parts) + arrays.ranges(0, parts) * windows.length

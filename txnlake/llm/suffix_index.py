@@ -5,8 +5,8 @@ existing levels for suffixes that agree over a whole window. Then levels of equa
 merged, as in a binary counter (Bentley and Saxe, 1980), so ``n`` batches make at most ``log2(n) +
 1`` levels and each byte is rewritten as often at most.
 
-Every level is divided into shards by anchor (see :mod:`txnlake.llm.stretches`). Equal windows always
-fall into the same shard, so each task works on a few small suffix arrays and misses nothing.
+Every level is divided into shards by anchor (see :mod:`txnlake.llm.stretches`). Equal windows
+always fall into the same shard, so each task works on a few small suffix arrays and misses nothing.
 """
 
 import functools
@@ -77,7 +77,7 @@ def remove_repeated_bytes(
 
 
 def strip_repeated_text(documents: DataFrame, windows: Windows = LONG_STRINGS) -> DataFrame:
-    """The documents with all their columns, and with :func:`remove_repeated_bytes` applied to ``text``.
+    """The documents with all their columns, after :func:`remove_repeated_bytes` on ``text``.
 
     Characters go whole, so the text stays valid UTF-8. A null text becomes empty.
     """
@@ -95,14 +95,16 @@ class SuffixIndex:
     ``shards`` is fixed with the first batch: allow one per ``SUFFIXES_PER_SHARD`` expected bytes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int, windows: Windows = LONG_STRINGS):
+    def __init__(
+        self, spark: SparkSession, path: str, shards: int, windows: Windows = LONG_STRINGS
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._shards = shards
         self._windows = windows
         layout = {"shards": shards, "window": windows.length, "anchor": windows.anchor_length}
         if not self._folder.exists("_layout.json"):
-            self._folder.write_json("_layout.json", layout)
+            self._folder.create_json("_layout.json", layout)
         elif (stored := self._folder.read_json("_layout.json")) != layout:
             raise ValueError(f"The index at {path} was built with {stored}, not {layout}")
 
@@ -119,9 +121,11 @@ class SuffixIndex:
         """Like :meth:`add_documents`, for stretches that are cut out already."""
         if number < 1 or number > 1 and not self._folder.exists(_level_name(number - 1)):
             raise ValueError(f"Batch {number} does not follow the last one in {self._folder.path}")
-        sharded = new.select(stretches.shard_of_anchor(self._shards).alias("shard"), *_STRETCH_FIELDS)
+        shard = stretches.shard_of_anchor(self._shards).alias("shard")
+        sharded = new.select(shard, *_STRETCH_FIELDS)
+        existing = self._read(live_levels(number - 1)).drop("matches")
         extend = functools.partial(_extend_shard, number=number, window=self._windows.length)
-        level = map_cogroups(sharded, self._read(live_levels(number - 1)).drop("matches"), "shard", extend, _LEVEL_SCHEMA)
+        level = map_cogroups(sharded, existing, "shard", extend, _LEVEL_SCHEMA)
         write_once(level, self._folder, _level_name(number))
         return self._read([number]).select(F.inline("matches"))
 
@@ -187,7 +191,8 @@ class SuffixArray:
         """One array over the stretches of both, without sorting again."""
         places = np.searchsorted(other.heads, self.heads)
         suffixes = np.insert(other.suffixes, places, self.suffixes + len(other.text.values))
-        return SuffixArray(pa.concat_batches([other.stretches, self.stretches]), suffixes, self.window)
+        both = pa.concat_batches([other.stretches, self.stretches])
+        return SuffixArray(both, suffixes, self.window)
 
     def spans(self, ranks: np.ndarray) -> pa.RecordBatch:
         """The spans of documents under the windows of these ranks."""

@@ -101,7 +101,7 @@ def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]
 
 
 def _whole(group: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch([column.combine_chunks() for column in group.columns], group.column_names)
+    return pa.record_batch([part.combine_chunks() for part in group.columns], group.column_names)
 
 
 def _typed(columns: Columns, types: pa.Schema) -> list[pa.Array]:

@@ -13,9 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.llm import arrays
 from txnlake.operators.skew import lookup
 from txnlake.sources.scratch import Scratch
 
+_GROUPS_AT_ONCE = 2048
+
 TILE = ("group", "left_block", "right_block")
 
 
@@ -73,6 +76,23 @@ class Pairs(NamedTuple):
         return cls(left, right, ~on_left[right] | (left[:, None] < right))
 
     def where(self, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the wanted pairs that ``passed``, a left-by-right matrix, sorted by the left."""
+        """The rows of the wanted pairs that ``passed`` (left by right), sorted by the left."""
         left, right = np.nonzero(passed & self.wanted)
         return self.left[left], self.right[right]
+
+    def first_met_here(self, tile: pa.RecordBatch) -> np.ndarray:
+        """Which pairs share none of their ``groups`` with a smaller number than this tile's.
+
+        A pair that meets in several groups is thus handled once.
+        """
+        groups, offsets = arrays.flat_list(tile["groups"])
+        earlier = groups.to_numpy() < tile["group"][0].as_py()
+        rows = arrays.owners(offsets)[earlier]
+        distinct, numbers = np.unique(groups.to_numpy()[earlier], return_inverse=True)
+        first_met = np.ones_like(self.wanted)
+        for first in range(0, len(distinct), _GROUPS_AT_ONCE):
+            chosen = (numbers >= first) & (numbers < first + _GROUPS_AT_ONCE)
+            inside = np.zeros((len(tile), min(_GROUPS_AT_ONCE, len(distinct) - first)), np.float32)
+            inside[rows[chosen], numbers[chosen] - first] = 1
+            first_met &= inside[self.left] @ inside[self.right].T == 0
+        return first_met

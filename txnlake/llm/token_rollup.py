@@ -55,7 +55,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """The totals of a corpus, as one small Parquet folder of summed deltas per batch under ``path``.
+    """A corpus's totals, as one small Parquet folder of summed deltas per batch under ``path``.
 
     A batch appears whole or not at all, and its id makes it count once however often it is
     delivered, so ``foreachBatch`` of a stream may commit directly. Batches may come in any order.
@@ -69,14 +69,14 @@ class TokenRollup:
     def commit(self, deltas: DataFrame, batch_id: int | str) -> bool:
         """Apply ``deltas``. Returns False, without reading them, if the batch is there already."""
         if not _BATCH_ID.fullmatch(str(batch_id)):
-            raise ValueError(f"A batch id is made of letters, digits, '.', '_' and '-': {batch_id!r}")
+            raise ValueError(f"A batch id has only letters, digits, '.', '_' and '-': {batch_id!r}")
         return write_once(_summed(deltas), self._folder, f"batch_id={batch_id}")
 
     def batch_ids(self) -> list[str]:
         return [name.removeprefix("batch_id=") for name in self._folder.names()]
 
     def totals(self) -> DataFrame:
-        """``n_documents`` and ``n_tokens`` per key. Keys whose totals have returned to 0 are absent.
+        """``n_documents`` and ``n_tokens`` per key. Keys whose totals are back at 0 are absent.
 
         A total is negative if more was deleted than inserted, which shows a batch to be missing.
         """

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from txnlake.llm import arrays
 from txnlake.llm.texts import Bytes
-from txnlake.sources.files import Folder
+from txnlake.sources.files import parent_and_name
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -59,8 +59,9 @@ class Vocabulary:
         cls, spark: SparkSession, path: str, build: Callable[[bytes], Tokenizer] | None = None
     ) -> "Vocabulary":
         """Read a local file or a URI. ``build`` parses it; by default it is the library's JSON."""
-        folder, _, name = (path if "://" in path else f"file://{os.path.abspath(path)}").rpartition("/")
-        content = Folder(spark, folder).read_bytes(name)
+        uri = path if "://" in path else f"file://{os.path.abspath(path)}"
+        folder, name = parent_and_name(spark, uri)
+        content = folder.read_bytes(name)
         digest = xxhash.xxh3_128_hexdigest(content)
         return cls(digest, build or _from_json, spark.sparkContext.broadcast(content))
 
@@ -99,7 +100,8 @@ class ChunkEncoder:
         numbers, distinct = arrays.encode_distinct(arrays.binary_column(text.values, cuts))
         packed = self._packed_ids(distinct.to_numpy(zero_copy_only=False).tolist())
         data, offsets = arrays.flat_bytes(pa.array(packed, pa.large_binary()).take(numbers))
-        return data.view(TOKEN_ID), offsets[np.searchsorted(cuts, text.offsets)] // TOKEN_ID.itemsize
+        text_offsets = offsets[np.searchsorted(cuts, text.offsets)]
+        return data.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
         if len(self._recent) > _CHUNKS_PER_GENERATION:
@@ -112,15 +114,15 @@ class ChunkEncoder:
         for places in itertools.batched(unseen, _CHUNKS_PER_CALL):
             for place, ids in zip(places, self._encode_chunks([chunks[at] for at in places])):
                 packed[place] = ids
-        self._recent.update(
-            (chunks[at], packed[at]) for at in absent if len(chunks[at]) <= _LONGEST_REMEMBERED_CHUNK
-        )
+        short = (place for place in absent if len(chunks[place]) <= _LONGEST_REMEMBERED_CHUNK)
+        self._recent.update((chunks[place], packed[place]) for place in short)
         return packed
 
     def _encode_chunks(self, chunks: list[bytes]) -> np.ndarray:
         texts = [chunk.decode(errors="replace") for chunk in chunks]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids, offsets = arrays.flat_list(pa.array([each.ids for each in encodings], pa.list_(pa.uint32())))
+        id_lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        ids, offsets = arrays.flat_list(id_lists)
         packed = arrays.binary_column(ids.to_numpy().astype(TOKEN_ID), offsets)
         return packed.to_numpy(zero_copy_only=False)
 

@@ -50,7 +50,7 @@ def rule_table(spark: SparkSession, allow: Iterable[str], block: Iterable[str])
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """``source_url`` and ``target_url`` of the canonical links and refresh redirects in ``html``."""
+    """``source_url`` and ``target_url`` of the canonical links and redirects in ``html``."""
     markup = F.regexp_replace("html", _INERT_MARKUP, "")
     targets = (
         F.regexp_extract(F.regexp_extract("markup", tag, 0), target, 1)
@@ -62,7 +62,8 @@ def declared_links(pages: DataFrame) -> DataFrame:
         .select("url", markup.alias("markup"))
         .select("url", F.explode(F.array(*targets)).alias("target"))
         .where(F.col("target") != "")
-        .select(F.col("url").alias("source_url"), _resolve(target, F.col("url")).alias("target_url"))
+        .select("url", _resolve(target, F.col("url")))
+        .toDF("source_url", "target_url")
     )
 
 
@@ -89,8 +90,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
 
     Returns ``page_id``, ``host``, ``path``, the page's own ``rule``, the ``verdict``, the
     ``alias_rule`` that decided instead, if any, and ``alias_group``, the group's first address. A
-    URL that is null or lacks ``://`` has an empty host and path and is allowed. Links and rules with
-    a null or unusable part are ignored. Every page row, repeated or not, gives one row.
+    URL that is null or lacks ``://`` has an empty host and path and is allowed. Links and rules
+    with a null or unusable part are ignored. Every page row, repeated or not, gives one row.
     """
     with Scratch(pages.sparkSession) as scratch:
         ends = links.select(_address("source_url").alias("a"), _address("target_url").alias("b"))
@@ -142,12 +143,11 @@ def _with_best_rule(addresses: DataFrame, rules: DataFrame, scratch: Scratch) ->
     )
     url = F.concat(F.lit("://"), "address")
     domains = F.transform(
-        "labels", lambda _, skipped: F.array_join(F.slice("labels", skipped + 1, F.size("labels")), ".")
+        "labels", lambda _, place: F.array_join(F.slice("labels", place + 1, F.size("labels")), ".")
     )
+    parsed = addresses.withColumns({"labels": F.split(host_of(url), r"\."), "path": path_of(url)})
     candidates = lookup(
-        addresses.withColumns({"labels": F.split(host_of(url), r"\."), "path": path_of(url)}).select(
-            "address", "alias_group", "path", F.explode(domains).alias("domain")
-        ),
+        parsed.select("address", "alias_group", "path", F.explode(domains).alias("domain")),
         known,
         ["domain"],
         table_rows=rule_count,
