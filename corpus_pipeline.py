@@ -13,7 +13,7 @@ from txnlake.sources.scratch import Scratch, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or mostly boilerplate, null texts among them."""
+    """Drop documents that are null, too short, repetitive or mostly boilerplate."""
     model = line_quality.fit_line_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return line_quality.keep_good_documents(docs, model)
 
