@@ -76,7 +76,7 @@ def test_tiles_hold_each_pair_with_an_active_member_once(spark):
         ends = np.sort(tile["n"].to_numpy()[np.stack(Pairs.of(tile).where(True))], axis=0)
         return {"low": ends[0], "high": ends[1], "size": [len(tile)] * ends.shape[1]}
 
-    tiles = deal_into_tiles(members, "n", 8, Scratch(spark))
+    tiles = deal_into_tiles(members.withColumn("component", F.col("n")), "n", 8, Scratch(spark))
     pairs = map_groups(tiles, TILE, all_pairs, "low long, high long, size long")
     found = values(pairs, "low", "high", "size")
     assert [pair[:2] for pair in found] == [

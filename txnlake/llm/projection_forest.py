@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnlake.llm import arrays
 from txnlake.llm.identity import one_row_per_id
 from txnlake.llm.tasks import Columns, map_groups, map_slices
-from txnlake.llm.tiles import TILE, Pairs, deal_into_tiles
+from txnlake.llm.tiles import TILE, Pairs, deal_into_tiles, outside_largest_component
 from txnlake.operators.network.components import connected_components
 from txnlake.operators.skew import lookup
 from txnlake.operators.unions import stack
@@ -34,6 +34,8 @@ _HEADROOM = 4
 # A node that keeps more than this share of its vectors through several splits is one tight cluster.
 _TIGHT_SHARE = 0.8
 
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -82,8 +84,8 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
     Vectors of different lengths are not compared. Rows without an id are left out, and a repeated
     id counts once, with its greatest vector.
 
-    Equal vectors are searched for once. A tight cluster of distinct vectors stays one leaf, whose
-    links are counted tile by tile: spread over the cluster, but quadratic in arithmetic.
+    Equal vectors are searched for once. A tight cluster of distinct vectors stays one leaf. Its
+    core is provably all linked and is only counted; the rest is compared with it tile by tile.
     """
     vectors = one_row_per_id(embeddings, "vec_id", ["embedding", "label"])
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -187,21 +189,51 @@ def _compare_within_leaves(
     leaves: DataFrame, points: DataFrame, forest: Forest, scratch: Scratch
 ) -> Counted:
     """Per tile and linked ``point``: its ``links`` there, and a ``root`` that it reaches."""
-    placed = scratch.store(
-        leaves.groupBy("point")
-        .agg(F.collect_list("node").alias("groups"))
-        .join(points.drop("label"), "point")
+    cliques, clique_members = scratch.store_counted(_cliques(leaves, points, forest, scratch))
+    members = scratch.store(
+        lookup(leaves, cliques, ["point"], table_rows=clique_members, spread_by=["node"]).select(
+            F.col("node").alias("group"), "point", F.coalesce("clique", "point").alias("component")
+        )
     )
-    members = placed.withColumn("group", F.explode("groups")).withColumns(
-        {"active": F.lit(True), "weight": F.lit(1)}
+    placed = members.groupBy("point").agg(F.collect_list("group").alias("groups"))
+    marked = outside_largest_component(members, "point", scratch).withColumn("weight", F.lit(1))
+    tiles = deal_into_tiles(marked, "point", forest.block_vectors, scratch)
+    compared = map_groups(
+        tiles.join(placed.join(points.drop("label"), "point"), "point"),
+        TILE,
+        functools.partial(_compare_tile, threshold=forest.threshold),
+        "point long, links long, root long",
     )
-    return scratch.store_counted(
-        map_groups(
-            deal_into_tiles(members, "point", forest.block_vectors, scratch),
-            TILE,
-            functools.partial(_compare_tile, threshold=forest.threshold),
-            "point long, links long, root long",
-        )
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    counted = lookup(cliques, sizes, ["clique"], table_rows=clique_members, spread_by=["point"])
+    within_cliques = counted.selectExpr("point", "size - copies AS links", "clique AS root")
+    return scratch.store_counted(compared.unionByName(within_cliques))
+
+
+def _cliques(leaves: DataFrame, points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Sets of points that are all linked with each other, found in linear time.
+
+    By the triangle inequality, that holds for the points within half the threshold's angle of a
+    centre. The first point of each large leaf serves as one, and a point joins the first that fits.
+    """
+    least_cosine = math.cos(math.acos(forest.threshold) / 2) + _ROUNDING_MARGIN
+
+    def near_centre(batch: pa.RecordBatch) -> Columns:
+        cosines = (_directions(batch["embedding"]) * _directions(batch["centre"])).sum(axis=1)
+        return batch.filter(cosines >= least_cosine)
+
+    centres, centre_count = scratch.store_counted(
+        leaves.groupBy("node")
+        .agg(F.min("point").alias("point"), F.count("*").alias("size"))
+        .where(F.col("size") > forest.block_vectors)
+        .join(points, "point")
+        .selectExpr("node", "point AS clique", "embedding AS centre")
+    )
+    crowd = lookup(leaves, centres, ["node"], "inner", table_rows=centre_count, spread_by=["point"])
+    return (
+        map_slices(crowd.join(points, "point"), near_centre, "point long, copies long, clique long")
+        .groupBy("point", "copies")
+        .agg(F.min("clique").alias("clique"))
     )
 
 

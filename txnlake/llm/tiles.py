@@ -3,7 +3,8 @@
 A group is cut into blocks, and a tile is a pair of blocks. A task compares a tile's rows as
 matrices and returns a row or so per member, so pairs never become rows and no task holds a whole
 large group. Members are *active* or *passive*: two passive members need no comparison, which makes
-the work linear in a group that is known to be connected already.
+the work linear in a group that is mostly one ``component`` already. Pairs within a component are
+never compared.
 """
 
 from typing import NamedTuple
@@ -22,11 +23,30 @@ _GROUPS_AT_ONCE = 2048
 TILE = ("group", "left_block", "right_block")
 
 
+def outside_largest_component(members: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Mark as ``active`` the members that are not in the largest ``component`` of their ``group``.
+
+    Groups that are a single component are left out.
+    """
+    mixed, mixed_count = scratch.store_counted(
+        members.groupBy("group", "component")
+        .agg(F.count("*").alias("members"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("members", "component"))["component"].alias("largest"),
+            F.count("*").alias("components"),
+        )
+        .where("components > 1")
+    )
+    marked = lookup(members, mixed, ["group"], "inner", table_rows=mixed_count, spread_by=[key])
+    return marked.select(*members.columns, (F.col("component") != F.col("largest")).alias("active"))
+
+
 def deal_into_tiles(members: DataFrame, key: str, block_weight: int, scratch: Scratch) -> DataFrame:
     """Copy each member to its tiles, which the columns ``TILE`` name.
 
-    ``members`` has ``group``, ``key``, ``active`` and ``weight``; it is read twice. A block weighs
-    about ``block_weight``. Groups in which there is nothing to compare are left out.
+    ``members`` has ``group``, ``key``, ``component``, ``active`` and ``weight``; it is read twice.
+    A block weighs about ``block_weight``. Groups in which there is nothing to compare are left out.
     """
 
     def blocks_for(chosen: Column) -> Column:
@@ -73,7 +93,9 @@ class Pairs(NamedTuple):
         on_left = active & (block == tile["left_block"][0].as_py())
         left = np.flatnonzero(on_left)
         right = np.flatnonzero(block == tile["right_block"][0].as_py())
-        return cls(left, right, ~on_left[right] | (left[:, None] < right))
+        components = tile["component"].to_numpy()
+        once = ~on_left[right] | (left[:, None] < right)
+        return cls(left, right, once & (components[left, None] != components[right]))
 
     def where(self, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the wanted pairs that ``passed`` (left by right), sorted by the left."""
