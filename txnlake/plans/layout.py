@@ -10,7 +10,7 @@ from txnlake.operators.layout import cluster_by_day, z_order
 from txnlake.schema import DAY
 from txnlake.sources import staging
 from txnlake.sources.files import require_path
-from txnlake.sources.tables import Table, read_table
+from txnlake.sources.tables import Table, data_files, read_table
 
 # About 256 MB of Parquet for a transaction table.
 ROWS_PER_FILE = 2_000_000
@@ -44,7 +44,7 @@ def partition_by_day(spark: SparkSession, input_path: str, output_path: str) ->
     same_table = table.path == input_path.rstrip("/")
     table.replace(cluster_by_day(rows), by_day=True, notes=table.notes if same_table else {})
     stored = table.read()
-    return LayoutReport(stored.count(), len(rows.inputFiles()), len(stored.inputFiles()))
+    return LayoutReport(stored.count(), len(data_files(rows)), len(data_files(stored)))
 
 
 def compact(
@@ -64,4 +64,4 @@ def compact(
     files = max(min_files, math.ceil(row_count / rows_per_file), 1)
     within = [DAY] if table.by_day else []
     table.replace(z_order(rows, cluster_on, files, within), by_day=table.by_day)
-    return LayoutReport(row_count, len(rows.inputFiles()), len(table.read().inputFiles()))
+    return LayoutReport(row_count, len(data_files(rows)), len(data_files(table.read())))

@@ -54,22 +54,21 @@ def merge_into(
         changes = _with_stored_columns(stored, changes, key)
     by_day = has_day(changes if stored is None else stored)
     arrived = _stage(table, changes, by_day)
-    arrived_rows = arrived.read()
-    count = arrived_rows.count()
     if stored is None:
         table.publish(arrived, notes=notes)
     elif table.by_day:
-        candidates = candidate_rows(stored, arrived_rows, key)
-        replaced = matched_rows(candidates, broadcast_if_small(arrived_rows, count), key)
+        rows = arrived.read()
+        candidates = candidate_rows(stored, rows, key)
+        replaced = matched_rows(candidates, broadcast_if_small(rows, arrived.row_count), key)
         replace_rows(table, replaced, arrived, key, notes)
     else:
         log.info("Rewriting all of %s", table.path)
-        untouched = untouched_rows(stored, broadcast_if_small(arrived_rows, count), key)
-        kept = _stage(table, untouched, by_day)
+        rows = broadcast_if_small(arrived.read(), arrived.row_count)
+        kept = _stage(table, untouched_rows(stored, rows, key), by_day)
         if inspect:
             notes = (table.notes if notes is None else notes) | inspect(kept.read())
         table.publish(kept, arrived, notes=notes)
-    return count
+    return arrived.row_count
 
 
 def replace_rows(

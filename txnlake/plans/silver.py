@@ -5,11 +5,12 @@ rather than to the table: which loads of each Bronze table have been merged or w
 whether every stored id is known to be that of its row's content.
 """
 
+import functools
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.loads import distinct_loads, in_loads, load_of
@@ -26,9 +27,8 @@ from txnlake.operators.cleaning import (
 from txnlake.operators.layout import cluster_by_day
 from txnlake.operators.skew import broadcast_if_small
 from txnlake.operators.upsert import BY_CONTENT, BY_ID, Key, matched_rows, require_unique
-from txnlake.parallel import all_at_once
 from txnlake.plans.merging import merge_into, replace_rows
-from txnlake.schema import DAY, ID
+from txnlake.schema import DAY, ID, LOAD_TIME
 from txnlake.sources.scratch import Scratch
 from txnlake.sources.tables import Table, read_table, write_table
 
@@ -79,15 +79,19 @@ class Loads:
         self.merged = set(record.get("merged", ()))
         self.withdrawn = set(record.get("withdrawn", ()))
 
+    @functools.cached_property
+    def _rows(self) -> DataFrame:
+        return self._bronze.read()
+
     def valid_rows(self) -> DataFrame:
         """Bronze without the loads that have been withdrawn."""
-        return self._bronze.read().where(~in_loads(self.withdrawn).eqNullSafe(True))
+        return self._rows.where(~in_loads(self.withdrawn).eqNullSafe(True))
 
     def pending(self) -> set[int]:
         return distinct_loads(self.valid_rows()) - self.merged
 
     def rows_of(self, loads: Collection[int]) -> DataFrame:
-        return self._bronze.read().where(in_loads(loads))
+        return self._rows.where(in_loads(loads))
 
     def latest_versions_in(self, loads: set[int]) -> DataFrame:
         """What merging ``loads`` brings, without versions that a later, merged load replaced."""
@@ -120,17 +124,13 @@ def merge_bronze(
     silver = Table(spark, silver_path, "Silver", table_format)
     loads = Loads(bronze, silver)
     delivered = loads.valid_rows()
-    changes, taken = latest_versions(delivered), distinct_loads(delivered)
+    changes, sizes = latest_versions(delivered), _measure_loads(delivered)
     if since is not None:
-        taken -= {load for load in loads.merged if load < load_of(since)}
-        delivered, changes = loads.rows_of(taken), loads.latest_versions_in(taken)
-    loads.merged |= taken
-    sizes, rows_merged = all_at_once(
-        spark,
-        lambda: _measure(delivered),
-        lambda: merge_transactions(silver, changes, loads.notes()),
-    )
-    return _report(*sizes, rows_merged, silver)
+        taken = {load for load in loads.merged if load < load_of(since)}
+        sizes = {load: sizes[load] for load in sizes.keys() - taken - {None}}
+        changes = loads.latest_versions_in(set(sizes))
+    loads.merged |= sizes.keys() - {None}
+    return _report(sizes, merge_transactions(silver, changes, loads.notes()), silver)
 
 
 def merge_new_loads(
@@ -184,17 +184,16 @@ def withdraw_loads(
             silver.replace(cluster_by_day(silver.read()), by_day=True)
         versions = matched_rows(clean(loads.valid_rows()), broadcast_if_small(ids, id_count))
         restored = silver.stage(cluster_by_day(keep_latest(versions)), by_day=True)
-    restored_count = restored.read().count()
     withdrawn = silver.read().where(in_loads(named))
     replace_rows(silver, withdrawn, restored, notes=silver.notes | loads.notes())
-    return RollbackReport(restored_count, id_count - restored_count)
+    return RollbackReport(restored.row_count, id_count - restored.row_count)
 
 
 def apply_verdicts(spark: SparkSession, verdicts_path: str, silver_path: str) -> MergeReport:
     """Upsert the latest review verdict on each transaction. Columns that verdicts lack are kept."""
     verdicts, silver = read_table(spark, verdicts_path, "Verdicts"), Table(spark, silver_path)
     rows_merged = upsert_rows(silver, latest_versions(verdicts))
-    return _report(*_measure(verdicts), rows_merged, silver)
+    return _report(_measure_loads(verdicts), rows_merged, silver)
 
 
 def verify_ids(spark: SparkSession, silver_path: str) -> IdReport:
@@ -253,11 +252,19 @@ def upsert_rows(silver: Table, changes: DataFrame) -> int:
         return merge_transactions(silver, changes, own_ids=rows_with_foreign_ids(changes).isEmpty())
 
 
-def _measure(delivered: DataFrame) -> tuple[int, int]:
-    return cast_types(delivered).agg(F.count("*"), F.count_if(is_incomplete())).first()
+def _measure_loads(delivered: DataFrame) -> dict[int | None, Row]:
+    """The ``rows`` of each load, and how many of them are ``incomplete``."""
+    sizes = (
+        cast_types(delivered)
+        .groupBy(F.unix_micros(LOAD_TIME).alias("load"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_incomplete()).alias("incomplete"))
+    )
+    return {size["load"]: size for size in sizes.collect()}
 
 
-def _report(rows_read: int, incomplete: int, rows_merged: int, silver: Table) -> MergeReport:
+def _report(sizes: dict[int | None, Row], rows_merged: int, silver: Table) -> MergeReport:
+    rows_read = sum(size["rows"] for size in sizes.values())
+    incomplete = sum(size["incomplete"] for size in sizes.values())
     return MergeReport(
         rows_read=rows_read,
         dropped_missing=incomplete,

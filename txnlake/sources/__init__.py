@@ -1 +1 @@
-"""Reading and writing: CSV samples, Parquet folders, replaceable tables and scratch space."""
+"""Reading and writing: CSV samples, tables by path, resumable batches and scratch space."""

@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -47,6 +48,7 @@ class Staged:
     name: str
     schema: StructType
     by_day: bool
+    row_count: int
 
     def read(self) -> DataFrame:
         reader = self.table.spark.read.format(self.table.file_format).schema(self.schema)
@@ -104,19 +106,19 @@ class Table:
     def day_fingerprints(self) -> dict[Day, str]:
         """A digest of each day's file names. Spark never reuses one, so any change shows in it."""
         digests = defaultdict(hashlib.sha256)
-        for file in sorted(self.read().inputFiles()) if self.by_day else ():
+        for file in data_files(self.read()) if self.by_day else ():
             *_, folder, name = file.split("/")
-            if name != _SUMMARY:
-                digests[_day_of(folder)].update(name.encode())
+            digests[_day_of(folder)].update(name.encode())
         return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
 
     def stage(self, rows: DataFrame, by_day: bool = False) -> Staged:
         """Write ``rows`` beside the table's files, leaving the table as it is."""
         self._require_no_stream_log()
-        name = staging.new_staging_name()
-        partition = DAY if by_day else None
-        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
-        return Staged(self, name, _ending_with_day(rows.schema) if by_day else rows.schema, by_day)
+        name, written = staging.new_staging_name(), Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=DAY if by_day else None)
+        schema = _ending_with_day(rows.schema) if by_day else rows.schema
+        return Staged(self, name, schema, by_day, written.get["rows"])
 
     def publish(self, *staged: Staged, notes: dict | None = None) -> None:
         """Make the staged files the table's whole content, leaving no old rows or columns."""
@@ -243,6 +245,11 @@ def write_table(rows: DataFrame, path: str, table_format: str | None = None) ->
     return table.read()
 
 
+def data_files(rows: DataFrame) -> list[str]:
+    """The files under a scan, in order and without Parquet's summary."""
+    return sorted(file for file in rows.inputFiles() if not file.endswith(_SUMMARY))
+
+
 def require_writable_format(spark: SparkSession, table_format: str) -> None:
     """Raise ``ValueError`` unless the session has a writer of this name."""
     try:
