@@ -4,11 +4,14 @@ Every stage takes the session, the documents that the one before kept and the da
 result is written as Parquet and read back, so no stage depends on the executors of another.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm import line_quality, minhash, suffix_index
 from txnlake.llm.queries import packing_layout, read_corpus_table
+from txnlake.session import build_session
 from txnlake.sources.scratch import Scratch, materialize
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds the documents and labels tables")
+    parser.add_argument("--output-path", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
