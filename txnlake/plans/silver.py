@@ -26,7 +26,14 @@ from txnlake.operators.cleaning import (
 )
 from txnlake.operators.layout import cluster_by_day
 from txnlake.operators.skew import broadcast_if_small
-from txnlake.operators.upsert import BY_CONTENT, BY_ID, Key, matched_rows, require_unique
+from txnlake.operators.upsert import (
+    BY_CONTENT,
+    BY_ID,
+    Key,
+    candidate_rows,
+    matched_rows,
+    require_unique,
+)
 from txnlake.plans.merging import merge_into, replace_rows
 from txnlake.schema import DAY, ID, LOAD_TIME
 from txnlake.sources.scratch import Scratch
@@ -182,9 +189,10 @@ def withdraw_loads(
             return RollbackReport(0, 0)
         if not silver.by_day:
             silver.replace(cluster_by_day(silver.read()), by_day=True)
-        versions = matched_rows(clean(loads.valid_rows()), broadcast_if_small(ids, id_count))
+        withdrawn = silver.read().where(in_loads(named))
+        candidates = candidate_rows(clean(loads.valid_rows()), withdrawn, merge_key(silver))
+        versions = matched_rows(candidates, broadcast_if_small(ids, id_count))
         restored = silver.stage(cluster_by_day(keep_latest(versions)), by_day=True)
-    withdrawn = silver.read().where(in_loads(named))
     replace_rows(silver, withdrawn, restored, notes=silver.notes | loads.notes())
     return RollbackReport(restored.row_count, id_count - restored.row_count)
 

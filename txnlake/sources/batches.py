@@ -69,7 +69,9 @@ def write_in_batches(
     settings the run starts afresh and replaces the earlier output. ``after_write`` is called
     between a batch's write and its record; if it raises, the batch does not count.
     """
-    if table.notes.get(_SETTINGS) != settings:
+    present = set(table.folder.names())
+    is_intact = present == {batch.folder_name for batch in batches[: len(present)]}
+    if table.notes.get(_SETTINGS) != settings or not is_intact:
         table.clear(rows_of(range(0)).schema, {_SETTINGS: settings})
     finished = len(table.folder.names())
     per_job = max(MIN_BATCHES_PER_JOB, table.spark.sparkContext.defaultParallelism)

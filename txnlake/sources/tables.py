@@ -95,7 +95,7 @@ class Table:
         if not self.exists():
             raise FileNotFoundError(f"{self.what} not found at {self.path}")
         reader = self.spark.read.format(self.format)
-        if self.folder.exists(_SUMMARY):
+        if self.folder.exists(_NOTES) and self.folder.exists(_SUMMARY):
             return reader.schema(self._summarised_schema()).load(self.path)
         rows = reader.option("mergeSchema", True).load(self.path)
         # The type of a partition column cannot be inferred if all its values are null.

@@ -1,5 +1,6 @@
 """Structured Streaming counterparts of the batch jobs, fed by Parquet files as they land.
 
 Each function starts a query and returns it. All resume from their checkpoint after a stop, and
-none has a watermark: transactions arrive days late and must still be counted.
+none has a watermark: transactions arrive days late and must still be counted. Streams of Silver
+rows can follow the change feed that :mod:`txnlake.plans.change_feed` publishes.
 """
