@@ -5,9 +5,9 @@ share a band are candidates. Counting the equal bits of two signatures estimates
 and only pairs that may reach the threshold have their texts fetched and their full sets compared.
 
 Large groups cost linear time. Documents with equal sets are represented by one. Then every bucket's
-members are compared with its first member only, which connects groups of near copies. Last, whatever
-lies outside its bucket's largest component is compared with the whole bucket, so that no candidate
-pair that could join two components goes unexamined.
+members are compared with its first member only, which connects groups of near copies. Last,
+whatever lies outside its bucket's largest component is compared with the whole bucket, so that no
+candidate pair that could join two components goes unexamined.
 """
 
 import functools
@@ -26,7 +26,7 @@ from txnlake.llm import arrays
 from txnlake.llm.identity import fold_other_columns, one_row_per_id, unfold_other_columns
 from txnlake.llm.tasks import Columns, map_groups, map_slices
 from txnlake.llm.texts import Words
-from txnlake.llm.tiles import TILE, Pairs, deal_into_tiles
+from txnlake.llm.tiles import TILE, Pairs, deal_into_tiles, outside_largest_component
 from txnlake.operators.network.components import connected_components
 from txnlake.operators.skew import broadcast_if_small, lookup
 from txnlake.sources.scratch import Counted, Scratch, materialize
@@ -37,6 +37,8 @@ _BLOCK_SHINGLES = 1 << 20
 # How many standard errors an estimate may lie below the threshold and still be checked exactly.
 _ESTIMATE_SLACK = 5
 
+_SKETCH = ("n_shingles", "buckets", "signature")
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -89,7 +91,7 @@ class MinHash:
         return hashes[is_new], arrays.offsets_of(arrays.totals(is_new, offsets))
 
     def minima(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each set's least value under every permutation: multiplication by an odd 32-bit number."""
+        """Each set's least value under every permutation, a multiplication by an odd number."""
         factors = np.random.default_rng(self.seed).integers(1 << 31, size=self.permutations)
         values, filled = (hashes >> 32).astype(np.uint32), np.flatnonzero(np.diff(offsets))
         permuted, starts = np.empty_like(values), offsets[filled]
@@ -111,14 +113,12 @@ class MinHash:
         return (low.reshape(len(low), -1, per_word) << places).sum(axis=2).view(np.int64)
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The similarity of each left signature to each right one, corrected for chance agreement."""
+        """The similarity of each left signature to each right one, corrected for chance."""
         lowest_bits = np.uint64(sum(1 << place for place in range(0, 64, self.bits)))
-        unequal = np.zeros((len(left), len(right)), np.int32)
-        for left_word, right_word in zip(left.view(np.uint64).T, right.view(np.uint64).T):
-            different = left_word[:, None] ^ right_word
-            for fold in range(self.bits.bit_length() - 1):
-                different |= different >> (1 << fold)
-            unequal += np.bitwise_count(different & lowest_bits)
+        different = left.view(np.uint64)[:, None] ^ right.view(np.uint64)
+        for fold in range(self.bits.bit_length() - 1):
+            different |= different >> (1 << fold)
+        unequal = np.bitwise_count(different & lowest_bits).sum(axis=2)
         chance = 0.5**self.bits
         return (1 - unequal / self.permutations - chance) / (1 - chance)
 
@@ -128,26 +128,33 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and
     ``kept`` (whether that is the document's own). Letters A-Z are lower-cased. A text with fewer
-    words than a shingle is one shingle; a null, empty or blank text has none and links with nothing.
-    Rows without an id are left out, and a repeated id counts once, with its greatest text.
+    words than a shingle is one shingle; a null, empty or blank text has none and links with
+    nothing. Rows without an id are left out, and a repeated id counts once, with its greatest text.
     """
     documents = one_row_per_id(documents, "doc_id", ["text"])
     with Scratch(documents.sparkSession) as scratch:
         sketches = scratch.store(sketch(documents, method))
-        firsts, first_count = scratch.store_counted(
-            sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+        distinct, distinct_count = scratch.store_counted(
+            sketches.where("n_shingles > 0")
+            .groupBy("set_key")
+            .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in _SKETCH))
         )
-        first_ids = broadcast_if_small(firsts.select(F.col("first").alias("doc_id")), first_count)
-        members = _bucket_members(sketches.join(first_ids, "doc_id", "left_semi"), scratch)
-        link = functools.partial(
-            _connect, documents=documents, sketches=sketches, method=method, scratch=scratch
+        members = _bucket_members(distinct, scratch)
+        candidates = scratch.store(
+            members.groupBy("doc_id")
+            .agg(F.collect_list("bucket").alias("groups"))
+            .join(distinct.select("doc_id", "signature"), "doc_id")
         )
-        stars = link(_around_first_members(members))
-        rest = link(_outside_largest_components(_relabel(members, stars), scratch))
+        link = functools.partial(_connect, documents=documents, method=method, scratch=scratch)
+        ungrouped = candidates.withColumn("groups", F.slice("groups", 1, 0))
+        stars = link(_around_first_members(members), ungrouped)
+        buckets = _relabel(members, stars).withColumnRenamed("bucket", "group").drop("first")
+        rest = link(outside_largest_component(buckets, "doc_id", scratch), candidates)
 
         sets = sketches.select("doc_id", "n_shingles", "set_key")
+        firsts = distinct.select("set_key", F.col("doc_id").alias("first"))
         labelled = lookup(
-            sets, firsts, ["set_key"], table_rows=first_count, spread_by=["doc_id"]
+            sets, firsts, ["set_key"], table_rows=distinct_count, spread_by=["doc_id"]
         ).withColumn("component", F.coalesce("first", "doc_id"))
         return materialize(
             _relabel(_relabel(labelled, stars), rest).select(
@@ -207,51 +214,26 @@ def _around_first_members(members: DataFrame) -> DataFrame:
         "n_shingles",
         "component",
         (F.col("doc_id") == F.col("first")).alias("active"),
-        F.lit(None).cast("long").alias("bucket"),
     ).distinct()
 
 
-def _outside_largest_components(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """One group per bucket that still holds several components; its largest one is passive."""
-    mixed, mixed_count = scratch.store_counted(
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("members"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.count("*").alias("components"),
-        )
-        .where("components > 1")
-    )
-    return lookup(
-        members, mixed, ["bucket"], "inner", table_rows=mixed_count, spread_by=["doc_id"]
-    ).select(
-        F.col("bucket").alias("group"),
-        "doc_id",
-        "n_shingles",
-        "component",
-        (F.col("component") != F.col("largest")).alias("active"),
-        "bucket",
-    )
-
-
 def _relabel(rows: DataFrame, components: Counted) -> DataFrame:
     """Replace each row's ``component`` by the larger one that it has become part of."""
-    merged = components.rows.select(F.col("component").alias("merged"), F.col("node").alias("component"))
+    merged = components.rows.selectExpr("component AS merged", "node AS component")
     joined = lookup(rows, merged, ["component"], table_rows=components.count, spread_by=["doc_id"])
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _connect(
-    groups: DataFrame, documents: DataFrame, sketches: DataFrame, method: MinHash, scratch: Scratch
+    members: DataFrame, sketches: DataFrame, documents: DataFrame, method: MinHash, scratch: Scratch
 ) -> Counted:
-    """The components that confirmed links within the ``groups`` join."""
+    """The components that confirmed links within the groups of ``members`` join."""
     weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // method.block_documents))
-    weighted = scratch.store(groups.withColumn("weight", weight))
+    weighted = scratch.store(members.withColumn("weight", weight))
     tiles = deal_into_tiles(weighted, "doc_id", _BLOCK_SHINGLES, scratch)
     likely, likely_count = scratch.store_counted(
         map_groups(
-            tiles.join(sketches.select("doc_id", "buckets", "signature"), "doc_id"),
+            tiles.join(sketches, "doc_id"),
             TILE,
             functools.partial(_screen_tile, method=method),
             "group long, left_block int, right_block int, doc_id long, component long,"
@@ -271,18 +253,15 @@ def _connect(
 def _screen_tile(tile: pa.RecordBatch, method: MinHash) -> Columns:
     """The documents of pairs that may be similar. One end of each lists the other as a partner."""
     pairs, signatures = Pairs.of(tile), arrays.matrix(tile["signature"])
-    ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
+    ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
     estimates = method.estimate(signatures[pairs.left], signatures[pairs.right])
-    apart = components[pairs.left, None] != components[pairs.right]
-    left, right = pairs.where(apart & (estimates >= method.least_estimate))
-
-    sizes = np.sort(tile["n_shingles"].to_numpy()[np.stack([left, right])], axis=0)
-    possible = 100 * sizes[0] >= method.threshold_percent * sizes[1]
-    if (bucket := tile["bucket"][0].as_py()) is not None:
-        # A pair that shares several buckets is left to the one with the smallest key.
-        for keys in arrays.matrix(tile["buckets"]).T if len(left) else ():
-            possible &= (keys[left] != keys[right]) | (keys[left] >= bucket)
-    left, right = left[possible], right[possible]
+    smaller = np.minimum(sizes[pairs.left, None], sizes[pairs.right])
+    larger = np.maximum(sizes[pairs.left, None], sizes[pairs.right])
+    similar_in_size = 100 * smaller >= method.threshold_percent * larger
+    possible = pairs.wanted & similar_in_size & (estimates >= method.least_estimate)
+    if possible.any():
+        possible &= pairs.first_met_here(tile)
+    left, right = pairs.where(possible)
 
     involved = np.union1d(left, right)
     partners = arrays.list_column(ids[right], np.r_[np.searchsorted(left, involved), len(left)])
@@ -291,7 +270,7 @@ def _screen_tile(tile: pa.RecordBatch, method: MinHash) -> Columns:
 
 
 def _confirm_tile(tile: pa.RecordBatch, method: MinHash) -> Columns:
-    """Compare full sets and return a spanning forest. Pairs that are connected by then are skipped."""
+    """Compare full sets and return a spanning forest. Pairs connected by then are skipped."""
     tile = tile.sort_by("doc_id")
     hashes, offsets = method.shingle_sets(tile["text"])
     shingles, distinct = arrays.encode_distinct(pa.array(hashes))
