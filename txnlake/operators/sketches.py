@@ -1,6 +1,7 @@
 """Estimates from fixed-size summaries, so that only the summaries are shuffled, never the rows."""
 
 import functools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HOT_ACCOUNT_SHARE = 0.005
 
+# Summaries of this size undercount an account by less than a third of the share that makes it hot.
+_LISTED_PER_SHARE = 5
+_TRACKED_PER_LISTED = 10
+
 # Summaries are merged in two levels: those of this many scan tasks first, and then the results.
 SCAN_TASKS_PER_MERGE = 1_000
 
@@ -78,17 +83,31 @@ def amount_quantiles(rows: DataFrame) -> DataFrame:
 def hot_accounts(rows: DataFrame, share: float = HOT_ACCOUNT_SHARE) -> DataFrame:
     """The accounts that hold more than ``share`` of the rows on one side.
 
-    A frequent-items summary, a few kilobytes per scan task, names at most ``2 / share`` candidates
-    per side and misses no such account. A second scan counts only those, which removes the false
-    candidates.
+    Frequent-items summaries name about ``2 / share`` candidates per side at most, and miss no such
+    account. A second scan counts only those, which removes the false candidates.
     """
-    total = rows.count()
-    candidates = rows.freqItems(list(SIDES.values()), share / 2).first()
+    total, listed = rows.count(), math.ceil(_LISTED_PER_SHARE / share)
+    summaries = (
+        F.expr(f"approx_top_k({account}, {listed}, {_TRACKED_PER_LISTED * listed})")
+        for account in SIDES.values()
+    )
+    candidates = (
+        _with_neighbours(rows)
+        .groupBy("_neighbours")
+        .agg(F.array(*summaries).alias("sides"))
+        .select(F.posexplode("sides").alias("side", "items"))
+        .select("side", F.inline("items"))
+        .groupBy("side", "item")
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") > share * total / 2)
+        .collect()
+    )
+    names = [candidate["item"] for candidate in candidates]
     senders, receivers = (
         rows.where(F.col(account).isin(names)).select(
             F.lit(side).alias("side"), F.col(account).alias("account_id")
         )
-        for (side, account), names in zip(SIDES.items(), candidates)
+        for side, account in SIDES.items()
     )
     return (
         senders.union(receivers)
@@ -103,9 +122,8 @@ def _summarise(
     rows: DataFrame, keys: list[str], sketch: Column, merge: Callable[[str], Column]
 ) -> DataFrame:
     """The ``row_count`` and ``sketch`` of each group."""
-    neighbours = F.floor(F.spark_partition_id() / SCAN_TASKS_PER_MERGE)
     return (
-        rows.withColumn("_neighbours", neighbours)
+        _with_neighbours(rows)
         .groupBy(*keys, "_neighbours")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
         .groupBy(*keys)
@@ -113,6 +131,11 @@ def _summarise(
     )
 
 
+def _with_neighbours(rows: DataFrame) -> DataFrame:
+    """Number the groups of scan tasks whose summaries are merged first."""
+    return rows.withColumn("_neighbours", F.floor(F.spark_partition_id() / SCAN_TASKS_PER_MERGE))
+
+
 def _distinct_sketch(text: Column) -> Column:
     # The sketch skips empty strings, so it is fed hashes.
     return F.hll_sketch_agg(F.xxhash64(text), HLL_PRECISION)
