@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_texts
 from tests.support import columns_frame
+from tests.test_lost_executors import losing_executors
 from txnlake.llm import packing, queries
 from txnlake.llm.packing_plan import best_fit, enumerate_patterns, fit_counts, plan_packing
 from txnlake.llm.tokenizing import tokenizer_file
@@ -67,6 +68,13 @@ def test_odd_texts_can_be_read_back_from_their_sequences(spark, tokenizer_path):
     }
 
 
+def test_losing_executors_does_not_move_a_piece(spark):
+    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS piece", "id * id % 31 + 1 length")
+    with losing_executors(spark):
+        disturbed = packing.pack(pieces, 32)
+    assert in_order(disturbed) == in_order(packing.pack(pieces, 32))
+
+
 def test_other_columns_pass_through_unless_they_are_replaced(spark):
     others = {name: ["x", "y"] for name in ("rank", "row", "offset", "sequences")}
     pieces = columns_frame(spark, doc_id=[1, 2], piece=[0, 0], length=[3, 5], **others)
