@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txnlake.llm.ranking import rank_within
 from txnlake.llm.tasks import Columns, map_slices
 from txnlake.operators.skew import HotKeys, lookup
+from txnlake.operators.unions import stack
 from txnlake.sources.scratch import Scratch, materialize
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
@@ -176,35 +177,32 @@ def _parents(numbered: DataFrame) -> DataFrame:
 def _with_threads(linked: DataFrame, message_count: int, scratch: Scratch) -> DataFrame:
     """Add each message's ``thread`` (its root) and ``depth``, by doubling the pointers each round.
 
-    A root is its own parent, so that no join below meets a mass of null keys.
+    A message drops out once its pointer falls short of a full stride, for then it has reached the
+    root. A root is its own parent, so that no later join meets a mass of null keys.
     """
-    is_reply = F.col("parent").isNotNull()
     parent = F.coalesce("parent", "message")
-    rows = linked.select(
+    climbing = linked.select(
         "message",
         parent.alias("parent"),
         parent.alias("thread"),
-        is_reply.cast("long").alias("depth"),
+        F.col("parent").isNotNull().cast("long").alias("depth"),
     )
-    for doublings in itertools.count():
-        rows, reached = scratch.store_measured(rows, F.zeroifnull(F.max("depth")).alias("depth"))
-        if reached["depth"] < 2**doublings:
-            return rows
-        above = rows.select(
-            F.col("message").alias("thread"),
-            F.col("thread").alias("further"),
-            F.col("depth").alias("distance"),
+    arrived = []
+    for stride in (2**doublings for doublings in itertools.count()):
+        goes_on = F.col("depth") == stride
+        rows, counts = scratch.store_measured(climbing, F.count_if(goes_on).alias("climbing"))
+        if not counts["climbing"]:
+            return stack([*arrived, rows])
+        above = stack([*arrived, rows]).selectExpr(
+            "message AS thread", "thread AS further", "depth AS distance"
         )
-        rows = lookup(
-            rows,
+        arrived.append(rows.where(~goes_on))
+        climbing = lookup(
+            rows.where(goes_on),
             above,
             ["thread"],
             "inner",
             table_rows=message_count,
+            hot=HotKeys.find(rows.where(goes_on), ["thread"], counts["climbing"]),
             spread_by=["message"],
-        ).select(
-            "message",
-            "parent",
-            F.col("further").alias("thread"),
-            (F.col("depth") + F.col("distance")).alias("depth"),
-        )
+        ).selectExpr("message", "parent", "further AS thread", "depth + distance AS depth")
