@@ -31,6 +31,8 @@ _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _CHARACTER_OF_BYTE = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
 
+_DECODED = "decoded_bytes binary, decoded_text string, pending_bytes binary"
+
 
 def spell(token: bytes) -> str:
     """A token's bytes as the characters that stand for them."""
@@ -103,21 +105,40 @@ def decode(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",
     no ids; an id that the vocabulary lacks fails the job.
     """
     vocabulary = Vocabulary.load(encoded.sparkSession, ranks_path, RankedTokenizer())
+    needed = encoded.select(columns(dict.fromkeys([*keep, "token_ids"])))
+    return map_slices(needed, lambda batch: _decode(batch["token_ids"], vocabulary), _DECODED, keep)
+
+
+def round_trip(
+    documents: DataFrame,
+    ranks_path: str,
+    pattern: str = SPLIT_PATTERN,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, to audit a vocabulary on a corpus.
+
+    Chaining the two would take two Python workers per task, and twice the memory.
+    """
+    vocabulary = Vocabulary.load(documents.sparkSession, ranks_path, RankedTokenizer(pattern))
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        packed, offsets = arrays.flat_bytes(batch["token_ids"])
-        data, token_offsets = _token_bytes(packed.view(TOKEN_ID), vocabulary)
-        decoded = arrays.binary_column(data, token_offsets[offsets // TOKEN_ID.itemsize])
-        texts, pending = [], []
-        for content in decoded.to_pylist():
-            text, consumed = codecs.utf_8_decode(content, "replace", False)
-            texts.append(text)
-            pending.append(content[consumed:])
-        return {"decoded_bytes": decoded, "decoded_text": texts, "pending_bytes": pending}
-
-    schema = "decoded_bytes binary, decoded_text string, pending_bytes binary"
-    needed = encoded.select(columns(dict.fromkeys([*keep, "token_ids"])))
-    return map_slices(needed, compute, schema, keep)
+        token_ids = arrays.binary_column(*vocabulary.encode(batch["text"]))
+        return {"token_ids": token_ids, **_decode(token_ids, vocabulary)}
+
+    texts = documents.select(columns(dict.fromkeys([*keep, "text"])))
+    return map_slices(texts, compute, f"token_ids binary, {_DECODED}", keep, TOKENIZER_SLICE_BYTES)
+
+
+def _decode(token_ids: pa.Array, vocabulary: Vocabulary) -> Columns:
+    packed, offsets = arrays.flat_bytes(token_ids)
+    data, token_offsets = _token_bytes(packed.view(TOKEN_ID), vocabulary)
+    decoded = arrays.binary_column(data, token_offsets[offsets // TOKEN_ID.itemsize])
+    texts, pending = [], []
+    for content in decoded.to_pylist():
+        text, consumed = codecs.utf_8_decode(content, "replace", False)
+        texts.append(text)
+        pending.append(content[consumed:])
+    return {"decoded_bytes": decoded, "decoded_text": texts, "pending_bytes": pending}
 
 
 def _spelled_ranks(content: bytes) -> dict[str, int]:

@@ -74,12 +74,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the result."""
     documents, ranks = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS)
-    encoded = byte_bpe.encode(documents, ranks, with_offsets=False).withColumns(
-        {"n_tokens": token_count("token_ids"), "ids_sha256": F.sha2("token_ids", 256)}
+    return byte_bpe.round_trip(documents, ranks).select(
+        "doc_id",
+        token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
-    digests = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = byte_bpe.decode(encoded, ranks, keep=digests)
-    return decoded.select(*digests, F.sha2("decoded_bytes", 256).alias("decoded_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
