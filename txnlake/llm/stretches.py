@@ -88,45 +88,24 @@ def shard_of_anchor(shard_count: int) -> Column:
 def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered:
     """Find the stretches of ``documents`` (``doc_id``, ``text``; unique ids) that may repeat."""
     texts, variants, window_count, copies = _whole_texts(documents), [], 0, []
+    held = F.when(~F.col("crowded"), F.col("stop") - F.col("start") - windows.length + 1)
     for anchor_length in windows.anchor_lengths():
-        stretches = _shared_stretches(texts, windows, anchor_length, scratch)
-        distinct = scratch.store(
-            stretches.groupBy("anchor", "periodic", "text")
-            .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"))
-            .select("anchor", "periodic", "first.*", "text", "n")
-        )
-        copies.append(
-            stretches.select("doc_id", "start", "stop")
-            .join(distinct.select("doc_id", "start", "n"), ["doc_id", "start"], "left")
-            .where("n IS NULL OR n > 1")
-            .select("doc_id", "start", "stop", F.col("n").isNotNull().alias("is_first"))
-        )
-
-        # Stretches around a whole window repeat one unit, so they differ in length only and are
-        # few.
+        # Stretches around a whole window repeat one unit: they differ in length only and are few.
         limit = windows.max_variants if anchor_length < windows.length else math.inf
-        held = F.col("stop") - F.col("start") - windows.length + 1
-        contested, sizes = scratch.store_measured(
-            distinct.groupBy("anchor")
-            .agg(_recurs(), F.sum(held).alias("windows"), (F.count("*") > limit).alias("crowded"))
-            .where("recurs"),
-            F.count("*").alias("anchors"),
-            F.count_if("crowded").alias("crowded"),
-            F.zeroifnull(F.sum(F.when(~F.col("crowded"), F.col("windows")))).alias("windows"),
-        )
-        sized = lookup(
-            distinct,
-            contested,
-            ["anchor"],
-            "inner",
-            table_rows=sizes["anchors"],
-            spread_by=["doc_id", "start"],
-        )
-        variants.append(sized.where("NOT crowded").select(stretches.columns))
+        with Scratch(documents.sparkSession) as own:
+            stretches = own.store(_shared_stretches(texts, windows, anchor_length, own))
+            distinct = own.store(_distinct(stretches))
+            copies.append(scratch.store(_copies(stretches, distinct)))
+            contested, sizes = scratch.store_measured(
+                _contested(distinct, limit, own),
+                F.count_if("crowded").alias("crowded"),
+                F.zeroifnull(F.sum(held)).alias("windows"),
+            )
+        variants.append(contested.where("NOT crowded").drop("crowded"))
         window_count += sizes["windows"]
         if not sizes["crowded"]:
             break
-        texts = scratch.store(sized.where("crowded").select("doc_id", "start", "text"))
+        texts = contested.where("crowded").select("doc_id", "start", "text")
     return Gathered(stack(variants), window_count, stack(copies))
 
 
@@ -192,24 +171,44 @@ def _shared_stretches(
 
     with Scratch(texts.sparkSession) as own:
         located, located_count = own.store_counted(map_slices(texts, locate, _LOCATION_SCHEMA))
-        shared, shared_count = own.store_counted(
-            located.groupBy("anchor").agg(_recurs()).where("recurs").select("anchor")
-        )
-        wanted = own.store(
-            lookup(
-                located,
-                shared,
-                ["anchor"],
-                "inner",
-                table_rows=shared_count,
-                hot=HotKeys.find(located, ["anchor"], located_count),
-                spread_by=["doc_id", "first"],
-            )
+        shared = own.store(located.groupBy("anchor").agg(_recurs()).where("recurs").drop("recurs"))
+        hot = HotKeys.find(located, ["anchor"], located_count)
+        wanted = scratch.store(
+            lookup(located, shared, ["anchor"], "inner", hot=hot, spread_by=["doc_id", "first"])
             .groupBy("doc_id", "start")
             .agg(F.collect_list(F.struct("first", "windows", "anchor", "periodic")).alias("wanted"))
         )
-        chosen = texts.join(wanted, ["doc_id", "start"])
-        return scratch.store(map_slices(chosen, cut_out, _STRETCH_SCHEMA))
+    return map_slices(texts.join(wanted, ["doc_id", "start"]), cut_out, _STRETCH_SCHEMA)
+
+
+def _distinct(stretches: DataFrame) -> DataFrame:
+    """The earliest of each set of identical stretches, with their number ``n``."""
+    return (
+        stretches.groupBy("anchor", "periodic", "text")
+        .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"))
+        .select("anchor", "periodic", "first.*", "text", "n")
+    )
+
+
+def _copies(stretches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """All but the stretches that occur once. The join is by place, so no text is hot in it."""
+    return (
+        stretches.select("doc_id", "start", "stop")
+        .join(distinct.select("doc_id", "start", "n"), ["doc_id", "start"], "left")
+        .where("n IS NULL OR n > 1")
+        .select("doc_id", "start", "stop", F.col("n").isNotNull().alias("is_first"))
+    )
+
+
+def _contested(distinct: DataFrame, max_variants: float, scratch: Scratch) -> DataFrame:
+    """The distinct stretches whose anchor still recurs among them, and if it is ``crowded``."""
+    anchors = scratch.store(
+        distinct.groupBy("anchor")
+        .agg(_recurs(), (F.count("*") > max_variants).alias("crowded"))
+        .where("recurs")
+    )
+    contested = lookup(distinct, anchors, ["anchor"], "inner", spread_by=["doc_id", "start"])
+    return contested.select("anchor", "doc_id", "start", "stop", "text", "crowded")
 
 
 def _locate(texts: pa.Array, windows: Windows, anchor_length: int) -> _Located:

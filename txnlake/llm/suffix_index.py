@@ -60,18 +60,15 @@ def remove_repeated_bytes(
     """
     documents = one_row_per_id(documents, "doc_id", ["text", *keep])
     with Scratch(documents.sparkSession) as scratch:
-        with Scratch(documents.sparkSession) as gathering:
-            gathered = stretches.gather(documents, windows, gathering)
-            variants = scratch.store(gathered.variants.select("anchor", *_STRETCH_FIELDS))
-            copies = scratch.store(gathered.copies.drop("is_first"))
+        gathered = stretches.gather(documents, windows, scratch)
         shards = gathered.shard_count(suffixes_per_shard)
         index = SuffixIndex(documents.sparkSession, scratch.new_path(), shards, windows)
         batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) + 1
         matches = [
-            index.add_stretches(number, variants.where(batch == number))
+            index.add_stretches(number, gathered.variants.where(batch == number))
             for number in range(1, batches + 1)
         ]
-        spans = materialize(stack([copies, *matches]))
+        spans = materialize(stack([gathered.copies.drop("is_first"), *matches]))
     cut = cut_spans(documents, spans, Bytes, keep, whole_characters)
     return cut.withColumnRenamed("n_units", "n_bytes")
 
@@ -157,10 +154,20 @@ class SuffixArray:
 
     @classmethod
     def build(cls, texts: pa.RecordBatch, window: int) -> "SuffixArray":
-        offsets = Bytes(texts["text"]).offsets
-        unsorted = cls(texts, arrays.ranges(offsets[:-1], np.diff(offsets) - window + 1), window)
+        unsorted = cls(texts, _window_starts(texts, window), window)
         return cls(texts, unsorted.suffixes[np.argsort(unsorted.heads, kind="stable")], window)
 
+    @classmethod
+    def unpack(cls, texts: pa.RecordBatch, packed: bytes, window: int) -> "SuffixArray":
+        starts = _window_starts(texts, window)
+        return cls(texts, starts[np.frombuffer(packed, _narrowest_type(len(starts)))], window)
+
+    def pack(self) -> bytes:
+        """The suffixes by their number in the text, which mostly takes two bytes each."""
+        earlier_stretches = arrays.owners(self.text.offsets)[self.suffixes]
+        numbers = self.suffixes - (self.window - 1) * earlier_stretches
+        return numbers.astype(_narrowest_type(len(numbers))).tobytes()
+
     @functools.cached_property
     def text(self) -> Bytes:
         return Bytes(self.stretches["text"])
@@ -202,6 +209,15 @@ class SuffixArray:
         return pa.record_batch(found)
 
 
+def _window_starts(texts: pa.RecordBatch, window: int) -> np.ndarray:
+    offsets = Bytes(texts["text"]).offsets
+    return arrays.ranges(offsets[:-1], np.diff(offsets) - window + 1)
+
+
+def _narrowest_type(count: int) -> np.dtype:
+    return np.min_scalar_type(count).newbyteorder("<")
+
+
 def _extend_shard(new: pa.RecordBatch, levels: pa.RecordBatch, number: int, window: int) -> Columns:
     """Index one shard of batch ``number``: its new level, and the matches that came to light."""
     texts = pa.record_batch(new.select(_STRETCH_FIELDS).columns, _STRETCH_FIELDS)
@@ -209,11 +225,8 @@ def _extend_shard(new: pa.RecordBatch, levels: pa.RecordBatch, number: int, wind
     matched_ranks, matches = [added.inner_matches()], []
     staying = live_levels(number)
     for row in np.argsort(-levels["batch"].to_numpy()):
-        level = SuffixArray(
-            pa.record_batch(levels["stretches"][row].values.flatten(), _STRETCH_FIELDS),
-            np.frombuffer(levels["suffixes"][row].as_buffer(), "<i4"),
-            window,
-        )
+        indexed = pa.record_batch(levels["stretches"][row].values.flatten(), _STRETCH_FIELDS)
+        level = SuffixArray.unpack(indexed, levels["suffixes"][row].as_py(), window)
         own_ranks, level_ranks = added.scan(level)
         matched_ranks.append(own_ranks)
         matches.append(level.spans(level_ranks))
@@ -228,6 +241,6 @@ def _extend_shard(new: pa.RecordBatch, levels: pa.RecordBatch, number: int, wind
         "shard": (new if len(new) else levels)["shard"][:1],
         "batch": [number],
         "stretches": as_one_list(merged.stretches),
-        "suffixes": [merged.suffixes.astype("<i4").tobytes()],
+        "suffixes": [merged.pack()],
         "matches": as_one_list(pa.concat_batches(matches)),
     }
