@@ -172,6 +172,20 @@ def test_a_stored_index_takes_later_batches_and_merges_its_levels(spark, at):
         SuffixIndex(spark, at("index"), 4, windows)
 
 
+def test_a_stored_index_cuts_an_anchor_again_once_later_batches_crowd_it(spark, at):
+    texts = [f"{prose(n, 12)} {prose(0, 7)} {prose(100 + n % 5, 5)} {n}" for n in range(1, 13)]
+    rows, windows = documents(spark, texts), Windows(Bytes, 60, 16, max_variants=4)
+    index = SuffixIndex(spark, at("index"), 1, windows)
+    spans = [index.add_documents(n + 1, rows.where(f"doc_id DIV 4 = {n}")) for n in range(3)]
+    found = cut_spans(rows, stack(spans), Bytes).withColumnRenamed("n_units", "n_bytes")
+    assert in_order(found) == list(without_repeated_bytes(texts, 60))
+
+    levels = spark.read.parquet(at("index/through_batch_2"), at("index/through_batch_3"))
+    per_anchor = levels.select(F.inline("stretches")).groupBy("anchor").count()
+    assert max(values(per_anchor, "count")) <= 4
+    assert spark.read.parquet(at("index/crowded_by_batch_2")).count() > 0
+
+
 def test_stripped_text_holds_whole_characters_and_other_columns_stay(spark):
     # The pairs "é"/"ĩ" end in the same byte, and "é"/"è" start with the same.
     shared = prose(1, 100)

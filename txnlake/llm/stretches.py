@@ -11,6 +11,7 @@ stretches, such as one from a footer line, has these cut again around longer anc
 around whole windows, so that no anchor brings an unbounded amount of text to one task.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from txnlake.operators.skew import HotKeys, lookup
 from txnlake.operators.unions import stack
 from txnlake.sources.scratch import Scratch
 
+CROWDED_SCHEMA = "anchor long, cut boolean"
 _STRETCH_SCHEMA = "anchor long, periodic boolean, doc_id long, start long, stop long, text binary"
 _LOCATION_SCHEMA = "doc_id long, start long, first int, windows int, anchor long, periodic boolean"
 
@@ -59,6 +61,10 @@ class Windows:
             slack //= _REFINEMENT
             yield self.length - slack
 
+    def variant_limit(self, anchor_length: int) -> float:
+        """Stretches around a whole window repeat one unit, so they are few without any limit."""
+        return self.max_variants if anchor_length < self.length else math.inf
+
     def counts(self, offsets: np.ndarray) -> np.ndarray:
         """How many windows each text has."""
         return np.maximum(np.diff(offsets) - self.length + 1, 0)
@@ -81,6 +87,17 @@ class Gathered(NamedTuple):
         return max(1, math.ceil(self.window_count / windows_per_shard))
 
 
+class Increment(NamedTuple):
+    """What a batch adds to a growing index, and the anchors that it has made ``crowded``.
+
+    The ``tier`` of each of the ``variants`` says how often its text has been cut again.
+    """
+
+    variants: DataFrame
+    copies: DataFrame
+    crowded: DataFrame
+
+
 def shard_of_anchor(shard_count: int) -> Column:
     return F.pmod(F.xxhash64("anchor"), F.lit(shard_count))
 
@@ -90,14 +107,12 @@ def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered
     texts, variants, window_count, copies = _whole_texts(documents), [], 0, []
     held = F.when(~F.col("crowded"), F.col("stop") - F.col("start") - windows.length + 1)
     for anchor_length in windows.anchor_lengths():
-        # Stretches around a whole window repeat one unit: they differ in length only and are few.
-        limit = windows.max_variants if anchor_length < windows.length else math.inf
         with Scratch(documents.sparkSession) as own:
             stretches = own.store(_shared_stretches(texts, windows, anchor_length, own))
             distinct = own.store(_distinct(stretches))
             copies.append(scratch.store(_copies(stretches, distinct)))
             contested, sizes = scratch.store_measured(
-                _contested(distinct, limit, own),
+                _contested(distinct, windows.variant_limit(anchor_length), own),
                 F.count_if("crowded").alias("crowded"),
                 F.zeroifnull(F.sum(held)).alias("windows"),
             )
@@ -109,13 +124,36 @@ def gather(documents: DataFrame, windows: Windows, scratch: Scratch) -> Gathered
     return Gathered(stack(variants), window_count, stack(copies))
 
 
-def all_stretches(documents: DataFrame, windows: Windows) -> DataFrame:
-    """Every stretch of ``documents``, for an index that later documents will be compared with."""
+def gather_increment(
+    documents: DataFrame, windows: Windows, indexed: DataFrame, crowded: DataFrame, scratch: Scratch
+) -> Increment:
+    """Like :func:`gather`, for an index that holds stretches already and will get more.
 
-    def compute(batch: pa.RecordBatch) -> Columns:
-        return _cut_out(batch, _locate(batch["text"], windows, windows.anchor_length), windows)
-
-    return map_slices(_whole_texts(documents), compute, _STRETCH_SCHEMA)
+    Later documents may repeat anything, so no text is left out. Anchors that earlier batches have
+    made ``crowded`` stay so, and one that becomes so now has its ``indexed`` stretches cut again.
+    """
+    texts, variants, copies, additions = _whole_texts(documents), [], [], []
+    find = functools.partial(lookup, on=["anchor"], spread_by=["doc_id", "start"])
+    for tier, anchor_length in enumerate(windows.anchor_lengths()):
+        stretches = scratch.store(_all_stretches(texts, windows, anchor_length))
+        distinct = scratch.store(_distinct(stretches))
+        copies.append(_copies(stretches, distinct))
+        newly_crowded = scratch.store(
+            stack([distinct.select("anchor", "n"), indexed.select("anchor"), crowded])
+            .groupBy("anchor")
+            .agg(F.count("*").alias("variants"), F.max("n").alias("n"), F.max("cut").alias("cut"))
+            .where(F.col("variants") > windows.variant_limit(anchor_length))
+            .where("n IS NOT NULL AND cut IS NULL")
+            .select("anchor", F.lit(True).alias("cut"))
+        )
+        additions.append(newly_crowded)
+        marked = find(distinct, stack([crowded, *additions]))
+        variants.append(marked.where("cut IS NULL").withColumn("tier", F.lit(tier)))
+        to_cut = stack([marked.where("cut"), find(indexed, newly_crowded, how="inner")])
+        texts, text_count = scratch.store_counted(to_cut.select("doc_id", "start", "text"))
+        if not text_count:
+            break
+    return Increment(stack(variants), stack(copies), stack(additions))
 
 
 def spans_under(
@@ -154,6 +192,13 @@ def _whole_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "0L AS start", "text")
 
 
+def _all_stretches(texts: DataFrame, windows: Windows, anchor_length: int) -> DataFrame:
+    def cut_out(batch: pa.RecordBatch) -> Columns:
+        return _cut_out(batch, _locate(batch["text"], windows, anchor_length), windows)
+
+    return map_slices(texts, cut_out, _STRETCH_SCHEMA)
+
+
 def _shared_stretches(
     texts: DataFrame, windows: Windows, anchor_length: int, scratch: Scratch
 ) -> DataFrame:

@@ -10,7 +10,7 @@ always fall into the same shard, so each task works on a few small suffix arrays
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +31,11 @@ from txnlake.sources.scratch import Scratch, materialize, write_once
 LONG_STRINGS = Windows(Bytes, length=400, anchor_length=64, max_variants=128)
 SUFFIXES_PER_SHARD = 32_768
 
-_STRETCH_FIELDS = ["doc_id", "start", "text"]
+_STRETCH_FIELDS = ["anchor", "doc_id", "start", "text"]
 _LEVEL_SCHEMA = (
-    "shard long, batch long, stretches array<struct<doc_id: long, start: long, text: binary>>,"
-    " suffixes binary, matches array<struct<doc_id: long, start: long, stop: long>>"
+    "shard long, batch long, suffixes binary,"
+    " stretches array<struct<anchor: long, doc_id: long, start: long, text: binary>>,"
+    " matches array<struct<doc_id: long, start: long, stop: long>>"
 )
 
 
@@ -63,9 +64,10 @@ def remove_repeated_bytes(
         gathered = stretches.gather(documents, windows, scratch)
         shards = gathered.shard_count(suffixes_per_shard)
         index = SuffixIndex(documents.sparkSession, scratch.new_path(), shards, windows)
+        variants = gathered.variants.withColumn("tier", F.lit(0))
         batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) + 1
         matches = [
-            index.add_stretches(number, gathered.variants.where(batch == number))
+            index.add_stretches(number, variants.where(batch == number))
             for number in range(1, batches + 1)
         ]
         spans = materialize(stack([gathered.copies.drop("is_first"), *matches]))
@@ -111,24 +113,40 @@ class SuffixIndex:
         Returns the spans (``doc_id``, ``start``, ``stop``), in this batch or earlier ones, that it
         shows to be repeats. Adding a batch again changes nothing and returns the same spans.
         """
+        self._require_next(number)
         documents = one_row_per_id(documents, "doc_id", ["text"])
-        return self.add_stretches(number, stretches.all_stretches(documents, self._windows))
+        indexed = self._read_levels(live_levels(number - 1)).select(F.inline("stretches"))
+        crowded = self._read(map(_crowded_name, range(1, number)), stretches.CROWDED_SCHEMA)
+        with Scratch(self._spark) as scratch:
+            new = stretches.gather_increment(documents, self._windows, indexed, crowded, scratch)
+            write_once(new.crowded, self._folder, _crowded_name(number))
+            matches = self.add_stretches(number, new.variants)
+            return materialize(matches.unionByName(new.copies.drop("is_first")))
 
     def add_stretches(self, number: int, new: DataFrame) -> DataFrame:
-        """Like :meth:`add_documents`, for stretches that are cut out already."""
-        if number < 1 or number > 1 and not self._folder.exists(_level_name(number - 1)):
-            raise ValueError(f"Batch {number} does not follow the last one in {self._folder.path}")
-        shard = stretches.shard_of_anchor(self._shards).alias("shard")
-        sharded = new.select(shard, *_STRETCH_FIELDS)
-        existing = self._read(live_levels(number - 1)).drop("matches")
+        """Like :meth:`add_documents`, for stretches that are cut out already.
+
+        Each ``tier`` has shards of its own, so text that is indexed again never matches itself.
+        """
+        self._require_next(number)
+        shard = F.col("tier").cast("long") * self._shards + stretches.shard_of_anchor(self._shards)
+        sharded = new.select(shard.alias("shard"), *_STRETCH_FIELDS)
+        existing = self._read_levels(live_levels(number - 1)).drop("matches")
         extend = functools.partial(_extend_shard, number=number, window=self._windows.length)
         level = map_cogroups(sharded, existing, "shard", extend, _LEVEL_SCHEMA)
         write_once(level, self._folder, _level_name(number))
-        return self._read([number]).select(F.inline("matches"))
+        return self._read_levels([number]).select(F.inline("matches"))
+
+    def _require_next(self, number: int) -> None:
+        if number < 1 or (number > 1 and not self._folder.exists(_level_name(number - 1))):
+            raise ValueError(f"Batch {number} does not follow the last one in {self._folder.path}")
+
+    def _read_levels(self, numbers: Iterable[int]) -> DataFrame:
+        return self._read(map(_level_name, numbers), _LEVEL_SCHEMA)
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        paths = (f"{self._folder.path}/{_level_name(number)}" for number in numbers)
-        return self._spark.read.schema(_LEVEL_SCHEMA).parquet(*paths)
+    def _read(self, names: Iterable[str], schema: str) -> DataFrame:
+        paths = (f"{self._folder.path}/{name}" for name in names)
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 def live_levels(batch_count: int) -> list[int]:
@@ -144,6 +162,10 @@ def _level_name(number: int) -> str:
     return f"through_batch_{number}"
 
 
+def _crowded_name(number: int) -> str:
+    return f"crowded_by_batch_{number}"
+
+
 @dataclass(frozen=True)
 class SuffixArray:
     """The suffixes of concatenated stretches that hold a whole window, sorted by that window."""
