@@ -134,24 +134,27 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
 
 
 def _with_best_rule(addresses: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add each address's ``rule`` and ``verdict``, by an equi-join on the domains of its host."""
+    """Add each address's ``rule`` and ``verdict``, by an equi-join on the domains of its host.
+
+    A domain with more labels than any rule's fits none, so a host of any length yields only a few.
+    """
     as_url = F.concat(F.lit("://"), "rule")
-    known, rule_count = scratch.store_counted(
+    known, sizes = scratch.store_measured(
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host_of(as_url) != "")).select(
             host_of(as_url).alias("domain"), path_of(as_url).alias("prefix"), "rule", "verdict"
-        )
+        ),
+        F.count("*").alias("rules"),
+        F.coalesce(F.max(_label_count("domain")), F.lit(1)).alias("labels"),
     )
     url = F.concat(F.lit("://"), "address")
-    domains = F.transform(
-        "labels", lambda _, place: F.array_join(F.slice("labels", place + 1, F.size("labels")), ".")
+    depths = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(sizes["labels"])))
+    domains = (
+        addresses.withColumns({"host": host_of(url), "path": path_of(url)})
+        .withColumn("depth", F.explode(depths))
+        .withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
     )
-    parsed = addresses.withColumns({"labels": F.split(host_of(url), r"\."), "path": path_of(url)})
     candidates = lookup(
-        parsed.select("address", "alias_group", "path", F.explode(domains).alias("domain")),
-        known,
-        ["domain"],
-        table_rows=rule_count,
-        spread_by=["address"],
+        domains, known, ["domain"], table_rows=sizes["rules"], spread_by=["address"]
     )
     rank = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     return (
@@ -165,6 +168,10 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, group), F.lit(""))
 
 
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
