@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from txnlake.functions.names import absent, columns
+from txnlake.functions.names import absent, column, columns
 from txnlake.operators.skew import broadcast_if_small
 from txnlake.sources.scratch import materialize
 
@@ -13,8 +14,9 @@ from txnlake.sources.scratch import materialize
 def one_row_per_id(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """The columns ``key`` and ``content``, with each id once.
 
-    Rows without an id are left out. Of rows that share one, that with the greatest content counts.
-    Only the ids are shuffled to find them, so a table with unique ids is returned as a plain scan.
+    Rows without an id are left out. Of rows that share one, that with the greatest content counts;
+    a column that Spark cannot order, such as a map, is compared as JSON. Only the ids are shuffled
+    to find such rows, so a table with unique ids is returned as a plain scan.
     """
     content = [name for name in dict.fromkeys(content) if name != key]
     named = rows.select(key, *columns(content)).where(F.col(key).isNotNull())
@@ -23,10 +25,11 @@ def one_row_per_id(rows: DataFrame, key: str, content: Sequence[str]) -> DataFra
     if not repeated_count:
         return named
     repeated = broadcast_if_small(materialize(repeated), repeated_count)
+    order = F.struct(*map(_sort_key, named.schema.fields[1:]))
     greatest = (
         named.join(repeated, key, "left_semi")
         .groupBy(key)
-        .agg(F.max(F.struct(*columns(content))).alias("greatest"))
+        .agg(F.max_by(F.struct(*columns(content)), order).alias("greatest"))
         .select(key, "greatest.*")
     )
     return named.join(repeated, key, "left_anti").unionByName(materialize(greatest))
@@ -42,3 +45,15 @@ def unfold_other_columns(folded: DataFrame, names: Sequence[str]) -> DataFrame:
     """Undo :func:`fold_other_columns`, giving the columns ``names`` in their order."""
     others = {name: F.col("others")[name] for name in absent(names, ["text"])}
     return folded.select(*(others.get(name, F.col("text")).alias(name) for name in names))
+
+
+def _sort_key(field: StructField) -> Column:
+    return column(field.name) if _has_order(field.dataType) else F.to_json(column(field.name))
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
