@@ -60,11 +60,24 @@ def test_chunks_give_the_ids_of_whole_texts_even_when_few_are_remembered(
     words = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
     whole = [words.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoded_in_chunks(words, texts) == whole
+    assert ChunkEncoder(ranked).cuts_texts and ChunkEncoder(words).cuts_texts
 
 
-def test_a_tokenizer_that_merges_across_spaces_is_refused():
-    with pytest.raises(ValueError, match="across white space"):
-        ChunkEncoder(Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])))
+@pytest.mark.parametrize("letter", "az")
+def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts(letter):
+    tokenizer = Tokenizer(models.BPE({letter: 0, " ": 1, f"{letter} ": 2}, [(letter, " ")]))
+    texts = [f"{letter} {letter}", None, "", f" {letter}  "]
+    assert encoded_in_chunks(tokenizer, texts) == [[2, 0], [], [], [1, 2, 1]]
+
+
+def test_a_pattern_that_joins_line_breaks_to_symbols_matches_tiktoken():
+    pattern = r" ?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s*[\r\n]+|\s+(?!\S)|\s+"
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"!\n": 256}
+    content = b"\n".join(b"%s %d" % (base64.b64encode(token), ranks[token]) for token in ranks)
+    known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = ["Stop!\nGo", *random_texts(1000)]
+    found = encoded_in_chunks(byte_bpe.RankedTokenizer(pattern)(content), texts)
+    assert 256 in found[0] and found == list(map(known.encode_ordinary, texts))
 
 
 def test_the_query_matches_tiktoken(spark, small_dir, expected):

@@ -1,12 +1,14 @@
 """Encoding many texts with the ``tokenizers`` library, without encoding a common word twice.
 
-The tokenizers used here never merge across the start of a run of white space. So texts are cut
-there into chunks, and the library encodes only chunks that the worker has not seen lately. Token
-ids travel as ``binary``: little-endian unsigned 32-bit integers, as training jobs read them.
+Many tokenizers never merge across the start of a run of white space. For these, texts are cut there
+into chunks, and the library encodes only chunks that the worker has not seen lately. Any other is
+given whole texts. Token ids travel as ``binary``: little-endian unsigned 32-bit integers, as
+training jobs read them.
 """
 
 import functools
 import itertools
+import operator
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -33,7 +35,7 @@ _CHUNKS_PER_GENERATION = 300_000
 _LONGEST_REMEMBERED_CHUNK = 64
 _CHUNKS_PER_CALL = 10_000
 
-# Encoded whole and in chunks, to refuse a tokenizer for which that makes a difference.
+# Encoded whole and in chunks, to learn whether that makes a difference to a tokenizer.
 _PROBE = "It's  a test:\n\n 1,234.5 \tcafés,\r\nand  (more) of the\nsame.\n"
 
 
@@ -90,13 +92,11 @@ class ChunkEncoder:
         self._tokenizer = tokenizer
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
-            raise ValueError("This tokenizer merges across white space, so texts cannot be chunked")
+        self.cuts_texts = _splits_at_white_space(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text = Bytes(texts)
-        cuts = _chunk_bounds(text)
+        cuts = _chunk_bounds(text) if self.cuts_texts else np.unique(text.offsets)
         numbers, distinct = arrays.encode_distinct(arrays.binary_column(text.values, cuts))
         packed = self._packed_ids(distinct.to_numpy(zero_copy_only=False).tolist())
         data, offsets = arrays.flat_bytes(pa.array(packed, pa.large_binary()).take(numbers))
@@ -127,6 +127,22 @@ class ChunkEncoder:
         return packed.to_numpy(zero_copy_only=False)
 
 
+def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether the probe gives the same words, with the same ids, when it is cut into chunks first.
+
+    Equal ids alone would prove little: the vocabulary may just lack the probe's merges.
+    """
+
+    def words(text: str) -> list[list[int]]:
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        by_word = itertools.groupby(zip(encoding.word_ids, encoding.ids), operator.itemgetter(0))
+        return [[token for _, token in word] for _, word in by_word]
+
+    probe = Bytes(pa.array([_PROBE]))
+    chunks = arrays.binary_column(probe.values, _chunk_bounds(probe)).to_pylist()
+    return words(_PROBE) == [word for chunk in chunks for word in words(chunk.decode())]
+
+
 def _chunk_bounds(text: Bytes) -> np.ndarray:
     """The bounds of texts, and every place where ASCII white space follows anything else.
 
