@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
-from tests.support import values
+from tests.support import data_files, values
 from txnlake.llm import queries
 from txnlake.llm.token_rollup import TokenRollup, count_tokens, deleted, inserted, revised
 from txnlake.llm.tokenizing import tokenizer_file
@@ -56,6 +56,30 @@ def test_a_failed_commit_leaves_no_trace_and_can_be_repeated(spark, at):
     assert totals(rollup) == [("web", "en", "v1", 1, 3)]
 
 
+def test_consolidated_batches_count_once_and_are_not_opened_again(spark, at):
+    rollup, page = TokenRollup(spark, at("totals")), counts(spark, ("web", "en", "v1", 3))
+    rollup.consolidate()
+    rollup.commit(inserted(page.union(page)), 2)
+    rollup.consolidate()
+    # The batch's files are deliberately corrupted for the test, so that reading them would fail.
+    for file in data_files(at("totals/batch_id=2")):
+        file.write_bytes(b"unreadable")
+    assert not rollup.commit(inserted(page), 2) and rollup.commit(deleted(page), 1)
+    for _ in range(3):
+        assert totals(TokenRollup(spark, at("totals"))) == [("web", "en", "v1", 1, 3)]
+        rollup.consolidate()
+
+
+def test_a_stream_that_delivers_a_micro_batch_again_counts_it_once(spark, at):
+    counts(spark, ("web", "en", "v1", 3), ("web", "en", "v1", 4)).write.parquet(at("counts"))
+    rollup = TokenRollup(spark, at("totals"))
+    for checkpoint in ("first", "second"):
+        deltas = inserted(spark.readStream.schema(SCHEMA).parquet(at("counts")))
+        writer = deltas.writeStream.foreachBatch(rollup.commit).trigger(availableNow=True)
+        writer.start(checkpointLocation=at(checkpoint)).awaitTermination()
+        assert totals(rollup) == [("web", "en", "v1", 2, 7)]
+
+
 def test_a_batch_id_cannot_name_another_folder(spark, at):
     with pytest.raises(ValueError, match="batch id"):
         TokenRollup(spark, at("totals")).commit(inserted(counts(spark)), "../other")

@@ -16,6 +16,7 @@ from txnlake.llm.tasks import Columns, map_slices
 from txnlake.llm.tokenizing import TOKENIZER_SLICE_BYTES, Vocabulary
 from txnlake.sources.files import Folder
 from txnlake.sources.scratch import write_once
+from txnlake.sources.tables import Table
 
 KEYS = ("source", "lang", "tokenizer_version")
 
@@ -80,7 +81,26 @@ class TokenRollup:
 
         A total is negative if more was deleted than inserted, which shows a batch to be missing.
         """
-        paths = [self._folder.path] if self.batch_ids() else []
+        return self._brought_up_to(self._balance(), self.batch_ids())
+
+    def consolidate(self) -> None:
+        """Add the new batches to a stored balance, so that :meth:`totals` opens only later ones.
+
+        The totals stay the same, and commits may go on meanwhile. One job at a time may do this,
+        and a DataFrame of totals from before it must be read anew.
+        """
+        balance, batch_ids = self._balance(), self.batch_ids()
+        balance.replace(self._brought_up_to(balance, batch_ids), notes={"batch_ids": batch_ids})
+
+    def _balance(self) -> Table:
+        return Table(self._spark, f"{self._folder.path}/_consolidated/balance")
+
+    def _brought_up_to(self, balance: Table, batch_ids: list[str]) -> DataFrame:
+        """The ``balance`` plus those of the batches that it does not hold yet."""
+        held = set(balance.notes.get("batch_ids", ()))
+        paths = [f"{self._folder.path}/batch_id={own}" for own in batch_ids if own not in held]
+        if held:
+            paths.append(balance.path)
         return _summed(self._spark.read.schema(_TOTALS_SCHEMA).parquet(*paths))
 
 
