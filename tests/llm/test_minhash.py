@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import values
-from txnlake.llm import queries
+from txnlake.llm import minhash, queries, tiles
 from txnlake.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
 
@@ -63,6 +63,22 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, at_any_size):
     assert in_order(found) == by_comparing_all_pairs(texts, 5)
 
 
+def test_a_crowd_around_one_passage_is_thinned_out_without_losing_a_link(spark, monkeypatch):
+    passage, dealt = prose(1, 100), []
+    texts = [f"{passage} {prose(seed, 40 - seed % 38)}" for seed in range(380, 980)]
+    texts += [with_changes(text, seed, 1) for seed, text in enumerate(texts[:8])]
+
+    def counting(*arguments):
+        rows = tiles.deal_into_tiles(*arguments)
+        dealt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(minhash, "deal_into_tiles", counting)
+    found = near_duplicates(documents(spark, texts), MinHash(block_documents=16))
+    assert in_order(found) == by_comparing_all_pairs(texts, 5)
+    assert sum(dealt[1:]) < 5 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]

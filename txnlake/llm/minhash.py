@@ -5,9 +5,11 @@ share a band are candidates. Counting the equal bits of two signatures estimates
 and only pairs that may reach the threshold have their texts fetched and their full sets compared.
 
 Large groups cost linear time. Documents with equal sets are represented by one. Then every bucket's
-members are compared with its first member only, which connects groups of near copies. Last,
-whatever lies outside its bucket's largest component is compared with the whole bucket, so that no
-candidate pair that could join two components goes unexamined.
+members are compared with its first member only, which connects groups of near copies. A bucket that
+is still crowded, as a common passage makes it, sheds the members that provably have too much text
+of their own, and the others are compared with its most typical member. Last, whatever lies outside
+its bucket's largest component is compared with the whole bucket, so that no candidate pair that
+could join two components goes unexamined.
 """
 
 import functools
@@ -147,9 +149,14 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
         )
         link = functools.partial(_connect, documents=documents, method=method, scratch=scratch)
         ungrouped = candidates.withColumn("groups", F.slice("groups", 1, 0))
-        stars = link(_around_first_members(members), ungrouped)
-        buckets = _relabel(members, stars).withColumnRenamed("bucket", "group").drop("first")
-        rest = link(outside_largest_component(buckets, "doc_id", scratch), candidates)
+        merges = [link(_around_first_members(members), ungrouped)]
+        unsettled = _unsettled(members.withColumnRenamed("bucket", "group"), merges[-1], scratch)
+        if split := _split_off_crowds(unsettled, method, scratch):
+            crowds, others = split
+            viable = _viable_members(crowds, documents, method, scratch)
+            merges.append(link(_around_first_members(viable), ungrouped))
+            unsettled = _unsettled(others.unionByName(viable.drop("first")), merges[-1], scratch)
+        merges.append(link(unsettled, candidates))
 
         sets = sketches.select("doc_id", "n_shingles", "set_key")
         firsts = distinct.select("set_key", F.col("doc_id").alias("first"))
@@ -157,7 +164,7 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
             sets, firsts, ["set_key"], table_rows=distinct_count, spread_by=["doc_id"]
         ).withColumn("component", F.coalesce("first", "doc_id"))
         return materialize(
-            _relabel(_relabel(labelled, stars), rest).select(
+            functools.reduce(_relabel, merges, labelled).select(
                 "doc_id",
                 "n_shingles",
                 F.col("component").alias("component_id"),
@@ -224,6 +231,79 @@ def _relabel(rows: DataFrame, components: Counted) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+def _unsettled(members: DataFrame, components: Counted, scratch: Scratch) -> DataFrame:
+    """The members of the buckets that ``components`` have not joined into one."""
+    relabelled = _relabel(members.select("group", "doc_id", "n_shingles", "component"), components)
+    return scratch.store(outside_largest_component(relabelled, "doc_id", scratch))
+
+
+def _split_off_crowds(
+    members: DataFrame, method: MinHash, scratch: Scratch
+) -> tuple[DataFrame, DataFrame] | None:
+    """The members of buckets with over a block of active ones, and the rest; None without any."""
+    sizes, crowd_count = scratch.store_counted(
+        members.where("active")
+        .groupBy("group")
+        .agg(F.count("*").alias("crowd"))
+        .where(F.col("crowd") > method.block_documents)
+    )
+    if not crowd_count:
+        return None
+    sized = lookup(members, sizes, ["group"], table_rows=crowd_count, spread_by=["doc_id"])
+    crowded = F.col("crowd").isNotNull()
+    return sized.where(crowded).drop("crowd"), sized.where(~crowded).drop("crowd")
+
+
+def _viable_members(
+    members: DataFrame, documents: DataFrame, method: MinHash, scratch: Scratch
+) -> DataFrame:
+    """The members that may yet link with another component of their bucket. No link is lost.
+
+    A shingle that only one component holds adds to the union of such a pair and never to its
+    intersection. So a document's similarity is at most its common shingles, over all its shingles
+    plus the fewest private ones in its bucket. The member that has those becomes ``first``.
+    """
+    common = _count_common_shingles(members, documents, method, scratch)
+    counted = scratch.store(members.join(common, "doc_id"))
+    private = (F.col("n_shingles") - F.col("n_common")).alias("private")
+    typical, bucket_count = scratch.store_counted(
+        counted.groupBy("group").agg(F.min(F.struct(private, "doc_id")).alias("typical"))
+    )
+    least_union = F.col("n_shingles") + F.col("typical.private")
+    return scratch.store(
+        lookup(counted, typical, ["group"], table_rows=bucket_count, spread_by=["doc_id"])
+        .where(100 * F.col("n_common") >= method.threshold_percent * least_union)
+        .select(*members.columns, F.col("typical.doc_id").alias("first"))
+    )
+
+
+def _count_common_shingles(
+    members: DataFrame, documents: DataFrame, method: MinHash, scratch: Scratch
+) -> DataFrame:
+    """Per member that has any: ``n_common``, its shingles that another component's member holds."""
+
+    def compute(batch: pa.RecordBatch) -> Columns:
+        hashes, offsets = method.shingle_sets(batch["text"])
+        return {"shingles": arrays.list_column(hashes.view(np.int64), offsets)}
+
+    keep = ["doc_id", "component"]
+    chosen = scratch.store_counted(members.select(keep).distinct())
+    texts = scratch.store(documents.join(broadcast_if_small(*chosen), "doc_id"))
+    shingles = map_slices(texts, compute, "shingles array<long>", keep).select(
+        *keep, F.explode("shingles").alias("shingle")
+    )
+    common, common_count = scratch.store_counted(
+        shingles.groupBy("shingle")
+        .agg((F.min("component") < F.max("component")).alias("is_common"))
+        .where("is_common")
+    )
+    return (
+        lookup(shingles, common, ["shingle"], "inner", table_rows=common_count, spread_by=keep)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_common"))
+    )
+
+
 def _connect(
     members: DataFrame, sketches: DataFrame, documents: DataFrame, method: MinHash, scratch: Scratch
 ) -> Counted:
