@@ -8,6 +8,7 @@ from txnlake.plans.layout import list_leftovers
 from txnlake.schema import DAY, SchemaConflict
 from txnlake.sources import scratch, tables
 from txnlake.sources.files import Folder
+from txnlake.sources.scratch import write_once
 from txnlake.sources.tables import Table, read_table, write_table
 
 
@@ -96,6 +97,34 @@ def test_an_append_may_add_a_column_but_not_change_a_type(spark, at, create):
     assert files.items() <= data_files(at("table")).items()
 
 
+def test_a_reader_that_arrives_during_a_switch_does_not_fail_the_writer(spark, at, monkeypatch):
+    table, move, seen = Table(spark, at("table")), Folder.move, []
+    table.replace(days(spark, 0, 1), by_day=True)
+
+    def move_and_read(folder, name, new_name):
+        move(folder, name, new_name)
+        if name.startswith(f"{DAY}="):
+            monkeypatch.undo()
+            seen.extend(values(read_table(spark, at("table")), DAY, "value"))
+
+    monkeypatch.setattr(Folder, "move", move_and_read)
+    table.replace(days(spark, 1, 2, value="new"), by_day=True)
+    assert seen == values(table.read(), DAY, "value") == [(1, "new"), (2, "new")]
+
+
+def test_of_two_jobs_that_write_a_table_once_the_slower_gives_way(spark, at, monkeypatch):
+    folder = Folder(spark, at("batches"))
+
+    def overtaken(folder, name, new_name):
+        monkeypatch.undo()
+        assert write_once(days(spark, 0, value="faster"), folder, new_name)
+        folder.move(name, new_name)
+
+    monkeypatch.setattr(Folder, "move", overtaken)
+    assert not write_once(days(spark, 0, value="slower"), folder, "first")
+    assert values(spark.read.parquet(at("batches/first")), "value") == ["faster"]
+
+
 def test_a_format_with_a_writer_of_its_own_is_handed_to_it(spark, at, monkeypatch):
     monkeypatch.setattr(tables, "_FILE_FORMATS", ("parquet",))
     table = Table(spark, at("table"), table_format="orc")

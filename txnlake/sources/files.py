@@ -36,6 +36,16 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"Cannot create {self.path}/{new_name}; is another job writing?")
 
+    def move_once(self, name: str, new_name: str) -> bool:
+        """Like :meth:`move`, but returns False if this or another job has made ``new_name``."""
+        try:
+            self.move(name, new_name)
+        except FileExistsError:
+            if not self.exists(new_name):
+                raise
+            return False
+        return True
+
     def read_json(self, name: str) -> Any:
         return json.loads(self.read_bytes(name))
 

@@ -98,8 +98,7 @@ def write_once(rows: DataFrame, folder: Folder, name: str) -> bool:
         return False
     draft = draft_name()
     _write(rows, f"{folder.path}/{draft}")
-    folder.move(draft, name)
-    return True
+    return folder.move_once(draft, name)
 
 
 def _write(rows: DataFrame, path: str) -> None:

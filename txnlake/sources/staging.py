@@ -32,15 +32,17 @@ def switch(folder: Folder, retired: Iterable[str], arrivals: Iterable[tuple[str,
 
 
 def finish_switch(folder: Folder) -> None:
-    """Complete the renames of a switch, if one has begun. They are safe to repeat."""
+    """Complete the renames of a switch, if one has begun.
+
+    They are safe to repeat, so a reader may do this while the writer is still at it.
+    """
     if not folder.exists(_SWITCH):
         return
     plan = folder.read_json(_SWITCH)
     folder.make(plan["archive"])
     for name, new_name in plan["moves"]:
-        if not folder.exists(new_name):
-            folder.move(name, new_name)
-    folder.move(_SWITCH, f"{plan['archive']}/{_SWITCH}")
+        folder.move_once(name, new_name)
+    folder.move_once(_SWITCH, f"{plan['archive']}/{_SWITCH}")
 
 
 def leftovers(folder: Folder) -> list[str]:
