@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from txnlake.functions.keys import step_in_key
 from txnlake.functions.names import absent, columns
 from txnlake.operators.cleaning import version_order
+from txnlake.operators.key_filter import KeyFilter
 from txnlake.operators.layout import distinct_days, on_days
-from txnlake.schema import ID
+from txnlake.operators.skew import fits_broadcast
+from txnlake.schema import DAY, ID
+from txnlake.sources.scratch import Counted
 
 
 class DuplicateKey(ValueError):
@@ -81,6 +84,33 @@ def untouched_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> Da
     return target.join(source.select(key.renamed()), key.matches(), "left_anti")
 
 
+def possible_matches(target: DataFrame, source: Counted, key: Key = BY_ID) -> DataFrame:
+    """All matches of a stored ``source`` and perhaps a few more rows, none of them shuffled."""
+    if fits_broadcast(source.count):
+        return matched_rows(target, F.broadcast(source.rows), key)
+    return KeyFilter(source.rows, key.names, source.count).passed(target)
+
+
+def find_matches(target: DataFrame, source: Counted, key: Key = BY_ID) -> DataFrame:
+    """:func:`matched_rows` for a stored ``source``. Only the possible matches are shuffled."""
+    possible = possible_matches(target, source, key)
+    return possible if fits_broadcast(source.count) else matched_rows(possible, source.rows, key)
+
+
+def drop_matches(target: DataFrame, source: Counted, key: Key = BY_ID) -> DataFrame:
+    """:func:`untouched_rows` of two stored tables. Only the possible matches are shuffled.
+
+    If the target has days, those that turn out not to match come back gathered by day.
+    """
+    if fits_broadcast(source.count):
+        return untouched_rows(target, F.broadcast(source.rows), key)
+    keys = KeyFilter(source.rows, key.names, source.count)
+    cleared = untouched_rows(keys.passed(target), source.rows, key)
+    if DAY in target.columns:
+        cleared = cleared.hint("rebalance", DAY)
+    return keys.rejected(target).union(cleared)
+
+
 def completed_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> DataFrame:
     """The source rows with the columns that only the target has; null where nothing matches.
 
@@ -93,8 +123,15 @@ def completed_rows(target: DataFrame, source: DataFrame, key: Key = BY_ID) -> Da
     return source.join(stored, key.matches(), "left").select(*columns(source.columns), *lacking)
 
 
-def newer_rows(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The source rows that are new to the target, or a later version than the one that it holds."""
+def newer_rows(target: DataFrame, source: DataFrame, source_rows: int | None = None) -> DataFrame:
+    """The source rows that are new to the target, or a later version than the one that it holds.
+
+    Pass the ``source_rows`` of a stored source, so that only its possible matches are shuffled.
+    """
     version = version_order(name for name in source.columns if not absent([name], target.columns))
-    stored = matched_rows(target, source).select(*BY_ID.renamed(), version.alias("_stored"))
+    if source_rows is None:
+        rivals = matched_rows(target, source)
+    else:
+        rivals = possible_matches(target, Counted(source, source_rows))
+    stored = rivals.select(*BY_ID.renamed(), version.alias("_stored"))
     return source.join(stored, BY_ID.matches() & (version <= F.col("_stored")), "left_anti")

@@ -14,18 +14,17 @@ from txnlake.operators.layout import (
     on_days,
     sort_by_day_and_type,
 )
-from txnlake.operators.skew import broadcast_if_small, fits_broadcast
 from txnlake.operators.upsert import (
     BY_ID,
     Key,
     candidate_rows,
     completed_rows,
-    matched_rows,
-    untouched_rows,
+    drop_matches,
+    find_matches,
     upsert,
 )
 from txnlake.schema import DAY, widen
-from txnlake.sources.scratch import Scratch
+from txnlake.sources.scratch import Counted, Scratch
 from txnlake.sources.tables import Staged, Table
 
 log = logging.getLogger(__name__)
@@ -59,12 +58,12 @@ def merge_into(
     elif table.by_day:
         rows = arrived.read()
         candidates = candidate_rows(stored, rows, key)
-        replaced = matched_rows(candidates, broadcast_if_small(rows, arrived.row_count), key)
+        replaced = find_matches(candidates, Counted(rows, arrived.row_count), key)
         replace_rows(table, replaced, arrived, key, notes)
     else:
         log.info("Rewriting all of %s", table.path)
-        rows = broadcast_if_small(arrived.read(), arrived.row_count)
-        kept = _stage(table, untouched_rows(stored, rows, key), by_day)
+        untouched = drop_matches(stored, Counted(arrived.read(), arrived.row_count), key)
+        kept = _stage(table, untouched, by_day)
         if inspect:
             notes = (table.notes if notes is None else notes) | inspect(kept.read())
         table.publish(kept, arrived, notes=notes)
@@ -76,8 +75,8 @@ def replace_rows(
 ) -> None:
     """Add ``arrived`` to a table that is partitioned by day, in place of its ``replaced`` rows.
 
-    Only the keys of those are read. Most changes are inserts, so they tend to be few enough to
-    broadcast, and the rest of their days is then copied without any shuffle.
+    Only the keys of those are read. They are broadcast, whole or as a filter, so that the rest of
+    their days is copied without being shuffled.
     """
     with Scratch(table.spark) as scratch:
         keys, key_count = scratch.store_counted(replaced.select(sorted({DAY, *key.names})))
@@ -86,10 +85,7 @@ def replace_rows(
             return
         days = distinct_days(keys)
         touched = on_days(table.read(), days)
-        if fits_broadcast(key_count):
-            kept = sort_by_day_and_type(untouched_rows(touched, F.broadcast(keys), key))
-        else:
-            kept = cluster_by_day(untouched_rows(touched, keys, key))
+        kept = sort_by_day_and_type(drop_matches(touched, Counted(keys, key_count), key))
         table.amend(table.stage(kept, by_day=True), arrived, dropping_days=days, notes=notes)
 
 

@@ -37,9 +37,10 @@ def upsert_silver(
 
     def merge(batch: MicroBatch) -> None:
         silver = batch.table(silver_path)
-        changes = batch.scratch.store(latest_versions(batch.rows))
+        changes, count = batch.scratch.store_counted(latest_versions(batch.rows))
         if silver.exists():
-            changes = newer_rows(candidate_rows(silver.read(), changes, merge_key(silver)), changes)
+            candidates = candidate_rows(silver.read(), changes, merge_key(silver))
+            changes = newer_rows(candidates, changes, count)
         merge_transactions(silver, changes)
 
     return run.for_each_batch(bronze.read(spark, BRONZE_SCHEMA), merge)
