@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from txnlake.functions.clock import HOURS_PER_DAY, day_bucket
 from txnlake.ml.splits import between_steps, period
 from txnlake.operators.activity import with_trailing_activity
+from txnlake.operators.ids import restore_ids, shed_ids
+from txnlake.operators.layout import gather_by_day
 from txnlake.operators.metrics import DAILY_KEYS
 from txnlake.operators.skew import lookup
 from txnlake.schema import DAY, ID, LINEAGE_COLUMNS, TRANSACTION_TYPES
@@ -70,10 +72,15 @@ def with_previous_day(
 
 
 def feature_table(
-    silver: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame
+    silver: DataFrame, daily_metrics: DataFrame, fraud_summary: DataFrame, by_day: bool = False
 ) -> DataFrame:
-    """One row of features per transaction, with its label and the load that it came from."""
-    return with_previous_day(with_rolling_count(silver), daily_metrics, fraud_summary).select(
+    """One row of features per transaction, with its label and the load that it came from.
+
+    ``by_day`` gathers the rows for a write partitioned by day, while they can still shed their ids.
+    """
+    counted = with_rolling_count(shed_ids(silver))
+    rows = restore_ids(gather_by_day(counted) if by_day else counted)
+    return with_previous_day(rows, daily_metrics, fraud_summary).select(
         ID,
         "step",
         *(F.expr(sql).alias(name) for name, sql in ALL_FEATURES.items()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.clock import HOURS_PER_DAY, wide_step
 from txnlake.functions.measures import or_zero
 from txnlake.functions.predicates import has_step
+from txnlake.operators.ids import identifying_columns
 from txnlake.operators.skew import IS_ROW, SLICE, HotKeys, over_timeline
 from txnlake.schema import ID
 
@@ -64,7 +65,7 @@ def _with_totals_before(
         before = timeline.orderBy(wide_step()).rangeBetween(-hours, -1)
         return {name: F.sum(weight).over(before) for name, weight in weights.items()}
 
-    summed = over_timeline(rows, totals, hot, sums)
+    summed = over_timeline(rows, totals, hot, sums, identifying_columns(rows))
     return summed.withColumns({name: F.when(placed, or_zero(name)) for name in weights})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import column, columns
 from txnlake.functions.predicates import is_one_of
+from txnlake.operators.ids import restore_ids, shed_ids
 from txnlake.operators.ranks import with_quantile_ranks
 from txnlake.schema import DAY, Day
 
@@ -42,10 +43,14 @@ def cluster_by_day(rows: DataFrame) -> DataFrame:
     tasks. Daily aggregates are tiny but make many files, so their days are dealt to all tasks.
     """
     if "step" in rows.columns:
-        gathered = with_day(rows).hint("rebalance", DAY)
-    else:
-        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY)
-    return sort_by_day_and_type(gathered)
+        return restore_ids(sort_by_day_and_type(gather_by_day(shed_ids(rows))))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return sort_by_day_and_type(rows.repartition(tasks, DAY))
+
+
+def gather_by_day(rows: DataFrame) -> DataFrame:
+    """Rebalance transactions by their day, without sorting them."""
+    return with_day(rows).hint("rebalance", DAY)
 
 
 def sort_by_day_and_type(rows: DataFrame) -> DataFrame:

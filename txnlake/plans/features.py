@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.ml.features import feature_table
+from txnlake.operators.layout import with_day
 from txnlake.parallel import all_at_once
 from txnlake.plans.gold import refresh_daily_table
 from txnlake.plans.refreshing import RefreshReport, refresh_days
@@ -48,14 +49,18 @@ def refresh_features(
     return refresh_days(
         Table(spark, features_path),
         Table(spark, silver_path, "Silver"),
-        lambda rows: _features(rows, daily_metrics_path, fraud_summary_path),
+        lambda rows: _features(rows, daily_metrics_path, fraud_summary_path, by_day=True),
         looks_back=1,
+        arrange=with_day,
     )
 
 
-def _features(rows: DataFrame, daily_metrics_path: str, fraud_summary_path: str) -> DataFrame:
+def _features(
+    rows: DataFrame, daily_metrics_path: str, fraud_summary_path: str, by_day: bool = False
+) -> DataFrame:
     return feature_table(
         rows,
         read_table(rows.sparkSession, daily_metrics_path, "Gold daily_metrics"),
         read_table(rows.sparkSession, fraud_summary_path, "Gold fraud_summary"),
+        by_day,
     )

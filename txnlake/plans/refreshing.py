@@ -26,23 +26,28 @@ def built_from(silver: Table) -> dict:
 
 
 def refresh_days(
-    derived: Table, silver: Table, build: Callable[[DataFrame], DataFrame], looks_back: int = 0
+    derived: Table,
+    silver: Table,
+    build: Callable[[DataFrame], DataFrame],
+    looks_back: int = 0,
+    arrange: Callable[[DataFrame], DataFrame] = cluster_by_day,
 ) -> RefreshReport:
     """Make ``derived`` equal to ``build(silver)``, partitioned by day.
 
     A day of the result may depend on that day of Silver and on the ``looks_back`` days before it.
     A day has changed if its files have, whoever wrote them, so the refresh covers any number of
     merges and is safe to repeat. If Silver has, or had, no day partitions, all is rebuilt.
+    ``arrange`` gives the built rows their day and readies them for the write.
     """
     notes = built_from(silver)
     shown, current = dict(derived.notes.get(_SILVER_DAYS, ())), dict(notes[_SILVER_DAYS])
     if not shown or not current:
-        derived.replace(cluster_by_day(build(silver.read())), by_day=True, notes=notes)
+        derived.replace(arrange(build(silver.read())), by_day=True, notes=notes)
         return RefreshReport(None)
     changed = {day for day, _ in shown.items() ^ current.items()}
     if days := days_around(changed, after=looks_back):
         needed = on_days(silver.read(), days_around(days, before=looks_back))
-        rebuilt = cluster_by_day(on_days(build(needed), days))
+        rebuilt = arrange(on_days(build(needed), days))
         if set(rebuilt.columns) != set(derived.read().columns):
             raise ValueError(f"{derived.path} is not a table of {', '.join(rebuilt.columns)}")
         derived.amend(derived.stage(rebuilt, by_day=True), dropping_days=days, notes=notes)
