@@ -8,7 +8,7 @@ from txnlake.functions.measures import or_zero, sum_if
 from txnlake.functions.predicates import is_incomplete
 from txnlake.operators.cleaning import cast_types
 from txnlake.operators.running import accumulate, sum_before
-from txnlake.operators.upsert import BY_ID, Key, candidate_rows
+from txnlake.operators.upsert import BY_ID, Key, candidate_rows, possible_matches
 from txnlake.schema import ID, LOAD_TIME, RAW_COLUMNS
 from txnlake.sources.scratch import Scratch
 
@@ -57,17 +57,18 @@ def account_for_loads(
     has it already, and every other load that brings it updates it.
     """
     typed = cast_types(bronze)
-    deliveries = scratch.store(typed.groupBy(LOAD_TIME, _id_if_complete()).count())
-    per_load = deliveries.groupBy(LOAD_TIME).agg(
+    deliveries = scratch.store_counted(typed.groupBy(LOAD_TIME, _id_if_complete()).count())
+    known = possible_matches(candidate_rows(silver, typed, key).select(ID), deliveries)
+    per_load = deliveries.rows.groupBy(LOAD_TIME).agg(
         F.sum("count").alias("rows_read"),
         sum_if(F.col(ID).isNull(), "count").alias("dropped_missing"),
         F.count(ID).alias("transactions"),
     )
     inserts = (
-        deliveries.where(F.col(ID).isNotNull())
+        deliveries.rows.where(F.col(ID).isNotNull())
         .groupBy(ID)
         .agg(F.min(LOAD_TIME).alias(LOAD_TIME))
-        .join(candidate_rows(silver, typed, key).select(ID), ID, "left_anti")
+        .join(known, ID, "left_anti")
         .groupBy(LOAD_TIME)
         .agg(F.count("*").alias("rows_inserted"))
     )
