@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import day_bucket
 from txnlake.functions.names import columns
-from txnlake.operators.cleaning import clean, keep_latest
+from txnlake.operators.cleaning import keep_latest, latest_versions
 from txnlake.schema import CHANGE_TYPE, DAY, ID, LOAD_TIME
 
 CHANGE_TIME = "load_timestamp"
@@ -16,7 +16,7 @@ INSERT, UPDATE_BEFORE, UPDATE_AFTER = "insert", "update_before", "update_after"
 
 def versions_per_load(delivered: DataFrame) -> DataFrame:
     """Clean rows, one per transaction and load."""
-    return keep_latest(clean(delivered), F.unix_micros(LOAD_TIME))
+    return latest_versions(delivered, F.unix_micros(LOAD_TIME))
 
 
 def change_rows(stored: DataFrame, versions: DataFrame) -> DataFrame:

@@ -82,18 +82,19 @@ def keep_latest(rows: DataFrame, *groups: Column) -> DataFrame:
     return _latest_per(rows, rows.columns, F.col(ID), *groups).select(columns(rows.columns))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, *groups: Column) -> DataFrame:
     """Turn delivered rows into what a merge takes: clean, keyed and one row per transaction.
 
-    This equals ``keep_latest(clean(rows))`` but shuffles the short key text instead of the id,
-    which is then computed for the survivors only, and not at all if nothing reads it.
+    This equals ``keep_latest(clean(rows), *groups)`` but shuffles the short key text instead of the
+    id, which is then computed for the survivors only, and not at all if nothing reads it.
     """
     if missing := absent([*KEY_FIELDS, "type", LOAD_TIME], rows.columns):
         raise ValueError(f"Rows without the columns {missing} cannot be keyed and deduplicated")
     complete = drop_incomplete(cast_types(rows.drop(ID)))
     keyed = complete.withColumn("_key_text", key_text())
     # Leading with the hash lets the sort behind the aggregate compare numbers instead of texts.
-    winners = _latest_per(keyed, complete.columns, F.xxhash64("_key_text"), F.col("_key_text"))
+    key = (F.xxhash64("_key_text"), F.col("_key_text"), *groups)
+    winners = _latest_per(keyed, complete.columns, *key)
     return winners.select(transaction_id(F.col("_key_text")).alias(ID), *columns(complete.columns))
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.loads import distinct_loads
 from txnlake.operators.changes import CHANGE_TIME, change_rows, final_rows, versions_per_load
-from txnlake.operators.skew import broadcast_if_small
-from txnlake.operators.upsert import candidate_rows, completed_rows, matched_rows
+from txnlake.operators.upsert import candidate_rows, completed_rows, find_matches
 from txnlake.plans.silver import Loads, merge_key, merge_transactions
 from txnlake.schema import DAY, LOAD_TIME
 from txnlake.sources.files import Folder
-from txnlake.sources.scratch import Scratch, write_once
+from txnlake.sources.scratch import Counted, Scratch, write_once
 from txnlake.sources.tables import Table, read_table
 
 _RUN = "merge_run"
@@ -61,5 +60,5 @@ def _changes(silver: Table, delivered: DataFrame, scratch: Scratch) -> DataFrame
     if not silver.exists():
         return change_rows(versions.limit(0), versions)
     candidates = candidate_rows(silver.read(), versions, merge_key(silver)).drop(DAY)
-    stored = scratch.store(matched_rows(candidates, broadcast_if_small(versions, count)))
+    stored = scratch.store(find_matches(candidates, Counted(versions, count)))
     return change_rows(stored, completed_rows(stored, versions))
