@@ -3,6 +3,7 @@ import hashlib
 import random
 import struct
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -63,6 +64,23 @@ def test_chunks_give_the_ids_of_whole_texts_even_when_few_are_remembered(
     assert ChunkEncoder(ranked).cuts_texts and ChunkEncoder(words).cuts_texts
 
 
+def test_unseen_words_reach_the_library_in_few_texts():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    watched, text = Mock(wraps=tokenizer), prose(1, 5000, vocabulary=10**6)
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded_in_chunks(watched, [text]) == [whole]
+    in_batches = sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list)
+    assert watched.encode.call_count + in_batches < 100
+
+
+def test_words_of_different_texts_never_form_one_token():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    tokenizer.add_tokens(["new york"])
+    texts = [" new", " york"]
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded_in_chunks(tokenizer, texts) == whole
+
+
 @pytest.mark.parametrize("letter", "az")
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts(letter):
     tokenizer = Tokenizer(models.BPE({letter: 0, " ": 1, f"{letter} ": 2}, [(letter, " ")]))

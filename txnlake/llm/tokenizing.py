@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -30,10 +31,14 @@ TOKEN_ID = np.dtype("<u4")
 # Larger slices repeat more of their chunks, which are then looked up only once.
 TOKENIZER_SLICE_BYTES = 1 << 21
 
-# A worker remembers two generations of this many chunks, some 40 MB each, and no long chunks.
+# A worker remembers two generations of this many chunks, some 12 MB each, and no long chunks.
 _CHUNKS_PER_GENERATION = 300_000
 _LONGEST_REMEMBERED_CHUNK = 64
-_CHUNKS_PER_CALL = 10_000
+_CHUNKS_PER_CALL = 256
+
+# The library spends as long on starting a text as on a word. Chunks of this form stay apart when
+# they are strung together, so many of them are given to it as one text.
+_PLAIN_CHUNK = r"^[\t-\r ]+[!-~]+$"
 
 # Encoded whole and in chunks, to learn whether that makes a difference to a tokenizer.
 _PROBE = "It's  a test:\n\n 1,234.5 \tcafés,\r\nand  (more) of the\nsame.\n"
@@ -90,41 +95,58 @@ class ChunkEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
         self.cuts_texts = _splits_at_white_space(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text = Bytes(texts)
         cuts = _chunk_bounds(text) if self.cuts_texts else np.unique(text.offsets)
         numbers, distinct = arrays.encode_distinct(arrays.binary_column(text.values, cuts))
-        packed = self._packed_ids(distinct.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = arrays.flat_bytes(pa.array(packed, pa.large_binary()).take(numbers))
+        data, offsets = arrays.flat_bytes(self._packed_ids(distinct).take(numbers))
         text_offsets = offsets[np.searchsorted(cuts, text.offsets)]
         return data.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _CHUNKS_PER_GENERATION:
-            self._recent, self._older = {}, self._recent
-        packed = list(map(self._recent.get, chunks))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.get(chunks[place])
-        unseen = [place for place in absent if packed[place] is None]
-        for places in itertools.batched(unseen, _CHUNKS_PER_CALL):
-            for place, ids in zip(places, self._encode_chunks([chunks[at] for at in places])):
-                packed[place] = ids
-        short = (place for place in absent if len(chunks[place]) <= _LONGEST_REMEMBERED_CHUNK)
-        self._recent.update((chunks[place], packed[place]) for place in short)
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct ``chunks``. The short ones move to the front of the memory."""
+        places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        met = places >= 0
+        sources = np.full(len(chunks), -1)
+        sources[places[met]] = np.flatnonzero(met)
+        unseen = np.flatnonzero(sources < 0)
+        plain = pc.match_substring_regex(chunks.take(unseen), _PLAIN_CHUNK)
+        joins = plain.to_numpy(zero_copy_only=False) & self.cuts_texts
+        joined, single = unseen[joins], unseen[~joins]
+        sources[np.r_[joined, single]] = len(self._ids) + np.arange(len(unseen))
+        encoded = [
+            encode(chunks.take(chosen[first : first + _CHUNKS_PER_CALL]))
+            for encode, chosen in ((self._encode_joined, joined), (self._encode_chunks, single))
+            for first in range(0, len(chosen), _CHUNKS_PER_CALL)
+        ]
+        packed = pa.concat_arrays([self._ids, *encoded]).take(sources)
+
+        short = pc.binary_length(chunks).to_numpy() <= _LONGEST_REMEMBERED_CHUNK
+        self._chunks, self._ids = (
+            pa.concat_arrays([new.filter(short), old.filter(~met)])[: 2 * _CHUNKS_PER_GENERATION]
+            for new, old in ((chunks, self._chunks), (packed, self._ids))
+        )
         return packed
 
-    def _encode_chunks(self, chunks: list[bytes]) -> np.ndarray:
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
+    def _encode_joined(self, chunks: pa.Array) -> pa.Array:
+        """Encode plain chunks as one text, or one by one if a token should reach across two."""
+        text, bounds = arrays.flat_bytes(chunks)
+        encoding = self._tokenizer.encode(text.tobytes().decode(), add_special_tokens=False)
+        spans = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64)
+        offsets = np.searchsorted(spans[::2], bounds)
+        if not np.array_equal(offsets, np.searchsorted(spans[1::2], bounds, "right")):
+            return self._encode_chunks(chunks)
+        return arrays.binary_column(np.array(encoding.ids, TOKEN_ID), offsets)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         id_lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         ids, offsets = arrays.flat_list(id_lists)
-        packed = arrays.binary_column(ids.to_numpy().astype(TOKEN_ID), offsets)
-        return packed.to_numpy(zero_copy_only=False)
+        return arrays.binary_column(ids.to_numpy().astype(TOKEN_ID), offsets)
 
 
 def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
