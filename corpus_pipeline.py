@@ -30,8 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice. A document stays even if nothing is left."""
-    stripped = suffix_index.strip_repeated_text(docs)
+    """Cut out every 400-byte string and every 50-word passage that occurs twice.
+
+    Fifty words of prose seldom fill 400 bytes, and text without spaces has few words, so neither
+    rule covers the other. A document stays even if nothing is left.
+    """
+    stripped = suffix_index.strip_repeated_text(docs, passages=suffix_index.LONG_PASSAGES)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,8 +1,8 @@
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, in_order, stored_texts
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_texts
 from tests.llm.test_minhash import by_comparing_all_pairs
 from tests.llm.test_packing import sequence_count
-from tests.llm.test_repeats import without_repeated_bytes
+from tests.llm.test_repeats import without_repeated_bytes, without_strings_and_passages
 from tests.support import values
 from txnlake.llm.queries import read_corpus_table
 from txnlake.sources.scratch import materialize
@@ -23,15 +23,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir):
     assert 0.7 * given.count() < len(good) < given.count() and good[-1]["doc_id"] < 1000
     groups = by_comparing_all_pairs([row["text"] for row in good], 5)
     assert distinct == [row for row, group in zip(good, groups) if group["kept"]] != good
-    expected = list(without_repeated_bytes([row["text"] for row in distinct]))
-    assert any(row["n_removed"] for row in expected)
-    for row, cut in zip(stripped, expected, strict=True):
-        assert row["text"] == cut["kept"].decode(errors="ignore")
+    texts = [row["text"] for row in distinct]
+    assert any(row["n_removed"] for row in without_repeated_bytes(texts))
+    for row, text in zip(stripped, without_strings_and_passages(texts), strict=True):
+        assert row["text"] == text
         assert row["n_chars"] == len(row["text"])
     assert values(results[4].where("piece = 0"), "doc_id") == [row["doc_id"] for row in stripped]
     assert sequence_count(results[4], 4096)
 
 
+def test_a_repeated_passage_of_over_fifty_words_goes_although_it_is_under_400_bytes(spark):
+    passage, clean = prose(1, 51), f"{prose(2, 60)}\n\n{prose(3, 60)}"
+    assert len(passage) < 400
+    given = documents(spark, [f"one {passage}\ntwo", f"three {passage} four", clean])
+    stripped = corpus_pipeline.strip_repeated_text(spark, given, "")
+    assert [row["text"] for row in in_order(stripped)] == ["one \ntwo", "three  four", clean]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tiny_dir, at):
     for name in ("documents", "labels"):
         read_corpus_table(spark, tiny_dir, name).limit(0).write.parquet(at(f"{name}.parquet"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
+    WORD,
     documents,
     in_order,
     prose,
@@ -72,6 +73,20 @@ def without_repeated_bytes(texts, length=400):
         yield {**counts, "spans": spans, "kept": bytes(kept)}
 
 
+def without_strings_and_passages(texts):
+    """The texts without their repeated 400-byte strings and 50-word passages."""
+    passages = [windows_of(tuple(words_of(text)), 50) for text in texts]
+    seen = Counter(itertools.chain.from_iterable(passages))
+    for text, windows, strings in zip(texts, passages, without_repeated_bytes(texts)):
+        content = (text or "").encode()
+        words = [word.span() for word in WORD.finditer(content.decode("latin-1"))]
+        _, runs, _ = cut(words, [at for at, window in enumerate(windows) if seen[window] > 1], 50)
+        spans = [range(words[run["start"]][0], words[run["stop"] - 1][1]) for run in runs]
+        spans += [range(span["start"], span["stop"]) for span in strings["spans"]]
+        _, _, kept = cut(content, itertools.chain.from_iterable(spans), 1)
+        yield bytes(kept).decode(errors="ignore")
+
+
 def tangled_texts():
     """Copies, near copies, a passage and a line in many settings, and periodic texts."""
     passage, line, long = prose(1, 90), prose(2, 16), prose(3, 20_000)
@@ -101,6 +116,17 @@ def test_bytes_match_a_window_by_window_search(spark):
     assert in_order(found) == list(without_repeated_bytes(texts))
 
 
+def test_strings_and_passages_together_match_a_window_by_window_search(spark):
+    texts, passages = tangled_texts(), Windows(Words, 50, 10, max_variants=4)
+    for count in (49, 50, 51):
+        words = prose(count + 500, count).split()
+        texts += [f"é {' '.join(words)}\nend", "\t".join(["start", *words])]
+    found = strip_repeated_text(documents(spark, texts), passages=passages)
+    stripped = [row["text"] for row in in_order(found)]
+    assert stripped == list(without_strings_and_passages(texts))
+    assert stripped[-6:] == [*texts[-6:-4], *["é \nend", "start\t"] * 2]
+
+
 def test_short_windows_over_two_letters_on_the_paths_of_large_tables(spark, as_if_large):
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab ", k=draw.randrange(150))) for _ in range(40)]

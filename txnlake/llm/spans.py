@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.names import absent, columns
 from txnlake.llm import arrays
 from txnlake.llm.tasks import Columns, map_slices
-from txnlake.llm.texts import Bytes, Unit
+from txnlake.llm.texts import Bytes, Unit, Words
 
 _CUT_SCHEMA = (
     "n_units long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -24,15 +24,21 @@ def cut_spans(
     unit: Unit,
     keep: Sequence[str] = (),
     whole_characters: bool = False,
+    word_spans: DataFrame | None = None,
 ) -> DataFrame:
     """Remove ``spans`` (``doc_id``, ``start``, ``stop``), which may overlap, from ``documents``.
 
     Returns ``doc_id``, the columns ``keep``, the text's length ``n_units``, ``n_removed``, the
     maximal removed ``spans`` and the UTF-8 bytes that are ``kept``; kept words are joined by one
     space. With ``whole_characters``, a character that a span of bytes reaches into goes entirely.
+    Beside spans of bytes, ``word_spans`` removes runs of words with the white space inside them.
     """
     keep = absent(dict.fromkeys(["doc_id", *keep]), ["spans"])
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    marked = spans.select("doc_id", "start", "stop", F.lit(False).alias("in_words"))
+    if word_spans is not None:
+        marked = marked.union(word_spans.select("doc_id", "start", "stop", F.lit(True)))
+    span = F.struct("start", "stop", "in_words")
+    listed = marked.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     texts = documents.select(columns(dict.fromkeys([*keep, "text"])))
     cut = functools.partial(_cut, unit=unit, whole_characters=whole_characters)
     return map_slices(texts.join(listed, "doc_id", "left"), cut, _CUT_SCHEMA, keep)
@@ -42,16 +48,17 @@ def _cut(batch: pa.RecordBatch, unit: Unit, whole_characters: bool) -> Columns:
     units = unit(batch["text"])
     spans, span_offsets = arrays.flat_list(batch["spans"])
     rows = arrays.owners(span_offsets)
-    starts, stops = (bound.to_numpy() + units.offsets[rows] for bound in spans.flatten())
+    starts, stops, in_words = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
+    placed = np.stack([rows, starts, stops])
+    if in_words.any():
+        passages = _bytes_under(Words(batch["text"]), *placed[:, in_words])
+        placed = np.hstack([placed[:, ~in_words], passages])
+    rows = placed[0]
+    starts, stops = placed[1:] + units.offsets[rows]
     if whole_characters:
         starts, stops = _widen(units, starts, stops)
-
-    # Setting the texts one unit apart keeps the spans of neighbours from merging.
-    apart = units.offsets + np.arange(len(units.offsets))
-    starts, stops = arrays.merge_intervals(starts + rows, stops + rows)
-    span_offsets = np.searchsorted(starts, apart)
-    rows = arrays.owners(span_offsets)
-    starts, stops = starts - rows, stops - rows
+    rows, starts, stops = _merge(rows, starts, stops, units.offsets)
+    span_offsets = np.searchsorted(rows, np.arange(len(units.offsets)))
 
     lengths, removed = np.diff(units.offsets), arrays.totals(stops - starts, span_offsets)
     kept_starts = np.r_[0, stops]
@@ -67,6 +74,26 @@ def _cut(batch: pa.RecordBatch, unit: Unit, whole_characters: bool) -> Columns:
     }
 
 
+def _merge(
+    rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal spans in the concatenated texts, in order and with the rows of their texts."""
+    # Setting the texts one unit apart keeps the spans of neighbours from merging.
+    starts, stops = arrays.merge_intervals(starts + rows, stops + rows)
+    rows = arrays.owners_at(offsets + np.arange(len(offsets)), starts)
+    return rows, starts - rows, stops - rows
+
+
+def _bytes_under(
+    words: Words, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Turn spans of each text's words into the rows, starts and stops of spans of its bytes."""
+    firsts = words.offsets[rows]
+    rows, starts, stops = _merge(rows, starts + firsts, stops + firsts, words.offsets)
+    firsts = words.bytes.offsets[rows]
+    return np.stack([rows, words.starts[starts] - firsts, words.stops[stops - 1] - firsts])
+
+
 def _widen(text: Bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move the bounds outward to those of characters, which have at most three further bytes."""
     inside = np.append(text.is_continuation(), False)

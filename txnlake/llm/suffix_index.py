@@ -1,4 +1,4 @@
-"""Removing long repeated byte strings with a logarithmic family of suffix arrays.
+"""Removing long repeated byte strings and passages with a logarithmic family of suffix arrays.
 
 Text arrives in batches. Each batch gets a suffix array, which is merge-scanned against those of the
 existing levels for suffixes that agree over a whole window. Then levels of equally many batches are
@@ -11,7 +11,7 @@ always fall into the same shard, so each task works on a few small suffix arrays
 
 import functools
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,13 @@ from txnlake.llm.identity import fold_other_columns, one_row_per_id, unfold_othe
 from txnlake.llm.spans import cut_spans
 from txnlake.llm.stretches import Windows
 from txnlake.llm.tasks import Columns, map_cogroups
-from txnlake.llm.texts import Bytes
+from txnlake.llm.texts import Bytes, Words
 from txnlake.operators.unions import stack
 from txnlake.sources.files import Folder
 from txnlake.sources.scratch import Scratch, materialize, write_once
 
 LONG_STRINGS = Windows(Bytes, length=400, anchor_length=64, max_variants=128)
+LONG_PASSAGES = Windows(Words, length=50, anchor_length=10, max_variants=128)
 SUFFIXES_PER_SHARD = 32_768
 
 _STRETCH_FIELDS = ["anchor", "doc_id", "start", "text"]
@@ -47,12 +48,14 @@ def remove_repeated_bytes(
     suffixes_per_shard: int = SUFFIXES_PER_SHARD,
     whole_characters: bool = False,
     keep: Sequence[str] = (),
+    passages: Windows | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte under a window that also starts anywhere else in the corpus.
 
     All occurrences go, overlapping ones and those within one document included. Windows are judged
     on the input and never cross documents. The corpus is indexed in ``batches``; since all of it is
     known, text that provably cannot repeat is left out, and identical stretches are indexed once.
+    With ``passages``, repeated windows of words go as well, whatever white space is inside them.
 
     Takes ``doc_id`` and ``text``. Returns ``doc_id``, the columns ``keep``, ``n_bytes``,
     ``n_removed``, the removed ``spans`` and the bytes that are ``kept``. These may hold parts of
@@ -60,32 +63,44 @@ def remove_repeated_bytes(
     id are left out, and a repeated id counts once, with its greatest text.
     """
     documents = one_row_per_id(documents, "doc_id", ["text", *keep])
-    with Scratch(documents.sparkSession) as scratch:
-        gathered = stretches.gather(documents, windows, scratch)
-        shards = gathered.shard_count(suffixes_per_shard)
-        index = SuffixIndex(documents.sparkSession, scratch.new_path(), shards, windows)
-        variants = gathered.variants.withColumn("tier", F.lit(0))
-        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) + 1
-        matches = [
-            index.add_stretches(number, variants.where(batch == number))
-            for number in range(1, batches + 1)
-        ]
-        spans = materialize(stack([gathered.copies.drop("is_first"), *matches]))
-    cut = cut_spans(documents, spans, Bytes, keep, whole_characters)
+    spans = _repeated_spans(documents, windows, batches, suffixes_per_shard)
+    word_spans = passages and _repeated_spans(documents, passages, batches, suffixes_per_shard)
+    cut = cut_spans(documents, spans, Bytes, keep, whole_characters, word_spans)
     return cut.withColumnRenamed("n_units", "n_bytes")
 
 
-def strip_repeated_text(documents: DataFrame, windows: Windows = LONG_STRINGS) -> DataFrame:
+def strip_repeated_text(
+    documents: DataFrame, windows: Windows = LONG_STRINGS, passages: Windows | None = None
+) -> DataFrame:
     """The documents with all their columns, after :func:`remove_repeated_bytes` on ``text``.
 
     Characters go whole, so the text stays valid UTF-8. A null text becomes empty.
     """
     folded = fold_other_columns(documents)
-    cut = remove_repeated_bytes(folded, windows, whole_characters=True, keep=["others"])
+    cut = remove_repeated_bytes(
+        folded, windows, whole_characters=True, keep=["others"], passages=passages
+    )
     stripped = cut.withColumn("text", F.col("kept").cast("string"))
     return unfold_other_columns(stripped, documents.columns)
 
 
+def _repeated_spans(
+    documents: DataFrame, windows: Windows, batches: int, suffixes_per_shard: int
+) -> DataFrame:
+    """The spans, in the windows' unit, that lie under a window which occurs more than once."""
+    with Scratch(documents.sparkSession) as scratch:
+        gathered = stretches.gather(documents, windows, scratch)
+        shards = gathered.shard_count(suffixes_per_shard)
+        index = SuffixIndex(documents.sparkSession, scratch.new_path(), shards, windows)
+        variants = gathered.variants.withColumn("tier", F.lit(0))
+        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) + 1
+        matches = [
+            index.add_stretches(number, variants.where(batch == number))
+            for number in range(1, batches + 1)
+        ]
+        return materialize(stack([gathered.copies.drop("is_first"), *matches]))
+
+
 class SuffixIndex:
     """The levels of a growing corpus, as Parquet tables under ``path``, which later runs extend.
 
@@ -102,6 +117,8 @@ class SuffixIndex:
         self._shards = shards
         self._windows = windows
         layout = {"shards": shards, "window": windows.length, "anchor": windows.anchor_length}
+        if windows.unit is Words:
+            layout["unit"] = "words"
         if not self._folder.exists("_layout.json"):
             self._folder.create_json("_layout.json", layout)
         elif (stored := self._folder.read_json("_layout.json")) != layout:
@@ -132,7 +149,7 @@ class SuffixIndex:
         shard = F.col("tier").cast("long") * self._shards + stretches.shard_of_anchor(self._shards)
         sharded = new.select(shard.alias("shard"), *_STRETCH_FIELDS)
         existing = self._read_levels(live_levels(number - 1)).drop("matches")
-        extend = functools.partial(_extend_shard, number=number, window=self._windows.length)
+        extend = functools.partial(_extend_shard, number=number, windows=self._windows)
         level = map_cogroups(sharded, existing, "shard", extend, _LEVEL_SCHEMA)
         write_once(level, self._folder, _level_name(number))
         return self._read_levels([number]).select(F.inline("matches"))
@@ -168,37 +185,43 @@ def _crowded_name(number: int) -> str:
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The suffixes of concatenated stretches that hold a whole window, sorted by that window."""
+    """The suffixes of concatenated stretches that hold a whole window, sorted by that window.
+
+    Words are compared by their 64-bit hashes.
+    """
 
     stretches: pa.RecordBatch
+    units: np.ndarray
+    offsets: np.ndarray
     suffixes: np.ndarray
-    window: int
+    windows: Windows
 
     @classmethod
-    def build(cls, texts: pa.RecordBatch, window: int) -> "SuffixArray":
-        unsorted = cls(texts, _window_starts(texts, window), window)
-        return cls(texts, unsorted.suffixes[np.argsort(unsorted.heads, kind="stable")], window)
+    def build(cls, texts: pa.RecordBatch, windows: Windows) -> "SuffixArray":
+        text = windows.unit(texts["text"])
+        unsorted = cls(texts, text.values, text.offsets, _starts(text.offsets, windows), windows)
+        order = np.argsort(unsorted.heads, kind="stable")
+        return replace(unsorted, suffixes=unsorted.suffixes[order])
 
     @classmethod
-    def unpack(cls, texts: pa.RecordBatch, packed: bytes, window: int) -> "SuffixArray":
-        starts = _window_starts(texts, window)
-        return cls(texts, starts[np.frombuffer(packed, _narrowest_type(len(starts)))], window)
+    def unpack(cls, texts: pa.RecordBatch, packed: bytes, windows: Windows) -> "SuffixArray":
+        text = windows.unit(texts["text"])
+        starts = _starts(text.offsets, windows)
+        suffixes = starts[np.frombuffer(packed, _narrowest_type(len(starts)))]
+        return cls(texts, text.values, text.offsets, suffixes, windows)
 
     def pack(self) -> bytes:
         """The suffixes by their number in the text, which mostly takes two bytes each."""
-        earlier_stretches = arrays.owners(self.text.offsets)[self.suffixes]
-        numbers = self.suffixes - (self.window - 1) * earlier_stretches
+        earlier_stretches = arrays.owners(self.offsets)[self.suffixes]
+        numbers = self.suffixes - (self.windows.length - 1) * earlier_stretches
         return numbers.astype(_narrowest_type(len(numbers))).tobytes()
 
-    @functools.cached_property
-    def text(self) -> Bytes:
-        return Bytes(self.stretches["text"])
-
     @functools.cached_property
     def heads(self) -> np.ndarray:
         """The window at the head of each suffix, in the array's order."""
-        every = max(len(self.text.values) - self.window + 1, 0)
-        return np.ndarray(every, f"S{self.window}", self.text.values, strides=1)[self.suffixes]
+        length, size = self.windows.length, self.units.itemsize
+        every = max(len(self.units) - length + 1, 0)
+        return np.ndarray(every, f"S{length * size}", self.units, strides=size)[self.suffixes]
 
     def inner_matches(self) -> np.ndarray:
         """The ranks of the suffixes whose window equals a neighbour's."""
@@ -219,36 +242,39 @@ class SuffixArray:
     def merge(self, other: "SuffixArray") -> "SuffixArray":
         """One array over the stretches of both, without sorting again."""
         places = np.searchsorted(other.heads, self.heads)
-        suffixes = np.insert(other.suffixes, places, self.suffixes + len(other.text.values))
+        suffixes = np.insert(other.suffixes, places, self.suffixes + len(other.units))
         both = pa.concat_batches([other.stretches, self.stretches])
-        return SuffixArray(both, suffixes, self.window)
+        units = np.concatenate([other.units, self.units])
+        offsets = np.r_[other.offsets[:-1], self.offsets + len(other.units)]
+        return SuffixArray(both, units, offsets, suffixes, self.windows)
 
     def spans(self, ranks: np.ndarray) -> pa.RecordBatch:
         """The spans of documents under the windows of these ranks."""
         found = stretches.spans_under(
-            self.suffixes[ranks], self.window, self.stretches, self.text.offsets
+            self.suffixes[ranks], self.windows.length, self.stretches, self.offsets
         )
         return pa.record_batch(found)
 
 
-def _window_starts(texts: pa.RecordBatch, window: int) -> np.ndarray:
-    offsets = Bytes(texts["text"]).offsets
-    return arrays.ranges(offsets[:-1], np.diff(offsets) - window + 1)
+def _starts(offsets: np.ndarray, windows: Windows) -> np.ndarray:
+    return arrays.ranges(offsets[:-1], windows.counts(offsets))
 
 
 def _narrowest_type(count: int) -> np.dtype:
     return np.min_scalar_type(count).newbyteorder("<")
 
 
-def _extend_shard(new: pa.RecordBatch, levels: pa.RecordBatch, number: int, window: int) -> Columns:
+def _extend_shard(
+    new: pa.RecordBatch, levels: pa.RecordBatch, number: int, windows: Windows
+) -> Columns:
     """Index one shard of batch ``number``: its new level, and the matches that came to light."""
     texts = pa.record_batch(new.select(_STRETCH_FIELDS).columns, _STRETCH_FIELDS)
-    merged = added = SuffixArray.build(texts, window)
+    merged = added = SuffixArray.build(texts, windows)
     matched_ranks, matches = [added.inner_matches()], []
     staying = live_levels(number)
     for row in np.argsort(-levels["batch"].to_numpy()):
         indexed = pa.record_batch(levels["stretches"][row].values.flatten(), _STRETCH_FIELDS)
-        level = SuffixArray.unpack(indexed, levels["suffixes"][row].as_py(), window)
+        level = SuffixArray.unpack(indexed, levels["suffixes"][row].as_py(), windows)
         own_ranks, level_ranks = added.scan(level)
         matched_ranks.append(own_ranks)
         matches.append(level.spans(level_ranks))
