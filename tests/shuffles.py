@@ -16,7 +16,7 @@ def transactions(spark, numbers, **changes):
 
 @contextlib.contextmanager
 def shuffled_by_writes():
-    """Counts the ``rows`` and compressed ``bytes`` that are shuffled for all that a block writes."""
+    """Counts the ``rows`` and compressed ``bytes`` shuffled for all that a block writes."""
     shuffled = Counter()
 
     def measuring(write):

@@ -32,6 +32,10 @@ PARQUET = "parquet"
 # Formats whose tables are nothing but their files. Any other is left to its own Spark writer.
 _FILE_FORMATS = (PARQUET, "orc", "avro", "json", "csv")
 
+# Spark's default, Snappy, cannot shrink hex ids, which are most of a transaction table's bytes.
+_PARQUET_CODEC = "zstd"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 _NOTES = "_notes.json"
 _SUMMARY = "_common_metadata"
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
@@ -116,6 +120,8 @@ class Table:
         self._require_no_stream_log()
         name, written = staging.new_staging_name(), Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
+        if self.file_format == PARQUET:
+            writer.option("compression", self.spark.conf.get(_CODEC_SETTING, _PARQUET_CODEC))
         writer.save(f"{self.path}/{name}", self.file_format, partitionBy=DAY if by_day else None)
         schema = _ending_with_day(rows.schema) if by_day else rows.schema
         return Staged(self, name, schema, by_day, written.get["rows"])
