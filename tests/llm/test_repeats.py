@@ -75,6 +75,10 @@ def without_repeated_bytes(texts, length=400):
 
 def without_strings_and_passages(texts):
     """The texts without their repeated 400-byte strings and 50-word passages."""
+    return (kept.decode(errors="ignore") for kept in bytes_without_strings_and_passages(texts))
+
+
+def bytes_without_strings_and_passages(texts):
     passages = [windows_of(tuple(words_of(text)), 50) for text in texts]
     seen = Counter(itertools.chain.from_iterable(passages))
     for text, windows, strings in zip(texts, passages, without_repeated_bytes(texts)):
@@ -84,7 +88,7 @@ def without_strings_and_passages(texts):
         spans = [range(words[run["start"]][0], words[run["stop"] - 1][1]) for run in runs]
         spans += [range(span["start"], span["stop"]) for span in strings["spans"]]
         _, _, kept = cut(content, itertools.chain.from_iterable(spans), 1)
-        yield bytes(kept).decode(errors="ignore")
+        yield bytes(kept)
 
 
 def tangled_texts():
@@ -145,14 +149,42 @@ def test_the_passage_query_matches_its_sql(spark, small_dir):
 
 
 def test_the_byte_query_reports_digests(spark, tiny_dir):
+    texts = stored_texts(tiny_dir)
+    both = zip(without_repeated_bytes(texts), bytes_without_strings_and_passages(texts))
     expected = [
         (row["n_bytes"], row["n_removed"], len(row["spans"]), sha256(row["kept"]).hexdigest())
-        for row in without_repeated_bytes(stored_texts(tiny_dir))
+        + (row["n_bytes"] - len(kept), sha256(kept).hexdigest())
+        for row, kept in both
     ]
     found = in_order(queries.repeated_bytes(spark, tiny_dir))
     assert [tuple(row.values())[1:] for row in found] == expected
 
 
+def test_the_byte_query_also_reports_passages_that_are_shorter_than_its_strings(spark, at):
+    passage, string, unique = prose(1, 51), "é" * 201, prose(2, 200)
+    assert len(passage) + 2 < 400
+    texts = [f"a {passage} b", f"c {passage} d {string}", unique, None]
+    documents(spark, texts).write.parquet(at("tables/documents.parquet"))
+    expected = [
+        (0, 0, texts[0], len(passage), "a  b"),
+        (402, 1, f"c {passage} d ", 402 + len(passage), "c  d "),
+        (0, 0, unique, 0, unique),
+        (0, 0, "", 0, ""),
+    ]
+    assert in_order(queries.repeated_bytes(spark, at("tables"))) == [
+        {
+            "doc_id": doc_id,
+            "n_bytes": len((texts[doc_id] or "").encode()),
+            "n_removed": removed,
+            "n_spans": spans,
+            "kept_sha256": sha256(kept.encode()).hexdigest(),
+            "n_removed_with_passages": removed_in_all,
+            "kept_with_passages_sha256": sha256(rest.encode()).hexdigest(),
+        }
+        for doc_id, (removed, spans, kept, removed_in_all, rest) in enumerate(expected)
+    ]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(
     texts=st.lists(st.lists(st.integers(0, 1), max_size=20), min_size=1, max_size=5),

@@ -83,14 +83,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    cut = suffix_index.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    Fifty words of prose seldom fill 400 bytes, so the last two columns give the bytes removed and
+    the digest of the rest once repeated 50-word passages go as well.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cut = suffix_index.remove_repeated_bytes(
+        documents, passages=suffix_index.LONG_PASSAGES, apart=True
+    )
     return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_removed_with_passages",
+        F.sha2("kept_with_passages", 256).alias("kept_with_passages_sha256"),
     )
 
 

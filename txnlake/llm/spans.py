@@ -16,6 +16,10 @@ from txnlake.llm.texts import Bytes, Unit, Words
 _CUT_SCHEMA = (
     "n_units long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 )
+_APART_SCHEMA = (
+    f"{_CUT_SCHEMA}, n_removed_with_passages long,"
+    " spans_with_passages array<struct<start: long, stop: long>>, kept_with_passages binary"
+)
 
 
 def cut_spans(
@@ -25,6 +29,7 @@ def cut_spans(
     keep: Sequence[str] = (),
     whole_characters: bool = False,
     word_spans: DataFrame | None = None,
+    apart: bool = False,
 ) -> DataFrame:
     """Remove ``spans`` (``doc_id``, ``start``, ``stop``), which may overlap, from ``documents``.
 
@@ -32,6 +37,7 @@ def cut_spans(
     maximal removed ``spans`` and the UTF-8 bytes that are ``kept``; kept words are joined by one
     space. With ``whole_characters``, a character that a span of bytes reaches into goes entirely.
     Beside spans of bytes, ``word_spans`` removes runs of words with the white space inside them.
+    With ``apart``, they count only in a second result, whose columns end in ``_with_passages``.
     """
     keep = absent(dict.fromkeys(["doc_id", *keep]), ["spans"])
     marked = spans.select("doc_id", "start", "stop", F.lit(False).alias("in_words"))
@@ -40,19 +46,28 @@ def cut_spans(
     span = F.struct("start", "stop", "in_words")
     listed = marked.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     texts = documents.select(columns(dict.fromkeys([*keep, "text"])))
-    cut = functools.partial(_cut, unit=unit, whole_characters=whole_characters)
-    return map_slices(texts.join(listed, "doc_id", "left"), cut, _CUT_SCHEMA, keep)
+    compute, schema = (_cut_apart, _APART_SCHEMA) if apart else (_cut, _CUT_SCHEMA)
+    cut = functools.partial(compute, unit=unit, whole_characters=whole_characters)
+    return map_slices(texts.join(listed, "doc_id", "left"), cut, schema, keep)
+
+
+def _cut_apart(batch: pa.RecordBatch, unit: Unit, whole_characters: bool) -> Columns:
+    alone = _cut(batch, unit, whole_characters, with_passages=False)
+    together = _cut(batch, unit, whole_characters)
+    return alone | {f"{name}_with_passages": values for name, values in together.items()}
 
 
-def _cut(batch: pa.RecordBatch, unit: Unit, whole_characters: bool) -> Columns:
+def _cut(
+    batch: pa.RecordBatch, unit: Unit, whole_characters: bool, with_passages: bool = True
+) -> Columns:
     units = unit(batch["text"])
     spans, span_offsets = arrays.flat_list(batch["spans"])
     rows = arrays.owners(span_offsets)
     starts, stops, in_words = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
     placed = np.stack([rows, starts, stops])
-    if in_words.any():
-        passages = _bytes_under(Words(batch["text"]), *placed[:, in_words])
-        placed = np.hstack([placed[:, ~in_words], passages])
+    placed, passages = placed[:, ~in_words], placed[:, in_words]
+    if with_passages and in_words.any():
+        placed = np.hstack([placed, _bytes_under(Words(batch["text"]), *passages)])
     rows = placed[0]
     starts, stops = placed[1:] + units.offsets[rows]
     if whole_characters:

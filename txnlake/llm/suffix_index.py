@@ -49,6 +49,7 @@ def remove_repeated_bytes(
     whole_characters: bool = False,
     keep: Sequence[str] = (),
     passages: Windows | None = None,
+    apart: bool = False,
 ) -> DataFrame:
     """Remove every UTF-8 byte under a window that also starts anywhere else in the corpus.
 
@@ -61,11 +62,14 @@ def remove_repeated_bytes(
     ``n_removed``, the removed ``spans`` and the bytes that are ``kept``. These may hold parts of
     characters, unless ``whole_characters`` removes those too. A null text is empty. Rows without an
     id are left out, and a repeated id counts once, with its greatest text.
+
+    With ``apart``, those columns follow ``windows`` alone. What goes and stays once ``passages`` go
+    too is then in ``n_removed_with_passages``, ``spans_with_passages`` and ``kept_with_passages``.
     """
     documents = one_row_per_id(documents, "doc_id", ["text", *keep])
     spans = _repeated_spans(documents, windows, batches, suffixes_per_shard)
     word_spans = passages and _repeated_spans(documents, passages, batches, suffixes_per_shard)
-    cut = cut_spans(documents, spans, Bytes, keep, whole_characters, word_spans)
+    cut = cut_spans(documents, spans, Bytes, keep, whole_characters, word_spans, apart)
     return cut.withColumnRenamed("n_units", "n_bytes")
 
 
